@@ -1,0 +1,12 @@
+"""Array columns as NumPy matrices, inside tasks."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+
+def as_matrix(rows: pa.ListArray) -> np.ndarray:
+    """An Arrow column of equally long lists of doubles as a matrix; null elements become NaN."""
+    values = rows.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(rows), len(values) // max(len(rows), 1))
