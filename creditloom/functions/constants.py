@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_MAP_KEYS = 256
 KEYS_PER_BUCKET = 8
 
 
@@ -20,9 +21,13 @@ def constant_array(values: Sequence, element_type: str) -> Column:
 def lookup(text: Column, table: Mapping[str, float], default: float) -> Column:
     """The number that `table` holds for a non-null `text`, or `default`, as a double.
 
-    Spark searches a map literal from its start. Hashing the keys into short buckets keeps the cost
-    per row the same for ten categories and for ten thousand.
+    Spark searches a map literal from its start. Beyond a few hundred keys, they are hashed into short
+    buckets, which keeps the cost per row the same for any number of them.
     """
+    if len(table) <= MAX_MAP_KEYS:
+        entries = F.map_from_arrays(constant_array(list(table), "string"), constant_array(list(table.values()), "double"))
+        return F.coalesce(F.try_element_at(entries, text), F.lit(float(default)))
+
     buckets: list[list[str]] = [[] for _ in range(len(table) // KEYS_PER_BUCKET + 1)]
     for key in table:
         buckets[zlib.crc32(key.encode()) % len(buckets)].append(key)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditloom.functions.cleaning import array_of, number, quoted
+from creditloom.functions.cleaning import number, quoted
 from creditloom.operators.cells import for_every_column, melt
 from creditloom.operators.profile import schema_report
 from creditloom.operators.validation import LINE, LINE_ID, REASON, check_lines, mark_repeated_ids
@@ -69,7 +69,7 @@ def conversion_account(spark: SparkSession, staging: str, names: Sequence[str])
         table = read_table(spark, staging, name)
         amounts = [f"length({quoted(column)})" if kind == "string" else number(column) for column, kind in table.dtypes]
         figures = (
-            melt(table, array_of(amounts, "DOUBLE"))
+            melt(table, amounts, "DOUBLE")
             .groupBy("position")
             .agg(F.count("*").alias("n_rows"), F.count_if(F.isnull("value")).alias("n_null"), F.sum("value").alias("total"))
         )

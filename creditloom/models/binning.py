@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.constants import constant_array
 from creditloom.models.training_set import TrainingSet
-from creditloom.operators.cells import melt
+from creditloom.operators.cells import melt_array
 from creditloom.operators.encoding import INPUTS, Encoding
 
 
@@ -38,7 +38,7 @@ class Binning:
         """
         encoding = training.encoding
         numbers = f"slice({INPUTS}, {len(encoding.vocabularies) + 1}, {len(encoding.numeric)})"
-        found = quantile_values(melt(training.rows, numbers), 16 * max_bins)
+        found = quantile_values(melt_array(training.rows, numbers), 16 * max_bins)
         cuts = []
         for position in range(len(encoding.numeric)):
             values = found.get(position, np.zeros(1))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ def coefficients(df: DataFrame, roles: Roles, columns: Sequence[str]) -> DataFra
 
     The errors are null where the fit is not unique.
     """
-    with Design(encode(df, roles, Encoding({}, columns))) as design:
-        [fit] = design.solve([Problem.unpenalised(design.width)])
+    with Design(encode(df, roles, encoding=Encoding({}, columns))) as design:
+        [fit] = design.solve([Problem(np.zeros(design.width), tolerance=1e-20)])
     errors = fit.standard_errors()
     rows = zip([*columns, INTERCEPT], fit.weights, [None] * design.width if errors is None else errors, strict=True)
     return local_frame(df.sparkSession, rows, "term string, coefficient double, std_error double")

@@ -1,4 +1,4 @@
-"""Logistic models: fitted by MLlib, stored as a table of weights and scored by one Spark expression."""
+"""Logistic models, stored as a table of weights and scored by one Spark expression."""
 
 from __future__ import annotations
 
@@ -6,14 +6,12 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.cleaning import filled_category, filled_number
 from creditloom.functions.constants import lookup
 from creditloom.functions.scores import sigmoid
-from creditloom.models.training_set import TrainingSet
 from creditloom.operators.encoding import MAX_CATEGORIES, Encoding
 from creditloom.operators.roles import Roles
 from creditloom.session import collect_at_most, local_frame
@@ -32,10 +30,10 @@ class LinearModel:
     weights: Mapping[tuple[str, str | None], float]
 
     @classmethod
-    def of(cls, encoding: Encoding, coefficients: Sequence[float], intercept: float) -> LinearModel:
-        """The model with these coefficients on the feature vectors of `encoding`."""
-        terms = zip(encoding.terms, map(float, coefficients), strict=True)
-        return cls({(INTERCEPT, None): float(intercept), **dict(terms)})
+    def of(cls, encoding: Encoding, weights: Sequence[float]) -> LinearModel:
+        """The model with these weights on the feature vectors of `encoding`; the last is the intercept."""
+        *coefficients, intercept = map(float, weights)
+        return cls({(INTERCEPT, None): intercept, **dict(zip(encoding.terms, coefficients, strict=True))})
 
     @classmethod
     def from_table(cls, table: DataFrame) -> LinearModel:
@@ -103,28 +101,6 @@ class LinearModel:
         return {name: lookup(F.expr(filled_category(name)), table, 0.0) for name, table in tables.items()}, numbers
 
 
-def fit_logistic(
-    training: TrainingSet,
-    balanced: bool = False,
-    penalty: float = 0.0,
-    max_iterations: int = 100,
-    tolerance: float = 1e-6,
-) -> LinearModel:
-    """Logistic regression with an intercept, and a ridge `penalty` on the standardised coefficients.
-
-    With `balanced`, rows are weighted so that both classes count equally; none is dropped or copied.
-    """
-    vectors = training.vectors()
-    learner = LogisticRegression(family="binomial", regParam=penalty, maxIter=max_iterations, tol=tolerance)
-    if balanced:
-        share = training.rows.agg(F.avg("label")).first()[0]
-        own_share = F.when(F.col("label") == 1, share).otherwise(1 - share)
-        vectors = vectors.withColumn("weight", 0.5 / own_share)
-        learner.setWeightCol("weight")
-    fitted = learner.fit(vectors)
-    return LinearModel.of(training.encoding, fitted.coefficients.toArray(), fitted.intercept)
-
-
 def _sum_of(terms: Sequence[str]) -> str:
     """A sum as a balanced tree, which stays shallow enough for Catalyst at any number of terms."""
     if len(terms) <= 1:

@@ -1,52 +1,56 @@
-"""Logistic regression by Newton's method, for narrow models that have to be exact or are fitted in numbers.
+"""Logistic regression by Newton's method, which needs about ten passes where L-BFGS needs a hundred.
 
-Each pass sums the gradient and the hessian of every unfinished problem over the cached rows, so fifteen
-fits cost the same handful of passes as one. A hessian has a cell for each pair of inputs; wider models
-are left to MLlib, in `linear`.
+A pass sums the gradient and the hessian of every unfinished problem over the cached rows, so several fits
+cost the same passes as one. Vectors follow the feature vector, with the intercept last. A hessian has a
+cell for each pair of inputs, which limits the method to models of moderate width.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from creditloom.models.blocks import Block, Blocks, Sums
-from creditloom.models.objective import probability, total_log_loss
+from creditloom.models.objective import log_losses, probability
 from creditloom.models.training_set import TrainingSet
 from creditloom.operators.encoding import INPUTS
 from creditloom.operators.vectors import as_matrix
 from creditloom.session import TooLargeError
 
+log = logging.getLogger(__name__)
+
 MAX_INPUTS = 1000
-MAX_PASSES = 100
 
-# A fit ends when a further step would lower the summed loss by less than this per row.
-TOLERANCE = 1e-13
+# Probabilities are kept this far from 0 and 1 when a fold is judged, so one sure mistake is not infinite.
+PROBABILITY_FLOOR = 1e-15
+
+# An objective that rises by less than this share has not risen.
+ROUNDING = 1e-12
 
-NO_FOLD = -1
+LONGEST_STEP = 8.0
 
 
 @dataclass(frozen=True)
 class Problem:
-    """Minimise the summed log loss outside the fold `left_out`, plus (w - centre)' precision (w - centre) / 2.
+    """Minimise the summed log loss of some `folds`, plus (w - centre)' precision (w - centre) / 2.
 
-    Vectors follow the feature vector, with the intercept last. Only the `free` weights move from the centre.
+    The search begins at `start`. A default counts as `positive_weight` rows. The fit ends when a further
+    step would lower the objective by less than `tolerance` per row.
     """
 
-    centre: np.ndarray
-    precision: np.ndarray
-    free: np.ndarray
-    left_out: int = NO_FOLD
-
-    @classmethod
-    def unpenalised(cls, width: int) -> Problem:
-        """Maximum likelihood on all rows."""
-        return cls(np.zeros(width), np.zeros((width, width)), np.ones(width, bool))
+    start: np.ndarray
+    folds: Sequence[int] = (0,)
+    centre: np.ndarray | float = 0.0
+    precision: np.ndarray | None = None
+    positive_weight: float = 1.0
+    tolerance: float = 1e-12
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,6 @@ class Fit:
     """Weights, with the summed log loss and its hessian there (the information matrix), penalty aside."""
 
     weights: np.ndarray
-    n_rows: int
     loss: float
     information: np.ndarray
 
@@ -68,14 +71,13 @@ class Fit:
 
 
 class Design:
-    """A training set as cached blocks, until the `with` block ends. `fold` is SQL for each row's fold."""
+    """A training set as cached blocks, until the `with` block ends. `fold` is SQL for a number below `n_folds`."""
 
-    def __init__(self, training: TrainingSet, fold: str = "0") -> None:
-        self.sizes = training.encoding.sizes
-        self.width = len(training.encoding.terms) + 1
-        if self.width > MAX_INPUTS:
-            raise TooLargeError(f"{self.width:,} inputs are too many for Newton's method; the limit is {MAX_INPUTS:,}")
-        self._blocks = Blocks(training.rows.select(INPUTS, "label", F.expr(fold).alias("fold")), _pack)
+    def __init__(self, training: TrainingSet, fold: str = "0", n_folds: int = 1) -> None:
+        self.training, self.fold, self.n_folds = training, fold, n_folds
+        self.layout = _Layout(training.encoding.sizes, len(training.encoding.numeric) + 1)
+        self.width = self.layout.width
+        self._blocks = Blocks(training.rows.select(INPUTS, "label", F.expr(fold).alias("fold")), self.layout.pack)
 
     def __enter__(self) -> Design:
         return self
@@ -83,101 +85,177 @@ class Design:
     def __exit__(self, *error: object) -> None:
         self._blocks.__exit__(*error)
 
-    def moments(self, folds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per fold: the rows, each input's mean, and its summed squares around that mean."""
-        sizes, width = self.sizes, self.width
-
-        def power_sums(centres: np.ndarray, power: int, blocks: Iterator[Block]) -> Sums:
-            sums = np.zeros((folds, width))
-            for block in blocks:
-                sums[block["fold"]] += ((_design(block, sizes) - centres[block["fold"]]) ** power).sum(axis=0)
-            return [sums]
-
-        [sums] = self._blocks.total(partial(power_sums, np.zeros((folds, width)), 1))
-        rows = sums[:, -1]
-        means = sums / np.maximum(rows, 1)[:, None]
-        [squares] = self._blocks.total(partial(power_sums, means, 2))
-        return rows, means, squares
+    def class_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and the defaults of each fold."""
+        positives, sums = self._sums
+        return sums[:, -1], positives
 
-    def fold_losses(self, weights: Sequence[np.ndarray], folds: Sequence[int], floor: float = 1e-15) -> np.ndarray:
-        """The summed log loss of each of `weights` on its fold, with probabilities at least `floor` from 0 and 1."""
-        sizes, matrix, limit = self.sizes, np.array(weights), np.log((1 - floor) / floor)
+    def means(self, folds: Sequence[int] = (0,)) -> np.ndarray:
+        """The mean of each input over these folds together."""
+        sums = self._sums[1][list(folds)].sum(axis=0)
+        return sums / max(sums[-1], 1)
 
-        def summarise(blocks: Iterator[Block]) -> Sums:
-            losses = np.zeros(len(folds))
-            for block in blocks:
-                own = np.equal(folds, block["fold"])
-                losses[own] += total_log_loss(np.clip(matrix[own] @ _design(block, sizes).T, -limit, limit), block["label"])
-            return [losses]
+    def variances(self, folds: Sequence[int] = (0,)) -> np.ndarray:
+        """The sample variance of each input over these folds together."""
+        rows, mean = self.class_counts()[0], self.means(folds)
+        squares = sum(self._squares[fold] + rows[fold] * (self.means([fold]) - mean) ** 2 for fold in folds)
+        return squares / max(rows[list(folds)].sum() - 1, 1)
 
-        return self._blocks.total(summarise)[0]
+    def losses(self, weights: Sequence[np.ndarray], folds: Sequence[int]) -> np.ndarray:
+        """The summed log loss of each of `weights` on its own fold."""
+        return self._blocks.total(partial(_sum_losses, self.layout, weights, folds))[0]
 
-    def solve(self, problems: Sequence[Problem]) -> list[Fit]:
+    def solve(self, problems: Sequence[Problem], max_iterations: int = 100) -> list[Fit]:
         """Minimise all problems. A step that does not lower the objective is halved and tried again."""
-        trials = {number: problem.centre for number, problem in enumerate(problems)}
+        if self.width > MAX_INPUTS:
+            raise TooLargeError(f"{self.width:,} inputs are too many for Newton's method; the limit is {MAX_INPUTS:,}")
+        trials = {number: problem.start for number, problem in enumerate(problems)}
         fits: dict[int, Fit] = {}
         lowest = dict.fromkeys(trials, np.inf)
-        for _ in range(MAX_PASSES):
-            if not trials:
-                break
-            left_out = [problems[number].left_out for number in trials]
-            sums = self._blocks.total(partial(_summarise, self.sizes, np.array(list(trials.values())), left_out))
-            for (number, weights), n_rows, loss, gradient, hessian in zip(list(trials.items()), *sums, strict=True):
-                problem, slack = problems[number], TOLERANCE * max(n_rows, 1)
-                pull = problem.precision @ (weights - problem.centre)
+        for passes in range(1, max_iterations + 1):
+            work = [(weights, problems[n].folds, problems[n].positive_weight) for n, weights in trials.items()]
+            sums = self._blocks.total(partial(_sum_derivatives, self.layout, work))
+            for (number, weights), rows, loss, gradient, hessian in zip(list(trials.items()), *sums, strict=True):
+                problem, slack = problems[number], problems[number].tolerance * max(rows, 1)
+                precision = np.zeros_like(hessian) if problem.precision is None else problem.precision
+                pull = precision @ (weights - problem.centre)
                 objective = loss + pull @ (weights - problem.centre) / 2
-                if number in fits and not objective <= lowest[number] + slack:
+                if number in fits and not objective <= lowest[number] * (1 + ROUNDING):
                     trials[number] = (weights + fits[number].weights) / 2
                     continue
-                step = _newton_step(hessian + problem.precision, gradient + pull, problem.free)
-                lowest[number], trials[number] = objective, weights - step
-                fits[number] = Fit(weights, int(n_rows), float(loss), hessian)
-                if step @ (gradient + pull) <= slack:
-                    fits[number] = Fit(trials.pop(number), int(n_rows), float(loss), hessian)
+                step = _newton_step(hessian + precision + _damping(hessian, gradient + pull), gradient + pull)
+                lowest[number], trials[number], fits[number] = objective, weights - step, Fit(weights, loss, hessian)
+                if step @ (gradient + pull) / 2 <= slack:
+                    del trials[number]
+            if not trials:
+                log.info("fitted %d logistic models in %d passes", len(problems), passes)
+                break
         return [fits[number] for number in range(len(problems))]
 
+    @cached_property
+    def _sums(self) -> Sums:
+        """Per fold: the defaults, and the sum of each input."""
+        return self._blocks.total(partial(_sum_inputs, self.layout, self.n_folds))
 
-def _newton_step(hessian: np.ndarray, gradient: np.ndarray, free: np.ndarray) -> np.ndarray:
-    """Solved with a unit diagonal, since inputs differ in scale by millions, and with a trace of damping."""
-    moving = free & (np.diag(hessian) > 0)
-    scale = np.sqrt(np.diag(hessian)[moving])
-    scaled = hessian[np.ix_(moving, moving)] / np.outer(scale, scale) + 1e-12 * np.eye(len(scale))
+    @cached_property
+    def _squares(self) -> np.ndarray:
+        """Per fold and input, the summed squares around the mean; a pass of its own, so that nothing cancels."""
+        means, first_number = np.array([self.means([fold]) for fold in range(self.n_folds)]), self.layout.n_indicators
+        squares = self._sums[1] * (1 - means)
+        [squares[:, first_number:]] = self._blocks.total(partial(_sum_squares, means[:, first_number:]))
+        return squares
+
+
+def _damping(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Extra curvature that keeps the step of each 0/1 input below `LONGEST_STEP`, and fades with the gradient.
+
+    The loss of a rare category is nearly flat on one side, from where a full step would overshoot by far.
+    """
+    is_flag = np.isclose(np.diag(hessian), hessian[-1], rtol=1e-9, atol=0)
+    is_flag &= np.diag(hessian) < hessian[-1, -1] / 2
+    return np.diag(is_flag * np.abs(gradient) / LONGEST_STEP)
+
+
+def _newton_step(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """The shortest Newton step in centred and scaled inputs.
+
+    A column's indicators add up to the intercept, so there are many equally good steps. This one leaves a
+    constant input at 0 and a column's weights around 0, which makes an unseen category an average one.
+    """
     step = np.zeros(len(gradient))
-    step[moving] = np.linalg.solve(scaled, gradient[moving] / scale) / scale
+    if hessian[-1, -1] <= 0:
+        return step
+    means = hessian[-1, :-1] / hessian[-1, -1]
+    centred = hessian[:-1, :-1] - np.outer(means, hessian[-1, :-1])
+    [moving] = np.nonzero(np.diag(centred) > 1e-11 * np.diag(hessian)[:-1])
+    scale = np.sqrt(np.diag(centred)[moving])
+    scaled = centred[np.ix_(moving, moving)] / np.outer(scale, scale) + 1e-9 * np.eye(len(moving))
+    step[moving] = np.linalg.solve(scaled, (gradient[:-1] - means * gradient[-1])[moving] / scale) / scale
+    step[-1] = gradient[-1] / hessian[-1, -1] - means @ step[:-1]
     return step
 
 
-def _pack(batch: pa.RecordBatch) -> Iterator[Block]:
-    inputs, label, fold = as_matrix(batch[INPUTS]), batch["label"].to_numpy(), batch["fold"].to_numpy()
-    for number in np.unique(fold):
-        yield {"inputs": inputs[fold == number], "label": label[fold == number], "fold": number}
+class _Layout:
+    """Products with the design matrix of a block, which holds category indexes and not their indicators."""
+
+    def __init__(self, sizes: Sequence[int], n_numbers: int) -> None:
+        self.blocks = [slice(end - size, end) for size, end in zip(sizes, accumulate(sizes), strict=True)]
+        self.sizes, self.n_indicators = sizes, sum(sizes)
+        self.width = self.n_indicators + n_numbers
+
+    def pack(self, batch: pa.RecordBatch) -> Iterator[Block]:
+        inputs, label, fold = as_matrix(batch[INPUTS]), batch["label"].to_numpy(), batch["fold"].to_numpy()
+        for number in np.unique(fold):
+            own = inputs[fold == number]
+            yield {
+                "indexes": own[:, : len(self.sizes)].T.astype(np.int32, order="C"),
+                "numbers": np.column_stack([own[:, len(self.sizes) :], np.ones(len(own))]),
+                "label": label[fold == number],
+                "fold": number,
+            }
+
+    def margins(self, block: Block, weights: np.ndarray) -> np.ndarray:
+        """X w. The index after a column's categories, for unseen ones, has the weight 0."""
+        parts = (np.append(weights[own], 0).take(index) for own, index in zip(self.blocks, block["indexes"], strict=True))
+        return sum(parts, block["numbers"] @ weights[self.n_indicators :])
+
+    def column_sums(self, block: Block, row_weights: np.ndarray) -> np.ndarray:
+        """X' v."""
+        counts = (np.bincount(index, row_weights, size + 1)[:size] for size, index in zip(self.sizes, block["indexes"], strict=True))
+        return np.concatenate([*counts, row_weights @ block["numbers"]])
+
+    def indicators(self, block: Block) -> np.ndarray:
+        """The indicators of X, one row for each."""
+        rows = [np.arange(size)[:, None] == index for size, index in zip(self.sizes, block["indexes"], strict=True)]
+        return np.vstack([np.zeros((0, len(block["label"]))), *rows])
+
+    def add_products(self, upper: np.ndarray, block: Block, indicators: np.ndarray, row_weights: np.ndarray) -> None:
+        """Add X' diag(v) X, on and above the diagonal. Between two categorical columns it is a table of counts."""
+        first, numbers = self.n_indicators, block["numbers"]
+        weighted = numbers * row_weights[:, None]
+        upper[first:, first:] += numbers.T @ weighted
+        mixed = indicators @ weighted
+        upper[:first, first:] += mixed
+        upper[range(first), range(first)] += mixed[:, -1]
+        for (rows, k, a), (columns, m, b) in combinations(zip(self.blocks, self.sizes, block["indexes"], strict=True), 2):
+            upper[rows, columns] += np.bincount(a * (m + 1) + b, row_weights, (k + 1) * (m + 1)).reshape(k + 1, -1)[:k, :m]
+
+
+def _sum_inputs(layout: _Layout, n_folds: int, blocks: Iterator[Block]) -> Sums:
+    positives, sums = np.zeros(n_folds), np.zeros((n_folds, layout.width))
+    for block in blocks:
+        positives[block["fold"]] += block["label"].sum()
+        sums[block["fold"]] += layout.column_sums(block, np.ones(len(block["label"])))
+    return [positives, sums]
+
+
+def _sum_squares(means: np.ndarray, blocks: Iterator[Block]) -> Sums:
+    squares = np.zeros_like(means)
+    for block in blocks:
+        squares[block["fold"]] += ((block["numbers"] - means[block["fold"]]) ** 2).sum(axis=0)
+    return [squares]
 
 
-def _design(block: Block, sizes: Sequence[int]) -> np.ndarray:
-    """The block's feature vectors, each followed by a 1 for the intercept."""
-    inputs = block["inputs"]
-    matrix = np.zeros((len(inputs), sum(sizes) + inputs.shape[1] - len(sizes) + 1))
-    for slot, size in enumerate(sizes):
-        [seen] = np.nonzero(inputs[:, slot] < size)
-        matrix[seen, sum(sizes[:slot]) + inputs[seen, slot].astype(int)] = 1
-    matrix[:, sum(sizes) : -1] = inputs[:, len(sizes) :]
-    matrix[:, -1] = 1
-    return matrix
+def _sum_losses(layout: _Layout, weights: Sequence[np.ndarray], folds: Sequence[int], blocks: Iterator[Block]) -> Sums:
+    losses, limit = np.zeros(len(folds)), np.log((1 - PROBABILITY_FLOOR) / PROBABILITY_FLOOR)
+    for block in blocks:
+        for number in np.flatnonzero(np.equal(folds, block["fold"])):
+            losses[number] += log_losses(layout.margins(block, weights[number]).clip(-limit, limit), block["label"]).sum()
+    return [losses]
 
 
-def _summarise(sizes: Sequence[int], weights: np.ndarray, left_out: Sequence[int], blocks: Iterator[Block]) -> Sums:
-    """For each row of `weights`: the rows outside its fold, and their loss, gradient and hessian."""
-    count, width = weights.shape
-    rows, losses = np.zeros(count), np.zeros(count)
-    gradients, hessians = np.zeros((count, width)), np.zeros((count, width, width))
+def _sum_derivatives(layout: _Layout, work: Sequence[tuple], blocks: Iterator[Block]) -> Sums:
+    """For each problem: its weighted rows, and their loss, gradient and hessian."""
+    rows, losses = np.zeros(len(work)), np.zeros(len(work))
+    gradients, upper = np.zeros((len(work), layout.width)), np.zeros((len(work), layout.width, layout.width))
     for block in blocks:
-        design, label = _design(block, sizes), block["label"]
-        for number in np.flatnonzero(np.not_equal(left_out, block["fold"])):
-            margin = design @ weights[number]
-            p = probability(margin)
-            weighted = design * np.sqrt(p * (1 - p))[:, None]
-            rows[number] += len(label)
-            losses[number] += total_log_loss(margin, label)
-            gradients[number] += (p - label) @ design
-            hessians[number] += weighted.T @ weighted
-    return [rows, losses, gradients, hessians]
+        label, indicators = block["label"], layout.indicators(block)
+        for number, (weights, folds, positive_weight) in enumerate(work):
+            if block["fold"] in folds:
+                margin, row_weights = layout.margins(block, weights), np.where(label == 1, positive_weight, 1.0)
+                p = probability(margin)
+                rows[number] += row_weights.sum()
+                losses[number] += row_weights @ log_losses(margin, label)
+                gradients[number] += layout.column_sums(block, row_weights * (p - label))
+                layout.add_products(upper[number], block, indicators, row_weights * p * (1 - p))
+    return [rows, losses, gradients, np.triu(upper) + np.triu(upper, 1).transpose(0, 2, 1)]

@@ -21,9 +21,9 @@ def probability(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(margin, -700)))
 
 
-def total_log_loss(margin: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """The sum of the rows' log losses, along the last axis."""
-    return np.logaddexp(0, np.where(label == 1, -margin, margin)).sum(axis=-1)
+def log_losses(margin: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Each row's log loss, without overflow."""
+    return np.logaddexp(0, np.where(label == 1, -margin, margin))
 
 
 def derivatives(margin: np.ndarray, label: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ from creditloom.functions.constants import constant_array
 from creditloom.functions.scores import sigmoid
 from creditloom.models.binning import quantile_values
 from creditloom.models.blocks import Block, Blocks, Sums
-from creditloom.models.objective import MIN_GAIN, Objective, derivatives, total_log_loss
+from creditloom.models.objective import MIN_GAIN, Objective, derivatives, log_losses
 from creditloom.operators.cells import filled_cells
 from creditloom.operators.splits import TIE, numeric_cuts
 from creditloom.operators.vectors import as_matrix
@@ -138,7 +138,7 @@ def _summarise(sizes: Sequence[int], bucketed: Sequence[int], tests: Sequence[tu
         margin = np.zeros(len(block["label"]))
         for matrix, row, bound, left, right in tests:
             margin += np.where(block[matrix][row] < bound, left, right)
-        totals += len(margin), total_log_loss(margin, block["label"])
+        totals += len(margin), log_losses(margin, block["label"]).sum()
         row_sums = derivatives(margin, block["label"])
         for histogram, cells in zip(histograms, block["cells"], strict=True):
             np.add.at(histogram, cells.astype(np.intp), row_sums)

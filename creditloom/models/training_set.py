@@ -33,10 +33,14 @@ class TrainingSet:
         return self.encoding.with_vectors(self.rows)
 
 
-def encode(df: DataFrame, roles: Roles, encoding: Encoding, keep: Sequence[str] = ()) -> TrainingSet:
-    """The labelled rows of `df` under a given encoding."""
+def encode(
+    df: DataFrame, roles: Roles, keep: Sequence[str] = (), encoding: Encoding | None = None
+) -> TrainingSet:
+    """The labelled rows of `df` under `encoding`, which by default is learned from them."""
     label = F.col(quoted(roles.label)).cast("double").alias("label")
-    return TrainingSet(df.where(label.isNotNull()).select(label, encoding.inputs(finite_or_zero), *keep), encoding)
+    labelled = df.where(label.isNotNull())
+    encoding = encoding or fit_encoding(labelled, roles)
+    return TrainingSet(spread(labelled, roles.key).select(label, encoding.inputs(finite_or_zero), *keep), encoding)
 
 
 @contextmanager
@@ -47,7 +51,6 @@ def training_set(
 
     The categories are learned from all rows, or from those that meet the condition `learn_from`.
     """
-    encoding = fit_encoding(df if learn_from is None else df.where(learn_from), roles)
-    training = encode(spread(df, roles.key), roles, encoding, keep)
+    training = encode(df, roles, keep, None if learn_from is None else fit_encoding(df.where(learn_from), roles))
     with cached(training.rows):
         yield training

@@ -7,6 +7,7 @@ cells are combined on the map side, so they are never shuffled or stored as such
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,33 @@ from creditloom.functions.cleaning import array_of, filled_category, filled_numb
 from creditloom.functions.constants import constant_array
 from creditloom.session import local_frame
 
+# The JVM interprets methods beyond 8,000 bytes, ten times slower, and generated code for about eighty
+# columns gets there.
+COLUMNS_PER_SCAN = 24
 
-def melt(df: DataFrame, values: str, keep: Sequence[str] = ()) -> DataFrame:
-    """A row for each element of the SQL array `values`, beside the columns to `keep`."""
-    return df.selectExpr(*map(quoted, keep), f"posexplode({values}) AS (position, value)")
+
+def melt(df: DataFrame, values: Sequence[str], value_type: str, keep: Sequence[str] = ()) -> DataFrame:
+    """A row for each of the SQL expressions `values`, beside the columns to `keep`.
+
+    The columns are read in groups. Each group prunes to its own, so a Parquet table is still read once.
+    """
+    kept = [quoted(name) for name in keep]
+    groups = [
+        df.selectExpr(*kept, f"{start} AS _start", f"{array_of(values[start : start + COLUMNS_PER_SCAN], value_type)} AS _values")
+        for start in range(0, max(len(values), 1), COLUMNS_PER_SCAN)
+    ]
+    cells = reduce(DataFrame.union, groups).selectExpr(*kept, "_start", "posexplode(_values) AS (position, value)")
+    return cells.selectExpr(*kept, "_start + position AS position", "value")
+
+
+def melt_array(df: DataFrame, values: str) -> DataFrame:
+    """A row for each element of the SQL array `values`; for input that is not read column by column."""
+    return df.selectExpr(f"posexplode({values}) AS (position, value)")
 
 
 def number_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Cells as doubles, with nulls and NaN as they are."""
-    return melt(df, array_of(map(number, columns), "DOUBLE"), keep)
+    return melt(df, list(map(number, columns)), "DOUBLE", keep)
 
 
 def finite_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -38,7 +57,7 @@ def filled_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 
 def category_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Cells as categories, 'unknown' where they are null or empty."""
-    cells = melt(df, array_of(map(quoted, columns), "STRING"), keep)
+    cells = melt(df, list(map(quoted, columns)), "STRING", keep)
     return cells.withColumn("value", F.expr(filled_category("value")))
 
 

@@ -25,25 +25,23 @@ def label_counts(label: str) -> list[Column]:
 
 def missing_values(df: DataFrame, roles: Roles) -> DataFrame:
     """Per feature: the values that the fill replaces, those it makes them equal to, and the default rates."""
-    missing, like_fill, other = range(3)
-
-    def state(name: str) -> str:
-        if name in roles.categorical:
-            value, gap, fill = f"coalesce({quoted(name)}, '')", "''", f"'{UNKNOWN}'"
-        else:
-            value, gap, fill = f"coalesce({number(name)}, double('nan'))", "double('nan')", "0D"
-        return f"CASE {value} WHEN {gap} THEN {missing} WHEN {fill} THEN {like_fill} ELSE {other} END"
-
-    is_missing, label = F.col("value") == missing, F.col(roles.label)
-    cells = melt(df, array_of(map(state, roles.features), "INT"), [roles.label])
-    figures = cells.groupBy("position").agg(
-        F.count_if(is_missing).alias("n_missing"),
-        F.avg(is_missing.cast("int")).alias("missing_share"),
-        F.count_if(F.col("value") == like_fill).alias("n_like_fill"),
-        F.avg(F.when(is_missing, label)).alias("default_rate_missing"),
-        F.avg(F.when(~is_missing, label)).alias("default_rate_present"),
+    label = F.col(roles.label)
+
+    def per_column(cells: DataFrame, columns: Sequence[str], is_missing: Column, fill: object) -> DataFrame:
+        figures = cells.groupBy("position").agg(
+            F.count_if(is_missing).alias("n_missing"),
+            F.avg(is_missing.cast("int")).alias("missing_share"),
+            F.count_if(F.col("value") == fill).alias("n_like_fill"),
+            F.avg(F.when(is_missing, label)).alias("default_rate_missing"),
+            F.avg(F.when(~is_missing, label)).alias("default_rate_present"),
+        )
+        return for_every_column(figures, columns, ["n_missing", "n_like_fill"])
+
+    numbers = number_cells(df, roles.numeric, [roles.label])
+    texts = melt(df, list(map(quoted, roles.categorical)), "STRING", [roles.label])
+    return per_column(numbers, roles.numeric, F.expr("value IS NULL OR isnan(value)"), 0).union(
+        per_column(texts, roles.categorical, F.expr("value IS NULL OR value = ''"), UNKNOWN)
     )
-    return for_every_column(figures, roles.features, ["n_missing", "n_like_fill"])
 
 
 def category_default_rates(df: DataFrame, roles: Roles) -> DataFrame:

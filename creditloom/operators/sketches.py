@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.cleaning import array_of, quoted
+from creditloom.functions.cleaning import quoted
 from creditloom.functions.constants import constant_array
 from creditloom.operators.cells import column_name, finite_cells, for_every_column, melt
 
@@ -46,7 +46,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
             return f"IF({value} IS NULL OR isnan({value}), NULL, xxhash64({value} + 0D))"
         return f"IF({value} IS NULL, NULL, xxhash64({value}))"
 
-    cells = melt(df, array_of((fingerprint(*column) for column in df.dtypes), "BIGINT"))
+    cells = melt(df, [fingerprint(*column) for column in df.dtypes], "BIGINT")
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", DISTINCT_PRECISION))
     figures = (
         cells.where("value IS NOT NULL")

@@ -16,7 +16,7 @@ from creditloom.models.boosting import fit_boosted
 from creditloom.models.exact_tree import first_tree
 from creditloom.models.forest import fit_forest
 from creditloom.models.learners import fit_models
-from creditloom.models.linear import fit_logistic
+from creditloom.models.logistic import fit_logistic
 from creditloom.models.stumps import boost_stumps
 from creditloom.plans.inputs import labelled
 from creditloom.session import scratch_folder

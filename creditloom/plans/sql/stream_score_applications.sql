@@ -9,7 +9,7 @@ terms AS (
                                            WHEN 'BOOLEAN' THEN (text = 'true')::INT
                                            ELSE nullif(text::DOUBLE, 'nan'::DOUBLE) END AS term
     FROM texts JOIN pragma_table_info('application_feed') ON name = column_name LEFT JOIN model_weights USING (column_name)
-)
-SELECT id AS sk_id_curr, version AS message_id, 1 / (1 + exp(-$intercept - coalesce(sum(term), 0))) AS probability,
-       (probability > 0.5)::INT AS prediction
-FROM terms GROUP BY id, version
+),
+margins AS (SELECT id, version, $intercept + coalesce(sum(term), 0) AS margin FROM terms GROUP BY id, version)
+SELECT id AS sk_id_curr, version AS message_id, 1 / (1 + exp(-margin)) AS probability, (probability > 0.5)::INT AS prediction
+FROM margins

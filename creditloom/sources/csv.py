@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from creditloom.functions.cleaning import array_of, quoted
-from creditloom.operators.cells import melt
+from creditloom.operators.cells import melt_array
 from creditloom.session import local_frame
 
 # The spellings of a missing value, besides the empty field. 'None' is text.
@@ -131,7 +131,7 @@ def infer_types(texts: DataFrame, missing: Sequence[str] = MISSING_SPELLINGS) ->
                     ELSE 4 END"""
     gap, whole, decimal, truth = range(4)
     seen: list[set[int]] = [set() for _ in texts.columns]
-    cells = melt(texts, array_of(map(quoted, texts.columns), "STRING"))
+    cells = melt_array(texts, array_of(map(quoted, texts.columns), "STRING"))
     for position, found in cells.selectExpr("position", kind).distinct().collect():
         seen[position].add(found)
 

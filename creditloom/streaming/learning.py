@@ -64,8 +64,7 @@ class OnlineModel:
 
     def current(self) -> LinearModel:
         """The newest version."""
-        weights = self._state().weights
-        return LinearModel.of(self.encoding, weights[:-1], weights[-1])
+        return LinearModel.of(self.encoding, self._state().weights)
 
     def history(self) -> DataFrame:
         """Per version: the rows that it learned, and their mean log loss before and after it did."""
@@ -89,13 +88,13 @@ class OnlineModel:
         state = self._state(before=batch)
         remembered = self.memory * state.information
         with Design(new) as design:
-            [n_new], [mean], [squares] = design.moments(folds=1)
+            n_new = int(design.class_counts()[0].sum())
             # Numbers are damped on their own scale; indicators and the intercept on the scale 1.
-            scale = mean**2 + squares / n_new
+            scale = design.means() ** 2 + design.variances()
             scale[: sum(self.encoding.sizes)] = 1
-            [loss_before] = design.fold_losses([state.weights], [0])
+            [loss_before] = design.losses([state.weights], [0])
             precision = remembered + np.diag(self.damping * scale)
-            [fit] = design.solve([Problem(state.weights, precision, np.ones(design.width, bool))])
+            [fit] = design.solve([Problem(state.weights, centre=state.weights, precision=precision)])
         information = (remembered + fit.information).ravel()
-        row = (batch, fit.n_rows, state.n_learned + fit.n_rows, loss_before / n_new, fit.loss / n_new, fit.weights, information)
+        row = (batch, n_new, state.n_learned + n_new, loss_before / n_new, fit.loss / n_new, fit.weights, information)
         return local_frame(self.spark, [row], VERSION_SCHEMA)

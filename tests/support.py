@@ -18,7 +18,7 @@ def expected_rows(sql: str, data_root: str | Path) -> pa.Table:
         for path in Path(data_root).glob("*.parquet"):
             files = path if path.is_file() else path / "*.parquet"
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
