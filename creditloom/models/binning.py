@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -51,7 +52,7 @@ class Binning:
         """The number of categorical columns; they come first."""
         return len(self.encoding.vocabularies)
 
-    @property
+    @cached_property
     def sizes(self) -> list[int]:
         """The number of codes that training rows can have in each column."""
         return [*self.encoding.sizes, *(len(cuts) + 1 for cuts in self.cuts)]

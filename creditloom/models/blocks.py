@@ -31,7 +31,10 @@ CHECKPOINT_EVERY = 5
 class Blocks:
     """The rows of a DataFrame, packed batch by batch and cached until the `with` block ends."""
 
-    def __init__(self, df: DataFrame, pack: Callable[[pa.RecordBatch], Iterable[Block]]) -> None:
+    def __init__(self, df: DataFrame, pack: Callable[[pa.RecordBatch], Iterable[Block]], many_passes: bool = True) -> None:
+        """With `many_passes` the blocks are also checkpointed, so that neither a pass nor the recovery from a
+        lost executor has to carry the query that made them."""
+
         def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
                 for block in pack(batch):
@@ -40,6 +43,8 @@ class Blocks:
         shared_folder(df.sparkSession)
         packed = df.mapInArrow(serialise, "block binary").rdd.map(lambda row: pickle.loads(row.block))
         self._blocks: RDD[Block] = packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        if many_passes:
+            self._blocks.checkpoint()
         self._replaced: list[RDD[Block]] = []
         self._updates = 0
 

@@ -77,7 +77,8 @@ class Design:
         self.training, self.fold, self.n_folds = training, fold, n_folds
         self.layout = _Layout(training.encoding.sizes, len(training.encoding.numeric) + 1)
         self.width = self.layout.width
-        self._blocks = Blocks(training.rows.select(INPUTS, "label", F.expr(fold).alias("fold")), self.layout.pack)
+        rows = training.rows.select(INPUTS, "label", F.expr(fold).alias("fold"))
+        self._blocks = Blocks(rows, self.layout.pack, many_passes=False)
 
     def __enter__(self) -> Design:
         return self

@@ -20,7 +20,7 @@ K = TypeVar("K")
 V = TypeVar("V")
 
 # Below this many rows, starting another task costs more than it saves.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 20_000
 
 
 class TooLargeError(ValueError):
