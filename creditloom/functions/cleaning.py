@@ -16,6 +16,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A string literal that is safe in SQL text, whatever characters it holds."""
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+
+
+def number_literal(value: float) -> str:
+    """A double literal with every digit; it may be infinite."""
+    return f"double('{float(value)!r}')"
+
+
 def array_of(items: Iterable[str], element_type: str) -> str:
     """An array of SQL expressions that has its element type even when it is empty."""
     return f"CAST(array({', '.join(items)}) AS ARRAY<{element_type}>)"

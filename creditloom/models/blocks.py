@@ -57,12 +57,7 @@ class Blocks:
 
     def total(self, summarise: Callable[[Iterator[Block]], Sums]) -> Sums:
         """One pass: the arrays that `summarise` returns for each partition, added up."""
-        partitions = self._blocks.getNumPartitions()
-        if partitions == 0:
-            return summarise(iter(()))
-        partial = self._blocks.mapPartitions(lambda blocks: [summarise(blocks)])
-        depth = max(1, math.ceil(math.log(partitions, FAN_IN)))
-        sums = partial.reduce(_add) if depth == 1 else partial.treeReduce(_add, depth)
+        sums = _add_up(self._blocks.mapPartitions(lambda blocks: [summarise(blocks)])) or summarise(iter(()))
         self._release()
         return sums
 
@@ -79,5 +74,18 @@ class Blocks:
             self._replaced.pop().unpersist()
 
 
-def _add(left: Sums, right: Sums) -> Sums:
-    return [a + b for a, b in zip(left, right, strict=True)]
+def total_of(df: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], Sums]) -> Sums:
+    """Like `Blocks.total`, for rows that are needed only once."""
+
+    def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"sums": [pickle.dumps(summarise(filter(len, batches)), pickle.HIGHEST_PROTOCOL)]})
+
+    return _add_up(df.mapInArrow(serialise, "sums binary").rdd.map(lambda row: pickle.loads(row.sums))) or summarise(iter(()))
+
+
+def _add_up(partial_sums: RDD[Sums]) -> Sums | None:
+    def add(left: Sums | None, right: Sums | None) -> Sums | None:
+        return [a + b for a, b in zip(left, right, strict=True)] if left and right else left or right
+
+    depth = math.ceil(math.log(max(partial_sums.getNumPartitions(), 1), FAN_IN))
+    return partial_sums.fold(None, add) if depth <= 1 else partial_sums.treeAggregate(None, add, add, depth)

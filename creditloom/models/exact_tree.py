@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.cleaning import filled_category, filled_number
+from creditloom.functions.cleaning import array_of, filled_category, filled_number, number_literal, quoted, text_literal
 from creditloom.functions.constants import constant_array
-from creditloom.models.objective import MIN_GAIN, Objective
-from creditloom.operators.cells import category_cells, filled_cells
+from creditloom.models.blocks import Sums, total_of
+from creditloom.models.exact_search import Cut, Grid, GridLimits, winner
+from creditloom.models.objective import Objective
 from creditloom.operators.roles import Roles
-from creditloom.operators.splits import best_candidates, class_sums, numeric_cuts
-from creditloom.session import local_frame
+from creditloom.operators.splits import best_candidates
+from creditloom.operators.vectors import as_matrix
+from creditloom.session import cached, in_parallel, local_frame, spread
 
 # Before the first tree every probability is one half, so a row's g is 0.5 - label and its h is 0.25.
-START, START_HESSIAN = 0.5, 0.25
+START, HESSIAN = 0.5, 0.25
 
 TREE_SCHEMA = (
     "node_no int, n_rows bigint, n_positive bigint, node_value double, "
@@ -25,80 +28,99 @@ TREE_SCHEMA = (
 )
 
 
-class Split(NamedTuple):
-    """Rows go right if their text is `category`, or their number is at least `split_value`."""
-
-    column_name: str
-    category: str | None
-    split_value: float | None
-    gain: float
-
-    def goes_right(self) -> Column:
-        if self.category is not None:
-            return F.expr(filled_category(self.column_name)) == self.category
-        return F.expr(f"{filled_number(self.column_name)} >= double('{self.split_value!r}')")
-
-
-def first_tree(df: DataFrame, roles: Roles, max_depth: int = 6, objective: Objective = Objective()) -> DataFrame:
+def first_tree(
+    df: DataFrame, roles: Roles, max_depth: int = 6, objective: Objective = Objective(), limits: GridLimits = GridLimits()
+) -> DataFrame:
     """One row per node, with its rows, its value and its split. Node n has the children 2n and 2n + 1.
 
-    The tree grows a level per query, and only the best split of each node is collected. Of equal gains
-    the earliest column wins, then the lowest value.
+    Rows go right if their text is the split's `category`, or their number is at least its `split_value`.
+    Of equal gains the earliest column wins, then the lowest value. The tree grows a level at a time.
     """
-    n_rows, n_positive = df.agg(*class_sums(roles.label).values()).first()
-    sizes, splits = {1: (n_rows, n_positive)}, {}
-    for depth in range(max_depth):
-        # A node of one class cannot gain from a split.
-        level = [node for node, (rows, bad) in sizes.items() if node.bit_length() == depth + 1 and 0 < bad < rows]
-        if not level:
-            break
-        routed = df.withColumn("node", _node_of_row(splits)).where(F.col("node").isin(level))
-        for best in _best_splits(routed, roles, objective, sizes).collect():
-            splits[best.node] = Split(roles.features[best.ordinal], best.category, best.split_value, best.gain)
-            rows, bad = sizes[best.node]
-            sizes[2 * best.node] = (best.n_before, best.bad_before)
-            sizes[2 * best.node + 1] = (rows - best.n_before, bad - best.bad_before)
-
-    nodes = [
-        (node, rows, bad, objective.step(complex(START * rows - bad, START_HESSIAN * rows)), *splits.get(node, [None] * 4))
-        for node, (rows, bad) in sorted(sizes.items())
-    ]
-    return local_frame(df.sparkSession, nodes, TREE_SCHEMA)
-
-
-def _node_of_row(splits: Mapping[int, Split], node: int = 1) -> Column:
+    grid = Grid.fit(df, roles.numeric, limits)
+    compact = spread(df, roles.key).selectExpr(
+        f"{array_of(map(filled_number, roles.numeric), 'DOUBLE')} AS numbers",
+        f"{array_of(map(filled_category, roles.categorical), 'STRING')} AS texts",
+        f"{START}D - {quoted(roles.label)} AS g",
+        f"{HESSIAN}D AS h",
+    )
+    splits: dict[int, Cut] = {}
+    with cached(compact) as rows:
+        sums = {1: complex(*(total or 0 for total in rows.agg(F.sum("g"), F.sum("h")).first()))}
+        level = [1]
+        for _ in range(max_depth):
+            level = [node for node in level if _can_gain(sums[node], objective)]
+            if not level:
+                break
+            routed = rows.selectExpr("*", f"{_place_in_level(splits, level, roles)} AS node").where("node >= 0")
+            cuts = _best_cuts(routed, [sums[node] for node in level], roles, grid, objective)
+            splits |= {node: cut for node, cut in zip(level, cuts, strict=True) if cut}
+            level = [2 * node + side for node in level if node in splits for side in (0, 1)]
+            sums |= {child: splits[child // 2].left for child in level[0::2]}
+            sums |= {child: sums[child // 2] - splits[child // 2].left for child in level[1::2]}
+
+    def describe(node: int) -> tuple:
+        cut, n_rows = splits.get(node), sums[node].imag / HESSIAN
+        figures = (node, round(n_rows), round(START * n_rows - sums[node].real), objective.step(sums[node]))
+        if cut is None:
+            return *figures, None, None, None, None
+        category, split_value = (cut.value, None) if isinstance(cut.value, str) else (None, cut.value)
+        return *figures, roles.features[cut.position], category, split_value, cut.gain
+
+    return local_frame(df.sparkSession, map(describe, sorted(sums)), TREE_SCHEMA)
+
+
+def _can_gain(sums: complex, objective: Objective) -> bool:
+    """Whether a node holds both classes and enough rows for two children."""
+    return abs(sums.real) < START * sums.imag / HESSIAN and sums.imag >= 2 * objective.min_child_hessian
+
+
+def _place_in_level(splits: Mapping[int, Cut], level: Sequence[int], roles: Roles, node: int = 1) -> str:
+    """SQL for the place in `level` of the node that a row reaches, or -1."""
     if node not in splits:
-        return F.lit(node)
-    return F.when(splits[node].goes_right(), _node_of_row(splits, 2 * node + 1)).otherwise(_node_of_row(splits, 2 * node))
-
+        return str(level.index(node) if node in level else -1)
+    name, value = roles.features[splits[node].position], splits[node].value
+    if name in roles.categorical:
+        goes_right = f"texts[{roles.categorical.index(name)}] = {text_literal(value)}"
+    else:
+        goes_right = f"numbers[{roles.numeric.index(name)}] >= {number_literal(value)}"
+    left, right = (_place_in_level(splits, level, roles, 2 * node + side) for side in (0, 1))
+    return f"IF({goes_right}, {right}, {left})"
+
+
+def _best_cuts(routed: DataFrame, totals: Sequence[complex], roles: Roles, grid: Grid, objective: Objective) -> list[Cut | None]:
+    """The best split of each node, with its column's position among all features."""
+    searches = {
+        roles.numeric: partial(_best_numbers, routed, len(totals), grid, objective),
+        roles.categorical: partial(_best_categories, routed, totals, objective),
+    }
+    candidates: list[list[Cut]] = [[] for _ in totals]
+    for columns, cuts in in_parallel(routed.sparkSession, {k: search for k, search in searches.items() if k}).items():
+        for node, cut in cuts.items():
+            candidates[node].append(cut._replace(position=roles.features.index(columns[cut.position])))
+    return list(map(winner, candidates))
+
+
+def _best_numbers(routed: DataFrame, n_nodes: int, grid: Grid, objective: Objective) -> dict[int, Cut]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Sums:
+        return grid.histograms(n_nodes).total(
+            (grid.cells(as_matrix(b["numbers"])), b["node"].to_numpy(), b["g"].to_numpy() + 1j * b["h"].to_numpy())
+            for b in batches
+        )
 
-def _best_splits(routed: DataFrame, roles: Roles, objective: Objective, sizes: Mapping[int, tuple[int, int]]) -> DataFrame:
-    """The best split of each `node`, with the rows and the defaults that it leaves on the left."""
-    keep, sums = ["node", roles.label], class_sums(roles.label)
+    rows = routed.drop("texts")
+    cuts = grid.best_cuts(total_of(rows, summarise), objective, lambda: rows)
+    return {node: cut for node, cut in enumerate(cuts) if cut}
 
-    def ordinal(columns: tuple[str, ...]) -> Column:
-        return constant_array([roles.features.index(name) for name in columns], "int")[F.col("position")].alias("ordinal")
 
-    numbers = numeric_cuts(filled_cells(routed, roles.numeric, keep), ["node", "position"], sums).select(
-        "node", ordinal(roles.numeric), F.col("value").alias("split_value"), "n_before", "bad_before", "n_total", "bad_total"
-    )
-    node_size = constant_array([sizes.get(node) for node in range(max(sizes) + 1)], "array<bigint>")[F.col("node")]
-    categories = (
-        category_cells(routed, roles.categorical, keep)
+def _best_categories(routed: DataFrame, totals: Sequence[complex], objective: Objective) -> dict[int, Cut]:
+    """Categories need no order, so any number of them is searched by one aggregate."""
+    total = constant_array([(sums.real, sums.imag) for sums in totals], "array<double>")[F.col("node")]
+    candidates = (
+        routed.selectExpr("node", "g", "h", "posexplode(texts) AS (position, value)")
         .groupBy("node", "position", "value")
-        .agg(*(total.alias(name) for name, total in sums.items()))
-        .select(
-            "node",
-            ordinal(roles.categorical),
-            F.col("value").alias("category"),
-            (node_size[0] - F.col("n")).alias("n_before"),
-            (node_size[1] - F.col("bad")).alias("bad_before"),
-            node_size[0].alias("n_total"),
-            node_size[1].alias("bad_total"),
-        )
+        .agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
+        .withColumns({"g_total": total[0], "h_total": total[1]})
+        .selectExpr("*", "g_total - g AS g_before", "h_total - h AS h_before")
     )
-    derivatives = {f"g_{side}": F.expr(f"{START}D * n_{side} - bad_{side}") for side in ("before", "total")}
-    derivatives |= {f"h_{side}": F.expr(f"{START_HESSIAN}D * n_{side}") for side in ("before", "total")}
-    candidates = numbers.unionByName(categories, allowMissingColumns=True).withColumns(derivatives)
-    gainful = candidates.select("*", objective.gain_column()).where(F.col("gain") > 0).drop(*derivatives)
-    return best_candidates(gainful, "node", ["ordinal", "split_value", "category"]).where(F.col("gain") > MIN_GAIN)
+    best = best_candidates(candidates.select("*", objective.gain_column()), "node", ["position", "value"])
+    return {row.node: Cut(row.position, row.value, row.gain, complex(row.g_before, row.h_before)) for row in best.collect()}

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.cleaning import filled_category, filled_number
+from creditloom.functions.cleaning import filled_category, filled_number, number_literal
 from creditloom.functions.constants import lookup
 from creditloom.functions.scores import sigmoid
 from creditloom.operators.encoding import MAX_CATEGORIES, Encoding
@@ -97,7 +97,7 @@ class LinearModel:
             if category is not None:
                 tables[name][category] = weight
             elif name != INTERCEPT:
-                numbers[name] = f"double('{weight!r}') * {filled_number(name)}" if weight else "0D"
+                numbers[name] = f"{number_literal(weight)} * {filled_number(name)}" if weight else "0D"
         return {name: lookup(F.expr(filled_category(name)), table, 0.0) for name, table in tables.items()}, numbers
 
 

@@ -124,7 +124,7 @@ class Design:
                 if number in fits and not objective <= lowest[number] * (1 + ROUNDING):
                     trials[number] = (weights + fits[number].weights) / 2
                     continue
-                step = _newton_step(hessian + precision + _damping(hessian, gradient + pull), gradient + pull)
+                step = _damped_step(hessian, precision, gradient + pull)
                 lowest[number], trials[number], fits[number] = objective, weights - step, Fit(weights, loss, hessian)
                 if step @ (gradient + pull) / 2 <= slack:
                     del trials[number]
@@ -147,14 +147,19 @@ class Design:
         return squares
 
 
-def _damping(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    """Extra curvature that keeps the step of each 0/1 input below `LONGEST_STEP`, and fades with the gradient.
+def _damped_step(hessian: np.ndarray, precision: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Newton's step, with more curvature for any 0/1 input whose weight would move beyond `LONGEST_STEP`.
 
     The loss of a rare category is nearly flat on one side, from where a full step would overshoot by far.
     """
     is_flag = np.isclose(np.diag(hessian), hessian[-1], rtol=1e-9, atol=0)
-    is_flag &= np.diag(hessian) < hessian[-1, -1] / 2
-    return np.diag(is_flag * np.abs(gradient) / LONGEST_STEP)
+    damped = np.zeros(len(gradient), bool)
+    while True:
+        step = _newton_step(hessian + precision + np.diag(damped * np.abs(gradient) / LONGEST_STEP), gradient)
+        too_long = is_flag & ~damped & (np.abs(step) > LONGEST_STEP)
+        if not too_long[:-1].any():
+            return step
+        damped[:-1] |= too_long[:-1]
 
 
 def _newton_step(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:

@@ -1,51 +1,26 @@
-"""Exact boosting of one-split trees into an additive scorecard.
-
-Every round needs the gradient sums below every distinct value of every column. Most columns have few
-enough values to give each its own histogram cell, so one pass over the cached rows finds their best cut.
-A column with more values gets quantile buckets instead, and the pass bounds the gain inside each bucket.
-Only buckets whose bound reaches the best gain are then searched value by value, in Spark. The result is
-exact either way.
-"""
+"""Exact boosting of one-split trees into an additive scorecard, at one pass over cached rows per round."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from creditloom.functions.cleaning import array_of, filled_number, quoted
-from creditloom.functions.constants import constant_array
-from creditloom.functions.scores import sigmoid
-from creditloom.models.binning import quantile_values
+from creditloom.functions.cleaning import array_of, filled_number, number_literal, quoted
 from creditloom.models.blocks import Block, Blocks, Sums
-from creditloom.models.objective import MIN_GAIN, Objective, derivatives, log_losses
-from creditloom.operators.cells import filled_cells
-from creditloom.operators.splits import TIE, numeric_cuts
+from creditloom.models.exact_search import Grid, GridLimits, Histograms
+from creditloom.models.objective import Objective, derivatives, log_losses
+from creditloom.operators.roles import Roles
 from creditloom.operators.vectors import as_matrix
-from creditloom.session import checkpointed, local_frame
-
-# The histogram cells that all columns together may use for single values, and the buckets of any other column.
-MAX_EXACT_CELLS = 2**18
-BUCKETS = 1024
+from creditloom.session import local_frame, spread
 
 SCORECARD_SCHEMA = "round_no int, column_name string, split_value double, left_value double, right_value double, log_loss double"
 
 
-class Cut(NamedTuple):
-    """A candidate split with its gain and the g + ih below it. Cuts sort by column, then by value."""
-
-    position: int
-    value: float
-    gain: float
-    below: complex
-
-
 class Stump(NamedTuple):
     """What the margin gains below `value` in the column at `position`, and from that value on."""
 
@@ -55,153 +30,67 @@ class Stump(NamedTuple):
     right: float
 
 
-@dataclass(frozen=True)
-class Grid:
-    """The lowest value in each histogram cell of each column. In `bucketed` columns a cell holds several."""
-
-    edges: Sequence[np.ndarray]
-    bucketed: Sequence[int]
-
-    @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], max_exact_cells: int, buckets: int) -> Grid:
-        """Give single-value cells to the columns with the fewest values, as far as the budget reaches."""
-        values = checkpointed(filled_cells(df, columns).distinct())
-        exact, used = [], 0
-        for position, count in sorted(values.groupBy("position").count().collect(), key=lambda row: row[::-1]):
-            used += count
-            if used <= max_exact_cells:
-                exact.append(position)
-        is_exact = F.col("position").isin(exact)
-        listed = values.where(is_exact).toArrow()
-        positions, numbers = listed["position"].to_numpy(), listed["value"].to_numpy()
-        edges = {position: np.sort(numbers[positions == position]) for position in exact}
-        bucketed = quantile_values(values.where(~is_exact), buckets) if used > max_exact_cells else {}
-        edges |= bucketed
-        return cls([edges.get(position, np.zeros(1)) for position in range(len(columns))], sorted(bucketed))
-
-    def pack(self, batch: pa.RecordBatch) -> Iterator[Block]:
-        """A batch as cell numbers, one row per column; bucketed columns keep their values as well."""
-        values = np.ascontiguousarray(as_matrix(batch["values"]).T)
-        cells = [np.searchsorted(edges, column, side="right") - 1 for edges, column in zip(self.edges, values, strict=True)]
-        cell_type = np.min_scalar_type(max(map(len, self.edges)))
-        yield {"cells": np.array(cells, cell_type), "values": values[list(self.bucketed)], "label": batch["label"].to_numpy()}
-
-    def test(self, stump: Stump) -> tuple[str, int, float]:
-        """Which matrix of a block, which row of it and which bound decide a stump."""
-        if stump.position in self.bucketed:
-            return "values", self.bucketed.index(stump.position), stump.value
-        return "cells", stump.position, int(np.searchsorted(self.edges[stump.position], stump.value))
-
-
 def boost_stumps(
-    df: DataFrame,
-    columns: Sequence[str],
-    label: str,
-    rounds: int = 100,
-    objective: Objective = Objective(),
-    max_exact_cells: int = MAX_EXACT_CELLS,
-    buckets: int = BUCKETS,
+    df: DataFrame, roles: Roles, rounds: int = 100, objective: Objective = Objective(), limits: GridLimits = GridLimits()
 ) -> DataFrame:
-    """One row per round: its split, the two margin increments and the mean log loss afterwards.
+    """One row per round: its split of a numeric feature, the two increments and the mean log loss afterwards.
 
     Missing values count as 0. Of equal gains the earliest column wins, then the lowest value. Boosting
     ends early once no split gains anything.
     """
-    grid = Grid.fit(df, columns, max_exact_cells, buckets)
-    rows = df.selectExpr(f"{array_of(map(filled_number, columns), 'DOUBLE')} AS values", f"tinyint({quoted(label)}) AS label")
-    sizes = [len(edges) for edges in grid.edges]
+    grid = Grid.fit(df, roles.numeric, limits)
+    numbers = array_of(map(filled_number, roles.numeric), "DOUBLE")
+    rows = spread(df, roles.key).selectExpr(f"{numbers} AS numbers", f"tinyint({quoted(roles.label)}) AS label")
     stumps: list[Stump] = []
     losses: list[float] = []
-    with Blocks(rows, grid.pack) as blocks:
+    with Blocks(rows, partial(_pack, grid)) as blocks:
         while True:
-            tests = [(*grid.test(stump), stump.left, stump.right) for stump in stumps]
-            (n_rows, loss), *sums = blocks.total(partial(_summarise, sizes, grid.bucketed, tests))
+            tests = [_test_in_block(grid, stump) for stump in stumps]
+            (n_rows, loss), *sums = blocks.total(partial(_summarise, grid.histograms(1), tests))
             losses.append(loss / max(n_rows, 1))
             if len(stumps) == rounds:
                 break
-            histograms, rises = np.split(sums[0], np.cumsum(sizes)[:-1]), dict(zip(grid.bucketed, sums[1:], strict=True))
-            total = histograms[0].sum()
-            cut = _best_cut(grid, histograms, rises, objective, partial(_cells_with_derivatives, df, columns, label, stumps))
+            [cut] = grid.best_cuts(sums, objective, partial(_with_derivatives, rows, stumps))
             if cut is None:
                 break
-            stumps.append(Stump(cut.position, cut.value, objective.step(cut.below), objective.step(total - cut.below)))
-    scorecard = [(n, columns[s.position], s.value, s.left, s.right, losses[n]) for n, s in enumerate(stumps, start=1)]
+            total = sums[0][0, : len(grid.edges[0])].sum()
+            stumps.append(Stump(cut.position, cut.value, objective.step(cut.left), objective.step(total - cut.left)))
+    scorecard = [(n, roles.numeric[s.position], s.value, s.left, s.right, losses[n]) for n, s in enumerate(stumps, start=1)]
     return local_frame(df.sparkSession, scorecard, SCORECARD_SCHEMA)
 
 
-def _summarise(sizes: Sequence[int], bucketed: Sequence[int], tests: Sequence[tuple], blocks: Iterator[Block]) -> Sums:
-    """The rows and their loss; g + ih per cell; and per bucket of each bucketed column, the positive g alone."""
-    totals, sums = np.zeros(2), np.zeros(sum(sizes), complex)
-    histograms = np.split(sums, np.cumsum(sizes)[:-1])
-    rises = [np.zeros(sizes[position]) for position in bucketed]
-    for block in blocks:
+def _pack(grid: Grid, batch: pa.RecordBatch) -> Iterator[Block]:
+    """Cell numbers decide a cut, except in bucketed columns, which therefore keep their values too."""
+    numbers = as_matrix(batch["numbers"])
+    yield {"cells": grid.cells(numbers), "values": numbers.T[list(grid.bucketed)], "label": batch["label"].to_numpy()}
+
+
+def _test_in_block(grid: Grid, stump: Stump) -> tuple[str, int, float, float, float]:
+    """Which matrix of a block, which row of it and which bound decide a stump; then its two increments."""
+    if stump.position in grid.bucketed:
+        return "values", grid.bucketed.index(stump.position), stump.value, stump.left, stump.right
+    return "cells", stump.position, int(np.searchsorted(grid.edges[stump.position], stump.value)), stump.left, stump.right
+
+
+def _summarise(histograms: Histograms, tests: Sequence[tuple], blocks: Iterator[Block]) -> Sums:
+    """The rows and their loss, followed by the histograms. Margins are cheaper to recompute than to store."""
+    totals = np.zeros(2)
+
+    def part(block: Block) -> tuple[np.ndarray, int, np.ndarray]:
         margin = np.zeros(len(block["label"]))
         for matrix, row, bound, left, right in tests:
             margin += np.where(block[matrix][row] < bound, left, right)
-        totals += len(margin), log_losses(margin, block["label"]).sum()
-        row_sums = derivatives(margin, block["label"])
-        for histogram, cells in zip(histograms, block["cells"], strict=True):
-            np.add.at(histogram, cells.astype(np.intp), row_sums)
-        for rise, position in zip(rises, bucketed, strict=True):
-            rise += np.bincount(block["cells"][position], np.maximum(row_sums.real, 0), len(rise))
-    return [totals, sums, *rises]
-
-
-def _best_cut(grid: Grid, histograms: Sequence[np.ndarray], rises: dict[int, np.ndarray], objective: Objective, cells_of) -> Cut | None:
-    """The winning cut of a round, if any gains enough."""
-    total = histograms[0].sum()
-    below = [histogram.cumsum() - histogram for histogram in histograms]
-    gains = [objective.gain(sums, total) for sums in below]
-    best = max(gain.max() for gain in gains)
-
-    # The gain is convex in the sums below a cut, so inside a bucket it peaks at a corner of their range.
-    ranges = {}
-    for position, rise in rises.items():
-        inside = histograms[position]
-        corners = [below[position] + g + 1j * h for g in (rise, inside.real - rise) for h in (0, inside.imag)]
-        bound = np.max([objective.raw_gain(corner, total) for corner in corners], axis=0)
-        if len(promising := np.flatnonzero(bound >= max(best, MIN_GAIN) * (1 - 2 * TIE))):
-            edges, first, last = grid.edges[position], promising[0], promising[-1]
-            ranges[position] = (edges[first], edges[min(last + 1, len(edges) - 1)], below[position][first])
-
-    tied = []
-    if ranges:
-        inner = _cuts_in_ranges(cells_of(list(ranges)), ranges, total, objective)
-        best = max(best, inner.agg(F.max("gain")).first()[0] or 0)
-        first = inner.where(F.col("gain") >= best * (1 - TIE)).orderBy("position", "value").take(1)
-        tied += [Cut(row.position, row.value, row.gain, complex(row.g_before, row.h_before)) for row in first]
-    for position, gain in enumerate(gains):
-        cell = np.argmax(gain >= best * (1 - TIE))
-        if gain[cell] >= best * (1 - TIE):
-            tied.append(Cut(position, float(grid.edges[position][cell]), gain[cell], below[position][cell]))
-    return min(tied, key=lambda cut: cut[:2]) if best > MIN_GAIN else None
-
-
-def _cells_with_derivatives(
-    df: DataFrame, columns: Sequence[str], label: str, stumps: Sequence[Stump], positions: Sequence[int]
-) -> DataFrame:
-    """The cells of the columns at `positions`, with their row's g and h after `stumps`."""
-    steps = [
-        f"IF({filled_number(columns[s.position])} < double('{s.value!r}'), double('{s.left!r}'), double('{s.right!r}'))"
+        totals[:] += len(margin), log_losses(margin, block["label"]).sum()
+        return block["cells"], 0, derivatives(margin, block["label"])
+
+    return [totals, *histograms.total(map(part, blocks))]
+
+
+def _with_derivatives(rows: DataFrame, stumps: Sequence[Stump]) -> DataFrame:
+    steps = (
+        f"IF(numbers[{s.position}] < {number_literal(s.value)}, {number_literal(s.left)}, {number_literal(s.right)})"
         for s in stumps
-    ]
-    p = F.col("_probability")
-    rows = df.withColumn("_probability", sigmoid(F.expr(" + ".join(["0D", *steps]))))
-    rows = rows.withColumns({"_g": p - F.col(label), "_h": p * (1 - p)})
-    cells = filled_cells(rows, [columns[position] for position in positions], ["_g", "_h"])
-    return cells.withColumn("position", constant_array(positions, "int")[F.col("position")])
-
-
-def _cuts_in_ranges(cells: DataFrame, ranges: dict[int, tuple], total: complex, objective: Objective) -> DataFrame:
-    """The gain of every value within its column's range; a range is its ends and the sums below it."""
-    rows = [(position, low, high, below.real, below.imag) for position, (low, high, below) in ranges.items()]
-    bounds = F.broadcast(local_frame(cells.sparkSession, rows, "position int, low double, high double, g0 double, h0 double"))
-    inside = cells.join(bounds, "position").where("value BETWEEN low AND high")
-    cuts = numeric_cuts(inside, ["position"], {"g": F.sum("_g"), "h": F.sum("_h")}).join(bounds, "position")
-    sums = {
-        "g_before": F.col("g0") + F.col("g_before"),
-        "h_before": F.col("h0") + F.col("h_before"),
-        "g_total": F.lit(float(total.real)),
-        "h_total": F.lit(float(total.imag)),
-    }
-    return cuts.withColumns(sums).select("position", "value", "g_before", "h_before", objective.gain_column())
+    )
+    margin = f"aggregate({array_of(steps, 'DOUBLE')}, 0D, (total, step) -> total + step)"
+    scored = rows.selectExpr("*", f"1 / (1 + exp(-{margin})) AS p")
+    return scored.selectExpr("0 AS node", "p - label AS g", "p * (1 - p) AS h", "numbers")

@@ -14,11 +14,6 @@ from creditloom.operators.running import running_totals
 TIE = 1e-9
 
 
-def class_sums(label: str) -> dict[str, Column]:
-    """The aggregates `n`, the rows, and `bad`, the defaults among them."""
-    return {"n": F.count("*"), "bad": F.count_if(F.col(label) == 1)}
-
-
 def numeric_cuts(cells: DataFrame, by: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
     """One row for each distinct `value` of a group, as the cut that sends lower values left.
 
@@ -39,7 +34,8 @@ def best_candidates(candidates: DataFrame, by: str, order: Sequence[str]) -> Dat
 
 def best_gini_splits(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """For each column with two or more values, the cut that lowers the Gini impurity of the label most."""
-    cuts = numeric_cuts(filled_cells(df, columns, [label]), ["position"], class_sums(label))
+    sums = {"n": F.count("*"), "bad": F.count_if(F.col(label) == 1)}
+    cuts = numeric_cuts(filled_cells(df, columns, [label]), ["position"], sums)
     sides = cuts.where("n_before > 0").selectExpr(
         "position",
         "value AS split_value",

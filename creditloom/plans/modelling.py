@@ -88,8 +88,7 @@ def first_boosted_tree(spark: SparkSession, data_root: str) -> DataFrame:
 
 def boosted_stumps(spark: SparkSession, data_root: str) -> DataFrame:
     """A scorecard of 100 exactly boosted one-split trees over the numeric features."""
-    table, roles = labelled(spark, data_root)
-    return boost_stumps(table, roles.numeric, roles.label)
+    return boost_stumps(*labelled(spark, data_root))
 
 
 def boosting_loss_curve(spark: SparkSession, data_root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from creditloom.functions.cleaning import array_of, quoted
+from creditloom.functions.cleaning import array_of, quoted, text_literal
 from creditloom.operators.cells import melt_array
 from creditloom.session import local_frame
 
@@ -97,8 +97,7 @@ def rejected_lines(records: DataFrame) -> DataFrame:
 
 def is_present(name: str, missing: Sequence[str] = MISSING_SPELLINGS) -> str:
     """SQL that is true where a field holds a value, and not true where it is missing."""
-    spellings = ", ".join(f"CAST(X'{text.encode().hex()}' AS STRING)" for text in missing)
-    return f"({quoted(name)} NOT IN (''{', ' if spellings else ''}{spellings}))"
+    return f"({quoted(name)} NOT IN ({', '.join(map(text_literal, ('', *missing)))}))"
 
 
 def typed_value(name: str, data_type: str, missing: Sequence[str] = MISSING_SPELLINGS) -> str:
