@@ -112,7 +112,7 @@ class Design:
             raise TooLargeError(f"{self.width:,} inputs are too many for Newton's method; the limit is {MAX_INPUTS:,}")
         trials = {number: problem.start for number, problem in enumerate(problems)}
         fits: dict[int, Fit] = {}
-        lowest = dict.fromkeys(trials, np.inf)
+        lowest, is_cautious = dict.fromkeys(trials, np.inf), dict.fromkeys(trials, False)
         for passes in range(1, max_iterations + 1):
             work = [(weights, problems[n].folds, problems[n].positive_weight) for n, weights in trials.items()]
             sums = self._blocks.total(partial(_sum_derivatives, self.layout, work))
@@ -122,9 +122,9 @@ class Design:
                 pull = precision @ (weights - problem.centre)
                 objective = loss + pull @ (weights - problem.centre) / 2
                 if number in fits and not objective <= lowest[number] * (1 + ROUNDING):
-                    trials[number] = (weights + fits[number].weights) / 2
+                    trials[number], is_cautious[number] = (weights + fits[number].weights) / 2, True
                     continue
-                step = _damped_step(hessian, precision, gradient + pull)
+                step = _newton_step(hessian + precision + _damping(hessian, gradient + pull, is_cautious[number]), gradient + pull)
                 lowest[number], trials[number], fits[number] = objective, weights - step, Fit(weights, loss, hessian)
                 if step @ (gradient + pull) / 2 <= slack:
                     del trials[number]
@@ -147,19 +147,15 @@ class Design:
         return squares
 
 
-def _damped_step(hessian: np.ndarray, precision: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    """Newton's step, with more curvature for any 0/1 input whose weight would move beyond `LONGEST_STEP`.
+def _damping(hessian: np.ndarray, gradient: np.ndarray, is_cautious: bool) -> np.ndarray:
+    """Extra curvature that keeps the step of a 0/1 input below `LONGEST_STEP`, and fades with the gradient.
 
     The loss of a rare category is nearly flat on one side, from where a full step would overshoot by far.
+    Long steps that several inputs take together are often right, and are only held back after a failure.
     """
     is_flag = np.isclose(np.diag(hessian), hessian[-1], rtol=1e-9, atol=0)
-    damped = np.zeros(len(gradient), bool)
-    while True:
-        step = _newton_step(hessian + precision + np.diag(damped * np.abs(gradient) / LONGEST_STEP), gradient)
-        too_long = is_flag & ~damped & (np.abs(step) > LONGEST_STEP)
-        if not too_long[:-1].any():
-            return step
-        damped[:-1] |= too_long[:-1]
+    needed = np.abs(gradient) / LONGEST_STEP
+    return np.diag(is_flag * (needed if is_cautious else np.maximum(needed - np.diag(hessian), 0)))
 
 
 def _newton_step(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:

@@ -26,11 +26,15 @@ class TrainingSet:
         """A part of the rows, under the same encoding."""
         return replace(self, rows=self.rows.where(condition))
 
-    def vectors(self) -> DataFrame:
-        """The rows as MLlib takes them, with `features` in place of `inputs`."""
+    def non_empty(self) -> TrainingSet:
+        """This set, after checking that it has a row."""
         if self.rows.isEmpty():
             raise ValueError("there are no rows to train on")
-        return self.encoding.with_vectors(self.rows)
+        return self
+
+    def vectors(self) -> DataFrame:
+        """The rows as MLlib takes them, with `features` in place of `inputs`."""
+        return self.encoding.with_vectors(self.non_empty().rows)
 
 
 def encode(

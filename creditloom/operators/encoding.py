@@ -69,12 +69,12 @@ class Encoding:
     def with_vectors(self, df: DataFrame) -> DataFrame:
         """Replace the column `inputs` by the sparse MLlib vector `features`."""
         kept = [quoted(name) for name in df.columns if name != INPUTS]
-        indexes = [f"_index_{place}" for place in range(len(self.sizes))]
-        blocks = [f"_block_{place}" for place in range(len(self.sizes))]
-        numbers = array_to_vector(F.slice(INPUTS, len(indexes) + 1, len(self.numeric)))
+        sizes = {slot: size for slot, size in enumerate(self.sizes) if size}
+        indexes, blocks = [f"_index_{slot}" for slot in sizes], [f"_block_{slot}" for slot in sizes]
+        numbers = array_to_vector(F.slice(INPUTS, len(self.sizes) + 1, len(self.numeric)))
         parts = df.select(
             *kept,
-            *(F.col(INPUTS)[place].alias(indexes[place], metadata=_nominal(k)) for place, k in enumerate(self.sizes)),
+            *(F.col(INPUTS)[slot].alias(f"_index_{slot}", metadata=_nominal(size)) for slot, size in sizes.items()),
             numbers.alias("_numbers", metadata={"ml_attr": {"num_attrs": len(self.numeric)}}),
         )
         if indexes:

@@ -47,6 +47,8 @@ def publish(spark: SparkSession, staging: str, root: str, names: Sequence[str] |
     Each wholly replaces the table of its name and other tables are left alone. The staged tables are
     only read, so a run that was stopped is completed by running it again.
     """
+    if files.qualified(spark, staging) == files.qualified(spark, root):
+        raise ValueError(f"cannot publish {staging} onto itself")
     names = list_tables(spark, staging) if names is None else list(names)
 
     def copy(name: str) -> None:

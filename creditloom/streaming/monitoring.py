@@ -15,10 +15,9 @@ from creditloom.functions.scores import CONFUSION, class_metrics, confusion_coun
 from creditloom.operators.cells import column_name, finite_cells
 from creditloom.operators.drift import divergence
 from creditloom.operators.histograms import value_spans, with_bin
-from creditloom.session import cached
 from creditloom.sources.batches import BatchFolders, KeyedTable
 from creditloom.streaming.matching import OutcomeMatcher
-from creditloom.streaming.runtime import distinct_messages, start
+from creditloom.streaming.runtime import after_computing, distinct_messages, start
 
 
 def is_late() -> Column:
@@ -65,7 +64,7 @@ class DailyIntake:
                 F.avg("risk").alias("mean_risk"),
             )
         )
-        writer = intake.writeStream.outputMode("update").foreachBatch(self._intake.merge)
+        writer = intake.writeStream.outputMode("update").foreachBatch(after_computing(self._intake.merge))
         return start(self.spark, writer, f"{self.path}/checkpoint", every)
 
     def read(self) -> DataFrame:
@@ -99,11 +98,11 @@ class DriftMonitor:
         counts = with_bin(cells, spans).groupBy("week_start", "position", "bin_no").agg(F.count("*").alias("now"))
 
         def report(weekly: DataFrame, batch: int) -> None:
-            with cached(weekly):
-                self._drift.merge(self._compare(weekly, baseline), batch)
+            self._drift.merge(self._compare(weekly, baseline), batch)
 
         # A week has at most 51 groups per column, so all weeks can be reported in every batch.
-        return start(self.spark, counts.writeStream.outputMode("complete").foreachBatch(report), f"{self.path}/checkpoint", every)
+        writer = counts.writeStream.outputMode("complete").foreachBatch(after_computing(report))
+        return start(self.spark, writer, f"{self.path}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """One row per week and column."""

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from creditloom.session import cached, session_settings
 from creditloom.sources import files
 from creditloom.sources.tables import table_path
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 # A backlog is worked off in batches of at most this size, which bounds every shuffle.
 MAX_BYTES_PER_BATCH = 16 * 2**30
 
@@ -42,6 +45,20 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["message_id"])
 
 
+def after_computing(write: BatchWriter) -> BatchWriter:
+    """For `foreachBatch` after a stateful step: compute each batch once and in full, and then `write` it.
+
+    State only advances where a batch is computed, and a writer skips a batch that it has stored already.
+    """
+
+    def compute_and_write(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            batch.count()
+            write(batch, number)
+
+    return compute_and_write
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start a query that runs `every` so often (such as '1 minute'), or else ends when it has caught up.
 
@@ -49,13 +66,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every:
     """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    if spark.conf.get(_STATE_STORE, None) is not None:
+    with session_settings(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ON_DISK}):
         return writer.start()
-    spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
 
 
 def finish(queries: Iterable[StreamingQuery]) -> None:
