@@ -43,26 +43,25 @@ def next_training_rows(train: DataFrame, test: DataFrame, feed: DataFrame, outco
 
     Features come whole from the feed's current version, else from `test`, else from `train`; the label
     comes from the last outcome, else from `train`. `feature_source` and `label_source` say which it was.
-    The wide rows of `train` only meet joins with the newer ids, and are never grouped or sorted.
+    The wide rows of `train` only meet two joins on the id, so they are shuffled once at most.
     """
     features = [field for field in train.schema if field.name != LABEL]
+    reported = final_outcomes(outcomes).withColumnRenamed(LABEL, "_outcome")
 
     def versions(df: DataFrame, source: str) -> DataFrame:
         columns = [f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in features]
         return df.selectExpr(*columns, f"'{source}' AS feature_source")
 
+    def with_labels(df: DataFrame) -> DataFrame:
+        label = f"CAST(coalesce(_outcome, {LABEL}) AS {train.schema[LABEL].dataType.simpleString()}) AS {LABEL}"
+        columns = [label if name == LABEL else quoted(name) for name in train.columns]
+        source = "IF(_outcome IS NULL, 'train', 'outcome') AS label_source"
+        return df.join(reported, ID, "left").selectExpr(*columns, "feature_source", source)
+
     feed_ids = feed.select(ID).dropna().distinct()
     newer = versions(current_versions(feed), "feed").unionByName(versions(test, "test").join(feed_ids, ID, "anti"))
     unchanged = train.join(feed_ids.union(test.select(ID)), ID, "anti").withColumn("feature_source", F.lit("train"))
-    rows = newer.join(train.select(ID, LABEL), ID, "left").unionByName(unchanged)
-
-    reported = final_outcomes(outcomes).withColumnRenamed(LABEL, "_outcome")
-    labels = {
-        "label_source": F.expr("IF(_outcome IS NULL, 'train', 'outcome')"),
-        LABEL: F.coalesce("_outcome", LABEL).cast(train.schema[LABEL].dataType),
-    }
-    labelled = rows.join(reported, ID, "left").withColumns(labels).dropna(subset=[ID, LABEL])
-    return labelled.select(*map(quoted, train.columns), "feature_source", "label_source")
+    return with_labels(newer.join(train.select(ID, LABEL), ID, "left")).union(with_labels(unchanged)).dropna(subset=[ID, LABEL])
 
 
 def write_training_table(rows: DataFrame, root: str, name: str) -> DataFrame:

@@ -31,7 +31,9 @@ def melt(df: DataFrame, values: Sequence[str], value_type: str, keep: Sequence[s
         df.selectExpr(*kept, f"{start} AS _start", f"{array_of(values[start : start + COLUMNS_PER_SCAN], value_type)} AS _values")
         for start in range(0, max(len(values), 1), COLUMNS_PER_SCAN)
     ]
-    cells = reduce(DataFrame.union, groups).selectExpr(*kept, "_start", "posexplode(_values) AS (position, value)")
+    # The outer form keeps Spark from building every array twice, once to check that it is not empty.
+    explode = "posexplode_outer" if values else "posexplode"
+    cells = reduce(DataFrame.union, groups).selectExpr(*kept, "_start", f"{explode}(_values) AS (position, value)")
     return cells.selectExpr(*kept, "_start + position AS position", "value")
 
 
