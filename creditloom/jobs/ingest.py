@@ -14,7 +14,7 @@ from creditloom.functions.cleaning import number, quoted
 from creditloom.operators.cells import for_every_column, melt
 from creditloom.operators.profile import schema_report
 from creditloom.operators.validation import LINE, LINE_ID, REASON, check_lines, mark_repeated_ids
-from creditloom.session import collect_at_most, in_parallel, local_frame, scratch_folder
+from creditloom.session import collect_at_most, in_parallel, local_frame, scratch_folder, spread
 from creditloom.sources import csv
 from creditloom.sources.tables import read_table, write_table
 
@@ -25,6 +25,7 @@ REJECTED = "rejected"
 QUARANTINE = "quarantine"
 
 MAX_FILES = 10_000
+MIN_LINES_PER_TASK = 3000
 
 ACCOUNT_SCHEMA = (
     "table_name string, column_name string, ordinal int, data_type string, "
@@ -97,7 +98,8 @@ def validate_export(files: DataFrame, lines: DataFrame, schema: StructType, stag
     def validate(number: int, file_name: str, table_name: str, header_line: str) -> DataFrame:
         types = csv.declared_types(csv.split_header(spark, header_line), schema)
         # Parsing is the costly step, so it is done once and the steps that follow read typed columns.
-        checked = write_table(check_lines(lines.where(F.col("file_name") == file_name), types), scratch, str(number))
+        own = spread(lines.where(F.col("file_name") == file_name), LINE_ID, MIN_LINES_PER_TASK)
+        checked = write_table(check_lines(own, types), scratch, str(number))
         marked = mark_repeated_ids(checked)
         sound = marked.where(F.col(REASON).isNull()).select(*map(quoted, types))
         faulty = marked.where(F.col(REASON).isNotNull()).select(LINE_ID, F.lit(file_name).alias("file_name"), REASON, LINE)

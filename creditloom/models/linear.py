@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.cleaning import filled_category, filled_number, number_literal
+from creditloom.functions.cleaning import filled_category, filled_number, finite_or_zero, number_literal
 from creditloom.functions.constants import lookup
 from creditloom.functions.scores import sigmoid
 from creditloom.operators.encoding import MAX_CATEGORIES, Encoding
@@ -25,15 +25,17 @@ class LinearModel:
     """A weight for each term: a numeric column, a category of a text column, or the intercept.
 
     A term of a column that the scored table lacks, or of a category that never occurs, adds nothing.
+    A model that was fitted here has `finite_inputs`: it reads an infinity as missing, as its training did.
     """
 
     weights: Mapping[tuple[str, str | None], float]
+    finite_inputs: bool = False
 
     @classmethod
     def of(cls, encoding: Encoding, weights: Sequence[float]) -> LinearModel:
         """The model with these weights on the feature vectors of `encoding`; the last is the intercept."""
         *coefficients, intercept = map(float, weights)
-        return cls({(INTERCEPT, None): intercept, **dict(zip(encoding.terms, coefficients, strict=True))})
+        return cls({(INTERCEPT, None): intercept, **dict(zip(encoding.terms, coefficients, strict=True))}, True)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> LinearModel:
@@ -51,12 +53,14 @@ class LinearModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model, in place of any earlier one."""
-        self.to_table(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        table = self.to_table(spark).withColumn("finite_inputs", F.lit(self.finite_inputs))
+        table.coalesce(1).write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
         """The model that `save` stored."""
-        return cls.from_table(spark.read.parquet(path))
+        table = spark.read.parquet(path)
+        return replace(cls.from_table(table), finite_inputs=table.first().finite_inputs)
 
     @property
     def intercept(self) -> float:
@@ -71,7 +75,7 @@ class LinearModel:
                 weights[name, None] += weight
             elif name in roles.categorical and category is not None:
                 weights[name, category] = weight
-        return LinearModel(dict(weights))
+        return replace(self, weights=dict(weights))
 
     def contributions(self, roles: Roles) -> dict[str, Column]:
         """What each feature that has a term adds to a row's margin."""
@@ -92,12 +96,12 @@ class LinearModel:
         """The contributions of the categorical features, and as SQL those of the numeric ones."""
         used = {name for name, _ in self.weights}
         tables: dict[str, dict[str, float]] = {name: {} for name in roles.categorical if name in used}
-        numbers = {}
+        numbers, read_number = {}, finite_or_zero if self.finite_inputs else filled_number
         for (name, category), weight in self.restricted_to(roles).weights.items():
             if category is not None:
                 tables[name][category] = weight
             elif name != INTERCEPT:
-                numbers[name] = f"{number_literal(weight)} * {filled_number(name)}" if weight else "0D"
+                numbers[name] = f"{number_literal(weight)} * {read_number(name)}" if weight else "0D"
         return {name: lookup(F.expr(filled_category(name)), table, 0.0) for name, table in tables.items()}, numbers
 
 

@@ -41,8 +41,8 @@ LONGEST_STEP = 8.0
 class Problem:
     """Minimise the summed log loss of some `folds`, plus (w - centre)' precision (w - centre) / 2.
 
-    The search begins at `start`. A default counts as `positive_weight` rows. The fit ends when a further
-    step would lower the objective by less than `tolerance` per row.
+    The search begins at `start`. A default counts as `positive_weight` rows. The fit ends with the first
+    step that is expected to lower the objective by less than `tolerance` per row.
     """
 
     start: np.ndarray
@@ -55,7 +55,7 @@ class Problem:
 
 @dataclass(frozen=True)
 class Fit:
-    """Weights, with the summed log loss and its hessian there (the information matrix), penalty aside."""
+    """Weights, with the summed log loss and its hessian (the information matrix) before the last step."""
 
     weights: np.ndarray
     loss: float
@@ -127,7 +127,7 @@ class Design:
                 step = _newton_step(hessian + precision + _damping(hessian, gradient + pull, is_cautious[number]), gradient + pull)
                 lowest[number], trials[number], fits[number] = objective, weights - step, Fit(weights, loss, hessian)
                 if step @ (gradient + pull) / 2 <= slack:
-                    del trials[number]
+                    fits[number] = Fit(trials.pop(number), loss, hessian)
             if not trials:
                 log.info("fitted %d logistic models in %d passes", len(problems), passes)
                 break

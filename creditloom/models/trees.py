@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.functions.cleaning import filled_number, finite_or_zero
 from creditloom.functions.scores import THRESHOLD, sigmoid
 from creditloom.operators.cells import column_name
 from creditloom.operators.encoding import INPUTS, Encoding
@@ -44,10 +45,14 @@ class Node(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """Boosted trees, whose outputs add up to a margin, or if `averaged` a forest of probabilities."""
+    """Boosted trees, whose outputs add up to a margin, or if `averaged` a forest of probabilities.
+
+    An ensemble that was fitted here has `finite_inputs`: it reads an infinity as missing, as its training did.
+    """
 
     nodes: Sequence[Node]
     averaged: bool = False
+    finite_inputs: bool = False
 
     @classmethod
     def from_table(cls, table: DataFrame, averaged: bool = False) -> TreeEnsemble:
@@ -61,13 +66,14 @@ class TreeEnsemble:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the ensemble, in place of any earlier one."""
-        self.to_table(spark).withColumn("averaged", F.lit(self.averaged)).coalesce(1).write.mode("overwrite").parquet(path)
+        flags = {"averaged": F.lit(self.averaged), "finite_inputs": F.lit(self.finite_inputs)}
+        self.to_table(spark).withColumns(flags).coalesce(1).write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeEnsemble:
         """The ensemble that `save` stored."""
         table = spark.read.parquet(path)
-        return cls.from_table(table, averaged=not table.where("averaged").isEmpty())
+        return replace(cls.from_table(table), **table.select("averaged", "finite_inputs").first().asDict())
 
     @property
     def n_trees(self) -> int:
@@ -87,7 +93,7 @@ class TreeEnsemble:
                 votes += output > THRESHOLD
             return pa.StructArray.from_arrays([total, votes], ["total", "votes"])
 
-        return F.arrow_udf(add_up, "total double, votes int")(encoding.inputs())
+        return F.arrow_udf(add_up, "total double, votes int")(self._inputs(encoding))
 
     def probability(self, outputs: Column) -> Column:
         """The probability that the struct of `outputs` stands for."""
@@ -123,7 +129,7 @@ class TreeEnsemble:
                 yield pa.record_batch(columns, [key, "position", "n_steps", "contribution"])
 
         schema = f"`{key}` {df.schema[key].dataType.simpleString()}, position int, n_steps int, contribution double"
-        credits = df.select(key, encoding.inputs()).mapInArrow(credit, schema)
+        credits = df.select(key, self._inputs(encoding)).mapInArrow(credit, schema)
         return credits.select(key, column_name(names), "n_steps", "contribution")
 
     def encoding(self, roles: Roles) -> Encoding:
@@ -164,6 +170,9 @@ class TreeEnsemble:
             value=np.array([node.node_value for node in self.nodes], float),
         )
 
+    def _inputs(self, encoding: Encoding) -> Column:
+        return encoding.inputs(finite_or_zero if self.finite_inputs else filled_number)
+
 
 class Walker(NamedTuple):
     """Trees as arrays over their nodes.

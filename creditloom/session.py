@@ -91,7 +91,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, key: str, rows_per_task: int = MIN_ROWS_PER_TASK) -> DataFrame:
     """Give every core a share of a table that is stored in too few pieces.
 
     A table that already has a partition per core is returned as it is, so large inputs are never
@@ -100,7 +100,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.select(key).rdd.getNumPartitions() >= cores:
         return df
-    tasks = min(cores, max(1, math.ceil(df.count() / MIN_ROWS_PER_TASK)))
+    tasks = min(cores, max(1, math.ceil(df.count() / rows_per_task)))
     return df.repartition(tasks, key).sortWithinPartitions(key)
 
 

@@ -69,10 +69,11 @@ def test_data_without_a_finite_optimum(df, roles, label, expected):
     assert rows.where(f"abs(probability - {expected}) > 0.01").isEmpty()
 
 
-def test_infinite_inputs_neither_stop_a_fit_nor_spoil_a_score(df, roles):
+def test_a_fitted_model_reads_infinities_as_its_training_did(df, roles):
     infinite = "IF(sk_id_curr % 50 = 0, double('inf'), {0}) AS {0}"
     wild = df.selectExpr("* EXCEPT (debt, age)", infinite.format("debt"), infinite.format("age"))
-    assert fit_and_score(wild, roles, fit_logistic).toPandas()["probability"].between(0, 1).all()
+    trained = fit_and_score(wild, roles, fit_logistic).where("subset = 'train'").toPandas()
+    assert trained["probability"].mean() == pytest.approx(trained["label"].mean(), abs=1e-5)
 
 
 def test_coefficients_and_errors_equal_those_of_mllib(df, roles):
