@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM."""
+"""Column expressions, and the bridge from array columns to NumPy."""

@@ -14,8 +14,9 @@ from creditloom.functions.cleaning import number, quoted
 from creditloom.operators.cells import for_every_column, melt
 from creditloom.operators.profile import schema_report
 from creditloom.operators.validation import LINE, LINE_ID, REASON, check_lines, mark_repeated_ids
-from creditloom.session import collect_at_most, in_parallel, local_frame, scratch_folder, spread
+from creditloom.session import collect_at_most, in_parallel, local_frame, spread
 from creditloom.sources import csv
+from creditloom.sources.files import temporary_folder
 from creditloom.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -69,10 +70,8 @@ def conversion_account(spark: SparkSession, staging: str, names: Sequence[str])
     def account(name: str) -> DataFrame:
         table = read_table(spark, staging, name)
         amounts = [f"length({quoted(column)})" if kind == "string" else number(column) for column, kind in table.dtypes]
-        figures = (
-            melt(table, amounts, "DOUBLE")
-            .groupBy("position")
-            .agg(F.count("*").alias("n_rows"), F.count_if(F.isnull("value")).alias("n_null"), F.sum("value").alias("total"))
+        figures = melt(table, amounts, "DOUBLE").groupBy("position").agg(
+            F.count("*").alias("n_rows"), F.count_if(F.isnull("value")).alias("n_null"), F.sum("value").alias("total")
         )
         n_rejected = read_table(spark, f"{staging}/{REJECTED}", name).count()
         return (
@@ -93,22 +92,24 @@ def validate_export(files: DataFrame, lines: DataFrame, schema: StructType, stag
     and `line`. Every non-empty line ends up in exactly one of the two. Returns the quarantined lines.
     """
     spark = lines.sparkSession
-    scratch = scratch_folder(spark, "checked-lines")
 
-    def validate(number: int, file_name: str, table_name: str, header_line: str) -> DataFrame:
+    def validate(file_name: str, table_name: str, header_line: str) -> DataFrame:
         types = csv.declared_types(csv.split_header(spark, header_line), schema)
-        # Parsing is the costly step, so it is done once and the steps that follow read typed columns.
         own = spread(lines.where(F.col("file_name") == file_name), LINE_ID, MIN_LINES_PER_TASK)
-        checked = write_table(check_lines(own, types), scratch, str(number))
-        marked = mark_repeated_ids(checked)
-        sound = marked.where(F.col(REASON).isNull()).select(*map(quoted, types))
-        faulty = marked.where(F.col(REASON).isNotNull()).select(LINE_ID, F.lit(file_name).alias("file_name"), REASON, LINE)
-        writes = {
-            "sound": partial(write_table, sound, staging, table_name),
-            "faulty": partial(write_table, faulty, f"{staging}/{QUARANTINE}", table_name),
-        }
-        return in_parallel(spark, writes)["faulty"]
+        # Parsing is the costly step, so it is done once and the steps that follow read typed columns.
+        with temporary_folder(spark, "checked-lines") as scratch:
+            marked = mark_repeated_ids(write_table(check_lines(own, types), scratch, "lines"))
+            is_sound = F.col(REASON).isNull()
+            sound = marked.where(is_sound).select(*map(quoted, types))
+            faulty = marked.where(~is_sound).select(LINE_ID, F.lit(file_name).alias("file_name"), REASON, LINE)
+            writes = {
+                "sound": partial(write_table, sound, staging, table_name),
+                "faulty": partial(write_table, faulty, f"{staging}/{QUARANTINE}", table_name),
+            }
+            return in_parallel(spark, writes)["faulty"]
 
     listed = collect_at_most(files.select("file_name", "table_name", "header_line"), MAX_FILES, "the list of files")
-    faults = in_parallel(spark, {number: partial(validate, number, *file) for number, file in enumerate(listed)})
+    if len({file.table_name for file in listed}) < len(listed):
+        raise ValueError("two files would become the same table")
+    faults = in_parallel(spark, {file.file_name: partial(validate, *file) for file in listed})
     return reduce(DataFrame.union, faults.values(), local_frame(spark, [], FAULT_SCHEMA))

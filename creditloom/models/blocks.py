@@ -21,27 +21,26 @@ from creditloom.session import shared_folder
 Block = dict[str, np.ndarray]
 Sums = list[np.ndarray]
 
-# No task, and not the application either, receives more partial sums than about this many.
+# No process receives more partial sums than this, in number or in bytes; beyond, the tree gets another level.
 FAN_IN = 32
+FAN_IN_BYTES = 256 * 2**20
 
 # Lineage is cut after this many updates, which bounds what a lost executor has to redo.
 CHECKPOINT_EVERY = 5
 
 
 class Blocks:
-    """The rows of a DataFrame, packed batch by batch and cached until the `with` block ends."""
+    """The rows of a DataFrame, packed batch by batch and cached until the `with` block ends.
 
-    def __init__(self, df: DataFrame, pack: Callable[[pa.RecordBatch], Iterable[Block]], many_passes: bool = True) -> None:
-        """With `many_passes` the blocks are also checkpointed, so that neither a pass nor the recovery from a
-        lost executor has to carry the query that made them."""
-
-        def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                for block in pack(batch):
-                    yield pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
+    For `many_passes` the blocks are also checkpointed, so that neither a pass nor the recovery from a lost
+    executor has to carry the query that made them.
+    """
 
+    def __init__(
+        self, df: DataFrame, pack: Callable[[pa.RecordBatch], Iterable[Block]], many_passes: bool = True
+    ) -> None:
         shared_folder(df.sparkSession)
-        packed = df.mapInArrow(serialise, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+        packed = _map_batches(df, lambda batches: (block for batch in batches for block in pack(batch)))
         self._blocks: RDD[Block] = packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if many_passes:
             self._blocks.checkpoint()
@@ -52,13 +51,12 @@ class Blocks:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._replaced.append(self._blocks)
-        self._release()
+        self.close()
 
     def total(self, summarise: Callable[[Iterator[Block]], Sums]) -> Sums:
         """One pass: the arrays that `summarise` returns for each partition, added up."""
-        sums = _add_up(self._blocks.mapPartitions(lambda blocks: [summarise(blocks)])) or summarise(iter(()))
-        self._release()
+        sums = _add_up(self._blocks.mapPartitions(lambda blocks: [summarise(blocks)]), summarise(iter(())))
+        self._release_replaced()
         return sums
 
     def update(self, change: Callable[[Block], Block]) -> None:
@@ -69,23 +67,35 @@ class Blocks:
         if self._updates % CHECKPOINT_EVERY == 0:
             self._blocks.checkpoint()
 
-    def _release(self) -> None:
+    def close(self) -> None:
+        """Release the cache."""
+        self._release_replaced()
+        self._blocks.unpersist()
+
+    def _release_replaced(self) -> None:
         while self._replaced:
             self._replaced.pop().unpersist()
 
 
 def total_of(df: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], Sums]) -> Sums:
     """Like `Blocks.total`, for rows that are needed only once."""
+    return _add_up(_map_batches(df, lambda batches: [summarise(batches)]), summarise(iter(())))
+
+
+def _map_batches(df: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterable]) -> RDD:
+    """The objects that `convert` makes of the non-empty Arrow batches of each partition."""
 
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sums": [pickle.dumps(summarise(filter(len, batches)), pickle.HIGHEST_PROTOCOL)]})
+        for result in convert(filter(len, batches)):
+            yield pa.record_batch({"pickled": [pickle.dumps(result, pickle.HIGHEST_PROTOCOL)]})
 
-    return _add_up(df.mapInArrow(serialise, "sums binary").rdd.map(lambda row: pickle.loads(row.sums))) or summarise(iter(()))
+    return df.mapInArrow(serialise, "pickled binary").rdd.map(lambda row: pickle.loads(row.pickled))
 
 
-def _add_up(partial_sums: RDD[Sums]) -> Sums | None:
+def _add_up(partial_sums: RDD[Sums], zeros: Sums) -> Sums:
     def add(left: Sums | None, right: Sums | None) -> Sums | None:
         return [a + b for a, b in zip(left, right, strict=True)] if left and right else left or right
 
-    depth = math.ceil(math.log(max(partial_sums.getNumPartitions(), 1), FAN_IN))
-    return partial_sums.fold(None, add) if depth <= 1 else partial_sums.treeAggregate(None, add, add, depth)
+    fan_in = max(2, min(FAN_IN, FAN_IN_BYTES // max(1, sum(array.nbytes for array in zeros))))
+    depth = math.ceil(math.log(max(partial_sums.getNumPartitions(), 1), fan_in))
+    return (partial_sums.fold(None, add) if depth <= 1 else partial_sums.treeAggregate(None, add, add, depth)) or zeros

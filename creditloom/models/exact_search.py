@@ -14,7 +14,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditloom.models.binning import quantile_values
@@ -22,7 +22,7 @@ from creditloom.models.blocks import Sums
 from creditloom.models.objective import MIN_GAIN, Objective
 from creditloom.operators.cells import filled_cells
 from creditloom.operators.splits import TIE, best_candidates, numeric_cuts
-from creditloom.session import checkpointed, local_frame
+from creditloom.session import local_frame
 
 _RANGE_SCHEMA = "node int, position int, low double, high double, g0 double, h0 double, g_all double, h_all double"
 
@@ -42,42 +42,58 @@ class Cut(NamedTuple):
     gain: float
     left: complex
 
+    @classmethod
+    def of(cls, row: Row) -> Cut:
+        """The cut in a row of `best_candidates`."""
+        return cls(row.position, row.value, row.gain, complex(row.g_before, row.h_before))
+
 
-def winner(cuts: Iterable[Cut]) -> Cut | None:
+def winner(cuts: Sequence[Cut]) -> Cut | None:
     """The cut with the highest gain, if that is enough. Ties go to the earliest column, then the lowest value."""
-    cuts = list(cuts)
     best = max((cut.gain for cut in cuts), default=0)
-    return min((cut for cut in cuts if cut.gain >= best * (1 - TIE)), key=lambda cut: cut[:2]) if best > MIN_GAIN else None
+    if best <= MIN_GAIN:
+        return None
+    return min((cut for cut in cuts if cut.gain >= best * (1 - TIE)), key=lambda cut: cut[:2])
 
 
 @dataclass(frozen=True)
 class Grid:
-    """The lowest value in each histogram cell of each column. In `bucketed` columns a cell holds several."""
+    """Where each histogram cell of each column starts.
+
+    A cell holds one value. In `bucketed` columns that goes only for the quantiles, which include every
+    frequent value, and a bucket lies between each two of them.
+    """
 
     edges: Sequence[np.ndarray]
     bucketed: Sequence[int]
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], limits: GridLimits) -> Grid:
-        """Give single-value cells to the columns with the fewest values, as far as the limit reaches."""
-        values = checkpointed(filled_cells(df, columns).distinct())
-        exact, used = [], 0
-        for position, count in sorted(values.groupBy("position").count().collect(), key=lambda row: row[::-1]):
-            used += count
-            if used <= limits.exact_cells:
-                exact.append(position)
-        is_exact = F.col("position").isin(exact)
-        listed = values.where(is_exact).toArrow()
-        positions, numbers = listed["position"].to_numpy(), listed["value"].to_numpy()
-        edges = {position: np.sort(numbers[positions == position]) for position in exact}
-        bucketed = quantile_values(values.where(~is_exact), limits.buckets) if used > limits.exact_cells else {}
-        edges |= bucketed
-        return cls([edges.get(position, np.zeros(1)) for position in range(len(columns))], sorted(bucketed))
+        """List all values of the columns with the fewest, as far as the limit reaches by a sketch of their number."""
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"))).alias("n_values")
+        sizes = filled_cells(df, columns).groupBy("position").agg(estimate).collect()
+        sizes.sort(key=lambda row: (row.n_values, row.position))
+        n_exact = sum(used <= limits.exact_cells for used in accumulate(row.n_values for row in sizes))
+        exact, bucketed = (sorted(row.position for row in rows) for rows in (sizes[:n_exact], sizes[n_exact:]))
+
+        edges = [np.zeros(1)] * len(columns)
+        if exact:
+            listed = filled_cells(df, [columns[position] for position in exact]).distinct().toArrow()
+            places, values = listed["position"].to_numpy(), listed["value"].to_numpy()
+            for place, position in enumerate(exact):
+                edges[position] = np.sort(values[places == place])
+        if bucketed:
+            cells = filled_cells(df, [columns[position] for position in bucketed])
+            for place, quantiles in quantile_values(cells, limits.buckets).items():
+                edges[bucketed[place]] = np.union1d(quantiles, np.nextafter(quantiles[:-1], np.inf))
+        return cls(edges, bucketed)
 
     def cells(self, numbers: np.ndarray) -> np.ndarray:
         """A matrix with a row per application as cell numbers, with a row per column."""
-        cells = [np.searchsorted(edges, column, side="right") - 1 for edges, column in zip(self.edges, numbers.T, strict=True)]
-        return np.array(cells, np.min_scalar_type(max(map(len, self.edges), default=0)))
+        cells = np.empty(numbers.shape[::-1], np.min_scalar_type(max(map(len, self.edges))))
+        for position, edges in enumerate(self.edges):
+            cells[position] = np.searchsorted(edges, numbers[:, position], side="right") - 1
+        return cells
 
     def histograms(self, n_nodes: int) -> Histograms:
         """Empty histograms over this grid."""
@@ -101,7 +117,7 @@ class Grid:
                 ranges += [(node, position, *found, total.real, total.imag)] if found else []
         if ranges:
             for row in _search_ranges(rows(), ranges, objective).collect():
-                candidates[row.node].append(Cut(row.position, row.value, row.gain, complex(row.g_before, row.h_before)))
+                candidates[row.node].append(Cut.of(row))
         return list(map(winner, candidates))
 
     def _best_edge(self, position: int, column: np.ndarray, total: complex, objective: Objective) -> Cut:
@@ -122,7 +138,8 @@ class Grid:
         The gain is convex in the sums on the left, so in a bucket it peaks at a corner of their range.
         """
         left, edges = column.cumsum() - column, self.edges[position]
-        corners = [left + g + 1j * h for g in (rise, column.real - rise) for h in (0, column.imag)]
+        is_bucket = np.append(edges[1:] > np.nextafter(edges[:-1], np.inf), False)
+        corners = [left + is_bucket * (g + 1j * h) for g in (rise, column.real - rise) for h in (0, column.imag)]
         bound = np.max([objective.raw_gain(corner, total) for corner in corners], axis=0)
         [promising] = np.nonzero((bound >= needed) & (column != 0))
         if not len(promising):
@@ -155,7 +172,9 @@ def _search_ranges(rows: DataFrame, ranges: Sequence[tuple], objective: Objectiv
     """The best cut of each node within `ranges`, which hold their ends and the sums to their left."""
     by = ["node", "position"]
     bounds = F.broadcast(local_frame(rows.sparkSession, ranges, _RANGE_SCHEMA))
-    inside = rows.join(bounds, "node").withColumn("value", F.expr("numbers[position]")).where("value BETWEEN low AND high")
-    cuts = numeric_cuts(inside, by, {"g": F.sum("g"), "h": F.sum("h")}).join(bounds, by)
-    sums = cuts.selectExpr(*by, "value", "g0 + g_before AS g_before", "h0 + h_before AS h_before", "g_all AS g_total", "h_all AS h_total")
+    cells = rows.join(bounds, "node").withColumn("value", F.expr("numbers[position]"))
+    cuts = numeric_cuts(cells.where("value BETWEEN low AND high"), by, {"g": F.sum("g"), "h": F.sum("h")})
+    sums = cuts.join(bounds, by).selectExpr(
+        *by, "value", "g0 + g_before AS g_before", "h0 + h_before AS h_before", "g_all AS g_total", "h_all AS h_total"
+    )
     return best_candidates(sums.select("*", objective.gain_column()), "node", ["position", "value"])

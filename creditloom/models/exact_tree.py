@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.arrays import as_matrix
 from creditloom.functions.cleaning import array_of, filled_category, filled_number, number_literal, quoted, text_literal
 from creditloom.functions.constants import constant_array
 from creditloom.models.blocks import Sums, total_of
@@ -16,7 +17,6 @@ from creditloom.models.exact_search import Cut, Grid, GridLimits, winner
 from creditloom.models.objective import Objective
 from creditloom.operators.roles import Roles
 from creditloom.operators.splits import best_candidates
-from creditloom.operators.vectors import as_matrix
 from creditloom.session import cached, in_parallel, local_frame, spread
 
 # Before the first tree every probability is one half, so a row's g is 0.5 - label and its h is 0.25.
@@ -29,7 +29,11 @@ TREE_SCHEMA = (
 
 
 def first_tree(
-    df: DataFrame, roles: Roles, max_depth: int = 6, objective: Objective = Objective(), limits: GridLimits = GridLimits()
+    df: DataFrame,
+    roles: Roles,
+    max_depth: int = 6,
+    objective: Objective = Objective(),
+    limits: GridLimits = GridLimits(),
 ) -> DataFrame:
     """One row per node, with its rows, its value and its split. Node n has the children 2n and 2n + 1.
 
@@ -87,7 +91,9 @@ def _place_in_level(splits: Mapping[int, Cut], level: Sequence[int], roles: Role
     return f"IF({goes_right}, {right}, {left})"
 
 
-def _best_cuts(routed: DataFrame, totals: Sequence[complex], roles: Roles, grid: Grid, objective: Objective) -> list[Cut | None]:
+def _best_cuts(
+    routed: DataFrame, totals: Sequence[complex], roles: Roles, grid: Grid, objective: Objective
+) -> list[Cut | None]:
     """The best split of each node, with its column's position among all features."""
     searches = {
         roles.numeric: partial(_best_numbers, routed, len(totals), grid, objective),
@@ -123,4 +129,4 @@ def _best_categories(routed: DataFrame, totals: Sequence[complex], objective: Ob
         .selectExpr("*", "g_total - g AS g_before", "h_total - h AS h_before")
     )
     best = best_candidates(candidates.select("*", objective.gain_column()), "node", ["position", "value"])
-    return {row.node: Cut(row.position, row.value, row.gain, complex(row.g_before, row.h_before)) for row in best.collect()}
+    return {row.node: Cut.of(row) for row in best.collect()}

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.hashing import SEED
 from creditloom.functions.scores import sigmoid
+from creditloom.models.design import Design
 from creditloom.models.linear import INTERCEPT, LinearModel
-from creditloom.models.newton import Design, Problem
+from creditloom.models.newton import Problem, solve
 from creditloom.models.training_set import encode
 from creditloom.operators.cells import column_name, for_every_column
 from creditloom.operators.encoding import Encoding
 from creditloom.operators.roles import Roles
 from creditloom.session import local_frame
 
-ROWS_PER_RING = 100_000
+MIN_RING, MAX_RING = 100, 100_000
 
 
 def coefficients(df: DataFrame, roles: Roles, columns: Sequence[str]) -> DataFrame:
@@ -28,7 +29,7 @@ def coefficients(df: DataFrame, roles: Roles, columns: Sequence[str]) -> DataFra
     The errors are null where the fit is not unique.
     """
     with Design(encode(df, roles, encoding=Encoding({}, columns))) as design:
-        [fit] = design.solve([Problem(np.zeros(design.width), tolerance=1e-20)])
+        [fit] = solve(design, [Problem(np.zeros(design.width), tolerance=1e-20)])
     errors = fit.standard_errors()
     rows = zip([*columns, INTERCEPT], fit.weights, [None] * design.width if errors is None else errors, strict=True)
     return local_frame(df.sparkSession, rows, "term string, coefficient double, std_error double")
@@ -55,7 +56,8 @@ def permutation_importance(model: LinearModel, df: DataFrame, roles: Roles, seed
     shuffle of the contributions, shared by all columns, where a global one needs two sorts and a join.
     """
     contributions = model.contributions(roles)
-    rings = max(1, math.ceil(df.count() / ROWS_PER_RING))
+    n_rows, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
+    rings = max(1, min(8 * cores, n_rows // MIN_RING), math.ceil(n_rows / MAX_RING))
     rows = df.select(
         F.col(roles.label).alias("label"),
         F.pmod(F.xxhash64(F.lit(f"{seed}:ring"), roles.key), F.lit(rings)).alias("ring"),

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from creditloom.models.design import Design
 from creditloom.models.linear import LinearModel
-from creditloom.models.newton import MAX_INPUTS, Design, Problem
+from creditloom.models.newton import MAX_INPUTS, MAX_ITERATIONS, Problem, solve
 from creditloom.models.training_set import TrainingSet
 
-MAX_ITERATIONS = 100
-
 
 class Variant(NamedTuple):
     """The folds to fit on, and a ridge `penalty` on the coefficients of the standardised inputs.
@@ -38,26 +38,35 @@ def fit_logistic(training: TrainingSet, balanced: bool = False) -> LinearModel:
 
 def fit_variants(design: Design, variants: Sequence[Variant], max_newton_inputs: int = MAX_INPUTS) -> list[np.ndarray]:
     """The weights of each variant, by Newton's method or, for a model too wide for that, by MLlib's L-BFGS."""
-    rows, positives = design.class_counts()
-    counts = [(rows[list(variant.folds)].sum(), positives[list(variant.folds)].sum()) for variant in variants]
-    if not all(n for n, _ in counts):
+    problems = [_problem(design, variant) for variant in variants]
+    if design.width <= max_newton_inputs:
+        pairs = zip(problems, variants, strict=True)
+        return [fit.weights for fit in solve(design, [_with_ridge(design, *pair) for pair in pairs])]
+    return [_fit_with_mllib(design, *pair) for pair in zip(problems, variants, strict=True)]
+
+
+def _problem(design: Design, variant: Variant) -> Problem:
+    """The variant without its penalty, starting from the model that has only an intercept."""
+    n_rows, n_positive = design.counts(variant.folds)
+    if not n_rows:
         raise ValueError("there are no rows to train on")
-    default_weights = [(n - bad) / bad if v.balanced and 0 < bad < n else 1.0 for v, (n, bad) in zip(variants, counts, strict=True)]
-    if design.width > max_newton_inputs:
-        return [_fit_with_mllib(design, *pair) for pair in zip(variants, default_weights, strict=True)]
+    n_negative = n_rows - n_positive
+    weight = n_negative / n_positive if variant.balanced and n_positive and n_negative else 1.0
+    start = np.append(np.zeros(design.width - 1), math.log((weight * n_positive + 0.5) / (n_negative + 0.5)))
+    return Problem(start, variant.folds, weight, tolerance=variant.tolerance)
+
 
-    problems = []
-    for variant, (n, bad), weight in zip(variants, counts, default_weights, strict=True):
-        start = np.append(np.zeros(design.width - 1), math.log((weight * bad + 0.5) / (n - bad + 0.5)))
-        strength = variant.penalty * (n - bad + weight * bad)
-        precision = np.diag(strength * design.variances(variant.folds)) if variant.penalty else None
-        problems.append(Problem(start, variant.folds, 0.0, precision, weight, variant.tolerance))
-    return [fit.weights for fit in design.solve(problems, MAX_ITERATIONS)]
+def _with_ridge(design: Design, problem: Problem, variant: Variant) -> Problem:
+    if not variant.penalty:
+        return problem
+    n_rows, n_positive = design.counts(variant.folds)
+    total_weight = n_rows + (problem.positive_weight - 1) * n_positive
+    return replace(problem, precision=np.diag(variant.penalty * total_weight * design.variances(variant.folds)))
 
 
-def _fit_with_mllib(design: Design, variant: Variant, default_weight: float) -> np.ndarray:
+def _fit_with_mllib(design: Design, problem: Problem, variant: Variant) -> np.ndarray:
     vectors = design.training.where(F.expr(design.fold).isin(list(variant.folds))).vectors()
-    weighted = vectors.withColumn("weight", F.when(F.col("label") == 1, float(default_weight)).otherwise(1.0))
+    weighted = vectors.withColumn("weight", F.when(F.col("label") == 1, problem.positive_weight).otherwise(1.0))
     learner = LogisticRegression(
         family="binomial", weightCol="weight", regParam=variant.penalty, maxIter=MAX_ITERATIONS, tol=variant.tolerance
     )

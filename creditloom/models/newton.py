@@ -1,39 +1,28 @@
-"""Logistic regression by Newton's method, which needs about ten passes where L-BFGS needs a hundred.
+"""Newton's method for logistic regression, which needs about ten passes where L-BFGS needs a hundred.
 
-A pass sums the gradient and the hessian of every unfinished problem over the cached rows, so several fits
-cost the same passes as one. Vectors follow the feature vector, with the intercept last. A hessian has a
-cell for each pair of inputs, which limits the method to models of moderate width.
+A hessian has a cell for each pair of inputs, which limits the method to models of moderate width.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import accumulate, combinations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import functions as F
 
-from creditloom.models.blocks import Block, Blocks, Sums
-from creditloom.models.objective import log_losses, probability
-from creditloom.models.training_set import TrainingSet
-from creditloom.operators.encoding import INPUTS
-from creditloom.operators.vectors import as_matrix
+from creditloom.models.design import Derivatives, Design, Point
 from creditloom.session import TooLargeError
 
 log = logging.getLogger(__name__)
 
 MAX_INPUTS = 1000
-
-# Probabilities are kept this far from 0 and 1 when a fold is judged, so one sure mistake is not infinite.
-PROBABILITY_FLOOR = 1e-15
+MAX_ITERATIONS = 100
 
 # An objective that rises by less than this share has not risen.
 ROUNDING = 1e-12
 
+# How far the weight of a 0/1 input may move in one step, in log odds.
 LONGEST_STEP = 8.0
 
 
@@ -47,9 +36,9 @@ class Problem:
 
     start: np.ndarray
     folds: Sequence[int] = (0,)
+    positive_weight: float = 1.0
     centre: np.ndarray | float = 0.0
     precision: np.ndarray | None = None
-    positive_weight: float = 1.0
     tolerance: float = 1e-12
 
 
@@ -70,92 +59,55 @@ class Fit:
         return np.sqrt(np.diag(np.linalg.inv(scaled))) / scale if np.linalg.eigvalsh(scaled)[0] > 1e-12 else None
 
 
-class Design:
-    """A training set as cached blocks, until the `with` block ends. `fold` is SQL for a number below `n_folds`."""
-
-    def __init__(self, training: TrainingSet, fold: str = "0", n_folds: int = 1) -> None:
-        self.training, self.fold, self.n_folds = training, fold, n_folds
-        self.layout = _Layout(training.encoding.sizes, len(training.encoding.numeric) + 1)
-        self.width = self.layout.width
-        rows = training.rows.select(INPUTS, "label", F.expr(fold).alias("fold"))
-        self._blocks = Blocks(rows, self.layout.pack, many_passes=False)
-
-    def __enter__(self) -> Design:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._blocks.__exit__(*error)
-
-    def class_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and the defaults of each fold."""
-        positives, sums = self._sums
-        return sums[:, -1], positives
-
-    def means(self, folds: Sequence[int] = (0,)) -> np.ndarray:
-        """The mean of each input over these folds together."""
-        sums = self._sums[1][list(folds)].sum(axis=0)
-        return sums / max(sums[-1], 1)
-
-    def variances(self, folds: Sequence[int] = (0,)) -> np.ndarray:
-        """The sample variance of each input over these folds together."""
-        rows, mean = self.class_counts()[0], self.means(folds)
-        squares = sum(self._squares[fold] + rows[fold] * (self.means([fold]) - mean) ** 2 for fold in folds)
-        return squares / max(rows[list(folds)].sum() - 1, 1)
-
-    def losses(self, weights: Sequence[np.ndarray], folds: Sequence[int]) -> np.ndarray:
-        """The summed log loss of each of `weights` on its own fold."""
-        return self._blocks.total(partial(_sum_losses, self.layout, weights, folds))[0]
-
-    def solve(self, problems: Sequence[Problem], max_iterations: int = 100) -> list[Fit]:
-        """Minimise all problems. A step that does not lower the objective is halved and tried again."""
-        if self.width > MAX_INPUTS:
-            raise TooLargeError(f"{self.width:,} inputs are too many for Newton's method; the limit is {MAX_INPUTS:,}")
-        trials = {number: problem.start for number, problem in enumerate(problems)}
-        fits: dict[int, Fit] = {}
-        lowest, is_cautious = dict.fromkeys(trials, np.inf), dict.fromkeys(trials, False)
-        for passes in range(1, max_iterations + 1):
-            work = [(weights, problems[n].folds, problems[n].positive_weight) for n, weights in trials.items()]
-            sums = self._blocks.total(partial(_sum_derivatives, self.layout, work))
-            for (number, weights), rows, loss, gradient, hessian in zip(list(trials.items()), *sums, strict=True):
-                problem, slack = problems[number], problems[number].tolerance * max(rows, 1)
-                precision = np.zeros_like(hessian) if problem.precision is None else problem.precision
-                pull = precision @ (weights - problem.centre)
-                objective = loss + pull @ (weights - problem.centre) / 2
-                if number in fits and not objective <= lowest[number] * (1 + ROUNDING):
-                    trials[number], is_cautious[number] = (weights + fits[number].weights) / 2, True
-                    continue
-                step = _newton_step(hessian + precision + _damping(hessian, gradient + pull, is_cautious[number]), gradient + pull)
-                lowest[number], trials[number], fits[number] = objective, weights - step, Fit(weights, loss, hessian)
-                if step @ (gradient + pull) / 2 <= slack:
-                    fits[number] = Fit(trials.pop(number), loss, hessian)
-            if not trials:
-                log.info("fitted %d logistic models in %d passes", len(problems), passes)
-                break
-        return [fits[number] for number in range(len(problems))]
-
-    @cached_property
-    def _sums(self) -> Sums:
-        """Per fold: the defaults, and the sum of each input."""
-        return self._blocks.total(partial(_sum_inputs, self.layout, self.n_folds))
-
-    @cached_property
-    def _squares(self) -> np.ndarray:
-        """Per fold and input, the summed squares around the mean; a pass of its own, so that nothing cancels."""
-        means, first_number = np.array([self.means([fold]) for fold in range(self.n_folds)]), self.layout.n_indicators
-        squares = self._sums[1] * (1 - means)
-        [squares[:, first_number:]] = self._blocks.total(partial(_sum_squares, means[:, first_number:]))
-        return squares
-
-
-def _damping(hessian: np.ndarray, gradient: np.ndarray, is_cautious: bool) -> np.ndarray:
-    """Extra curvature that keeps the step of a 0/1 input below `LONGEST_STEP`, and fades with the gradient.
-
-    The loss of a rare category is nearly flat on one side, from where a full step would overshoot by far.
-    Long steps that several inputs take together are often right, and are only held back after a failure.
-    """
-    is_flag = np.isclose(np.diag(hessian), hessian[-1], rtol=1e-9, atol=0)
-    needed = np.abs(gradient) / LONGEST_STEP
-    return np.diag(is_flag * (needed if is_cautious else np.maximum(needed - np.diag(hessian), 0)))
+def solve(design: Design, problems: Sequence[Problem]) -> list[Fit]:
+    """Minimise all problems. Those that are unfinished share each pass over the rows."""
+    if design.width > MAX_INPUTS:
+        raise TooLargeError(f"{design.width:,} inputs are too many for Newton's method; the limit is {MAX_INPUTS:,}")
+    searches = unfinished = [_Search(problem) for problem in problems]
+    passes = 0
+    while unfinished and passes < MAX_ITERATIONS:
+        for search, found in zip(unfinished, design.derivatives([s.point for s in unfinished]), strict=True):
+            search.advance(found)
+        unfinished = [search for search in unfinished if not search.has_converged]
+        passes += 1
+    log.info("fitted %d logistic models in %d passes; %d did not converge", len(problems), passes, len(unfinished))
+    return [search.best for search in searches]
+
+
+class _Search:
+    """One problem between passes: the point to try next, and the best one so far."""
+
+    def __init__(self, problem: Problem) -> None:
+        self.problem = problem
+        self.point = Point(problem.start, problem.folds, problem.positive_weight)
+        self.best: Fit | None = None
+        self.lowest = np.inf
+        self.has_overshot = self.has_converged = False
+
+    def advance(self, found: Derivatives) -> None:
+        """Take Newton's step from the point that was tried, or go half way back if that was worse."""
+        problem, weights = self.problem, self.point.weights
+        precision = np.zeros_like(found.hessian) if problem.precision is None else problem.precision
+        pull = precision @ (weights - problem.centre)
+        objective, gradient = found.loss + pull @ (weights - problem.centre) / 2, found.gradient + pull
+        if self.best and not objective <= self.lowest * (1 + ROUNDING):
+            self.point = self.point._replace(weights=(weights + self.best.weights) / 2)
+            self.has_overshot = True
+            return
+        step = _newton_step(found.hessian + precision + self._damping(found.hessian, gradient), gradient)
+        self.has_converged = step @ gradient / 2 <= problem.tolerance * max(found.rows, 1)
+        self.point, self.lowest = self.point._replace(weights=weights - step), objective
+        self.best = Fit(self.point.weights if self.has_converged else weights, found.loss, found.hessian)
+
+    def _damping(self, hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        """Extra curvature that keeps the step of a 0/1 input below `LONGEST_STEP`, and fades with the gradient.
+
+        The loss of a rare category is nearly flat on one side, from where a full step would overshoot by far.
+        Long steps that several inputs take together are often right, and are only held back after a failure.
+        """
+        is_flag = np.isclose(np.diag(hessian), hessian[-1], rtol=1e-9, atol=0)
+        needed = np.abs(gradient) / LONGEST_STEP
+        return np.diag(is_flag * (needed if self.has_overshot else np.maximum(needed - np.diag(hessian), 0)))
 
 
 def _newton_step(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
@@ -175,89 +127,3 @@ def _newton_step(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
     step[moving] = np.linalg.solve(scaled, (gradient[:-1] - means * gradient[-1])[moving] / scale) / scale
     step[-1] = gradient[-1] / hessian[-1, -1] - means @ step[:-1]
     return step
-
-
-class _Layout:
-    """Products with the design matrix of a block, which holds category indexes and not their indicators."""
-
-    def __init__(self, sizes: Sequence[int], n_numbers: int) -> None:
-        self.blocks = [slice(end - size, end) for size, end in zip(sizes, accumulate(sizes), strict=True)]
-        self.sizes, self.n_indicators = sizes, sum(sizes)
-        self.width = self.n_indicators + n_numbers
-
-    def pack(self, batch: pa.RecordBatch) -> Iterator[Block]:
-        inputs, label, fold = as_matrix(batch[INPUTS]), batch["label"].to_numpy(), batch["fold"].to_numpy()
-        for number in np.unique(fold):
-            own = inputs[fold == number]
-            yield {
-                "indexes": own[:, : len(self.sizes)].T.astype(np.int32, order="C"),
-                "numbers": np.column_stack([own[:, len(self.sizes) :], np.ones(len(own))]),
-                "label": label[fold == number],
-                "fold": number,
-            }
-
-    def margins(self, block: Block, weights: np.ndarray) -> np.ndarray:
-        """X w. The index after a column's categories, for unseen ones, has the weight 0."""
-        parts = (np.append(weights[own], 0).take(index) for own, index in zip(self.blocks, block["indexes"], strict=True))
-        return sum(parts, block["numbers"] @ weights[self.n_indicators :])
-
-    def column_sums(self, block: Block, row_weights: np.ndarray) -> np.ndarray:
-        """X' v."""
-        counts = (np.bincount(index, row_weights, size + 1)[:size] for size, index in zip(self.sizes, block["indexes"], strict=True))
-        return np.concatenate([*counts, row_weights @ block["numbers"]])
-
-    def indicators(self, block: Block) -> np.ndarray:
-        """The indicators of X, one row for each."""
-        rows = [np.arange(size)[:, None] == index for size, index in zip(self.sizes, block["indexes"], strict=True)]
-        return np.vstack([np.zeros((0, len(block["label"]))), *rows])
-
-    def add_products(self, upper: np.ndarray, block: Block, indicators: np.ndarray, row_weights: np.ndarray) -> None:
-        """Add X' diag(v) X, on and above the diagonal. Between two categorical columns it is a table of counts."""
-        first, numbers = self.n_indicators, block["numbers"]
-        weighted = numbers * row_weights[:, None]
-        upper[first:, first:] += numbers.T @ weighted
-        mixed = indicators @ weighted
-        upper[:first, first:] += mixed
-        upper[range(first), range(first)] += mixed[:, -1]
-        for (rows, k, a), (columns, m, b) in combinations(zip(self.blocks, self.sizes, block["indexes"], strict=True), 2):
-            upper[rows, columns] += np.bincount(a * (m + 1) + b, row_weights, (k + 1) * (m + 1)).reshape(k + 1, -1)[:k, :m]
-
-
-def _sum_inputs(layout: _Layout, n_folds: int, blocks: Iterator[Block]) -> Sums:
-    positives, sums = np.zeros(n_folds), np.zeros((n_folds, layout.width))
-    for block in blocks:
-        positives[block["fold"]] += block["label"].sum()
-        sums[block["fold"]] += layout.column_sums(block, np.ones(len(block["label"])))
-    return [positives, sums]
-
-
-def _sum_squares(means: np.ndarray, blocks: Iterator[Block]) -> Sums:
-    squares = np.zeros_like(means)
-    for block in blocks:
-        squares[block["fold"]] += ((block["numbers"] - means[block["fold"]]) ** 2).sum(axis=0)
-    return [squares]
-
-
-def _sum_losses(layout: _Layout, weights: Sequence[np.ndarray], folds: Sequence[int], blocks: Iterator[Block]) -> Sums:
-    losses, limit = np.zeros(len(folds)), np.log((1 - PROBABILITY_FLOOR) / PROBABILITY_FLOOR)
-    for block in blocks:
-        for number in np.flatnonzero(np.equal(folds, block["fold"])):
-            losses[number] += log_losses(layout.margins(block, weights[number]).clip(-limit, limit), block["label"]).sum()
-    return [losses]
-
-
-def _sum_derivatives(layout: _Layout, work: Sequence[tuple], blocks: Iterator[Block]) -> Sums:
-    """For each problem: its weighted rows, and their loss, gradient and hessian."""
-    rows, losses = np.zeros(len(work)), np.zeros(len(work))
-    gradients, upper = np.zeros((len(work), layout.width)), np.zeros((len(work), layout.width, layout.width))
-    for block in blocks:
-        label, indicators = block["label"], layout.indicators(block)
-        for number, (weights, folds, positive_weight) in enumerate(work):
-            if block["fold"] in folds:
-                margin, row_weights = layout.margins(block, weights), np.where(label == 1, positive_weight, 1.0)
-                p = probability(margin)
-                rows[number] += row_weights.sum()
-                losses[number] += row_weights @ log_losses(margin, label)
-                gradients[number] += layout.column_sums(block, row_weights * (p - label))
-                layout.add_products(upper[number], block, indicators, row_weights * p * (1 - p))
-    return [rows, losses, gradients, np.triu(upper) + np.triu(upper, 1).transpose(0, 2, 1)]

@@ -10,15 +10,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from creditloom.functions.arrays import as_matrix
 from creditloom.functions.cleaning import array_of, filled_number, number_literal, quoted
 from creditloom.models.blocks import Block, Blocks, Sums
 from creditloom.models.exact_search import Grid, GridLimits, Histograms
 from creditloom.models.objective import Objective, derivatives, log_losses
 from creditloom.operators.roles import Roles
-from creditloom.operators.vectors import as_matrix
 from creditloom.session import local_frame, spread
 
-SCORECARD_SCHEMA = "round_no int, column_name string, split_value double, left_value double, right_value double, log_loss double"
+SCORECARD_SCHEMA = (
+    "round_no int, column_name string, split_value double, left_value double, right_value double, log_loss double"
+)
 
 
 class Stump(NamedTuple):
@@ -31,7 +33,11 @@ class Stump(NamedTuple):
 
 
 def boost_stumps(
-    df: DataFrame, roles: Roles, rounds: int = 100, objective: Objective = Objective(), limits: GridLimits = GridLimits()
+    df: DataFrame,
+    roles: Roles,
+    rounds: int = 100,
+    objective: Objective = Objective(),
+    limits: GridLimits = GridLimits(),
 ) -> DataFrame:
     """One row per round: its split of a numeric feature, the two increments and the mean log loss afterwards.
 
@@ -55,7 +61,10 @@ def boost_stumps(
                 break
             total = sums[0][0, : len(grid.edges[0])].sum()
             stumps.append(Stump(cut.position, cut.value, objective.step(cut.left), objective.step(total - cut.left)))
-    scorecard = [(n, roles.numeric[s.position], s.value, s.left, s.right, losses[n]) for n, s in enumerate(stumps, start=1)]
+    scorecard = [
+        (round_no, roles.numeric[stump.position], stump.value, stump.left, stump.right, losses[round_no])
+        for round_no, stump in enumerate(stumps, start=1)
+    ]
     return local_frame(df.sparkSession, scorecard, SCORECARD_SCHEMA)
 
 
@@ -69,7 +78,8 @@ def _test_in_block(grid: Grid, stump: Stump) -> tuple[str, int, float, float, fl
     """Which matrix of a block, which row of it and which bound decide a stump; then its two increments."""
     if stump.position in grid.bucketed:
         return "values", grid.bucketed.index(stump.position), stump.value, stump.left, stump.right
-    return "cells", stump.position, int(np.searchsorted(grid.edges[stump.position], stump.value)), stump.left, stump.right
+    first_cell_right = int(np.searchsorted(grid.edges[stump.position], stump.value))
+    return "cells", stump.position, first_cell_right, stump.left, stump.right
 
 
 def _summarise(histograms: Histograms, tests: Sequence[tuple], blocks: Iterator[Block]) -> Sums:

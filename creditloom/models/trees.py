@@ -20,15 +20,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.functions.arrays import as_matrix
 from creditloom.functions.cleaning import filled_number, finite_or_zero
 from creditloom.functions.scores import THRESHOLD, sigmoid
 from creditloom.operators.cells import column_name
 from creditloom.operators.encoding import INPUTS, Encoding
 from creditloom.operators.roles import Roles
-from creditloom.operators.vectors import as_matrix
 from creditloom.session import collect_at_most, local_frame
 
-NODE_SCHEMA = "tree_no bigint, node_no bigint, column_name string, category string, split_value double, node_value double"
+NODE_SCHEMA = (
+    "tree_no bigint, node_no bigint, column_name string, category string, split_value double, node_value double"
+)
 MAX_NODES = 1_000_000
 
 

@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.arrays import as_matrix
 from creditloom.functions.cleaning import UNKNOWN, array_of, number, quoted
 from creditloom.operators.cells import category_cells, column_name, for_every_column, melt, number_cells
 from creditloom.operators.drift import divergence
 from creditloom.operators.roles import Roles
 from creditloom.operators.running import running_totals
-from creditloom.operators.vectors import as_matrix
 from creditloom.session import local_frame
 
 

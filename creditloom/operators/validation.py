@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from creditloom.catalog import ID, LABEL
 from creditloom.functions.cleaning import array_of, quoted
+from creditloom.session import checkpointed
 from creditloom.sources.csv import EXCESS_LINE, is_present, parse_records, typed_value
 
 LINE_ID, LINE, REASON = "line_id", "line", "reason"
 
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def check_lines(lines: DataFrame, types: Mapping[str, str], key: str = ID, label: str = LABEL) -> DataFrame:
     """The typed fields of each non-empty line, and the first `reason` that is wrong with it, if any.
@@ -41,13 +44,20 @@ def check_lines(lines: DataFrame, types: Mapping[str, str], key: str = ID, label
     return typed.withColumn(REASON, F.expr(reason)).drop("_too_long", "_has_label", "_present")
 
 
-def mark_repeated_ids(checked: DataFrame, key: str = ID) -> DataFrame:
+def mark_repeated_ids(checked: DataFrame, key: str = ID, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
     """Give the reason 'repeated_id' to each sound line whose id an earlier sound line has.
 
-    Ids are counted on the map side, and only the repeated ones are joined back. Lines that are faulty
-    already stay out of the join, so missing ids do not pile up in one task.
+    Ids are counted on the map side. If few are repeated they are broadcast, and the lines stay where they
+    are. Otherwise the first lines are joined back by their number, which no frequent id can skew.
     """
     sound, faulty = checked.where(F.col(REASON).isNull()), checked.where(F.col(REASON).isNotNull())
-    repeated = sound.groupBy(key).agg(F.min(LINE_ID).alias("_first"), F.count("*").alias("_lines")).where("_lines > 1")
-    marked = sound.join(repeated, key, "left").withColumn(REASON, F.when(F.col(LINE_ID) > F.col("_first"), "repeated_id"))
-    return marked.select(*map(quoted, checked.columns)).unionByName(faulty)
+    firsts = sound.groupBy(key).agg(F.min(LINE_ID).alias("_first"), F.count("*").alias("_lines"))
+    repeated = checkpointed(firsts.where("_lines > 1"))
+    if repeated.count() <= max_broadcast:
+        joined = sound.join(F.broadcast(repeated), key, "left")
+        is_repeat = F.col(LINE_ID) > F.col("_first")
+    else:
+        joined = sound.join(firsts.select("_first"), F.col(LINE_ID) == F.col("_first"), "left")
+        is_repeat = F.isnull("_first")
+    marked = joined.withColumn(REASON, F.when(is_repeat, "repeated_id"))
+    return marked.select(*map(quoted, checked.columns)).union(faulty)

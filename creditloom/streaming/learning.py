@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.functions.cleaning import finite_or_zero
+from creditloom.models.design import Design
 from creditloom.models.linear import INTERCEPT, LinearModel
-from creditloom.models.newton import Design, Problem
+from creditloom.models.newton import Problem, solve
 from creditloom.models.training_set import TrainingSet
 from creditloom.operators.encoding import INPUTS, Encoding
 from creditloom.operators.roles import Roles
@@ -47,7 +48,13 @@ class OnlineModel:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, initial: LinearModel, roles: Roles, damping: float = 5.0, memory: float = 1.0
+        self,
+        spark: SparkSession,
+        path: str,
+        initial: LinearModel,
+        roles: Roles,
+        damping: float = 5.0,
+        memory: float = 1.0,
     ) -> None:
         self.spark, self.path, self.damping, self.memory = spark, path, damping, memory
         terms = initial.restricted_to(roles).weights
@@ -88,13 +95,13 @@ class OnlineModel:
         state = self._state(before=batch)
         remembered = self.memory * state.information
         with Design(new) as design:
-            n_new = int(design.class_counts()[0].sum())
+            n_new, _ = design.counts()
             # Numbers are damped on their own scale; indicators and the intercept on the scale 1.
             scale = design.means() ** 2 + design.variances()
             scale[: sum(self.encoding.sizes)] = 1
             [loss_before] = design.losses([state.weights], [0])
             precision = remembered + np.diag(self.damping * scale)
-            [fit] = design.solve([Problem(state.weights, centre=state.weights, precision=precision)])
+            [fit] = solve(design, [Problem(state.weights, centre=state.weights, precision=precision)])
         information = (remembered + fit.information).ravel()
         row = (batch, n_new, state.n_learned + n_new, loss_before / n_new, fit.loss / n_new, fit.weights, information)
         return local_frame(self.spark, [row], VERSION_SCHEMA)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -41,8 +43,18 @@ def stream_table(
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
-    """Each message once. Its id is remembered for good, since a copy may arrive at any time."""
-    return feed.dropDuplicates(["message_id"])
+    """Each message once. Its id is remembered for good, since a copy may arrive at any time.
+
+    A stream's `dropDuplicates` sends all copies of a message to one task, so those that lie close together
+    are dropped before the shuffle. A flood of copies then leaves one for every Arrow batch.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["message_id"].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return feed.mapInArrow(drop_nearby_copies, feed.schema).dropDuplicates(["message_id"])
 
 
 def after_computing(write: BatchWriter) -> BatchWriter:

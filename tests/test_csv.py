@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from creditloom.jobs.ingest import conversion_account, convert_csv, validate_export
+from creditloom.operators.validation import mark_repeated_ids
 from creditloom.sources.csv import read_csv, split_header
 from creditloom.sources.tables import list_tables, read_table
 from tests.support import rows_of
@@ -101,3 +102,11 @@ def test_every_line_is_either_typed_or_quarantined(spark, tmp_path):
     faults = validate_export(files, export, schema, str(tmp_path))
     assert dict(faults.select("line", "reason").collect()) == {line: reason for line, reason in lines.items() if reason}
     assert rows_of(read_table(spark, str(tmp_path), "t")) == [(1, 0, 2.5, "a"), (2, 1, None, None), (4, 1, None, "1d")]
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_only_the_first_sound_line_of_an_id_passes(spark, max_broadcast):
+    rows = [(1, 7, "bad_value"), (2, 7, None), (3, 8, None), (4, None, "bad_id"), *((n, 7, None) for n in range(5, 50))]
+    checked = spark.createDataFrame(rows, "line_id bigint, sk_id_curr bigint, reason string")
+    reasons = [row[-1] for row in rows_of(mark_repeated_ids(checked, max_broadcast=max_broadcast))]
+    assert reasons == ["bad_value", None, None, "bad_id", *["repeated_id"] * 45]

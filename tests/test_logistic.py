@@ -7,9 +7,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from creditloom.functions.hashing import key_bucket
 from creditloom.jobs.training import fit_and_score
 from creditloom.models import explain
+from creditloom.models.design import Design
 from creditloom.models.linear import INTERCEPT, LinearModel
 from creditloom.models.logistic import Variant, fit_logistic, fit_variants
-from creditloom.models.newton import Design
 from creditloom.models.selection import cross_validate, learning_curve
 from creditloom.models.training_set import encode
 from creditloom.operators.preparation import fill_missing, sample, split
@@ -106,8 +106,7 @@ def test_a_point_of_the_learning_curve_equals_a_fit_on_that_sample(df, roles):
     assert half[-1] == pytest.approx(pair_auc(alone["target"], alone["probability"]), abs=1e-3)
 
 
-def test_permutation_importance_is_near_its_mean_over_shuffles(table, df, roles, monkeypatch):
-    monkeypatch.setattr(explain, "ROWS_PER_RING", 200)
+def test_permutation_importance_is_near_its_mean_over_shuffles(table, df, roles):
     weights = {(INTERCEPT, None): -3.0, ("debt", None): 4.0, ("shop", "a"): 1.5, ("constant", None): 0.3, ("absent", None): 9.0}
     features, label = filled(table), table["target"].to_numpy()
     parts = {"debt": 4 * features["debt"].to_numpy(), "shop": 1.5 * (features["shop"] == "a").to_numpy()}
