@@ -138,7 +138,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     finish(_start_stream(spark, options.job, options.data_root, options.output, options.every))
 
 
-def _start_stream(spark: SparkSession, job: str, data_root: str, output: str, every: str | None) -> list[StreamingQuery]:
+def _start_stream(
+    spark: SparkSession, job: str, data_root: str, output: str, every: str | None
+) -> list[StreamingQuery]:
     feed = stream_table(spark, data_root, FEED)
     if job == "land":
         return land_feed(feed, output, every)

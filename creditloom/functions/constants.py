@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ MAX_MAP_KEYS = 256
 KEYS_PER_BUCKET = 8
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal. It reaches the JVM in one call, and Catalyst parses it once."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
@@ -25,7 +25,7 @@ def lookup(text: Column, table: Mapping[str, float], default: float) -> Column:
     buckets, which keeps the cost per row the same for any number of them.
     """
     if len(table) <= MAX_MAP_KEYS:
-        entries = F.map_from_arrays(constant_array(list(table), "string"), constant_array(list(table.values()), "double"))
+        entries = F.map_from_arrays(constant_array(table.keys(), "string"), constant_array(table.values(), "double"))
         return F.coalesce(F.try_element_at(entries, text), F.lit(float(default)))
 
     buckets: list[list[str]] = [[] for _ in range(len(table) // KEYS_PER_BUCKET + 1)]

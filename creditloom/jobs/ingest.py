@@ -21,8 +21,7 @@ from creditloom.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
-# Folders beside the tables; their names keep them from being published as tables.
-REJECTED = "rejected"
+# The folder, beside the validated tables, that holds each table's faulty lines.
 QUARANTINE = "quarantine"
 
 MAX_FILES = 10_000
@@ -52,7 +51,7 @@ def convert_csv(
         records = csv.read_records(spark, path, multi_line)
         writes = {
             "table": lambda: write_table(csv.typed_table(records, schema), staging, name),
-            "rejected": lambda: write_table(csv.rejected_lines(records), f"{staging}/{REJECTED}", name),
+            "rejected": lambda: write_table(csv.rejected_lines(records), f"{staging}/{csv.REJECTED}", name),
         }
         table = in_parallel(spark, writes)["table"]
         log.info("converted %s into table %s", path, name)
@@ -73,7 +72,7 @@ def conversion_account(spark: SparkSession, staging: str, names: Sequence[str])
         figures = melt(table, amounts, "DOUBLE").groupBy("position").agg(
             F.count("*").alias("n_rows"), F.count_if(F.isnull("value")).alias("n_null"), F.sum("value").alias("total")
         )
-        n_rejected = read_table(spark, f"{staging}/{REJECTED}", name).count()
+        n_rejected = read_table(spark, f"{staging}/{csv.REJECTED}", name).count()
         return (
             for_every_column(figures, table.columns, ["n_rows", "n_null"])
             .join(F.broadcast(schema_report(table)), "column_name")

@@ -61,7 +61,8 @@ def next_training_rows(train: DataFrame, test: DataFrame, feed: DataFrame, outco
     feed_ids = feed.select(ID).dropna().distinct()
     newer = versions(current_versions(feed), "feed").unionByName(versions(test, "test").join(feed_ids, ID, "anti"))
     unchanged = train.join(feed_ids.union(test.select(ID)), ID, "anti").withColumn("feature_source", F.lit("train"))
-    return with_labels(newer.join(train.select(ID, LABEL), ID, "left")).union(with_labels(unchanged)).dropna(subset=[ID, LABEL])
+    changed = newer.join(train.select(ID, LABEL), ID, "left")
+    return with_labels(changed).union(with_labels(unchanged)).dropna(subset=[ID, LABEL])
 
 
 def write_training_table(rows: DataFrame, root: str, name: str) -> DataFrame:

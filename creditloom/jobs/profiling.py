@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.catalog import HEADLINE_COLUMNS, ID, LABEL, MESSAGE_COLUMNS, TRAIN
+from creditloom.functions.cleaning import quoted
 from creditloom.operators.histograms import histograms
 from creditloom.operators.profile import (
     accumulate_summaries,
@@ -38,8 +39,8 @@ DAILY_SUMMARY_SCHEMA = (
 def log_preview(df: DataFrame, name: str, lengths: Sequence[int] = (20,)) -> None:
     """Write the first rows of a table to the log, once for each of `lengths`."""
     rows = preview(df, max(lengths)).toArrow().to_pandas()
-    for length in lengths:
-        if log.isEnabledFor(logging.INFO):
+    if log.isEnabledFor(logging.INFO):
+        for length in lengths:
             log.info("first %d rows of %s:\n%s", length, name, rows.head(length).to_string(max_colwidth=20))
 
 
@@ -53,42 +54,42 @@ def profile_table(
 ) -> DataFrame:
     """Profile a whole table, and return the profile with one row per section, column and item.
 
-    The tables `class_counts` and `histograms` under `output` are the data for the charts, and `profile`
-    is the result. The sections are 'schema', 'summary', 'label' and 'histogram'.
+    The sections are 'schema', 'summary', 'label' and 'histogram'. Under `output`, the result is stored as
+    the table `profile`, beside the typed tables that it is made of; `class_counts` and `histograms` are the
+    data for the charts.
     """
     table = read_table(spark, data_root, name)
-    first_steps = {
-        "preview": partial(log_preview, table, name, (20, 5)),
-        "numbers": partial(write_table, summarize_numbers(table, number_columns(table)), output, "numbers"),
-        "texts": partial(write_table, summarize_texts(table), output, "texts"),
-        "classes": partial(write_table, label_distribution(table, label), output, "class_counts"),
-        "bins": lambda: write_table(histograms(table, charted), output, "histograms"),
+    log_preview(table, name, (20, 5))
+    queries = {
+        "number_summary": lambda: summarize_numbers(table, number_columns(table)),
+        "text_summary": lambda: summarize_texts(table),
+        "class_counts": lambda: label_distribution(table, label),
+        "histograms": lambda: histograms(table, charted),
     }
-    parts = in_parallel(spark, first_steps)
 
-    def section(source: DataFrame, title: str, items: str, column: str = "column_name") -> DataFrame:
-        """`items` lists, flat, each item with its number and its text."""
-        named = source.selectExpr(f"{column} AS column_name", f"inline(array({items})) AS (item, num_value, text_value)")
-        return named.select(F.lit(title).alias("section"), "*")
+    def store(part: str) -> DataFrame:
+        return write_table(queries[part](), output, part)
 
-    def figure(item: str, value: str) -> str:
-        return f"named_struct('item', string({item}), 'number', double({value}), 'text', string(NULL))"
-
-    def text(item: str, value: str) -> str:
-        return f"named_struct('item', string({item}), 'number', double(NULL), 'text', {value})"
-
-    statistics = [figure(f"'{item}'", f"{item}_value") for item in ("mean", "stddev", "min", "max")]
-    count = figure("'count'", "n_values")
+    numbers, texts, classes, bins = in_parallel(spark, {part: partial(store, part) for part in queries}).values()
+    statistics = {f"'{item}'": f"{item}_value" for item in ("mean", "stddev", "min", "max")}
     sections = [
-        section(schema_report(table), "schema", text("'type'", "data_type")),
-        section(parts["numbers"], "summary", ", ".join([count, *statistics])),
-        section(parts["texts"], "summary", ", ".join([count, text("'min'", "min_text"), text("'max'", "max_text")])),
-        section(parts["classes"].withColumn("column_name", F.lit(label)), "label", figure(label, "n_rows")),
-        section(parts["bins"], "histogram", figure("bin_no", "n_rows")),
+        _section("schema", schema_report(table), {}, {"'type'": "data_type"}),
+        _section("summary", numbers, {"'count'": "n_values", **statistics}, {}),
+        _section("summary", texts, {"'count'": "n_values"}, {"'min'": "min_text", "'max'": "max_text"}),
+        _section("label", classes.withColumn("column_name", F.lit(label)), {quoted(label): "n_rows"}, {}),
+        _section("histogram", bins, {"bin_no": "n_rows"}, {}),
     ]
     return write_table(reduce(DataFrame.union, sections).coalesce(1), output, "profile")
 
 
+def _section(title: str, source: DataFrame, numbers: Mapping[str, str], texts: Mapping[str, str]) -> DataFrame:
+    """A profile row for each row of `source` and each item. The mappings go from an item to its value, as SQL."""
+    rows = [f"string({item}), double({value}), string(NULL)" for item, value in numbers.items()]
+    rows += [f"string({item}), double(NULL), {value}" for item, value in texts.items()]
+    items = f"stack({len(rows)}, {', '.join(rows)}) AS (item, num_value, text_value)"
+    return source.selectExpr(f"'{title}' AS section", "column_name", items)
+
+
 class DailyProfile:
     """Summary statistics of a feed, to which each run adds the days that have passed since the last one.
 

@@ -37,7 +37,9 @@ def score_from_saved(
     return write_table(score_with_each(loaded, applications, roles, [roles.key]), output, SCORES)
 
 
-def score_export(spark: SparkSession, files: Mapping[str, str], schema: StructType, staging: str, data_root: str) -> DataFrame:
+def score_export(
+    spark: SparkSession, files: Mapping[str, str], schema: StructType, staging: str, data_root: str
+) -> DataFrame:
     """Convert and publish an export, train logistic regression on it, and score every line that has an id.
 
     `files` maps table names to CSV paths and includes the training table. Only its rows with the label 0

@@ -46,4 +46,4 @@ def score_with_each(
 
 def holdout_metrics(models: Mapping[str, Model] | Mapping[int, Model], holdout: DataFrame, roles: Roles) -> DataFrame:
     """All metrics of `evaluate` for each `model`, on labelled rows."""
-    return evaluate(score_with_each(models, holdout, roles, [F.col(roles.label).alias("label")]), ["model"])
+    return evaluate(score_with_each(models, holdout, roles, [roles.as_label()]), ["model"])

@@ -59,7 +59,7 @@ def permutation_importance(model: LinearModel, df: DataFrame, roles: Roles, seed
     n_rows, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
     rings = max(1, min(8 * cores, n_rows // MIN_RING), math.ceil(n_rows / MAX_RING))
     rows = df.select(
-        F.col(roles.label).alias("label"),
+        roles.as_label(),
         F.pmod(F.xxhash64(F.lit(f"{seed}:ring"), roles.key), F.lit(rings)).alias("ring"),
         F.xxhash64(F.lit(f"{seed}:seat"), roles.key).alias("seat"),
         F.array(*contributions.values()).cast("array<double>").alias("own"),

@@ -27,10 +27,10 @@ def melt(df: DataFrame, values: Sequence[str], value_type: str, keep: Sequence[s
     The columns are read in groups. Each group prunes to its own, so a Parquet table is still read once.
     """
     kept = [quoted(name) for name in keep]
-    groups = [
-        df.selectExpr(*kept, f"{start} AS _start", f"{array_of(values[start : start + COLUMNS_PER_SCAN], value_type)} AS _values")
-        for start in range(0, max(len(values), 1), COLUMNS_PER_SCAN)
-    ]
+    groups = []
+    for start in range(0, max(len(values), 1), COLUMNS_PER_SCAN):
+        own = array_of(values[start : start + COLUMNS_PER_SCAN], value_type)
+        groups.append(df.selectExpr(*kept, f"{start} AS _start", f"{own} AS _values"))
     # The outer form keeps Spark from building every array twice, once to check that it is not empty.
     explode = "posexplode_outer" if values else "posexplode"
     cells = reduce(DataFrame.union, groups).selectExpr(*kept, "_start", f"{explode}(_values) AS (position, value)")

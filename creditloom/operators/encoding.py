@@ -148,7 +148,9 @@ def vocabulary(training: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def index_categories(df: DataFrame, training: DataFrame, roles: Roles, max_categories: int = MAX_CATEGORIES) -> DataFrame:
+def index_categories(
+    df: DataFrame, training: DataFrame, roles: Roles, max_categories: int = MAX_CATEGORIES
+) -> DataFrame:
     """The key of each row of `df`, and `<column>_indexed` for every categorical column.
 
     A small vocabulary is looked up in place. Of a large one, only the most frequent categories are;
@@ -171,9 +173,8 @@ def indicator_positions(indexed: DataFrame, key: str) -> DataFrame:
     sizes = [field.metadata["ml_attr"]["num_vals"] - 1 for field in fields]
     blocks = zip((quoted(field.name) for field in fields), sizes, accumulate(sizes, initial=0), strict=False)
     places = array_of((f"IF({index} < {size}, {offset} + {index}, -1)" for index, size, offset in blocks), "INT")
-    return indexed.selectExpr(key, f"{sum(sizes)} AS n_slots", f"array_remove({places}, -1) AS hot_positions").withColumn(
-        "n_unseen", len(fields) - F.size("hot_positions")
-    )
+    sparse = indexed.selectExpr(quoted(key), f"{sum(sizes)} AS n_slots", f"array_remove({places}, -1) AS hot_positions")
+    return sparse.withColumn("n_unseen", len(fields) - F.size("hot_positions"))
 
 
 def dense_features(df: DataFrame, encoding: Encoding, keep: Sequence[Column | str]) -> DataFrame:

@@ -30,7 +30,7 @@ def fill_missing(df: DataFrame, roles: Roles) -> DataFrame:
 
 def labelled_features(df: DataFrame, roles: Roles) -> DataFrame:
     """The label, named `label`, and the features; the id is left out so that no model can learn it."""
-    return df.selectExpr(f"{quoted(roles.label)} AS label", *map(quoted, roles.features))
+    return df.select(roles.as_label(), *map(quoted, roles.features))
 
 
 def sample(df: DataFrame, fraction: float = SAMPLE_FRACTION, key: str | None = ID, seed: int = SEED) -> DataFrame:

@@ -62,8 +62,9 @@ def summarize_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
-    named = figures.select(column_name(columns), *figures.columns[1:]) if by else for_every_column(figures, columns, ["n_values"])
-    return _exact_when_constant(named)
+    if by:
+        return _exact_when_constant(figures.select(column_name(columns), *figures.columns[1:]))
+    return _exact_when_constant(for_every_column(figures, columns, ["n_values"]))
 
 
 def summarize_texts(df: DataFrame) -> DataFrame:

@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
 from creditloom.catalog import ID, LABEL
+from creditloom.functions.cleaning import quoted
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,10 @@ class Roles:
         """The numeric features that are stored as numbers."""
         return tuple(name for name in self.numeric if name not in self.booleans)
 
+    def as_label(self) -> Column:
+        """The label under the name `label`, by which learners and metrics know it."""
+        return F.col(quoted(self.label)).alias("label")
+
     def role(self, name: str) -> str:
         """'id', 'label', 'categorical', 'numeric' or 'ignored'."""
         if name in self.features:

@@ -18,11 +18,6 @@ from creditloom.operators.running import running_totals
 from creditloom.session import local_frame
 
 
-def label_counts(label: str) -> list[Column]:
-    """Aggregates `n_rows` and `n_default`."""
-    return [F.count("*").alias("n_rows"), F.count_if(F.col(label) == 1).alias("n_default")]
-
-
 def missing_values(df: DataFrame, roles: Roles) -> DataFrame:
     """Per feature: the values that the fill replaces, those it makes them equal to, and the default rates."""
     label = F.col(roles.label)
@@ -47,7 +42,7 @@ def missing_values(df: DataFrame, roles: Roles) -> DataFrame:
 def category_default_rates(df: DataFrame, roles: Roles) -> DataFrame:
     """The default rate of every category, and its lift over the rate of the whole table."""
     overall_rate = df.agg(F.avg(roles.label)).first()[0]
-    counts = category_cells(df, roles.categorical, [roles.label]).groupBy("position", "value").agg(*label_counts(roles.label))
+    counts = _category_counts(df, roles)
     rate = F.col("n_default") / F.col("n_rows")
     return counts.select(
         column_name(roles.categorical),
@@ -68,7 +63,7 @@ def information_values(df: DataFrame, roles: Roles, parts: int = 10) -> DataFram
     values = (
         number_cells(df, roles.numeric, [roles.label])
         .groupBy("position", F.nanvl("value", F.lit(None).cast("double")).alias("value"))
-        .agg(*label_counts(roles.label))
+        .agg(*_label_counts(roles.label))
         .withColumn("present", F.expr("IF(value IS NULL, 0, n_rows)"))
     )
     numbers = (
@@ -76,7 +71,7 @@ def information_values(df: DataFrame, roles: Roles, parts: int = 10) -> DataFram
         .groupBy("position", F.expr(f"IF(value IS NULL, -1, {parts} * present_before DIV present_total) AS part"))
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_default").alias("n_default"))
     )
-    categories = category_cells(df, roles.categorical, [roles.label]).groupBy("position", "value").agg(*label_counts(roles.label))
+    categories = _category_counts(df, roles)
 
     def per_column(groups: DataFrame, columns: Sequence[str]) -> DataFrame:
         classes = groups.withColumn("n_repaid", F.col("n_rows") - F.col("n_default"))
@@ -120,3 +115,12 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for a, b in zip(*np.triu_indices(width, 1), strict=True)
     ]
     return local_frame(df.sparkSession, pairs, "column_a string, column_b string, correlation double")
+
+
+def _label_counts(label: str) -> list[Column]:
+    return [F.count("*").alias("n_rows"), F.count_if(F.col(label) == 1).alias("n_default")]
+
+
+def _category_counts(df: DataFrame, roles: Roles) -> DataFrame:
+    cells = category_cells(df, roles.categorical, [roles.label])
+    return cells.groupBy("position", "value").agg(*_label_counts(roles.label))

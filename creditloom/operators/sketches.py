@@ -72,5 +72,5 @@ def dominant_values(df: DataFrame, columns: Sequence[str], share: float = 0.05)
     return (
         figures.select("position", "n_values", F.inline("found"))
         .where(F.col("count") >= 0.9 * share * F.col("n_values"))
-        .select(column_name(columns), F.col("item").alias("dominant_value"), "n_values", F.col("count").alias("est_count"))
+        .select(column_name(columns), F.expr("item AS dominant_value"), "n_values", F.expr("count AS est_count"))
     )

@@ -69,7 +69,7 @@ def approval_cutoff_by_outlet(spark: SparkSession, data_root: str) -> DataFrame:
 def calibration_table(spark: SparkSession, data_root: str) -> DataFrame:
     """The stored logistic model's probabilities against the observed default rates, in ten bands."""
     table, roles = labelled(spark, data_root)
-    return evaluation.calibration(score(stored_logistic(spark, data_root), table, roles, [F.col(roles.label).alias("label")]))
+    return evaluation.calibration(score(stored_logistic(spark, data_root), table, roles, [roles.as_label()]))
 
 
 def backtest_stored_trees(spark: SparkSession, data_root: str) -> DataFrame:
@@ -79,5 +79,6 @@ def backtest_stored_trees(spark: SparkSession, data_root: str) -> DataFrame:
     # Scoring comes first, so that the join shuffles a few columns and not whole applications.
     scored = score_with_each(models, table, roles, [roles.key])
     outcomes = final_outcomes(read_table(spark, data_root, OUTCOMES)).withColumnRenamed(LABEL, "label")
-    report = for_every(classification_report(scored.join(outcomes, ID), ["model"]), "model", list(models), ["n_rows", *CONFUSION])
+    judged = classification_report(scored.join(outcomes, ID), ["model"])
+    report = for_every(judged, "model", list(models), ["n_rows", *CONFUSION])
     return report.select(F.col("model").alias("model_name"), "n_rows", *CONFUSION, "accuracy", "f1_binary", "brier")

@@ -62,4 +62,5 @@ def dense_feature_table(spark: SparkSession, data_root: str) -> DataFrame:
     table, roles = labelled(spark, data_root)
     marked = preparation.with_subset(table, key=roles.key)
     fitted = encoding.fit_encoding(marked.where(IS_TRAIN), roles)
-    return encoding.dense_features(marked, fitted, [roles.key, SUBSET, F.col(roles.label).cast("double").alias("label")])
+    label = F.col(roles.label).cast("double").alias("label")
+    return encoding.dense_features(marked, fitted, [roles.key, SUBSET, label])

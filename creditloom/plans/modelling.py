@@ -48,7 +48,9 @@ def compare_models(spark: SparkSession, data_root: str) -> DataFrame:
     """The three learners on one preparation of the whole table, beside the accuracy of predicting no default."""
     report = training.model_report(*labelled(spark, data_root))
     baseline = F.expr("try_divide(n_holdout - n_positive, n_holdout) AS baseline_accuracy")
-    return report.select("model", "n_train", "n_holdout", baseline, *CONFUSION, "accuracy", "f1_binary", "f1_weighted", "auc")
+    return report.select(
+        "model", "n_train", "n_holdout", baseline, *CONFUSION, "accuracy", "f1_binary", "f1_weighted", "auc"
+    )
 
 
 def logistic_fit_and_score(spark: SparkSession, data_root: str) -> DataFrame:

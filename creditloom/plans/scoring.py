@@ -63,5 +63,6 @@ def permutation_importance(spark: SparkSession, data_root: str) -> DataFrame:
 def review_queue_by_outlet(spark: SparkSession, data_root: str) -> DataFrame:
     """The riskiest 5% of each outlet's new applications by the main bureau score, in order, for manual review."""
     table, roles = unlabelled(spark, data_root)
-    rows = table.where(is_finite(MAIN_SCORE)).selectExpr(roles.key, f"{filled_category(OUTLET)} AS {OUTLET}", MAIN_SCORE, CREDIT)
+    outlet = f"{filled_category(OUTLET)} AS {OUTLET}"
+    rows = table.where(is_finite(MAIN_SCORE)).selectExpr(roles.key, outlet, MAIN_SCORE, CREDIT)
     return riskiest(rows, OUTLET, MAIN_SCORE, roles.key).select(roles.key, OUTLET, "queue_place", MAIN_SCORE, CREDIT)

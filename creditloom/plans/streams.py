@@ -18,9 +18,8 @@ def stream_land_applications(spark: SparkSession, data_root: str) -> DataFrame:
     """Land the feed in daily folders, and list each message once, as landed or as quarantined."""
     feed, output = stream_table(spark, data_root, FEED), scratch_folder(spark, "landing")
     finish(land_feed(feed, output))
-    return read_landed(spark, output, feed.schema).select(
-        "message_id", ID, "status", "change_date", is_late().alias("is_late"), F.length("clerk_note").alias("note_length")
-    )
+    details = [is_late().alias("is_late"), F.length("clerk_note").alias("note_length")]
+    return read_landed(spark, output, feed.schema).select("message_id", ID, "status", "change_date", *details)
 
 
 def stream_score_applications(spark: SparkSession, data_root: str) -> DataFrame:

@@ -43,6 +43,9 @@ PATTERNS = {
 
 EXCESS_LINE = "_excess_line"
 
+# The folder, beside the converted tables, that holds each table's over-long lines.
+REJECTED = "rejected"
+
 # Quotes are escaped by doubling. With column pruning, Spark would not notice fields beyond the header.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": EXCESS_LINE, "columnPruning": "false"}
 _FILE_OPTIONS = {**_DIALECT, "header": "true", "enforceSchema": "false"}
@@ -144,7 +147,9 @@ def infer_types(texts: DataFrame, missing: Sequence[str] = MISSING_SPELLINGS) ->
     return {name: choose(kinds) for name, kinds in zip(texts.columns, seen, strict=True)}
 
 
-def typed_table(records: DataFrame, schema: StructType | None = None, missing: Sequence[str] = MISSING_SPELLINGS) -> DataFrame:
+def typed_table(
+    records: DataFrame, schema: StructType | None = None, missing: Sequence[str] = MISSING_SPELLINGS
+) -> DataFrame:
     """The well-formed records under inferred types, or under those of `schema`, which saves a pass."""
     kept = well_formed(records)
     types = infer_types(kept, missing) if schema is None else declared_types(kept.columns, schema)

@@ -30,13 +30,10 @@ def land_feed(feed: DataFrame, output: str, every: str | None = None) -> list[St
     # Each day is written by several tasks, so that a busy one does not hold up the batch.
     writer_of_day = F.pmod(F.xxhash64("message_id"), F.lit(max(1, spark.sparkContext.defaultParallelism // 4)))
     landed = distinct_messages(dated.where(is_complete)).repartition("change_date", writer_of_day)
-    writers = {
-        LANDED: landed.writeStream.partitionBy("change_date"),
-        QUARANTINED: distinct_messages(dated.where(~is_complete)).writeStream,
-    }
+    quarantined = distinct_messages(dated.where(~is_complete))
     return [
-        start(spark, writer.format("parquet").option("path", table_path(output, name)), f"{output}/checkpoints/{name}", every)
-        for name, writer in writers.items()
+        _append(landed, output, LANDED, every, folders_by=["change_date"]),
+        _append(quarantined, output, QUARANTINED, every),
     ]
 
 
@@ -63,15 +60,9 @@ class CsvLanding:
     def start(self, folder: str, every: str | None = None, files_per_batch: int | None = None) -> list[StreamingQuery]:
         """Start converting the files that have arrived and will arrive in `folder`."""
         records = csv.stream_records(file_stream(self.spark, files_per_batch), folder, self.header)
-        tables = {self.output: csv.typed_table(records, self.schema), f"{self.output}/rejected": csv.rejected_lines(records)}
         return [
-            start(
-                self.spark,
-                table.writeStream.format("parquet").option("path", table_path(root, self.name)),
-                f"{root}/checkpoints/{self.name}",
-                every,
-            )
-            for root, table in tables.items()
+            _append(csv.typed_table(records, self.schema), self.output, self.name, every),
+            _append(csv.rejected_lines(records), f"{self.output}/{csv.REJECTED}", self.name, every),
         ]
 
     def read(self) -> DataFrame:
@@ -84,8 +75,14 @@ class CsvLanding:
         """For each label that has landed, as text or 'none': the rows, their null cells and their credit."""
         table = self.read()
         label, credit = (name if name in map(str.lower, self.header) else "NULL" for name in (LABEL, CREDIT))
-        return table.groupBy(F.lit(self.name).alias("table_name"), F.expr(f"coalesce(string({label}), 'none') AS target_value")).agg(
+        by = [F.lit(self.name).alias("table_name"), F.expr(f"coalesce(string({label}), 'none') AS target_value")]
+        return table.groupBy(*by).agg(
             F.count("*").alias("n_rows"),
             F.sum(null_cells(table.columns)).alias("n_null_cells"),
             F.expr(f"sum(double({credit})) AS total_credit"),
         )
+
+
+def _append(rows: DataFrame, root: str, name: str, every: str | None, folders_by: Sequence[str] = ()) -> StreamingQuery:
+    writer = rows.writeStream.format("parquet").option("path", table_path(root, name)).partitionBy(list(folders_by))
+    return start(rows.sparkSession, writer, f"{root}/checkpoints/{name}", every)

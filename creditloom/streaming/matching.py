@@ -24,7 +24,7 @@ class OutcomeMatcher:
     """
 
     def __init__(self, spark: SparkSession, path: str, detail_type: str) -> None:
-        schema = f"{ID} bigint, is_report boolean, time timestamp_ntz, fact_id bigint, detail {detail_type}, label bigint"
+        schema = f"{ID} long, is_report boolean, time timestamp_ntz, fact_id long, detail {detail_type}, label long"
         self._facts = KeyedTable(spark, path, schema, [ID, "is_report"], _ORDER)
 
     @staticmethod

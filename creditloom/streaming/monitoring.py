@@ -77,7 +77,8 @@ class DriftMonitor:
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = HEADLINE_COLUMNS) -> None:
         self.spark, self.path, self.columns = spark, path, columns
-        self._baseline = BatchFolders(spark, f"{path}/baseline", "position int, bin_no int, n_rows bigint, span array<double>")
+        bins = "position int, bin_no int, n_rows bigint, span array<double>"
+        self._baseline = BatchFolders(spark, f"{path}/baseline", bins)
         schema = "week_start date, column_name string, n_messages bigint, psi double"
         self._drift = KeyedTable(spark, f"{path}/drift", schema, ["week_start", "column_name"], ["n_messages"])
 
@@ -93,8 +94,9 @@ class DriftMonitor:
         stored = dict(baseline.select("position", "span").collect())
         spans = [stored.get(position) for position in range(len(self.columns))]
 
-        messages = distinct_messages(feed.dropna(subset=["changed_at"]).select("message_id", "changed_at", *self.columns))
-        cells = finite_cells(messages.withColumn("week_start", week_of("changed_at")), self.columns, ["week_start"])
+        dated = feed.dropna(subset=["changed_at"]).withColumn("week_start", week_of("changed_at"))
+        messages = distinct_messages(dated.select("message_id", "week_start", *self.columns))
+        cells = finite_cells(messages, self.columns, ["week_start"])
         counts = with_bin(cells, spans).groupBy("week_start", "position", "bin_no").agg(F.count("*").alias("now"))
 
         def report(weekly: DataFrame, batch: int) -> None:
@@ -110,7 +112,8 @@ class DriftMonitor:
 
     def _histograms(self, training: DataFrame) -> DataFrame:
         spans = value_spans(training, self.columns)
-        counts = with_bin(finite_cells(training, self.columns), spans).groupBy("position", "bin_no").agg(F.count("*").alias("n_rows"))
+        binned = with_bin(finite_cells(training, self.columns), spans)
+        counts = binned.groupBy("position", "bin_no").agg(F.count("*").alias("n_rows"))
         return counts.withColumn("span", constant_array(spans, "array<double>")[F.col("position")])
 
     def _compare(self, weekly: DataFrame, baseline: DataFrame) -> DataFrame:

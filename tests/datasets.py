@@ -27,9 +27,11 @@ def write_awkward(source: Path, target: Path) -> Path:
     def scatter(name: str, column: str, values: list, share: float, same_for: str | None = None) -> None:
         """Put `values` into a `share` of a column; rows that agree in `same_for` get the same."""
         table = tables[name]
-        groups = np.arange(len(table)) if same_for is None else np.unique(table[same_for].to_numpy(), return_inverse=True)[1]
+        groups = np.arange(len(table)) if same_for is None else pd.factorize(table[same_for].to_numpy())[0]
         is_hit, choice = rng.random(len(table)) < share, rng.integers(len(values), size=len(table))
-        cells = [values[choice[g]] if is_hit[g] else old for g, old in zip(groups, table[column].to_pylist(), strict=True)]
+        cells = [
+            values[choice[g]] if is_hit[g] else old for g, old in zip(groups, table[column].to_pylist(), strict=True)
+        ]
         place = table.schema.get_field_index(column)
         tables[name] = table.set_column(place, column, pa.array(cells, table[column].type))
 
@@ -55,7 +57,8 @@ def write_awkward(source: Path, target: Path) -> Path:
     scatter(TREES, "split_value", [None, 0.0, 1.0, 1.5], 0.03)
     for name in (FEED, OUTCOMES):
         tables[name] = pa.concat_tables([tables[name], *[tables[name].slice(5, 1)] * (len(tables[name]) // 2)])
-    tables[TREES] = tables[TREES].filter((rng.random(len(tables[TREES])) > 0.02) | (tables[TREES]["node_no"].to_numpy() == 1))
+    is_root = tables[TREES]["node_no"].to_numpy() == 1
+    tables[TREES] = tables[TREES].filter(is_root | (rng.random(len(is_root)) > 0.02))
 
     for name, table in tables.items():
         write_parts(table.take(rng.permutation(len(table))), target / f"{name}.parquet", 3)
@@ -81,7 +84,9 @@ def applicants(n_rows: int, seed: int = 0) -> pd.DataFrame:
     """A narrow labelled table with gaps, ties, a rare flag, a constant, a copied column and odd categories."""
     rng = np.random.default_rng(seed)
     debt, age = rng.random(n_rows).round(3), rng.integers(20, 70, n_rows)
-    shop = rng.choice(["web", "a", "b", "c", "", " ", "it's", None], n_rows, p=[0.35, 0.2, 0.15, 0.1, 0.05, 0.05, 0.05, 0.05])
+    shop = rng.choice(
+        ["web", "a", "b", "c", "", " ", "it's", None], n_rows, p=[0.35, 0.2, 0.15, 0.1, 0.05, 0.05, 0.05, 0.05]
+    )
     margin = 5 * (debt - 0.7) + 1.5 * (shop == "a") - 0.04 * (age - 40) + 2 * ((debt < 0.2) & (age > 55))
     return pd.DataFrame(
         {
@@ -108,7 +113,10 @@ def to_spark(spark: SparkSession, table: pd.DataFrame, partitions: int = 4) -> D
 
 def filled(table: pd.DataFrame) -> pd.DataFrame:
     """The features of `table` as the models see them."""
-    features = table.drop(columns=["sk_id_curr", "target"])
-    return features.apply(
-        lambda column: column.fillna("").replace("", "unknown") if column.dtype == object else column.astype("Float64").fillna(0).astype(float)
-    )
+
+    def fill(column: pd.Series) -> pd.Series:
+        if column.dtype == object:
+            return column.fillna("").replace("", "unknown")
+        return column.astype("Float64").fillna(0).astype(float)
+
+    return table.drop(columns=["sk_id_curr", "target"]).apply(fill)

@@ -3,6 +3,7 @@
 import io
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
@@ -10,7 +11,7 @@ from creditloom.jobs.ingest import conversion_account, convert_csv, validate_exp
 from creditloom.operators.validation import mark_repeated_ids
 from creditloom.sources.csv import read_csv, split_header
 from creditloom.sources.tables import list_tables, read_table
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 EXAMPLE = '''id,gaps,amount,day,flag,yn,note,empty
 1,1,NA,2020-01-01,True,Y,"a ""x"", b",
@@ -29,7 +30,16 @@ def csv_file(tmp_path):
 
 def test_types_follow_from_all_values(spark, csv_file):
     table = read_csv(spark, csv_file(EXAMPLE))
-    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "double", "string", "boolean", "string", "string", "double"]
+    assert [kind for _, kind in table.dtypes] == [
+        "bigint",
+        "double",
+        "double",
+        "string",
+        "boolean",
+        "string",
+        "string",
+        "double",
+    ]
     assert rows_of(table) == [
         (1, 1.0, None, "2020-01-01", True, "Y", 'a "x", b', None),
         (2, None, 2.5, "2020-01-02", False, "N", "None", None),
@@ -39,14 +49,18 @@ def test_types_follow_from_all_values(spark, csv_file):
 def test_one_odd_value_decides_the_type(spark, csv_file):
     lasts = {"+7": "bigint", "9223372036854775808": "double", "1e3": "double", ".5": "double", "5.": "double"}
     lasts |= dict.fromkeys(["1d", " 1", "Infinity", "0x1F", "١", "TRUE", "-", "."], "string")
-    lines = [",".join(f"c{place}" for place in range(len(lasts))), *[",".join(["1"] * len(lasts))] * 50, ",".join(lasts)]
+    lines = [
+        ",".join(f"c{place}" for place in range(len(lasts))),
+        *[",".join(["1"] * len(lasts))] * 50,
+        ",".join(lasts),
+    ]
     assert [kind for _, kind in read_csv(spark, csv_file("\n".join(lines))).dtypes] == list(lasts.values())
 
 
 def test_agrees_with_pandas(spark, csv_file):
-    text = 'a,b,c,d\n1,"x, y",1e-3, pad \n\n2,back\\,n/a,""""\n3,"NULL","4",#N/A N/A\n4\n'
+    text = 'a,b,c,d\n1,"x, y",1e-3, pad \n\n2,back\\,n/a,""""\n3,"NULL","4",#N/A N/A\n4\n#N/A,z\n'
     expected = pd.read_csv(io.StringIO(text))
-    assert rows_of(read_csv(spark, csv_file(text))) == list(expected.astype(object).where(expected.notna(), None).itertuples(index=False))
+    assert_same_rows(read_csv(spark, csv_file(text)), pa.Table.from_pandas(expected))
 
 
 def test_line_breaks_inside_quotes_are_an_option(spark, csv_file):
@@ -68,7 +82,10 @@ def test_awkward_column_names(spark, csv_file):
 def test_conversion_keeps_long_lines_apart_and_replaces_earlier_output(spark, csv_file, tmp_path):
     staging = str(tmp_path / "staging")
     convert_csv(spark, {"first": csv_file("stale\n1\n", "old.csv")}, staging)
-    files = {"first": csv_file('a,b\n1,"x,y"\n1,"x,y"\n2\n3,z,\n4,5"in,6\n', "first.csv"), "second": csv_file("a\n", "second.csv")}
+    files = {
+        "first": csv_file('a,b\n1,"x,y"\n1,"x,y"\n2\n3,z,\n4,5"in,6\n', "first.csv"),
+        "second": csv_file("a\n", "second.csv"),
+    }
     for _ in range(2):
         convert_csv(spark, files, staging)
         assert list_tables(spark, staging) == ["first", "second"]
@@ -94,7 +111,9 @@ def test_every_line_is_either_typed_or_quarantined(spark, tmp_path):
         "4,1,NA,1d": None,
         "004,0,1,a": "repeated_id",
     }
-    files = spark.createDataFrame([("f.csv", "t", "sk_id_curr,target,x,note")], "file_name string, table_name string, header_line string")
+    files = spark.createDataFrame(
+        [("f.csv", "t", "sk_id_curr,target,x,note")], "file_name string, table_name string, header_line string"
+    )
     numbered = [(number, "f.csv", line) for number, line in enumerate([*lines, ""])]
     export = spark.createDataFrame(numbered[::-1], "line_id bigint, file_name string, line string")
     schema = StructType.fromDDL("sk_id_curr bigint, target bigint, x double, note string")

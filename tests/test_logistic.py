@@ -7,6 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from creditloom.functions.hashing import key_bucket
 from creditloom.jobs.training import fit_and_score
 from creditloom.models import explain
+from creditloom.models.base import score
 from creditloom.models.design import Design
 from creditloom.models.linear import INTERCEPT, LinearModel
 from creditloom.models.logistic import Variant, fit_logistic, fit_variants
@@ -35,7 +36,7 @@ def roles(df):
 
 
 def scored(model, df, roles):
-    return model.with_probability(df, roles).select(roles.key, "target", "probability").toPandas().sort_values(roles.key)
+    return score(model, df, roles, [roles.key, "target"]).toPandas().sort_values(roles.key)
 
 
 def test_one_category_gives_its_default_rates_and_an_unseen_one_lies_between(spark):
@@ -80,7 +81,12 @@ def test_coefficients_and_errors_equal_those_of_mllib(df, roles):
     columns = ["debt", "age", "income", "consent"]
     vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(fill_missing(df, roles))
     fitted = GeneralizedLinearRegression(family="binomial", labelCol="target", tol=1e-12).fit(vectors)
-    expected = zip([*columns, INTERCEPT], [*fitted.coefficients, fitted.intercept], fitted.summary.coefficientStandardErrors, strict=True)
+    expected = zip(
+        [*columns, INTERCEPT],
+        [*fitted.coefficients, fitted.intercept],
+        fitted.summary.coefficientStandardErrors,
+        strict=True,
+    )
     found = {term: figures for term, *figures in explain.coefficients(df, roles, columns).collect()}
     assert found == {term: pytest.approx(figures, rel=1e-7) for term, *figures in expected}
     assert {row.std_error for row in explain.coefficients(df, roles, ["age", "age_again"]).collect()} == {None}
@@ -94,7 +100,9 @@ def test_cross_validation_equals_separate_fits(table, df, roles):
         held = fold == row.fold
         weights = ridge_logistic(design[~held], label[~held], row.penalty)
         assert (row.n_train, row.n_holdout) == ((~held).sum(), held.sum())
-        assert row.log_loss == pytest.approx(mean_log_loss(sigmoid(design[held] @ weights[:-1] + weights[-1]), label[held]), rel=1e-7)
+        assert row.log_loss == pytest.approx(
+            mean_log_loss(sigmoid(design[held] @ weights[:-1] + weights[-1]), label[held]), rel=1e-7
+        )
     assert set(rows[rows["is_best"]]["penalty"]) == {rows.groupby("penalty")["log_loss"].mean().idxmin()}
 
 
@@ -107,7 +115,13 @@ def test_a_point_of_the_learning_curve_equals_a_fit_on_that_sample(df, roles):
 
 
 def test_permutation_importance_is_near_its_mean_over_shuffles(table, df, roles):
-    weights = {(INTERCEPT, None): -3.0, ("debt", None): 4.0, ("shop", "a"): 1.5, ("constant", None): 0.3, ("absent", None): 9.0}
+    weights = {
+        (INTERCEPT, None): -3.0,
+        ("debt", None): 4.0,
+        ("shop", "a"): 1.5,
+        ("constant", None): 0.3,
+        ("absent", None): 9.0,
+    }
     features, label = filled(table), table["target"].to_numpy()
     parts = {"debt": 4 * features["debt"].to_numpy(), "shop": 1.5 * (features["shop"] == "a").to_numpy()}
     margin, rng = sum(parts.values()) - 2.7, np.random.default_rng(0)
@@ -122,6 +136,10 @@ def test_permutation_importance_is_near_its_mean_over_shuffles(table, df, roles)
 
 def test_extreme_margins_and_repeated_terms(spark):
     terms = [(1, "x", None, 400.0), (2, "x", "ignored", 600.0), (3, "kind", None, 5.0), (4, "sk_id_curr", None, 1.0)]
-    model = LinearModel.from_table(spark.createDataFrame(terms, "term_id int, column_name string, category string, weight double"))
-    df = spark.createDataFrame([(1, 0, -9.0, None), (2, 0, 9.0, ""), (3, 0, None, "a")], "sk_id_curr int, target int, x double, kind string")
+    model = LinearModel.from_table(
+        spark.createDataFrame(terms, "term_id int, column_name string, category string, weight double")
+    )
+    df = spark.createDataFrame(
+        [(1, 0, -9.0, None), (2, 0, 9.0, ""), (3, 0, None, "a")], "sk_id_curr int, target int, x double, kind string"
+    )
     assert scored(model, df, Roles.of(df.schema))["probability"].tolist() == [0.0, 1.0, 0.5]

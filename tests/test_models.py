@@ -43,7 +43,9 @@ def test_a_model_job_works_on_the_sample_of_awkward_rows(spark, awkward_root):
 
 
 def test_a_forest_keeps_splits_whose_leaves_share_a_majority(spark):
-    df = spark.range(4000, numPartitions=4).selectExpr("id AS sk_id_curr", "id % 2 AS x", "int(id % 100 IN (0, 1, 3, 5, 7, 9)) AS target")
+    df = spark.range(4000, numPartitions=4).selectExpr(
+        "id AS sk_id_curr", "id % 2 AS x", "int(id % 100 IN (0, 1, 3, 5, 7, 9)) AS target"
+    )
     roles = Roles.of(df.schema)
     with training_set(df, roles) as training:
         rates = fit_forest(training, trees=30).with_probability(df, roles).select("x", "probability").distinct()
@@ -52,9 +54,11 @@ def test_a_forest_keeps_splits_whose_leaves_share_a_majority(spark):
 
 def test_forest_importances_add_up_and_find_the_signal(spark):
     df = to_spark(spark, applicants(2000))
-    ranked = fit_models(df, Roles.of(df.schema), ["forest"])["forest"].importances(spark).toPandas().set_index("column_name")
+    forest = fit_models(df, Roles.of(df.schema), ["forest"])["forest"]
+    ranked = forest.importances(spark).toPandas().set_index("column_name")
     assert ranked["importance"].sum() == pytest.approx(1) and sorted(ranked["importance_rank"]) == list(range(1, 10))
-    assert (ranked.loc["debt", "importance_rank"], ranked.loc["constant", "importance"], ranked.loc["shop", "n_inputs"]) == (1, 0, 7)
+    assert ranked.loc["debt", "importance_rank"] == 1 and ranked.loc["constant", "importance"] == 0
+    assert ranked.loc["shop", "n_inputs"] == 7
 
 
 def test_walks_end_where_the_tree_does(spark):
@@ -77,7 +81,9 @@ def test_walks_end_where_the_tree_does(spark):
 def test_saved_models_score_as_they_did_before(spark, tmp_path, few_rounds):
     root, models = str(tmp_path / "data"), str(tmp_path / "models")
     train = write_table(to_spark(spark, applicants(300)), root, TRAIN)
-    new = write_table(to_spark(spark, applicants(40, seed=1).drop(columns="target").replace({"shop": {"b": "new"}})), root, TEST)
+    new = write_table(
+        to_spark(spark, applicants(40, seed=1).drop(columns="target").replace({"shop": {"b": "new"}})), root, TEST
+    )
     roles = Roles.of(train.schema)
     unsaved = score_with_each(fit_models(train, roles), new, roles, [roles.key])
     for _ in range(2):
@@ -90,11 +96,14 @@ def test_an_export_is_scored_line_by_line(spark, tmp_path):
     table = applicants(300)
     # Made-up faults: a label of 2, a missing id, a repeated line and an over-long one.
     body = table.to_csv(index=False, header=False).splitlines()
-    (tmp_path / "train.csv").write_text("\n".join([",".join(table), *body, "5,2,0.5", ",1,0.5", body[0], "6" + "," * 30]))
+    (tmp_path / "train.csv").write_text(
+        "\n".join([",".join(table), *body, "5,2,0.5", ",1,0.5", body[0], "6" + "," * 30])
+    )
     (tmp_path / "test.csv").write_text(table.drop(columns="target").head(5).to_csv(index=False))
     files = {TRAIN: str(tmp_path / "train.csv"), TEST: str(tmp_path / "test.csv")}
 
-    scores = score_export(spark, files, to_spark(spark, table).schema, str(tmp_path / "staging"), str(tmp_path / "root")).toPandas()
+    schema = to_spark(spark, table).schema
+    scores = score_export(spark, files, schema, str(tmp_path / "staging"), str(tmp_path / "root")).toPandas()
     trained = scores[scores["target"].isin([0, 1])]
     assert (len(scores), len(trained), scores["target"].isna().sum()) == (307, 301, 5)
     assert trained["probability"].mean() == pytest.approx(trained["target"].mean(), abs=0.005)
@@ -105,9 +114,12 @@ def test_the_backtest_scores_first_versions_of_later_applications(spark, large_r
     feed, outcomes = read_table(spark, large_root, FEED), read_table(spark, large_root, OUTCOMES)
     scores = out_of_time_scores(feed.union(feed), outcomes.union(outcomes), datetime.date(2025, 3, 3))
     expected = """
-        WITH firsts AS (SELECT DISTINCT ON (sk_id_curr) * FROM application_feed WHERE changed_at IS NOT NULL ORDER BY changed_at, message_id),
-             lasts AS (SELECT DISTINCT ON (sk_id_curr) * FROM loan_outcomes WHERE target IS NOT NULL ORDER BY observed_at DESC, outcome_id DESC)
-        SELECT sk_id_curr, message_id, target AS label FROM firsts JOIN lasts USING (sk_id_curr) WHERE changed_at >= '2025-03-03'
+        WITH firsts AS (SELECT DISTINCT ON (sk_id_curr) * FROM application_feed
+                        WHERE changed_at IS NOT NULL ORDER BY changed_at, message_id),
+             lasts AS (SELECT DISTINCT ON (sk_id_curr) * FROM loan_outcomes
+                       WHERE target IS NOT NULL ORDER BY observed_at DESC, outcome_id DESC)
+        SELECT sk_id_curr, message_id, target AS label
+        FROM firsts JOIN lasts USING (sk_id_curr) WHERE changed_at >= '2025-03-03'
     """
     assert_same_rows(scores.select("sk_id_curr", "message_id", "label"), expected_rows(expected, large_root))
     assert pair_auc(*zip(*scores.select("label", "probability").collect(), strict=True)) >= 0.80

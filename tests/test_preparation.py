@@ -42,7 +42,8 @@ def test_filled_rows_have_no_gap(spark, awkward_root):
 
 def test_the_subset_can_be_recomputed_without_spark(spark):
     def subset(key):
-        return "train" if int(hashlib.md5(f"1234:split:{key}".encode()).hexdigest()[:8], 16) % 10000 < 8000 else "holdout"
+        digest = hashlib.md5(f"1234:split:{key}".encode()).hexdigest()
+        return "train" if int(digest[:8], 16) % 10000 < 8000 else "holdout"
 
     assert rows_of(with_subset(spark.range(-50, 200), key="id")) == [(key, subset(key)) for key in range(-50, 200)]
 

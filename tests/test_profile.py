@@ -67,7 +67,11 @@ def sketched(spark):
     values = [-0.0, 0.0, 1.0, 2.0, 999999.0, np.nan, np.inf, 5.0]
     common = rng.choice(values, 60_000, p=[0.03, 0.03, 0.052, 0.036, 0.3, 0.01, 0.01, 0.532])
     table = pd.DataFrame(
-        {"spiky": np.where(common == 5, rng.normal(size=60_000), common), "skewed": rng.lognormal(0, 3, 60_000), "void": np.nan}
+        {
+            "spiky": np.where(common == 5, rng.normal(size=60_000), common),
+            "skewed": rng.lognormal(0, 3, 60_000),
+            "void": np.nan,
+        }
     )
     return table, to_spark(spark, table, 7)
 

@@ -36,7 +36,9 @@ def test_no_python_and_no_cross_join(spark, small_root, name):
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan_of(spark, name, small_root))
 
 
-@pytest.mark.parametrize("name", ["score_stored_logistic", "score_stored_forest", "logistic_reason_codes", "dense_feature_table"])
+@pytest.mark.parametrize(
+    "name", ["score_stored_logistic", "score_stored_forest", "logistic_reason_codes", "dense_feature_table"]
+)
 def test_scoring_and_encoding_shuffle_nothing(spark, small_root, name):
     assert "Exchange" not in plan_of(spark, name, small_root)
 
@@ -55,7 +57,9 @@ def test_column_groups_read_each_feature_once(spark, small_root):
     assert len(features) == len(set(features)) == 86
 
 
-@pytest.mark.parametrize("name", ["default_rate_by_bin", "missing_value_report", "approx_distinct_counts", "calibration_table"])
+@pytest.mark.parametrize(
+    "name", ["default_rate_by_bin", "missing_value_report", "approx_distinct_counts", "calibration_table"]
+)
 def test_generated_methods_are_small_enough_for_the_jit(spark, small_root, name):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.hugeMethodLimit": "65535"}):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(spark, name, small_root, "codegen"))

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.cleaning import number_literal, text_literal
 from creditloom.functions.constants import lookup
-from creditloom.session import TooLargeError, cached, collect_at_most, in_parallel, scratch_folder, shared_folder, spread
+from creditloom.session import (
+    TooLargeError,
+    cached,
+    collect_at_most,
+    in_parallel,
+    scratch_folder,
+    shared_folder,
+    spread,
+)
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):

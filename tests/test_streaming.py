@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.catalog import FEED, MESSAGE_COLUMNS, OUTCOMES, TRAIN
+from creditloom.models.base import score
 from creditloom.operators.roles import Roles
 from creditloom.operators.versions import current_versions, final_outcomes
 from creditloom.plans import sql
@@ -44,7 +45,12 @@ def run_in_deliveries(spark, tmp_path, output):
         for delivery in (range(1), range(1, parts)):
             for name in (FEED, OUTCOMES):
                 table = pq.read_table(f"{data_root}/{name}.parquet")
-                write_parts(table.take(np.random.default_rng(0).permutation(len(table))), arrivals / f"{name}.parquet", parts, delivery)
+                write_parts(
+                    table.take(np.random.default_rng(0).permutation(len(table))),
+                    arrivals / f"{name}.parquet",
+                    parts,
+                    delivery,
+                )
             streams = [stream_table(spark, str(arrivals), name, files_per_batch=1) for name in (FEED, OUTCOMES)]
             finish(start(*streams))
             forget_last_commit(output)
@@ -65,7 +71,9 @@ def test_messages_land_once_with_all_their_columns(spark, awkward_root, output,
     assert_same_rows(landed.select(feed.columns), feed.dropDuplicates(["message_id"]))
     assert landed.where("(status = 'quarantined') <> (sk_id_curr IS NULL OR changed_at IS NULL)").isEmpty()
     folders = {folder.name for folder in Path(output, "landed.parquet").glob("change_date=*")}
-    assert folders == {f"change_date={day}" for day, in landed.where("status = 'landed'").select("change_date").collect()}
+    assert folders == {
+        f"change_date={day}" for day, in landed.where("status = 'landed'").select("change_date").collect()
+    }
 
 
 def test_a_late_older_version_never_replaces_a_score(spark, awkward_root, output, run_in_deliveries):
@@ -103,7 +111,7 @@ def test_the_online_model_learns_each_application_once_and_improves(spark, mediu
     assert (history["loss_after"] < history["loss_before"]).all()
 
     def loss_on_other_loans(model):
-        rows = model.with_probability(read_table(spark, medium_root, TRAIN), roles).select("probability", "target").toPandas()
+        rows = score(model, read_table(spark, medium_root, TRAIN), roles, ["target"]).toPandas()
         return mean_log_loss(rows["probability"], rows["target"])
 
     assert loss_on_other_loans(online.current()) < 0.95 * loss_on_other_loans(initial)
@@ -119,7 +127,11 @@ def test_csv_files_are_converted_as_they_arrive(spark, tmp_path, output):
         finish(landing.start(str(tmp_path / "arrivals")))
         forget_last_commit(output)
     finish(landing.start(str(tmp_path / "arrivals")))
-    assert rows_of(landing.class_counts()) == [("loans", "0", 2, 0, 20.0), ("loans", "1", 1, 1, None), ("loans", "none", 2, 3, 7.5)]
+    assert rows_of(landing.class_counts()) == [
+        ("loans", "0", 2, 0, 20.0),
+        ("loans", "1", 1, 1, None),
+        ("loans", "none", 2, 3, 7.5),
+    ]
     assert rows_of(read_table(spark, f"{output}/rejected", "loans")) == [("4,1,5,too many",)]
 
 

@@ -13,7 +13,9 @@ def test_publishing_replaces_tables_of_the_same_name_only(spark, tmp_path):
     stale, fresh, root = (str(tmp_path / name) for name in ("stale", "fresh", "new/root"))
     for name in ("loans", "archive"):
         write_table(spark.range(3), stale, name)
-    loans = write_table(spark.createDataFrame([("a", None), ("b", float("nan"))], "name string, x double"), fresh, "loans")
+    loans = write_table(
+        spark.createDataFrame([("a", None), ("b", float("nan"))], "name string, x double"), fresh, "loans"
+    )
     (tmp_path / "fresh" / "notes.txt").write_text("not a table")
 
     assert publish(spark, stale, root) == ["archive", "loans"]
@@ -58,7 +60,11 @@ def test_the_greatest_version_wins_through_replays_and_compactions(spark, tmp_pa
         return sorted({row[0]: row for row in sorted(rows, key=lambda row: row[1] or 0)}.values())
 
     for number in range(1, 6):
-        batch = [(key, version, f"{key}/{version}") for key, version in ((rng.randrange(4, 14), rng.randrange(1, 9)) for _ in range(9))]
+        batch = [
+            (key, version, f"{key}/{version}") for key, version in (
+                (rng.randrange(4, 14), rng.randrange(1, 9)) for _ in range(9)
+            )
+        ]
         for _ in range(2):
             table.merge(spark.createDataFrame(batch, VERSIONS), number)
         assert rows_of(table.read(before=number)) == newest(seen)
