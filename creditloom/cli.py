@@ -11,10 +11,11 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from creditloom.catalog import FEED, MESSAGE_COLUMNS, OUTCOMES, TRAIN
+from creditloom.catalog import CSV_FILES, CSV_LINES, FEED, MESSAGE_COLUMNS, OUTCOMES, TEST, TRAIN
 from creditloom.jobs.daily import RETRY_DELAY_SECONDS, run_daily
-from creditloom.jobs.ingest import conversion_account, convert_csv
-from creditloom.jobs.profiling import profile_table
+from creditloom.jobs.ingest import conversion_account, convert_csv, validate_export
+from creditloom.jobs.maintenance import ApplicationTable, stage_next_training_table
+from creditloom.jobs.profiling import DailyProfile, profile_table
 from creditloom.jobs.scoring import score_from_saved, train_and_save
 from creditloom.jobs.training import run_model_job
 from creditloom.models.learners import LEARNERS
@@ -79,6 +80,12 @@ def build_parser() -> argparse.ArgumentParser:
     daily = command("daily", _daily, "staging", "data-root")
     daily.add_argument("--date", type=datetime.date.fromisoformat, default=datetime.date.today(), help="the run date")
     daily.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds before a retry")
+    command("validate", _validate, "data-root", "staging")
+    command("refresh", _refresh, "data-root", "staging")
+    yesterday = datetime.date.today() - datetime.timedelta(days=1)
+    for name, run in (("merge-feed", _merge_feed), ("profile-feed", _profile_feed)):
+        own = command(name, run, "data-root", "output")
+        own.add_argument("--through", type=datetime.date.fromisoformat, default=yesterday, help="the last day to load")
     stream = command("stream", _stream, "data-root", "output")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -127,6 +134,30 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_daily(spark, options.staging, options.data_root, options.date, retry_delay=options.retry_delay)
 
 
+def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Stage the sound lines of the export as typed tables, and quarantine the others."""
+    files, lines, train = (read_table(spark, options.data_root, name) for name in (CSV_FILES, CSV_LINES, TRAIN))
+    return validate_export(files, lines, train.schema, options.staging).groupBy("file_name", "reason").count()
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Stage the next training table, with the corrections and outcomes that have come in."""
+    stage_next_training_table(spark, options.data_root, options.staging)
+
+
+def _merge_feed(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the feed's new days into the table of applications to score."""
+    table = ApplicationTable(spark, options.output, read_table(spark, options.data_root, TEST))
+    table.merge(read_table(spark, options.data_root, FEED), options.through)
+
+
+def _profile_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add the feed's new days to its running profile."""
+    profile = DailyProfile(spark, options.output)
+    profile.load(read_table(spark, options.data_root, FEED), options.through)
+    return profile.read().sort("load_date", "column_name", ascending=[False, True])
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compute a named report."""
     result = reports()[options.name](spark, options.data_root)

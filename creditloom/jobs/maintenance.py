@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.catalog import ID, LABEL, MESSAGE_ORDER
+from creditloom.catalog import FEED, ID, LABEL, MESSAGE_ORDER, OUTCOMES, TEST, TRAIN
 from creditloom.functions.cleaning import quoted
-from creditloom.operators.versions import current_versions, final_outcomes
+from creditloom.operators.versions import current_versions, final_outcomes, received_between
 from creditloom.sources.batches import KeyedTable
-from creditloom.sources.tables import write_table
+from creditloom.sources.tables import read_table, require_distinct_folders, write_table
 
 
 class ApplicationTable:
-    """The applications to score: a published table, with the feed's messages merged in batch by batch.
+    """The applications to score: a published table, with the feed's messages merged in day by day.
 
     Beside the features, a row has the `message_id` and `changed_at` of its version, and a `change_kind`:
     'kept', 'updated' or 'inserted'. Any message beats the published row.
@@ -26,12 +28,18 @@ class ApplicationTable:
         self._table = KeyedTable(spark, path, start.schema, [ID], MESSAGE_ORDER)
         self._table.start_from(start)
 
-    def merge(self, messages: DataFrame, batch: int) -> None:
-        """Merge a batch of the feed. Batches count from 1, and merging one again changes nothing."""
-        published = self._table.snapshots.read(self._table.snapshots.numbers()[-1:])
-        known = published.where("change_kind <> 'inserted'").select(ID, F.lit("updated").alias("change_kind"))
-        changes = current_versions(messages).join(known, ID, "left").fillna("inserted", ["change_kind"])
-        self._table.merge(changes, batch)
+    def merge(self, feed: DataFrame, through: datetime.date) -> None:
+        """Merge the messages that were received after the last merged day, up to the end of the day `through`.
+
+        That day must be over. Merging days again changes nothing.
+        """
+        merged = max(map(datetime.date.fromordinal, self._table.changes.numbers()), default=None)
+        if merged is not None and through <= merged:
+            return
+        published = self._table.snapshots.read_last().where("change_kind <> 'inserted'")
+        known = published.select(ID, F.lit("updated").alias("change_kind"))
+        winners = current_versions(received_between(feed, merged, through))
+        self._table.merge(winners.join(known, ID, "left").fillna("inserted", ["change_kind"]), through.toordinal())
 
     def read(self) -> DataFrame:
         """The current version of every application."""
@@ -65,6 +73,12 @@ def next_training_rows(train: DataFrame, test: DataFrame, feed: DataFrame, outco
     return with_labels(changed).union(with_labels(unchanged)).dropna(subset=[ID, LABEL])
 
 
-def write_training_table(rows: DataFrame, root: str, name: str) -> DataFrame:
-    """Store the result of `next_training_rows` without its two source columns, which are no features."""
-    return write_table(rows.drop("feature_source", "label_source"), root, name)
+def stage_next_training_table(spark: SparkSession, data_root: str, staging: str) -> DataFrame:
+    """Write `next_training_rows` as the staged training table, ready to be published, and return those rows.
+
+    The two source columns are not written, since they are no features.
+    """
+    require_distinct_folders(spark, data_root, staging)
+    rows = next_training_rows(*(read_table(spark, data_root, name) for name in (TRAIN, TEST, FEED, OUTCOMES)))
+    write_table(rows.drop("feature_source", "label_source"), staging, TRAIN)
+    return rows

@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.catalog import HEADLINE_COLUMNS, ID, LABEL, MESSAGE_COLUMNS, TRAIN
+from creditloom.catalog import HEADLINE_COLUMNS, LABEL, MESSAGE_COLUMNS, TRAIN
 from creditloom.functions.cleaning import quoted
 from creditloom.operators.histograms import histograms
 from creditloom.operators.profile import (
@@ -23,7 +23,7 @@ from creditloom.operators.profile import (
     summarize_texts,
 )
 from creditloom.operators.roles import Roles
-from creditloom.operators.versions import first_per_key
+from creditloom.operators.versions import first_per_key, received_between
 from creditloom.session import in_parallel
 from creditloom.sources.batches import BatchFolders
 from creditloom.sources.tables import read_table, write_table
@@ -111,13 +111,9 @@ class DailyProfile:
         loaded = self.loaded_through()
         if loaded is not None and through <= loaded:
             return
-        received, one_day = F.col("received_at"), datetime.timedelta(days=1)
-        new = feed.where(received < F.lit(through + one_day))
-        if loaded is not None:
-            new = new.where(received >= F.lit(loaded + one_day))
-        columns = Roles.of(feed.schema, ID, ignore=MESSAGE_COLUMNS).measures
-        # A message that is delivered again keeps its first arrival time, so its copies share a day.
-        messages = first_per_key(new, ["message_id"], ["received_at"]).withColumn("load_date", received.cast("date"))
+        columns = Roles.of(feed.schema, ignore=MESSAGE_COLUMNS).measures
+        new = received_between(feed, loaded, through).withColumn("load_date", F.to_date("received_at"))
+        messages = first_per_key(new, ["message_id"], ["received_at"])
         self._runs.add(summarize_numbers(messages, columns, ["load_date"]), through.toordinal())
 
     def read(self) -> DataFrame:

@@ -26,7 +26,7 @@ FAN_IN = 32
 FAN_IN_BYTES = 256 * 2**20
 
 # Lineage is cut after this many updates, which bounds what a lost executor has to redo.
-CHECKPOINT_EVERY = 5
+CHECKPOINT_EVERY = 10
 
 
 class Blocks:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,16 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return first_per_key(df, key, [F.desc_nulls_last(name) for name in order])
 
 
+def received_between(feed: DataFrame, after: datetime.date | None, through: datetime.date) -> DataFrame:
+    """The messages that first arrived after one day, if given, and by the end of another.
+
+    A message that is delivered again keeps its time of arrival, so all its copies fall into the same days.
+    """
+    received, one_day = F.col("received_at"), datetime.timedelta(days=1)
+    so_far = feed.where(received < F.lit(through + one_day))
+    return so_far if after is None else so_far.where(received >= F.lit(after + one_day))
+
+
 def current_versions(feed: DataFrame) -> DataFrame:
     """The message that holds for each application, however late it arrived."""
     return latest_per_key(feed.dropna(subset=[ID]), [ID], MESSAGE_ORDER)

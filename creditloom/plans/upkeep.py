@@ -17,14 +17,13 @@ from creditloom.catalog import (
     INCOME,
     LABEL,
     MAIN_SCORE,
-    OUTCOMES,
     OUTLET,
     TEST,
     TRAIN,
 )
 from creditloom.jobs.daily import run_daily
 from creditloom.jobs.ingest import validate_export
-from creditloom.jobs.maintenance import ApplicationTable, next_training_rows, write_training_table
+from creditloom.jobs.maintenance import ApplicationTable, stage_next_training_table
 from creditloom.jobs.profiling import DailyProfile
 from creditloom.session import scratch_folder
 from creditloom.sources.tables import read_table
@@ -45,16 +44,14 @@ def upsert_applications(spark: SparkSession, data_root: str) -> DataFrame:
     """The applications to score, after the earlier and then the later half of the feed has been merged in."""
     feed = read_table(spark, data_root, FEED)
     table = ApplicationTable(spark, scratch_folder(spark, "applications"), read_table(spark, data_root, TEST))
-    is_earlier = F.to_date("received_at") <= F.lit(_middle_and_last_day(feed)[0])
-    table.merge(feed.where(is_earlier), 1)
-    table.merge(feed.where(~is_earlier), 2)
+    for day in _middle_and_last_day(feed):
+        table.merge(feed, through=day)
     return table.read().select(ID, "change_kind", "message_id", OUTLET, INCOME, CREDIT, MAIN_SCORE)
 
 
 def refresh_training_table(spark: SparkSession, data_root: str) -> DataFrame:
     """Write the next training table, and list its applications with where their features and label came from."""
-    rows = next_training_rows(*(read_table(spark, data_root, name) for name in (TRAIN, TEST, FEED, OUTCOMES)))
-    write_training_table(rows, scratch_folder(spark, "training-table"), TRAIN)
+    rows = stage_next_training_table(spark, data_root, scratch_folder(spark, "staging"))
     return rows.select(ID, LABEL, "feature_source", "label_source", *HEADLINE_COLUMNS)
 
 

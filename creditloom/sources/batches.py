@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from creditloom.operators.versions import latest_per_key
 from creditloom.session import local_frame
 from creditloom.sources import files
 
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class BatchFolders:
     """Numbered Parquet folders. One counts once Spark has marked it complete, and then never changes."""
@@ -19,16 +22,17 @@ class BatchFolders:
         self.spark, self.path = spark, path
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 
-    def numbers(self) -> list[int]:
+    def numbers(self, before: float = math.inf) -> list[int]:
         """The complete batches, in ascending order."""
         markers = files.find(self.spark, self.path, "batch-*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch-")) for marker in markers)
+        numbers = (int(marker.split("/")[-2].removeprefix("batch-")) for marker in markers)
+        return sorted(number for number in numbers if number < before)
 
     def add(self, df: DataFrame, number: int) -> None:
         """Write a batch unless it is complete already; what a stopped attempt left is replaced."""
         folder = self._folder(number)
         if not files.exists(self.spark, f"{folder}/_SUCCESS"):
-            df.to(self.schema).write.mode("overwrite").parquet(folder)
+            df.to(self.schema).write.mode("overwrite").option(_MARK_COMPLETE, "true").parquet(folder)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
@@ -37,6 +41,10 @@ class BatchFolders:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def read_last(self, before: float = math.inf) -> DataFrame:
+        """The rows of the last complete batch; none if there is no such batch."""
+        return self.read(self.numbers(before)[-1:])
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/batch-{number:09d}"
 
@@ -64,8 +72,9 @@ class KeyedTable:
         self.changes = BatchFolders(spark, f"{path}/changes", schema)
 
     def start_from(self, df: DataFrame) -> None:
-        """Take rows with unique keys as batch 0. Merges then count from 1."""
-        self.snapshots.add(df, 0)
+        """Take rows with unique keys as batch 0, unless the table has begun already. Merges then count from 1."""
+        if not self.snapshots.numbers():
+            self.snapshots.add(df, 0)
 
     def merge(self, df: DataFrame, number: int) -> None:
         """Insert or replace rows. Numbers must ascend; a number that is stored already is skipped."""
@@ -73,22 +82,19 @@ class KeyedTable:
         if len(self._parts(number + 1)[1]) >= self.compact_every:
             self.snapshots.add(self.read(before=number + 1), number)
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: as they were `before` a batch, and only those that match a row of `keys`, if given."""
         snapshot_numbers, change_numbers = self._parts(before)
         snapshot, changes = self.snapshots.read(snapshot_numbers), self.changes.read(change_numbers)
         if keys is not None:
-            wanted = snapshot.unionByName(changes).join(keys, keys.columns, "semi")
-            return latest_per_key(wanted, self.key, self.order)
+            return latest_per_key(snapshot.union(changes).join(keys, keys.columns, "semi"), self.key, self.order)
         if not change_numbers:
             return snapshot
         changed = changes.select(self.key)
-        rivals = snapshot.join(changed, self.key, "semi").unionByName(changes)
-        return snapshot.join(changed, self.key, "anti").unionByName(latest_per_key(rivals, self.key, self.order))
+        winners = latest_per_key(snapshot.join(changed, self.key, "semi").unionByName(changes), self.key, self.order)
+        return snapshot.join(changed, self.key, "anti").unionByName(winners).select(snapshot.columns)
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
+    def _parts(self, before: float) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the batches that came after it."""
-        end = float("inf") if before is None else before
-        snapshot = [number for number in self.snapshots.numbers() if number < end][-1:]
-        start = snapshot[0] if snapshot else -1
-        return snapshot, [number for number in self.changes.numbers() if start < number < end]
+        snapshot = self.snapshots.numbers(before)[-1:]
+        return snapshot, [number for number in self.changes.numbers(before) if number > max(snapshot, default=-1)]

@@ -41,14 +41,19 @@ def list_tables(spark: SparkSession, root: str) -> list[str]:
     return [path.rpartition("/")[2].removesuffix(SUFFIX) for path in paths]
 
 
+def require_distinct_folders(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse to write tables where they are read: Spark would empty each before it had read it."""
+    if files.qualified(spark, source) == files.qualified(spark, target):
+        raise ValueError(f"cannot write the tables of {source} into that folder itself")
+
+
 def publish(spark: SparkSession, staging: str, root: str, names: Sequence[str] | None = None) -> list[str]:
     """Copy the staged tables, or just `names`, under `root` and return their names.
 
     Each wholly replaces the table of its name and other tables are left alone. The staged tables are
     only read, so a run that was stopped is completed by running it again.
     """
-    if files.qualified(spark, staging) == files.qualified(spark, root):
-        raise ValueError(f"cannot publish {staging} onto itself")
+    require_distinct_folders(spark, staging, root)
     names = list_tables(spark, staging) if names is None else list(names)
 
     def copy(name: str) -> None:

@@ -7,6 +7,7 @@ the new rows alone come close to training on the whole history again.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,11 +78,10 @@ class OnlineModel:
         """Per version: the rows that it learned, and their mean log loss before and after it did."""
         return self._versions.read().drop("weights", "information")
 
-    def _state(self, before: float = float("inf")) -> _State:
-        last = [number for number in self._versions.numbers() if number < before][-1:]
-        if not last:
+    def _state(self, before: float = math.inf) -> _State:
+        row = self._versions.read_last(before).first()
+        if row is None:
             return self._initial
-        row = self._versions.read(last).first()
         return _State(row.n_learned, np.array(row.weights), np.reshape(row.information, (len(row.weights), -1)))
 
     def _apply(self, facts: DataFrame, batch: int) -> None:

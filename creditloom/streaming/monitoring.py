@@ -128,15 +128,15 @@ class DriftMonitor:
 class LiveMetrics:
     """Per week of application: how a score's predictions compare with the outcomes reported so far.
 
-    A batch stores only its change to the weekly counts: what the applications that it touches count now,
-    less what they counted before. So a correction replaces what it corrects.
+    A batch adds to the weekly counts what the applications that it touches count now, and takes away what
+    they counted before. So a correction replaces what it corrects.
     """
 
     def __init__(self, spark: SparkSession, path: str, score: str = MAIN_SCORE) -> None:
         self.spark, self.path, self.score = spark, path, score
         self._matcher = OutcomeMatcher(spark, f"{path}/facts", "double")
         schema = "week_start date, " + ", ".join(f"{cell} bigint" for cell in CONFUSION)
-        self._changes = BatchFolders(spark, f"{path}/changes", schema)
+        self._counts = BatchFolders(spark, f"{path}/counts", schema)
 
     def start(self, feed: DataFrame, outcomes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow both streams."""
@@ -145,8 +145,7 @@ class LiveMetrics:
 
     def read(self) -> DataFrame:
         """One row per week that has a scored application with an outcome."""
-        counts = self._changes.read().groupBy("week_start").agg(*(F.sum(cell).alias(cell) for cell in CONFUSION))
-        weeks = counts.withColumn("n_rows", F.expr(" + ".join(CONFUSION))).where("n_rows > 0")
+        weeks = self._counts.read_last().withColumn("n_rows", F.expr(" + ".join(CONFUSION))).where("n_rows > 0")
         return weeks.withColumns(class_metrics()).select("week_start", "n_rows", *CONFUSION, "accuracy", "f1_binary")
 
     def _count(self, facts: DataFrame, batch: int) -> None:
@@ -154,4 +153,5 @@ class LiveMetrics:
         sign, label = F.col("sign"), F.col("match.label")
         counts = confusion_counts(predicted_class(F.col("match.detail")), sign * label, sign * (1 - label))
         change = matches.dropna().groupBy(week_of("match.time").alias("week_start")).agg(*counts)
-        self._changes.add(change, batch)
+        both = change.union(self._counts.read_last(before=batch))
+        self._counts.add(both.groupBy("week_start").agg(*(F.sum(cell).alias(cell) for cell in CONFUSION)), batch)

@@ -29,6 +29,15 @@ def test_every_stream_starts_and_catches_up(spark, small_root, tmp_path, job):
     assert list(tmp_path.rglob("part-*.parquet")) and not spark.streams.active
 
 
+@pytest.mark.parametrize(
+    ("command", "folder"),
+    [("validate", "--staging"), ("refresh", "--staging"), ("merge-feed", "--output"), ("profile-feed", "--output")],
+)
+def test_upkeep_commands_write_to_their_folder(spark, small_root, tmp_path, command, folder):
+    main([command, "--data-root", small_root, folder, str(tmp_path)])
+    assert list(tmp_path.rglob("part-*.parquet"))
+
+
 def test_an_unknown_report_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["report", "no_such_report", "--data-root", "."])

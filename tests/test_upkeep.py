@@ -4,10 +4,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.catalog import FEED, OUTCOMES, TEST, TRAIN
+from creditloom.catalog import FEED, TEST, TRAIN
 from creditloom.jobs import daily
 from creditloom.jobs.daily import run_daily
-from creditloom.jobs.maintenance import ApplicationTable, next_training_rows, write_training_table
+from creditloom.jobs.maintenance import ApplicationTable, stage_next_training_table
 from creditloom.jobs.profiling import DailyProfile
 from creditloom.plans import sql
 from creditloom.sources.tables import list_tables, read_table
@@ -67,21 +67,22 @@ def test_a_restart_redoes_only_the_model_that_failed(spark, small_root, tmp_path
     assert len(calls) == 5 and len(list((tmp_path / "runs").iterdir())) == 2
 
 
-def test_merging_in_any_order_and_again_gives_the_same_table(spark, awkward_root, tmp_path):
+def test_merging_in_any_batches_and_again_gives_the_same_table(spark, awkward_root, tmp_path):
     feed, published = read_table(spark, awkward_root, FEED), read_table(spark, awkward_root, TEST)
-    for batch in (1, 2, 2, 3):
+    for day in ("2025-01-20", "2025-03-01", "2025-03-01", "2025-02-01", "2026-01-01"):
         table = ApplicationTable(spark, str(tmp_path), published)
-        table.merge(feed.where(F.col("message_id") % 3 == batch % 3), batch)
+        table.merge(feed, through=datetime.date.fromisoformat(day))
     expected = expected_rows(sql.statement("upsert_applications"), awkward_root)
     assert_same_rows(table.read().select(expected.column_names), expected)
     assert set(published.dtypes) <= set(table.read().dtypes)
 
 
 def test_the_next_training_table_has_the_schema_of_the_last(spark, awkward_root, tmp_path):
-    train, *others = (read_table(spark, awkward_root, name) for name in (TRAIN, TEST, FEED, OUTCOMES))
-    rows = next_training_rows(train, *others)
+    train = read_table(spark, awkward_root, TRAIN)
+    with pytest.raises(ValueError, match="itself"):
+        stage_next_training_table(spark, awkward_root, awkward_root)
     for _ in range(2):
-        write_training_table(rows, str(tmp_path), TRAIN)
+        rows = stage_next_training_table(spark, awkward_root, str(tmp_path))
     stored = read_table(spark, str(tmp_path), TRAIN)
     assert stored.dtypes == train.dtypes and stored.count() == rows.count()
     assert train.join(stored, "sk_id_curr", "anti").isEmpty()
