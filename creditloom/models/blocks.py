@@ -40,8 +40,7 @@ class Blocks:
         self, df: DataFrame, pack: Callable[[pa.RecordBatch], Iterable[Block]], many_passes: bool = True
     ) -> None:
         shared_folder(df.sparkSession)
-        packed = _map_batches(df, lambda batches: (block for batch in batches for block in pack(batch)))
-        self._blocks: RDD[Block] = packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._blocks = _pack_batches(df, pack).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if many_passes:
             self._blocks.checkpoint()
         self._replaced: list[RDD[Block]] = []
@@ -59,6 +58,10 @@ class Blocks:
         self._release_replaced()
         return sums
 
+    def gather(self, pick: Callable[[Block], Iterable]) -> list:
+        """One pass: all that `pick` finds in the blocks. The caller has to know that this is little."""
+        return self._blocks.flatMap(pick).collect()
+
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block. The next pass does the work, and then releases the old blocks."""
         self._replaced.append(self._blocks)
@@ -77,17 +80,11 @@ class Blocks:
             self._replaced.pop().unpersist()
 
 
-def total_of(df: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], Sums]) -> Sums:
-    """Like `Blocks.total`, for rows that are needed only once."""
-    return _add_up(_map_batches(df, lambda batches: [summarise(batches)]), summarise(iter(())))
-
-
-def _map_batches(df: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterable]) -> RDD:
-    """The objects that `convert` makes of the non-empty Arrow batches of each partition."""
-
+def _pack_batches(df: DataFrame, pack: Callable[[pa.RecordBatch], Iterable[Block]]) -> RDD[Block]:
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for result in convert(filter(len, batches)):
-            yield pa.record_batch({"pickled": [pickle.dumps(result, pickle.HIGHEST_PROTOCOL)]})
+        for batch in filter(len, batches):
+            for block in pack(batch):
+                yield pa.record_batch({"pickled": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
     return df.mapInArrow(serialise, "pickled binary").rdd.map(lambda row: pickle.loads(row.pickled))
 

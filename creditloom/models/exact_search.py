@@ -2,14 +2,15 @@
 
 Most columns have few enough values to give each its own histogram cell, so one pass finds their best cut.
 A column with more values gets quantile buckets instead, and the pass bounds the gain inside each bucket.
-Only the buckets whose bound reaches the best gain are then searched value by value, in Spark. The result
-is exact either way, and what is held in memory does not grow with the data.
+Only the buckets whose bound reaches the best gain are then searched value by value: in memory if they hold
+few rows, else in Spark. The result is exact either way, and memory does not grow with the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -18,20 +19,24 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditloom.models.binning import quantile_values
-from creditloom.models.blocks import Sums
+from creditloom.models.blocks import Block, Blocks, Sums
 from creditloom.models.objective import MIN_GAIN, Objective
 from creditloom.operators.cells import filled_cells
 from creditloom.operators.splits import TIE, best_candidates, numeric_cuts
 from creditloom.session import local_frame
 
+# Gives the node of a block's rows, counted from 0, their g + ih, and their summed loss.
+Weigh = Callable[[Block], tuple[np.ndarray | int, np.ndarray, float]]
+
 _RANGE_SCHEMA = "node int, position int, low double, high double, g0 double, h0 double, g_all double, h_all double"
 
 
 class GridLimits(NamedTuple):
-    """The cells that all columns together may use for single values, and the buckets of each other column."""
+    """The single-value cells of all columns, the buckets of each other column, and the rows searched in memory."""
 
     exact_cells: int = 2**18
     buckets: int = 1024
+    rows_in_memory: int = 1_000_000
 
 
 class Cut(NamedTuple):
@@ -66,6 +71,7 @@ class Grid:
 
     edges: Sequence[np.ndarray]
     bucketed: Sequence[int]
+    limits: GridLimits
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], limits: GridLimits) -> Grid:
@@ -86,95 +92,138 @@ class Grid:
             cells = filled_cells(df, [columns[position] for position in bucketed])
             for place, quantiles in quantile_values(cells, limits.buckets).items():
                 edges[bucketed[place]] = np.union1d(quantiles, np.nextafter(quantiles[:-1], np.inf))
-        return cls(edges, bucketed)
+        return cls(edges, bucketed, limits)
 
-    def cells(self, numbers: np.ndarray) -> np.ndarray:
-        """A matrix with a row per application as cell numbers, with a row per column."""
+    def block(self, numbers: np.ndarray) -> Block:
+        """Applications as `cells`, with a row per column; bucketed columns keep their `values` as well."""
         cells = np.empty(numbers.shape[::-1], np.min_scalar_type(max(map(len, self.edges))))
         for position, edges in enumerate(self.edges):
             cells[position] = np.searchsorted(edges, numbers[:, position], side="right") - 1
-        return cells
+        return {"cells": cells, "values": numbers.T[list(self.bucketed)]}
+
+    def is_bucket(self, position: int) -> np.ndarray:
+        """Which cells of a column may hold several values."""
+        edges = self.edges[position]
+        has_room = np.append(edges[1:] > np.nextafter(edges[:-1], np.inf), False)
+        return has_room & (position in self.bucketed)
+
+
+class Level:
+    """The histograms of some nodes, from one pass over the blocks of a grid, and their best cuts."""
 
-    def histograms(self, n_nodes: int) -> Histograms:
-        """Empty histograms over this grid."""
-        return Histograms([len(edges) for edges in self.edges], self.bucketed, n_nodes)
+    def __init__(self, grid: Grid, blocks: Blocks, n_nodes: int, weigh: Weigh, objective: Objective) -> None:
+        self.grid, self.blocks, self.weigh, self.objective = grid, blocks, weigh, objective
+        sizes = [len(edges) for edges in grid.edges]
+        (n_rows, loss), sums, *extras = blocks.total(partial(_summarise, sizes, grid.bucketed, n_nodes, weigh))
+        self.mean_loss = loss / max(n_rows, 1)
+        # By column, then by node and cell. An extra has the sum of the positive g, and as imaginary part the rows.
+        self._sums = np.split(sums, np.cumsum(sizes)[:-1], axis=1)
+        self._extras = dict(zip(grid.bucketed, extras, strict=True))
+        self.totals: np.ndarray = self._sums[0].sum(axis=1)
 
-    def best_cuts(self, sums: Sums, objective: Objective, rows: Callable[[], DataFrame]) -> list[Cut | None]:
-        """The best cut of each node, from the `sums` of its histograms. A cut sends lower values left.
+    def best_cuts(self, rows: Callable[[], DataFrame]) -> list[Cut | None]:
+        """The best cut of each node; it sends lower values left.
 
-        `rows` is only called if a bucket has to be searched. It gives the rows that were summed, with the
-        columns `node` (counted from 0), `g`, `h` and the array `numbers`.
+        `rows` is only called if many rows have to be searched. It gives the rows of the blocks, with the
+        columns `node`, `g`, `h` and the array `numbers`.
         """
-        candidates, ranges = [], []
-        for node, (cells, *rises) in enumerate(zip(*sums, strict=True)):
-            columns = np.split(cells, np.cumsum([len(edges) for edges in self.edges])[:-1])
-            total = columns[0].sum()
-            cuts = [self._best_edge(position, column, total, objective) for position, column in enumerate(columns)]
-            needed = max(MIN_GAIN, *(cut.gain for cut in cuts)) * (1 - TIE)
-            candidates.append([cut for cut in cuts if cut.position not in self.bucketed])
-            for position, rise in zip(self.bucketed, rises, strict=True):
-                found = self._promising_range(position, columns[position], rise, total, objective, needed)
-                ranges += [(node, position, *found, total.real, total.imag)] if found else []
-        if ranges:
-            for row in _search_ranges(rows(), ranges, objective).collect():
-                candidates[row.node].append(Cut.of(row))
+        candidates: list[list[Cut]] = [[] for _ in self.totals]
+        for position, (edges, sums) in enumerate(zip(self.grid.edges, self._sums, strict=True)):
+            is_value = ~self.grid.is_bucket(position)
+            for node, cuts in enumerate(candidates):
+                [occupied] = np.nonzero(sums[node])
+                left, usable = _before(sums[node, occupied]), is_value[occupied]
+                cuts += self._best_of(node, position, edges[occupied[usable]], left[usable])
+
+        needed = np.array([max([MIN_GAIN, *(cut.gain for cut in cuts)]) for cuts in candidates]) * (1 - TIE)
+        promising = {position: self._bounds(position) >= needed[:, None] for position in self.grid.bucketed}
+        n_rows = sum(self._extras[position].imag[is_open].sum() for position, is_open in promising.items())
+        if n_rows:
+            is_few = n_rows <= self.grid.limits.rows_in_memory
+            for node, cut in self._search_here(promising) if is_few else self._search_in_spark(promising, rows()):
+                candidates[node].append(cut)
         return list(map(winner, candidates))
 
-    def _best_edge(self, position: int, column: np.ndarray, total: complex, objective: Objective) -> Cut:
-        """The best cut at the start of a cell that holds rows."""
-        [occupied] = np.nonzero(column)
-        if not len(occupied):
-            return Cut(position, 0.0, 0.0, 0j)
-        left = column[occupied].cumsum() - column[occupied]
-        gain = objective.gain(left, total)
+    def _best_of(self, node: int, position: int, values: np.ndarray, left: np.ndarray) -> list[Cut]:
+        """The best of the cuts at ascending `values`, if there are any."""
+        if not len(values):
+            return []
+        gain = self.objective.gain(left, self.totals[node])
         best = np.argmax(gain >= gain.max() - TIE * abs(gain.max()))
-        return Cut(position, float(self.edges[position][occupied[best]]), float(gain[best]), left[best])
+        return [Cut(position, float(values[best]), float(gain[best]), left[best])]
 
-    def _promising_range(
-        self, position: int, column: np.ndarray, rise: np.ndarray, total: complex, objective: Objective, needed: float
-    ) -> tuple[float, float, float, float] | None:
-        """The ends of the buckets that may hold a gain of `needed`, and the g and h to their left.
+    def _bounds(self, position: int) -> np.ndarray:
+        """For each node and bucket, a gain that no cut inside exceeds; 0 for other cells and empty ones.
 
         The gain is convex in the sums on the left, so in a bucket it peaks at a corner of their range.
         """
-        left, edges = column.cumsum() - column, self.edges[position]
-        is_bucket = np.append(edges[1:] > np.nextafter(edges[:-1], np.inf), False)
-        corners = [left + is_bucket * (g + 1j * h) for g in (rise, column.real - rise) for h in (0, column.imag)]
-        bound = np.max([objective.raw_gain(corner, total) for corner in corners], axis=0)
-        [promising] = np.nonzero((bound >= needed) & (column != 0))
-        if not len(promising):
-            return None
-        start, end = promising[0], min(promising[-1] + 1, len(edges) - 1)
-        return edges[start], edges[end], left[start].real, left[start].imag
-
-
-class Histograms:
-    """What a task sums for each node: g + ih in every cell, and in buckets also the positive g alone."""
-
-    def __init__(self, sizes: Sequence[int], bucketed: Sequence[int], n_nodes: int) -> None:
-        self.sizes, self.bucketed, self.n_nodes = sizes, bucketed, n_nodes
-
-    def total(self, parts: Iterable[tuple[np.ndarray, np.ndarray | int, np.ndarray]]) -> Sums:
-        """The sums over batches of rows, each given as its cell numbers, its nodes and its g + ih."""
-        width = sum(self.sizes)
-        sums = np.zeros(self.n_nodes * width, complex)
-        rises = [np.zeros((self.n_nodes, self.sizes[position])) for position in self.bucketed]
-        for cells, node, derivatives in parts:
-            node = np.asarray(node, np.intp)
-            for start, column in zip(accumulate(self.sizes, initial=0), cells, strict=False):
-                np.add.at(sums[start:], node * width + column, derivatives)
-            for rise, position in zip(rises, self.bucketed, strict=True):
-                np.add.at(rise.reshape(-1), node * rise.shape[1] + cells[position], np.maximum(derivatives.real, 0))
-        return [sums.reshape(self.n_nodes, width), *rises]
-
-
-def _search_ranges(rows: DataFrame, ranges: Sequence[tuple], objective: Objective) -> DataFrame:
-    """The best cut of each node within `ranges`, which hold their ends and the sums to their left."""
-    by = ["node", "position"]
-    bounds = F.broadcast(local_frame(rows.sparkSession, ranges, _RANGE_SCHEMA))
-    cells = rows.join(bounds, "node").withColumn("value", F.expr("numbers[position]"))
-    cuts = numeric_cuts(cells.where("value BETWEEN low AND high"), by, {"g": F.sum("g"), "h": F.sum("h")})
-    sums = cuts.join(bounds, by).selectExpr(
-        *by, "value", "g0 + g_before AS g_before", "h0 + h_before AS h_before", "g_all AS g_total", "h_all AS h_total"
-    )
-    return best_candidates(sums.select("*", objective.gain_column()), "node", ["position", "value"])
+        sums, extra = self._sums[position], self._extras[position]
+        corners = [_before(sums) + g + 1j * h for g in (extra.real, sums.real - extra.real) for h in (0, sums.imag)]
+        bounds = np.max([self.objective.raw_gain(corner, self.totals[:, None]) for corner in corners], axis=0)
+        return bounds * (self.grid.is_bucket(position) & (extra.imag > 0))
+
+    def _search_here(self, promising: dict[int, np.ndarray]) -> Iterator[tuple[int, Cut]]:
+        pieces = self.blocks.gather(partial(_rows_in_buckets, promising, self.weigh))
+        for position in {position for position, _ in pieces}:
+            own = (arrays for found_at, arrays in pieces if found_at == position)
+            nodes, values, derivatives = map(np.concatenate, zip(*own, strict=True))
+            for node in np.unique(nodes):
+                distinct, place = np.unique(values[nodes == node], return_inverse=True)
+                sums = np.zeros(len(distinct), complex)
+                np.add.at(sums, place, derivatives[nodes == node])
+                # To the left of a value lie the fetched values below it, and the earlier cells that were not fetched.
+                cell = np.searchsorted(self.grid.edges[position], distinct, side="right") - 1
+                left = _before(sums) + _before(self._sums[position][node] * ~promising[position][node])[cell]
+                yield from ((node, cut) for cut in self._best_of(node, position, distinct, left))
+
+    def _search_in_spark(self, promising: dict[int, np.ndarray], rows: DataFrame) -> Iterator[tuple[int, Cut]]:
+        """Each node's stretch of a column from its first promising bucket to its last is ordered by value."""
+        ranges = []
+        for position, is_open in promising.items():
+            edges, left = self.grid.edges[position], _before(self._sums[position])
+            for node in np.flatnonzero(is_open.any(axis=1)):
+                first, last = np.flatnonzero(is_open[node])[[0, -1]]
+                start, total = left[node, first], self.totals[node]
+                ranges.append(
+                    (node, position, edges[first], edges[last + 1], start.real, start.imag, total.real, total.imag)
+                )
+
+        by = ["node", "position"]
+        bounds = F.broadcast(local_frame(rows.sparkSession, ranges, _RANGE_SCHEMA))
+        cells = rows.join(bounds, "node").withColumn("value", F.expr("numbers[position]"))
+        cuts = numeric_cuts(cells.where("value BETWEEN low AND high"), by, {"g": F.sum("g"), "h": F.sum("h")})
+        sides = ["g0 + g_before AS g_before", "h0 + h_before AS h_before", "g_all AS g_total", "h_all AS h_total"]
+        gains = cuts.join(bounds, by).selectExpr(*by, "value", *sides).select("*", self.objective.gain_column())
+        return ((row.node, Cut.of(row)) for row in best_candidates(gains, "node", ["position", "value"]).collect())
+
+
+def _before(sums: np.ndarray) -> np.ndarray:
+    """The sum of the earlier elements, along the last axis."""
+    return sums.cumsum(axis=-1) - sums
+
+
+def _summarise(
+    sizes: Sequence[int], bucketed: Sequence[int], n_nodes: int, weigh: Weigh, blocks: Iterator[Block]
+) -> Sums:
+    totals, width = np.zeros(2), sum(sizes)
+    sums = np.zeros(n_nodes * width, complex)
+    extras = [np.zeros((n_nodes, sizes[position]), complex) for position in bucketed]
+    for block in blocks:
+        node, derivatives, loss = weigh(block)
+        node = np.asarray(node, np.intp)
+        totals += len(derivatives), loss
+        for start, cells in zip(accumulate(sizes, initial=0), block["cells"], strict=False):
+            np.add.at(sums[start:], node * width + cells, derivatives)
+        for extra, position in zip(extras, bucketed, strict=True):
+            cells = node * sizes[position] + block["cells"][position]
+            np.add.at(extra.reshape(-1), cells, np.maximum(derivatives.real, 0) + 1j)
+    return [totals, sums.reshape(n_nodes, width), *extras]
+
+
+def _rows_in_buckets(promising: dict[int, np.ndarray], weigh: Weigh, block: Block) -> Iterator[tuple]:
+    node, derivatives, _ = weigh(block)
+    node = np.broadcast_to(node, len(derivatives))
+    for (position, is_open), values in zip(promising.items(), block["values"], strict=True):
+        is_wanted = is_open[node, block["cells"][position]]
+        if is_wanted.any():
+            yield position, (node[is_wanted], values[is_wanted], derivatives[is_wanted])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from creditloom.functions.arrays import as_matrix
 from creditloom.functions.cleaning import array_of, filled_category, filled_number, number_literal, quoted, text_literal
 from creditloom.functions.constants import constant_array
-from creditloom.models.blocks import Sums, total_of
-from creditloom.models.exact_search import Cut, Grid, GridLimits, winner
+from creditloom.models.blocks import Block, Blocks
+from creditloom.models.exact_search import Cut, Grid, GridLimits, Level, winner
 from creditloom.models.objective import Objective
 from creditloom.operators.roles import Roles
 from creditloom.operators.splits import best_candidates
@@ -107,14 +107,14 @@ def _best_cuts(
 
 
 def _best_numbers(routed: DataFrame, n_nodes: int, grid: Grid, objective: Objective) -> dict[int, Cut]:
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Sums:
-        return grid.histograms(n_nodes).total(
-            (grid.cells(as_matrix(b["numbers"])), b["node"].to_numpy(), b["g"].to_numpy() + 1j * b["h"].to_numpy())
-            for b in batches
-        )
+    def pack(batch: pa.RecordBatch) -> list[Block]:
+        derivatives = batch["g"].to_numpy() + 1j * batch["h"].to_numpy()
+        return [grid.block(as_matrix(batch["numbers"])) | {"node": batch["node"].to_numpy(), "sums": derivatives}]
 
     rows = routed.drop("texts")
-    cuts = grid.best_cuts(total_of(rows, summarise), objective, lambda: rows)
+    with Blocks(rows, pack, many_passes=False) as blocks:
+        level = Level(grid, blocks, n_nodes, lambda block: (block["node"], block["sums"], 0.0), objective)
+        cuts = level.best_cuts(lambda: rows)
     return {node: cut for node, cut in enumerate(cuts) if cut}
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.arrays import as_matrix
 from creditloom.functions.cleaning import array_of, filled_number, number_literal, quoted
-from creditloom.models.blocks import Block, Blocks, Sums
-from creditloom.models.exact_search import Grid, GridLimits, Histograms
+from creditloom.models.blocks import Block, Blocks
+from creditloom.models.exact_search import Grid, GridLimits, Level
 from creditloom.models.objective import Objective, derivatives, log_losses
 from creditloom.operators.roles import Roles
 from creditloom.session import local_frame, spread
@@ -52,15 +52,13 @@ def boost_stumps(
     with Blocks(rows, partial(_pack, grid)) as blocks:
         while True:
             tests = [_test_in_block(grid, stump) for stump in stumps]
-            (n_rows, loss), *sums = blocks.total(partial(_summarise, grid.histograms(1), tests))
-            losses.append(loss / max(n_rows, 1))
-            if len(stumps) == rounds:
-                break
-            [cut] = grid.best_cuts(sums, objective, partial(_with_derivatives, rows, stumps))
+            level = Level(grid, blocks, 1, partial(_weigh, tests), objective)
+            losses.append(level.mean_loss)
+            cut = level.best_cuts(partial(_with_derivatives, rows, stumps))[0] if len(stumps) < rounds else None
             if cut is None:
                 break
-            total = sums[0][0, : len(grid.edges[0])].sum()
-            stumps.append(Stump(cut.position, cut.value, objective.step(cut.left), objective.step(total - cut.left)))
+            right = level.totals[0] - cut.left
+            stumps.append(Stump(cut.position, cut.value, objective.step(cut.left), objective.step(right)))
     scorecard = [
         (round_no, roles.numeric[stump.position], stump.value, stump.left, stump.right, losses[round_no])
         for round_no, stump in enumerate(stumps, start=1)
@@ -69,9 +67,7 @@ def boost_stumps(
 
 
 def _pack(grid: Grid, batch: pa.RecordBatch) -> Iterator[Block]:
-    """Cell numbers decide a cut, except in bucketed columns, which therefore keep their values too."""
-    numbers = as_matrix(batch["numbers"])
-    yield {"cells": grid.cells(numbers), "values": numbers.T[list(grid.bucketed)], "label": batch["label"].to_numpy()}
+    yield grid.block(as_matrix(batch["numbers"])) | {"label": batch["label"].to_numpy()}
 
 
 def _test_in_block(grid: Grid, stump: Stump) -> tuple[str, int, float, float, float]:
@@ -82,18 +78,12 @@ def _test_in_block(grid: Grid, stump: Stump) -> tuple[str, int, float, float, fl
     return "cells", stump.position, first_cell_right, stump.left, stump.right
 
 
-def _summarise(histograms: Histograms, tests: Sequence[tuple], blocks: Iterator[Block]) -> Sums:
-    """The rows and their loss, followed by the histograms. Margins are cheaper to recompute than to store."""
-    totals = np.zeros(2)
-
-    def part(block: Block) -> tuple[np.ndarray, int, np.ndarray]:
-        margin = np.zeros(len(block["label"]))
-        for matrix, row, bound, left, right in tests:
-            margin += np.where(block[matrix][row] < bound, left, right)
-        totals[:] += len(margin), log_losses(margin, block["label"]).sum()
-        return block["cells"], 0, derivatives(margin, block["label"])
-
-    return [totals, *histograms.total(map(part, blocks))]
+def _weigh(tests: Sequence[tuple], block: Block) -> tuple[int, np.ndarray, float]:
+    """All rows are in one node. Their margins are cheaper to recompute than to store."""
+    margin = np.zeros(len(block["label"]))
+    for matrix, row, bound, left, right in tests:
+        margin += np.where(block[matrix][row] < bound, left, right)
+    return 0, derivatives(margin, block["label"]), log_losses(margin, block["label"]).sum()
 
 
 def _with_derivatives(rows: DataFrame, stumps: Sequence[Stump]) -> DataFrame:
