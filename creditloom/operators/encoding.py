@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +66,15 @@ class Encoding:
         indexes = F.array(*map(self.index, self.vocabularies)).cast("array<double>")
         return F.concat(indexes, F.expr(array_of(map(read_number, self.numeric), "DOUBLE"))).alias(INPUTS)
 
+    def dense(self, read_number: Callable[[str], str] = filled_number) -> Column:
+        """A row's feature vector as an array of doubles."""
+        blocks = []
+        for name, size in zip(self.vocabularies, self.sizes, strict=True):
+            # A window onto a single 1 between zeros; for an unseen value it ends just before the 1.
+            ruler = constant_array([0] * size + [1] + [0] * size, "double")
+            blocks.append(F.slice(ruler, size + 1 - self.index(name).cast("int"), size))
+        return F.concat(*blocks, F.expr(array_of(map(read_number, self.numeric), "DOUBLE"))).alias(FEATURES)
+
     def with_vectors(self, df: DataFrame) -> DataFrame:
         """Replace the column `inputs` by the sparse MLlib vector `features`."""
         kept = [quoted(name) for name in df.columns if name != INPUTS]
@@ -177,12 +186,6 @@ def indicator_positions(indexed: DataFrame, key: str) -> DataFrame:
     return sparse.withColumn("n_unseen", len(fields) - F.size("hot_positions"))
 
 
-def dense_features(df: DataFrame, encoding: Encoding, keep: Sequence[Column | str]) -> DataFrame:
-    """Each row's feature vector as an array of doubles, beside the columns to `keep`."""
-    vectors = encoding.with_vectors(df.select(*keep, encoding.inputs()))
-    return vectors.withColumn(FEATURES, vector_to_array(FEATURES))
-
-
 def _nominal(size: int) -> dict:
     """The MLlib metadata of an index into `size` categories and the one for unseen values."""
     return {"ml_attr": {"type": "nominal", "num_vals": size + 1}}

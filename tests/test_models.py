@@ -42,6 +42,15 @@ def test_a_model_job_works_on_the_sample_of_awkward_rows(spark, awkward_root):
     assert (row.model, row.n_train, row.n_holdout, row.tp + row.fn) == ("logistic", 78, 20, row.n_positive)
 
 
+@pytest.mark.parametrize("columns", [["shop"], ["debt"], ["constant"]])
+def test_all_learners_cope_with_a_single_feature(spark, few_rounds, columns):
+    df = to_spark(spark, applicants(200)[["sk_id_curr", "target", *columns]])
+    roles = Roles.of(df.schema)
+    assert score_with_each(
+        fit_models(df, roles), df, roles, []
+    ).where("probability BETWEEN 0.05 AND 0.95").count() > 500
+
+
 def test_a_forest_keeps_splits_whose_leaves_share_a_majority(spark):
     df = spark.range(4000, numPartitions=4).selectExpr(
         "id AS sk_id_curr", "id % 2 AS x", "int(id % 100 IN (0, 1, 3, 5, 7, 9)) AS target"
