@@ -1,4 +1,4 @@
-"""What all models have in common: scoring rows, with one model or several, and being judged."""
+"""What all models have in common: scoring rows, with one model or several, and being evaluated."""
 
 from __future__ import annotations
 

@@ -21,7 +21,7 @@ from creditloom.models.objective import log_losses, probability
 from creditloom.models.training_set import TrainingSet
 from creditloom.operators.encoding import INPUTS
 
-# Probabilities are kept this far from 0 and 1 when a fold is judged, so one sure mistake is not infinite.
+# Probabilities are kept this far from 0 and 1 when a fold is evaluated, so one sure mistake is not infinite.
 PROBABILITY_FLOOR = 1e-15
 
 

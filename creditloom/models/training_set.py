@@ -17,7 +17,7 @@ from creditloom.session import cached, spread
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """`rows` has the columns `label` and `inputs`, and any that were kept. The id is never an input."""
+    """`rows` has the columns `key`, `label` and `inputs`, and any that were kept. The id is never an input."""
 
     rows: DataFrame
     encoding: Encoding
@@ -26,6 +26,10 @@ class TrainingSet:
         """A part of the rows, under the same encoding."""
         return replace(self, rows=self.rows.where(condition))
 
+    def spread(self, rows_per_task: int) -> TrainingSet:
+        """The same rows over more tasks, if there are idle cores; for a learner that does much work per row."""
+        return replace(self, rows=spread(self.rows, "key", rows_per_task))
+
     def non_empty(self) -> TrainingSet:
         """This set, after checking that it has a row."""
         if self.rows.isEmpty():
@@ -44,7 +48,8 @@ def encode(
     label = F.col(quoted(roles.label)).cast("double").alias("label")
     labelled = df.where(label.isNotNull())
     encoding = encoding or fit_encoding(labelled, roles)
-    return TrainingSet(spread(labelled, roles.key).select(label, encoding.inputs(finite_or_zero), *keep), encoding)
+    key = F.col(quoted(roles.key)).alias("key")
+    return TrainingSet(spread(labelled, roles.key).select(key, label, encoding.inputs(finite_or_zero), *keep), encoding)
 
 
 @contextmanager

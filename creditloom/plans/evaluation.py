@@ -73,12 +73,12 @@ def calibration_table(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def backtest_stored_trees(spark: SparkSession, data_root: str) -> DataFrame:
-    """Both stored ensembles, judged on the new applications whose outcome has come in since."""
+    """Both stored ensembles, evaluated on the new applications whose outcome has come in since."""
     table, roles = unlabelled(spark, data_root)
     models = {name: stored_trees(spark, data_root, name) for name in ("boosted", "forest")}
     # Scoring comes first, so that the join shuffles a few columns and not whole applications.
     scored = score_with_each(models, table, roles, [roles.key])
     outcomes = final_outcomes(read_table(spark, data_root, OUTCOMES)).withColumnRenamed(LABEL, "label")
-    judged = classification_report(scored.join(outcomes, ID), ["model"])
-    report = for_every(judged, "model", list(models), ["n_rows", *CONFUSION])
+    evaluated = classification_report(scored.join(outcomes, ID), ["model"])
+    report = for_every(evaluated, "model", list(models), ["n_rows", *CONFUSION])
     return report.select(F.col("model").alias("model_name"), "n_rows", *CONFUSION, "accuracy", "f1_binary", "brier")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +24,9 @@ V = TypeVar("V")
 # Below this many rows, starting another task costs more than it saves.
 MIN_ROWS_PER_TASK = 20_000
 
+_cache_users: Counter[int] = Counter()
+_cache_lock = threading.Lock()
+
 
 class TooLargeError(ValueError):
     """Something that has to fit in the memory of one process is beyond its limit."""
@@ -83,12 +88,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Hold `df` for repeated passes, and release it afterwards, also after a failure."""
-    df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Hold `df` for repeated passes, and release it afterwards, also after a failure.
+
+    Spark keeps one cache for equal queries. Jobs that run side by side share it, and the last one releases it.
+    """
+    query = df.semanticHash()
+    with _cache_lock:
+        _cache_users[query] += 1
+        df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield df
     finally:
-        df.unpersist()
+        with _cache_lock:
+            _cache_users[query] -= 1
+            if not _cache_users[query]:
+                del _cache_users[query]
+                df.unpersist()
 
 
 def spread(df: DataFrame, key: str, rows_per_task: int = MIN_ROWS_PER_TASK) -> DataFrame:

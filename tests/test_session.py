@@ -35,6 +35,14 @@ def test_the_cache_is_released_after_a_failure(spark):
     assert not numbers.is_cached
 
 
+def test_jobs_with_the_same_query_share_its_cache_to_the_end(spark):
+    with cached(spark.range(5)) as first:
+        with cached(spark.range(5)) as second:
+            assert second.count() == 5
+        assert first.storageLevel.useMemory
+    assert not first.storageLevel.useMemory
+
+
 def test_only_tables_in_too_few_pieces_are_spread(spark):
     wide = spark.range(100, numPartitions=9)
     assert spread(wide, "id") is wide
