@@ -57,9 +57,14 @@ class Binning:
         """The number of codes that training rows can have in each column."""
         return [*self.encoding.sizes, *(len(cuts) + 1 for cuts in self.cuts)]
 
+    @property
+    def code_type(self) -> np.dtype:
+        """The smallest type that holds every code, that of an unseen category included."""
+        return np.min_scalar_type(max(self.sizes, default=0))
+
     def codes(self, inputs: np.ndarray) -> np.ndarray:
         """A matrix of inputs, one row per application, as a matrix of codes of the same shape."""
-        codes = np.empty(inputs.shape, np.min_scalar_type(max(self.sizes, default=0)))
+        codes = np.empty(inputs.shape, self.code_type)
         codes[:, : self.n_categorical] = inputs[:, : self.n_categorical]
         for slot, cuts in enumerate(self.cuts, start=self.n_categorical):
             codes[:, slot] = np.searchsorted(cuts, inputs[:, slot], side="right")

@@ -20,6 +20,7 @@ from creditloom.operators.encoding import Encoding
 from creditloom.operators.roles import Roles
 from creditloom.session import local_frame
 
+# The rows in a ring of `permutation_importance`, on average.
 MIN_RING, MAX_RING = 100, 100_000
 
 

@@ -24,7 +24,9 @@ def check_lines(lines: DataFrame, types: Mapping[str, str], key: str = ID, label
     'too_many_fields', 'bad_id', 'bad_target' and 'bad_value'.
     """
     header = {name.lower(): name for name in types}
-    key, label = header.get(key.lower()), header.get(label.lower())
+    if key.lower() not in header:
+        raise ValueError(f"the header has no column {key!r}")
+    label = header.get(label.lower())
     strict = [name for name, data_type in types.items() if data_type != "string"]
     texts = array_of(map(quoted, strict), "STRING")
 
@@ -36,9 +38,10 @@ def check_lines(lines: DataFrame, types: Mapping[str, str], key: str = ID, label
         f"coalesce({quoted(label)} IN ('0', '1'), false) AS _has_label" if label else "true AS _has_label",
         f"size(filter({texts}, text -> {is_present('text')})) AS _present",
     )
+    # A value that does not fit became null, so fewer values are left than were present.
     converted = array_of((f"{quoted(name)} IS NOT NULL" for name in strict), "BOOLEAN")
     reason = f"""CASE WHEN _too_long THEN 'too_many_fields'
-                      WHEN {quoted(key) if key else "NULL"} IS NULL THEN 'bad_id'
+                      WHEN {quoted(header[key.lower()])} IS NULL THEN 'bad_id'
                       WHEN NOT _has_label THEN 'bad_target'
                       WHEN size(array_remove({converted}, false)) < _present THEN 'bad_value' END"""
     return typed.withColumn(REASON, F.expr(reason)).drop("_too_long", "_has_label", "_present")

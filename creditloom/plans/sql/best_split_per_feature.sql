@@ -1,7 +1,11 @@
 WITH $train_cells,
-levels AS (SELECT column_name, filled, count(*) AS n, sum(label) AS bad FROM cells WHERE is_feature AND data_type <> 'string' GROUP BY ALL),
+levels AS (
+    SELECT column_name, filled, count(*) AS n, sum(label) AS bad
+    FROM cells WHERE is_feature AND data_type <> 'string' GROUP BY ALL
+),
 cuts AS (
-    SELECT column_name, filled AS split_value, (sum(n) OVER below)::BIGINT AS n_left, (sum(n) OVER rest)::BIGINT AS n_right,
+    SELECT column_name, filled AS split_value, (sum(n) OVER below)::BIGINT AS n_left,
+           (sum(n) OVER rest)::BIGINT AS n_right,
            sum(bad) OVER below / n_left AS l, sum(bad) OVER rest / n_right AS r
     FROM levels
     WINDOW below AS (PARTITION BY column_name ORDER BY filled ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),

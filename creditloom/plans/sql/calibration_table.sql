@@ -1,9 +1,12 @@
 WITH $train_cells,
-scored AS (
-    SELECT id, label, 1 / (1 + exp(-$intercept
-           - coalesce(sum(weight * IF(data_type = 'string', (c.category = w.category)::INT, filled)), 0))) AS probability
+margins AS (
+    SELECT id, label,
+           $intercept
+           + coalesce(sum(weight * IF(data_type = 'string', (c.category = w.category)::INT, filled)), 0) AS margin
     FROM cells c LEFT JOIN model_weights w USING (column_name) WHERE is_feature GROUP BY id, label
-)
-SELECT band::INT AS band, count(id) AS n_rows, count(*) FILTER (label = 1) AS n_default, avg(probability) AS mean_probability,
+),
+scored AS (SELECT id, label, 1 / (1 + exp(-margin)) AS probability FROM margins)
+SELECT band::INT AS band, count(id) AS n_rows, count(*) FILTER (label = 1) AS n_default,
+       avg(probability) AS mean_probability,
        avg(label) AS default_rate, avg(pow(probability - label, 2)) AS brier
 FROM range(10) AS bands(band) LEFT JOIN scored ON band = least(floor(10 * probability), 9) GROUP BY band

@@ -1,6 +1,7 @@
 -- Fifty equal bins for each numeric column that has a value, and the rows in them.
 spans AS (
-    SELECT column_name, IF(min(finite) = max(finite), 0.5, 0) AS pad, min(finite) - pad AS low, max(finite) + pad AS high
+    SELECT column_name, IF(min(finite) = max(finite), 0.5, 0) AS pad, min(finite) - pad AS low,
+           max(finite) + pad AS high
     FROM cells WHERE data_type IN ('bigint', 'double') AND finite IS NOT NULL GROUP BY column_name
 ),
 edges AS (
@@ -11,6 +12,7 @@ edges AS (
 bins AS (
     SELECT e.*, count(c.id) AS n_rows, count(*) FILTER (c.label = 1) AS n_default
     FROM edges e
-    LEFT JOIN cells c ON c.column_name = e.column_name AND c.finite >= lower_edge AND (c.finite < upper_edge OR bin_no = 49)
+    LEFT JOIN cells c ON c.column_name = e.column_name AND c.finite >= lower_edge
+        AND (c.finite < upper_edge OR bin_no = 49)
     GROUP BY ALL
 )

@@ -1,6 +1,7 @@
 -- Every field of every non-empty CSV line, null where it is missing, and which types its text fits.
 headers AS (
-    SELECT file_name, table_name, unnest(names) AS column_name, generate_subscripts(names, 1) AS ordinal, len(names) AS width
+    SELECT file_name, table_name, unnest(names) AS column_name, generate_subscripts(names, 1) AS ordinal,
+           len(names) AS width
     FROM (SELECT *, string_split(header_line, ',') AS names FROM csv_files)
 ),
 split_lines AS (
@@ -14,8 +15,9 @@ raw_fields AS (
 ),
 fields AS MATERIALIZED (
     SELECT *,
-           CASE WHEN raw NOT IN ('', 'NA', 'N/A', 'n/a', '#N/A', '#N/A N/A', '#NA', '<NA>', 'NULL', 'null', 'NaN', 'nan',
-                                 '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN raw END AS text,
+           CASE WHEN raw NOT IN ('', 'NA', 'N/A', 'n/a', '#N/A', '#N/A N/A', '#NA', '<NA>', 'NULL', 'null',
+                                 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')
+                THEN raw END AS text,
            regexp_full_match(text, '[+-]?[0-9]+') AND try_cast(text AS BIGINT) IS NOT NULL AS is_whole,
            regexp_full_match(text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS is_decimal,
            lower(text) IN ('true', 'false') AS is_truth
@@ -23,6 +25,7 @@ fields AS MATERIALIZED (
 ),
 declared AS (
     SELECT fields.*, text IS NOT NULL
-           AND CASE type WHEN 'BIGINT' THEN is_whole WHEN 'DOUBLE' THEN is_decimal WHEN 'BOOLEAN' THEN is_truth ELSE true END AS fits
+           AND CASE type WHEN 'BIGINT' THEN is_whole WHEN 'DOUBLE' THEN is_decimal WHEN 'BOOLEAN' THEN is_truth
+               ELSE true END AS fits
     FROM fields LEFT JOIN pragma_table_info('application_train') ON name = column_name
 )

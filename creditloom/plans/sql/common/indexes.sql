@@ -1,6 +1,7 @@
 -- The index of each category of each new application, under the vocabulary of all past ones.
 vocabulary AS (
-    SELECT column_name, category, row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category) - 1 AS index
+    SELECT column_name, category,
+           row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category) - 1 AS index
     FROM cells WHERE data_type = 'string' GROUP BY column_name, category
 ),
 blocks AS (

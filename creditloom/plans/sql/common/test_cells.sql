@@ -5,7 +5,8 @@ test_texts AS (
 ),
 test_cells AS MATERIALIZED (
     SELECT id, column_name, type = 'VARCHAR' AS is_text,
-           CASE type WHEN 'VARCHAR' THEN NULL WHEN 'BOOLEAN' THEN (text = 'true')::DOUBLE ELSE text::DOUBLE END AS number,
+           CASE type WHEN 'VARCHAR' THEN NULL WHEN 'BOOLEAN' THEN (text = 'true')::DOUBLE
+               ELSE text::DOUBLE END AS number,
            CASE WHEN isfinite(number) THEN number END AS finite,
            CASE WHEN number IS NULL OR isnan(number) THEN 0 ELSE number END AS filled,
            CASE WHEN is_text THEN coalesce(nullif(text, ''), 'unknown') END AS category

@@ -11,7 +11,8 @@ train_texts AS (
 ),
 cells AS MATERIALIZED (
     SELECT *,
-           CASE data_type WHEN 'string' THEN NULL WHEN 'boolean' THEN (text = 'true')::DOUBLE ELSE text::DOUBLE END AS number,
+           CASE data_type WHEN 'string' THEN NULL WHEN 'boolean' THEN (text = 'true')::DOUBLE
+               ELSE text::DOUBLE END AS number,
            CASE WHEN isfinite(number) THEN number END AS finite,
            CASE WHEN number IS NULL OR isnan(number) THEN 0 ELSE number END AS filled,
            CASE WHEN data_type = 'string' THEN coalesce(nullif(text, ''), 'unknown') END AS category

@@ -3,7 +3,8 @@ steps AS (
     SELECT sk_id_curr AS id, model_name, tree_no, node_no, node_value, NULL::VARCHAR AS credited, 0::DOUBLE AS move
     FROM application_test, nodes WHERE node_no = 1
     UNION ALL
-    SELECT s.id, s.model_name, s.tree_no, child.node_no, child.node_value, parent.column_name, child.node_value - parent.node_value
+    SELECT s.id, s.model_name, s.tree_no, child.node_no, child.node_value, parent.column_name,
+           child.node_value - parent.node_value
     FROM steps s
     JOIN nodes parent USING (model_name, tree_no, node_no)
     LEFT JOIN test_cells c ON c.id = s.id AND c.column_name = parent.column_name

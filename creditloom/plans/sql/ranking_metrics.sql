@@ -1,6 +1,7 @@
 WITH $bureau_scores,
 ranked AS (
-    SELECT score_column, target, (rank() OVER up + count(*) OVER up) / 2 AS mid_rank, avg(target) OVER down AS precision_here,
+    SELECT score_column, target, (rank() OVER up + count(*) OVER up) / 2 AS mid_rank,
+           avg(target) OVER down AS precision_here,
            sum(target) OVER up / sum(target) OVER own - sum(1 - target) OVER up / sum(1 - target) OVER own AS gap
     FROM scores
     WINDOW own AS (PARTITION BY score_column), up AS (own ORDER BY score), down AS (own ORDER BY score DESC)

@@ -71,18 +71,18 @@ def read_records(spark: SparkSession, path: str, multi_line: bool = False) -> Da
     """
     names = read_header(spark, path, multi_line)
     raw = spark.read.options(**_FILE_OPTIONS).csv(path, _text_schema(names), multiLine=multi_line)
-    return _mark_excess(raw, len(names))
+    return _mark_excess(raw, names)
 
 
 def stream_records(reader: DataStreamReader, folder: str, names: Sequence[str]) -> DataFrame:
     """The records of the files that arrive in `folder`. A file with another header stops the stream."""
-    return _mark_excess(reader.options(**_FILE_OPTIONS).csv(folder, _text_schema(names)), len(names))
+    return _mark_excess(reader.options(**_FILE_OPTIONS).csv(folder, _text_schema(names)), names)
 
 
 def parse_records(lines: DataFrame, names: Sequence[str], line: str = "line") -> DataFrame:
     """The records of a table of raw data lines, beside that table's own columns."""
     parsed = lines.where(F.col(line) != "").select("*", F.inline(F.array(_parsed(line, names))))
-    return _mark_excess(parsed, len(names))
+    return _mark_excess(parsed, names)
 
 
 def well_formed(records: DataFrame) -> DataFrame:
@@ -92,10 +92,7 @@ def well_formed(records: DataFrame) -> DataFrame:
 
 def rejected_lines(records: DataFrame) -> DataFrame:
     """The text of the lines that have more fields than the header."""
-    # Spark refuses to scan a CSV file for its malformed lines alone, so the filter names a field too.
-    first_field = quoted(records.columns[0])
-    rejected = records.where(f"{EXCESS_LINE} IS NOT NULL AND coalesce(length({first_field}), 0) >= 0")
-    return rejected.select(F.col(EXCESS_LINE).alias("line"))
+    return records.where(F.col(EXCESS_LINE).isNotNull()).select(F.col(EXCESS_LINE).alias("line"))
 
 
 def is_present(name: str, missing: Sequence[str] = MISSING_SPELLINGS) -> str:
@@ -182,6 +179,11 @@ def _field_count(line: str) -> Column:
     return F.regexp_count(unquoted, F.lit(",")) + 1
 
 
-def _mark_excess(raw: DataFrame, width: int) -> DataFrame:
-    """Spark reports short and long lines alike; only the long ones are a fault."""
-    return raw.withColumn(EXCESS_LINE, F.when(_field_count(EXCESS_LINE) > width, F.col(EXCESS_LINE)))
+def _mark_excess(raw: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Spark reports short and long lines alike; only the long ones are a fault.
+
+    It also refuses to scan a file for those lines alone, as a count would, so the condition names a field too.
+    """
+    names_a_field = F.expr(f"coalesce(length({quoted(names[0])}), 0) >= 0")
+    is_too_long = (_field_count(EXCESS_LINE) > len(names)) & names_a_field
+    return raw.withColumn(EXCESS_LINE, F.when(is_too_long, F.col(EXCESS_LINE)))

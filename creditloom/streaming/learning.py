@@ -43,8 +43,8 @@ class OnlineModel:
     """Versions of a logistic model with the terms of `initial`, one for each batch that brought new labels.
 
     An application is learned once, in the batch in which it first has both a message and an outcome,
-    and with the versions of them that hold then. `damping` is how strongly each weight is held to its
-    last value, in rows; it keeps a category with two loans from getting an extreme weight. Below 1,
+    and with the versions of them that hold then. `damping` is the precision with which each weight is held
+    to its last value; it keeps a category with two loans from getting an extreme weight. Below 1,
     `memory` lets the earlier rows fade by that factor in every update.
     """
 

@@ -19,8 +19,13 @@ BatchWriter = Callable[[DataFrame, int], None]
 # A backlog is worked off in batches of at most this size, which bounds every shuffle.
 MAX_BYTES_PER_BATCH = 16 * 2**30
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the history, so it is kept off the heap, and a batch commits only what it changed.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -38,7 +43,8 @@ def stream_table(
     reader = file_stream(spark, files_per_batch).schema(schema or spark.read.parquet(path).schema)
     if files.is_file(spark, path):
         folder, _, file_name = path.rpartition("/")
-        return reader.option("pathGlobFilter", file_name).parquet(folder)
+        # A stream reads a folder or a pattern, so a single file is named by a pattern that only it matches.
+        return reader.parquet(f"{folder}/{{{file_name}}}")
     return reader.parquet(path)
 
 
@@ -74,11 +80,12 @@ def after_computing(write: BatchWriter) -> BatchWriter:
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start a query that runs `every` so often (such as '1 minute'), or else ends when it has caught up.
 
-    State grows with the history, so it is kept in RocksDB, off the heap, unless the session names a store.
+    It uses `STATE_DEFAULTS` wherever the session has no setting of its own.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    with session_settings(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ON_DISK}):
+    unset = {key: value for key, value in STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    with session_settings(spark, unset):
         return writer.start()
 
 

@@ -63,6 +63,10 @@ def test_agrees_with_pandas(spark, csv_file):
     assert_same_rows(read_csv(spark, csv_file(text)), pa.Table.from_pandas(expected))
 
 
+def test_rows_can_be_counted_without_reading_a_column(spark, csv_file):
+    assert read_csv(spark, csv_file("a,b\n1\n1,2\n1,2,3\n")).count() == 2
+
+
 def test_line_breaks_inside_quotes_are_an_option(spark, csv_file):
     table = read_csv(spark, csv_file('id,note\n1,"two\nlines"\n2,one\n3,too,many\n'), multi_line=True)
     assert rows_of(table) == [(1, "two\nlines"), (2, "one")]

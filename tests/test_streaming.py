@@ -18,7 +18,7 @@ from creditloom.sources.tables import read_table
 from creditloom.streaming.landing import CsvLanding, land_feed, read_landed
 from creditloom.streaming.learning import OnlineModel
 from creditloom.streaming.monitoring import DailyIntake, DriftMonitor, LiveMetrics
-from creditloom.streaming.runtime import finish, stream_table
+from creditloom.streaming.runtime import STATE_DEFAULTS, finish, stream_table
 from creditloom.streaming.scoring import CurrentScores
 from tests.brute_force import mean_log_loss
 from tests.datasets import write_parts
@@ -85,6 +85,7 @@ def test_a_late_older_version_never_replaces_a_score(spark, awkward_root, output
 def test_intake_counts_late_messages_under_their_own_day(spark, awkward_root, output, run_in_deliveries):
     run_in_deliveries(awkward_root, lambda feed, _: [DailyIntake(spark, output).start(feed)])
     assert_equals_report(DailyIntake(spark, output).read(), "stream_daily_intake", awkward_root)
+    assert list(Path(output).rglob("*.changelog")) and all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
 
 
 def test_drift_keeps_the_bins_of_its_first_start(spark, awkward_root, output, run_in_deliveries):
