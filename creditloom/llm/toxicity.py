@@ -4,14 +4,15 @@ Where labelled abuse often names a group, a plain classifier learns the name as
 of labelled texts are swapped for others, and for neutral words, and the squared change of the log-odds joins
 the loss (counterfactual logit pairing: Garg et al., 2019).
 
-The model is logistic over words. Its weights are sparse and never negative, so that harmless words neither add
-up in a long text nor dilute an insult.
+The model is logistic over terms: words, and their first letters, which carry over to other forms of a word. Its
+weights are sparse and never negative, so that harmless words neither add up in a long text nor excuse an insult.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import as_lists, flat_items, text_or_empty, with_computed
+from creditloom.llm.arrays import as_lists, flat_items, offsets_of, text_or_empty, with_computed
 from creditloom.session import cached
 
 # Lower-case words that can stand in for each other in a sentence. Each group starts with a neutral one.
@@ -32,28 +33,33 @@ IDENTITY_TERMS = (
     ("tall", "deaf", "blind", "disabled", "autistic", "elderly", "young"),
 )
 
+STEM_LENGTHS = (4, 5, 6, 7)
+
+# Only terms that are prominent in a text, about one in 200 words or more, put it forward for the vocabulary.
+_PROMINENT = 0.5
 _SWEEPS = 40
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are `bias` plus each word's weight times the strength of its count."""
+    """The log-odds of a text are `bias` plus each term's weight times its strength there. Stems end in '-'."""
 
     weights: dict[str, float]
     bias: float
+    identity_terms: Sequence[str] = ()
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is to be toxic."""
-        rows, words, counts = _count_words(texts, pa.array(list(self.weights), pa.string()))[1:]
-        evidence = np.array(list(self.weights.values()))[words] * _strength(counts)
-        return _sigmoid(self.bias + np.bincount(rows, evidence, len(texts)))
+        found = _terms_in(texts, self.identity_terms, list(self.weights))
+        evidence = np.array(list(self.weights.values()))[found.terms] * found.strengths
+        return _sigmoid(self.bias + np.bincount(found.rows, evidence, len(texts)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add `toxicity`, the probability from 0 to 1 that the text is toxic.
 
     All words of a text count, however long it is; null and empty texts get the probability of a text without
-    any known word. Rows are independent, so equal texts tie and an empty table stays empty. A column with the
+    any known term. Rows are independent, so equal texts tie and an empty table stays empty. A column with the
     name of the result is replaced, and all others kept.
     """
     return with_computed(docs, text_or_empty(text), "toxicity double", lambda texts: [model.probabilities(texts)])
@@ -63,83 +69,83 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     sample_size: int = 20_000,
-    vocabulary_size: int = 2_000,
-    sparsity: float = 0.3,
+    vocabulary_size: int = 1_000,
+    sparsity: float = 0.1,
     pairing: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Train on at most `sample_size` whole texts, drawn by a hash of `doc_id` from those that `labels.toxic` marks.
 
-    Spark picks the `vocabulary_size` words that lean most to toxic texts, and only their counts are collected.
+    Spark picks the `vocabulary_size` terms that lean most to toxic texts, and only their strengths are collected.
     `sparsity` weighs the L1 penalty, and `pairing` the mean squared change of a text's log-odds under its swaps.
     Labels other than 0 and 1, or without a document, are ignored; of several labels for a document 1 wins.
-    Without any toxic example the model has no words and scores every text below one half.
+    Without any toxic example the model has no terms and scores every text below one half.
     """
     marks = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
     marks = marks.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     drawn = F.broadcast(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size))
-    terms = list(dict.fromkeys(term for group in identity_terms for term in group))
+    identities = list(dict.fromkeys(term for group in identity_terms for term in group))
 
     with cached(docs.select("doc_id", "text").join(drawn, "doc_id")) as sample:
-        leaning = _leaning_words(sample, vocabulary_size)
-        vocabulary = list(dict.fromkeys([*terms, *leaning]))
-        known = pa.array(vocabulary, pa.string())
+        vocabulary = list(dict.fromkeys([*identities, *_leaning_terms(sample, identities, vocabulary_size)]))
 
-        def count(texts: pa.Array) -> list[pa.Array]:
-            _, rows, words, counts = _count_words(texts, known)
-            offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-            return [as_lists(words, offsets), as_lists(counts, offsets)]
+        def measure(texts: pa.Array) -> list[pa.Array]:
+            found = _terms_in(texts, identities, vocabulary)
+            offsets = np.searchsorted(found.rows, np.arange(len(texts) + 1))
+            return [as_lists(found.terms, offsets), as_lists(found.strengths, offsets)]
 
-        counted = with_computed(sample, text_or_empty("text"), "words array<int>, counts array<int>", count)
-        table = counted.select("doc_id", "toxic", "words", "counts").limit(sample_size).toArrow().sort_by("doc_id")
+        measured = with_computed(sample, text_or_empty("text"), "terms array<int>, strengths array<double>", measure)
+        table = measured.drop("text").limit(sample_size).toArrow().sort_by("doc_id")
 
     toxic = table["toxic"].to_numpy()
     if not toxic.any():
         return ToxicityModel({}, -float(np.log(len(toxic) + 2)))
-    words, offsets = flat_items(table["words"].combine_chunks())
-    counts, _ = flat_items(table["counts"].combine_chunks())
+    terms, offsets = flat_items(table["terms"].combine_chunks())
+    strengths, _ = flat_items(table["strengths"].combine_chunks())
     rows = np.repeat(np.arange(len(toxic)), np.diff(offsets))
 
-    mentions = np.zeros((len(toxic), len(terms)))
-    is_term = words < len(terms)
-    mentions[rows[is_term], words[is_term]] = counts[is_term]
-    coupling = pairing * _swap_penalty(mentions[mentions.any(axis=1)], terms, identity_terms)
+    mentions = np.zeros((len(toxic), len(identities)))
+    is_identity = terms < len(identities)
+    mentions[rows[is_identity], terms[is_identity]] = strengths[is_identity]
+    coupling = pairing * _swap_penalty(mentions[mentions.any(axis=1)], identities, identity_terms)
 
-    order = np.argsort(words, kind="stable")
-    bounds = np.searchsorted(words[order], np.arange(1, len(vocabulary)))
-    columns = list(zip(np.split(rows[order], bounds), np.split(_strength(counts[order]), bounds), strict=True))
-    weights, bias = _descend(columns, toxic, sparsity, coupling)
-    return ToxicityModel({word: float(w) for word, w in zip(vocabulary, weights, strict=True) if w > 0}, bias)
+    order = np.argsort(terms, kind="stable")
+    bounds = np.searchsorted(terms[order], np.arange(1, len(vocabulary)))
+    columns = list(zip(np.split(rows[order], bounds), np.split(strengths[order], bounds), strict=False))
+    weights, bias = _descend(columns[: len(vocabulary)], toxic, sparsity, coupling)
+    kept = {term: float(weight) for term, weight in zip(vocabulary, weights, strict=True) if weight > 0}
+    return ToxicityModel(kept, bias, identities)
 
 
-def _leaning_words(sample: DataFrame, limit: int) -> list[str]:
-    """The words whose texts are toxic most surely more often than all texts, by the lower end of that share."""
+def _leaning_terms(sample: DataFrame, identities: Sequence[str], limit: int) -> list[str]:
+    """The terms whose texts are most surely more toxic than all texts, by the Wilson bound of that share."""
 
-    def distinct_words(texts: pa.Array) -> list[pa.Array]:
-        vocabulary, rows, words, _ = _count_words(texts)
-        return [as_lists(vocabulary.take(words), np.searchsorted(rows, np.arange(len(texts) + 1)))]
+    def prominent_terms(texts: pa.Array) -> list[pa.Array]:
+        found = _terms_in(texts, identities)
+        prominent = found.strengths >= _PROMINENT
+        offsets = np.searchsorted(found.rows[prominent], np.arange(len(texts) + 1))
+        return [as_lists(found.vocabulary.take(found.terms[prominent]), offsets)]
 
     base_rate = sample.agg(F.avg("toxic")).first()[0] or 0.0
-    worded = with_computed(sample, text_or_empty("text"), "words array<string>", distinct_words)
-    by_word = worded.select("toxic", F.explode("words").alias("word")).groupBy("word")
+    listed = with_computed(sample, text_or_empty("text"), "terms array<string>", prominent_terms)
+    by_term = listed.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     share, texts = F.avg("toxic"), F.count("*")
     lower_end = (share + 2 / texts - 2 * F.sqrt(share * (1 - share) / texts + 1 / texts**2)) / (1 + 4 / texts)
-    ranked = by_word.agg(lower_end.alias("share"), F.sum("toxic").alias("hits"))
-    leaning = ranked.where((F.col("share") > base_rate) & (F.col("hits") > 1)).orderBy(F.desc("share"), "word")
-    return [row.word for row in leaning.limit(limit).collect()]
+    ranked = by_term.agg(lower_end.alias("share"), F.sum("toxic").alias("hits"))
+    leaning = ranked.where((F.col("share") > base_rate) & (F.col("hits") > 1)).orderBy(F.desc("share"), "term")
+    return [row.term for row in leaning.limit(limit).collect()]
 
 
-def _swap_penalty(mentions: np.ndarray, terms: list[str], groups: Sequence[Sequence[str]]) -> np.ndarray:
-    """The matrix whose quadratic form in the terms' weights sums each text's mean squared change under swaps.
+def _swap_penalty(mentions: np.ndarray, identities: list[str], groups: Sequence[Sequence[str]]) -> np.ndarray:
+    """The matrix whose quadratic form in the identities' weights sums each text's mean squared change under swaps.
 
-    `mentions` counts the terms in each text. A swap replaces every term of one group by the one some places on.
+    `mentions` holds their strengths in each text. A swap replaces every term of a group by the one some places on.
     """
-    penalty = np.zeros((len(terms), len(terms)))
+    penalty = np.zeros((len(identities), len(identities)))
     for group in groups:
-        columns = [terms.index(term) for term in group]
-        original = _strength(mentions[:, columns])
+        columns = [identities.index(term) for term in group]
         for places in range(1, len(group)):
-            change = np.roll(original, places, axis=1) - original
+            change = np.roll(mentions[:, columns], places, axis=1) - mentions[:, columns]
             penalty[np.ix_(columns, columns)] += change.T @ change / (len(group) - 1)
     return penalty
 
@@ -149,21 +155,21 @@ def _descend(
 ) -> tuple[np.ndarray, float]:
     """Minimise log loss and both penalties by damped Newton steps, one weight at a time.
 
-    Each column holds the rows that have a word, and its values there. The identity terms come first.
+    Each column holds the rows that have a term, and its values there. The identity terms come first.
     """
     weights = np.zeros(len(columns))
     bias = float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)))
     margins = np.full(len(toxic), bias)
     for _ in range(_SWEEPS):
-        for word, (rows, values) in enumerate(columns):
+        for term, (rows, values) in enumerate(columns):
             predicted = _sigmoid(margins[rows])
             slope = values @ (predicted - toxic[rows]) + sparsity
             curvature = (values * values) @ (predicted * (1 - predicted)) + 1e-6
-            if word < len(coupling):
-                slope += 2 * coupling[word] @ weights[: len(coupling)]
-                curvature += 2 * coupling[word, word]
-            step = max(-weights[word], min(1.0, max(-1.0, -slope / curvature)))
-            weights[word] += step
+            if term < len(coupling):
+                slope += 2 * coupling[term] @ weights[: len(coupling)]
+                curvature += 2 * coupling[term, term]
+            step = max(-weights[term], min(1.0, max(-1.0, -slope / curvature)))
+            weights[term] += step
             margins[rows] += step * values
         predicted = _sigmoid(margins)
         step = float(np.clip((toxic - predicted).sum() / (predicted @ (1 - predicted) + 1e-6), -1, 1))
@@ -172,29 +178,39 @@ def _descend(
     return weights, bias
 
 
-def _count_words(
-    texts: pa.Array, vocabulary: pa.Array | None = None
-) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The vocabulary, and by row: each row, the number of a word in it, and that word's count.
+class _Terms(NamedTuple):
+    """In the order of the texts: the row of a text, the place of a term of it in the vocabulary, and its strength."""
+
+    vocabulary: pa.Array
+    rows: np.ndarray
+    terms: np.ndarray
+    strengths: np.ndarray
+
+
+def _terms_in(texts: pa.Array, identities: Sequence[str], known: Sequence[str] | None = None) -> _Terms:
+    """The `known` terms of the texts, or else all. Words are lower-cased runs of letters and digits.
 
-    Words are lower-cased runs of letters and digits. Without a `vocabulary`, all words of the texts form it.
+    Identity terms have no stems, which would carry the group past the swaps. Strength levels off with a term's
+    count, as in BM25, and later in a long text, where any word may turn up once.
     """
     chunks = pc.ascii_split_whitespace(texts)
     distinct = chunks.flatten().dictionary_encode()
     parts = pc.split_pattern_regex(pc.utf8_lower(distinct.dictionary), r"[^\pL\pM\pN]+")
-    if vocabulary is None:
-        vocabulary = parts.flatten().filter(pc.not_equal(parts.flatten(), "")).unique()
-    numbers = pc.index_in(parts.flatten(), vocabulary).fill_null(-1)
-    in_chunks = pa.ListArray.from_arrays(parts.offsets, numbers).take(distinct.indices)
-    words = in_chunks.flatten().to_numpy()
-    rows = pc.list_parent_indices(chunks).to_numpy()[pc.list_parent_indices(in_chunks).to_numpy()]
-    cells, counts = np.unique((rows << 32 | words)[words >= 0], return_counts=True)
-    return vocabulary, cells >> 32, cells & 0xFFFFFFFF, counts
-
-
-def _strength(counts: np.ndarray) -> np.ndarray:
-    """1 for a word said once, and never 2 however often it is repeated."""
-    return 2 * counts / (counts + 1)
+    words = parts.flatten()
+    stemmed = pc.if_else(pc.is_in(words, pa.array(identities, pa.string())), "", words)
+    forms = [pc.if_else(pc.equal(words, ""), None, words)]
+    for length in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(stemmed, 0, length), "-", "")
+        forms.append(pc.if_else(pc.less(pc.utf8_length(stemmed), length), None, stems))
+    vocabulary = pa.concat_arrays(forms).drop_null().unique() if known is None else pa.array(known, pa.string())
+
+    numbers = pc.index_in(pa.concat_arrays(forms), vocabulary).fill_null(-1).to_numpy().reshape(len(forms), -1).T
+    term_offsets = offsets_of((numbers >= 0).sum(axis=1))[parts.offsets.to_numpy()]
+    terms, ends = flat_items(as_lists(numbers[numbers >= 0], term_offsets).take(distinct.indices))
+    lengths = pc.list_value_length(chunks).to_numpy()
+    rows = np.repeat(np.arange(len(texts)), np.diff(ends[offsets_of(lengths)]))
+    cells, counts = np.unique(rows << 32 | terms, return_counts=True)
+    return _Terms(vocabulary, cells >> 32, cells & 0xFFFFFFFF, 4 * counts / (counts + 2 + lengths[cells >> 32] / 50))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
