@@ -121,7 +121,7 @@ def _content_roots(nodes: list[_Node]) -> set[_Node]:
     """The subtrees that are content."""
     body = nodes[0]
     if not body.density_sum:
-        return set()
+        return {body} if body.chars > body.link_chars else set()
     path = [body.densest]
     while path[-1] is not body:
         path.append(path[-1].parent)
