@@ -16,12 +16,14 @@ from creditloom.jobs.daily import RETRY_DELAY_SECONDS, run_daily
 from creditloom.jobs.ingest import conversion_account, convert_csv, validate_export
 from creditloom.jobs.maintenance import ApplicationTable, stage_next_training_table
 from creditloom.jobs.profiling import DailyProfile, profile_table
+from creditloom.jobs.promotion import ModelRegistry, challenge_live_model
 from creditloom.jobs.scoring import score_from_saved, train_and_save
 from creditloom.jobs.training import run_model_job
+from creditloom.models.boosting import Settings
 from creditloom.models.learners import LEARNERS
 from creditloom.operators.preparation import SAMPLE_FRACTION
 from creditloom.operators.roles import Roles
-from creditloom.plans.inputs import stored_logistic
+from creditloom.plans.inputs import stored_logistic, stored_trees
 from creditloom.plans.registry import reports
 from creditloom.session import build_session
 from creditloom.sources.tables import publish, read_table, write_table
@@ -77,12 +79,16 @@ def build_parser() -> argparse.ArgumentParser:
     evaluate.add_argument("--fraction", type=float, default=SAMPLE_FRACTION, help="the share of the rows to use")
     command("train", _train, "data-root", "models")
     command("score", _score, "data-root", "models", "output")
+    command("promote", _promote, "data-root", "models")
     daily = command("daily", _daily, "staging", "data-root")
     daily.add_argument("--date", type=datetime.date.fromisoformat, default=datetime.date.today(), help="the run date")
     daily.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds before a retry")
+    daily.add_argument("--csv", nargs="+", default=[], metavar="FILE", help="convert these files into staging first")
+    daily.add_argument("--fraction", type=float, default=SAMPLE_FRACTION, help="the share of the rows to use")
+    daily.add_argument("--max-bins", type=int, default=Settings.max_bins, help="the bins of a number in boosting")
     command("validate", _validate, "data-root", "staging")
     command("refresh", _refresh, "data-root", "staging")
-    yesterday = datetime.date.today() - datetime.timedelta(days=1)
+    yesterday = datetime.datetime.now(datetime.UTC).date() - datetime.timedelta(days=1)
     for name, run in (("merge-feed", _merge_feed), ("profile-feed", _profile_feed)):
         own = command(name, run, "data-root", "output")
         own.add_argument("--through", type=datetime.date.fromisoformat, default=yesterday, help="the last day to load")
@@ -95,11 +101,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _by_table(paths: Sequence[str]) -> dict[str, str]:
+    files = {PurePosixPath(path).name.split(".")[0]: path for path in paths}
+    if len(files) < len(paths):
+        raise SystemExit("two files would become the same table")
+    return files
+
+
 def _convert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Convert CSV files into staged Parquet tables."""
-    files = {PurePosixPath(path).name.split(".")[0]: path for path in options.files}
-    if len(files) < len(options.files):
-        raise SystemExit("two files would become the same table")
+    files = _by_table(options.files)
     convert_csv(spark, files, options.staging, multi_line=options.multi_line)
     return conversion_account(spark, options.staging, list(files))
 
@@ -129,9 +140,25 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return score_from_saved(spark, options.data_root, options.models, options.output)
 
 
+def _promote(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Retrain the boosted model, and put it live if it beats the live one clearly on the known outcomes."""
+    registry = ModelRegistry(spark, f"{options.models}/registry", stored_trees(spark, options.data_root, "boosted"))
+    challenge_live_model(spark, options.data_root, registry)
+    return registry.decisions.read().sort("challenger")
+
+
 def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Publish, profile and evaluate all three models; a restart continues where the run stopped."""
-    return run_daily(spark, options.staging, options.data_root, options.date, retry_delay=options.retry_delay)
+    """Convert any CSV files, publish, profile and evaluate all three models; a restart does only what is left."""
+    return run_daily(
+        spark,
+        options.staging,
+        options.data_root,
+        options.date,
+        retry_delay=options.retry_delay,
+        csv_files=_by_table(options.csv),
+        fraction=options.fraction,
+        boosting=Settings(max_bins=options.max_bins),
+    )
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -52,7 +52,7 @@ def filled_number(name: str) -> str:
 
 
 def finite_or_zero(name: str) -> str:
-    """Like `filled_number`, but also 0 for the infinities, which no learner can be fitted to."""
+    """Like `filled_number`, but also 0 for the infinities, which no linear model can be fitted to."""
     return f"IF({is_finite(name)}, {number(name)}, 0D)"
 
 

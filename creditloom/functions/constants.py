@@ -1,14 +1,20 @@
-"""Small lookup tables as part of an expression, which need neither a join nor a UDF."""
+"""Lookup tables: small ones as part of an expression, which needs neither a join nor a UDF, and large ones."""
 
 from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.session import local_frame
+
+# The lookup tables of one expression go to every task, so together they stay within both limits.
+MAX_INLINE_KEYS = 100_000
+MAX_INLINE_BYTES = 32 * 2**20
+
 MAX_MAP_KEYS = 256
 KEYS_PER_BUCKET = 8
 
@@ -36,3 +42,22 @@ def lookup(text: Column, table: Mapping[str, float], default: float) -> Column:
     bucket = (F.crc32(text) % len(buckets)).cast("int")
     place = F.array_position(constant_array(buckets, "array<string>")[bucket], text).cast("int")
     return constant_array(values, "array<double>")[bucket][place]
+
+
+def beyond_inline(tables: Mapping[str, Collection[str]]) -> list[str]:
+    """The names of the tables that have to be joined, so that the smaller ones fit into one expression."""
+    keys, n_bytes, joined = 0, 0, []
+    for name in sorted(tables, key=lambda name: len(tables[name])):
+        size = sum(len(key.encode()) for key in tables[name])
+        if keys + len(tables[name]) <= MAX_INLINE_KEYS and n_bytes + size <= MAX_INLINE_BYTES:
+            keys, n_bytes = keys + len(tables[name]), n_bytes + size
+        else:
+            joined.append(name)
+    return joined
+
+
+def with_lookup(df: DataFrame, name: str, text: Column, table: Mapping[str, float], default: float) -> DataFrame:
+    """`df` with the column `name` that `lookup` would give, found by a join. Spark splits a frequent text's rows."""
+    entries = local_frame(df.sparkSession, table.items(), f"_looked_up string, {name} double")
+    joined = df.join(entries, text == F.col("_looked_up"), "left").drop("_looked_up")
+    return joined.withColumn(name, F.coalesce(name, F.lit(float(default))))

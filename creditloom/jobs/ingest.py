@@ -49,9 +49,10 @@ def convert_csv(
 
     def convert(name: str, path: str) -> DataFrame:
         records = csv.read_records(spark, path, multi_line)
+        rejected = csv.rejected_lines(records) if multi_line else csv.read_rejected(spark, path, records.columns[:-1])
         writes = {
             "table": lambda: write_table(csv.typed_table(records, schema), staging, name),
-            "rejected": lambda: write_table(csv.rejected_lines(records), f"{staging}/{csv.REJECTED}", name),
+            "rejected": lambda: write_table(rejected, f"{staging}/{csv.REJECTED}", name),
         }
         table = in_parallel(spark, writes)["table"]
         log.info("converted %s into table %s", path, name)
@@ -84,11 +85,13 @@ def conversion_account(spark: SparkSession, staging: str, names: Sequence[str])
     return reduce(DataFrame.union, accounts.values(), local_frame(spark, [], ACCOUNT_SCHEMA))
 
 
-def validate_export(files: DataFrame, lines: DataFrame, schema: StructType, staging: str) -> DataFrame:
+def validate_export(
+    files: DataFrame, lines: DataFrame, schema: StructType, staging: str, max_files: int = MAX_FILES
+) -> DataFrame:
     """Write the sound lines of each file as a typed table, and the others with their reason to a quarantine.
 
     `files` has the columns `file_name`, `table_name` and `header_line`; `lines` has `line_id`, `file_name`
-    and `line`. Every non-empty line ends up in exactly one of the two. Returns the quarantined lines.
+    and `line`. Every non-blank line ends up in exactly one of the two. Returns the quarantined lines.
     """
     spark = lines.sparkSession
 
@@ -107,7 +110,7 @@ def validate_export(files: DataFrame, lines: DataFrame, schema: StructType, stag
             }
             return in_parallel(spark, writes)["faulty"]
 
-    listed = collect_at_most(files.select("file_name", "table_name", "header_line"), MAX_FILES, "the list of files")
+    listed = collect_at_most(files.select("file_name", "table_name", "header_line"), max_files, "the list of files")
     if len({file.table_name for file in listed}) < len(listed):
         raise ValueError("two files would become the same table")
     faults = in_parallel(spark, {file.file_name: partial(validate, *file) for file in listed})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from creditloom.catalog import FEED, ID, LABEL, MESSAGE_ORDER, OUTCOMES, TEST, TRAIN
 from creditloom.functions.cleaning import quoted
 from creditloom.operators.versions import current_versions, final_outcomes, received_between
+from creditloom.session import scratch_folder
 from creditloom.sources.batches import KeyedTable
 from creditloom.sources.tables import read_table, require_distinct_folders, write_table
 
@@ -76,9 +77,11 @@ def next_training_rows(train: DataFrame, test: DataFrame, feed: DataFrame, outco
 def stage_next_training_table(spark: SparkSession, data_root: str, staging: str) -> DataFrame:
     """Write `next_training_rows` as the staged training table, ready to be published, and return those rows.
 
-    The two source columns are not written, since they are no features.
+    The two source columns are not staged, since they are no features. The rows are computed once, into the
+    shared folder, and both the staged table and the result are read from there.
     """
     require_distinct_folders(spark, data_root, staging)
     rows = next_training_rows(*(read_table(spark, data_root, name) for name in (TRAIN, TEST, FEED, OUTCOMES)))
+    rows = write_table(rows, scratch_folder(spark, "next-training"), TRAIN)
     write_table(rows.drop("feature_source", "label_source"), staging, TRAIN)
     return rows

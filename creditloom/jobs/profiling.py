@@ -26,6 +26,7 @@ from creditloom.operators.roles import Roles
 from creditloom.operators.versions import first_per_key, received_between
 from creditloom.session import in_parallel
 from creditloom.sources.batches import BatchFolders
+from creditloom.sources.files import temporary_folder
 from creditloom.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -113,8 +114,11 @@ class DailyProfile:
             return
         columns = Roles.of(feed.schema, ignore=MESSAGE_COLUMNS).measures
         new = received_between(feed, loaded, through).withColumn("load_date", F.to_date("received_at"))
-        messages = first_per_key(new, ["message_id"], ["received_at"])
-        self._runs.add(summarize_numbers(messages, columns, ["load_date"]), through.toordinal())
+        messages = first_per_key(new, ["message_id"], ["received_at"]).select("load_date", *map(quoted, columns))
+        # The summary reads its columns in groups, each of which would otherwise drop the copies anew.
+        with temporary_folder(feed.sparkSession, "messages") as folder:
+            summary = summarize_numbers(write_table(messages, folder, "messages"), columns, ["load_date"])
+            self._runs.add(summary, through.toordinal())
 
     def read(self) -> DataFrame:
         """For each day with messages and each column, the statistics of all messages up to that day."""

@@ -1,4 +1,4 @@
-"""Model inputs as small integer codes, over which boosting builds its histograms."""
+"""Model inputs as small integer codes, over which the tree learners build their histograms."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.arrays import as_matrix
 from creditloom.functions.constants import constant_array
 from creditloom.models.training_set import TrainingSet
 from creditloom.operators.cells import melt_array
@@ -39,7 +40,22 @@ class Binning:
         """
         encoding = training.encoding
         numbers = f"slice({INPUTS}, {len(encoding.vocabularies) + 1}, {len(encoding.numeric)})"
-        found = quantile_values(melt_array(training.rows, numbers), 16 * max_bins)
+        return cls._thinned(encoding, quantile_values(melt_array(training.rows, numbers), 16 * max_bins), max_bins)
+
+    @classmethod
+    def fit_on_sample(cls, training: TrainingSet, max_bins: int, sample_size: int, seed: int) -> Binning:
+        """Like `fit`, from at most `sample_size` rows that their keys choose, so that no file layout matters."""
+        if not (n_rows := training.rows.count()):
+            raise ValueError("there are no rows to train on")
+        draw = F.shiftrightunsigned(F.xxhash64("key", F.lit("bins"), F.lit(seed)), 11) / 2.0**53
+        drawn = training.rows.select(draw.alias("draw"), INPUTS).where(F.col("draw") < 1.1 * sample_size / n_rows)
+        inputs = as_matrix(drawn.orderBy("draw", INPUTS).limit(sample_size).toArrow()[INPUTS].combine_chunks())
+        ordered = np.sort(inputs[:, len(training.encoding.vocabularies) :], axis=0)
+        on_grid = ordered[np.linspace(0, len(ordered) - 1, 16 * max_bins + 1).astype(int)] if len(ordered) else ordered
+        return cls._thinned(training.encoding, dict(enumerate(map(np.unique, on_grid.T))), max_bins)
+
+    @classmethod
+    def _thinned(cls, encoding: Encoding, found: dict[int, np.ndarray], max_bins: int) -> Binning:
         cuts = []
         for position in range(len(encoding.numeric)):
             values = found.get(position, np.zeros(1))

@@ -6,6 +6,7 @@ fit names the folds that it uses, so several fits can share one cache and one pa
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from functools import cached_property, partial
 from itertools import accumulate, combinations
@@ -17,13 +18,17 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.arrays import as_matrix
 from creditloom.models.blocks import Block, Blocks, Sums
+from creditloom.models.curvature import Curvature
 from creditloom.models.objective import log_losses, probability
 from creditloom.models.training_set import TrainingSet
-from creditloom.operators.encoding import INPUTS
+from creditloom.operators.encoding import INPUTS, Encoding
 
 # Probabilities are kept this far from 0 and 1 when a fold is evaluated, so one sure mistake is not infinite.
 PROBABILITY_FLOOR = 1e-15
 
+# The hessian is summed cell by cell for this many categories. The number changes the passes, not the model.
+PAIRED_CATEGORIES = 1000
+
 
 class Point(NamedTuple):
     """Weights to evaluate on some folds, where a default counts as `positive_weight` rows."""
@@ -34,21 +39,38 @@ class Point(NamedTuple):
 
 
 class Derivatives(NamedTuple):
-    """The weighted rows at a point, and their summed log loss with its gradient and hessian."""
+    """The weighted rows at a point, their summed log loss, its gradient and hessian, and that one's whole last row."""
 
     rows: float
     loss: float
     gradient: np.ndarray
-    hessian: np.ndarray
+    hessian: Curvature
+    intercept_row: np.ndarray
+
+
+def paired_places(encoding: Encoding, paired_categories: int = PAIRED_CATEGORIES) -> np.ndarray:
+    """The places of the numbers, the intercept, and as many of each column's first categories as the budget allows."""
+    sizes = np.array(encoding.sizes, int)
+    each = bisect_right(range(paired_categories + 1), paired_categories, key=lambda n: sizes.clip(max=n).sum()) - 1
+    starts = np.append(0, sizes.cumsum())
+    indicators = (start + np.arange(min(size, each)) for start, size in zip(starts, sizes, strict=False))
+    return np.concatenate([*indicators, starts[-1] + np.arange(len(encoding.numeric) + 1)])
 
 
 class Design:
     """A training set as cached blocks, until the `with` block ends. `fold` is SQL for a number below `n_folds`."""
 
-    def __init__(self, training: TrainingSet, fold: str = "0", n_folds: int = 1) -> None:
-        self.training, self.fold, self.n_folds = training, fold, n_folds
-        self._layout = _Layout(training.encoding.sizes, len(training.encoding.numeric) + 1)
-        self.width = self._layout.width
+    def __init__(
+        self, training: TrainingSet, fold: str = "0", n_folds: int = 1, paired_categories: int = PAIRED_CATEGORIES
+    ) -> None:
+        self.n_folds, self.paired = n_folds, paired_places(training.encoding, paired_categories)
+        layout = self._layout = _Layout(training.encoding.sizes, len(training.encoding.numeric) + 1)
+        self.width = layout.width
+        paired_sizes = [int(((own.start <= self.paired) & (self.paired < own.stop)).sum()) for own in layout.places]
+        self._paired_layout = _Layout(paired_sizes, layout.width - layout.n_indicators)
+        self.partly_paired_columns = [
+            own for own, paired in zip(layout.places, paired_sizes, strict=True) if paired < own.stop - own.start
+        ]
         rows = training.rows.select(INPUTS, "label", F.expr(fold).alias("fold"))
         self._blocks = Blocks(rows, self._layout.pack, many_passes=False)
 
@@ -80,12 +102,21 @@ class Design:
 
     def derivatives(self, points: Sequence[Point]) -> list[Derivatives]:
         """The derivatives at all points, from one pass."""
-        sums = self._blocks.total(partial(_sum_derivatives, self._layout, points))
+        sums = self._blocks.total(partial(_sum_derivatives, self._layout, self._paired_layout, points))
+        # An indicator is its own square, so its cell on the diagonal is the one in the intercept's row.
         return [
-            Derivatives(rows, loss, gradient, np.triu(upper) + np.triu(upper, 1).T)
-            for rows, loss, gradient, upper in zip(*sums, strict=True)
+            Derivatives(rows, loss, gradient, self.diagonal(last)._replace(dense=np.triu(up) + np.triu(up, 1).T), last)
+            for rows, loss, gradient, up, last in zip(*sums, strict=True)
         ]
 
+    def hessian_times(self, point: Point, vector: np.ndarray) -> np.ndarray:
+        """The product of the whole hessian at a point with a vector, from one pass."""
+        return self._blocks.total(partial(_sum_products, self._layout, point, vector))[0]
+
+    def diagonal(self, values: np.ndarray) -> Curvature:
+        """A diagonal matrix in the form of this design's hessians."""
+        return Curvature.of_diagonal(self.paired, values)
+
     @cached_property
     def _sums(self) -> Sums:
         """Per fold: the defaults, and the sum of each input."""
@@ -112,8 +143,12 @@ class _Layout:
         self.width = self.n_indicators + n_numbers
 
     def pack(self, batch: pa.RecordBatch) -> Iterator[Block]:
-        """A block for each fold in the batch. Its `numbers` end in a 1 for the intercept."""
-        inputs, label, fold = as_matrix(batch[INPUTS]), batch["label"].to_numpy(), batch["fold"].to_numpy()
+        """A block for each fold in the batch. Its `numbers` end in a 1 for the intercept.
+
+        No finite weight fits an infinity, so that is read as missing.
+        """
+        inputs = np.nan_to_num(as_matrix(batch[INPUTS]), posinf=0, neginf=0)
+        label, fold = batch["label"].to_numpy(), batch["fold"].to_numpy()
         for number in np.unique(fold):
             own = inputs[fold == number]
             yield {
@@ -183,11 +218,13 @@ def _sum_losses(layout: _Layout, weights: Sequence[np.ndarray], folds: Sequence[
     return [losses]
 
 
-def _sum_derivatives(layout: _Layout, points: Sequence[Point], blocks: Iterator[Block]) -> Sums:
-    count, width = len(points), layout.width
-    rows, losses, gradients, upper = (np.zeros((count, *shape)) for shape in ((), (), (width,), (width, width)))
+def _sum_derivatives(layout: _Layout, paired: _Layout, points: Sequence[Point], blocks: Iterator[Block]) -> Sums:
+    shapes = ((), (), (layout.width,), (paired.width, paired.width), (layout.width,))
+    rows, losses, gradients, upper, last_rows = (np.zeros((len(points), *shape)) for shape in shapes)
     for block in blocks:
-        label, indicators = block["label"], layout.indicators(block)
+        # To the paired layout, the categories that it leaves out look like unseen ones.
+        narrow = block | {"indexes": np.minimum(block["indexes"], np.array(paired.sizes, np.int32)[:, None])}
+        label, indicators = block["label"], paired.indicators(narrow)
         for number, point in enumerate(points):
             if block["fold"] not in point.folds:
                 continue
@@ -196,5 +233,16 @@ def _sum_derivatives(layout: _Layout, points: Sequence[Point], blocks: Iterator[
             rows[number] += row_weights.sum()
             losses[number] += row_weights @ log_losses(margins, label)
             gradients[number] += layout.column_sums(block, row_weights * (p - label))
-            layout.add_products(upper[number], block, indicators, row_weights * p * (1 - p))
-    return [rows, losses, gradients, upper]
+            last_rows[number] += layout.column_sums(block, row_weights * p * (1 - p))
+            paired.add_products(upper[number], narrow, indicators, row_weights * p * (1 - p))
+    return [rows, losses, gradients, upper, last_rows]
+
+
+def _sum_products(layout: _Layout, point: Point, vector: np.ndarray, blocks: Iterator[Block]) -> Sums:
+    product = np.zeros(layout.width)
+    for block in blocks:
+        if block["fold"] in point.folds:
+            p = probability(layout.margins(block, point.weights))
+            row_weights = np.where(block["label"] == 1, point.positive_weight, 1) * p * (1 - p)
+            product += layout.column_sums(block, row_weights * layout.margins(block, vector))
+    return [product]

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.cleaning import filled_category, filled_number, finite_or_zero, number_literal
-from creditloom.functions.constants import lookup
+from creditloom.functions.constants import beyond_inline, lookup, with_lookup
 from creditloom.functions.scores import sigmoid
-from creditloom.operators.encoding import MAX_CATEGORIES, Encoding
+from creditloom.operators.encoding import Encoding
 from creditloom.operators.roles import Roles
 from creditloom.session import collect_at_most, local_frame
 
 INTERCEPT = "(intercept)"
-MAX_TERMS = 2 * MAX_CATEGORIES
+MAX_TERMS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -38,9 +38,9 @@ class LinearModel:
         return cls({(INTERCEPT, None): intercept, **dict(zip(encoding.terms, coefficients, strict=True))}, True)
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> LinearModel:
+    def from_table(cls, table: DataFrame, max_terms: int = MAX_TERMS) -> LinearModel:
         """Read the columns `term_id`, `column_name`, `category` and `weight`. Repeated terms add up."""
-        rows = collect_at_most(table.select("term_id", "column_name", "category", "weight"), MAX_TERMS, "the model")
+        rows = collect_at_most(table.select("term_id", "column_name", "category", "weight"), max_terms, "the model")
         weights: dict[tuple[str, str | None], float] = defaultdict(float)
         for _, name, category, weight in sorted(rows, key=lambda row: row.term_id):
             weights[name, category] += weight
@@ -89,8 +89,17 @@ class LinearModel:
         return F.nanvl(total, F.lit(0.0))
 
     def with_probability(self, df: DataFrame, roles: Roles, name: str = "probability") -> DataFrame:
-        """`df` with each row's probability of default."""
-        return df.withColumn(name, sigmoid(self.margin(roles)))
+        """`df` with each row's probability of default. The weights of very large vocabularies are joined."""
+        tables: dict[str, dict[str, float]] = defaultdict(dict)
+        for (column, category), weight in self.restricted_to(roles).weights.items():
+            if category is not None:
+                tables[column][category] = weight
+        joined = {column: f"_joined_weight_{place}" for place, column in enumerate(beyond_inline(tables))}
+        for column, weight in joined.items():
+            df = with_lookup(df, weight, F.expr(filled_category(column)), tables[column], 0.0)
+        rest = replace(self, weights={term: weight for term, weight in self.weights.items() if term[0] not in joined})
+        margin = sum(map(F.col, joined.values()), rest.margin(roles))
+        return df.withColumn(name, sigmoid(margin)).drop(*joined.values())
 
     def _terms(self, roles: Roles) -> tuple[dict[str, Column], dict[str, str]]:
         """The contributions of the categorical features, and as SQL those of the numeric ones."""

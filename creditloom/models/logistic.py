@@ -8,12 +8,10 @@ from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import functions as F
 
 from creditloom.models.design import Design
 from creditloom.models.linear import LinearModel
-from creditloom.models.newton import MAX_INPUTS, MAX_ITERATIONS, Problem, solve
+from creditloom.models.newton import Problem, solve
 from creditloom.models.training_set import TrainingSet
 
 
@@ -36,13 +34,15 @@ def fit_logistic(training: TrainingSet, balanced: bool = False) -> LinearModel:
     return LinearModel.of(training.encoding, weights)
 
 
-def fit_variants(design: Design, variants: Sequence[Variant], max_newton_inputs: int = MAX_INPUTS) -> list[np.ndarray]:
-    """The weights of each variant, by Newton's method or, for a model too wide for that, by MLlib's L-BFGS."""
-    problems = [_problem(design, variant) for variant in variants]
-    if design.width <= max_newton_inputs:
-        pairs = zip(problems, variants, strict=True)
-        return [fit.weights for fit in solve(design, [_with_ridge(design, *pair) for pair in pairs])]
-    return [_fit_with_mllib(design, *pair) for pair in zip(problems, variants, strict=True)]
+def fit_variants(design: Design, variants: Sequence[Variant]) -> list[np.ndarray]:
+    """The weights of each variant."""
+    problems = [_with_ridge(design, _problem(design, variant), variant) for variant in variants]
+    return [fit.weights for fit in solve(design, problems)]
+
+
+def intercept_only(width: int, n_positive: float, n_negative: float) -> np.ndarray:
+    """The weights that give every row about the share of defaults, from which a search starts."""
+    return np.append(np.zeros(width - 1), math.log((n_positive + 0.5) / (n_negative + 0.5)))
 
 
 def _problem(design: Design, variant: Variant) -> Problem:
@@ -52,7 +52,7 @@ def _problem(design: Design, variant: Variant) -> Problem:
         raise ValueError("there are no rows to train on")
     n_negative = n_rows - n_positive
     weight = n_negative / n_positive if variant.balanced and n_positive and n_negative else 1.0
-    start = np.append(np.zeros(design.width - 1), math.log((weight * n_positive + 0.5) / (n_negative + 0.5)))
+    start = intercept_only(design.width, weight * n_positive, n_negative)
     return Problem(start, variant.folds, weight, tolerance=variant.tolerance)
 
 
@@ -61,14 +61,4 @@ def _with_ridge(design: Design, problem: Problem, variant: Variant) -> Problem:
         return problem
     n_rows, n_positive = design.counts(variant.folds)
     total_weight = n_rows + (problem.positive_weight - 1) * n_positive
-    return replace(problem, precision=np.diag(variant.penalty * total_weight * design.variances(variant.folds)))
-
-
-def _fit_with_mllib(design: Design, problem: Problem, variant: Variant) -> np.ndarray:
-    vectors = design.training.where(F.expr(design.fold).isin(list(variant.folds))).vectors()
-    weighted = vectors.withColumn("weight", F.when(F.col("label") == 1, problem.positive_weight).otherwise(1.0))
-    learner = LogisticRegression(
-        family="binomial", weightCol="weight", regParam=variant.penalty, maxIter=MAX_ITERATIONS, tol=variant.tolerance
-    )
-    fitted = learner.fit(weighted)
-    return np.append(fitted.coefficients.toArray(), fitted.intercept)
+    return replace(problem, precision=design.diagonal(variant.penalty * total_weight * design.variances(variant.folds)))

@@ -1,22 +1,24 @@
-"""Newton's method for logistic regression, which needs about ten passes where L-BFGS needs a hundred.
+"""Newton's method for logistic regression of any width, in about ten steps where L-BFGS needs a hundred.
 
-A hessian has a cell for each pair of inputs, which limits the method to models of moderate width.
+Each step solves the same linear system by preconditioned conjugate gradients. The preconditioner is the true
+hessian among the numbers and the frequent categories, and its diagonal for the rare ones. Where no category is
+left over it is exact, so a step costs one pass; otherwise each further iteration costs a pass with sums that are
+as long as the model is wide.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+from creditloom.models.curvature import Curvature
 from creditloom.models.design import Derivatives, Design, Point
-from creditloom.session import TooLargeError
 
 log = logging.getLogger(__name__)
 
-MAX_INPUTS = 1000
 MAX_ITERATIONS = 100
 
 # An objective that rises by less than this share has not risen.
@@ -25,10 +27,16 @@ ROUNDING = 1e-12
 # How far the weight of a 0/1 input may move in one step, in log odds.
 LONGEST_STEP = 8.0
 
+# Of all equally good steps, this share of each input's own curvature picks the shortest.
+RIDGE = 1e-9
+
+# Conjugate gradients end once they have found all but this share of what a step can gain.
+STEP_TOLERANCE = 1e-8
+
 
 @dataclass(frozen=True)
 class Problem:
-    """Minimise the summed log loss of some `folds`, plus (w - centre)' precision (w - centre) / 2.
+    """Minimise the summed log loss of some `folds`, plus tilt' d + d' precision d / 2, where d = w - centre.
 
     The search begins at `start`. A default counts as `positive_weight` rows. The fit ends with the first
     step that is expected to lower the objective by less than `tolerance` per row.
@@ -38,47 +46,46 @@ class Problem:
     folds: Sequence[int] = (0,)
     positive_weight: float = 1.0
     centre: np.ndarray | float = 0.0
-    precision: np.ndarray | None = None
+    precision: Curvature | None = None
+    tilt: np.ndarray | float = 0.0
     tolerance: float = 1e-12
 
 
 @dataclass(frozen=True)
 class Fit:
-    """Weights, with the summed log loss and its hessian (the information matrix) before the last step."""
+    """Weights, with the hessian of the summed log loss (the information matrix) before the last step."""
 
     weights: np.ndarray
-    loss: float
-    information: np.ndarray
+    information: Curvature
 
     def standard_errors(self) -> np.ndarray | None:
-        """The standard errors of an unpenalised fit; None if the weights are not unique."""
-        scale = np.sqrt(np.diag(self.information))
-        if not (scale > 0).all():
+        """The standard errors of an unpenalised fit; None if the weights are not unique or not all paired."""
+        scale = np.sqrt(self.information.diagonal())
+        if not (self.information.is_whole and (scale > 0).all()):
             return None
-        scaled = self.information / np.outer(scale, scale)
+        scaled = self.information.dense / np.outer(scale, scale)
         return np.sqrt(np.diag(np.linalg.inv(scaled))) / scale if np.linalg.eigvalsh(scaled)[0] > 1e-12 else None
 
 
 def solve(design: Design, problems: Sequence[Problem]) -> list[Fit]:
-    """Minimise all problems. Those that are unfinished share each pass over the rows."""
-    if design.width > MAX_INPUTS:
-        raise TooLargeError(f"{design.width:,} inputs are too many for Newton's method; the limit is {MAX_INPUTS:,}")
-    searches = unfinished = [_Search(problem) for problem in problems]
-    passes = 0
-    while unfinished and passes < MAX_ITERATIONS:
+    """Minimise all problems. Those that are unfinished share the pass that starts each step."""
+    searches = unfinished = [_Search(design, problem) for problem in problems]
+    steps = 0
+    while unfinished and steps < MAX_ITERATIONS:
         for search, found in zip(unfinished, design.derivatives([s.point for s in unfinished]), strict=True):
             search.advance(found)
         unfinished = [search for search in unfinished if not search.has_converged]
-        passes += 1
-    log.info("fitted %d logistic models in %d passes; %d did not converge", len(problems), passes, len(unfinished))
+        steps += 1
+    log.info("fitted %d logistic models in %d steps; %d did not converge", len(problems), steps, len(unfinished))
     return [search.best for search in searches]
 
 
 class _Search:
     """One problem between passes: the point to try next, and the best one so far."""
 
-    def __init__(self, problem: Problem) -> None:
-        self.problem = problem
+    def __init__(self, design: Design, problem: Problem) -> None:
+        self.design, self.problem = design, problem
+        self.precision = problem.precision or design.diagonal(np.zeros(design.width))
         self.point = Point(problem.start, problem.folds, problem.positive_weight)
         self.best: Fit | None = None
         self.lowest = np.inf
@@ -87,43 +94,97 @@ class _Search:
     def advance(self, found: Derivatives) -> None:
         """Take Newton's step from the point that was tried, or go half way back if that was worse."""
         problem, weights = self.problem, self.point.weights
-        precision = np.zeros_like(found.hessian) if problem.precision is None else problem.precision
-        pull = precision @ (weights - problem.centre)
-        objective, gradient = found.loss + pull @ (weights - problem.centre) / 2, found.gradient + pull
-        if self.best and not objective <= self.lowest * (1 + ROUNDING):
+        pull = self.precision.times(weights - problem.centre)
+        objective = found.loss + (problem.tilt + pull / 2) @ (weights - problem.centre)
+        if self.best and not objective <= self.lowest + ROUNDING * abs(self.lowest):
             self.point = self.point._replace(weights=(weights + self.best.weights) / 2)
             self.has_overshot = True
             return
-        step = _newton_step(found.hessian + precision + self._damping(found.hessian, gradient), gradient)
+        gradient = found.gradient + problem.tilt + pull
+        step = self._step(found, gradient)
         self.has_converged = step @ gradient / 2 <= problem.tolerance * max(found.rows, 1)
         self.point, self.lowest = self.point._replace(weights=weights - step), objective
-        self.best = Fit(self.point.weights if self.has_converged else weights, found.loss, found.hessian)
+        self.best = Fit(self.point.weights if self.has_converged else weights, found.hessian)
+
+    def _step(self, found: Derivatives, gradient: np.ndarray) -> np.ndarray:
+        """The shortest Newton step in centred and scaled inputs.
+
+        A column's indicators add up to the intercept, so there are many equally good steps. This one leaves a
+        constant input at 0 and a column's weights around 0, which makes an unseen category an average one.
+        """
+        added = self.precision.plus(self.design.diagonal(self._damping(found, gradient)))
+        matrix, intercept = found.hessian.plus(added), np.append(np.zeros(len(gradient) - 1), 1.0)
+        last_row = found.intercept_row + added.times(intercept)
+        if last_row[-1] <= 0:
+            return np.zeros(len(gradient))
+        means = last_row / last_row[-1]
+        spread = matrix.diagonal() - means * last_row
+        moving = spread > 1e-11 * matrix.diagonal()
+        ridge = RIDGE * spread * moving
+        precondition = _preconditioner(matrix, means, np.where(moving, spread, 0))
+
+        def uncentred(vector: np.ndarray) -> np.ndarray:
+            return vector - intercept * (means @ vector)
+
+        def times(vector: np.ndarray) -> np.ndarray:
+            full = uncentred(vector)
+            return (self.design.hessian_times(self.point, full) + added.times(full) + ridge * vector) * moving
+
+        target = (gradient - means * gradient[-1]) * moving
+        step = precondition(target) if matrix.is_whole else _conjugate_gradients(times, precondition, target)
+        step = uncentred(step) + intercept * gradient[-1] / last_row[-1]
+
+        # Raising all weights of a column and lowering the intercept changes no row, so the rows cannot guide
+        # the iterations in that direction. It is settled here, without a pass.
+        for places in self.design.partly_paired_columns:
+            if np.isclose(found.intercept_row[places].sum(), found.intercept_row[-1], rtol=1e-12, atol=0):
+                shift = -intercept
+                shift[places] = moving[places]
+                resistance = added.times(shift) + ridge * shift
+                if moving[places].any():
+                    step += shift * (shift @ (gradient - found.gradient) - resistance @ step) / (resistance @ shift)
+        return step
 
-    def _damping(self, hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    def _damping(self, found: Derivatives, gradient: np.ndarray) -> np.ndarray:
         """Extra curvature that keeps the step of a 0/1 input below `LONGEST_STEP`, and fades with the gradient.
 
         The loss of a rare category is nearly flat on one side, from where a full step would overshoot by far.
         Long steps that several inputs take together are often right, and are only held back after a failure.
         """
-        is_flag = np.isclose(np.diag(hessian), hessian[-1], rtol=1e-9, atol=0)
+        own = found.hessian.diagonal()
+        is_flag = np.isclose(own, found.intercept_row, rtol=1e-9, atol=0)
         needed = np.abs(gradient) / LONGEST_STEP
-        return np.diag(is_flag * (needed if self.has_overshot else np.maximum(needed - np.diag(hessian), 0)))
-
-
-def _newton_step(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    """The shortest Newton step in centred and scaled inputs.
-
-    A column's indicators add up to the intercept, so there are many equally good steps. This one leaves a
-    constant input at 0 and a column's weights around 0, which makes an unseen category an average one.
-    """
-    step = np.zeros(len(gradient))
-    if hessian[-1, -1] <= 0:
-        return step
-    means = hessian[-1, :-1] / hessian[-1, -1]
-    centred = hessian[:-1, :-1] - np.outer(means, hessian[-1, :-1])
-    [moving] = np.nonzero(np.diag(centred) > 1e-11 * np.diag(hessian)[:-1])
-    scale = np.sqrt(np.diag(centred)[moving])
-    scaled = centred[np.ix_(moving, moving)] / np.outer(scale, scale) + 1e-9 * np.eye(len(moving))
-    step[moving] = np.linalg.solve(scaled, (gradient[:-1] - means * gradient[-1])[moving] / scale) / scale
-    step[-1] = gradient[-1] / hessian[-1, -1] - means @ step[:-1]
-    return step
+        return is_flag * (needed if self.has_overshot else np.maximum(needed - own, 0))
+
+
+def _preconditioner(matrix: Curvature, means: np.ndarray, spread: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Solving with the centred `matrix`, for the inputs whose `spread` is not 0."""
+    [kept] = np.nonzero(spread[matrix.paired])
+    places, scale = matrix.paired[kept], np.sqrt(spread[matrix.paired[kept]])
+    centred = matrix.dense[np.ix_(kept, kept)] - np.outer(means[places], matrix.dense[-1, kept])
+    scaled = centred / np.outer(scale, scale) + RIDGE * np.eye(len(kept))
+
+    def precondition(residual: np.ndarray) -> np.ndarray:
+        solution = np.divide(residual, spread, out=np.zeros(len(spread)), where=spread > 0)
+        solution[places] = np.linalg.solve(scaled, residual[places] / scale) / scale
+        return solution
+
+    return precondition
+
+
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], precondition: Callable[[np.ndarray], np.ndarray], target: np.ndarray
+) -> np.ndarray:
+    solution, residual, direction = np.zeros(len(target)), target, precondition(target)
+    remaining = at_first = residual @ direction
+    for _ in range(MAX_ITERATIONS):
+        if remaining <= STEP_TOLERANCE * at_first:
+            break
+        product = times(direction)
+        if (curvature := direction @ product) <= 0:
+            break
+        solution, residual = solution + remaining / curvature * direction, residual - remaining / curvature * product
+        improved, before = precondition(residual), remaining
+        remaining = residual @ improved
+        direction = improved + remaining / before * direction
+    return solution

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.cleaning import finite_or_zero, quoted
+from creditloom.functions.cleaning import quoted
 from creditloom.operators.encoding import Encoding, fit_encoding
 from creditloom.operators.roles import Roles
 from creditloom.session import cached, spread
@@ -26,20 +26,12 @@ class TrainingSet:
         """A part of the rows, under the same encoding."""
         return replace(self, rows=self.rows.where(condition))
 
-    def spread(self, rows_per_task: int) -> TrainingSet:
-        """The same rows over more tasks, if there are idle cores; for a learner that does much work per row."""
-        return replace(self, rows=spread(self.rows, "key", rows_per_task))
-
     def non_empty(self) -> TrainingSet:
         """This set, after checking that it has a row."""
         if self.rows.isEmpty():
             raise ValueError("there are no rows to train on")
         return self
 
-    def vectors(self) -> DataFrame:
-        """The rows as MLlib takes them, with `features` in place of `inputs`."""
-        return self.encoding.with_vectors(self.non_empty().rows)
-
 
 def encode(
     df: DataFrame, roles: Roles, keep: Sequence[str] = (), encoding: Encoding | None = None
@@ -49,7 +41,8 @@ def encode(
     labelled = df.where(label.isNotNull())
     encoding = encoding or fit_encoding(labelled, roles)
     key = F.col(quoted(roles.key)).alias("key")
-    return TrainingSet(spread(labelled, roles.key).select(key, label, encoding.inputs(finite_or_zero), *keep), encoding)
+    rows = encoding.prepared(spread(labelled, roles.key))
+    return TrainingSet(rows.select(key, label, encoding.inputs(), *keep), encoding)
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.arrays import as_matrix
-from creditloom.functions.cleaning import filled_number, finite_or_zero
 from creditloom.functions.scores import THRESHOLD, sigmoid
 from creditloom.operators.cells import column_name
 from creditloom.operators.encoding import INPUTS, Encoding
@@ -47,19 +46,15 @@ class Node(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """Boosted trees, whose outputs add up to a margin, or if `averaged` a forest of probabilities.
-
-    An ensemble that was fitted here has `finite_inputs`: it reads an infinity as missing, as its training did.
-    """
+    """Boosted trees, whose outputs add up to a margin, or if `averaged` a forest of probabilities."""
 
     nodes: Sequence[Node]
     averaged: bool = False
-    finite_inputs: bool = False
 
     @classmethod
-    def from_table(cls, table: DataFrame, averaged: bool = False) -> TreeEnsemble:
+    def from_table(cls, table: DataFrame, averaged: bool = False, max_nodes: int = MAX_NODES) -> TreeEnsemble:
         """Read a table that has the columns of `Node`."""
-        rows = collect_at_most(table.select(*Node._fields), MAX_NODES, "the ensemble")
+        rows = collect_at_most(table.select(*Node._fields), max_nodes, "the ensemble")
         return cls(sorted((Node(*row) for row in rows), key=lambda node: node[:2]), averaged)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -68,14 +63,14 @@ class TreeEnsemble:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the ensemble, in place of any earlier one."""
-        flags = {"averaged": F.lit(self.averaged), "finite_inputs": F.lit(self.finite_inputs)}
-        self.to_table(spark).withColumns(flags).coalesce(1).write.mode("overwrite").parquet(path)
+        table = self.to_table(spark).withColumn("averaged", F.lit(self.averaged))
+        table.coalesce(1).write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeEnsemble:
         """The ensemble that `save` stored."""
         table = spark.read.parquet(path)
-        return replace(cls.from_table(table), **table.select("averaged", "finite_inputs").first().asDict())
+        return cls.from_table(table, table.first().averaged)
 
     @property
     def n_trees(self) -> int:
@@ -83,7 +78,10 @@ class TreeEnsemble:
         return sum(node.node_no == 1 for node in self.nodes)
 
     def outputs(self, roles: Roles) -> Column:
-        """A struct with the `total` of the trees' outputs, and the `votes`: outputs above one half."""
+        """A struct with the `total` of the trees' outputs, and the `votes`: outputs above one half.
+
+        It reads rows that the trees' `encoding` has prepared, which only matters if they test very many categories.
+        """
         encoding = self.encoding(roles)
         walker = self.walker(encoding)
 
@@ -95,7 +93,7 @@ class TreeEnsemble:
                 votes += output > THRESHOLD
             return pa.StructArray.from_arrays([total, votes], ["total", "votes"])
 
-        return F.arrow_udf(add_up, "total double, votes int")(self._inputs(encoding))
+        return F.arrow_udf(add_up, "total double, votes int")(encoding.inputs())
 
     def probability(self, outputs: Column) -> Column:
         """The probability that the struct of `outputs` stands for."""
@@ -103,7 +101,9 @@ class TreeEnsemble:
 
     def with_probability(self, df: DataFrame, roles: Roles, name: str = "probability") -> DataFrame:
         """`df` with each row's probability of default."""
-        return df.withColumn(name, self.probability(self.outputs(roles)))
+        prepared = self.encoding(roles).prepared(df)
+        scored = prepared.withColumn(name, self.probability(self.outputs(roles)))
+        return scored.drop(*set(prepared.columns) - set(df.columns))
 
     def contributions(self, df: DataFrame, roles: Roles) -> DataFrame:
         """For each row and tested column: the steps that the column decided, and how far they moved the total.
@@ -131,7 +131,7 @@ class TreeEnsemble:
                 yield pa.record_batch(columns, [key, "position", "n_steps", "contribution"])
 
         schema = f"`{key}` {df.schema[key].dataType.simpleString()}, position int, n_steps int, contribution double"
-        credits = df.select(key, self._inputs(encoding)).mapInArrow(credit, schema)
+        credits = encoding.prepared(df).select(key, encoding.inputs()).mapInArrow(credit, schema)
         return credits.select(key, column_name(names), "n_steps", "contribution")
 
     def encoding(self, roles: Roles) -> Encoding:
@@ -172,9 +172,6 @@ class TreeEnsemble:
             value=np.array([node.node_value for node in self.nodes], float),
         )
 
-    def _inputs(self, encoding: Encoding) -> Column:
-        return encoding.inputs(finite_or_zero if self.finite_inputs else filled_number)
-
 
 class Walker(NamedTuple):
     """Trees as arrays over their nodes.

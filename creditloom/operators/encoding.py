@@ -7,8 +7,9 @@ holds the indicators of each categorical column in table order, followed by the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -17,16 +18,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.cleaning import array_of, filled_category, filled_number, quoted
-from creditloom.functions.constants import constant_array, lookup
+from creditloom.functions.constants import (
+    MAX_INLINE_BYTES,
+    MAX_INLINE_KEYS,
+    beyond_inline,
+    constant_array,
+    lookup,
+    with_lookup,
+)
 from creditloom.operators.cells import category_cells, column_name
 from creditloom.operators.profile import schema_report
 from creditloom.operators.roles import Roles
 from creditloom.operators.running import with_places
-from creditloom.session import TooLargeError, cached, checkpointed, collect_at_most, local_frame
-
-# A vocabulary within both limits is held in memory and sent to every task.
-MAX_CATEGORIES = 100_000
-MAX_VOCABULARY_BYTES = 32 * 2**20
+from creditloom.session import checkpointed, local_frame
 
 INPUTS = "inputs"
 FEATURES = "features"
@@ -55,25 +59,31 @@ class Encoding:
         indicators = [(name, category) for name, categories in self.vocabularies.items() for category in categories]
         return [*indicators, *((name, None) for name in self.numeric)]
 
+    def prepared(self, df: DataFrame) -> DataFrame:
+        """`df` as `index`, `inputs` and `dense` need it: with the indexes of very large vocabularies joined on."""
+        for name, column in self._joined.items():
+            df = with_lookup(df, column, F.expr(filled_category(name)), *self._indexes(name))
+        return df
+
     def index(self, name: str) -> Column:
         """The index of a categorical column's value, as a double."""
-        categories = self.vocabularies[name]
-        indexes = {category: index for index, category in enumerate(categories)}
-        return lookup(F.expr(filled_category(name)), indexes, len(categories))
+        if name in self._joined:
+            return F.col(self._joined[name])
+        return lookup(F.expr(filled_category(name)), *self._indexes(name))
 
-    def inputs(self, read_number: Callable[[str], str] = filled_number) -> Column:
+    def inputs(self) -> Column:
         """A row in compact form: an array with the index or the number of each of `columns`."""
         indexes = F.array(*map(self.index, self.vocabularies)).cast("array<double>")
-        return F.concat(indexes, F.expr(array_of(map(read_number, self.numeric), "DOUBLE"))).alias(INPUTS)
+        return F.concat(indexes, F.expr(array_of(map(filled_number, self.numeric), "DOUBLE"))).alias(INPUTS)
 
-    def dense(self, read_number: Callable[[str], str] = filled_number) -> Column:
+    def dense(self) -> Column:
         """A row's feature vector as an array of doubles."""
         blocks = []
         for name, size in zip(self.vocabularies, self.sizes, strict=True):
             # A window onto a single 1 between zeros; for an unseen value it ends just before the 1.
             ruler = constant_array([0] * size + [1] + [0] * size, "double")
             blocks.append(F.slice(ruler, size + 1 - self.index(name).cast("int"), size))
-        return F.concat(*blocks, F.expr(array_of(map(read_number, self.numeric), "DOUBLE"))).alias(FEATURES)
+        return F.concat(*blocks, F.expr(array_of(map(filled_number, self.numeric), "DOUBLE"))).alias(FEATURES)
 
     def with_vectors(self, df: DataFrame) -> DataFrame:
         """Replace the column `inputs` by the sparse MLlib vector `features`."""
@@ -100,8 +110,7 @@ class Encoding:
     @classmethod
     def from_table(cls, table: DataFrame) -> Encoding:
         """The encoding that `to_table` stored."""
-        rows = sorted(collect_at_most(table, 2 * MAX_CATEGORIES, "the encoding"))
-        return cls.of_terms([(name, category) for _, name, category in rows])
+        return cls.of_terms([(name, category) for _, name, category in sorted(table.collect())])
 
     @classmethod
     def of_terms(cls, terms: Sequence[tuple[str, str | None]]) -> Encoding:
@@ -112,23 +121,25 @@ class Encoding:
                 vocabularies.setdefault(name, []).append(category)
         return cls(vocabularies, [name for name, category in terms if category is None])
 
+    @cached_property
+    def _joined(self) -> dict[str, str]:
+        return {name: f"_joined_index_{place}" for place, name in enumerate(beyond_inline(self.vocabularies))}
+
+    def _indexes(self, name: str) -> tuple[dict[str, int], int]:
+        return {category: index for index, category in enumerate(self.vocabularies[name])}, len(self.vocabularies[name])
+
 
 def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that hold each category (`value`) of each column (`position`), from one scan."""
     return category_cells(df, columns).groupBy("position", "value").agg(F.count("*").alias("n_rows"))
 
 
-def fit_encoding(training: DataFrame, roles: Roles, max_categories: int = MAX_CATEGORIES) -> Encoding:
-    """Learn the encoding of a model. Its size is checked first, since a model has to fit in memory."""
-    with cached(category_counts(training, roles.categorical)) as counts:
-        sizes, n_bytes = _measure(counts, roles.categorical)
-        if sum(sizes) > max_categories or n_bytes > MAX_VOCABULARY_BYTES:
-            widest = roles.categorical[sizes.index(max(sizes))]
-            raise TooLargeError(
-                f"{sum(sizes):,} categories in {n_bytes:,} bytes are too many for a model; "
-                f"the widest column is {widest!r} with {max(sizes):,}"
-            )
-        return _collect_encoding(counts, roles)
+def fit_encoding(training: DataFrame, roles: Roles) -> Encoding:
+    """Learn the encoding of a model, with a place for every category.
+
+    Like the weights, it is held in memory; `spark.driver.maxResultSize` bounds it, and `input_counts` sizes it.
+    """
+    return _collect_encoding(category_counts(training, roles.categorical), roles)
 
 
 def input_counts(df: DataFrame, roles: Roles) -> DataFrame:
@@ -158,7 +169,7 @@ def vocabulary(training: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def index_categories(
-    df: DataFrame, training: DataFrame, roles: Roles, max_categories: int = MAX_CATEGORIES
+    df: DataFrame, training: DataFrame, roles: Roles, max_categories: int = MAX_INLINE_KEYS
 ) -> DataFrame:
     """The key of each row of `df`, and `<column>_indexed` for every categorical column.
 
@@ -168,8 +179,9 @@ def index_categories(
     columns = roles.categorical
     counts = checkpointed(category_counts(training, columns))
     sizes, n_bytes = _measure(counts, columns)
-    if sum(sizes) <= max_categories and n_bytes <= MAX_VOCABULARY_BYTES:
-        indexes = list(map(_collect_encoding(counts, roles).index, columns))
+    if sum(sizes) <= max_categories and n_bytes <= MAX_INLINE_BYTES:
+        encoding = _collect_encoding(counts, roles)
+        df, indexes = encoding.prepared(df), list(map(encoding.index, columns))
     else:
         df, indexes = _join_indexes(df, _with_index(counts), roles, sizes, max_categories)
     named = zip(columns, indexes, sizes, strict=True)
@@ -216,7 +228,7 @@ def _join_indexes(
     """`df` with the indexes of its rare categories joined on, and the index of each categorical column."""
     columns = roles.categorical
     is_frequent = (F.col("category_index") < max_categories // len(columns)) & (
-        F.octet_length("value") <= MAX_VOCABULARY_BYTES // max(max_categories, 1)
+        F.octet_length("value") <= MAX_INLINE_BYTES // max(max_categories, 1)
     )
     frequent = numbered.where(is_frequent).select("position", "value", "category_index")
     tables: list[dict[str, int]] = [{} for _ in columns]

@@ -28,6 +28,22 @@ def fill_missing(df: DataFrame, roles: Roles) -> DataFrame:
     return df.selectExpr(*(f"{filled.get(name, quoted(name))} AS {quoted(name)}" for name in df.columns))
 
 
+def usable_rows(df: DataFrame, roles: Roles) -> DataFrame:
+    """The rows whose id reads as a whole number and whose label as 0 or 1, with both as bigint.
+
+    In a converted export, one gap or stray word makes either column double or text.
+    """
+
+    def whole(name: str) -> str:
+        if df.schema[name].dataType.simpleString() == "bigint":
+            return quoted(name)
+        exact = f"try_cast({quoted(name)} AS DECIMAL(38, 18))"
+        return f"IF({exact} % 1 = 0, try_cast({exact} AS BIGINT), NULL)"
+
+    typed = df.withColumns({name: F.expr(whole(name)) for name in (roles.key, roles.label)})
+    return typed.where(F.col(quoted(roles.key)).isNotNull() & F.col(quoted(roles.label)).isin(0, 1))
+
+
 def labelled_features(df: DataFrame, roles: Roles) -> DataFrame:
     """The label, named `label`, and the features; the id is left out so that no model can learn it."""
     return df.select(roles.as_label(), *map(quoted, roles.features))

@@ -42,7 +42,7 @@ def missing_values(df: DataFrame, roles: Roles) -> DataFrame:
 def category_default_rates(df: DataFrame, roles: Roles) -> DataFrame:
     """The default rate of every category, and its lift over the rate of the whole table."""
     overall_rate = df.agg(F.avg(roles.label)).first()[0]
-    counts = _category_counts(df, roles)
+    counts = category_groups(df, roles)
     rate = F.col("n_default") / F.col("n_rows")
     return counts.select(
         column_name(roles.categorical),
@@ -54,11 +54,10 @@ def category_default_rates(df: DataFrame, roles: Roles) -> DataFrame:
     )
 
 
-def information_values(df: DataFrame, roles: Roles, parts: int = 10) -> DataFrame:
-    """How differently the two classes spread over each feature's groups.
+def number_groups(df: DataFrame, roles: Roles, parts: int = 10) -> DataFrame:
+    """Each numeric feature (`position`) cut into `parts` by exact rank, with each part's rows and defaults.
 
-    A category is a group. Numbers are cut into `parts` by their exact rank, keeping equal values
-    together, and missing numbers form one more group.
+    Equal values stay together. Missing numbers form one more group, whose `least_value` is null.
     """
     values = (
         number_cells(df, roles.numeric, [roles.label])
@@ -66,12 +65,22 @@ def information_values(df: DataFrame, roles: Roles, parts: int = 10) -> DataFram
         .agg(*_label_counts(roles.label))
         .withColumn("present", F.expr("IF(value IS NULL, 0, n_rows)"))
     )
-    numbers = (
+    return (
         running_totals(values, ["position"], ["value"], ["present"])
         .groupBy("position", F.expr(f"IF(value IS NULL, -1, {parts} * present_before DIV present_total) AS part"))
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_default").alias("n_default"))
+        .agg(F.min("value").alias("least_value"), *(F.sum(count).alias(count) for count in ("n_rows", "n_default")))
     )
-    categories = _category_counts(df, roles)
+
+
+def category_groups(df: DataFrame, roles: Roles) -> DataFrame:
+    """The rows and defaults of each category (`value`) of each categorical feature (`position`)."""
+    cells = category_cells(df, roles.categorical, [roles.label])
+    return cells.groupBy("position", "value").agg(*_label_counts(roles.label))
+
+
+def information_values(df: DataFrame, roles: Roles, parts: int = 10) -> DataFrame:
+    """How differently the two classes spread over each feature's `number_groups` or `category_groups`."""
+    numbers, categories = number_groups(df, roles, parts), category_groups(df, roles)
 
     def per_column(groups: DataFrame, columns: Sequence[str]) -> DataFrame:
         classes = groups.withColumn("n_repaid", F.col("n_rows") - F.col("n_default"))
@@ -119,8 +128,3 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _label_counts(label: str) -> list[Column]:
     return [F.count("*").alias("n_rows"), F.count_if(F.col(label) == 1).alias("n_default")]
-
-
-def _category_counts(df: DataFrame, roles: Roles) -> DataFrame:
-    cells = category_cells(df, roles.categorical, [roles.label])
-    return cells.groupBy("position", "value").agg(*_label_counts(roles.label))

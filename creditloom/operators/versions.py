@@ -30,7 +30,10 @@ def received_between(feed: DataFrame, after: datetime.date | None, through: date
     """The messages that first arrived after one day, if given, and by the end of another.
 
     A message that is delivered again keeps its time of arrival, so all its copies fall into the same days.
+    A day that is not over is refused, since the rest of it would never be asked for again.
     """
+    if through >= feed.sparkSession.range(1).select(F.current_date()).first()[0]:
+        raise ValueError(f"{through} is not over yet")
     received, one_day = F.col("received_at"), datetime.timedelta(days=1)
     so_far = feed.where(received < F.lit(through + one_day))
     return so_far if after is None else so_far.where(received >= F.lit(after + one_day))

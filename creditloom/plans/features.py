@@ -63,4 +63,4 @@ def dense_feature_table(spark: SparkSession, data_root: str) -> DataFrame:
     marked = preparation.with_subset(table, key=roles.key)
     fitted = encoding.fit_encoding(marked.where(IS_TRAIN), roles)
     label = F.col(roles.label).cast("double").alias("label")
-    return marked.select(roles.key, SUBSET, label, fitted.dense())
+    return fitted.prepared(marked).select(roles.key, SUBSET, label, fitted.dense())

@@ -17,6 +17,7 @@ from creditloom.models.exact_tree import first_tree
 from creditloom.models.forest import fit_forest
 from creditloom.models.learners import fit_models
 from creditloom.models.logistic import fit_logistic
+from creditloom.models.stacking import stack
 from creditloom.models.stumps import boost_stumps
 from creditloom.plans.inputs import labelled
 from creditloom.session import scratch_folder
@@ -73,6 +74,11 @@ def boosted_fit_and_score(spark: SparkSession, data_root: str) -> DataFrame:
     return training.fit_and_score(*labelled(spark, data_root), fit_boosted)
 
 
+def stack_models(spark: SparkSession, data_root: str) -> DataFrame:
+    """Every past application under the three learners, each fitted without its fold, and under their blend."""
+    return stack(*labelled(spark, data_root))
+
+
 def logistic_coefficients(spark: SparkSession, data_root: str) -> DataFrame:
     """The coefficients and standard errors of a six-column logistic model, fitted to convergence."""
     return explain.coefficients(*labelled(spark, data_root), READABLE_COLUMNS)

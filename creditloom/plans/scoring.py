@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,12 @@ from creditloom.functions.scores import sigmoid
 from creditloom.jobs.scoring import score_from_saved, train_and_save
 from creditloom.models import explain
 from creditloom.models.base import score, with_prediction
+from creditloom.models.scorecard import apply_scorecard, fit_scorecard
+from creditloom.operators.calibration import calibrated, fit_isotonic
 from creditloom.operators.ranking import riskiest
 from creditloom.plans.inputs import labelled, stored_logistic, stored_trees, unlabelled
-from creditloom.session import scratch_folder
+from creditloom.session import in_parallel, scratch_folder
+from creditloom.sources.tables import write_table
 
 
 def score_stored_logistic(spark: SparkSession, data_root: str) -> DataFrame:
@@ -27,7 +32,7 @@ def score_stored_forest(spark: SparkSession, data_root: str) -> DataFrame:
     """The probability and class of each new application under the stored forest, and the trees that vote default."""
     table, roles = unlabelled(spark, data_root)
     forest = stored_trees(spark, data_root, "forest")
-    walked = table.select(roles.key, forest.outputs(roles).alias("outputs"))
+    walked = forest.encoding(roles).prepared(table).select(roles.key, forest.outputs(roles).alias("outputs"))
     scored = with_prediction(walked.withColumn("probability", forest.probability(F.col("outputs"))))
     return scored.select(roles.key, "probability", "prediction", F.col("outputs.votes").alias("n_votes"))
 
@@ -45,6 +50,26 @@ def score_new_applications(spark: SparkSession, data_root: str) -> DataFrame:
     return score_from_saved(spark, data_root, f"{folder}/models", folder)
 
 
+def build_scorecard(spark: SparkSession, data_root: str) -> DataFrame:
+    """Build and write a points scorecard from the past applications, and score the new ones from what was written."""
+    card = write_table(fit_scorecard(*labelled(spark, data_root)), scratch_folder(spark, "scorecard"), "scorecard")
+    return apply_scorecard(card, *unlabelled(spark, data_root))
+
+
+def recalibrate_scores(spark: SparkSession, data_root: str) -> DataFrame:
+    """Both stored ensembles' probabilities of each new application, raw and corrected to the past default rates."""
+    (past, roles), (new, _) = labelled(spark, data_root), unlabelled(spark, data_root)
+
+    def recalibrate(name: str) -> DataFrame:
+        model, raw = stored_trees(spark, data_root, name), "raw_probability"
+        pools = fit_isotonic(model.with_probability(past, roles, raw), raw, roles.label)
+        scored = model.with_probability(new, roles, raw).select(roles.key, F.lit(name).alias("model_name"), raw)
+        return scored.withColumn("probability", calibrated(pools, F.col(raw)))
+
+    boosted, forest = in_parallel(spark, {name: partial(recalibrate, name) for name in ("boosted", "forest")}).values()
+    return boosted.union(forest)
+
+
 def logistic_reason_codes(spark: SparkSession, data_root: str) -> DataFrame:
     """The three features that raise each new applicant's risk most under the stored logistic model."""
     return explain.reason_codes(stored_logistic(spark, data_root), *unlabelled(spark, data_root))

@@ -6,7 +6,7 @@ headers AS (
 ),
 split_lines AS (
     SELECT line_id, file_name, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS parts
-    FROM csv_lines WHERE line <> ''
+    FROM csv_lines WHERE regexp_matches(line, '[^\x00-\x20]')
 ),
 raw_fields AS (
     SELECT line_id, file_name, table_name, column_name, ordinal, len(parts) > width AS is_rejected,

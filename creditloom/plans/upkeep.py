@@ -25,6 +25,8 @@ from creditloom.jobs.daily import run_daily
 from creditloom.jobs.ingest import validate_export
 from creditloom.jobs.maintenance import ApplicationTable, stage_next_training_table
 from creditloom.jobs.profiling import DailyProfile
+from creditloom.jobs.promotion import ModelRegistry, challenge_live_model
+from creditloom.plans.inputs import stored_trees
 from creditloom.session import scratch_folder
 from creditloom.sources.tables import read_table
 
@@ -55,6 +57,12 @@ def refresh_training_table(spark: SparkSession, data_root: str) -> DataFrame:
     return rows.select(ID, LABEL, "feature_source", "label_source", *HEADLINE_COLUMNS)
 
 
+def retrain_and_promote(spark: SparkSession, data_root: str) -> DataFrame:
+    """The new applications under the stored boosted model, a retrained one, and whichever is live after their test."""
+    registry = ModelRegistry(spark, scratch_folder(spark, "models"), stored_trees(spark, data_root, "boosted"))
+    return challenge_live_model(spark, data_root, registry)
+
+
 def incremental_daily_profile(spark: SparkSession, data_root: str) -> DataFrame:
     """The feed's running summary statistics for every day, loaded in two runs that each read only their days."""
     feed = read_table(spark, data_root, FEED)
@@ -65,7 +73,7 @@ def incremental_daily_profile(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def _middle_and_last_day(feed: DataFrame) -> tuple[datetime.date, datetime.date]:
-    """Of the days on which messages arrived; today for an empty feed."""
-    day = F.to_date("received_at")
-    first, last = (found or datetime.date.today() for found in feed.agg(F.min(day), F.max(day)).first())
+    """Of the days on which messages arrived; yesterday at the latest, and for an empty feed."""
+    day, yesterday = F.to_date("received_at"), F.current_date() - 1
+    first, last = feed.agg(F.least(F.min(day), yesterday), F.least(F.max(day), yesterday)).first()
     return first + (last - first) // 2, last

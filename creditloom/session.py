@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 import threading
 import uuid
@@ -11,9 +12,10 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import SparkContext, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +26,7 @@ V = TypeVar("V")
 # Below this many rows, starting another task costs more than it saves.
 MIN_ROWS_PER_TASK = 20_000
 
+_seen_by_executors: set[str] = set()
 _cache_users: Counter[int] = Counter()
 _cache_lock = threading.Lock()
 
@@ -62,7 +65,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder. On a cluster, a `file:`
+    folder is refused unless the executors can be seen to share it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -72,9 +76,19 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="creditloom-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
+    if not context.master.startswith("local") and context.getCheckpointDir() not in _seen_by_executors:
+        _require_shared(context, context.getCheckpointDir())
     return folder.rstrip("/")
 
 
+def _require_shared(context: SparkContext, folder: str) -> None:
+    """Spark has just made `folder` under a new name, so executors only find it on a disk that all have mounted."""
+    location, tasks = urlparse(folder), context.defaultParallelism
+    if location.scheme == "file" and not all(context.parallelize([location.path] * tasks).map(os.path.isdir).collect()):
+        raise RuntimeError(f"spark.checkpoint.dir is on a disk that the executors do not share: {folder}")
+    _seen_by_executors.add(folder)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -110,7 +124,7 @@ def spread(df: DataFrame, key: str, rows_per_task: int = MIN_ROWS_PER_TASK) -> D
     """Give every core a share of a table that is stored in too few pieces.
 
     A table that already has a partition per core is returned as it is, so large inputs are never
-    shuffled. Rows are placed and ordered by `key`, which keeps seeded fits repeatable.
+    shuffled. Rows are placed and ordered by `key`, so that sums are rounded alike in every run.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.select(key).rdd.getNumPartitions() >= cores:

@@ -82,12 +82,10 @@ class KeyedTable:
         if len(self._parts(number + 1)[1]) >= self.compact_every:
             self.snapshots.add(self.read(before=number + 1), number)
 
-    def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: as they were `before` a batch, and only those that match a row of `keys`, if given."""
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The current rows, or those that were current `before` a batch."""
         snapshot_numbers, change_numbers = self._parts(before)
         snapshot, changes = self.snapshots.read(snapshot_numbers), self.changes.read(change_numbers)
-        if keys is not None:
-            return latest_per_key(snapshot.union(changes).join(keys, keys.columns, "semi"), self.key, self.order)
         if not change_numbers:
             return snapshot
         changed = changes.select(self.key)

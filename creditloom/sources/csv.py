@@ -80,11 +80,18 @@ def stream_records(reader: DataStreamReader, folder: str, names: Sequence[str])
 
 
 def parse_records(lines: DataFrame, names: Sequence[str], line: str = "line") -> DataFrame:
-    """The records of a table of raw data lines, beside that table's own columns."""
-    parsed = lines.where(F.col(line) != "").select("*", F.inline(F.array(_parsed(line, names))))
+    """The records of a table of raw data lines, beside that table's own columns. Blank lines are skipped."""
+    parsed = lines.where(F.col(line).rlike(r"[^\x00-\x20]")).select("*", F.inline(F.array(_parsed(line, names))))
     return _mark_excess(parsed, names)
 
 
+def read_rejected(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The `rejected_lines` of a file without line breaks in quotes. Only lines with enough commas are parsed."""
+    lines = spark.read.text(path).toDF("_line")
+    commas = F.octet_length("_line") - F.octet_length(F.replace("_line", F.lit(",")))
+    return rejected_lines(parse_records(lines.where(commas >= len(names)), names, "_line"))
+
+
 def well_formed(records: DataFrame) -> DataFrame:
     """The records that have no more fields than the header."""
     return records.where(F.col(EXCESS_LINE).isNull()).drop(EXCESS_LINE)

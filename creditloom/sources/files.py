@@ -51,10 +51,18 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder inside the shared one, which is removed again when the `with` block ends."""
-    path = scratch_folder(spark, purpose)
+def temporary_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
+    """A new folder inside `parent` or the shared folder, which is removed again when the `with` block ends."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}" if parent else scratch_folder(spark, purpose)
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     try:

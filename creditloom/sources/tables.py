@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import logging
 from collections.abc import Sequence
 from functools import partial
@@ -15,6 +16,9 @@ log = logging.getLogger(__name__)
 
 SUFFIX = ".parquet"
 
+# The folder under a data root that keeps the tables which publishing has replaced, until they are expired.
+REPLACED = ".replaced"
+
 
 def table_path(root: str, name: str) -> str:
     """Where a table lies. A name cannot point outside the root, since writing it replaces data."""
@@ -50,15 +54,33 @@ def require_distinct_folders(spark: SparkSession, source: str, target: str) -> N
 def publish(spark: SparkSession, staging: str, root: str, names: Sequence[str] | None = None) -> list[str]:
     """Copy the staged tables, or just `names`, under `root` and return their names.
 
-    Each wholly replaces the table of its name and other tables are left alone. The staged tables are
-    only read, so a run that was stopped is completed by running it again.
+    Each wholly replaces the table of its name and other tables are left alone. All are written beside the
+    published ones first and then swapped in by renaming, so a failed run leaves the earlier tables readable.
+    The staged tables are only read, so a run that was stopped is completed by running it again.
     """
     require_distinct_folders(spark, staging, root)
     names = list_tables(spark, staging) if names is None else list(names)
+    replaced = f"{root}/{REPLACED}/{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S.%f}"
+
+    with files.temporary_folder(spark, "drafts", root) as drafts:
 
-    def copy(name: str) -> None:
-        write_table(read_table(spark, staging, name), root, name)
-        log.info("published %s under %s", name, root)
+        def copy(name: str) -> None:
+            write_table(read_table(spark, staging, name), drafts, name)
 
-    in_parallel(spark, {name: partial(copy, name) for name in names})
+        in_parallel(spark, {name: partial(copy, name) for name in names})
+        for name in names:
+            _swap(spark, *(table_path(folder, name) for folder in (drafts, root, replaced)))
+            log.info("published %s under %s", name, root)
     return names
+
+
+def _swap(spark: SparkSession, draft: str, live: str, retired: str) -> None:
+    if not files.exists(spark, live):
+        files.move(spark, draft, live)
+        return
+    files.move(spark, live, retired)
+    try:
+        files.move(spark, draft, live)
+    except Exception:
+        files.move(spark, retired, live)
+        raise

@@ -27,9 +27,8 @@ def land_feed(feed: DataFrame, output: str, every: str | None = None) -> list[St
     spark = feed.sparkSession
     is_complete = F.col(ID).isNotNull() & F.col("changed_at").isNotNull()
     dated = feed.withColumn("change_date", F.col("changed_at").cast("date"))
-    # Each day is written by several tasks, so that a busy one does not hold up the batch.
-    writer_of_day = F.pmod(F.xxhash64("message_id"), F.lit(max(1, spark.sparkContext.defaultParallelism // 4)))
-    landed = distinct_messages(dated.where(is_complete)).repartition("change_date", writer_of_day)
+    # Rows are written from the shuffle on the message id, so all tasks share even a single busy day.
+    landed = distinct_messages(dated.where(is_complete))
     quarantined = distinct_messages(dated.where(~is_complete))
     return [
         _append(landed, output, LANDED, every, folders_by=["change_date"]),

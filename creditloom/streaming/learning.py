@@ -2,7 +2,8 @@
 
 Beside its weights, a version of the model stores the information matrix of all rows learned so far. That
 matrix stands in for those rows as a quadratic penalty (a Laplace approximation), so a few Newton steps on
-the new rows alone come close to training on the whole history again.
+the new rows alone come close to training on the whole history again. A correction first takes the share of
+the rows that it replaces out of that penalty.
 """
 
 from __future__ import annotations
@@ -14,38 +15,41 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from creditloom.functions.cleaning import finite_or_zero
-from creditloom.models.design import Design
+from creditloom.models.curvature import Curvature
+from creditloom.models.design import Design, Point, paired_places
 from creditloom.models.linear import INTERCEPT, LinearModel
 from creditloom.models.newton import Problem, solve
 from creditloom.models.training_set import TrainingSet
 from creditloom.operators.encoding import INPUTS, Encoding
 from creditloom.operators.roles import Roles
-from creditloom.session import cached, local_frame
+from creditloom.session import local_frame
 from creditloom.sources.batches import BatchFolders
-from creditloom.streaming.matching import OutcomeMatcher
-from creditloom.streaming.runtime import start
+from creditloom.streaming.matching import match_changes
+from creditloom.streaming.runtime import after_computing, start
 
 VERSION_SCHEMA = (
-    "version bigint, n_new bigint, n_learned bigint, loss_before double, loss_after double, "
-    "weights array<double>, information array<double>"
+    "version bigint, n_new bigint, n_corrected bigint, n_learned bigint, loss_before double, loss_after double, "
+    "weights array<double>, paired_information array<double>, single_information array<double>"
 )
 
+# The folds of a batch: the matches that begin to hold, and those that they replace.
+_LEARNED, _RETRACTED = 0, 1
+
 
 @dataclass(frozen=True)
 class _State:
     n_learned: int
     weights: np.ndarray
-    information: np.ndarray
+    information: Curvature
 
 
 class OnlineModel:
     """Versions of a logistic model with the terms of `initial`, one for each batch that brought new labels.
 
-    An application is learned once, in the batch in which it first has both a message and an outcome,
-    and with the versions of them that hold then. `damping` is the precision with which each weight is held
-    to its last value; it keeps a category with two loans from getting an extreme weight. Below 1,
-    `memory` lets the earlier rows fade by that factor in every update.
+    An application is learned when it first has both a message and an outcome, and relearned when either is
+    corrected. `damping` is the precision with which each weight is held to its last value; it keeps a category
+    with two loans from getting an extreme weight. Below 1, `memory` lets the earlier rows fade by that factor
+    in every update.
     """
 
     def __init__(
@@ -61,47 +65,55 @@ class OnlineModel:
         terms = initial.restricted_to(roles).weights
         self.encoding = Encoding.of_terms([term for term in terms if term[0] != INTERCEPT])
         weights = np.array([*(terms[term] for term in self.encoding.terms), initial.intercept])
-        self._initial = _State(0, weights, np.zeros((len(weights), len(weights))))
-        self._matcher = OutcomeMatcher(spark, f"{path}/facts", "array<double>")
+        self._paired = paired_places(self.encoding)
+        self._initial = _State(0, weights, Curvature.of_diagonal(self._paired, np.zeros(len(weights))))
         self._versions = BatchFolders(spark, f"{path}/versions", VERSION_SCHEMA)
 
     def start(self, feed: DataFrame, outcomes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow both streams; either side of an application may come first."""
-        facts = self._matcher.facts(feed, self.encoding.inputs(finite_or_zero), outcomes)
-        return start(self.spark, facts.writeStream.foreachBatch(self._apply), f"{self.path}/checkpoint", every)
+        changes = match_changes(self.encoding.prepared(feed), self.encoding.inputs(), outcomes)
+        writer = changes.writeStream.foreachBatch(after_computing(self._apply))
+        return start(self.spark, writer, f"{self.path}/checkpoint", every)
 
     def current(self) -> LinearModel:
         """The newest version."""
         return LinearModel.of(self.encoding, self._state().weights)
 
     def history(self) -> DataFrame:
-        """Per version: the rows that it learned, and their mean log loss before and after it did."""
-        return self._versions.read().drop("weights", "information")
+        """Per version: the new and the corrected rows that it learned, and their mean log loss before and after it did."""
+        return self._versions.read().drop("weights", "paired_information", "single_information")
 
     def _state(self, before: float = math.inf) -> _State:
         row = self._versions.read_last(before).first()
         if row is None:
             return self._initial
-        return _State(row.n_learned, np.array(row.weights), np.reshape(row.information, (len(row.weights), -1)))
+        dense = np.reshape(row.paired_information, (len(self._paired), -1))
+        information = Curvature(self._paired, dense, np.array(row.single_information))
+        return _State(row.n_learned, np.array(row.weights), information)
 
-    def _apply(self, facts: DataFrame, batch: int) -> None:
-        matches = self._matcher.apply(facts, batch).where("before IS NULL AND after IS NOT NULL")
-        with cached(matches.selectExpr(f"after.detail AS {INPUTS}", "after.label")) as new:
-            if not new.isEmpty():
-                self._versions.add(self._learn(TrainingSet(new, self.encoding), batch), batch)
+    def _apply(self, changes: DataFrame, batch: int) -> None:
+        if not changes.isEmpty():
+            rows = TrainingSet(changes.withColumnRenamed("detail", INPUTS), self.encoding)
+            self._versions.add(self._learn(rows, batch), batch)
 
-    def _learn(self, new: TrainingSet, batch: int) -> DataFrame:
+    def _learn(self, changes: TrainingSet, batch: int) -> DataFrame:
         """The next version. It starts from the one before this batch, so a replay learns nothing twice."""
         state = self._state(before=batch)
-        remembered = self.memory * state.information
-        with Design(new) as design:
-            n_new, _ = design.counts()
+        remembered, tilt = state.information.scaled(self.memory), 0.0
+        with Design(changes, f"IF(sign > 0, {_LEARNED}, {_RETRACTED})", n_folds=2) as design:
+            n_rows, n_corrected = design.counts([_LEARNED])[0], design.counts([_RETRACTED])[0]
+            if n_corrected:
+                [retracted] = design.derivatives([Point(state.weights, [_RETRACTED], 1.0)])
+                remembered = remembered.without(retracted.hessian.scaled(self.memory))
+                tilt = -self.memory * retracted.gradient
             # Numbers are damped on their own scale; indicators and the intercept on the scale 1.
-            scale = design.means() ** 2 + design.variances()
+            scale = design.means([_LEARNED, _RETRACTED]) ** 2 + design.variances([_LEARNED, _RETRACTED])
             scale[: sum(self.encoding.sizes)] = 1
-            [loss_before] = design.losses([state.weights], [0])
-            precision = remembered + np.diag(self.damping * scale)
-            [fit] = solve(design, [Problem(state.weights, centre=state.weights, precision=precision)])
-        information = (remembered + fit.information).ravel()
-        row = (batch, n_new, state.n_learned + n_new, loss_before / n_new, fit.loss / n_new, fit.weights, information)
+            precision = remembered.plus(design.diagonal(self.damping * scale))
+            problem = Problem(state.weights, [_LEARNED], centre=state.weights, precision=precision, tilt=tilt)
+            [fit] = solve(design, [problem])
+            losses = design.losses([state.weights, fit.weights], [_LEARNED, _LEARNED]) / n_rows
+        information, n_new = remembered.plus(fit.information), n_rows - n_corrected
+        counts = (batch, n_new, n_corrected, state.n_learned + n_new)
+        row = (*counts, *losses, fit.weights, information.dense.ravel(), information.single)
         return local_frame(self.spark, [row], VERSION_SCHEMA)

@@ -1,59 +1,92 @@
 """Matching applications with their outcomes, when both are streams and either may come first.
 
 A stream-stream join would keep every row in state until a watermark passes, and could not retract a
-match that a correction replaces. Instead, messages and reports are stored as two kinds of *fact* about an
-application, of which the newest holds, and a batch is told what it changed.
+match that a correction replaces. Instead, messages and reports are two kinds of *fact* about an application,
+and the newest of each kind is kept in keyed state. A batch reads only the state of the ids that it brings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from creditloom.catalog import ID, LABEL, MESSAGE_ORDER, OUTCOME_ORDER
 from creditloom.operators.versions import usable_reports
-from creditloom.sources.batches import KeyedTable
-
-_ORDER = ("time", "fact_id")
-
 
-class OutcomeMatcher:
-    """Remembers the newest message and the newest report of every application.
-
-    Of a message only its time and a `detail` of the type `detail_type` are kept.
-    """
+# Neighbouring ids share a state row, which spreads the cost of a Python call over many of them.
+IDS_PER_STATE_ROW = 64
 
-    def __init__(self, spark: SparkSession, path: str, detail_type: str) -> None:
-        schema = f"{ID} long, is_report boolean, time timestamp_ntz, fact_id long, detail {detail_type}, label long"
-        self._facts = KeyedTable(spark, path, schema, [ID, "is_report"], _ORDER)
+_NO_TIME = -(2**63)
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_STATE_SCHEMA = "facts array<struct<id: long, is_report: boolean, time: long, fact_id: long, numbers: binary>>"
+_CHANGE_SCHEMA = f"{ID} long, sign int, is_correction boolean, time long, detail array<double>, label long"
 
-    @staticmethod
-    def facts(feed: DataFrame, detail: Column, outcomes: DataFrame) -> DataFrame:
-        """Both streams as one."""
 
-        def head(is_report: bool, time: str, fact_id: str) -> list[Column | str]:
-            stamp = F.col(time).cast("timestamp_ntz").alias("time")
-            return [ID, F.lit(is_report).alias("is_report"), stamp, F.col(fact_id).alias("fact_id")]
+def match_changes(feed: DataFrame, detail: Column, outcomes: DataFrame) -> DataFrame:
+    """The stream of what each batch changes about the applications that have both a message and a report.
 
-        messages = feed.dropna(subset=[ID]).select(*head(False, *MESSAGE_ORDER), detail.alias("detail"))
-        reports = usable_reports(outcomes).select(*head(True, *OUTCOME_ORDER), F.col(LABEL).alias("label"))
-        return messages.unionByName(reports, allowMissingColumns=True)
-
-    def apply(self, facts: DataFrame, batch: int) -> DataFrame:
-        """Store a batch of `facts`, and return the match of each application in it, `before` and `after`.
-
-        A match has the message's `time` and `detail` and the report's `label`; it is null while either side
-        is missing. Applying a batch again returns the same.
-        """
-        self._facts.merge(facts, batch)
-        new = self._facts.changes.read([batch])
-        old = self._facts.read(before=batch, keys=new.select(ID))
-        both = old.withColumn("is_old", F.lit(True)).union(new.withColumn("is_old", F.lit(False)))
-
-        def match(among: Column) -> Column:
-            fact = F.struct(*_ORDER, "detail", "label")
-            message, report = (F.max(F.when(among & (F.col("is_report") == kind), fact)) for kind in (False, True))
-            fields = (message["time"].alias("time"), message["detail"].alias("detail"), report["label"].alias("label"))
-            return F.when(message.isNotNull() & report.isNotNull(), F.struct(*fields))
+    A match has the newest message's `time` and `detail` (an array of doubles) and the newest report's `label`.
+    It comes with the `sign` 1 when it begins to hold, and with -1 when another replaces it; both rows of such
+    a pair are marked `is_correction`.
+    """
 
-        return both.groupBy(ID).agg(match(F.col("is_old")).alias("before"), match(F.lit(True)).alias("after"))
+    def facts(rows: DataFrame, is_report: bool, order: tuple[str, str], numbers: Column) -> DataFrame:
+        time = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, CAST({order[0]} AS TIMESTAMP_NTZ))")
+        return rows.select(
+            F.col(ID).cast("long").alias("id"),
+            F.lit(is_report).alias("is_report"),
+            F.coalesce(time, F.lit(_NO_TIME)).alias("time"),
+            F.col(order[1]).alias("fact_id"),
+            numbers.cast("array<double>").alias("numbers"),
+        )
+
+    messages = facts(feed.dropna(subset=[ID]), False, MESSAGE_ORDER, detail)
+    both = messages.union(facts(usable_reports(outcomes), True, OUTCOME_ORDER, F.array(LABEL)))
+    changes = (
+        both.mapInArrow(_newest_nearby, both.schema)
+        .withColumn("state_row", F.expr(f"id DIV {IDS_PER_STATE_ROW}"))
+        .groupBy("state_row")
+        .applyInPandasWithState(_match, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    )
+    return changes.withColumn("time", F.expr(f"timestampadd(MICROSECOND, nullif(time, {_NO_TIME}L), {_EPOCH})"))
+
+
+def _newest_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop outdated facts before the shuffle, so that a flood for one id leaves one for every Arrow batch."""
+    for batch in batches:
+        ids, kinds, times, fact_ids = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:4])
+        order = np.lexsort((fact_ids, times, kinds, ids))
+        is_last = np.ones(len(order), bool)
+        is_last[:-1] = (np.diff(ids[order]) != 0) | np.diff(kinds[order])
+        yield batch.take(order[is_last])
+
+
+def _match(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    stored = state.get[0] if state.exists else []
+    before = {(key, kind): (time, fact_id, bytes(numbers)) for key, kind, time, fact_id, numbers in stored}
+    after = dict(before)
+    for chunk in chunks:
+        columns = (chunk[name].tolist() for name in ("id", "is_report", "time", "fact_id", "numbers"))
+        for key, kind, time, fact_id, numbers in zip(*columns, strict=True):
+            if (key, kind) not in after or (time, fact_id) > after[key, kind][:2]:
+                after[key, kind] = time, fact_id, np.asarray(numbers, float).tobytes()
+    state.update(([(*place, *fact) for place, fact in after.items()],))
+
+    def match_of(facts: dict, key: int) -> tuple | None:
+        message, report = facts.get((key, False)), facts.get((key, True))
+        return message and report and (message[0], message[2], int(np.frombuffer(report[2])[0]))
+
+    rows = []
+    for key in {key for key, _ in after}:
+        old, new = match_of(before, key), match_of(after, key)
+        if old != new:
+            for sign, (time, detail, label) in ((-1, old), (1, new)) if old else ((1, new),):
+                rows.append((key, sign, bool(old), time, np.frombuffer(detail), label))
+    if rows:
+        yield pd.DataFrame(rows, columns=[ID, "sign", "is_correction", "time", "detail", "label"])

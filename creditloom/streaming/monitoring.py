@@ -16,7 +16,7 @@ from creditloom.operators.cells import column_name, finite_cells
 from creditloom.operators.drift import divergence
 from creditloom.operators.histograms import value_spans, with_bin
 from creditloom.sources.batches import BatchFolders, KeyedTable
-from creditloom.streaming.matching import OutcomeMatcher
+from creditloom.streaming.matching import match_changes
 from creditloom.streaming.runtime import after_computing, distinct_messages, start
 
 
@@ -134,24 +134,25 @@ class LiveMetrics:
 
     def __init__(self, spark: SparkSession, path: str, score: str = MAIN_SCORE) -> None:
         self.spark, self.path, self.score = spark, path, score
-        self._matcher = OutcomeMatcher(spark, f"{path}/facts", "double")
         schema = "week_start date, " + ", ".join(f"{cell} bigint" for cell in CONFUSION)
         self._counts = BatchFolders(spark, f"{path}/counts", schema)
 
     def start(self, feed: DataFrame, outcomes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow both streams."""
-        facts = self._matcher.facts(feed.dropna(subset=["changed_at"]), F.expr(finite(self.score)), outcomes)
-        return start(self.spark, facts.writeStream.foreachBatch(self._count), f"{self.path}/checkpoint", every)
+        detail = F.expr(f"array(coalesce({finite(self.score)}, double('nan')))")
+        changes = match_changes(feed.dropna(subset=["changed_at"]), detail, outcomes)
+        writer = changes.writeStream.foreachBatch(after_computing(self._count))
+        return start(self.spark, writer, f"{self.path}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """One row per week that has a scored application with an outcome."""
         weeks = self._counts.read_last().withColumn("n_rows", F.expr(" + ".join(CONFUSION))).where("n_rows > 0")
         return weeks.withColumns(class_metrics()).select("week_start", "n_rows", *CONFUSION, "accuracy", "f1_binary")
 
-    def _count(self, facts: DataFrame, batch: int) -> None:
-        matches = self._matcher.apply(facts, batch).selectExpr("stack(2, -1, before, 1, after) AS (sign, match)")
-        sign, label = F.col("sign"), F.col("match.label")
-        counts = confusion_counts(predicted_class(F.col("match.detail")), sign * label, sign * (1 - label))
-        change = matches.dropna().groupBy(week_of("match.time").alias("week_start")).agg(*counts)
+    def _count(self, changes: DataFrame, batch: int) -> None:
+        sign, label, score = F.col("sign"), F.col("label"), F.col("detail")[0]
+        counts = confusion_counts(predicted_class(score), sign * label, sign * (1 - label))
+        scored = changes.where(score.isNotNull() & ~F.isnan(score))
+        change = scored.groupBy(week_of("time").alias("week_start")).agg(*counts)
         both = change.union(self._counts.read_last(before=batch))
         self._counts.add(both.groupBy("week_start").agg(*(F.sum(cell).alias(cell) for cell in CONFUSION)), batch)

@@ -133,3 +133,16 @@ def test_only_the_first_sound_line_of_an_id_passes(spark, max_broadcast):
     checked = spark.createDataFrame(rows, "line_id bigint, sk_id_curr bigint, reason string")
     reasons = [row[-1] for row in rows_of(mark_repeated_ids(checked, max_broadcast=max_broadcast))]
     assert reasons == ["bad_value", None, None, "bad_id", *["repeated_id"] * 45]
+
+
+def test_conversion_and_validation_both_skip_lines_of_blanks(spark, csv_file, tmp_path):
+    header, lines = "sk_id_curr,target", ["1,0", " \t ", "", '2,"1,x"', "3,1,too many", "4,1"]
+    staging, schema = str(tmp_path / "staging"), StructType.fromDDL("sk_id_curr bigint, target bigint")
+    [table] = convert_csv(spark, {"loans": csv_file("\n".join([header, *lines]))}, staging, schema).values()
+    assert rows_of(table) == [(1, 0), (2, None), (4, 1)]
+    assert rows_of(read_table(spark, f"{staging}/rejected", "loans")) == [("3,1,too many",)]
+
+    files = spark.createDataFrame([("f", "checked", header)], "file_name string, table_name string, header_line string")
+    rows = [(number, "f", line) for number, line in enumerate(lines)]
+    faults = validate_export(files, spark.createDataFrame(rows, "line_id long, file_name string, line string"), schema, staging)
+    assert rows_of(faults.select("line_id")) == [(3,), (4,)] and read_table(spark, staging, "checked").count() == 2

@@ -1,8 +1,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import functions as F
 
 from creditloom.functions.hashing import key_bucket
 from creditloom.jobs.training import fit_and_score
@@ -50,11 +52,15 @@ def test_one_category_gives_its_default_rates_and_an_unseen_one_lies_between(spa
 
 
 @pytest.mark.parametrize("variant", [Variant(), Variant(balanced=True), Variant(penalty=0.05, tolerance=1e-12)])
-def test_newton_and_the_method_for_wide_models_agree(df, roles, variant):
+def test_the_fit_equals_that_of_mllib(df, roles, variant):
     training = encode(df, roles)
     with Design(training) as design:
-        fits = [fit_variants(design, [variant], limit)[0] for limit in (1000, 0)]
-    newton, mllib = (scored(LinearModel.of(training.encoding, weights), df, roles) for weights in fits)
+        [weights], (n_rows, n_positive) = fit_variants(design, [variant]), design.counts()
+    row_weight = F.when(F.col("label") == 1, n_rows / n_positive - 1 if variant.balanced else 1.0).otherwise(1.0)
+    vectors = training.encoding.with_vectors(training.rows).withColumn("weight", row_weight)
+    fitted = LogisticRegression(weightCol="weight", regParam=variant.penalty, tol=variant.tolerance).fit(vectors)
+    fits = weights, [*fitted.coefficients, fitted.intercept]
+    newton, mllib = (scored(LinearModel.of(training.encoding, own), df, roles) for own in fits)
     assert newton["probability"].to_numpy() == pytest.approx(mllib["probability"].to_numpy(), abs=5e-3)
 
 

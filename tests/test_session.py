@@ -28,6 +28,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_cluster_may_name_a_file_folder_only_if_the_executors_see_it(spark, tmp_path):
+    def cluster(folder):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folder, defaultParallelism=2)
+        context.parallelize = spark.sparkContext.parallelize
+        return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
+
+    assert shared_folder(cluster(f"file:{tmp_path}")) == f"file:{tmp_path}"
+    with pytest.raises(RuntimeError, match="do not share"):
+        shared_folder(cluster(f"file:{tmp_path}/not-mounted-there"))
+
+
 def test_the_cache_is_released_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), cached(spark.range(5)) as numbers:
         assert numbers.is_cached and numbers.count() == 5

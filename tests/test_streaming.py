@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from creditloom.catalog import FEED, MESSAGE_COLUMNS, OUTCOMES, TRAIN
 from creditloom.models.base import score
+from creditloom.models.linear import LinearModel
 from creditloom.operators.roles import Roles
 from creditloom.operators.versions import current_versions, final_outcomes
 from creditloom.plans import sql
@@ -100,7 +101,7 @@ def test_a_correction_replaces_what_it_counted_before(spark, medium_root, output
     assert_equals_report(LiveMetrics(spark, output).read(), "stream_live_metrics", medium_root)
 
 
-def test_the_online_model_learns_each_application_once_and_improves(spark, medium_root, output, run_in_deliveries):
+def test_the_online_model_counts_each_application_once_and_improves(spark, medium_root, output, run_in_deliveries):
     feed, initial = read_table(spark, medium_root, FEED), stored_logistic(spark, medium_root)
     roles = Roles.of(feed.schema, ignore=MESSAGE_COLUMNS)
     run_in_deliveries(medium_root, lambda *streams: [OnlineModel(spark, output, initial, roles).start(*streams)])
@@ -118,12 +119,58 @@ def test_the_online_model_learns_each_application_once_and_improves(spark, mediu
     assert loss_on_other_loans(online.current()) < 0.95 * loss_on_other_loans(initial)
 
 
+def deliver(spark, folder, name, ids, *columns):
+    """One more file of made-up messages or reports."""
+    rows = spark.range(ids.start, ids.stop, numPartitions=1).selectExpr("id AS sk_id_curr", *columns)
+    rows.write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def deliver_loans(spark, folder, ids, label):
+    message = ["id AS message_id", "timestamp_ntz'2025-01-06' AS changed_at", "id % 2 * 2D - 1 AS x", "string(id) AS shop"]
+    deliver(spark, folder, FEED, ids, *message)
+    deliver(spark, folder, OUTCOMES, ids, "id AS outcome_id", "date'2025-04-01' AS observed_at", f"{label} AS target")
+
+
+@pytest.mark.parametrize("n_shops", [0, 5000])
+def test_corrected_labels_move_the_model_to_their_own_fit(spark, tmp_path, n_shops):
+    initial = LinearModel({("x", None): 0.0} | {("shop", str(shop)): 0.0 for shop in range(n_shops)})
+
+    def learn(folder):
+        feed, outcomes = (stream_table(spark, str(folder), name) for name in (FEED, OUTCOMES))
+        model = OnlineModel(spark, f"{folder}/model", initial, Roles.of(feed.schema, ignore=MESSAGE_COLUMNS))
+        finish([model.start(feed, outcomes)])
+        return model, model.current().weights["x", None]
+
+    deliver_loans(spark, tmp_path / "right", range(200), "1 - id % 2")
+    deliver_loans(spark, tmp_path / "wrong", range(200), "id % 2")
+    (_, right), (_, wrong) = learn(tmp_path / "right"), learn(tmp_path / "wrong")
+    correction = ["id + 1000 AS outcome_id", "date'2025-05-01' AS observed_at", "1 - id % 2 AS target"]
+    deliver(spark, tmp_path / "wrong", OUTCOMES, range(200), *correction)
+    model, corrected = learn(tmp_path / "wrong")
+    assert wrong > 2 and right < -2 and corrected == pytest.approx(right, abs=0.05)
+    assert rows_of(model.history().select("n_new", "n_corrected", "n_learned")) == [(0, 200, 200), (200, 0, 200)]
+
+    forget_last_commit(tmp_path / "wrong")
+    assert learn(tmp_path / "wrong")[1] == corrected
+
+
+def test_a_small_batch_touches_as_little_after_a_long_history(spark, tmp_path, output):
+    def work_for(ids):
+        deliver_loans(spark, tmp_path, ids, "id % 2")
+        streams = (stream_table(spark, str(tmp_path), name) for name in (FEED, OUTCOMES))
+        finish([query := LiveMetrics(spark, output, "x").start(*streams)])
+        return query.lastProgress.numInputRows, query.lastProgress.stateOperators[0].numRowsUpdated
+
+    early, _, late = (work_for(ids) for ids in (range(5), range(1000, 21_000), range(5, 10)))
+    assert early == late == (10, 1) and LiveMetrics(spark, output).read().first().n_rows == 20_010
+
+
 def test_csv_files_are_converted_as_they_arrive(spark, tmp_path, output):
     schema = StructType.fromDDL("sk_id_curr bigint, target bigint, amt_credit double")
     landing = CsvLanding(spark, output, "loans", schema.names, schema)
     (tmp_path / "arrivals").mkdir()
     # Made-up lines, some of them corrupted on purpose.
-    for number, lines in enumerate(["1,0,10\n\n2,1,1d\n", '1,0,10\n3\n4,1,5,too many\n5,x,"7.5"\n']):
+    for number, lines in enumerate(["1,0,10\n\n \t\n2,1,1d\n", '1,0,10\n3\n4,1,5,too many\n5,x,"7.5"\n']):
         (tmp_path / "arrivals" / f"{number}.csv").write_text(f"sk_id_curr,target,amt_credit\n{lines}")
         finish(landing.start(str(tmp_path / "arrivals")))
         forget_last_commit(output)

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from creditloom.sources import files
 from creditloom.sources.batches import BatchFolders, KeyedTable
 from creditloom.sources.tables import list_tables, publish, read_table, table_path, write_table
 from tests.support import assert_same_rows, rows_of
@@ -26,6 +27,23 @@ def test_publishing_replaces_tables_of_the_same_name_only(spark, tmp_path):
         assert read_table(spark, root, "archive").count() == 3
 
 
+@pytest.mark.parametrize("failing", ["copy", "swap"])
+def test_a_failed_publish_leaves_the_earlier_tables_readable(spark, tmp_path, monkeypatch, failing):
+    staging, root, move = str(tmp_path / "staging"), str(tmp_path / "root"), files.move
+    write_table(spark.range(3), root, "loans")
+    write_table(spark.range(5), staging, "loans")
+
+    def move_all_but_drafts(spark, source, target):
+        if "drafts" in source:
+            raise OSError("made-up failure")
+        move(spark, source, target)
+
+    monkeypatch.setattr(files, "move", move_all_but_drafts if failing == "swap" else move)
+    with pytest.raises(Exception, match="made-up failure|absent"):
+        publish(spark, staging, root, ["loans", "absent"] if failing == "copy" else ["loans"])
+    assert read_table(spark, root, "loans").count() == 3 and not list((tmp_path / "root").glob("drafts*"))
+
+
 def test_publishing_a_folder_onto_itself_destroys_nothing(spark, tmp_path):
     write_table(spark.range(3), str(tmp_path), "loans")
     with pytest.raises(ValueError, match="itself"):
@@ -71,5 +89,3 @@ def test_the_greatest_version_wins_through_replays_and_compactions(spark, tmp_pa
         seen += batch
         assert rows_of(table.read()) == newest(seen)
     assert table.snapshots.numbers() == [0, 2, 4]
-    wanted = spark.createDataFrame([(1,), (5,), (99,)], "key int")
-    assert rows_of(table.read(keys=wanted)) == [row for row in newest(seen) if row[0] in (1, 5)]

@@ -9,8 +9,10 @@ from creditloom.jobs import daily
 from creditloom.jobs.daily import run_daily
 from creditloom.jobs.maintenance import ApplicationTable, stage_next_training_table
 from creditloom.jobs.profiling import DailyProfile
+from creditloom.models.boosting import Settings
 from creditloom.plans import sql
 from creditloom.sources.tables import list_tables, read_table
+from tests.datasets import applicants
 from tests.support import assert_same_rows, expected_rows, rows_of
 
 DAY = datetime.date(2025, 5, 1)
@@ -27,7 +29,7 @@ def tasks(spark, monkeypatch):
             failures[name] -= 1
             raise ConnectionError(name)
 
-    def model_job(spark, data_root, name):
+    def model_job(spark, data_root, name, **settings):
         attempt(name)
         return spark.createDataFrame([(name, 1.0)], "model string, auc double")
 
@@ -67,6 +69,46 @@ def test_a_restart_redoes_only_the_model_that_failed(spark, small_root, tmp_path
     assert len(calls) == 5 and len(list((tmp_path / "runs").iterdir())) == 2
 
 
+def test_a_restart_redoes_the_tasks_whose_settings_changed(spark, small_root, tmp_path, tasks):
+    calls, _ = tasks
+    run_daily(spark, small_root, str(tmp_path), DAY)
+    for settings, redone in (
+        ({"boosting": Settings(max_bins=256)}, ["boosted"]),
+        ({"boosting": Settings(max_bins=256)}, []),
+        ({}, ["boosted"]),
+        ({"fraction": 1.0}, ["boosted", "forest", "logistic"]),
+    ):
+        calls.clear()
+        run_daily(spark, small_root, str(tmp_path), DAY, **settings)
+        assert sorted(calls) == redone
+    assert "max_bins=64" in read_table(spark, f"{tmp_path}/runs/{DAY}/report", "boosted").first().settings
+
+
+def test_the_whole_run_from_csv_files(spark, tmp_path):
+    table = applicants(400).rename(columns={"income": "amt_income_total", "debt": "amt_credit", "age": "days_birth"})
+    # Made-up faults: a label of 2, a missing and a broken id, and an over-long line.
+    faults = "5,2,0.5\n,1,0.5\n7.5,1,0.5\n6" + "," * 30
+    (tmp_path / "train.csv").write_text(table.to_csv(index=False) + faults)
+    (tmp_path / "test.csv").write_text(table.drop(columns="target").head(5).to_csv(index=False))
+    settings = {"csv_files": {TRAIN: f"{tmp_path}/train.csv", TEST: f"{tmp_path}/test.csv"}, "fraction": 1.0}
+    report = run_daily(spark, f"{tmp_path}/staging", f"{tmp_path}/root", DAY, 0, boosting=Settings(rounds=20), **settings)
+    assert sorted(row.model for row in report.collect()) == ["boosted", "forest", "logistic"]
+    for row in report.collect():
+        assert (row.n_rejected, row.n_published, row.n_train + row.n_holdout) == (1, 403, 400)
+        assert row.tp + row.fn == row.n_positive and row.auc > 0.6
+    assert read_table(spark, f"{tmp_path}/root/runs/{DAY}/profile", "profile").count() > 150
+
+
+def test_a_day_that_is_not_over_is_refused(spark, small_root, tmp_path):
+    feed, today = read_table(spark, small_root, FEED), datetime.datetime.now(datetime.UTC).date()
+    profile = DailyProfile(spark, f"{tmp_path}/profile")
+    table = ApplicationTable(spark, f"{tmp_path}/table", read_table(spark, small_root, TEST))
+    for load in (profile.load, table.merge):
+        with pytest.raises(ValueError, match="not over"):
+            load(feed, through=today)
+    assert profile.loaded_through() is None
+
+
 def test_merging_in_any_batches_and_again_gives_the_same_table(spark, awkward_root, tmp_path):
     feed, published = read_table(spark, awkward_root, FEED), read_table(spark, awkward_root, TEST)
     for day in ("2025-01-20", "2025-03-01", "2025-03-01", "2025-02-01", "2026-01-01"):
@@ -86,6 +128,7 @@ def test_the_next_training_table_has_the_schema_of_the_last(spark, awkward_root,
     stored = read_table(spark, str(tmp_path), TRAIN)
     assert stored.dtypes == train.dtypes and stored.count() == rows.count()
     assert train.join(stored, "sk_id_curr", "anti").isEmpty()
+    assert "Join" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
 def test_days_are_loaded_once_and_never_read_again(spark, awkward_root, tmp_path):
