@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -52,16 +53,13 @@ class Blocks:
     def __exit__(self, *_: object) -> None:
         self.close()
 
-    def total(self, summarise: Callable[[Iterator[Block]], Sums]) -> Sums:
-        """One pass: the arrays that `summarise` returns for each partition, added up."""
-        sums = _add_up(self._blocks.mapPartitions(lambda blocks: [summarise(blocks)]), summarise(iter(())))
+    def total(self, summarise: Callable[[Iterator[Block]], Sums], merges: Sequence[np.ufunc] = ()) -> Sums:
+        """One pass: the arrays that `summarise` returns for each partition, added up unless `merges` says how."""
+        partial_sums = self._blocks.mapPartitions(lambda blocks: [summarise(blocks)])
+        sums = _add_up(partial_sums, summarise(iter(())), merges)
         self._release_replaced()
         return sums
 
-    def gather(self, pick: Callable[[Block], Iterable]) -> list:
-        """One pass: all that `pick` finds in the blocks. The caller has to know that this is little."""
-        return self._blocks.flatMap(pick).collect()
-
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block. The next pass does the work, and then releases the old blocks."""
         self._replaced.append(self._blocks)
@@ -89,9 +87,11 @@ def _pack_batches(df: DataFrame, pack: Callable[[pa.RecordBatch], Iterable[Block
     return df.mapInArrow(serialise, "pickled binary").rdd.map(lambda row: pickle.loads(row.pickled))
 
 
-def _add_up(partial_sums: RDD[Sums], zeros: Sums) -> Sums:
+def _add_up(partial_sums: RDD[Sums], zeros: Sums, merges: Sequence[np.ufunc]) -> Sums:
     def add(left: Sums | None, right: Sums | None) -> Sums | None:
-        return [a + b for a, b in zip(left, right, strict=True)] if left and right else left or right
+        if not (left and right):
+            return left or right
+        return [merge(a, b) for a, b, merge in zip(left, right, chain(merges, repeat(np.add)), strict=False)]
 
     fan_in = max(2, min(FAN_IN, FAN_IN_BYTES // max(1, sum(array.nbytes for array in zeros))))
     depth = math.ceil(math.log(max(partial_sums.getNumPartitions(), 1), fan_in))

@@ -2,8 +2,8 @@
 
 Most columns have few enough values to give each its own histogram cell, so one pass finds their best cut.
 A column with more values gets quantile buckets instead, and the pass bounds the gain inside each bucket.
-Only the buckets whose bound reaches the best gain are then searched value by value: in memory if they hold
-few rows, else in Spark. The result is exact either way, and memory does not grow with the data.
+Only the buckets whose bound reaches the best gain are divided further, by more passes over the same blocks,
+until each part holds one value or cannot win. The result is exact, and no sum grows with the data.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -22,21 +22,21 @@ from creditloom.models.binning import quantile_values
 from creditloom.models.blocks import Block, Blocks, Sums
 from creditloom.models.objective import MIN_GAIN, Objective
 from creditloom.operators.cells import filled_cells
-from creditloom.operators.splits import TIE, best_candidates, numeric_cuts
-from creditloom.session import local_frame
+from creditloom.operators.splits import TIE
 
 # Gives the node of a block's rows, counted from 0, their g + ih, and their summed loss.
 Weigh = Callable[[Block], tuple[np.ndarray | int, np.ndarray, float]]
 
-_RANGE_SCHEMA = "node int, position int, low double, high double, g0 double, h0 double, g_all double, h_all double"
+# The parts into which a pass divides a stretch, at most.
+_PARTS = 1024
 
 
 class GridLimits(NamedTuple):
-    """The single-value cells of all columns, the buckets of each other column, and the rows searched in memory."""
+    """The single-value cells of all columns, the buckets of each other column, and the parts of a refining pass."""
 
     exact_cells: int = 2**18
     buckets: int = 1024
-    rows_in_memory: int = 1_000_000
+    refined_cells: int = 2**16
 
 
 class Cut(NamedTuple):
@@ -101,6 +101,12 @@ class Grid:
             cells[position] = np.searchsorted(edges, numbers[:, position], side="right") - 1
         return {"cells": cells, "values": numbers.T[list(self.bucketed)]}
 
+    def locate(self, position: int, value: float) -> tuple[str, int, float]:
+        """Which matrix of a block, which row of it and which bound tell whether a column is below `value`."""
+        if position in self.bucketed:
+            return "values", self.bucketed.index(position), value
+        return "cells", position, int(np.searchsorted(self.edges[position], value))
+
     def is_bucket(self, position: int) -> np.ndarray:
         """Which cells of a column may hold several values."""
         edges = self.edges[position]
@@ -108,6 +114,17 @@ class Grid:
         return has_room & (position in self.bucketed)
 
 
+class _Stretch(NamedTuple):
+    """A node's values of a column from `low` to `high`, the sums to their left, and a bound on any cut among them."""
+
+    bound: float
+    position: int
+    node: int
+    low: float
+    high: float
+    before: complex
+
+
 class Level:
     """The histograms of some nodes, from one pass over the blocks of a grid, and their best cuts."""
 
@@ -116,17 +133,13 @@ class Level:
         sizes = [len(edges) for edges in grid.edges]
         (n_rows, loss), sums, *extras = blocks.total(partial(_summarise, sizes, grid.bucketed, n_nodes, weigh))
         self.mean_loss = loss / max(n_rows, 1)
-        # By column, then by node and cell. An extra has the sum of the positive g, and as imaginary part the rows.
+        # By column, then by node and cell. An extra has the sum of the positive g.
         self._sums = np.split(sums, np.cumsum(sizes)[:-1], axis=1)
         self._extras = dict(zip(grid.bucketed, extras, strict=True))
         self.totals: np.ndarray = self._sums[0].sum(axis=1)
 
-    def best_cuts(self, rows: Callable[[], DataFrame]) -> list[Cut | None]:
-        """The best cut of each node; it sends lower values left.
-
-        `rows` is only called if many rows have to be searched. It gives the rows of the blocks, with the
-        columns `node`, `g`, `h` and the array `numbers`.
-        """
+    def best_cuts(self) -> list[Cut | None]:
+        """The best cut of each node; it sends lower values left."""
         candidates: list[list[Cut]] = [[] for _ in self.totals]
         for position, (edges, sums) in enumerate(zip(self.grid.edges, self._sums, strict=True)):
             is_value = ~self.grid.is_bucket(position)
@@ -135,13 +148,16 @@ class Level:
                 left, usable = _before(sums[node, occupied]), is_value[occupied]
                 cuts += self._best_of(node, position, edges[occupied[usable]], left[usable])
 
-        needed = np.array([max([MIN_GAIN, *(cut.gain for cut in cuts)]) for cuts in candidates]) * (1 - TIE)
-        promising = {position: self._bounds(position) >= needed[:, None] for position in self.grid.bucketed}
-        n_rows = sum(self._extras[position].imag[is_open].sum() for position, is_open in promising.items())
-        if n_rows:
-            is_few = n_rows <= self.grid.limits.rows_in_memory
-            for node, cut in self._search_here(promising) if is_few else self._search_in_spark(promising, rows()):
-                candidates[node].append(cut)
+        def needed() -> np.ndarray:
+            return np.array([max([MIN_GAIN, *(cut.gain for cut in cuts)]) for cuts in candidates]) * (1 - TIE)
+
+        waiting = [stretch for position in self.grid.bucketed for stretch in self._buckets(position, needed())]
+        at_once = max(1, self.grid.limits.refined_cells // 16)
+        while waiting:
+            waiting.sort(key=lambda stretch: stretch.bound)
+            waiting[-at_once:] = self._refine(waiting[-at_once:], candidates)
+            bar = needed()
+            waiting = [stretch for stretch in waiting if stretch.bound >= bar[stretch.node]]
         return list(map(winner, candidates))
 
     def _best_of(self, node: int, position: int, values: np.ndarray, left: np.ndarray) -> list[Cut]:
@@ -152,49 +168,39 @@ class Level:
         best = np.argmax(gain >= gain.max() - TIE * abs(gain.max()))
         return [Cut(position, float(values[best]), float(gain[best]), left[best])]
 
-    def _bounds(self, position: int) -> np.ndarray:
-        """For each node and bucket, a gain that no cut inside exceeds; 0 for other cells and empty ones.
+    def _bounds(self, before: np.ndarray, sums: np.ndarray, positive: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """For each cell, a gain that no cut inside exceeds.
 
-        The gain is convex in the sums on the left, so in a bucket it peaks at a corner of their range.
+        The gain is convex in the sums on the left, so in a cell it peaks at a corner of their range.
         """
-        sums, extra = self._sums[position], self._extras[position]
-        corners = [_before(sums) + g + 1j * h for g in (extra.real, sums.real - extra.real) for h in (0, sums.imag)]
-        bounds = np.max([self.objective.raw_gain(corner, self.totals[:, None]) for corner in corners], axis=0)
-        return bounds * (self.grid.is_bucket(position) & (extra.imag > 0))
-
-    def _search_here(self, promising: dict[int, np.ndarray]) -> Iterator[tuple[int, Cut]]:
-        pieces = self.blocks.gather(partial(_rows_in_buckets, promising, self.weigh))
-        for position in {position for position, _ in pieces}:
-            own = (arrays for found_at, arrays in pieces if found_at == position)
-            nodes, values, derivatives = map(np.concatenate, zip(*own, strict=True))
-            for node in np.unique(nodes):
-                distinct, place = np.unique(values[nodes == node], return_inverse=True)
-                sums = np.zeros(len(distinct), complex)
-                np.add.at(sums, place, derivatives[nodes == node])
-                # To the left of a value lie the fetched values below it, and the earlier cells that were not fetched.
-                cell = np.searchsorted(self.grid.edges[position], distinct, side="right") - 1
-                left = _before(sums) + _before(self._sums[position][node] * ~promising[position][node])[cell]
-                yield from ((node, cut) for cut in self._best_of(node, position, distinct, left))
-
-    def _search_in_spark(self, promising: dict[int, np.ndarray], rows: DataFrame) -> Iterator[tuple[int, Cut]]:
-        """Each node's stretch of a column from its first promising bucket to its last is ordered by value."""
-        ranges = []
-        for position, is_open in promising.items():
-            edges, left = self.grid.edges[position], _before(self._sums[position])
-            for node in np.flatnonzero(is_open.any(axis=1)):
-                first, last = np.flatnonzero(is_open[node])[[0, -1]]
-                start, total = left[node, first], self.totals[node]
-                ranges.append(
-                    (node, position, edges[first], edges[last + 1], start.real, start.imag, total.real, total.imag)
-                )
-
-        by = ["node", "position"]
-        bounds = F.broadcast(local_frame(rows.sparkSession, ranges, _RANGE_SCHEMA))
-        cells = rows.join(bounds, "node").withColumn("value", F.expr("numbers[position]"))
-        cuts = numeric_cuts(cells.where("value BETWEEN low AND high"), by, {"g": F.sum("g"), "h": F.sum("h")})
-        sides = ["g0 + g_before AS g_before", "h0 + h_before AS h_before", "g_all AS g_total", "h_all AS h_total"]
-        gains = cuts.join(bounds, by).selectExpr(*by, "value", *sides).select("*", self.objective.gain_column())
-        return ((row.node, Cut.of(row)) for row in best_candidates(gains, "node", ["position", "value"]).collect())
+        corners = [before + g + 1j * h for g in (positive, sums.real - positive) for h in (0, sums.imag)]
+        return np.max([self.objective.raw_gain(corner, total) for corner in corners], axis=0)
+
+    def _buckets(self, position: int, needed: np.ndarray) -> Iterator[_Stretch]:
+        """The buckets of a column in which a cut could reach the `needed` gain of its node."""
+        edges, sums, before = self.grid.edges[position], self._sums[position], _before(self._sums[position])
+        bounds = self._bounds(before, sums, self._extras[position], self.totals[:, None])
+        for node, cell in np.argwhere((bounds >= needed[:, None]) & self.grid.is_bucket(position) & (sums != 0)):
+            high = np.nextafter(edges[cell + 1], -np.inf)
+            yield _Stretch(bounds[node, cell], position, node, edges[cell], high, before[node, cell])
+
+    def _refine(self, stretches: list[_Stretch], candidates: list[list[Cut]]) -> list[_Stretch]:
+        """Divide the stretches in one pass. Adds the best cut between parts, and returns those that could beat it."""
+        stretches = sorted(stretches, key=lambda stretch: stretch[1:4])
+        parts = min(_PARTS, max(2, self.grid.limits.refined_cells // len(stretches)))
+        divide = partial(_divide, stretches, parts, self.grid.bucketed, self.weigh)
+        finer = []
+        for stretch, *cells in zip(stretches, *self.blocks.total(divide, [np.minimum, np.maximum]), strict=True):
+            lows, highs, sums, positive = (figures[cells[0] <= cells[1]] for figures in cells)
+            _, position, node, *_, before = stretch
+            before = before + _before(sums)
+            best = self._best_of(node, position, lows, before)
+            candidates[node] += best
+            bounds = self._bounds(before, sums, positive, self.totals[node])
+            is_open = (lows < highs) & (bounds >= max((cut.gain for cut in best), default=0) * (1 - TIE))
+            open_parts = zip(bounds[is_open], lows[is_open], highs[is_open], before[is_open], strict=True)
+            finer += [_Stretch(bound, position, node, *rest) for bound, *rest in open_parts]
+        return finer
 
 
 def _before(sums: np.ndarray) -> np.ndarray:
@@ -207,7 +213,7 @@ def _summarise(
 ) -> Sums:
     totals, width = np.zeros(2), sum(sizes)
     sums = np.zeros(n_nodes * width, complex)
-    extras = [np.zeros((n_nodes, sizes[position]), complex) for position in bucketed]
+    extras = [np.zeros((n_nodes, sizes[position])) for position in bucketed]
     for block in blocks:
         node, derivatives, loss = weigh(block)
         node = np.asarray(node, np.intp)
@@ -216,14 +222,35 @@ def _summarise(
             np.add.at(sums[start:], node * width + cells, derivatives)
         for extra, position in zip(extras, bucketed, strict=True):
             cells = node * sizes[position] + block["cells"][position]
-            np.add.at(extra.reshape(-1), cells, np.maximum(derivatives.real, 0) + 1j)
+            np.add.at(extra.reshape(-1), cells, np.maximum(derivatives.real, 0))
     return [totals, sums.reshape(n_nodes, width), *extras]
 
 
-def _rows_in_buckets(promising: dict[int, np.ndarray], weigh: Weigh, block: Block) -> Iterator[tuple]:
-    node, derivatives, _ = weigh(block)
-    node = np.broadcast_to(node, len(derivatives))
-    for (position, is_open), values in zip(promising.items(), block["values"], strict=True):
-        is_wanted = is_open[node, block["cells"][position]]
-        if is_wanted.any():
-            yield position, (node[is_wanted], values[is_wanted], derivatives[is_wanted])
+def _divide(
+    stretches: Sequence[_Stretch], parts: int, bucketed: Sequence[int], weigh: Weigh, blocks: Iterator[Block]
+) -> Sums:
+    """For equal parts of the sorted stretches: the lowest and highest value, the sums, and the positive g."""
+    figures = [np.full(len(stretches) * parts, start) for start in (np.inf, -np.inf, 0j, 0.0)]
+    lows, highs = (_ranks(np.array([stretch[end] for stretch in stretches], float)) for end in (3, 4))
+    widths = (highs - lows) // np.uint64(parts) + np.uint64(1)
+    runs = [(key, list(own)) for key, own in groupby(range(len(stretches)), lambda number: stretches[number][1:3])]
+    for block in blocks:
+        nodes, derivatives, _ = weigh(block)
+        for (position, node), numbers in runs:
+            values, first, last = block["values"][bucketed.index(position)], numbers[0], numbers[-1]
+            [rows] = np.nonzero((nodes == node) & (values >= stretches[first].low) & (values <= stretches[last].high))
+            ranks = _ranks(values[rows])
+            number = first + np.searchsorted(lows[first : last + 1], ranks, side="right") - 1
+            inside = ranks <= highs[number]
+            rows, ranks, number = rows[inside], ranks[inside], number[inside]
+            cells = number * parts + ((ranks - lows[number]) // widths[number]).astype(np.intp)
+            amounts = (values[rows], values[rows], derivatives[rows], np.maximum(derivatives[rows].real, 0))
+            for merge, totals, amount in zip((np.minimum, np.maximum, np.add, np.add), figures, amounts, strict=True):
+                merge.at(totals, cells, amount)
+    return [totals.reshape(len(stretches), parts) for totals in figures]
+
+
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """Doubles as unsigned integers in the same order, so that any range of them can be divided evenly."""
+    bits = (values + 0.0).view(np.uint64)
+    return np.where(bits >> 63, ~bits, bits | np.uint64(1 << 63))

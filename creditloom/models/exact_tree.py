@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from creditloom.functions.arrays import as_matrix
 from creditloom.functions.cleaning import array_of, filled_category, filled_number, number_literal, quoted, text_literal
 from creditloom.functions.constants import constant_array
 from creditloom.models.blocks import Block, Blocks
-from creditloom.models.exact_search import Cut, Grid, GridLimits, Level, winner
+from creditloom.models.exact_search import Cut, Grid, GridLimits, Level, Weigh, winner
 from creditloom.models.objective import Objective
 from creditloom.operators.roles import Roles
 from creditloom.operators.splits import best_candidates
@@ -22,6 +23,9 @@ from creditloom.session import cached, in_parallel, local_frame, spread
 # Before the first tree every probability is one half, so a row's g is 0.5 - label and its h is 0.25.
 START, HESSIAN = 0.5, 0.25
 
+# The histograms that a task returns for the widest level take about this many bytes at most.
+MAX_HISTOGRAM_BYTES = 32 * 2**20
+
 TREE_SCHEMA = (
     "node_no int, n_rows bigint, n_positive bigint, node_value double, "
     "column_name string, category string, split_value double, gain double"
@@ -40,7 +44,9 @@ def first_tree(
     Rows go right if their text is the split's `category`, or their number is at least its `split_value`.
     Of equal gains the earliest column wins, then the lowest value. The tree grows a level at a time.
     """
-    grid = Grid.fit(df, roles.numeric, limits)
+    cells_per_node = MAX_HISTOGRAM_BYTES // np.dtype(complex).itemsize // 2 ** max(max_depth - 1, 0)
+    share = {"exact_cells": cells_per_node // 2, "buckets": max(1, cells_per_node // 4 // max(1, len(roles.numeric)))}
+    grid = Grid.fit(df, roles.numeric, limits._replace(**{k: min(getattr(limits, k), n) for k, n in share.items()}))
     compact = spread(df, roles.key).selectExpr(
         f"{array_of(map(filled_number, roles.numeric), 'DOUBLE')} AS numbers",
         f"{array_of(map(filled_category, roles.categorical), 'STRING')} AS texts",
@@ -48,7 +54,7 @@ def first_tree(
         f"{HESSIAN}D AS h",
     )
     splits: dict[int, Cut] = {}
-    with cached(compact) as rows:
+    with cached(compact) as rows, Blocks(rows, partial(_pack, grid), many_passes=False) as blocks:
         sums = {1: complex(*(total or 0 for total in rows.agg(F.sum("g"), F.sum("h")).first()))}
         level = [1]
         for _ in range(max_depth):
@@ -56,7 +62,13 @@ def first_tree(
             if not level:
                 break
             routed = rows.selectExpr("*", f"{_place_in_level(splits, level, roles)} AS node").where("node >= 0")
-            cuts = _best_cuts(routed, [sums[node] for node in level], roles, grid, objective)
+            weigh = partial(_weigh, _tests_in_block(splits, roles, grid), level)
+            searches = {
+                roles.numeric: partial(_best_numbers, blocks, weigh, len(level), grid, objective),
+                roles.categorical: partial(_best_categories, routed, [sums[node] for node in level], objective),
+            }
+            found = in_parallel(df.sparkSession, {columns: search for columns, search in searches.items() if columns})
+            cuts = _winners(found, len(level), roles)
             splits |= {node: cut for node, cut in zip(level, cuts, strict=True) if cut}
             level = [2 * node + side for node in level if node in splits for side in (0, 1)]
             sums |= {child: splits[child // 2].left for child in level[0::2]}
@@ -91,30 +103,49 @@ def _place_in_level(splits: Mapping[int, Cut], level: Sequence[int], roles: Role
     return f"IF({goes_right}, {right}, {left})"
 
 
-def _best_cuts(
-    routed: DataFrame, totals: Sequence[complex], roles: Roles, grid: Grid, objective: Objective
-) -> list[Cut | None]:
-    """The best split of each node, with its column's position among all features."""
-    searches = {
-        roles.numeric: partial(_best_numbers, routed, len(totals), grid, objective),
-        roles.categorical: partial(_best_categories, routed, totals, objective),
-    }
-    candidates: list[list[Cut]] = [[] for _ in totals]
-    for columns, cuts in in_parallel(routed.sparkSession, {k: search for k, search in searches.items() if k}).items():
+def _winners(found: Mapping[Sequence[str], dict[int, Cut]], n_nodes: int, roles: Roles) -> list[Cut | None]:
+    """The best split of each node among those `found` in some columns, with its position among all features."""
+    candidates: list[list[Cut]] = [[] for _ in range(n_nodes)]
+    for columns, cuts in found.items():
         for node, cut in cuts.items():
             candidates[node].append(cut._replace(position=roles.features.index(columns[cut.position])))
     return list(map(winner, candidates))
 
 
-def _best_numbers(routed: DataFrame, n_nodes: int, grid: Grid, objective: Objective) -> dict[int, Cut]:
-    def pack(batch: pa.RecordBatch) -> list[Block]:
-        derivatives = batch["g"].to_numpy() + 1j * batch["h"].to_numpy()
-        return [grid.block(as_matrix(batch["numbers"])) | {"node": batch["node"].to_numpy(), "sums": derivatives}]
+def _pack(grid: Grid, batch: pa.RecordBatch) -> Iterator[Block]:
+    """The numbers as cells, and the categories as places in the block's own list of `texts`."""
+    texts = batch["texts"].flatten().dictionary_encode()
+    yield (grid.block(as_matrix(batch["numbers"])) if grid.edges else {}) | {
+        "texts": {text: place for place, text in enumerate(texts.dictionary.to_pylist())},
+        "categories": texts.indices.to_numpy().reshape(len(batch), -1).T,
+        "sums": batch["g"].to_numpy() + 1j * batch["h"].to_numpy(),
+    }
+
+
+def _tests_in_block(splits: Mapping[int, Cut], roles: Roles, grid: Grid) -> dict[int, tuple]:
+    """For each split node, the matrix of a block, its row, and the bound or category that decide."""
+
+    def test(name: str, value: float | str) -> tuple:
+        if name in roles.categorical:
+            return "categories", roles.categorical.index(name), value
+        return grid.locate(roles.numeric.index(name), value)
+
+    return {node: test(roles.features[cut.position], cut.value) for node, cut in sorted(splits.items())}
+
+
+def _weigh(tests: Mapping[int, tuple], level: Sequence[int], block: Block) -> tuple[np.ndarray, np.ndarray, float]:
+    """Each row's place in `level`. Rows that have ended in a leaf go to one more place, and weigh nothing."""
+    nodes = np.ones(len(block["sums"]), np.intp)
+    for node, (matrix, row, value) in tests.items():
+        [rows] = np.nonzero(nodes == node)
+        found = block[matrix][row, rows]
+        nodes[rows] = 2 * node + (found == block["texts"].get(value, -1) if matrix == "categories" else found >= value)
+    is_open = np.isin(nodes, level)
+    return np.where(is_open, np.searchsorted(level, nodes), len(level)), block["sums"] * is_open, 0.0
+
 
-    rows = routed.drop("texts")
-    with Blocks(rows, pack, many_passes=False) as blocks:
-        level = Level(grid, blocks, n_nodes, lambda block: (block["node"], block["sums"], 0.0), objective)
-        cuts = level.best_cuts(lambda: rows)
+def _best_numbers(blocks: Blocks, weigh: Weigh, n_nodes: int, grid: Grid, objective: Objective) -> dict[int, Cut]:
+    cuts = Level(grid, blocks, n_nodes + 1, weigh, objective).best_cuts()
     return {node: cut for node, cut in enumerate(cuts) if cut}
 
 

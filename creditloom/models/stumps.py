@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creditloom.functions.arrays import as_matrix
-from creditloom.functions.cleaning import array_of, filled_number, number_literal, quoted
+from creditloom.functions.cleaning import array_of, filled_number, quoted
 from creditloom.models.blocks import Block, Blocks
 from creditloom.models.exact_search import Grid, GridLimits, Level
 from creditloom.models.objective import Objective, derivatives, log_losses
@@ -22,6 +22,9 @@ SCORECARD_SCHEMA = (
     "round_no int, column_name string, split_value double, left_value double, right_value double, log_loss double"
 )
 
+# Stumps are applied anew in every pass until this many are added to the cached margins.
+STUMPS_PER_UPDATE = 10
+
 
 class Stump(NamedTuple):
     """What the margin gains below `value` in the column at `position`, and from that value on."""
@@ -49,16 +52,20 @@ def boost_stumps(
     rows = spread(df, roles.key).selectExpr(f"{numbers} AS numbers", f"tinyint({quoted(roles.label)}) AS label")
     stumps: list[Stump] = []
     losses: list[float] = []
+    unapplied: list[tuple] = []
     with Blocks(rows, partial(_pack, grid)) as blocks:
         while True:
-            tests = [_test_in_block(grid, stump) for stump in stumps]
-            level = Level(grid, blocks, 1, partial(_weigh, tests), objective)
+            if len(unapplied) == STUMPS_PER_UPDATE:
+                blocks.update(partial(_with_margin, unapplied))
+                unapplied = []
+            level = Level(grid, blocks, 1, partial(_weigh, unapplied), objective)
             losses.append(level.mean_loss)
-            cut = level.best_cuts(partial(_with_derivatives, rows, stumps))[0] if len(stumps) < rounds else None
+            cut = level.best_cuts()[0] if len(stumps) < rounds else None
             if cut is None:
                 break
             right = level.totals[0] - cut.left
             stumps.append(Stump(cut.position, cut.value, objective.step(cut.left), objective.step(right)))
+            unapplied.append((*grid.locate(cut.position, cut.value), stumps[-1].left, stumps[-1].right))
     scorecard = [
         (round_no, roles.numeric[stump.position], stump.value, stump.left, stump.right, losses[round_no])
         for round_no, stump in enumerate(stumps, start=1)
@@ -67,30 +74,16 @@ def boost_stumps(
 
 
 def _pack(grid: Grid, batch: pa.RecordBatch) -> Iterator[Block]:
-    yield grid.block(as_matrix(batch["numbers"])) | {"label": batch["label"].to_numpy()}
+    label = batch["label"].to_numpy()
+    yield grid.block(as_matrix(batch["numbers"])) | {"label": label, "margin": np.zeros(len(batch))}
 
 
-def _test_in_block(grid: Grid, stump: Stump) -> tuple[str, int, float, float, float]:
-    """Which matrix of a block, which row of it and which bound decide a stump; then its two increments."""
-    if stump.position in grid.bucketed:
-        return "values", grid.bucketed.index(stump.position), stump.value, stump.left, stump.right
-    first_cell_right = int(np.searchsorted(grid.edges[stump.position], stump.value))
-    return "cells", stump.position, first_cell_right, stump.left, stump.right
+def _with_margin(tests: Sequence[tuple], block: Block) -> Block:
+    steps = (np.where(block[matrix][row] < bound, left, right) for matrix, row, bound, left, right in tests)
+    return block | {"margin": sum(steps, block["margin"])}
 
 
 def _weigh(tests: Sequence[tuple], block: Block) -> tuple[int, np.ndarray, float]:
-    """All rows are in one node. Their margins are cheaper to recompute than to store."""
-    margin = np.zeros(len(block["label"]))
-    for matrix, row, bound, left, right in tests:
-        margin += np.where(block[matrix][row] < bound, left, right)
+    """All rows are in one node."""
+    margin = _with_margin(tests, block)["margin"]
     return 0, derivatives(margin, block["label"]), log_losses(margin, block["label"]).sum()
-
-
-def _with_derivatives(rows: DataFrame, stumps: Sequence[Stump]) -> DataFrame:
-    steps = (
-        f"IF(numbers[{s.position}] < {number_literal(s.value)}, {number_literal(s.left)}, {number_literal(s.right)})"
-        for s in stumps
-    )
-    margin = f"aggregate({array_of(steps, 'DOUBLE')}, 0D, (total, step) -> total + step)"
-    scored = rows.selectExpr("*", f"1 / (1 + exp(-{margin})) AS p")
-    return scored.selectExpr("0 AS node", "p - label AS g", "p * (1 - p) AS h", "numbers")

@@ -80,7 +80,7 @@ class OnlineModel:
         return LinearModel.of(self.encoding, self._state().weights)
 
     def history(self) -> DataFrame:
-        """Per version: the new and the corrected rows that it learned, and their mean log loss before and after it did."""
+        """Per version: the new and corrected rows that it learned, and their mean log loss before and after."""
         return self._versions.read().drop("weights", "paired_information", "single_information")
 
     def _state(self, before: float = math.inf) -> _State:

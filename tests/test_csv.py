@@ -144,5 +144,6 @@ def test_conversion_and_validation_both_skip_lines_of_blanks(spark, csv_file, tm
 
     files = spark.createDataFrame([("f", "checked", header)], "file_name string, table_name string, header_line string")
     rows = [(number, "f", line) for number, line in enumerate(lines)]
-    faults = validate_export(files, spark.createDataFrame(rows, "line_id long, file_name string, line string"), schema, staging)
+    rows = spark.createDataFrame(rows, "line_id long, file_name string, line string")
+    faults = validate_export(files, rows, schema, staging)
     assert rows_of(faults.select("line_id")) == [(3,), (4,)] and read_table(spark, staging, "checked").count() == 2

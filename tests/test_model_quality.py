@@ -60,7 +60,10 @@ def test_the_loss_falls_with_every_round(spark, medium_root):
 def test_tuning_stops_runs_that_stall(spark, medium_root):
     for row in modelling.tune_boosted_trees(spark, medium_root).collect():
         assert row.rounds_run == min(100, row.best_round + 10) and row.auc >= 0.80
-        assert (row.best_round == 100 and 0.27 <= row.holdout_loss <= 0.36) if row.rate == 0.01 else row.holdout_loss < 0.22
+        if row.rate == 0.01:
+            assert row.best_round == 100 and 0.27 <= row.holdout_loss <= 0.36
+        else:
+            assert row.holdout_loss < 0.22
 
 
 def test_more_rows_give_a_better_model(spark, medium_root):

@@ -75,7 +75,8 @@ def test_the_correction_is_the_best_rising_fit_and_linear_between(spark):
 
     df = spark.createDataFrame(table)
     grid = spark.range(-5, 130).select((F.col("id") / 120).alias("raw"))
-    raw, found = zip(*rows_of(grid.select("raw", calibrated(fit_isotonic(df, "raw", "label"), F.col("raw")))), strict=True)
+    corrected = calibrated(fit_isotonic(df, "raw", "label"), F.col("raw"))
+    raw, found = zip(*rows_of(grid.select("raw", corrected)), strict=True)
     assert found == pytest.approx(np.interp(raw, levels.index, best))
     assert grid.select(calibrated(fit_isotonic(df.limit(0), "raw", "label"), F.col("raw"))).first() == (None,)
 

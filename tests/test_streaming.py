@@ -126,8 +126,8 @@ def deliver(spark, folder, name, ids, *columns):
 
 
 def deliver_loans(spark, folder, ids, label):
-    message = ["id AS message_id", "timestamp_ntz'2025-01-06' AS changed_at", "id % 2 * 2D - 1 AS x", "string(id) AS shop"]
-    deliver(spark, folder, FEED, ids, *message)
+    features = ["id % 2 * 2D - 1 AS x", "string(id) AS shop"]
+    deliver(spark, folder, FEED, ids, "id AS message_id", "timestamp_ntz'2025-01-06' AS changed_at", *features)
     deliver(spark, folder, OUTCOMES, ids, "id AS outcome_id", "date'2025-04-01' AS observed_at", f"{label} AS target")
 
 

@@ -90,8 +90,9 @@ def test_the_whole_run_from_csv_files(spark, tmp_path):
     faults = "5,2,0.5\n,1,0.5\n7.5,1,0.5\n6" + "," * 30
     (tmp_path / "train.csv").write_text(table.to_csv(index=False) + faults)
     (tmp_path / "test.csv").write_text(table.drop(columns="target").head(5).to_csv(index=False))
-    settings = {"csv_files": {TRAIN: f"{tmp_path}/train.csv", TEST: f"{tmp_path}/test.csv"}, "fraction": 1.0}
-    report = run_daily(spark, f"{tmp_path}/staging", f"{tmp_path}/root", DAY, 0, boosting=Settings(rounds=20), **settings)
+    files = {TRAIN: f"{tmp_path}/train.csv", TEST: f"{tmp_path}/test.csv"}
+    settings = {"retries": 0, "csv_files": files, "fraction": 1.0, "boosting": Settings(rounds=20)}
+    report = run_daily(spark, f"{tmp_path}/staging", f"{tmp_path}/root", DAY, **settings)
     assert sorted(row.model for row in report.collect()) == ["boosted", "forest", "logistic"]
     for row in report.collect():
         assert (row.n_rejected, row.n_published, row.n_train + row.n_holdout) == (1, 403, 400)
