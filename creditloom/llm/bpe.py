@@ -102,7 +102,8 @@ class ByteBpe:
         """The text of each list of ids."""
         ids, offsets = flat_items(lists)
         data, ends = flat_bytes(self.tokens.take(ids))
-        return pa.array([text.decode(errors="replace") for text in as_binary(data, ends[offsets]).to_pylist()], "string")
+        texts = as_binary(data, ends[offsets]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The byte positions, first and last included, that no token of these texts reaches across."""
@@ -206,7 +207,7 @@ def _byte_alphabet() -> list[str]:
 def _require_plain_byte_bpe(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     extras = [spec["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    extras += [model.get(key) for key in ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")]
+    extras += map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"))
     extras += [added[key] for added in spec["added_tokens"] for key in ("single_word", "lstrip", "rstrip")]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError("only plain byte-level BPE is supported: no normaliser, dropout, affixes or prefix space")

@@ -69,9 +69,8 @@ def format_conversations(
     empty, null turn numbers come last, ties are ordered by role and text, and repeated rows are repeated turns.
     Rows without an id form one conversation. An empty table has no windows. Other columns are not read.
     """
-    rows = turns.select(
-        F.col("conv_id").cast("bigint"), "turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text")
-    )
+    filled = (text_or_empty(name).alias(name) for name in ("role", "text"))
+    rows = turns.select(F.col("conv_id").cast("bigint"), "turn", *filled)
     formatted = F.concat(F.lit(OPEN), _escaped("role"), F.lit(SEPARATOR), _escaped("text"), F.lit(CLOSE))
     ordered = (
         _in_sections(rows, section_turns, budget.history_turns)
@@ -153,7 +152,8 @@ def _in_sections(rows: DataFrame, section_turns: int, history_turns: int) -> Dat
     is_system = (F.col("role") == SYSTEM) & F.coalesce(turn == F.col("first"), F.col("first").isNull())
     reach = F.when(is_system, last).otherwise(F.least(F.floor((place + history_turns) / section_turns), last))
     placed = rows.withColumn("is_system", is_system).withColumn("section", F.explode(F.sequence(own, reach)))
-    return placed.select("conv_id", "section", "turn", "role", "text", "is_system", (F.col("section") > own).alias("is_borrowed"))
+    is_borrowed = (F.col("section") > own).alias("is_borrowed")
+    return placed.select("conv_id", "section", "turn", "role", "text", "is_system", is_borrowed)
 
 
 def _spans(turns: list[_Turn], budget: Budget) -> Iterator[tuple[list[_Turn], list[_Turn]]]:

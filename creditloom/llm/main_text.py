@@ -14,6 +14,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creditloom.llm.arrays import text_or_empty, with_computed
@@ -25,10 +26,19 @@ _BLOCKS = frozenset(
     "tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = frozenset("aside dialog footer header menu nav".split())
 # The open elements that a start tag ends, where their end tags are left out.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 # Words in a class, id or role that name something other than the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -45,7 +55,11 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     wins. Rows are independent, so repeated rows repeat and an empty table stays empty. A column named `text` is
     replaced, and all others kept.
     """
-    return with_computed(pages, text_or_empty(html), "text string", lambda part: [list(map(main_text, part.to_pylist()))])
+
+    def extract(piece: pa.Array) -> list[list[str]]:
+        return [list(map(main_text, piece.to_pylist()))]
+
+    return with_computed(pages, text_or_empty(html), "text string", extract)
 
 
 def main_text(html: str) -> str:
@@ -210,7 +224,7 @@ class _TreeBuilder(HTMLParser):
         self.block = node
         self.open_blocks[tag] += 1
         if tag in ("h1", "main") and not is_hidden:
-            while node is not None and not node.holds_headline and (node.tag not in _FURNITURE or not node.is_furniture):
+            while node and not node.holds_headline and not (node.tag in _FURNITURE and node.is_furniture):
                 node.holds_headline, node = True, node.parent
 
     def _close_block(self) -> str:
@@ -222,7 +236,8 @@ class _TreeBuilder(HTMLParser):
     def _end_run(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
             run = self.run
-            run.parent, run.text, run.chars, run.link_chars = self.block, text, len(text), min(run.link_chars, len(text))
+            run.parent, run.text = self.block, text
+            run.chars, run.link_chars = len(text), min(run.link_chars, len(text))
             self.block.children.append(run)
         if self.pieces or self.run.tags:
             self.run, self.pieces = _Node("", None), []
@@ -234,4 +249,5 @@ def _is_named_furniture(attrs: list[tuple[str, str | None]]) -> bool:
 
 
 def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
-    return any(key == "hidden" or key == "style" and re.search(r"display\s*:\s*none", value or "") for key, value in attrs)
+    values = dict(attrs)
+    return "hidden" in values or bool(re.search(r"display\s*:\s*none", values.get("style") or ""))

@@ -74,7 +74,7 @@ def judge_urls(
     """
     ranked = [*_by_precedence(rules), *_by_precedence(fallback_rules)]
     automaton = GlobAutomaton([rule.glob for rule in ranked], max_states)
-    names = pa.array([rule.name if place < len(rules) else None for place, rule in enumerate(ranked)] + [None], "string")
+    names = pa.array([rule.name for rule in ranked[: len(rules)]] + [None] * (len(fallback_rules) + 1), "string")
     fallbacks = pa.array([None] * len(rules) + [rule.name for rule in ranked[len(rules) :]] + [None], "string")
     verdicts = pa.array([rule.verdict for rule in ranked] + [ALLOW])
 

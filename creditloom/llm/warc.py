@@ -135,9 +135,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses = summary.where(F.col("record_type") == RESPONSE)
     responses = responses.select("record_id", "page_id", "payload_bytes", "payload_digest").distinct()
     revisits = summary.where(F.col("record_type") == REVISIT).drop("payload_bytes", "payload_digest")
-    resolved = revisits.join(
-        responses.withColumnsRenamed({"record_id": "refers_to_record", "page_id": "refers_to"}), "refers_to_record", "left"
-    )
+    targets = responses.withColumnsRenamed({"record_id": "refers_to_record", "page_id": "refers_to"})
+    resolved = revisits.join(targets, "refers_to_record", "left")
     others = summary.where(~F.col("record_type").eqNullSafe(REVISIT))
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"]
     return others.unionByName(resolved, allowMissingColumns=True).select(columns)

@@ -15,8 +15,8 @@ from creditloom.llm.queries import token_digests
 from creditloom.sources.tables import read_table
 from tests.llm.support import documents, in_order
 
-TRICKY_PARTS = ["'", "s", "ll", "re", "T", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "a", "é", "1", "²", "!", "修", "😀"]
-TRICKY_PARTS += ["<|endoftext|>", "<|endof", "text|>", "aaaa", "----", "\u0301", "\U00011f04", "\0"]
+TRICKY_PARTS = ["'", "s", "ll", "re", "T", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "a", "é", "1", "²", "!"]
+TRICKY_PARTS += ["修", "😀", "<|endoftext|>", "<|endof", "text|>", "aaaa", "----", "\u0301", "\U00011f04", "\0"]
 
 
 @pytest.fixture(scope="module")

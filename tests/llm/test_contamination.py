@@ -43,7 +43,8 @@ def test_copies_are_located_and_odd_rows_are_clean(spark, shard_chars):
     items = [(7, item), (7, item), (8, other), (None, other), (9, None), (10, ""), (11, "too short")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     shouted = item.upper().replace(" ", " \n ")
-    texts = [f"é😀 {shouted} end", filler + item, item[100:260], other, other, None, "", "too short", item[:70], item[70:140]]
+    texts = [f"é😀 {shouted} end", filler + item, item[100:260], other, other]
+    texts += [None, "", "too short", item[:70], item[70:140]]
     docs = documents(spark, texts).withColumns({"matches": F.lit("clash"), "contaminated": F.lit("clash")})
 
     found = find_contamination(docs, benchmark, shard_chars=shard_chars)
@@ -71,4 +72,5 @@ def test_just_the_documents_that_hold_an_item_leak(spark, medium_root):
 
     items = folded("benchmark").values()
     expected = {doc_id for doc_id, text in folded("documents").items() if any(item in text for item in items)}
-    assert {row.doc_id for row in benchmark_leaks(spark, medium_root).where("contaminated").collect()} == expected != set()
+    found = {row.doc_id for row in benchmark_leaks(spark, medium_root).where("contaminated").collect()}
+    assert found == expected != set()

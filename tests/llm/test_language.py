@@ -57,7 +57,8 @@ def test_odd_rows(spark, model):
     found = identify_language(documents(spark, texts).withColumn("lang_pred", F.lit(1)), model)
     scores = in_order(found, "lang_score")
     assert in_order(found, "lang_pred") == ["aa", "aa", "bb", "bb", "und", "und", "und"]
-    assert scores[0] == pytest.approx(scores[1]) and scores[3] == pytest.approx(0.77, abs=0.05) and scores[4:] == [0] * 3
+    assert scores[0] == pytest.approx(scores[1]) and scores[3] == pytest.approx(0.77, abs=0.05)
+    assert scores[4:] == [0] * 3
     assert identify_language(found.limit(0), model).count() == 0
 
 
@@ -67,7 +68,8 @@ def test_the_model_does_not_depend_on_the_layout(labelled, model):
 
 
 def test_without_labelled_rows_all_is_undetermined(labelled):
-    assert set(identify_language(labelled, fit_language_model(labelled.limit(0))).select("lang_pred").collect()) == {("und",)}
+    found = identify_language(labelled, fit_language_model(labelled.limit(0)))
+    assert {row.lang_pred for row in found.collect()} == {"und"}
 
 
 def test_held_out_documents_are_identified(spark, medium_root):

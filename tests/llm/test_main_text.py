@@ -18,7 +18,8 @@ STORY_TEXT = f"Storm\n{PROSE} one.\n{PROSE} two.\nShort.\n{PROSE} three."
 
 
 def test_density_alone_finds_the_story_in_unnamed_blocks():
-    page = f"<body><div>{MENU}</div><div><div>{STORY}</div><div>{MENU}</div></div><div>© <a>Imprint</a> <a>Terms</a></div>"
+    small_print = "<div>© <a>Imprint</a> <a>Terms</a></div>"
+    page = f"<body><div>{MENU}</div><div><div>{STORY}</div><div>{MENU}</div></div>{small_print}"
     assert main_text(page) == STORY_TEXT
 
 

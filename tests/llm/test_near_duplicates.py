@@ -43,7 +43,7 @@ def hard_texts():
         whole = words(rng, 104)
         lists += [whole, whole[: kept + 4]]
     rng.shuffle(lists)
-    odd = [None, "", " \t\n", "two Words", "TWO\x0bwords ", "two\xa0words", "É a b", "é a b", "a a a a a a a", "a a a a a"]
+    odd = [None, "", " \t\n", "two Words", "TWO\x0bwords ", "two\xa0words", "É a b", "é a b", "a " * 7, "a " * 5]
     long = words(rng, 60_000)
     return [*map(" ".join, lists), *odd, " ".join(long), " ".join(long[:-2000])]
 
