@@ -140,8 +140,9 @@ def _content_roots(nodes: list[_Node]) -> set[_Node]:
     while path[-1] is not body:
         path.append(path[-1].parent)
     # A page that marks where its article ends is believed, so that headlines and short paragraphs are kept.
-    if article := next((node for node in path if node.tag == "article"), None):
-        return {article}
+    headed = [node for node in nodes if node.tag == "article" and node.holds_headline]
+    if articles := [node for node in path if node.tag == "article"] or headed:
+        return {max(articles, key=lambda node: (node.holds_headline, node.density_sum))}
 
     threshold = min(node.density for node in path)
     roots, waiting = set(), [body]

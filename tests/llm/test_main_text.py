@@ -42,6 +42,7 @@ def test_declared_furniture_goes_however_dense_it_is():
     [
         ("<article><p>a &amp;\n\t b&#233;&lt;p&gt;<p><b>un<i>closed</b> too<br>next", "a & bé<p>\nunclosed too\nnext"),
         ("<article><ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table>", "one\ntwo\na\nb\nc"),
+        (f"<div>{PROSE}</div><article><h1>Brief</h1></article><div>{PROSE}</div>", "Brief"),
         ("just words", "just words"),
         ("x", "x"),
         ("<![bogus]]><p>1 < 2</div></span>", "1 < 2"),
