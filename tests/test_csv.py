@@ -108,7 +108,7 @@ def test_every_line_is_either_typed_or_quarantined(spark, tmp_path):
         "2,1": None,
         "3,1,1,a,": "too_many_fields",
         "NA,1,1,a": "bad_id",
-        "  ": "bad_id",
+        " ,": "bad_id",
         "4,2,oops,a": "bad_target",
         "4,,1,a": "bad_target",
         "4,1,1d,a": "bad_value",
@@ -118,7 +118,7 @@ def test_every_line_is_either_typed_or_quarantined(spark, tmp_path):
     files = spark.createDataFrame(
         [("f.csv", "t", "sk_id_curr,target,x,note")], "file_name string, table_name string, header_line string"
     )
-    numbered = [(number, "f.csv", line) for number, line in enumerate([*lines, ""])]
+    numbered = [(number, "f.csv", line) for number, line in enumerate([*lines, "", "  "])]
     export = spark.createDataFrame(numbered[::-1], "line_id bigint, file_name string, line string")
     schema = StructType.fromDDL("sk_id_curr bigint, target bigint, x double, note string")
 

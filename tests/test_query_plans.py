@@ -1,11 +1,17 @@
 """Properties of the physical plans that decide whether a report still works on a large table."""
 
+import datetime
 import re
 
 import pytest
 
+from creditloom.catalog import FEED, OUTCOMES, TEST, TRAIN
+from creditloom.jobs.maintenance import next_training_rows
+from creditloom.jobs.profiling import DailyProfile
 from creditloom.plans.registry import reports
 from creditloom.session import session_settings
+from creditloom.sources.batches import BatchFolders
+from creditloom.sources.tables import read_table
 
 JVM_ONLY = [
     "summary_stats_by_class",
@@ -67,4 +73,12 @@ def test_generated_methods_are_small_enough_for_the_jit(spark, small_root, name)
 
 
 def test_versions_of_a_hot_application_are_reduced_before_the_shuffle(spark, small_root):
-    assert re.search(r"row_number\(\), 1, Partial", plan_of(spark, "refresh_training_table", small_root))
+    rows = next_training_rows(*(read_table(spark, small_root, name) for name in (TRAIN, TEST, FEED, OUTCOMES)))
+    assert re.search(r"row_number\(\), 1, Partial", rows._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_daily_profile_drops_copies_once_and_summarises_what_it_stored(spark, small_root, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(BatchFolders, "add", lambda _, df, number: plans.append(df._jdf.queryExecution().toString()))
+    DailyProfile(spark, str(tmp_path)).load(read_table(spark, small_root, FEED), datetime.date(2025, 3, 1))
+    assert len(plans) == 1 and "message_id" not in plans[0]
