@@ -16,6 +16,10 @@ from pyspark.sql.types import StructType
 # Working arrays take a few dozen times the bytes of their texts, so batches are cut down to about this.
 PIECE_BYTES = 1 << 20
 
+# Spark's default of 64 MB is held several times over, outside the heap, for each task. This applies where the
+# session has no setting of its own.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def text_or_empty(column: str) -> Column:
     """A text column as valid UTF-8, with null as the empty text."""
@@ -35,7 +39,9 @@ def with_computed(df: DataFrame, source: Column, fields: str, compute: Callable[
             for piece in pieces(batch):
                 columns = zip(compute(piece), arrow_fields, strict=True)
                 yield pa.StructArray.from_arrays([_typed(*column) for column in columns], fields=arrow_fields)
+        pa.default_memory_pool().release_unused()
 
+    _limit_batches(df)
     # Without the mark, a filter on the result is pushed down with a second copy of the call.
     computed = F.arrow_udf(run, schema).asNondeterministic()(source)
     holder = f"computed_{uuid.uuid4().hex}"
@@ -52,6 +58,7 @@ def map_rows(df: DataFrame, fields: str, convert: Callable[[Iterator[pa.RecordBa
             columns = zip(zip(*rows, strict=True), arrow_schema, strict=True)
             yield pa.record_batch([_typed(*column) for column in columns], schema=arrow_schema)
 
+    _limit_batches(df)
     return df.mapInArrow(run, schema)
 
 
@@ -112,6 +119,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
+def _limit_batches(df: DataFrame) -> None:
+    if df.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _offsets(values: pa.Array) -> np.ndarray:
     if not len(values):
         return np.zeros(1, np.int64)
