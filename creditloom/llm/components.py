@@ -18,7 +18,7 @@ def connected_components(links: DataFrame, folder: str | None = None) -> DataFra
     """
     edges = stored(_downward(links, F.col("a"), F.col("b")), folder)
     while not _are_stars(edges):
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+        parents = stored(edges.groupBy("node").agg(F.min("root").alias("parent")), folder)
         grandparents = parents.toDF("root", "grandparent")
         moved = edges.join(parents, "node").join(grandparents, "root", "left")
         near_end = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))

@@ -8,8 +8,6 @@ not meet each other.
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,27 +36,28 @@ def exact_links(sets: DataFrame, percent: int, block_shingles: int, work: str) -
     large = broadcast_if_small(large)
     crowded = stored(_with_pivot_links(sets.join(large, "group", "left_semi"), percent, work), work)
     tiles = sets.join(large, "group", "left_anti").withColumns(one_block)
-    tiles = tiles.unionByName(_in_tiles(crowded, load).select(*tiles.columns))
+    tiles = tiles.unionByName(_in_tiles(crowded, load, work).select(*tiles.columns))
     return _tile_links(tiles, percent).union(crowded.where("settled").select("doc_id", "pivot"))
 
 
 def _with_pivot_links(sets: DataFrame, percent: int, work: str) -> DataFrame:
     """The sets that share enough to have any link, each with its group's `pivot`, and `settled` if linked to it."""
     cells = sets.select("group", "doc_id", "size", F.explode("shingles").alias("shingle"))
-    frequencies = cells.groupBy("group", "shingle").count().where("count > 1")
+    frequencies = stored(cells.groupBy("group", "shingle").count().where("count > 1"), work)
     by_set = cells.join(frequencies, ["group", "shingle"]).groupBy("group", "doc_id", "size")
     sharing = by_set.agg(F.count("*").alias("shared"), (F.sum("count") / F.col("size")).alias("typicality"))
-    hopeful = sets.join(stored(sharing.where(100 * F.col("shared") >= percent * F.col("size")), work), sharing.columns[:3])
+    sharing = stored(sharing.where(100 * F.col("shared") >= percent * F.col("size")), work)
+    hopeful = sets.join(sharing, ["group", "doc_id", "size"])
 
     most_typical = F.max(F.struct("typicality", "doc_id", "shingles"))
     pivots = hopeful.groupBy("group").agg(most_typical.alias("top"))
     pivots = pivots.select("group", F.col("top.doc_id").alias("pivot"), F.col("top.shingles").alias("pivot_shingles"))
     common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
     settled = (100 + percent) * common >= percent * (F.col("size").cast("bigint") + F.size("pivot_shingles"))
-    return hopeful.join(pivots, "group").select(*sets.columns, "pivot", settled.alias("settled"))
+    return hopeful.join(stored(pivots, work), "group").select(*sets.columns, "pivot", settled.alias("settled"))
 
 
-def _in_tiles(sets: DataFrame, load: Column) -> DataFrame:
+def _in_tiles(sets: DataFrame, load: Column, work: str) -> DataFrame:
     """Each set once for every tile of its `block`. Blocks of settled sets come last and only meet open ones."""
     settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
     counts = sets.groupBy("group").agg(
@@ -68,15 +67,15 @@ def _in_tiles(sets: DataFrame, load: Column) -> DataFrame:
     draw = F.hash("doc_id")
     block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
     others = F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled) - 1)
-    placed = sets.join(counts.where(n_open > 0), "group").withColumn("block", block)
+    placed = sets.join(stored(counts.where(n_open > 0), work), "group").withColumn("block", block)
     placed = placed.withColumn("other", F.explode(others))
     return placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
 
 def _tile_links(tiles: DataFrame, percent: int) -> DataFrame:
     id_type = tiles.schema["doc_id"].dataType.simpleString()
-    forest = partial(_spanning_forest, percent=percent)
-    return tiles.groupBy("group", "low", "high").applyInArrow(lambda tile: forest(tile), f"a {id_type}, b {id_type}")
+    by_tile = tiles.groupBy("group", "low", "high")
+    return by_tile.applyInArrow(lambda tile: _spanning_forest(tile, percent), f"a {id_type}, b {id_type}")
 
 
 def _spanning_forest(tile: pa.Table, percent: int) -> pa.Table:

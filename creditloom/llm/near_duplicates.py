@@ -134,9 +134,9 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 def _candidate_links(sketches: DataFrame, similarity: Similarity, work: str) -> DataFrame:
     """Links `a`, `b` that connect any two sketches whose estimate is high enough, and perhaps some more."""
     k, min_shared = similarity.sketch_size, similarity.min_shared
-    postings = stored(_rare_postings(sketches, min_shared / k), work)
+    postings = stored(_rare_postings(sketches, min_shared / k, work), work)
     lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("node").alias("head"))
-    listed = postings.join(lists.where("length > 1"), "value")
+    listed = postings.join(stored(lists.where("length > 1"), work), "value")
     is_short = F.col("length") <= similarity.short_list
 
     short = listed.where(is_short).groupBy("value").agg(F.array_sort(F.collect_set("node")).alias("nodes"))
@@ -153,14 +153,14 @@ def _candidate_links(sketches: DataFrame, similarity: Similarity, work: str) ->
     return estimated.select("a", "b").union(listed.where(~is_short).select("head", "node"))
 
 
-def _rare_postings(sketches: DataFrame, min_share: float) -> DataFrame:
+def _rare_postings(sketches: DataFrame, min_share: float, work: str) -> DataFrame:
     """`node` and `value` for just enough of a sketch's rarest values that any close sketch has one of them.
 
     Sets that share m values meet among the first size - m + 1 of each, in any order that all agree on. Values
     of one sketch alone come first and need no list.
     """
     values = sketches.select("node", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
-    frequencies = values.groupBy("value").count().where("count > 1")
+    frequencies = stored(values.groupBy("value").count().where("count > 1"), work)
     by_sketch = values.join(frequencies, "value").groupBy("node", "size")
     ordered = by_sketch.agg(F.sort_array(F.collect_set(F.struct("count", "value"))).alias("shared"))
     needed = F.size("shared") - F.ceil(F.col("size") * min_share - 1e-9).cast("int") + 1

@@ -16,7 +16,8 @@ BROADCAST_ROWS = 1_000_000
 def stored(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `df` once into a new Parquet table, which survives the loss of any executor.
 
-    It lies under `folder`, or else under the session's `spark.checkpoint.dir`.
+    It lies under `folder`, or else under the session's `spark.checkpoint.dir`. An aggregate is also stored
+    before it is joined back to its rows, because Spark splits a hot key only where it shuffles both sides anew.
     """
     spark = df.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(spark, "table")
