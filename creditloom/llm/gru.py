@@ -9,21 +9,24 @@ import numpy as np
 # The symbol that fills a window after the end of its text.
 PAD = 256
 
+# Where each part and direction starts in the flattened input table.
+_FIRST_ROWS = np.arange(6).reshape(3, 2, 1) * (PAD + 1)
+
 
 class ByteGru(NamedTuple):
     """The weights. Both directions, and their update, reset and candidate parts, are stacked and run together."""
 
-    inputs: np.ndarray  # direction, part, symbol, unit
-    recurrent: np.ndarray  # direction, part, unit, unit
+    inputs: np.ndarray  # part, direction, symbol, unit
+    recurrent: np.ndarray  # part, direction, unit, unit
     outputs: np.ndarray  # direction, label, unit
     bias: np.ndarray  # label, 1
 
     @classmethod
     def random(cls, units: int, labels: int, rng: np.random.Generator) -> ByteGru:
         """Small random weights, with update gates that start out remembering."""
-        shapes = [(2, 3, PAD + 1, units), (2, 3, units, units), (2, labels, units), (labels, 1)]
+        shapes = [(3, 2, PAD + 1, units), (3, 2, units, units), (2, labels, units), (labels, 1)]
         network = cls(*(rng.normal(0, 0.2, shape).astype(np.float32) for shape in shapes))
-        network.inputs[:, 0] += 1
+        network.inputs[0] += 1
         return network
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
@@ -47,13 +50,14 @@ class ByteGru(NamedTuple):
             d_candidate = d_state * (1 - update) * (1 - candidate * candidate)
             d_update = d_state * (before - candidate) * update * (1 - update)
             d_reset = d_candidate * carried * reset * (1 - reset)
-            d_looked_up.append(np.stack([d_update, d_reset, d_candidate], axis=1))
-            d_products = np.stack([d_update, d_reset, d_candidate * reset], axis=1)
-            d_recurrent += before.swapaxes(1, 2)[:, None] @ d_products
-            d_state = d_state * update + (d_products @ transposed).sum(axis=1)
+            d_looked_up.append(np.stack([d_update, d_reset, d_candidate]))
+            d_products = np.stack([d_update, d_reset, d_candidate * reset])
+            d_recurrent += before.swapaxes(1, 2) @ d_products
+            d_state = d_state * update + (d_products @ transposed).sum(axis=0)
 
         units = self.inputs.shape[-1]
-        cells = _table_rows(windows[::-1], windows)[..., None] * units + np.arange(units)
+        rows = np.stack([windows[::-1], windows], axis=1)[:, None] + _FIRST_ROWS
+        cells = rows[..., None] * units + np.arange(units)
         d_inputs = np.bincount(cells.ravel(), np.stack(d_looked_up).ravel(), self.inputs.size)
         return ByteGru(d_inputs.reshape(self.inputs.shape), d_recurrent, d_logits @ states, d_logits.sum(1)[:, None])
 
@@ -63,21 +67,26 @@ class ByteGru(NamedTuple):
         table = self.inputs.reshape(-1, units)
         state = np.zeros((2, count, units), table.dtype)
         states = np.empty((2, length, count, units), table.dtype)
-        for step, rows in enumerate(_table_rows(windows, windows[::-1])):
-            looked_up, products = table.take(rows, axis=0), state[:, None] @ self.recurrent
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (looked_up[:, :2] + products[:, :2]))
-            update, reset, carried = gates[:, 0], gates[:, 1], products[:, 2]
-            candidate = np.tanh(looked_up[:, 2] + reset * carried)
+        for step, symbols in enumerate(np.stack([windows, windows[::-1]], axis=1)):
+            parts, products = table.take(symbols + _FIRST_ROWS, axis=0), state @ self.recurrent
+            (update, reset, candidate), carried = parts, products[2]
+            _sigmoid_in_place(np.add(parts[:2], products[:2], out=parts[:2]))
+            np.tanh(np.add(candidate, reset * carried, out=candidate), out=candidate)
             if tape is not None:
                 tape.append((state, update, reset, candidate, carried))
-            state = candidate + update * (state - candidate)
+            state = state - candidate
+            state *= update
+            state += candidate
             states[0, step], states[1, -1 - step] = state
         return states.reshape(2, -1, units)
 
     def _softmax(self, states: np.ndarray) -> np.ndarray:
-        logits = self.outputs[0] @ states[0].T + self.outputs[1] @ states[1].T + self.bias
-        odds = np.exp(logits - logits.max(axis=0))
-        return odds / odds.sum(axis=0)
+        odds = self.outputs[0] @ states[0].T
+        odds += self.outputs[1] @ states[1].T
+        odds += self.bias
+        odds -= odds.max(axis=0)
+        np.exp(odds, out=odds)
+        return np.multiply(odds, 1 / odds.sum(axis=0), out=odds)
 
 
 def train(windows: np.ndarray, labels: np.ndarray, units: int, steps: int, seed: int, batch: int = 64) -> ByteGru:
@@ -97,7 +106,8 @@ def train(windows: np.ndarray, labels: np.ndarray, units: int, steps: int, seed:
     return network
 
 
-def _table_rows(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
-    """The row of the flattened input table by step, direction, part and window."""
-    first_rows = np.arange(6, dtype=np.int32).reshape(2, 3, 1) * (PAD + 1)
-    return np.stack([forward, backward], axis=1)[:, :, None] + first_rows
+def _sigmoid_in_place(values: np.ndarray) -> None:
+    values *= 0.5
+    np.tanh(values, out=values)
+    values *= 0.5
+    values += 0.5

@@ -23,7 +23,7 @@ WINDOW_BYTES = 128
 EXCERPT_BYTES = 4 * WINDOW_BYTES
 
 # So many windows keep the network's working arrays within the processor's cache.
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -107,4 +107,4 @@ def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = -(-sizes // WINDOW_BYTES)
     symbols = np.full(counts.sum() * WINDOW_BYTES, PAD, np.int16)
     symbols[ranges((np.cumsum(counts) - counts) * WINDOW_BYTES, sizes)] = data
-    return symbols.reshape(-1, WINDOW_BYTES).T, np.repeat(np.arange(len(texts)), counts)
+    return symbols.reshape(-1, WINDOW_BYTES).T.copy(), np.repeat(np.arange(len(texts)), counts)
