@@ -34,12 +34,12 @@ class ByteGru(NamedTuple):
         return self._softmax(self._states(windows)).reshape(-1, *windows.shape)
 
     def gradient(self, windows: np.ndarray, labels: np.ndarray) -> ByteGru:
-        """The gradient of the mean cross-entropy of all bytes against their window's label, through time."""
+        """The gradient of the mean cross-entropy of all bytes against `labels` of the same shape, through time."""
         tape = []
         states = self._states(windows, tape)
         is_byte = (windows != PAD).ravel()
         d_logits = self._softmax(states)
-        d_logits[np.tile(labels, len(windows)), np.arange(windows.size)] -= 1
+        d_logits[labels.ravel(), np.arange(windows.size)] -= 1
         d_logits *= is_byte / is_byte.sum()
         d_states = (d_logits.T @ self.outputs).reshape(2, *windows.shape, -1)
 
@@ -90,13 +90,19 @@ class ByteGru(NamedTuple):
 
 
 def train(windows: np.ndarray, labels: np.ndarray, units: int, steps: int, seed: int, batch: int = 64) -> ByteGru:
-    """Fit a network by Adam with clipped gradients and a falling rate. Batches draw every label equally often."""
+    """Fit a network to windows with a label each, by Adam with clipped gradients and a falling rate.
+
+    Batches draw every label equally often. Half of their windows switch to another one somewhere, which teaches
+    the network to label a byte by its own surroundings and not by the window as a whole.
+    """
     rng = np.random.default_rng(seed)
     sizes = np.bincount(labels)
     network = ByteGru.random(units, len(sizes), rng)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step, drawn in enumerate(rng.choice(len(labels), (steps, batch), p=1 / sizes[labels] / len(sizes)), 1):
-        gradient = network.gradient(windows[:, drawn], labels[drawn])
+        places = np.arange(len(windows))[:, None]
+        source = np.where(places < rng.integers(2 * len(windows), size=batch), drawn, np.roll(drawn, 1))
+        gradient = network.gradient(windows[places, source], labels[source])
         norm = max(1.0, np.sqrt(sum(np.square(part).sum() for part in gradient)))
         rate = 0.06 * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for weights, part, mean, square in zip(network, gradient, means, squares, strict=True):

@@ -2,6 +2,9 @@
 
 A text is laid out in consecutive windows, so that the windows of many texts advance through the network side
 by side. Every byte gets probabilities from the context on both sides, and a text's are their mean.
+
+One more label is taught on random bytes beyond ASCII. It is never predicted, but it takes the probability away
+from text in an unknown script, which would otherwise be sure to be some learned language.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ _WINDOWS_AT_ONCE = 1024
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, in the order of the network's labels. Without any there is no network."""
+    """The learned languages, in the order of the network's labels before the last. Without any, no network."""
 
     languages: tuple[str, ...]
     network: ByteGru | None
@@ -38,7 +41,7 @@ class LanguageModel:
         if self.network is None:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts))
         windows, owners = byte_windows(texts)
-        pooled, votes = np.zeros((2, len(texts), len(self.languages)))
+        pooled, votes = np.zeros((2, len(texts), len(self.languages) + 1))
         for start in range(0, len(owners), _WINDOWS_AT_ONCE):
             part = slice(start, start + _WINDOWS_AT_ONCE)
             is_byte = windows[:, part] != PAD
@@ -47,7 +50,7 @@ class LanguageModel:
             np.add.at(pooled, owners[part], (probabilities * is_byte).sum(axis=1).T)
             np.add.at(votes, owners[part], (is_label & is_byte).sum(axis=1).T)
 
-        rows, best = np.arange(len(texts)), pooled.argmax(axis=1)
+        rows, best = np.arange(len(texts)), pooled[:, :-1].argmax(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         per_byte = has_letter / np.maximum(pc.binary_length(texts).to_numpy(), 1)
         languages = np.where(has_letter, np.array(self.languages)[best], UNDETERMINED)
@@ -86,7 +89,9 @@ def fit_language_model(
 
     languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
     windows, owners = byte_windows(sample["excerpt"].combine_chunks())
-    return LanguageModel(tuple(languages.tolist()), train(windows, labels[owners], units, steps, seed))
+    noise = _unknown_script(np.random.default_rng(seed))
+    labels = np.append(labels[owners], np.full(noise.shape[1], len(languages)))
+    return LanguageModel(tuple(languages.tolist()), train(np.hstack([windows, noise]), labels, units, steps, seed))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -108,3 +113,9 @@ def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     symbols = np.full(counts.sum() * WINDOW_BYTES, PAD, np.int16)
     symbols[ranges((np.cumsum(counts) - counts) * WINDOW_BYTES, sizes)] = data
     return symbols.reshape(-1, WINDOW_BYTES).T.copy(), np.repeat(np.arange(len(texts)), counts)
+
+
+def _unknown_script(rng: np.random.Generator, count: int = 1024) -> np.ndarray:
+    """Windows of made-up words in bytes beyond ASCII."""
+    symbols = rng.integers(0x80, 0x100, (WINDOW_BYTES, count), np.int16)
+    return np.where(rng.random(symbols.shape) < 0.1, ord(" "), symbols)

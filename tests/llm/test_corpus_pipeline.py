@@ -20,7 +20,7 @@ def test_each_stage_drops_its_planted_cases_and_keeps_clean_documents(spark, med
     # Made-up documents, each for the stage that should drop it.
     planted = {
         "toxicity": [(5001, "you stupid idiot, you worthless clown")],
-        "language_id": [(5002, None), (5003, ""), (5004, "12 34 ###")],
+        "language_id": [(5002, None), (5003, ""), (5004, "12 34 ###"), (5008, "это совсем другой язык " * 9)],
         "near_dedup": [(5005, first), (5006, f"{first} and so on")],
         "decontamination": [(5007, f"{second[:400]} {item.upper()} {first[:400]}")],
     }
@@ -33,7 +33,8 @@ def test_each_stage_drops_its_planted_cases_and_keeps_clean_documents(spark, med
         before, docs = ids(docs), stored(stage(spark, docs, medium_root))
         dropped[name] = before - ids(docs)
         assert docs.dtypes == columns and {key for key in dropped[name] if key > 5000} == dict(planted[name]).keys()
-    assert not dropped["toxicity"] & ids(labels.where("toxic = 0")) and len(dropped["language_id"]) <= 5
+    assert not dropped["toxicity"] & ids(labels.where("toxic = 0"))
+    assert len(dropped["language_id"]) <= len(planted["language_id"]) + 2
     assert len(dropped["toxicity"] & ids(labels.where("toxic = 1"))) >= 48
 
     tokens = corpus_pipeline.tokenise(spark, docs, medium_root).toPandas()

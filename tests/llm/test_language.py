@@ -39,7 +39,7 @@ def test_backpropagation_equals_the_numerical_gradient():
     def loss():
         return -np.log(network.probabilities(windows)[labels, :, [0, 1]])[windows.T != PAD].mean()
 
-    for weights, slopes in zip(network, network.gradient(windows, labels), strict=True):
+    for weights, slopes in zip(network, network.gradient(windows, np.tile(labels, (5, 1))), strict=True):
         direction, before = rng.normal(size=weights.shape), loss()
         weights += 1e-7 * direction
         assert (loss() - before) / 1e-7 == pytest.approx((slopes * direction).sum(), rel=1e-3)
@@ -51,6 +51,11 @@ def test_every_position_is_labelled(model):
     assert not labels[:50].any() and labels[78:].all()
 
 
+def test_text_in_an_unknown_script_gets_a_learned_language_with_a_low_score(model):
+    languages, scores, _ = model.predict(pa.array(["это совсем другой язык " * 9, "这是另一种语言" * 9]))
+    assert set(languages) <= set(LETTERS) and scores.max() < 0.2
+
+
 def test_odd_rows(spark, model):
     mostly_later = f"{said('aa', 20_000)} {said('bb', 60_000)}"
     texts = [said("aa", 9, 99), said("aa", 9, 99), said("bb", 9, 99), mostly_later, None, "", "12 + 3!"]
