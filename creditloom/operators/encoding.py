@@ -137,7 +137,7 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def fit_encoding(training: DataFrame, roles: Roles) -> Encoding:
     """Learn the encoding of a model, with a place for every category.
 
-    Like the weights, it is held in memory; `spark.driver.maxResultSize` bounds it, and `input_counts` sizes it.
+    Like the weights, it is held in memory, within Spark's limit on collected results; `input_counts` sizes it.
     """
     return _collect_encoding(category_counts(training, roles.categorical), roles)
 
