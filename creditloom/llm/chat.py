@@ -14,7 +14,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -63,7 +63,8 @@ def format_conversations(
 
     Each has its `text`, the sum `n_tokens` of its turns' tokens, the number of leading `repeated_turns`, and
     `loss_spans` in characters. A conversation beyond `section_turns` is shared among tasks by its turn numbers,
-    and each section borrows the system turn and the history that it needs.
+    and each section borrows the system turn and the history that it needs. A task holds one window at a time, so
+    a section may be of any length where those numbers tie or are uneven.
 
     No turn is cut: one too long for the budget gets its own window, marked `over_budget`. A null role or text is
     empty, null turn numbers come last, ties are ordered by role and text, and repeated rows are repeated turns.
@@ -86,7 +87,7 @@ def format_conversations(
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for key, section in groupby(counted(batches), key=lambda turn: turn[:2]):
-            for number, (repeated, new) in enumerate(_spans(list(section), budget)):
+            for number, (repeated, new) in enumerate(_spans(section, budget)):
                 yield *key, number, *_window(repeated, new, budget)
 
     fields = (
@@ -156,26 +157,43 @@ def _in_sections(rows: DataFrame, section_turns: int, history_turns: int) -> Dat
     return placed.select("conv_id", "section", "turn", "role", "text", "is_system", is_borrowed)
 
 
-def _spans(turns: list[_Turn], budget: Budget) -> Iterator[tuple[list[_Turn], list[_Turn]]]:
-    """The repeated and the new turns of each window of a section."""
-    system = turns[:1] if turns[0].is_system else []
-    turns = turns[len(system) :]
-    is_system_new = bool(system) and not system[0].is_borrowed
-    if is_system_new and not turns:
+def _spans(section: Iterator[_Turn], budget: Budget) -> Iterator[tuple[list[_Turn], list[_Turn]]]:
+    """The repeated and the new turns of each window of a section, which is read at most a window ahead."""
+    opening = next(section)
+    system, unread = ([opening], section) if opening.is_system else ([], chain([opening], section))
+    is_system_new = opening.is_system and not opening.is_borrowed
+    room = budget.max_tokens - sum(turn.tokens for turn in system)
+
+    # The turns before `start` are history, and `sums` holds the tokens before each turn.
+    turns, sums, start = [], [0], 0
+    while True:
+        forgotten = max(0, start - budget.history_turns)
+        del turns[:forgotten], sums[:forgotten]
+        start -= forgotten
+        if (start == len(turns) or sums[-1] - sums[start] <= room) and (turn := next(unread, None)):
+            turns.append(turn)
+            sums.append(sums[-1] + turn.tokens)
+            start += turn.is_borrowed
+        elif start < len(turns):
+            first, stop = _span_around(start, turns, sums, room, budget.history_tokens)
+            new = turns[start:stop]
+            yield ([], system + new) if is_system_new else (system + turns[first:start], new)
+            start, is_system_new = stop, False
+        else:
+            break
+    if is_system_new:
         yield [], system
 
-    sums = [0, *accumulate(turn.tokens for turn in turns)]
-    room = budget.max_tokens - sum(turn.tokens for turn in system)
-    start = sum(turn.is_borrowed for turn in turns)
-    while start < len(turns):
-        spare = max(0, min(budget.history_tokens, room - turns[start].tokens))
-        first = max(start - budget.history_turns, bisect_left(sums, sums[start] - spare))
-        stop = max(start + 1, bisect_right(sums, sums[first] + room) - 1)
-        if stop < len(turns):
-            # A prompt goes with its answer into the next window.
-            stop = next((end for end in range(stop, start, -1) if turns[end - 1].role == ASSISTANT), stop)
-        yield ([], system + turns[start:stop]) if is_system_new else (system + turns[first:start], turns[start:stop])
-        start, is_system_new = stop, False
+
+def _span_around(start: int, turns: list[_Turn], sums: list[int], room: int, history_tokens: int) -> tuple[int, int]:
+    """Where the history begins and the new turns end, in the window whose first new turn is `start`."""
+    spare = max(0, min(history_tokens, room - turns[start].tokens))
+    first = bisect_left(sums, sums[start] - spare)
+    stop = max(start + 1, bisect_right(sums, sums[first] + room) - 1)
+    if stop < len(turns):
+        # A prompt goes with its answer into the next window.
+        stop = next((end for end in range(stop, start, -1) if turns[end - 1].role == ASSISTANT), stop)
+    return first, stop
 
 
 def _window(repeated: list[_Turn], new: list[_Turn], budget: Budget) -> tuple[str, int, bool, int, list]:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from itertools import count, islice
 
 import pyarrow as pa
 import pytest
@@ -58,6 +59,23 @@ def test_windows_fit_keep_the_system_turn_and_learn_each_answer_once(spark, toke
     assert read_back(windows) == digests_of(rows)
 
 
+def test_an_endless_section_is_read_only_a_window_ahead():
+    numbers = count()
+    section = (chat._Turn(1, 0, False, n < 1000, ("user", "assistant")[n % 2], str(n), 10) for n in numbers)
+    spans = islice(chat._spans(section, Budget(max_tokens=60, history_turns=2)), 3)
+    found = [[int(turn.formatted) for turn in repeated + new] for repeated, new in spans]
+    assert found == [list(range(first, first + 6)) for first in (998, 1002, 1006)]
+    assert next(numbers) <= 1012 + 6
+
+
+def test_tied_and_uneven_turn_numbers_lose_no_turn(spark, tokenizer):
+    rows = [(1, 7, ("user", "assistant")[n % 2], f"tied {n}") for n in range(500)]
+    rows += [(2, n, ("user", "assistant")[n % 2], f"close {n}") for n in range(500)] + [(2, 10**15, "user", "far")]
+    windows = format_conversations(spark.createDataFrame(rows, SCHEMA), tokenizer, Budget(80), section_turns=16)
+    assert read_back(windows) == digests_of(rows)
+    assert windows.where("over_budget").isEmpty()
+
+
 def test_control_strings_cannot_forge_a_turn(spark, tokenizer):
     rng, parts = random.Random(9), [*chat.CONTROL_STRINGS, "<", "[", "\\", "s>", "/s>", "INST]", "\n", "$1", "😀"]
     rows = [(n, 0, *("".join(rng.choices(parts, k=6)) for _ in range(2))) for n in range(300)]
