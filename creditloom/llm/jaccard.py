@@ -3,11 +3,14 @@
 A group is cut into blocks, and two blocks meet in a tile, where a matrix product gives all intersections and
 only a spanning forest of the links leaves the task. Most groups are one tile. A larger one is first thinned in
 linear time: sets with too much of their own drop out, and those that link to the group's most typical set need
-not meet each other.
+not meet each other. Nor do weak sets, which share too little for two of them to link, as the pages of one
+template do.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -41,7 +44,11 @@ def exact_links(sets: DataFrame, percent: int, block_shingles: int, work: str) -
 
 
 def _with_pivot_links(sets: DataFrame, percent: int, work: str) -> DataFrame:
-    """The sets that share enough to have any link, each with its group's `pivot`, and `settled` if linked to it."""
+    """The sets that share enough to have any link, each with its group's `pivot`, and `settled` if linked to it.
+
+    An intersection is at most what either set has `shared` with the group, and a union holds all that is the
+    other set's own. A set is `weak` if those bounds deny it a link to one like itself.
+    """
     cells = sets.select("group", "doc_id", "size", F.explode("shingles").alias("shingle"))
     frequencies = stored(cells.groupBy("group", "shingle").count().where("count > 1"), work)
     by_set = cells.join(frequencies, ["group", "shingle"]).groupBy("group", "doc_id", "size")
@@ -50,25 +57,32 @@ def _with_pivot_links(sets: DataFrame, percent: int, work: str) -> DataFrame:
     hopeful = sets.join(sharing, ["group", "doc_id", "size"])
 
     most_typical = F.max(F.struct("typicality", "doc_id", "shingles"))
-    pivots = hopeful.groupBy("group").agg(most_typical.alias("top"))
-    pivots = pivots.select("group", F.col("top.doc_id").alias("pivot"), F.col("top.shingles").alias("pivot_shingles"))
+    shared, size = F.col("shared"), F.col("size").cast("bigint")
+    pivots = hopeful.groupBy("group").agg(most_typical.alias("top"), F.min(size - shared).alias("least_own"))
+    pivots = pivots.selectExpr("group", "least_own", "top.doc_id AS pivot", "top.shingles AS pivot_shingles")
+    linkable = hopeful.join(stored(pivots, work), "group").where(100 * shared >= percent * (size + F.col("least_own")))
     common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
-    settled = (100 + percent) * common >= percent * (F.col("size").cast("bigint") + F.size("pivot_shingles"))
-    return hopeful.join(stored(pivots, work), "group").select(*sets.columns, "pivot", settled.alias("settled"))
+    settled = (100 + percent) * common >= percent * (size + F.size("pivot_shingles"))
+    weak = (100 + percent) * shared < 2 * percent * size
+    return linkable.select(*sets.columns, "pivot", settled.alias("settled"), weak.alias("weak"))
 
 
 def _in_tiles(sets: DataFrame, load: Column, work: str) -> DataFrame:
-    """Each set once for every tile of its `block`. Blocks of settled sets come last and only meet open ones."""
-    settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
-    counts = sets.groupBy("group").agg(
-        F.ceil(F.sum(F.when(~settled, load))).cast("int").alias("n_open"),
-        F.ceil(F.sum(F.when(settled, load))).cast("int").alias("n_settled"),
-    )
-    draw = F.hash("doc_id")
-    block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
-    others = F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled) - 1)
-    placed = sets.join(stored(counts.where(n_open > 0), work), "group").withColumn("block", block)
-    placed = placed.withColumn("other", F.explode(others))
+    """Each set once for every tile of its `block`. No tile has two blocks of settled sets, or two of weak ones.
+
+    Blocks are numbered by kind, in an order that lets each kind meet one range of kinds.
+    """
+    settled, weak = F.col("settled"), F.col("weak")
+    kind = F.when(~settled & weak, 0).when(~settled, 1).when(~weak, 2).otherwise(3)
+    first_partner, last_partner = F.when(weak, 1).otherwise(0), F.when(settled, 1).when(weak, 2).otherwise(3)
+    counts = [F.ceil(F.sum(F.when(kind == number, load).otherwise(0))).cast("int") for number in range(4)]
+    starts = sets.groupBy("group").agg(F.array(*accumulate(counts, initial=F.lit(0))).alias("starts"))
+
+    start = F.col("starts")
+    block = start[kind] + F.pmod(F.hash("doc_id"), start[kind + 1] - start[kind])
+    first, last = start[first_partner], start[last_partner + 1] - 1
+    placed = sets.join(stored(starts, work), "group").withColumn("block", block)
+    placed = placed.withColumn("other", F.explode(F.when(first <= last, F.sequence(first, last))))
     return placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
 
