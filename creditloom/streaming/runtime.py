@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -54,13 +55,19 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     A stream's `dropDuplicates` sends all copies of a message to one task, so those that lie close together
     are dropped before the shuffle. A flood of copies then leaves one for every Arrow batch.
     """
+    return without_nearby_copies(feed, "message_id").dropDuplicates(["message_id"])
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["message_id"].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
 
-    return feed.mapInArrow(drop_nearby_copies, feed.schema).dropDuplicates(["message_id"])
+def without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The first row of each `key` within every Arrow batch. Only the key leaves the JVM."""
+
+    def is_first(keys: pa.Array) -> pa.Array:
+        codes = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        marks = np.zeros(len(keys), bool)
+        marks[np.unique(codes, return_index=True)[1]] = True
+        return pa.array(marks)
+
+    return rows.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(key))
 
 
 def after_computing(write: BatchWriter) -> BatchWriter:

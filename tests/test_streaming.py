@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from creditloom.sources.tables import read_table
 from creditloom.streaming.landing import CsvLanding, land_feed, read_landed
 from creditloom.streaming.learning import OnlineModel
 from creditloom.streaming.monitoring import DailyIntake, DriftMonitor, LiveMetrics
-from creditloom.streaming.runtime import STATE_DEFAULTS, finish, stream_table
+from creditloom.streaming.runtime import STATE_DEFAULTS, finish, stream_table, without_nearby_copies
 from creditloom.streaming.scoring import CurrentScores
 from tests.brute_force import mean_log_loss
 from tests.datasets import write_parts
@@ -65,6 +66,17 @@ def assert_equals_report(df, name, data_root):
     assert_same_rows(df.select(expected.column_names), expected)
 
 
+def test_a_flood_of_copies_is_thinned_by_its_key_alone(spark, tmp_path):
+    ids = [2**62, 2**62 + 1, 2**62 + 2, None, None, *[7] * 5000]
+    messages = pa.table({"message_id": ids, "clerk_note": [f"note {row}" for row in range(len(ids))]})
+    pq.write_table(messages, tmp_path / f"{FEED}.parquet")
+    thinned = without_nearby_copies(read_table(spark, str(tmp_path), FEED), "message_id")
+    assert sorted(row.clerk_note for row in thinned.collect()) == [f"note {row}" for row in (0, 1, 2, 3, 5)]
+    plan = thinned._jdf.queryExecution().executedPlan().toString()
+    (call,) = (line for line in plan.splitlines() if "Arrow" in line)
+    assert "message_id" in call and "clerk_note" not in call
+
+
 def test_messages_land_once_with_all_their_columns(spark, awkward_root, output, run_in_deliveries):
     run_in_deliveries(awkward_root, lambda feed, _: land_feed(feed, output))
     feed = read_table(spark, awkward_root, FEED)
