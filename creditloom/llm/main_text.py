@@ -12,7 +12,9 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,6 +47,9 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
+# After these words, a name tells what an element comes with or is about, and not what it is: `has-sidebar`.
+_QUALIFIERS = frozenset("category has no tag with without".split())
+_NAME_WORDS = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -163,6 +168,7 @@ class _TreeBuilder(HTMLParser):
         self.open_blocks: Counter[str] = Counter()
         self.run, self.pieces = _Node("", None), []
         self.in_link = False
+        self.form: _Node | None = None
         self.unread: list[str] = []
 
     @classmethod
@@ -224,6 +230,11 @@ class _TreeBuilder(HTMLParser):
         self.block.children.append(node)
         self.block = node
         self.open_blocks[tag] += 1
+        if tag == "form":
+            self.form = None if is_named_furniture or is_hidden else node
+        elif tag == "article" and self.form and self.open_blocks["form"]:
+            # Some frameworks wrap the whole page in a form.
+            self.form.is_furniture = False
         if tag in ("h1", "main") and not is_hidden:
             while node and not node.holds_headline and not (node.tag in _FURNITURE and node.is_furniture):
                 node.holds_headline, node = True, node.parent
@@ -245,8 +256,15 @@ class _TreeBuilder(HTMLParser):
 
 
 def _is_named_furniture(attrs: list[tuple[str, str | None]]) -> bool:
-    names = (value.lower() for key, value in attrs if value and key in ("class", "id", "role"))
-    return any(not _FURNITURE_WORDS.isdisjoint(re.split("[^a-z]+", name)) for name in names)
+    names = (name for key, value in attrs if value and key in ("class", "id", "role") for name in value.split())
+    return any(map(_names_furniture, names))
+
+
+@lru_cache(maxsize=4096)
+def _names_furniture(name: str) -> bool:
+    """Words are parted by signs, digits or capitals: `cookie-notice`, `cookieNotice`."""
+    words = map(str.lower, _NAME_WORDS.findall(name))
+    return not _FURNITURE_WORDS.isdisjoint(takewhile(lambda word: word not in _QUALIFIERS, words))
 
 
 def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:

@@ -37,6 +37,23 @@ def test_declared_furniture_goes_however_dense_it_is():
     assert main_text(f'{furniture}<div class="has-sidebar">{article}</div><footer>{PROSE}</footer>') == "Title\nTiny."
 
 
+@pytest.mark.parametrize("names", ["page has-sidebar", "layout--with-nav", "noComments", "tag-social category-ads"])
+def test_a_wrapper_is_not_taken_for_what_it_comes_with(names):
+    assert main_text(f'<div>{MENU}</div><div class="{names}">{STORY}</div>') == STORY_TEXT
+
+
+@pytest.mark.parametrize("names", ["cookieNotice", "GDPRBanner", "SIDEBAR", "no-print comments", "menu-with-icons"])
+def test_furniture_is_known_in_any_spelling(names):
+    notice = f"<p>{PROSE * 9}</p>" * 3
+    assert main_text(f'<div>{MENU}</div><div>{STORY}</div><div class="{names}">{notice}</div>') == STORY_TEXT
+
+
+def test_a_form_around_the_article_is_a_wrapper():
+    page = f"<form><nav>{MENU}</nav><article>{STORY}</article><footer>{PROSE}</footer></form>"
+    assert main_text(page) == STORY_TEXT
+    assert main_text(f"<form><p>{PROSE}</p></form><article></article>") == ""
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
