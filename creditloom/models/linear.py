@@ -15,6 +15,7 @@ from creditloom.functions.scores import sigmoid
 from creditloom.operators.encoding import Encoding
 from creditloom.operators.roles import Roles
 from creditloom.session import collect_at_most, local_frame
+from creditloom.sources.tables import replace_parquet
 
 INTERCEPT = "(intercept)"
 MAX_TERMS = 10_000_000
@@ -54,7 +55,7 @@ class LinearModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model, in place of any earlier one."""
         table = self.to_table(spark).withColumn("finite_inputs", F.lit(self.finite_inputs))
-        table.coalesce(1).write.mode("overwrite").parquet(path)
+        replace_parquet(table.coalesce(1), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:

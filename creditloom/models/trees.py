@@ -26,6 +26,7 @@ from creditloom.operators.cells import column_name
 from creditloom.operators.encoding import INPUTS, Encoding
 from creditloom.operators.roles import Roles
 from creditloom.session import collect_at_most, local_frame
+from creditloom.sources.tables import replace_parquet
 
 NODE_SCHEMA = (
     "tree_no bigint, node_no bigint, column_name string, category string, split_value double, node_value double"
@@ -64,7 +65,7 @@ class TreeEnsemble:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the ensemble, in place of any earlier one."""
         table = self.to_table(spark).withColumn("averaged", F.lit(self.averaged))
-        table.coalesce(1).write.mode("overwrite").parquet(path)
+        replace_parquet(table.coalesce(1), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeEnsemble:

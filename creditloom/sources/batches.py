@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from creditloom.operators.versions import latest_per_key
 from creditloom.session import local_frame
 from creditloom.sources import files
+from creditloom.sources.tables import replace_parquet
 
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -32,7 +33,7 @@ class BatchFolders:
         """Write a batch unless it is complete already; what a stopped attempt left is replaced."""
         folder = self._folder(number)
         if not files.exists(self.spark, f"{folder}/_SUCCESS"):
-            df.to(self.schema).write.mode("overwrite").option(_MARK_COMPLETE, "true").parquet(folder)
+            replace_parquet(df.to(self.schema), folder, {_MARK_COMPLETE: "true"})
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 SUFFIX = ".parquet"
 
-# The folder under a data root that keeps the tables which publishing has replaced, until they are expired.
+# The folder beside a table that keeps the versions which it has replaced, until they are expired.
 REPLACED = ".replaced"
 
 
@@ -35,10 +35,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, root: str, name: str) -> DataFrame:
     """Store `df` in place of any table of that name, and return the stored table."""
     path = table_path(root, name)
-    df.write.mode("overwrite").parquet(path)
+    replace_parquet(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def replace_parquet(df: DataFrame, path: str, options: Mapping[str, str] | None = None) -> None:
+    """Store `df` at `path`, which it may itself read.
+
+    Whatever lies there stays readable until the write has succeeded, and then moves to `REPLACED` beside it.
+    """
+    spark, writer = df.sparkSession, df.write.options(**(options or {}))
+    if not files.exists(spark, path):
+        writer.parquet(path)
+        return
+    folder, _, name = files.qualified(spark, path).rpartition("/")
+    with files.temporary_folder(spark, ".drafts", folder) as drafts:
+        writer.parquet(f"{drafts}/{name}")
+        _swap(spark, f"{drafts}/{name}", path, f"{_new_replaced_folder(folder)}/{name}")
+
+
 def list_tables(spark: SparkSession, root: str) -> list[str]:
     """The names of the tables under `root`, in order."""
     paths = files.find(spark, root, f"[^._]*{SUFFIX}")
@@ -46,7 +61,7 @@ def list_tables(spark: SparkSession, root: str) -> list[str]:
 
 
 def require_distinct_folders(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse to write tables where they are read: Spark would empty each before it had read it."""
+    """Refuse to write tables where they are read: each would take the place of its own source."""
     if files.qualified(spark, source) == files.qualified(spark, target):
         raise ValueError(f"cannot write the tables of {source} into that folder itself")
 
@@ -60,7 +75,7 @@ def publish(spark: SparkSession, staging: str, root: str, names: Sequence[str] |
     """
     require_distinct_folders(spark, staging, root)
     names = list_tables(spark, staging) if names is None else list(names)
-    replaced = f"{root}/{REPLACED}/{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S.%f}"
+    replaced = _new_replaced_folder(root)
 
     with files.temporary_folder(spark, "drafts", root) as drafts:
 
@@ -74,6 +89,10 @@ def publish(spark: SparkSession, staging: str, root: str, names: Sequence[str] |
     return names
 
 
+def _new_replaced_folder(parent: str) -> str:
+    return f"{parent}/{REPLACED}/{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S.%f}"
+
+
 def _swap(spark: SparkSession, draft: str, live: str, retired: str) -> None:
     if not files.exists(spark, live):
         files.move(spark, draft, live)
@@ -84,3 +103,5 @@ def _swap(spark: SparkSession, draft: str, live: str, retired: str) -> None:
     except Exception:
         files.move(spark, retired, live)
         raise
+    # Unlike a write, a rename leaves cached queries over the old files in use.
+    spark.catalog.refreshByPath(live)

@@ -1,15 +1,50 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from creditloom.session import cached
 from creditloom.sources import files
 from creditloom.sources.batches import BatchFolders, KeyedTable
-from creditloom.sources.tables import list_tables, publish, read_table, table_path, write_table
+from creditloom.sources.tables import (
+    REPLACED,
+    list_tables,
+    publish,
+    read_table,
+    replace_parquet,
+    table_path,
+    write_table,
+)
 from tests.support import assert_same_rows, rows_of
 
 VERSIONS = "key int, version int, payload string"
 
 
+def test_a_failed_write_leaves_the_earlier_table_readable(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path), "loans")
+    with pytest.raises(Exception, match="made-up failure"):
+        write_table(spark.range(5).where(F.raise_error("made-up failure").isNull()), str(tmp_path), "loans")
+    assert rows_of(read_table(spark, str(tmp_path), "loans")) == [(0,), (1,), (2,)]
+    assert [path.name for path in tmp_path.iterdir()] == ["loans.parquet"]
+
+
+def test_a_cached_table_can_be_rewritten_from_itself(spark, tmp_path):
+    root = str(tmp_path)
+    write_table(spark.range(3), root, "loans")
+    with cached(read_table(spark, root, "loans")) as loans:
+        write_table(loans.where("id > 0"), root, "loans")
+        assert rows_of(read_table(spark, root, "loans")) == [(1,), (2,)]
+    assert list_tables(spark, root) == ["loans"]
+
+
+def test_what_a_write_replaces_is_kept(spark, tmp_path):
+    (tmp_path / "model").mkdir()
+    (tmp_path / "model" / "notes.txt").write_text("not a model")
+    replace_parquet(spark.range(2), f"{tmp_path}/model/")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/model")) == [(0,), (1,)]
+    assert [path.read_text() for path in tmp_path.glob(f"{REPLACED}/*/model/notes.txt")] == ["not a model"]
+
+
 def test_publishing_replaces_tables_of_the_same_name_only(spark, tmp_path):
     stale, fresh, root = (str(tmp_path / name) for name in ("stale", "fresh", "new/root"))
     for name in ("loans", "archive"):
