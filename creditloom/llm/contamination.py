@@ -2,8 +2,11 @@
 
 A passage of n characters that stands in a text with at most k edits keeps at least n + 1 - q(k + 1) of its
 q-grams, on at most k + 1 neighbouring diagonals (Jokinen and Ukkonen, 1991; Rasmussen et al., 2006). Shared
-q-grams are counted in overlapping bands of diagonals, and only bands that reach the bound are aligned. The
-filter loses nothing, and the alignment decides.
+q-grams are counted in overlapping bands of diagonals, in a window that slides along the item, and only passages
+that reach the bound are aligned. The filter loses nothing, and the alignment decides.
+
+Each item is also cut into tiles. Wherever the edits of a whole copy lie, one tile has no more than its share of
+them, so the whole item is aligned around each tile that is found.
 """
 
 from __future__ import annotations
@@ -11,7 +14,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,25 +27,33 @@ from creditloom.session import checkpointed
 _MATCHES = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: int>>"
 _HITS_AT_ONCE = 2_000_000
 _BANDS_AT_ONCE = 4096
+_CHARS_AT_ONCE = 20
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a copy. Case and the amount of white space are ignored.
 
-    Items are cut into passages of `passage_chars` that overlap by half; a shorter item is one passage, and one
-    under `min_chars` is none, since it would turn up by chance. A passage may differ by `edit_rate` of its length.
+    The passages of an item are the whole of it, and any `passage_chars` characters or `passage_words` words in a
+    row, wherever they start. None is under `min_chars`, since it would turn up by chance. A passage may differ by
+    `edit_rate` of its length.
     """
 
     passage_chars: int = 100
     min_chars: int = 32
     edit_rate: float = 0.08
     q: int = 9
+    passage_words: int = 13
 
     def __post_init__(self) -> None:
-        if (self.shared_grams(np.arange(self.min_chars, self.passage_chars + 1)) < 1).any():
+        if (self.shared_grams(np.arange(self.min_chars, self.window + 1)) < 1).any():
             raise ValueError("these edits could destroy every q-gram of a passage; lower q or the edit rate")
 
+    @property
+    def window(self) -> int:
+        """The length of the longest part of an item in which q-grams are counted."""
+        return max(self.passage_chars, 2 * self.min_chars - 1)
+
     def edits(self, length: np.ndarray | int) -> np.ndarray:
         """The edit budget of passages of this length."""
         return np.floor(length * self.edit_rate + 1e-9).astype(np.int64)
@@ -82,41 +92,37 @@ def find_contamination(
 
 
 class PassageIndex:
-    """The passages of some benchmark items, and where each q-gram stands in them."""
+    """The parts of some benchmark items, passages and tiles, and where each q-gram stands in the items."""
 
     def __init__(self, item_ids: list[int | None], texts: list[str], matching: Matching) -> None:
-        self.matching = matching
-        points, offsets, _ = _folded(pa.array([text.strip() for text in texts], pa.string()))
-        self.item_ids, passages = item_ids, []
-        for item, (start, size) in enumerate(zip(offsets, np.diff(offsets), strict=False)):
-            if size >= matching.min_chars:
-                length = min(size, matching.passage_chars)
-                last = start + size - length
-                passages += [(item, at, length) for at in (*range(start, last, max(1, length // 2)), last)]
-        self.items, self.starts, self.lengths = np.array(passages, np.int64).reshape(-1, 3).T
-        self.points = np.pad(points, (0, matching.passage_chars))
+        self.matching, self.item_ids = matching, item_ids
+        points, self.offsets, _ = _folded(pa.array([text.strip() for text in texts], pa.string()))
+        self.points, self.sizes = np.pad(points, (0, matching.window)), np.diff(self.offsets)
+        self.step = int(matching.edits(matching.window)) + 1
+
+        searched = np.flatnonzero(self.sizes >= matching.min_chars)
+        firsts, sizes = self.offsets[searched], self.sizes[searched]
+        parts = [_parts(points[first : first + size], matching) for first, size in zip(firsts, sizes, strict=True)]
+        counts = np.array([part.shape[1] for part in parts], np.int64)
+        starts, self.lengths, is_tile = np.hstack([np.zeros((3, 0), np.int32), *parts])
+        self.starts, self.is_tile = starts + np.repeat(firsts, counts), is_tile.astype(bool)
+        # For each character of an item, the fewest shared q-grams with which any part of that item is aligned.
+        self.fewest = np.ones(len(points), np.int32)
+        self.fewest[ranges(firsts, sizes)] = np.repeat([matching.shared_grams(part[1]).min() for part in parts], sizes)
 
         # Entries are sorted by hash slot. Q-grams that share a slot only add hits, which loses nothing.
-        counts = self.lengths - matching.q + 1
-        self.bits = min(24, max(10, int(counts.sum()).bit_length() + 6))
-        slots = _gram_slots(points, matching.q, self.bits)[ranges(self.starts, counts)]
+        entries = ranges(firsts, sizes - matching.q + 1)
+        self.bits = min(24, max(10, len(entries).bit_length() + 7))
+        slots = _gram_slots(points, matching.q, self.bits)[entries]
         order = np.argsort(slots)
-        self.slots, firsts = np.unique(slots[order], return_index=True)
-        self.bounds = np.append(firsts, len(slots))
-        self.entry_passage = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order]
-        self.entry_place = ranges(np.zeros_like(counts), counts).astype(np.int32)[order]
-        self.step = int(matching.edits(matching.passage_chars)) + 1
+        self.slots, list_starts = np.unique(slots[order], return_index=True)
+        self.bounds = np.append(list_starts, len(slots))
+        self.entries = entries[order].astype(np.int32)
 
     def search(self, texts: pa.Array) -> list[list[list[tuple]]]:
         """The one column of each text's matches. Passages of an item that overlap in the text are united."""
         points, offsets, origins = _folded(texts)
-        found = set()
-        for bands in batched(self._full_bands(points, offsets), _BANDS_AT_ONCE):
-            rows, passages, diagonals = np.array(bands).T
-            edits, starts, ends = self._align(points, offsets[rows], offsets[rows + 1], passages, diagonals)
-            within = edits <= self.matching.edits(self.lengths[passages])
-            columns = (rows, self.items[passages], starts, ends, edits)
-            found.update(zip(*(column[within].tolist() for column in columns), strict=True))
+        found = set(self._copies(points, offsets))
 
         united = []
         for row, item, start, end, edits in sorted(found):
@@ -132,26 +138,66 @@ class PassageIndex:
             matches[row].append((self.item_ids[item], first, last + 1, edits))
         return [matches]
 
-    def _full_bands(self, points: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The text, passage and lowest diagonal of each band with enough shared q-grams.
-
-        A band is two neighbouring bins of `step` diagonals, so the hits of any copy lie within one band.
+    def _copies(self, points: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """The text, item, start, end and edits of the passages that are found, whole items among them."""
+        tried, verbatim = set(), set()
+        for rows, parts, diagonals in self._full_bands(points, offsets):
+            starts, is_tile = self.starts[parts], self.is_tile[parts]
+            items = np.searchsorted(self.offsets, starts, "right") - 1
+            item_diagonals = diagonals - (starts - self.offsets[items])
+            widths = np.full(len(rows), 4 * self.step)
+            bands = np.array([rows, items, starts, self.lengths[parts], diagonals - self.step, widths])
+
+            seeds = np.flatnonzero(is_tile)[self._align(points, offsets, bands[:, is_tile])[0]]
+            wholes = {self._whole_band(*seed) for seed in np.array([rows, items, item_diagonals]).T[seeds].tolist()}
+            _, copies = self._align(points, offsets, np.array(sorted(wholes - tried), np.int64).reshape(-1, 6).T)
+            tried |= wholes
+            yield from copies
+
+            # In the band of a verbatim copy of its item, a passage has nothing to add.
+            for row, item, start, _, edits in copies:
+                verbatim.update((row, item, start - above) for above in range(2 * self.step) if not edits)
+            keys = zip(rows.tolist(), items.tolist(), item_diagonals.tolist(), strict=True)
+            is_new = np.array([key not in verbatim for key in keys], bool)
+            yield from self._align(points, offsets, bands[:, is_new & ~is_tile])[1]
+
+    def _whole_band(self, row: int, item: int, diagonal: int) -> tuple[int, ...]:
+        """The band that holds any copy of the whole item through a tile's band. Nearby tiles give the same one."""
+        step = int(self.matching.edits(self.sizes[item])) + 1
+        return row, item, self.offsets[item], self.sizes[item], (diagonal // step - 1) * step, 3 * step + 2 * self.step
+
+    def _full_bands(self, points: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """In batches: the text, part and lowest diagonal of each band in which that part has enough shared q-grams.
+
+        A band is two neighbouring bins of `step` diagonals, so the hits of any copy of a part lie within one band.
         """
-        # The diagonals of each text are moved past those of the one before, so that no band holds two texts.
-        gap = self.matching.passage_chars + 2 * self.step
+        q, span, reach = self.matching.q, len(self.points), self.matching.window - self.matching.q
+        # The diagonals of each text are moved past those of the one before, so that no window holds two texts.
+        gap = self.matching.window + 2 * self.step
         moved_starts = offsets + gap * np.arange(len(offsets))
         for places, entries in self._hits(points):
-            rows = np.searchsorted(offsets, places, "right") - 1
-            bins = (places - self.entry_place[entries] + gap * (rows + 1)) // self.step
-            cells, counts = np.unique(self.entry_passage[entries].astype(np.int64) << 36 | bins, return_counts=True)
-            counts[:-1] += np.where(np.diff(cells) == 1, counts[1:], 0)
-            cells = cells[counts >= self.matching.shared_grams(self.lengths)[cells >> 36]]
-            lowest = (cells & (1 << 36) - 1) * self.step
-            rows = np.searchsorted(moved_starts, lowest, "right") - 1
-            yield from zip(rows.tolist(), (cells >> 36).tolist(), (lowest - gap * (rows + 1)).tolist(), strict=True)
+            bins = (places + gap * (np.searchsorted(offsets, places, "right") - 1) - entries) // self.step
+            # Sorted by band and then by place in the items, the hits of a part are neighbours.
+            keys = np.sort(np.concatenate([bins * span + entries, (bins - 1) * span + entries]))
+            enough = np.arange(len(keys)) + self.fewest[keys % span] - 1
+            leads = np.flatnonzero((enough < len(keys)) & (keys.take(enough, mode="clip") - keys <= reach))
+            for at in range(0, len(leads), _BANDS_AT_ONCE):
+                # A part is counted from its first hit, so it starts after the hit before.
+                hits = leads[at : at + _BANDS_AT_ONCE]
+                bands, spots = np.divmod(keys[hits], span)
+                back = np.where(hits > 0, np.minimum(keys[hits] - keys[hits - 1], reach + 1), reach + 1)
+                firsts, stops = np.searchsorted(self.starts, [spots - back, spots], "right")
+                parts = ranges(firsts, stops - firsts)
+                hits, bands, spots = np.repeat([hits, bands, spots], stops - firsts, axis=1)
+                starts, lengths = self.starts[parts], self.lengths[parts]
+                counts = np.searchsorted(keys, bands * span + starts + lengths - q, "right") - hits
+                if (full := counts >= self.matching.shared_grams(lengths)).any():
+                    lowest = bands[full] * self.step
+                    rows = np.searchsorted(moved_starts, lowest + spots[full] + 2 * self.step, "right") - 1
+                    yield rows, parts[full], lowest + starts[full] - gap * rows
 
     def _hits(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Text places with the index entries of their q-gram, in bounded stretches that overlap by a passage."""
+        """Text places with the places of their q-gram in the items, in bounded stretches that overlap by a window."""
         is_used = np.zeros(1 << self.bits, bool)
         is_used[self.slots] = True
         slots = _gram_slots(points, self.matching.q, self.bits)
@@ -161,30 +207,83 @@ class PassageIndex:
         totals, first = np.cumsum(sizes), 0
         while first < len(places):
             stop = max(first + 1, np.searchsorted(totals, totals[first] + _HITS_AT_ONCE))
-            part = slice(first, np.searchsorted(places, places[stop - 1] + self.matching.passage_chars + self.step))
-            yield np.repeat(places[part], sizes[part]), ranges(self.bounds[lists[part]], sizes[part])
+            part = slice(first, np.searchsorted(places, places[stop - 1] + self.matching.window + self.step))
+            yield np.repeat(places[part], sizes[part]), self.entries[ranges(self.bounds[lists[part]], sizes[part])]
             first = stop
 
-    def _align(
-        self, points: np.ndarray, firsts: np.ndarray, stops: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+    def _align(self, points: np.ndarray, offsets: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+        """Which bands hold a copy within its edit budget, and the text, item, start, end and edits of those.
+
+        A column of `bands` has a text, an item, the start and length of a stretch of it, a lowest diagonal and a width.
+        """
+        rows, items, starts, lengths, lowest, widths = bands
+        firsts, stops, budgets = offsets[rows], offsets[rows + 1], self.matching.edits(lengths)
+        columns = np.array([firsts, stops, starts, lengths, lowest])
+        best = np.array([firsts, firsts, budgets + 1])
+        # Bands of about one length are aligned together, and fewer of the long ones.
+        scales = np.ceil(np.log2(np.maximum(lengths / self.matching.window, 1))).astype(np.int64)
+        fits = stops - firsts >= lengths - budgets
+        for scale in np.unique(scales[fits]).tolist():
+            alike, count = np.flatnonzero(fits & (scales == scale)), max(1, _BANDS_AT_ONCE >> scale)
+            for batch in np.split(alike, range(count, len(alike), count)):
+                best[:, batch] = self._best_alignments(points, *columns[:, batch], int(widths[batch].max()))
+        within = best[2] <= budgets
+        return within, list(map(tuple, np.vstack([rows, items, best]).T[within].tolist()))
+
+    def _best_alignments(
+        self,
+        points: np.ndarray,
+        firsts: np.ndarray,
+        stops: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        lowest: np.ndarray,
+        width: int,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The edits, start and end of the best alignment of each passage in its band, widened by the edit budget.
+        """The start, end and edits of the best alignment of each stretch of the items on `width` diagonals.
 
-        All bands advance one passage character at a time. A cell holds edits times width plus its start.
+        All bands advance one item character at a time. A cell holds edits times width plus its start. Bands are
+        left once they are through, or once they pass their budget, since edits never fall.
         """
-        width, lengths = 4 * self.step, self.lengths[passages]
-        lowest = diagonals - self.step
-        places = lowest + np.arange(lengths.max() + width)[:, None]
-        # Folding leaves no character 0, so places outside the text match nothing.
-        text = np.where((places >= firsts) & (places < stops), points.take(places, mode="clip"), 0)
-        skips = np.arange(width)[:, None] * width
-        cells = np.broadcast_to(np.arange(width)[:, None], (width, len(passages)))
-        for done in range(lengths.max()):
-            after = cells + width * (text[done : done + width] != self.points[self.starts[passages] + done])
-            np.minimum(after[:-1], cells[1:] + width, out=after[:-1])
-            cells = np.where(done < lengths, np.minimum.accumulate(after - skips) + skips, cells)
-        edits, start = np.divmod(cells.min(axis=0), width)
-        return edits, np.maximum(lowest + start, firsts), np.minimum(lowest + lengths + cells.argmin(axis=0), stops)
+        # Narrow cells and doubling steps keep the work in a few passes over whole rows.
+        edit = np.min_scalar_type((int(lengths.max()) + 2 * width) * width).type(width)
+        last = np.repeat(np.arange(width, dtype=edit.dtype)[:, None], len(starts), axis=1)
+        budgets, going, done = self.matching.edits(lengths), np.arange(len(starts)), 0
+        skips = [1 << power for power in range(int(budgets.max()).bit_length())]
+        while len(going):
+            cells, left = last.take(going, axis=1), lengths[going] - done
+            wanted = self.points.take(starts[going] + done + np.arange(_CHARS_AT_ONCE)[:, None], mode="clip")
+            places = lowest[going] + done + np.arange(_CHARS_AT_ONCE + width)[:, None]
+            # Folding leaves no character 0, so places outside the text match nothing.
+            text = np.where((places >= firsts[going]) & (places < stops[going]), points.take(places, mode="clip"), 0)
+            for at in range(min(_CHARS_AT_ONCE, left.max())):
+                after = cells + edit * (text[at : at + width] != wanted[at])
+                np.minimum(after[:-1], cells[1:] + edit, out=after[:-1])
+                # These add up to any run of skipped text characters that the budget allows.
+                for skip in skips:
+                    np.minimum(after[skip:], after[:-skip] + skip * edit, out=after[skip:])
+                cells = after if at < left.min() else np.where(at < left, after, cells)
+            last[:, going], done = cells, done + _CHARS_AT_ONCE
+            going = going[(left > _CHARS_AT_ONCE) & (cells.min(axis=0) // edit <= budgets[going])]
+        edits, start = np.divmod(last.min(axis=0).astype(np.int64), width)
+        return np.maximum(lowest + start, firsts), np.minimum(lowest + lengths + last.argmin(axis=0), stops), edits
+
+
+def _parts(item: np.ndarray, matching: Matching) -> np.ndarray:
+    """The starts, in order, of an item's tiles and shorter passages, their lengths, and which of them are tiles."""
+    size = len(item)
+    tiles = min(math.ceil(size / matching.passage_chars), size // matching.min_chars)
+    cuts = np.arange(tiles + 1) * size // tiles
+    windows = np.arange(size - matching.passage_chars + 1)
+
+    blanks = np.concatenate([[-1], np.flatnonzero(item == ord(" ")), [size]])
+    words = blanks[: -matching.passage_words] + 1
+    spans = np.maximum(blanks[matching.passage_words :] - words, matching.min_chars)
+    is_short = (spans < matching.passage_chars) & (words + spans <= size)
+
+    starts = np.concatenate([cuts[:-1], windows, words[is_short]])
+    lengths = np.concatenate([np.diff(cuts), np.full(len(windows), matching.passage_chars), spans[is_short]])
+    return np.array([starts, lengths, np.arange(len(starts)) < tiles], np.int32)[:, np.argsort(starts)]
 
 
 def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -36,6 +36,53 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, hits_at
     assert 30 < sum(map(bool, found)) < 100
 
 
+def search(items, texts, matching=Matching()):
+    return PassageIndex(list(range(len(items))), items, matching).search(pa.array(texts))[0]
+
+
+def test_excerpts_are_found_wherever_they_start():
+    rng = random.Random(6)
+    item_words = words(rng, 50, "abcdefgh")
+    item, short_words = " ".join(item_words), [word[:4] for word in item_words]
+    excerpts = [item[at : at + 100] for at in range(len(item) - 99)]
+    # Made-up damage, which takes up the whole budget of each excerpt.
+    excerpts += [edited(rng, excerpt, 8) for excerpt in excerpts]
+    assert all(search([item], [f"zzz{excerpt}zzz" for excerpt in excerpts]))
+    for count, is_copy in ((13, True), (11, False)):
+        quotes = [" ".join(short_words[at : at + count]) for at in range(51 - count)]
+        assert set(map(bool, search([" ".join(short_words)], quotes))) == {is_copy}
+
+
+@pytest.mark.parametrize("size", [113, 150, 160])
+def test_a_whole_item_is_found_with_its_edits_in_the_middle(size):
+    item = "".join(random.Random(size).choices("abcdefgh", k=size))
+    budget, middle = int(Matching().edits(size)), size // 2 - 8
+    # Made-up damage: a run of characters is replaced, left out or put in, up to the budget and one beyond.
+    for edits, expected in ((budget, [budget]), (budget + 1, [])):
+        damage = [("x" * edits, edits), ("", edits), ("x" * edits, 0)]
+        texts = [item[:middle] + put + item[middle + cut :] for put, cut in damage]
+        assert [[match[3] for match in matches] for matches in search([item], texts)] == [expected] * 3
+
+
+@pytest.mark.parametrize("hits_at_once", [50, 2_000_000])
+def test_long_items_match_as_if_every_passage_were_aligned(monkeypatch, hits_at_once):
+    monkeypatch.setattr(contamination, "_HITS_AT_ONCE", hits_at_once)
+    rng, matching = random.Random(7), Matching()
+    items = ["".join(rng.choices("abc", k=size)) for size in (101, 114, 126)]
+    for number, item in enumerate(items):
+        texts = []
+        for _ in range(12):
+            # Made-up damage, clustered in one stretch of the item or of an excerpt.
+            copy = rng.choice([item, item[rng.randrange(20) :][:100]])
+            at = rng.randrange(20, 50)
+            texts.append(copy[:at] + edited(rng, copy[at : at + 40], rng.randint(6, 14)) + copy[at + 40 :])
+        passages = [item, *(item[at : at + 100] for at in range(len(item) - 99))]
+        for text, matches in zip(texts, search(items, texts), strict=True):
+            distances = ((edit_distance_within(passage, text), len(passage)) for passage in passages)
+            within = [edits for edits, size in distances if edits <= matching.edits(size)]
+            assert [(match[0], match[3]) for match in matches] == ([(number, min(within))] if within else [])
+
+
 @pytest.mark.parametrize("shard_chars", [300, 2_000_000])
 def test_copies_are_located_and_odd_rows_are_clean(spark, shard_chars):
     rng = random.Random(4)
