@@ -144,11 +144,6 @@ def _content_roots(nodes: list[_Node]) -> set[_Node]:
     path = [body.densest]
     while path[-1] is not body:
         path.append(path[-1].parent)
-    # A page that marks where its article ends is believed, so that headlines and short paragraphs are kept.
-    headed = [node for node in nodes if node.tag == "article" and node.holds_headline]
-    if articles := [node for node in path if node.tag == "article"] or headed:
-        return {max(articles, key=lambda node: (node.holds_headline, node.density_sum))}
-
     threshold = min(node.density for node in path)
     roots, waiting = set(), [body]
     while waiting:
@@ -156,7 +151,13 @@ def _content_roots(nodes: list[_Node]) -> set[_Node]:
         if node.density >= threshold:
             roots.add(node.densest)
             waiting += node.children
-    return roots
+
+    # An article with content or the headline in it is taken whole, so that short paragraphs are kept.
+    holders = set(roots)
+    for node in reversed(nodes[1:]):
+        if node in holders:
+            holders.add(node.parent)
+    return roots | {node for node in nodes if node.tag == "article" and (node in holders or node.holds_headline)}
 
 
 class _TreeBuilder(HTMLParser):

@@ -29,6 +29,17 @@ def test_a_second_dense_block_passes_the_threshold():
     assert main_text(page) == f"{STORY_TEXT}\n{PROSE} four.\n{PROSE} five."
 
 
+def test_a_headline_in_an_article_does_not_hide_the_story_beside_it():
+    page = f"<div>{MENU}</div><article><h1>Title</h1><p>Teaser.</p></article><div>{STORY}</div><div>{MENU}</div>"
+    assert main_text(page) == f"Title\nTeaser.\n{STORY_TEXT}"
+
+
+def test_sibling_articles_are_all_kept_and_each_is_whole():
+    second = f"<article><h2>Later</h2><div><p>{PROSE} four.</p><p>{PROSE} five.</p></div></article>"
+    page = f"<div>{MENU}</div><article>{STORY}</article><div>{MENU}</div>{second}<div>{MENU}</div>"
+    assert main_text(page) == f"{STORY_TEXT}\nLater\n{PROSE} four.\n{PROSE} five."
+
+
 def test_declared_furniture_goes_however_dense_it_is():
     furniture = f"""<header><h1>Site</h1></header><div class="cookie-notice">{PROSE * 9}</div><aside>{PROSE * 9}</aside>
         <section id="comments"><article><p>{PROSE * 9}</p></article></section><form><p>{PROSE}</p></form>"""
@@ -59,7 +70,7 @@ def test_a_form_around_the_article_is_a_wrapper():
     [
         ("<article><p>a &amp;\n\t b&#233;&lt;p&gt;<p><b>un<i>closed</b> too<br>next", "a & bé<p>\nunclosed too\nnext"),
         ("<article><ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table>", "one\ntwo\na\nb\nc"),
-        (f"<div>{PROSE}</div><article><h1>Brief</h1></article><div>{PROSE}</div>", "Brief"),
+        (f"<div>{PROSE}</div><article><h1>Brief</h1></article><div>{PROSE}</div>", f"{PROSE}\nBrief\n{PROSE}"),
         ("just words", "just words"),
         ("x", "x"),
         ("<![bogus]]><p>1 < 2</div></span>", "1 < 2"),
