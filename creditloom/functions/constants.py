@@ -46,11 +46,15 @@ def lookup(text: Column, table: Mapping[str, float], default: float) -> Column:
 
 def beyond_inline(tables: Mapping[str, Collection[str]]) -> list[str]:
     """The names of the tables that have to be joined, so that the smaller ones fit into one expression."""
+    return sizes_beyond_inline({name: (len(keys), sum(len(k.encode()) for k in keys)) for name, keys in tables.items()})
+
+
+def sizes_beyond_inline(sizes: Mapping[str, tuple[int, int]]) -> list[str]:
+    """The same, for tables of which only the number of keys and their bytes are known."""
     keys, n_bytes, joined = 0, 0, []
-    for name in sorted(tables, key=lambda name: len(tables[name])):
-        size = sum(len(key.encode()) for key in tables[name])
-        if keys + len(tables[name]) <= MAX_INLINE_KEYS and n_bytes + size <= MAX_INLINE_BYTES:
-            keys, n_bytes = keys + len(tables[name]), n_bytes + size
+    for name, (count, size) in sorted(sizes.items(), key=lambda entry: entry[1][0]):
+        if keys + count <= MAX_INLINE_KEYS and n_bytes + size <= MAX_INLINE_BYTES:
+            keys, n_bytes = keys + count, n_bytes + size
         else:
             joined.append(name)
     return joined

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.cleaning import filled_category, number, quoted
-from creditloom.functions.constants import beyond_inline, lookup, with_lookup
+from creditloom.functions.constants import lookup, sizes_beyond_inline
 from creditloom.functions.scores import sigmoid
 from creditloom.models.design import Design
 from creditloom.models.linear import INTERCEPT
@@ -90,21 +90,29 @@ def apply_scorecard(card: DataFrame, df: DataFrame, roles: Roles) -> DataFrame:
 
 
 def _looked_up(df: DataFrame, groups: DataFrame, value: str) -> tuple[DataFrame, dict[str, Column]]:
-    """`df`, and for each feature of `groups` the `value` of a row's group, null without one."""
+    """`df`, and for each feature of `groups` the `value` of a row's group, null without one.
+
+    Only numeric bins and the categories that fit into an expression are collected. The others are joined on Spark.
+    """
+    is_category = F.col("category").isNotNull()
+    sizes = groups.where(is_category).groupBy("column_name").agg(F.count("*"), F.sum(F.octet_length("category")))
+    joined = sizes_beyond_inline({name: (count, size) for name, count, size in sorted(sizes.collect())})
+    inline = groups.where(~(is_category & F.col("column_name").isin(joined)))
+
     categories: dict[str, dict[str, float]] = {}
     numbers: dict[str, dict[float | None, float]] = {}
-    for name, category, least_value, found in groups.select("column_name", "category", "least_value", value).collect():
+    for name, category, least_value, found in inline.select("column_name", "category", "least_value", value).collect():
         table, key = (numbers, least_value) if category is None else (categories, category)
         table.setdefault(name, {})[key] = found
 
     columns = {name: _number_lookup(name, table) for name, table in numbers.items()}
-    joined = beyond_inline(categories)
-    for place, (name, table) in enumerate(categories.items()):
-        text = F.expr(filled_category(name))
-        if name in joined:
-            df = with_lookup(df, f"_group_{place}", text, table, math.nan)
-        found = F.col(f"_group_{place}") if name in joined else lookup(text, table, math.nan)
-        columns[name] = F.nanvl(found, F.lit(None).cast("double"))
+    for name, table in categories.items():
+        columns[name] = F.nanvl(lookup(F.expr(filled_category(name)), table, math.nan), F.lit(None).cast("double"))
+    for place, name in enumerate(joined):
+        entries = groups.where(F.col("column_name") == name).select("category", value)
+        entries = entries.toDF("_category", f"_group_{place}")
+        df = df.join(entries, F.expr(filled_category(name)) == F.col("_category"), "left").drop("_category")
+        columns[name] = F.col(f"_group_{place}")
     return df, dict(sorted(columns.items()))
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.catalog import OUTCOMES, TEST, TRAIN
+from creditloom.functions import constants
 from creditloom.jobs.promotion import ModelRegistry, challenge_live_model
 from creditloom.models.boosting import Settings
 from creditloom.models.scorecard import apply_scorecard, fit_scorecard
@@ -57,6 +58,27 @@ def test_the_scorecard_equals_one_built_by_hand(spark):
     assert found["points"].to_numpy() == pytest.approx(600 - 20 * (margin + np.log(50)) / np.log(2), rel=1e-9)
 
 
+def test_the_groups_of_id_like_columns_are_joined_without_being_collected(spark, monkeypatch):
+    df = to_spark(spark, applicants(600)[["sk_id_curr", "target", "debt", "shop"]])
+    df = df.withColumns({name: F.concat(F.lit(name), F.col("sk_id_curr") % 400) for name in ("account", "card")})
+    roles, new = Roles.of(df.schema), df.withColumn("card", F.when(F.col("sk_id_curr") % 3 > 0, F.col("card")))
+
+    def scores():
+        return np.array(sorted(apply_scorecard(fit_scorecard(df, roles), new, roles).collect()))
+
+    inline, collect, sizes = scores(), type(df).collect, []
+
+    def counting_collect(frame):
+        rows = collect(frame)
+        sizes.append(0 if roles.key in frame.columns else len(rows))
+        return rows
+
+    monkeypatch.setattr(constants, "MAX_INLINE_KEYS", 50)
+    monkeypatch.setattr(type(df), "collect", counting_collect)
+    assert scores() == pytest.approx(inline, rel=1e-8)
+    assert set(inline[:, 1]) == {4} and inline[:, 2].any() and 0 < max(sizes) <= 50
+
+
 def test_awkward_applications_get_points(spark, awkward_root):
     rows = scoring.build_scorecard(spark, awkward_root).toPandas()
     assert rows["probability"].between(0, 1).all() and rows["points"].corr(rows["probability"], "pearson") < -0.5
