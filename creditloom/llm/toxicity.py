@@ -6,6 +6,7 @@ the loss (counterfactual logit pairing: Garg et al., 2019).
 
 The model is logistic over terms: words, and their first letters, which carry over to other forms of a word. Its
 weights are sparse and never negative, so that harmless words neither add up in a long text nor excuse an insult.
+A text scores as the most toxic of its whole and all windows in it, so that a passage does not fade in a long text.
 """
 
 from __future__ import annotations
@@ -39,28 +40,34 @@ STEM_LENGTHS = (4, 5, 6, 7)
 _PROMINENT = 0.5
 _SWEEPS = 40
 
+# Windows have this many words, twice as many, and so on, and start at every word.
+_WINDOW_WORDS = 200
+# Their evidence is summed in whole multiples of this, so that no rounding passes from one text to the next.
+_GRAIN = 2.0**-32
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are `bias` plus each term's weight times its strength there. Stems end in '-'."""
+    """The log-odds of a passage are `bias` plus each term's weight times its strength there. Stems end in '-'."""
 
     weights: dict[str, float]
     bias: float
     identity_terms: Sequence[str] = ()
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """How likely each text is to be toxic."""
-        found = _terms_in(texts, self.identity_terms, list(self.weights))
-        evidence = np.array(list(self.weights.values()))[found.terms] * found.strengths
-        return _sigmoid(self.bias + np.bincount(found.rows, evidence, len(texts)))
+        """How likely each text is to be toxic, as a whole or in its worst window."""
+        uses, weights = _uses_in(texts, self.identity_terms, list(self.weights)), np.array(list(self.weights.values()))
+        found = _counted(uses)
+        whole = np.bincount(found.rows, weights[found.terms] * found.strengths, len(texts))
+        return _sigmoid(self.bias + np.maximum(whole, _window_evidence(uses, weights)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add `toxicity`, the probability from 0 to 1 that the text is toxic.
 
-    All words of a text count, however long it is; null and empty texts get the probability of a text without
-    any known term. Rows are independent, so equal texts tie and an empty table stays empty. A column with the
-    name of the result is replaced, and all others kept.
+    All words of a text count, however long it is, and no clean text around a toxic window lowers its score. Null
+    and empty texts get the probability of a text without any known term. Rows are independent, so equal texts tie
+    and an empty table stays empty. A column with the name of the result is replaced, and all others kept.
     """
     return with_computed(docs, text_or_empty(text), "toxicity double", lambda texts: [model.probabilities(texts)])
 
@@ -187,11 +194,58 @@ class _Terms(NamedTuple):
     strengths: np.ndarray
 
 
+class _Uses(NamedTuple):
+    """Each use of a term: its text's row, its word's place among all words, and its place in the vocabulary."""
+
+    vocabulary: pa.Array
+    rows: np.ndarray
+    places: np.ndarray
+    terms: np.ndarray
+    text_lengths: np.ndarray
+
+
 def _terms_in(texts: pa.Array, identities: Sequence[str], known: Sequence[str] | None = None) -> _Terms:
-    """The `known` terms of the texts, or else all. Words are lower-cased runs of letters and digits.
+    """The `known` terms of the texts, or else all, with their strengths in the whole texts."""
+    return _counted(_uses_in(texts, identities, known))
 
-    Identity terms have no stems, which would carry the group past the swaps. Strength levels off with a term's
-    count, as in BM25, and later in a long text, where any word may turn up once.
+
+def _counted(uses: _Uses) -> _Terms:
+    cells, counts = np.unique(uses.rows << 32 | uses.terms, return_counts=True)
+    return _Terms(uses.vocabulary, cells >> 32, cells & 0xFFFFFFFF, _strength(counts, uses.text_lengths[cells >> 32]))
+
+
+def _strength(counts: np.ndarray, words: np.ndarray | int) -> np.ndarray:
+    """Strength levels off with a term's count, as in BM25, and later among many words, where any may turn up once."""
+    return 4 * counts / (counts + 2 + words / 50)
+
+
+def _window_evidence(uses: _Uses, weights: np.ndarray) -> np.ndarray:
+    """The most evidence in any window that is shorter than its text, or 0.
+
+    As a window slides, its evidence changes only where a use enters or leaves, by that use's share of its term's.
+    """
+    best = np.zeros(len(uses.text_lengths), np.int64)
+    order, size = np.argsort(uses.terms, kind="stable"), _WINDOW_WORDS
+    while len(order := order[uses.text_lengths[uses.rows[order]] > size]):
+        rows, terms = uses.rows[order], uses.terms[order].astype(np.int64)
+        # Texts are moved a window apart, and then terms, so that counts reach across neither.
+        places = uses.places[order] + size * rows
+        keys, ranks = terms * (places.max() + size + 1) + places, np.arange(len(order))
+        behind = ranks - np.searchsorted(keys, keys - size, "right")
+        ahead = np.searchsorted(keys, keys + size) - ranks - 1
+        counts = np.array([[ahead, behind + 1], [ahead + 1, behind]])
+        after, before = np.rint(weights[terms] * _strength(counts, size) / _GRAIN).astype(np.int64)
+        # At each step of the window, uses leave before others enter.
+        events = np.argsort(np.concatenate([places + size, places]), kind="stable")
+        np.maximum.at(best, np.tile(rows, 2)[events], np.cumsum((after - before).ravel()[events]))
+        size *= 2
+    return best * _GRAIN
+
+
+def _uses_in(texts: pa.Array, identities: Sequence[str], known: Sequence[str] | None) -> _Uses:
+    """The uses of the `known` terms, or else of all. Words are lower-cased runs of letters and digits.
+
+    Identity terms have no stems, which would carry the group past the swaps.
     """
     chunks = pc.ascii_split_whitespace(texts)
     distinct = chunks.flatten().dictionary_encode()
@@ -209,8 +263,7 @@ def _terms_in(texts: pa.Array, identities: Sequence[str], known: Sequence[str] |
     terms, ends = flat_items(as_lists(numbers[numbers >= 0], term_offsets).take(distinct.indices))
     lengths = pc.list_value_length(chunks).to_numpy()
     rows = np.repeat(np.arange(len(texts)), np.diff(ends[offsets_of(lengths)]))
-    cells, counts = np.unique(rows << 32 | terms, return_counts=True)
-    return _Terms(vocabulary, cells >> 32, cells & 0xFFFFFFFF, 4 * counts / (counts + 2 + lengths[cells >> 32] / 50))
+    return _Uses(vocabulary, rows, np.repeat(np.arange(len(ends) - 1), np.diff(ends)), terms, lengths)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

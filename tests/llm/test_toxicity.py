@@ -1,11 +1,12 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from creditloom.llm.queries import document_toxicity
-from creditloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from creditloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from creditloom.sources.tables import read_table
 from tests.llm.support import documents, in_order
 from tests.support import pair_auc
@@ -50,6 +51,29 @@ def test_odd_rows(spark, model):
     assert score_toxicity(found.limit(0), model).count() == 0
 
 
+def test_a_toxic_passage_does_not_fade_in_a_long_clean_text(model):
+    # A made-up passage with the made-up insult.
+    passage, clean = "those people are blargish and look blargish".split(), ["some", "street"] * 10_000
+    texts = [" ".join(clean[:at] + passage + clean[at:]) for at in (0, 97, 197, 10_001, 20_000)]
+    alone, without, *inside = model.probabilities(pa.array([" ".join(passage), " ".join(clean), *texts]))
+    assert without < 0.5 <= alone and min(inside) == max(inside) >= 0.5
+
+
+def test_the_score_is_that_of_the_worst_window_or_of_the_whole():
+    rng, weights = random.Random(8), {"zog": 1.5, "zug": 0.7, "zag": 0.2}
+    texts = [rng.choices([*weights, "a"], [1, 2, 4, 300], k=size) for size in (0, 150, 200, 201, 450, 900, 30, 1700)]
+
+    def evidence(part):
+        return sum(w * 4 * part.count(term) / (part.count(term) + 2 + len(part) / 50) for term, w in weights.items())
+
+    def windows(text):
+        return (text[at : at + size] for size in (200, 400, 800, 1600) for at in range(len(text) - size + 1))
+
+    margins = np.array([max(map(evidence, [text, *windows(text)])) - 3 for text in texts])
+    found = ToxicityModel(weights, -3.0).probabilities(pa.array([" ".join(text) for text in texts]))
+    assert found == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
 @pytest.mark.parametrize("kept", ["false", "toxic = 0"])
 def test_without_toxic_examples_nothing_is_toxic(biased, kept):
     docs, labels = biased
