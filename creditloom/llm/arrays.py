@@ -41,7 +41,7 @@ def with_computed(df: DataFrame, source: Column, fields: str, compute: Callable[
                 yield pa.StructArray.from_arrays([_typed(*column) for column in columns], fields=arrow_fields)
         pa.default_memory_pool().release_unused()
 
-    _limit_batches(df)
+    limit_batches(df)
     # Without the mark, a filter on the result is pushed down with a second copy of the call.
     computed = F.arrow_udf(run, schema).asNondeterministic()(source)
     holder = f"computed_{uuid.uuid4().hex}"
@@ -58,7 +58,7 @@ def map_rows(df: DataFrame, fields: str, convert: Callable[[Iterator[pa.RecordBa
             columns = zip(zip(*rows, strict=True), arrow_schema, strict=True)
             yield pa.record_batch([_typed(*column) for column in columns], schema=arrow_schema)
 
-    _limit_batches(df)
+    limit_batches(df)
     return df.mapInArrow(run, schema)
 
 
@@ -119,7 +119,8 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
-def _limit_batches(df: DataFrame) -> None:
+def limit_batches(df: DataFrame) -> None:
+    """Keep the Arrow batches of the session of `df` to `BATCH_BYTES`, unless it has a limit of its own."""
     if df.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
         df.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 

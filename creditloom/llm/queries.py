@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from creditloom.llm import bpe, chat, warc
 from creditloom.llm.contamination import find_contamination
+from creditloom.llm.divergence import audit_sources
 from creditloom.llm.language import fit_language_model, identify_language
 from creditloom.llm.main_text import extract_main_text
 from creditloom.llm.near_duplicates import Similarity, near_duplicate_classes
 from creditloom.llm.neighbours import nearest_neighbours
+from creditloom.llm.staging import stored
+from creditloom.llm.token_counts import TokenCounter, count_tokens
 from creditloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from creditloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from creditloom.llm.vector_codes import compress
 from creditloom.sources.files import temporary_folder
 from creditloom.sources.tables import read_table
 
@@ -23,6 +27,9 @@ SITE_RULES = (
     UrlRule(ALLOW, "org", "/fr/"),
 )
 
+# The tokens that fit into the context of the model to be trained.
+CONTEXT_TOKENS = 1024
+
 
 def archived_pages(spark: SparkSession, data_root: str) -> DataFrame:
     """Archive all pages, normalise the archives, and report each page's record as it is read back by the index."""
@@ -99,5 +106,29 @@ def url_verdicts(spark: SparkSession, data_root: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "fallback_rule")
 
 
+def document_sizes(spark: SparkSession, data_root: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it is too long for one context."""
+    counted = count_tokens(read_table(spark, data_root, "documents"), TokenCounter.of(bpe.ByteBpe.from_file()))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def source_divergence(spark: SparkSession, data_root: str) -> DataFrame:
+    """How far each source's wording is from the other sources of its language, and its 50 most typical terms."""
+    return audit_sources(read_table(spark, data_root, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data_root: str) -> DataFrame:
+    """Every embedding as a 16-byte code, with its error, that of all rows of its label, and the codebooks' digest."""
+    coded, books = compress(read_table(spark, data_root, "embeddings").select("vec_id", "embedding", "label"))
+    by_label = stored(coded.groupBy(F.col("label").alias("group")).agg(F.sum("error").alias("label_error")))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("group"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.digest()).alias("codebooks_sha256"),
+    )
+
+
 def _is_in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
