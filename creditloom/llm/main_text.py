@@ -1,55 +1,29 @@
 """The main text of web pages, by composite text density (Sun, Song and Liao, 2011).
 
-Content has many characters for each tag and few of them in links. Every node gets such a density, and the sum
-of its children's. The node with the largest sum is content; the lowest density on its path to the body is the
-threshold for further content. Parts that the markup itself declares to be menus, adverts and the like are set
-aside first, because a short article is no denser than its footer.
+Content has many characters for each tag and few of them in links. Every node of the page gets such a density, and
+the sum of its children's. The subtree with the largest sum is content. The densities on its path to the body set a
+threshold, above which other subtrees with a comparable sum are content too. A lone advert or copyright line has no
+children to sum, so it is left out without any help from the markup.
+
+Density cannot tell a long thread of comments from an article, so what the markup claims is used as a discount.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
-from dataclasses import dataclass, field
-from functools import lru_cache
-from html.parser import HTMLParser
-from itertools import takewhile
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creditloom.llm.arrays import text_or_empty, with_computed
+from creditloom.llm.html_tree import FURNITURE, FURNITURE_TAGS, HEADINGS, PLAIN, SUSPECT, Node, parse_page
+
+# What a block counts for, by what is claimed about it. Furniture wins only where the page has next to nothing else.
+DISCOUNTS = {PLAIN: 1.0, SUSPECT: 0.5, FURNITURE: 1e-4}
 
-# HTML elements by the part that they play. Any other element is inline, and belongs to the text around it.
-_BLOCKS = frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section summary table tbody td tfoot th thead "
-    "tr ul".split()
-)
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
-_FURNITURE = frozenset("aside dialog footer header menu nav".split())
-# The open elements that a start tag ends, where their end tags are left out.
-_ENDS = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-# Words in a class, id or role that name something other than the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
-)
-# After these words, a name tells what an element comes with or is about, and not what it is: `has-sidebar`.
-_QUALIFIERS = frozenset("category has no tag with without".split())
-_NAME_WORDS = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# A sum of at least this share of the largest is comparable to it.
+COMPARABLE = 1 / 3
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -57,8 +31,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Pages of any length and depth are read whole, and broken markup is mended much as a browser would. A null or
     empty page, or one with nothing but menus, gives the empty text. Of subtrees that tie, the outer or earlier one
-    wins. Rows are independent, so repeated rows repeat and an empty table stays empty. A column named `text` is
-    replaced, and all others kept.
+    sets the threshold, and equal ones are both content. Rows are independent, so repeated rows repeat and an empty
+    table stays empty. A column named `text` is replaced, and all others kept.
     """
 
     def extract(piece: pa.Array) -> list[list[str]]:
@@ -69,205 +43,84 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    body = _TreeBuilder.parse(html)
-    nodes = _without_furniture(body)
-    _measure(nodes)
-    chosen = _content_roots(nodes)
-    lines = []
+    nodes = measured(parse_page(html))
+    roots, content, in_article = content_roots(nodes), set(), set()
     for node in nodes:
-        is_link_list = node.tag in ("ul", "ol") and node.link_chars > 0.8 * node.chars
-        node.is_content = not is_link_list and (node in chosen or node is not body and node.parent.is_content)
-        if node.is_content and node.text:
-            lines.append(node.text)
-    return "\n".join(lines)
-
-
-@dataclass(eq=False, slots=True)
-class _Node:
-    """A block element, or (without a tag) a run of text with the inline elements in it."""
+        if node.tag == "article" or node.parent in in_article:
+            in_article.add(node)
+        if node in roots or node.parent in content and not _is_inset(node, node in in_article):
+            content.add(node)
+    return "\n".join(node.text for node in nodes if node.text and node in content)
 
-    tag: str
-    parent: _Node | None
-    children: list[_Node] = field(default_factory=list)
-    text: str = ""
-    is_furniture: bool = False
-    holds_headline: bool = False
-    is_content: bool = False
-    chars: int = 0
-    link_chars: int = 0
-    tags: int = 0
-    link_tags: int = 0
-    density: float = 0.0
-    density_sum: float = 0.0
-    densest: _Node | None = None
-
-
-def _without_furniture(body: _Node) -> list[_Node]:
-    """The nodes in page order. A wrapper of the headline stays, whatever it is called."""
-    nodes, waiting = [], [body]
-    while waiting:
-        nodes.append(node := waiting.pop())
-        waiting += [child for child in reversed(node.children) if child.holds_headline or not child.is_furniture]
-    return nodes
 
-
-def _measure(nodes: list[_Node]) -> None:
-    """Total the counts upwards, then give each node its density, its children's sum and its best subtree."""
-    body = nodes[0]
-    for node in reversed(nodes[1:]):
-        parent = node.parent
-        parent.chars += node.chars
-        parent.link_chars += node.link_chars
-        parent.tags += node.tags + bool(node.tag)
-        parent.link_tags += node.link_tags
-
-    page_link_share = body.link_chars / max(1, body.chars)
-    for node in reversed(nodes):
+def measured(nodes: list[Node]) -> list[Node]:
+    """The nodes of a page, each given its composite `density` and the `density_sum` of its children."""
+    page_link_share = nodes[0].link_chars / max(1, nodes[0].chars)
+    for node in nodes:
         if node.chars:
             tags, link_chars = max(1, node.tags), max(1, node.link_chars)
             noise = node.chars / max(1, node.chars - node.link_chars) * link_chars + page_link_share * node.chars
             purity = node.chars / link_chars * tags / max(1, node.link_tags)
             node.density = node.chars / tags * math.log(purity, math.log(noise + math.e))
-        if node.densest is None or node.density_sum >= node.densest.density_sum:
-            node.densest = node
-        if (parent := node.parent) is not None:
-            parent.density_sum += node.density
-            if parent.densest is None or node.densest.density_sum >= parent.densest.density_sum:
-                parent.densest = node.densest
-
+        # The only run of a block is that block's own text, and no child.
+        if node.parent and (node.tag or len(node.parent.children) > 1):
+            node.parent.density_sum += node.density * DISCOUNTS[node.claim]
+    return nodes
 
-def _content_roots(nodes: list[_Node]) -> set[_Node]:
-    """The subtrees that are content."""
-    body = nodes[0]
-    if not body.density_sum:
-        return {body} if body.chars > body.link_chars else set()
-    path = [body.densest]
-    while path[-1] is not body:
-        path.append(path[-1].parent)
-    threshold = min(node.density for node in path)
-    roots, waiting = set(), [body]
-    while waiting:
-        node = waiting.pop()
-        if node.density >= threshold:
-            roots.add(node.densest)
-            waiting += node.children
 
-    # An article with content or the headline in it is taken whole, so that short paragraphs are kept.
-    holders = set(roots)
-    for node in reversed(nodes[1:]):
+def content_roots(nodes: list[Node]) -> set[Node]:
+    """The subtrees of a measured page that are content."""
+    body, credit = nodes[0], {None: 1.0}
+    for node in nodes:
+        credit[node] = credit[node.parent] * DISCOUNTS[node.claim]
+    sums = {node: node.density_sum * credit[node] for node in nodes if node.tag and not _is_links(node)}
+    if not sums:
+        return set()
+    best = max(sums, key=sums.get)
+    comparable = [node for node in sums if sums[node] >= COMPARABLE * sums[best] > 0]
+    if _is_layout(best):
+        best = max((node for node in comparable if not _is_layout(node)), key=sums.get, default=best)
+
+    path = list(_upwards(best))
+    # Some frameworks wrap the whole page in a form, and an unclosed header swallows it too.
+    is_article = any(node.tag in ("article", "main", *HEADINGS) for node in (*path, *best.children[:-1]))
+    if not is_article and any(node.claim == FURNITURE and node.tag in FURNITURE_TAGS for node in path):
+        return set()
+    threshold = math.sqrt(best.density * min(node.density for node in path))
+    roots = {best} | {node for node in comparable if node.density >= threshold and not _is_layout(node)}
+    headlines = {node for node in nodes if node.tag == "h1" and credit[node] >= credit[best]}
+    return (roots if best is body else roots - {body}) | _articles(nodes, roots | headlines)
+
+
+def _articles(nodes: list[Node], content: set[Node]) -> set[Node]:
+    """An article with content or the headline in it is taken whole, so that its short parts are kept."""
+    holders = set(content)
+    for node in reversed(nodes):
         if node in holders:
             holders.add(node.parent)
-    return roots | {node for node in nodes if node.tag == "article" and (node in holders or node.holds_headline)}
-
-
-class _TreeBuilder(HTMLParser):
-    """Builds the tree of blocks and text runs. It keeps no recursion, so nesting may be of any depth."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.block = self.body = _Node("body", None)
-        self.open_blocks: Counter[str] = Counter()
-        self.run, self.pieces = _Node("", None), []
-        self.in_link = False
-        self.form: _Node | None = None
-        self.unread: list[str] = []
-
-    @classmethod
-    def parse(cls, html: str) -> _Node:
-        builder = cls()
-        builder.feed(html)
-        builder.close()
-        builder._end_run()
-        return builder.body
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        return self.parse_bogus_comment(start, report)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.unread:
-            self.unread += [tag] if tag == self.unread[0] else []
-        elif tag in _BLOCKS:
-            self._open_block(tag, _is_named_furniture(attrs), _is_hidden(attrs))
-        elif tag in ("br", "hr"):
-            self._end_run()
-        elif tag in _UNREAD or tag == "span" and (_is_hidden(attrs) or _is_named_furniture(attrs)):
-            self.unread.append(tag)
-        elif tag not in ("html", "head", "body", "meta", "link"):
-            self.in_link |= tag == "a"
-            self.run.tags += 1
-            self.run.link_tags += tag == "a"
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        if tag not in _VOID:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag: str) -> None:
-        if self.unread and tag == self.unread[0]:
-            self.unread.pop()
-        elif self.unread and self.unread[0] not in ("span", "button"):
-            return
-        elif tag == "a":
-            self.in_link = False
-        elif tag in _BLOCKS:
-            self._end_run()
-            if self.open_blocks[tag]:
-                self.unread.clear()
-                while self._close_block() != tag:
-                    pass
-
-    def handle_data(self, data: str) -> None:
-        if not self.unread:
-            self.pieces.append(data)
-            self.run.link_chars += len(data.strip()) if self.in_link else 0
-
-    def _open_block(self, tag: str, is_named_furniture: bool, is_hidden: bool) -> None:
-        self._end_run()
-        while self.block.tag == "p" or self.block.tag in _ENDS.get(tag, ()):
-            self._close_block()
-        in_article = self.open_blocks["article"] or self.open_blocks["main"]
-        is_furniture = tag == "form" or tag in _FURNITURE and not (tag == "header" and in_article)
-        node = _Node(tag, self.block, is_furniture=is_furniture or is_named_furniture or is_hidden)
-        self.block.children.append(node)
-        self.block = node
-        self.open_blocks[tag] += 1
-        if tag == "form":
-            self.form = None if is_named_furniture or is_hidden else node
-        elif tag == "article" and self.form and self.open_blocks["form"]:
-            # Some frameworks wrap the whole page in a form.
-            self.form.is_furniture = False
-        if tag in ("h1", "main") and not is_hidden:
-            while node and not node.holds_headline and not (node.tag in _FURNITURE and node.is_furniture):
-                node.holds_headline, node = True, node.parent
+    return {node for node in nodes if node.tag == "article" and node in holders}
 
-    def _close_block(self) -> str:
-        closed, self.block = self.block, self.block.parent
-        self.open_blocks[closed.tag] -= 1
-        self.in_link = False
-        return closed.tag
 
-    def _end_run(self) -> None:
-        if text := " ".join("".join(self.pieces).split()):
-            run = self.run
-            run.parent, run.text = self.block, text
-            run.chars, run.link_chars = len(text), min(run.link_chars, len(text))
-            self.block.children.append(run)
-        if self.pieces or self.run.tags:
-            self.run, self.pieces = _Node("", None), []
+def _upwards(node: Node | None) -> Iterator[Node]:
+    while node:
+        yield node
+        node = node.parent
 
 
-def _is_named_furniture(attrs: list[tuple[str, str | None]]) -> bool:
-    names = (name for key, value in attrs if value and key in ("class", "id", "role") for name in value.split())
-    return any(map(_names_furniture, names))
+def _is_links(node: Node, share: float = 0.8) -> bool:
+    return node.link_chars > share * node.chars
 
 
-@lru_cache(maxsize=4096)
-def _names_furniture(name: str) -> bool:
-    """Words are parted by signs, digits or capitals: `cookie-notice`, `cookieNotice`."""
-    words = map(str.lower, _NAME_WORDS.findall(name))
-    return not _FURNITURE_WORDS.isdisjoint(takewhile(lambda word: word not in _QUALIFIERS, words))
+def _is_layout(node: Node) -> bool:
+    """Whether a node arranges the parts of a page: it is the body or opens with a menu, and has no prose of its own."""
+    has_prose = any(child.tag in ("", "p") or child.tag in HEADINGS for child in node.children)
+    return not has_prose and (node.parent is None or any(map(_is_links, node.children[:1])))
 
 
-def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
-    values = dict(attrs)
-    return "hidden" in values or bool(re.search(r"display\s*:\s*none", values.get("style") or ""))
+def _is_inset(node: Node, in_article: bool) -> bool:
+    """Whether a block inside the content is something else: furniture, or links that are no part of the text."""
+    if node.claim != PLAIN:
+        return node.claim == FURNITURE or _is_links(node, 1 / 3)
+    if in_article or not _is_links(node) or node.tag in ("", "li") or node.tag in HEADINGS:
+        return False
+    return node.tag == "div" or node.parent.parent is None or _is_layout(node.parent) and not _is_links(node.parent)

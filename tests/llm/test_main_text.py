@@ -1,12 +1,16 @@
 """All pages here are made up."""
 
 import html
+import math
+import random
 import re
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.llm.main_text import extract_main_text, main_text
+from creditloom.llm.html_tree import parse_page
+from creditloom.llm.main_text import content_roots, extract_main_text, main_text, measured
 from creditloom.llm.queries import page_texts
 from creditloom.sources.tables import read_table
 from tests.llm.support import in_order
@@ -89,10 +93,90 @@ def test_odd_rows(spark):
     assert extract_main_text(table.limit(0)).count() == 0
 
 
+def article_of(page):
+    blocks = re.split("</?(?:p|h1|br)>", re.sub("</?b>", "", re.search("(?s)<article>(.*)</article>", page)[1]))
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
 def test_every_page_yields_just_its_article(spark, medium_root):
-    expected = {}
-    for page_id, _, page in read_table(spark, medium_root, "pages").collect():
-        blocks = re.split("</?(?:p|h1|br)>", re.sub("</?b>", "", re.search("(?s)<article>(.*)</article>", page)[1]))
-        text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
-        expected[page_id] = (text, len(text))
+    texts = {page_id: article_of(page) for page_id, _, page in read_table(spark, medium_root, "pages").collect()}
+    expected = {page_id: (text, len(text)) for page_id, text in texts.items()}
     assert {row.page_id: (row.text, row.n_chars) for row in page_texts(spark, medium_root).collect()} == expected
+
+
+def test_density_finds_the_articles_without_any_telling_tag_or_class(spark, large_root):
+    pages = [row.html for row in read_table(spark, large_root, "pages").collect()]
+    neutral = [re.sub("<(/?)(?:nav|article|footer|div|h1|ul|li)[^>]*>", r"<\1div>", page) for page in pages]
+    assert sum(main_text(a) == article_of(b) for a, b in zip(neutral, pages, strict=True)) >= 0.99 * len(pages)
+
+
+@pytest.mark.parametrize(
+    "wrapped",
+    [
+        f'<div class="layout sidebar-left"><article>{STORY}</article></div>',
+        f'<div class="layout right-sidebar"><div>{STORY}</div><div class="sidebar"><p>{PROSE}<p>{PROSE}</div></div>',
+        f'<div class="post comments-open">{STORY}</div>',
+        f"<svg><text>Logo</text><div>{STORY}</div>",
+        f"<div><button>Open</div><div>{STORY}</div>",
+        f'<article>{STORY}</article><div class="comments"><h1>Comments</h1>{f"<p>{PROSE}</p>" * 50}</div>',
+    ],
+)
+def test_a_story_is_found_whole_and_alone_whatever_surrounds_it(wrapped):
+    assert main_text(f"<div>{MENU}</div>{wrapped}<div>© The Harbour Times. All rights reserved.</div>") == STORY_TEXT
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ('<p>closed at <span class="share-price">42 dollars</span> today</p>', "closed at 42 dollars today\n"),
+        ('<section id="related-work"><h2 id="social-share">Others</h2><p>Few.</p></section>', "Others\nFew.\n"),
+        ("<ul><li><a href=a>First source</a><li><a href=b>Second source</a></ul>", "First source\nSecond source\n"),
+        ('<div class="related-posts">Also: <a href=a>Another storm</a></div>', ""),
+        (f"<ul>{f'<li>{PROSE}</li>' * 5}</ul>", f"{PROSE}\n" * 5),
+    ],
+)
+def test_a_name_alone_removes_nothing_from_the_story(tag, part, text):
+    assert main_text(f"<div>{MENU}</div><{tag}>{STORY}{part}<p>End.</p></{tag}>") == f"{STORY_TEXT}\n{text}End."
+
+
+def test_subtrees_that_tie_are_both_content():
+    assert main_text(f"<div>{MENU}</div><div>{STORY}</div>" * 2) == f"{STORY_TEXT}\n{STORY_TEXT}"
+
+
+def random_block(rng, depth):
+    if depth == 0 or rng.random() < 0.3:
+        return f"<p>{'x' * rng.randint(40, 300)}{'<a>link</a>' * rng.choice([0, 0, 1, 9])}</p>"
+    return f"<div>{''.join(random_block(rng, depth - 1) for _ in range(rng.randint(1, 4)))}</div>"
+
+
+def plain_density(element, page):
+    def size(own):
+        return len("".join(own.itertext()))
+
+    chars, tags, links = size(element), max(1, len(list(element.iter())) - 1), list(element.iter("a"))
+    link_chars = sum(map(size, links))
+    noise = chars / (chars - link_chars) * max(1, link_chars) + sum(map(size, page.iter("a"))) / size(page) * chars
+    return chars / tags * math.log(chars / max(1, link_chars) * tags / max(1, len(links)), math.log(noise + math.e))
+
+
+def plain_walk(element, page, lowest=math.inf):
+    """In page order: each block's density, that of its children together, and the lowest on its way to the body."""
+    density, children = plain_density(element, page), [child for child in element if child.tag != "a"]
+    yield density, sum(plain_density(child, page) for child in children), min(lowest, density)
+    for child in children:
+        yield from plain_walk(child, page, min(lowest, density))
+
+
+@pytest.mark.parametrize("seed", range(25))
+def test_densities_sums_and_subtrees_equal_those_of_a_recursive_walk(seed):
+    rng = random.Random(seed)
+    page = f"<body><p>start</p>{''.join(random_block(rng, 4) for _ in range(3))}</body>"
+    expected = list(plain_walk(*[ElementTree.fromstring(page)] * 2))
+    nodes = measured(parse_page(page))
+    blocks, best = [node for node in nodes if node.tag], max(expected, key=lambda block: block[1])
+    assert [(block.density, block.density_sum) for block in blocks] == [pytest.approx(block[:2]) for block in expected]
+
+    threshold = math.sqrt(best[0] * best[2])
+    passing = {at for at, (own, total, _) in enumerate(expected) if own >= threshold and total >= best[1] / 3}
+    assert set(map(blocks.index, content_roots(nodes))) == passing - {0} | {expected.index(best)}
