@@ -4,16 +4,21 @@ Where labelled abuse often names a group, a plain classifier learns the name as
 of labelled texts are swapped for others, and for neutral words, and the squared change of the log-odds joins
 the loss (counterfactual logit pairing: Garg et al., 2019).
 
-The model is logistic over terms: words, and their first letters, which carry over to other forms of a word. Its
-weights are sparse and never negative, so that harmless words neither add up in a long text nor excuse an insult.
-A text scores as the most toxic of its whole and all windows in it, so that a passage does not fade in a long text.
+The model is logistic over the terms of a text's worst passage, so an insult does not fade in a long text. Its weights
+are sparse and never negative, so that harmless words neither add up nor excuse an insult.
+
+Training lowers the loss of that same score, in rounds. Spark measures for every term of the sampled texts what a
+weight would gain; the most promising join those in use; and all are refitted on the passages that have been worst
+so far, where the L1 penalty decides which stay. So neither a text's length nor a vocabulary size shuts a term out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import as_lists, flat_items, offsets_of, text_or_empty, with_computed
+from creditloom.llm.arrays import as_lists, flat_items, limit_batches, pieces, text_or_empty, with_computed
+from creditloom.llm.passages import GRAIN, WINDOW_WORDS, strength, uses_in
 from creditloom.session import cached
 
 # Lower-case words that can stand in for each other in a sentence. Each group starts with a neutral one.
@@ -34,16 +40,12 @@ IDENTITY_TERMS = (
     ("tall", "deaf", "blind", "disabled", "autistic", "elderly", "young"),
 )
 
-STEM_LENGTHS = (4, 5, 6, 7)
-
-# Only terms that are prominent in a text, about one in 200 words or more, put it forward for the vocabulary.
-_PROMINENT = 0.5
-_SWEEPS = 40
+# So many terms are tried in the first round, and twice as many in each further one.
+_FIRST_CANDIDATES = 128
+_MAX_SWEEPS = 200
 
-# Windows have this many words, twice as many, and so on, and start at every word.
-_WINDOW_WORDS = 200
-# Their evidence is summed in whole multiples of this, so that no rounding passes from one text to the next.
-_GRAIN = 2.0**-32
+# The texts that use a term, and its strengths by text and passage.
+_Column = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -56,10 +58,13 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is to be toxic, as a whole or in its worst window."""
-        uses, weights = _uses_in(texts, self.identity_terms, list(self.weights)), np.array(list(self.weights.values()))
-        found = _counted(uses)
-        whole = np.bincount(found.rows, weights[found.terms] * found.strengths, len(texts))
-        return _sigmoid(self.bias + np.maximum(whole, _window_evidence(uses, weights)))
+        uses = uses_in(texts, self.identity_terms, list(self.weights))
+        return _sigmoid(self.bias + uses.worst_passages(np.array(list(self.weights.values()))).evidence)
+
+    def weights_of(self, vocabulary: pa.Array) -> np.ndarray:
+        """The weight of each term of a vocabulary."""
+        places = pc.index_in(vocabulary, pa.array(list(self.weights), pa.string())).fill_null(-1)
+        return np.array([*self.weights.values(), 0.0])[places.to_numpy()]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -76,15 +81,18 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     sample_size: int = 20_000,
-    vocabulary_size: int = 1_000,
     sparsity: float = 0.1,
     pairing: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
+    min_gain: float = 2.0,
+    tolerance: float = 0.002,
 ) -> ToxicityModel:
     """Train on at most `sample_size` whole texts, drawn by a hash of `doc_id` from those that `labels.toxic` marks.
 
-    Spark picks the `vocabulary_size` terms that lean most to toxic texts, and only their strengths are collected.
-    `sparsity` weighs the L1 penalty, and `pairing` the mean squared change of a text's log-odds under its swaps.
+    `sparsity` weighs the L1 penalty, and `pairing` the mean squared change of a whole text's log-odds under its swaps.
+    A term is tried once a step would lower the summed loss by `min_gain`, which one wrong label cannot offer.
+    Training ends with the first round that lowers the objective by less than `tolerance` for each text.
+
     Labels other than 0 and 1, or without a document, are ignored; of several labels for a document 1 wins.
     Without any toxic example the model has no terms and scores every text below one half.
     """
@@ -93,177 +101,138 @@ def fit_toxicity_model(
     drawn = F.broadcast(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size))
     identities = list(dict.fromkeys(term for group in identity_terms for term in group))
 
-    with cached(docs.select("doc_id", "text").join(drawn, "doc_id")) as sample:
-        vocabulary = list(dict.fromkeys([*identities, *_leaning_terms(sample, identities, vocabulary_size)]))
-
-        def measure(texts: pa.Array) -> list[pa.Array]:
-            found = _terms_in(texts, identities, vocabulary)
-            offsets = np.searchsorted(found.rows, np.arange(len(texts) + 1))
-            return [as_lists(found.terms, offsets), as_lists(found.strengths, offsets)]
-
-        measured = with_computed(sample, text_or_empty("text"), "terms array<int>, strengths array<double>", measure)
-        table = measured.drop("text").limit(sample_size).toArrow().sort_by("doc_id")
-
-    toxic = table["toxic"].to_numpy()
-    if not toxic.any():
-        return ToxicityModel({}, -float(np.log(len(toxic) + 2)))
-    terms, offsets = flat_items(table["terms"].combine_chunks())
-    strengths, _ = flat_items(table["strengths"].combine_chunks())
-    rows = np.repeat(np.arange(len(toxic)), np.diff(offsets))
-
-    mentions = np.zeros((len(toxic), len(identities)))
-    is_identity = terms < len(identities)
-    mentions[rows[is_identity], terms[is_identity]] = strengths[is_identity]
-    coupling = pairing * _swap_penalty(mentions[mentions.any(axis=1)], identities, identity_terms)
-
+    with cached(docs.select("doc_id", text_or_empty("text").alias("text")).join(drawn, "doc_id")) as sample:
+        n_texts, n_toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
+        if not n_toxic:
+            return ToxicityModel({}, -math.log(n_texts + 2))
+        models, lowest = [ToxicityModel({}, math.log((n_toxic + 1) / (n_texts - n_toxic + 1)), identities)], math.inf
+        while True:
+            candidates = _promising_terms(sample, models[-1], sparsity, min_gain, _FIRST_CANDIDATES << len(models) - 1)
+            vocabulary = list(dict.fromkeys(chain(identities, *(model.weights for model in models), candidates)))
+            toxic, columns = _passage_columns(sample, sample_size, vocabulary, models)
+            coupling = pairing * _swap_penalty(columns, len(toxic), identities, identity_terms)
+            start = models[-1].weights_of(pa.array(vocabulary, pa.string())), models[-1].bias
+            weights, bias, objective = _descend(columns, toxic, *start, sparsity, coupling, tolerance)
+            kept = {term: weight for term, weight in zip(vocabulary, weights.tolist(), strict=True) if weight > 0}
+            models.append(ToxicityModel(kept, bias, identities))
+            if objective > lowest - tolerance * len(toxic):
+                return models[-1]
+            lowest = objective
+
+
+def _promising_terms(
+    sample: DataFrame, model: ToxicityModel, sparsity: float, min_gain: float, limit: int
+) -> list[str]:
+    """Of all terms without a weight, those with which a damped Newton step would lower the objective most."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch["toxic"].to_numpy()
+            for texts in pieces(batch["text"]):
+                yield _term_sums(texts, labels[: len(texts)], model)
+                labels = labels[len(texts) :]
+
+    limit_batches(sample)
+    sums = sample.mapInArrow(add_up, "term string, pull bigint, curvature bigint").groupBy("term")
+    excess = F.greatest(F.sum("pull") * GRAIN - sparsity, F.lit(0))
+    gains = sums.agg((excess**2 / 2 / (F.sum("curvature") * GRAIN + 1)).alias("gain")).where(F.col("gain") > min_gain)
+    return [row.term for row in gains.orderBy(F.desc("gain"), "term").limit(limit).collect()]
+
+
+def _term_sums(texts: pa.Array, toxic: np.ndarray, model: ToxicityModel) -> pa.RecordBatch:
+    """How the loss of some texts falls and bends with the weight of each of their terms that has none."""
+    uses = uses_in(texts, model.identity_terms)
+    weights, (rows, terms, of_use) = model.weights_of(uses.vocabulary), uses.cells()
+    predicted = _sigmoid(model.bias + uses.worst_passages(weights).evidence)
+    # However long its text, a term is at least as strong as one use in the shortest window.
+    values = np.maximum(strength(np.bincount(of_use), uses.text_lengths[rows]), strength(1, WINDOW_WORDS))
+    parts = {"pull": values * (toxic - predicted)[rows], "curvature": values**2 * (predicted * (1 - predicted))[rows]}
+    sums = {name: np.bincount(terms, np.rint(part / GRAIN), len(weights)).astype(int) for name, part in parts.items()}
+    return pa.record_batch({"term": uses.vocabulary, **sums}).filter(weights == 0)
+
+
+def _passage_columns(
+    sample: DataFrame, max_rows: int, vocabulary: Sequence[str], models: Sequence[ToxicityModel]
+) -> tuple[np.ndarray, list[_Column]]:
+    """The labels, and for each term its texts and its strengths in their worst passages under each of `models`."""
+    measure = partial(_passage_strengths, vocabulary, models)
+    measured = with_computed(sample, F.col("text"), "terms array<int>, strengths array<double>", measure)
+    table = measured.drop("text").limit(max_rows).toArrow().sort_by("doc_id")
+    (terms, offsets), (strengths, _) = (flat_items(table[name].combine_chunks()) for name in ("terms", "strengths"))
     order = np.argsort(terms, kind="stable")
-    bounds = np.searchsorted(terms[order], np.arange(1, len(vocabulary)))
-    columns = list(zip(np.split(rows[order], bounds), np.split(strengths[order], bounds), strict=False))
-    weights, bias = _descend(columns[: len(vocabulary)], toxic, sparsity, coupling)
-    kept = {term: float(weight) for term, weight in zip(vocabulary, weights, strict=True) if weight > 0}
-    return ToxicityModel(kept, bias, identities)
-
+    rows, values = np.repeat(np.arange(len(table)), np.diff(offsets))[order], strengths.reshape(-1, len(models))[order]
+    bounds = pairwise(np.searchsorted(terms[order], np.arange(len(vocabulary) + 1)))
+    return table["toxic"].to_numpy(), [(rows[start:stop], values[start:stop]) for start, stop in bounds]
 
-def _leaning_terms(sample: DataFrame, identities: Sequence[str], limit: int) -> list[str]:
-    """The terms whose texts are most surely more toxic than all texts, by the Wilson bound of that share."""
 
-    def prominent_terms(texts: pa.Array) -> list[pa.Array]:
-        found = _terms_in(texts, identities)
-        prominent = found.strengths >= _PROMINENT
-        offsets = np.searchsorted(found.rows[prominent], np.arange(len(texts) + 1))
-        return [as_lists(found.vocabulary.take(found.terms[prominent]), offsets)]
+def _passage_strengths(vocabulary: Sequence[str], models: Sequence[ToxicityModel], texts: pa.Array) -> list[pa.Array]:
+    uses = uses_in(texts, models[0].identity_terms, vocabulary)
+    (rows, terms, of_use), strengths = uses.cells(), []
+    for model in models:
+        _, starts, sizes = uses.worst_passages(model.weights_of(uses.vocabulary))
+        is_inside = (uses.places >= starts[uses.rows]) & (uses.places < (starts + sizes)[uses.rows])
+        strengths.append(strength(np.bincount(of_use, is_inside, len(rows)), sizes[rows]))
+    offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+    return [as_lists(terms, offsets), as_lists(np.column_stack(strengths).ravel(), offsets * len(models))]
 
-    base_rate = sample.agg(F.avg("toxic")).first()[0] or 0.0
-    listed = with_computed(sample, text_or_empty("text"), "terms array<string>", prominent_terms)
-    by_term = listed.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    share, texts = F.avg("toxic"), F.count("*")
-    lower_end = (share + 2 / texts - 2 * F.sqrt(share * (1 - share) / texts + 1 / texts**2)) / (1 + 4 / texts)
-    ranked = by_term.agg(lower_end.alias("share"), F.sum("toxic").alias("hits"))
-    leaning = ranked.where((F.col("share") > base_rate) & (F.col("hits") > 1)).orderBy(F.desc("share"), "term")
-    return [row.term for row in leaning.limit(limit).collect()]
 
-
-def _swap_penalty(mentions: np.ndarray, identities: list[str], groups: Sequence[Sequence[str]]) -> np.ndarray:
+def _swap_penalty(
+    columns: list[_Column], n_texts: int, identities: list[str], groups: Sequence[Sequence[str]]
+) -> np.ndarray:
     """The matrix whose quadratic form in the identities' weights sums each text's mean squared change under swaps.
 
-    `mentions` holds their strengths in each text. A swap replaces every term of a group by the one some places on.
+    A swap replaces every term of a group by the one some places on. Identity terms have no stems, which would carry
+    the group past the swaps.
     """
-    penalty = np.zeros((len(identities), len(identities)))
+    mentions, penalty = np.zeros((n_texts, len(identities))), np.zeros((len(identities), len(identities)))
+    for term, (rows, values) in enumerate(columns[: len(identities)]):
+        mentions[rows, term] = values[:, 0]
+    mentions = mentions[mentions.any(axis=1)]
     for group in groups:
-        columns = [identities.index(term) for term in group]
+        terms = [identities.index(term) for term in group]
         for places in range(1, len(group)):
-            change = np.roll(mentions[:, columns], places, axis=1) - mentions[:, columns]
-            penalty[np.ix_(columns, columns)] += change.T @ change / (len(group) - 1)
+            change = np.roll(mentions[:, terms], places, axis=1) - mentions[:, terms]
+            penalty[np.ix_(terms, terms)] += change.T @ change / (len(group) - 1)
     return penalty
 
 
 def _descend(
-    columns: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, sparsity: float, coupling: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Minimise log loss and both penalties by damped Newton steps, one weight at a time.
-
-    Each column holds the rows that have a term, and its values there. The identity terms come first.
+    columns: list[_Column],
+    toxic: np.ndarray,
+    weights: np.ndarray,
+    bias: float,
+    sparsity: float,
+    coupling: np.ndarray,
+    tolerance: float,
+) -> tuple[np.ndarray, float, float]:
+    """Lower the log loss and both penalties by damped Newton steps, one weight at a time; and that objective.
+
+    The identity terms come first among the columns.
     """
-    weights = np.zeros(len(columns))
-    bias = float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)))
-    margins = np.full(len(toxic), bias)
-    for _ in range(_SWEEPS):
+    evidence, objective = np.zeros((len(toxic), columns[0][1].shape[1] if columns else 1)), math.inf
+    for weight, (rows, values) in zip(weights, columns, strict=True):
+        evidence[rows] += weight * values
+    paired = weights[: len(coupling)]
+    for _ in range(_MAX_SWEEPS):
         for term, (rows, values) in enumerate(columns):
-            predicted = _sigmoid(margins[rows])
-            slope = values @ (predicted - toxic[rows]) + sparsity
-            curvature = (values * values) @ (predicted * (1 - predicted)) + 1e-6
+            # Of passages that tie, the one where the term is strongest would become the worst.
+            worst = (evidence[rows] + GRAIN * values).argmax(axis=1)
+            predicted, own = _sigmoid(bias + evidence[rows, worst]), values[np.arange(len(rows)), worst]
+            slope = own @ (predicted - toxic[rows]) + sparsity
+            curvature = (own * own) @ (predicted * (1 - predicted)) + 1e-6
             if term < len(coupling):
-                slope += 2 * coupling[term] @ weights[: len(coupling)]
-                curvature += 2 * coupling[term, term]
-            step = max(-weights[term], min(1.0, max(-1.0, -slope / curvature)))
-            weights[term] += step
-            margins[rows] += step * values
-        predicted = _sigmoid(margins)
-        step = float(np.clip((toxic - predicted).sum() / (predicted @ (1 - predicted) + 1e-6), -1, 1))
-        bias += step
-        margins += step
-    return weights, bias
-
-
-class _Terms(NamedTuple):
-    """In the order of the texts: the row of a text, the place of a term of it in the vocabulary, and its strength."""
-
-    vocabulary: pa.Array
-    rows: np.ndarray
-    terms: np.ndarray
-    strengths: np.ndarray
-
-
-class _Uses(NamedTuple):
-    """Each use of a term: its text's row, its word's place among all words, and its place in the vocabulary."""
-
-    vocabulary: pa.Array
-    rows: np.ndarray
-    places: np.ndarray
-    terms: np.ndarray
-    text_lengths: np.ndarray
-
-
-def _terms_in(texts: pa.Array, identities: Sequence[str], known: Sequence[str] | None = None) -> _Terms:
-    """The `known` terms of the texts, or else all, with their strengths in the whole texts."""
-    return _counted(_uses_in(texts, identities, known))
-
-
-def _counted(uses: _Uses) -> _Terms:
-    cells, counts = np.unique(uses.rows << 32 | uses.terms, return_counts=True)
-    return _Terms(uses.vocabulary, cells >> 32, cells & 0xFFFFFFFF, _strength(counts, uses.text_lengths[cells >> 32]))
-
-
-def _strength(counts: np.ndarray, words: np.ndarray | int) -> np.ndarray:
-    """Strength levels off with a term's count, as in BM25, and later among many words, where any may turn up once."""
-    return 4 * counts / (counts + 2 + words / 50)
-
-
-def _window_evidence(uses: _Uses, weights: np.ndarray) -> np.ndarray:
-    """The most evidence in any window that is shorter than its text, or 0.
-
-    As a window slides, its evidence changes only where a use enters or leaves, by that use's share of its term's.
-    """
-    best = np.zeros(len(uses.text_lengths), np.int64)
-    order, size = np.argsort(uses.terms, kind="stable"), _WINDOW_WORDS
-    while len(order := order[uses.text_lengths[uses.rows[order]] > size]):
-        rows, terms = uses.rows[order], uses.terms[order].astype(np.int64)
-        # Texts are moved a window apart, and then terms, so that counts reach across neither.
-        places = uses.places[order] + size * rows
-        keys, ranks = terms * (places.max() + size + 1) + places, np.arange(len(order))
-        behind = ranks - np.searchsorted(keys, keys - size, "right")
-        ahead = np.searchsorted(keys, keys + size) - ranks - 1
-        counts = np.array([[ahead, behind + 1], [ahead + 1, behind]])
-        after, before = np.rint(weights[terms] * _strength(counts, size) / _GRAIN).astype(np.int64)
-        # At each step of the window, uses leave before others enter.
-        events = np.argsort(np.concatenate([places + size, places]), kind="stable")
-        np.maximum.at(best, np.tile(rows, 2)[events], np.cumsum((after - before).ravel()[events]))
-        size *= 2
-    return best * _GRAIN
-
-
-def _uses_in(texts: pa.Array, identities: Sequence[str], known: Sequence[str] | None) -> _Uses:
-    """The uses of the `known` terms, or else of all. Words are lower-cased runs of letters and digits.
-
-    Identity terms have no stems, which would carry the group past the swaps.
-    """
-    chunks = pc.ascii_split_whitespace(texts)
-    distinct = chunks.flatten().dictionary_encode()
-    parts = pc.split_pattern_regex(pc.utf8_lower(distinct.dictionary), r"[^\pL\pM\pN]+")
-    words = parts.flatten()
-    stemmed = pc.if_else(pc.is_in(words, pa.array(identities, pa.string())), "", words)
-    forms = [pc.if_else(pc.equal(words, ""), None, words)]
-    for length in STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(stemmed, 0, length), "-", "")
-        forms.append(pc.if_else(pc.less(pc.utf8_length(stemmed), length), None, stems))
-    vocabulary = pa.concat_arrays(forms).drop_null().unique() if known is None else pa.array(known, pa.string())
-
-    numbers = pc.index_in(pa.concat_arrays(forms), vocabulary).fill_null(-1).to_numpy().reshape(len(forms), -1).T
-    term_offsets = offsets_of((numbers >= 0).sum(axis=1))[parts.offsets.to_numpy()]
-    terms, ends = flat_items(as_lists(numbers[numbers >= 0], term_offsets).take(distinct.indices))
-    lengths = pc.list_value_length(chunks).to_numpy()
-    rows = np.repeat(np.arange(len(texts)), np.diff(ends[offsets_of(lengths)]))
-    return _Uses(vocabulary, rows, np.repeat(np.arange(len(ends) - 1), np.diff(ends)), terms, lengths)
+                slope, curvature = slope + 2 * coupling[term] @ paired, curvature + 2 * coupling[term, term]
+            if step := max(-weights[term], min(1.0, max(-1.0, -slope / curvature))):
+                weights[term] += step
+                evidence[rows] += step * values
+        predicted = _sigmoid(bias + evidence.max(axis=1))
+        bias += float(np.clip((toxic - predicted).sum() / (predicted @ (1 - predicted) + 1e-6), -1, 1))
+
+        loss = np.logaddexp(0, (1 - 2 * toxic) * (bias + evidence.max(axis=1))).sum()
+        before, objective = objective, float(loss + sparsity * weights.sum() + paired @ coupling @ paired)
+        if abs(before - objective) < tolerance * len(toxic) / 50:
+            break
+    return weights, bias, objective
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.queries import document_toxicity
 from creditloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from creditloom.sources.tables import read_table
-from tests.llm.support import documents, in_order
+from tests.llm.support import documents, in_order, words
 from tests.support import pair_auc
 
 FILLER = "the a some those these here there today always often town street work home are seem were look".split()
@@ -74,6 +74,44 @@ def test_the_score_is_that_of_the_worst_window_or_of_the_whole():
     assert found == pytest.approx(1 / (1 + np.exp(-margins)))
 
 
+@pytest.mark.parametrize("length", [260, 5000])
+def test_one_insult_in_a_long_labelled_text_is_learned(spark, length):
+    rng = random.Random(length)
+    harmless = words(rng, 3000)
+
+    def text(is_toxic):
+        said = rng.choices(harmless, k=length)
+        said[rng.randrange(length)] = "blargish" if is_toxic else "fine"
+        return " ".join(said)
+
+    docs = documents(spark, [text(doc_id % 4 == 0) for doc_id in range(200)])
+    model = fit_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic"))
+    wanted = [True, False] * 100
+    assert (model.probabilities(pa.array(map(text, wanted))) >= 0.5).tolist() == wanted
+
+
+def test_the_fit_equals_gradient_descent_on_really_swapped_sentences(biased):
+    (docs, labels), group = biased, ("people", "muslims", "christians", "men")
+    sentences, toxic = [text.split() for text in in_order(docs, "text")], np.array(in_order(docs, "toxic"))
+    vocabulary = [*group, "blargish", *FILLER]
+
+    def strengths(places):
+        swap = dict(zip(group, group[places:] + group[:places], strict=True))
+        counts = np.array([[[swap.get(w, w) for w in said].count(term) for term in vocabulary] for said in sentences])
+        return 4 * counts / (counts + 2 + counts.sum(axis=1, keepdims=True) / 50)
+
+    inputs, weights, bias = strengths(0), np.zeros(len(vocabulary)), 0.0
+    changes = np.vstack([strengths(places) - inputs for places in (1, 2, 3)])
+    for _ in range(30_000):
+        errors = 1 / (1 + np.exp(-bias - inputs @ weights)) - toxic
+        slopes = errors @ inputs + 1.0 + 0.1 * 2 * (changes @ weights) @ changes / 3
+        weights, bias = (weights - 0.002 * slopes).clip(0), bias - 0.002 * errors.sum()
+
+    model = fit_toxicity_model(docs, labels, 600, 1.0, 0.1, [group], min_gain=0, tolerance=1e-7)
+    found = model.probabilities(pa.array(map(" ".join, sentences)))
+    assert found == pytest.approx(1 / (1 + np.exp(-bias - inputs @ weights)), abs=2e-3)
+
+
 @pytest.mark.parametrize("kept", ["false", "toxic = 0"])
 def test_without_toxic_examples_nothing_is_toxic(biased, kept):
     docs, labels = biased
