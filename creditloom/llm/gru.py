@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The symbol that fills a window after the end of its text.
+# The symbol that fills a window beyond the ends of its text. It leaves the state as it is.
 PAD = 256
 
 # Where each part and direction starts in the flattened input table.
@@ -23,10 +23,11 @@ class ByteGru(NamedTuple):
 
     @classmethod
     def random(cls, units: int, labels: int, rng: np.random.Generator) -> ByteGru:
-        """Small random weights, with update gates that start out remembering."""
+        """Small random weights, with update gates that start out remembering, and stay shut for `PAD`."""
         shapes = [(3, 2, PAD + 1, units), (3, 2, units, units), (2, labels, units), (labels, 1)]
         network = cls(*(rng.normal(0, 0.2, shape).astype(np.float32) for shape in shapes))
         network.inputs[0] += 1
+        network.inputs[0, :, PAD] = 1000
         return network
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
@@ -89,7 +90,7 @@ class ByteGru(NamedTuple):
         return np.multiply(odds, 1 / odds.sum(axis=0), out=odds)
 
 
-def train(windows: np.ndarray, labels: np.ndarray, units: int, steps: int, seed: int, batch: int = 64) -> ByteGru:
+def train(windows: np.ndarray, labels: np.ndarray, units: int, steps: int, batch: int, seed: int) -> ByteGru:
     """Fit a network to windows with a label each, by Adam with clipped gradients and a falling rate.
 
     Batches draw every label equally often. Half of their windows switch to another one somewhere, which teaches

@@ -1,7 +1,8 @@
 """Language identification by a bidirectional gated recurrent network over bytes.
 
-A text is laid out in consecutive windows, so that the windows of many texts advance through the network side
-by side. Every byte gets probabilities from the context on both sides, and a text's are their mean.
+A text is laid out in overlapping windows, so that the windows of many texts advance through the network side
+by side. Every byte gets probabilities from the context on both sides, also at the edge of its window, and a
+text's are their mean.
 
 One more label is taught on random bytes beyond ASCII. It is never predicted, but it takes the probability away
 from text in an unknown script, which would otherwise be sure to be some learned language.
@@ -14,19 +15,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import flat_bytes, ranges, text_or_empty, with_computed
+from creditloom.functions.constants import lookup
+from creditloom.llm.arrays import flat_bytes, offsets_of, ranges, text_or_empty, with_computed
 from creditloom.llm.gru import PAD, ByteGru, train
-from creditloom.session import collect_at_most
 
 UNDETERMINED = "und"
-WINDOW_BYTES = 128
-EXCERPT_BYTES = 4 * WINDOW_BYTES
 
-# So many windows keep the network's working arrays within the processor's cache.
-_WINDOWS_AT_ONCE = 1024
+# A window labels this many bytes, and reads that many more on either side to build up its state.
+WINDOW_BYTES, CONTEXT_BYTES = 256, 32
+
+# A training step backpropagates through this many stretches of that many bytes.
+BATCH, STRETCH_BYTES = 64, 128
+
+# So many windows, times their labels, keep the network's working arrays within the processor's cache.
+_LABELS_AT_ONCE = 2560
 
 
 @dataclass(frozen=True)
@@ -42,10 +48,11 @@ class LanguageModel:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts))
         windows, owners = byte_windows(texts)
         pooled, votes = np.zeros((2, len(texts), len(self.languages) + 1))
-        for start in range(0, len(owners), _WINDOWS_AT_ONCE):
-            part = slice(start, start + _WINDOWS_AT_ONCE)
-            is_byte = windows[:, part] != PAD
-            probabilities = self.network.probabilities(windows[:, part])
+        labelled, step = slice(CONTEXT_BYTES, -CONTEXT_BYTES), max(1, _LABELS_AT_ONCE // pooled.shape[1])
+        for start in range(0, len(owners), step):
+            part = slice(start, start + step)
+            is_byte = windows[labelled, part] != PAD
+            probabilities = self.network.probabilities(windows[:, part])[:, labelled]
             is_label = probabilities == probabilities.max(axis=0)
             np.add.at(pooled, owners[part], (probabilities * is_byte).sum(axis=1).T)
             np.add.at(votes, owners[part], (is_label & is_byte).sum(axis=1).T)
@@ -58,40 +65,47 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame,
-    sample_size: int = 8_000,
-    units: int = 8,
-    steps: int = 400,
-    max_languages: int = 256,
-    seed: int = 0,
+    docs: DataFrame, sample_size: int = 8_000, units: int = 8, steps: int = 400, seed: int = 0
 ) -> LanguageModel:
-    """Train on the `text` and `lang` of at most `sample_size` documents, about as many for each language.
+    """Train on the whole `text` and the `lang` of at most `sample_size` documents, about as many for each language.
 
-    `doc_id` only draws the sample and, from each sampled text, an excerpt of `EXCERPT_BYTES`; the model does not
-    depend on the file layout. Rows without a language or a letter teach nothing. If no row is left, the model
-    calls every text undetermined.
+    Any number of languages is learned, as far as the sample has a row for each. `doc_id` only draws the sample, and
+    the model does not depend on the file layout. Rows without a language or a letter teach nothing. If no row is
+    left, the model calls every text undetermined.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(collect_at_most(labelled.groupBy("lang").count(), max_languages, "the list of languages"))
-    if not sizes:
+    drawn = training_stretches(docs, sample_size, steps * BATCH, seed)
+    if not len(drawn):
         return LanguageModel((), None)
-
-    draw, data = F.xxhash64("doc_id", "text", F.lit(seed)), F.col("text").cast("binary")
-    size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")]
-    start = F.pmod(draw, F.greatest(F.length(data) - EXCERPT_BYTES + 1, F.lit(1))).cast("int") + 1
-    excerpts = labelled.select(
-        (F.shiftrightunsigned(draw, 11) / 2.0**53 * size).alias("place"),
-        "lang",
-        F.substr(data, start, F.lit(EXCERPT_BYTES)).alias("excerpt"),
-    )
-    quota = max(1, sample_size // len(sizes))
-    sample = excerpts.where(F.col("place") < quota).orderBy(*excerpts.columns).limit(sample_size).toArrow()
-
-    languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
-    windows, owners = byte_windows(sample["excerpt"].combine_chunks())
+    languages, labels = np.unique(drawn["lang"].to_pylist(), return_inverse=True)
+    stretches, _ = byte_windows(pc.list_flatten(drawn["stretches"]).combine_chunks(), STRETCH_BYTES, 0)
     noise = _unknown_script(np.random.default_rng(seed))
-    labels = np.append(labels[owners], np.full(noise.shape[1], len(languages)))
-    return LanguageModel(tuple(languages.tolist()), train(np.hstack([windows, noise]), labels, units, steps, seed))
+    labels = np.append(labels[pc.list_parent_indices(drawn["stretches"])], np.full(noise.shape[1], len(languages)))
+    network = train(np.hstack([stretches, noise]), labels, units, steps, BATCH, seed)
+    return LanguageModel(tuple(languages.tolist()), network)
+
+
+def training_stretches(docs: DataFrame, sample_size: int, n_stretches: int, seed: int) -> pa.Table:
+    """The `lang` of each sampled document, and its share of the about `n_stretches` that the training steps read.
+
+    A text is divided evenly, and one of its `stretches` starts anywhere in each part, so any byte can be learned
+    from. They are drawn on the executors, so that no long text has to be collected.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_size).collect())
+    quota, per_language = (total / max(len(sizes), 1) for total in (sample_size, n_stretches))
+    draw, size = F.xxhash64("doc_id", "text", F.lit(seed)), lookup(F.col("lang"), sizes, float("inf"))
+    place = F.shiftrightunsigned(draw, 11) / 2.0**53 * size
+    parts = F.ceil(per_language / F.least(size, F.lit(quota)))
+    drawn = labelled.select(place, "lang", draw, parts, F.col("text").cast("binary"))
+    drawn = drawn.toDF("place", "lang", "draw", "parts", "data").where(F.col("place") < quota)
+
+    def stretch(part: Column) -> Column:
+        share = (part + F.shiftrightunsigned(F.xxhash64("draw", part), 11) / 2.0**53) / F.col("parts")
+        start = F.floor(share * F.greatest(F.length("data") - STRETCH_BYTES + 1, F.lit(1)))
+        return F.substr("data", start.cast("int") + 1, F.lit(STRETCH_BYTES))
+
+    stretches = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), stretch).alias("stretches")
+    return drawn.select("place", "lang", stretches).orderBy("place", "lang").limit(sample_size).toArrow()
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -105,17 +119,21 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     return with_computed(docs, text_or_empty(text), fields, model.predict)
 
 
-def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes by position and window, each text padded to whole windows, and the text of each window."""
+def byte_windows(
+    texts: pa.Array, size: int = WINDOW_BYTES, context: int = CONTEXT_BYTES
+) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes by position and window, with `context` around each `size`, and the text of each window."""
     data, offsets = flat_bytes(texts)
-    sizes = np.diff(offsets)
-    counts = -(-sizes // WINDOW_BYTES)
-    symbols = np.full(counts.sum() * WINDOW_BYTES, PAD, np.int16)
-    symbols[ranges((np.cumsum(counts) - counts) * WINDOW_BYTES, sizes)] = data
-    return symbols.reshape(-1, WINDOW_BYTES).T.copy(), np.repeat(np.arange(len(texts)), counts)
+    counts = -(-np.diff(offsets) // size)
+    starts = offsets_of(counts * size + 2 * context)
+    symbols = np.full(starts[-1] + size + 2 * context, PAD, np.int16)
+    symbols[ranges(starts[:-1] + context, np.diff(offsets))] = data
+    owners = np.repeat(np.arange(len(texts)), counts)
+    firsts = starts[owners] + size * ranges(np.zeros_like(counts), counts)
+    return sliding_window_view(symbols, size + 2 * context)[firsts].T.copy(), owners
 
 
 def _unknown_script(rng: np.random.Generator, count: int = 1024) -> np.ndarray:
-    """Windows of made-up words in bytes beyond ASCII."""
-    symbols = rng.integers(0x80, 0x100, (WINDOW_BYTES, count), np.int16)
+    """Stretches of made-up words in bytes beyond ASCII."""
+    symbols = rng.integers(0x80, 0x100, (STRETCH_BYTES, count), np.int16)
     return np.where(rng.random(symbols.shape) < 0.1, ord(" "), symbols)

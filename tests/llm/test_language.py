@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.llm.gru import PAD, ByteGru
-from creditloom.llm.language import byte_windows, fit_language_model, identify_language
+from creditloom.llm.language import (
+    LanguageModel,
+    byte_windows,
+    fit_language_model,
+    identify_language,
+    training_stretches,
+)
 from creditloom.llm.queries import document_languages
 from creditloom.sources.tables import read_table
 from tests.llm.support import documents, in_order, words
@@ -45,9 +51,51 @@ def test_backpropagation_equals_the_numerical_gradient():
         assert (loss() - before) / 1e-7 == pytest.approx((slopes * direction).sum(), rel=1e-3)
 
 
+def plain_probabilities(network, data):
+    """By byte and label, from one run over the whole text in each direction."""
+
+    def states(direction, symbols):
+        state = np.zeros(network.inputs.shape[-1])
+        for symbol in symbols:
+            inputs, carried = network.inputs[:, direction, symbol], state @ network.recurrent[:, direction]
+            update, reset = 1 / (1 + np.exp(-inputs[:2] - carried[:2]))
+            state = update * state + (1 - update) * np.tanh(inputs[2] + reset * carried[2])
+            yield state
+
+    forward, backward = np.array(list(states(0, data))), np.array(list(states(1, data[::-1])))[::-1]
+    odds = np.exp(forward @ network.outputs[0].T + backward @ network.outputs[1].T + network.bias.T)
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def test_pooled_windows_equal_a_plain_run_over_the_whole_text(model):
+    texts = ["é", said("aa", 9), *(f"{said('aa', count)} {said('bb', 2 * count)}" for count in (7, 33, 150))]
+    for text, language, score, share in zip(texts, *model.predict(pa.array(texts)), strict=True):
+        by_byte = plain_probabilities(model.network, text.encode())
+        best = by_byte.mean(axis=0)[:-1].argmax()
+        assert language == model.languages[best] and share == pytest.approx((by_byte.argmax(axis=1) == best).mean())
+        assert score == pytest.approx(by_byte[:, best].mean(), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language(model):
+    undecided = model.network._replace(outputs=0 * model.network.outputs, bias=0 * model.network.bias)
+    assert LanguageModel(("aa", "bb"), undecided).predict(pa.array([said("bb", 5)]))[0].tolist() == ["aa"]
+
+
+def test_training_reads_all_parts_of_a_long_text(spark):
+    numbered = "".join(f" w{number:05d}" for number in range(20_000))
+    docs = spark.createDataFrame([(1, numbered, "aa")], "doc_id bigint, text string, lang string")
+    [stretches] = training_stretches(docs, 10, 3000, seed=0)["stretches"].to_pylist()
+    assert len({word for stretch in stretches for word in stretch.split() if len(word) == 6}) > 19_980
+
+
+def test_hundreds_of_languages_are_learned(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "concat('w', id) AS text", "string(id) AS lang")
+    assert len(fit_language_model(docs, steps=2).languages) == 300
+
+
 def test_every_position_is_labelled(model):
     text = said("aa", 20)[:64] + said("bb", 20).replace("é", "z")[:64]
-    labels = model.network.probabilities(byte_windows(pa.array([text]))[0])[:, :, 0].argmax(axis=0)
+    labels = model.network.probabilities(byte_windows(pa.array([text]), 128, 0)[0])[:, :, 0].argmax(axis=0)
     assert not labels[:50].any() and labels[78:].all()
 
 
