@@ -3,53 +3,62 @@
 Within a tile, products of int8 codes give every cosine up to a known quantisation error. A pair survives if its
 upper bound reaches the query's k-th best lower bound. Survivors are recomputed in double precision, and heaps
 merge the best of all tiles. No true neighbour can be pruned, so recall is 1.
+
+The corpus is shuffled once and stored. Blocks of queries then pass by it where it lies, and each task hands on only
+its k best for each query. So the products grow with queries times corpus, but the shuffle does not.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import flat_items, map_rows, rows_in
+from creditloom.llm.arrays import map_rows, rows_in
+from creditloom.llm.staging import stored
+from creditloom.session import scratch_folder
+from creditloom.sources.files import temporary_folder
 
 _PRODUCTS_AT_ONCE = 1 << 21
+_TASKS_PER_CORE = 4
 # Covers the rounding of the single-precision arithmetic on the bounds themselves.
 _ROUNDING = 1e-5
-_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+_NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
 
-def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 5, block_values: int = 1 << 20) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 5, block_values: int = 1 << 21) -> DataFrame:
     """For each query its `k` nearest other rows of `corpus`: `query_id`, `rank` from 1, `vec_id` and cosine `score`.
 
-    Both tables have `vec_id` and `embedding`; other columns are not read. Blocks hold about `block_values` numbers
-    and are drawn by id, so a vector with countless copies is spread like any other. Ties go to the smaller id.
+    Both tables have `vec_id` and `embedding`; other columns are not read. A block of queries holds about
+    `block_values` numbers, which bounds what is broadcast. Ties go to the smaller id.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite number, take no part.
     Only vectors of equal length are compared. Of rows that share an id, the one with the smallest vector counts.
     A query with fewer than `k` candidates gets them all, and an empty table gives an empty result.
     """
-    queries, corpus = _usable(queries), _usable(corpus)
-    query_blocks, corpus_blocks = _block_count(queries, block_values), _block_count(corpus, block_values)
-    left = _in_tiles(queries, "query_block", query_blocks, "corpus_block", corpus_blocks)
-    right = _in_tiles(corpus, "corpus_block", corpus_blocks, "query_block", query_blocks)
-    tile = ("query_block", "corpus_block", "length")
-    tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile))
-    found = tiles.applyInArrow(lambda a, b: _search_tile(a, b, k), "query_id bigint, vec_id bigint, score double")
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for query, rows in groupby(rows_in(batches), key=lambda row: row[0]):
-            nearest = heapq.nsmallest(k, rows, key=lambda row: (-row[2], row[1]))
-            yield from ((query, rank, vec_id, score) for rank, (_, vec_id, score) in enumerate(nearest, 1))
-
-    by_query = found.repartition("query_id").sortWithinPartitions("query_id")
-    return map_rows(by_query, "query_id bigint, rank int, vec_id bigint, score double", merge)
+    spark, result = corpus.sparkSession, scratch_folder(corpus.sparkSession, "neighbours")
+    with temporary_folder(spark, "vectors") as work:
+        queries, corpus = stored(_usable(queries), work), stored(_usable(corpus), work)
+        corpus = corpus.coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        blocks = max(1, math.ceil((queries.agg(F.sum(F.size("vector"))).first()[0] or 0) / block_values))
+        for number in range(blocks):
+            block = spark.sparkContext.broadcast(queries.where(F.pmod(F.xxhash64("id"), blocks) == number).toArrow())
+            found = map_rows(corpus, "query_id bigint, vec_id bigint, score double", partial(_search, block, k))
+            by_query = found.repartition("query_id").sortWithinPartitions("query_id")
+            map_rows(by_query, _NEIGHBOURS, partial(_merge, k)).write.mode("append").parquet(result)
+            block.destroy()
+    return spark.read.schema(_NEIGHBOURS).parquet(result)
 
 
 def quantised(unit_vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,59 +69,70 @@ def quantised(unit_vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     return codes, scales.astype(np.float32), errors.astype(np.float32)
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    return vectors.where(usable).select(F.col("vec_id").cast("bigint"), "embedding")
-
-
-def _block_count(vectors: DataFrame, block_values: int) -> int:
-    return max(1, math.ceil((vectors.agg(F.sum(F.size("embedding"))).first()[0] or 0) / block_values))
-
+class _Block(NamedTuple):
+    """Vectors of one length, by row."""
 
-def _in_tiles(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    return vectors.select(
-        F.col("vec_id").alias("id"),
-        F.col("embedding").alias("vector"),
-        F.size("embedding").alias("length"),
-        F.pmod(F.xxhash64("vec_id"), own_blocks).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
-    )
+    ids: np.ndarray
+    vectors: np.ndarray
+    norms: np.ndarray
+    codes: np.ndarray
+    scales: np.ndarray
+    errors: np.ndarray
 
 
-def _search_tile(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
-    if not len(queries) or not len(corpus):
-        return _FOUND.empty_table()
-    (query_ids, query_vectors, query_norms), (ids, vectors, norms) = _matrix(queries), _matrix(corpus)
-    query_codes, query_scales, query_errors = quantised(query_vectors / query_norms[:, None])
-    codes, scales, errors = quantised(vectors / norms[:, None])
+def _usable(vectors: DataFrame) -> DataFrame:
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    return usable.groupBy(F.col("vec_id").cast("bigint").alias("id")).agg(F.min("embedding").alias("vector"))
+
+
+def _blocks_by_length(rows: pa.Table) -> dict[int, _Block]:
+    """Scaling each vector by a power of two avoids overflow and changes no cosine."""
+    lengths, blocks = pc.list_value_length(rows["vector"]).to_numpy(), {}
+    for length in np.unique(lengths).tolist():
+        own = rows.filter(lengths == length)
+        vectors = pc.list_flatten(own["vector"]).to_numpy().astype(np.float64).reshape(-1, length)
+        vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
+        norms = np.sqrt(np.square(vectors).sum(axis=1))
+        blocks[length] = _Block(own["id"].to_numpy(), vectors, norms, *quantised(vectors / norms[:, None]))
+    return blocks
+
+
+def _search(block: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The `k` best rows of a task for each query of the block."""
+    asked, heaps = _blocks_by_length(block.value), defaultdict(list)
+    for batch in batches:
+        for length, corpus in _blocks_by_length(pa.table(batch)).items():
+            step = max(1, _PRODUCTS_AT_ONCE // len(corpus.ids))
+            for first in range(0, len(asked[length].ids) if length in asked else 0, step):
+                _search_tile(_Block(*(part[first : first + step] for part in asked[length])), corpus, k, heaps)
+    return ((query, ~inverted_id, score) for query, heap in heaps.items() for score, inverted_id in heap)
+
+
+def _search_tile(queries: _Block, corpus: _Block, k: int, heaps: dict[int, list[tuple[float, int]]]) -> None:
+    """Put the survivors of a tile on the heaps, which have each query's worst neighbour on top."""
     # NumPy has no fast integer product, but floats multiply and add these small integers exactly.
-    exact_type = np.float32 if codes.shape[1] * 127**2 < 2**24 else np.float64
-    codes = codes.T.astype(exact_type)
-
-    found, step, kth = [], max(1, _PRODUCTS_AT_ONCE // len(ids)), min(k, len(ids))
-    for first in range(0, len(query_ids), step):
-        part = slice(first, first + step)
-        estimates = (query_codes[part].astype(exact_type) @ codes) * query_scales[part, None] * scales
-        is_own = query_ids[part, None] == ids
-        estimates[is_own] = -np.inf
-        slack = query_errors[part, None] * (1 + errors) + (errors + _ROUNDING)
-        bar = np.partition(estimates - slack, -kth, axis=1)[:, -kth, None]
-        for query, survives in enumerate((estimates + slack >= bar) & ~is_own, first):
-            products = (vectors[survives] * query_vectors[query]).sum(axis=1)
-            cosines = products / (norms[survives] * query_norms[query])
-            nearest = heapq.nsmallest(k, zip((-cosines).tolist(), ids[survives].tolist(), strict=True))
-            found += [{"query_id": query_ids[query], "vec_id": vec_id, "score": -score} for score, vec_id in nearest]
-    return pa.Table.from_pylist(found, _FOUND)
-
-
-def _matrix(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ids, their vectors and norms. Scaling by a power of two avoids overflow and changes no cosine."""
-    vectors = flat_items(block["vector"].combine_chunks())[0].astype(np.float64).reshape(len(block), -1)
-    all_ids = block["id"].to_numpy()
-    ids, rows = np.unique(all_ids, return_index=True)
-    if len(ids) < len(all_ids):
-        order = np.lexsort([*vectors.T[::-1], all_ids])
-        rows = order[np.searchsorted(all_ids[order], ids)]
-    vectors = np.ldexp(vectors[rows], -np.frexp(np.abs(vectors[rows]).max(axis=1))[1][:, None])
-    return ids, vectors, np.sqrt(np.square(vectors).sum(axis=1))
+    exact_type = np.float32 if corpus.codes.shape[1] * 127**2 < 2**24 else np.float64
+    products = queries.codes.astype(exact_type) @ corpus.codes.T.astype(exact_type)
+    estimates, is_own = products * queries.scales[:, None] * corpus.scales, queries.ids[:, None] == corpus.ids
+    estimates[is_own] = -np.inf
+    slack = queries.errors[:, None] * (1 + corpus.errors) + (corpus.errors + _ROUNDING)
+
+    own_heaps = [heaps[query] for query in queries.ids.tolist()]
+    bar = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in own_heaps])
+    if len(corpus.ids) >= k and np.isinf(bar).any():
+        bar = np.maximum(bar, np.partition(estimates - slack, -k, axis=1)[:, -k])
+    survives = (estimates + slack >= bar[:, None]) & ~is_own
+    for query in np.flatnonzero(survives.any(axis=1)):
+        rows, heap = np.flatnonzero(survives[query]), own_heaps[query]
+        dots = (corpus.vectors[rows] * queries.vectors[query]).sum(axis=1)
+        cosines, inverted_ids = dots / (corpus.norms[rows] * queries.norms[query]), ~corpus.ids[rows]
+        best = np.lexsort([inverted_ids, cosines])[-k:]
+        for entry in zip(cosines[best].tolist(), inverted_ids[best].tolist(), strict=True):
+            (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, entry)
+
+
+def _merge(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for query, rows in groupby(rows_in(batches), key=lambda row: row[0]):
+        nearest = heapq.nsmallest(k, rows, key=lambda row: (-row[2], row[1]))
+        yield from ((query, rank, vec_id, score) for rank, (_, vec_id, score) in enumerate(nearest, 1))
