@@ -18,6 +18,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import groupby
+from os.path import commonprefix
 from typing import BinaryIO
 from urllib.parse import unquote
 
@@ -75,7 +76,10 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
 
 
 def normalise_archives(spark: SparkSession, source: str, target: str, level: int = 3) -> DataFrame:
-    """Rewrite each `*.gz` archive of `source` into `target` with a gzip member for every record, and an index.
+    """Rewrite each `*.gz` archive under `source` into `target` with a gzip member for every record, and an index.
+
+    An archive keeps its subfolders and its name, which is made to end in `.warc.gz`. If two would then have the same
+    path, a ValueError is raised before anything is written.
 
     Returns a row for each: `source`, `archive`, `n_records`, `n_bytes`, and an `error` if it is damaged, in which
     case the records before the damage are kept. Archives stream through their tasks a record at a time, and
@@ -83,15 +87,26 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
     lost or run twice does no harm. The folders may be on any file system that Arrow opens.
     """
     require_distinct_folders(spark, source, target)
-    target = files.qualified(spark, target)
+    source, target = files.qualified(spark, source), files.qualified(spark, target)
+    if source.startswith(f"{target}/"):
+        raise ValueError(f"cannot write the archives of {source} into a folder around it")
 
-    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for (path,) in rows_in(batches):
-            name = path.rpartition("/")[2].removesuffix(".gz").removesuffix(".warc") + ARCHIVE_SUFFIX
-            yield path, f"{target}/{name}", *_rewrite(path, f"{target}/{name}", level)
+            *folders, file = path.split("/")
+            below = folders[len(commonprefix([source.split("/"), folders])) :]
+            yield path, "/".join([*below, file.removesuffix(".gz").removesuffix(".warc") + ARCHIVE_SUFFIX])
+
+    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for path, relative in name(batches):
+            yield path, f"{target}/{relative}", *_rewrite(path, target, relative, level)
 
     # Spark packs the files into tasks by their size, and reads none of them while only the path is selected.
-    paths = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path")
+    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.gz", recursiveFileLookup=True).load(source)
+    paths = listing.select("path").where(~F.col("path").startswith(f"{target}/"))
+    by_name = map_rows(paths, "path string, name string", name).groupBy("name")
+    if clash := by_name.agg(F.min("path").alias("one"), F.max("path").alias("other")).where("one < other").first():
+        raise ValueError(f"{clash.one} and {clash.other} would both become {clash.name}")
     fields = "source string, archive string, n_records bigint, n_bytes bigint, error string"
     return stored(map_rows(paths, fields, normalise))
 
@@ -99,7 +114,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Where each record of the normalised archives lies: `archive`, `offset`, `length`, `record_type` and `url`."""
     reader = spark.read.schema("archive string, offset bigint, length bigint, record_type string, url string")
-    index = reader.option("pathGlobFilter", f"*{INDEX_SUFFIX}").json(folder)
+    index = reader.options(pathGlobFilter=f"*{INDEX_SUFFIX}", recursiveFileLookup=True).json(folder)
     return index.withColumn("archive", F.concat(F.lit(f"{files.qualified(spark, folder)}/"), "archive"))
 
 
@@ -142,10 +157,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return others.unionByName(resolved, allowMissingColumns=True).select(columns)
 
 
-def _rewrite(source: str, archive: str, level: int) -> tuple[int, int, str | None]:
-    """Normalise one archive, and return its records, bytes and error."""
-    (source_system, source_path), (file_system, path) = _locate(source), _locate(archive)
-    folder, _, name = path.rpartition("/")
+def _rewrite(source: str, target: str, name: str, level: int) -> tuple[int, int, str | None]:
+    """Normalise one archive into the path `name` under `target`, and return its records, bytes and error."""
+    (source_system, source_path), (file_system, path) = _locate(source), _locate(f"{target}/{name}")
+    folder = path.rpartition("/")[0]
     file_system.create_dir(folder)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     count, offset, error = 0, 0, None
