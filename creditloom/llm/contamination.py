@@ -11,6 +11,7 @@ them, so the whole item is aligned around each tile that is found.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,7 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import code_points, flat_bytes, offsets_of, ranges, text_or_empty, with_computed
-from creditloom.session import checkpointed
+from creditloom.llm.staging import stored
+from creditloom.sources.files import temporary_folder
+
+log = logging.getLogger(__name__)
 
 _MATCHES = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: int>>"
 _HITS_AT_ONCE = 2_000_000
@@ -73,22 +77,38 @@ def find_contamination(
     """Add `contaminated` and `matches`: each stretch of the text, in characters, that copies from a benchmark item.
 
     A match names the `item_id`, `start`, `end`, and the `edits` of its closest passage. The benchmark's index goes
-    to every task, so documents are not shuffled; a benchmark beyond `shard_chars` takes a pass for each shard.
+    to every task, so documents are not shuffled; a benchmark beyond `shard_chars` takes a pass for each shard, of which
+    only the matches are stored. Items that are too short to be searched for are counted in a warning.
 
     Texts of any length are searched whole. Null and empty texts or items match nothing, nor does an empty
     benchmark. Repeated items count once, and items with equal texts all match. Rows are independent, so repeated
     rows repeat and an empty table stays empty. Columns with the names of the results are replaced.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty("text").alias("text")).distinct()
-    shards = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / shard_chars))
-    found = docs.withColumn("matches", F.array().cast(_MATCHES))
-    for shard in range(shards):
+    is_short = F.length(F.trim(F.regexp_replace("text", r"\s+", " "))).between(1, matching.min_chars - 1)
+    n_chars, n_short = items.agg(F.sum(F.length("text")), F.count_if(is_short)).first()
+    if n_short:
+        log.warning("%d benchmark items have under %d characters and are not searched for", n_short, matching.min_chars)
+    shards = max(1, math.ceil((n_chars or 0) / shard_chars))
+
+    def searched(rows: DataFrame, shard: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow()
         index = PassageIndex(part["item_id"].to_pylist(), part["text"].to_pylist(), matching)
-        found = checkpointed(found) if shard else found
-        found = with_computed(found, text_or_empty(text), f"contaminated {_MATCHES}", index.search)
-        found = found.withColumn("matches", F.sort_array(F.concat("matches", "contaminated")))
-    return found.withColumn("contaminated", F.size("matches") > 0)
+        return with_computed(rows, text_or_empty(text), f"matches {_MATCHES}", index.search)
+
+    found = searched(docs, 0).drop("contaminated")
+    if shards > 1:
+        digest = F.unhex(F.sha2(text_or_empty(text), 256))
+        with temporary_folder(docs.sparkSession, "matches") as work:
+            for shard in range(1, shards):
+                hits = searched(docs.select(text), shard).select(digest, F.explode("matches")).toDF("digest", "hit")
+                hits.distinct().write.mode("append").parquet(work)
+            by_text = docs.sparkSession.read.schema(hits.schema).parquet(work).groupBy("digest")
+            more = stored(by_text.agg(F.collect_list("hit").alias("more")))
+        others = more.select(F.struct("*").alias("contaminated"))
+        united = F.concat("matches", F.coalesce("contaminated.more", F.array()))
+        found = found.join(others, digest == F.col("contaminated.digest"), "left").withColumn("matches", united)
+    return found.withColumns({"matches": F.sort_array("matches"), "contaminated": F.size("matches") > 0})
 
 
 class PassageIndex:

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.llm import contamination
 from creditloom.llm.contamination import Matching, PassageIndex, find_contamination
 from creditloom.llm.queries import benchmark_leaks
+from creditloom.session import shared_folder
 from creditloom.sources.tables import read_table
 from tests.llm.support import documents, edit_distance_within, in_order, words
 
@@ -102,6 +104,19 @@ def test_copies_are_located_and_odd_rows_are_clean(spark, shard_chars):
     assert in_order(found, "contaminated") == [True] * 5 + [False] * 5
 
 
+def test_more_shards_store_no_more_bytes_and_short_items_are_reported(spark, caplog):
+    rng, shared = random.Random(5), Path(shared_folder(spark))
+    items = [" ".join(words(rng, 20)) for _ in range(6)]
+    benchmark = spark.createDataFrame(list(enumerate([*items, "too short"])), "item_id bigint, text string")
+    docs = documents(spark, [" ".join([*words(rng, 20_000), item]) for item in items])
+    for shard_chars in (500, 200):
+        before = set(shared.rglob("*"))
+        found = find_contamination(docs, benchmark, shard_chars=shard_chars)
+        assert in_order(found, "matches.item_id") == [[number] for number in range(6)]
+        assert sum(path.stat().st_size for path in set(shared.rglob("*")) - before) < 20_000
+    assert "1 benchmark items have under 32 characters" in caplog.text
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["some text"])
     assert in_order(find_contamination(docs, docs.toDF("item_id", "text").limit(0)), "contaminated") == [False]
