@@ -5,17 +5,23 @@ only a spanning forest of the links leaves the task. Most groups are one tile. A
 linear time: sets with too much of their own drop out, and those that link to the group's most typical set need
 not meet each other. Nor do weak sets, which share too little for two of them to link, as the pages of one
 template do.
+
+What is still too large is split by further values, for as long as that moves fewer sets than the tiles would. Two
+linked sets share one of their rarest few shingles, and then one of the next few, and so on (prefix filtering:
+Chaudhuri et al., 2006). So a set joins one smaller group for each of those, and no link is lost.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.constants import constant_array
 from creditloom.llm.arrays import flat_items
 from creditloom.llm.components import local_roots
 from creditloom.llm.staging import broadcast_if_small, stored
@@ -23,6 +29,11 @@ from creditloom.llm.staging import broadcast_if_small, stored
 # However short the sets, a block holds about this many at most, which bounds the matrix of a tile.
 _BLOCK_SETS = 1024
 _MATRIX_CELLS = 1 << 21
+# A split is not tried where the tiles hold each set at most this many times.
+_FEW_COPIES = 3
+
+# The kinds of sets are unsettled and weak, unsettled, settled, and settled and weak. Each meets a range of them.
+_PARTNERS = ((1, 2), (0, 3), (0, 1), (1, 1))
 
 
 def exact_links(sets: DataFrame, percent: int, block_shingles: int, work: str) -> DataFrame:
@@ -37,51 +48,121 @@ def exact_links(sets: DataFrame, percent: int, block_shingles: int, work: str) -
         return _tile_links(sets.withColumns(one_block), percent)
 
     large = broadcast_if_small(large)
-    crowded = stored(_with_pivot_links(sets.join(large, "group", "left_semi"), percent, work), work)
-    tiles = sets.join(large, "group", "left_anti").withColumns(one_block)
-    tiles = tiles.unionByName(_in_tiles(crowded, load, work).select(*tiles.columns))
-    return _tile_links(tiles, percent).union(crowded.where("settled").select("doc_id", "pivot"))
+    crowd = sets.join(large, "group", "left_semi")
+    shared_cells = _shared_cells(crowd, work)
+    crowd = stored(_with_pivot_links(crowd, shared_cells, percent, work), work)
+    settled, weak = F.col("settled"), F.col("weak")
+    kind = F.when(~settled & weak, 0).when(~settled, 1).when(~weak, 2).otherwise(3)
+    members = _divided(crowd.withColumns({"kind": kind, "load": load}), shared_cells, percent, work)
+
+    tiles = sets.join(large, "group", "left_anti").withColumns(one_block | {"group": F.xxhash64("group")})
+    tiles = tiles.unionByName(_in_tiles(members).select(*tiles.columns))
+    return _tile_links(tiles, percent).union(crowd.where("settled").select("doc_id", "pivot"))
+
+
+def _shared_cells(sets: DataFrame, work: str) -> DataFrame:
+    """Each shingle of each set that others of the group have too: their `count`, and a hash of all its `holders`."""
+    cells = sets.select("group", "doc_id", "size", F.explode("shingles").alias("shingle"))
+    figures = F.count("*").alias("count"), F.bit_xor(F.xxhash64("doc_id")).alias("holders")
+    frequencies = stored(cells.groupBy("group", "shingle").agg(*figures).where("count > 1"), work)
+    return cells.join(frequencies, ["group", "shingle"])
 
 
-def _with_pivot_links(sets: DataFrame, percent: int, work: str) -> DataFrame:
+def _with_pivot_links(sets: DataFrame, shared_cells: DataFrame, percent: int, work: str) -> DataFrame:
     """The sets that share enough to have any link, each with its group's `pivot`, and `settled` if linked to it.
 
     An intersection is at most what either set has `shared` with the group, and a union holds all that is the
-    other set's own. A set is `weak` if those bounds deny it a link to one like itself.
+    other set's own. A set is `weak` if those bounds deny it a link to one like itself. Even the smallest partner
+    that it can have lacks at most `spare` of its shingles.
     """
-    cells = sets.select("group", "doc_id", "size", F.explode("shingles").alias("shingle"))
-    frequencies = stored(cells.groupBy("group", "shingle").count().where("count > 1"), work)
-    by_set = cells.join(frequencies, ["group", "shingle"]).groupBy("group", "doc_id", "size")
+    by_set = shared_cells.groupBy("group", "doc_id", "size")
     sharing = by_set.agg(F.count("*").alias("shared"), (F.sum("count") / F.col("size")).alias("typicality"))
     sharing = stored(sharing.where(100 * F.col("shared") >= percent * F.col("size")), work)
     hopeful = sets.join(sharing, ["group", "doc_id", "size"])
 
     most_typical = F.max(F.struct("typicality", "doc_id", "shingles"))
     shared, size = F.col("shared"), F.col("size").cast("bigint")
-    pivots = hopeful.groupBy("group").agg(most_typical.alias("top"), F.min(size - shared).alias("least_own"))
-    pivots = pivots.selectExpr("group", "least_own", "top.doc_id AS pivot", "top.shingles AS pivot_shingles")
+    least = F.min(size - shared).alias("least_own"), F.min(size).alias("least_size")
+    pivots = hopeful.groupBy("group").agg(most_typical.alias("top"), *least)
+    pivots = pivots.selectExpr("* EXCEPT (top)", "top.doc_id AS pivot", "top.shingles AS pivot_shingles")
     linkable = hopeful.join(stored(pivots, work), "group").where(100 * shared >= percent * (size + F.col("least_own")))
     common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
     settled = (100 + percent) * common >= percent * (size + F.size("pivot_shingles"))
     weak = (100 + percent) * shared < 2 * percent * size
-    return linkable.select(*sets.columns, "pivot", settled.alias("settled"), weak.alias("weak"))
+    partner = f"greatest(least_size, {percent}L * size div 100)"
+    spare = F.expr(f"(100L * size - {percent} * {partner}) div {100 + percent} AS spare")
+    return linkable.select(*sets.columns, "pivot", settled.alias("settled"), weak.alias("weak"), spare)
 
 
-def _in_tiles(sets: DataFrame, load: Column, work: str) -> DataFrame:
-    """Each set once for every tile of its `block`. No tile has two blocks of settled sets, or two of weak ones.
+def _divided(sets: DataFrame, shared_cells: DataFrame, percent: int, work: str) -> DataFrame:
+    """The sets in groups that no split makes cheaper, with the `starts` of each group's blocks.
 
-    Blocks are numbered by kind, in an order that lets each kind meet one range of kinds.
+    Only ids move while groups are split, and the shingles are fetched at the end. In the order of rarity, the next
+    shingle that a set shares with a partner in its group lies between the places `first` and `last`.
     """
-    settled, weak = F.col("settled"), F.col("weak")
-    kind = F.when(~settled & weak, 0).when(~settled, 1).when(~weak, 2).otherwise(3)
-    first_partner, last_partner = F.when(weak, 1).otherwise(0), F.when(settled, 1).when(weak, 2).otherwise(3)
-    counts = [F.ceil(F.sum(F.when(kind == number, load).otherwise(0))).cast("int") for number in range(4)]
-    starts = sets.groupBy("group").agg(F.array(*accumulate(counts, initial=F.lit(0))).alias("starts"))
-
-    start = F.col("starts")
+    sets = sets.withColumn("group", F.xxhash64("group"))
+    members = sets.selectExpr("group", "doc_id", "kind", "load", "0 AS first", "spare AS last")
+    tilings = stored(_tilings(members), work)
+    is_costly = F.col("cost") > _FEW_COPIES * F.col("total_load")
+    if tilings.where(is_costly).isEmpty():
+        return sets.join(tilings, "group")
+
+    costly = tilings.where(is_costly).select(F.col("group").alias("costly"))
+    runs, final = stored(_runs(shared_cells.join(costly, F.xxhash64("group") == F.col("costly"), "semi")), work), []
+    while True:
+        tried = members.join(tilings.where(is_costly), "group", "semi").withColumnRenamed("group", "parent")
+        parts = tried.join(runs, "doc_id").where("place BETWEEN first AND last")
+        moved = "xxhash64(parent, holders) AS group", "place + length AS first", "last + length AS last"
+        parts = stored(parts.selectExpr("parent", "doc_id", "kind", "load", *moved), work)
+        of_parts = _tilings(parts, "parent")
+        costs = of_parts.groupBy(F.col("parent").alias("group")).agg(F.sum("cost").alias("split_cost"))
+        compared = tilings.where(is_costly).join(costs, "group", "left")
+        split = stored(compared.where("coalesce(split_cost, 0) < 0.9 * cost").select("group"), work)
+        final.append(members.join(tilings.join(split, "group", "anti"), "group").select("group", "doc_id", "starts"))
+        members = parts.drop("parent")
+        tilings = stored(of_parts.join(split.toDF("parent"), "parent").drop("parent"), work)
+        if tilings.where(is_costly).isEmpty():
+            final.append(members.join(tilings, "group").select("group", "doc_id", "starts"))
+            return reduce(DataFrame.union, final).join(sets.drop("group"), "doc_id")
+
+
+def _runs(shared_cells: DataFrame) -> DataFrame:
+    """Each set from its rarest shingle on, as runs with the same `holders`: their `place` and `length`.
+
+    An empty run ends each set. Sets meet under it that are close enough without sharing anything further.
+    """
+    runs = shared_cells.groupBy("doc_id", "size", "count", "holders").agg(F.count("*").alias("length"))
+    from_the_end = Window.partitionBy("doc_id", "size").orderBy(F.desc("count"), F.desc("holders"))
+    placed = runs.withColumn("place", F.col("size") - F.sum("length").over(from_the_end))
+    ends = placed.where("place + length = size").selectExpr("doc_id", "0L", "size", "0L")
+    return placed.select("doc_id", "holders", "place", "length").union(ends)
+
+
+def _tilings(members: DataFrame, *carried: str) -> DataFrame:
+    """For each group that needs any tile: where the blocks of each kind start, and the `cost` in moved blocks."""
+    loads = [F.sum(F.when(F.col("kind") == kind, F.col("load")).otherwise(0)) for kind in range(len(_PARTNERS))]
+    starts = list(accumulate((F.ceil(load).cast("int") for load in loads), initial=F.lit(0)))
+    cost = sum(load * (starts[last + 1] - starts[first]) for load, (first, last) in zip(loads, _PARTNERS, strict=True))
+    total = F.sum("load")
+    figures = members.groupBy("group", *carried).agg(
+        total.alias("total_load"),
+        F.when(total > 1, F.array(*starts)).alias("starts"),
+        F.when(total > 1, cost).when(cost > 0, total).alias("cost"),
+        F.count("*").alias("members"),
+    )
+    return figures.where("cost > 0 AND members > 1")
+
+
+def _in_tiles(sets: DataFrame) -> DataFrame:
+    """Each set once for every tile of its `block`. A group without `starts` is one block.
+
+    In the others, no tile has two blocks of settled sets, or two of weak ones.
+    """
+    start, kind = F.col("starts"), F.col("kind")
+    partners = constant_array(_PARTNERS, "array<int>")[kind]
     block = start[kind] + F.pmod(F.hash("doc_id"), start[kind + 1] - start[kind])
-    first, last = start[first_partner], start[last_partner + 1] - 1
-    placed = sets.join(stored(starts, work), "group").withColumn("block", block)
+    first, last = F.zeroifnull(start[partners[0]]), F.zeroifnull(start[partners[1] + 1] - 1)
+    placed = sets.withColumn("block", F.zeroifnull(block))
     placed = placed.withColumn("other", F.explode(F.when(first <= last, F.sequence(first, last))))
     return placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.cleaning import quoted
 from creditloom.llm.arrays import as_lists, offsets_of, ranges, text_or_empty, with_computed
 from creditloom.llm.components import connected_components
 from creditloom.llm.jaccard import exact_links
@@ -32,8 +33,8 @@ class Similarity:
     """Two texts are linked if their sets of `words`-word shingles have a Jaccard similarity of `percent` or more.
 
     A pair exactly at that bound is lost with a chance below `miss_chance`, and a closer one far more rarely. The
-    other settings only divide the work: lists beyond `short_list` make no pairs but go whole to the exact check,
-    which compares blocks of about `block_shingles`.
+    other settings only divide the work: lists beyond `short_list` make no pairs but go to the exact check as groups,
+    which it splits by further values and compares in blocks of about `block_shingles`.
     """
 
     percent: int = 80
@@ -106,7 +107,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     if not repeated.isEmpty():
         rows = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").groupBy("doc_id")
         result = result.unionByName(rows.agg(F.max_by(F.struct("*"), "text").alias("row")).select("row.*"))
-    return result.to(docs.schema)
+    return result.select(*map(quoted, docs.columns))
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:

@@ -20,9 +20,10 @@ def own():
 @pytest.fixture
 def link(spark, tmp_path, monkeypatch):
     """The components of one group in blocks of about five sets, and how many sets went into tiles."""
+    tile_links = jaccard._tile_links
 
-    def run(sets):
-        tiled, tile_links = [], jaccard._tile_links
+    def run(sets, block_shingles=600):
+        tiled = []
 
         def counting(tiles, percent):
             tiled.append(tiles.count())
@@ -31,7 +32,7 @@ def link(spark, tmp_path, monkeypatch):
         monkeypatch.setattr(jaccard, "_tile_links", counting)
         rows = [(0, doc_id, shingles, len(shingles)) for doc_id, shingles in enumerate(sets)]
         table = spark.createDataFrame(rows, "group bigint, doc_id bigint, shingles array<bigint>, size int")
-        links = jaccard.exact_links(table, 85, 600, str(tmp_path))
+        links = jaccard.exact_links(table, 85, block_shingles, str(tmp_path))
         return rows_of(connected_components(links)), sum(tiled)
 
     return run
@@ -66,3 +67,19 @@ def test_no_link_is_lost_between_sets_of_any_kind(link, own):
         sets += [rng.sample(common, len(common) - rng.randint(0, 6)) + own(rng.randint(0, 17)) for _ in range(30)]
     rng.shuffle(sets)
     assert link(sets)[0] == components_by_all_pairs(sets)
+
+
+def test_twice_the_form_letters_move_about_twice_the_sets(link):
+    rng, moved = random.Random(5), []
+
+    def letter():
+        fields = [1000 * field + 5 * rng.randrange(7) for field in range(1, 7)]
+        return TEMPLATE + [first + place for first in fields for place in range(5)]
+
+    for size in (400, 800):
+        sets = [letter() for _ in range(size)]
+        found, tiled = link(sets, block_shingles=4000)
+        assert len(found) > 10 and found == components_by_all_pairs(sets)
+        moved.append(tiled)
+    # Linked letters differ in at most two fields, so each joins a group for six pairs of its four rarest ones.
+    assert moved[1] <= 2.4 * moved[0] and moved[1] <= 6 * 800

@@ -66,6 +66,10 @@ def test_one_of_repeated_rows_stays_and_rows_without_id_or_text_all_do(spark):
     assert rows_of(drop_near_duplicates(docs)) == [(None, "a b", "y"), (1, "a b", "x"), (3, None, "z"), (4, None, "z")]
 
 
+def test_an_empty_table_has_no_classes(spark):
+    assert near_duplicate_classes(documents(spark, [])).count() == 0
+
+
 def test_a_chain_and_a_hub_become_stars(spark):
     order = random.Random(2).sample(range(40), 40)
     links = [*zip(order, order[1:], strict=False), *((500, other) for other in range(100, 130)), (900, 900)]
