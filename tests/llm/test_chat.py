@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from creditloom.llm import chat
 from creditloom.llm.bpe import ByteBpe
 from creditloom.llm.chat import Budget, conversation_digests, format_conversations, parse_window
+from creditloom.llm.queries import audited_conversations
+from creditloom.sources.tables import read_table
 from tests.llm.support import words
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -94,3 +96,36 @@ def test_odd_rows(spark, tokenizer):
     assert read_back(windows) == digests_of(rows)
     assert [(row.conv_id, row.window) for row in windows.where("over_budget").collect()] == [(4, 1)]
     assert read_back(format_conversations(table.limit(0), tokenizer)) == {}
+
+
+def plain_spans(system, turns, budget):
+    """The longest history that leaves room for one new turn, and then the longest span that ends with an answer."""
+
+    def size(first, stop):
+        return sum(turn.tokens for turn in turns[first:stop])
+
+    room, start = budget.max_tokens - sum(turn.tokens for turn in system), 0
+    while start < len(turns):
+        allowed = range(max(0, start - budget.history_turns), start)
+        histories = [at for at in allowed if size(at, start) <= budget.history_tokens and size(at, start + 1) <= room]
+        first = min(histories, default=start)
+        fitting = [stop for stop in range(start + 1, len(turns) + 1) if size(first, stop) <= room] or [start + 1]
+        closed = [stop for stop in fitting if stop == len(turns) or turns[stop - 1].role == "assistant"]
+        stop = max(closed or fitting)
+        yield (system + turns[first:start], turns[start:stop]) if start else ([], system + turns[:stop])
+        start = stop
+
+
+def test_spans_equal_those_found_by_trying_all():
+    rng = random.Random(3)
+    for _ in range(500):
+        budget = Budget(rng.randint(10, 80), rng.randint(0, 3), rng.randint(0, 30))
+        system = [chat._Turn(1, 0, True, False, "system", "", rng.randint(1, 15))] * rng.randint(0, 1)
+        roles = rng.choices(["user", "assistant"], k=rng.randint(1, 25))
+        turns = [chat._Turn(1, 0, False, False, role, str(n), rng.randint(1, 25)) for n, role in enumerate(roles)]
+        assert list(chat._spans(iter(system + turns), budget)) == list(plain_spans(system, turns, budget))
+
+
+def test_all_stored_conversations_are_read_back(spark, medium_root):
+    turns = read_table(spark, medium_root, "conversations").select("conv_id", "turn", "role", "text")
+    assert {row[0]: row[1:5] for row in audited_conversations(turns).collect()} == digests_of(turns.collect())
