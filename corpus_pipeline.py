@@ -1,12 +1,14 @@
 """From raw documents to training tokens: drop what is toxic, in no known language, repeated or from a benchmark.
 
 Each stage takes `(spark, docs, data_root)` and works on all that the one before kept. An empty table passes
-through every stage as an empty table, and further columns of any name are carried along untouched.
+through every stage as an empty table, and further columns of any name are carried along untouched. Every stage
+reads texts of any length to their end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from creditloom.llm.language import UNDETERMINED, fit_language_model, identify_l
 from creditloom.llm.near_duplicates import drop_near_duplicates
 from creditloom.llm.staging import stored
 from creditloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from creditloom.sources.files import temporary_folder
 from creditloom.sources.tables import read_table
 
 MAX_TOXICITY = 0.5
@@ -24,7 +27,10 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
-    """Drop the documents that a classifier trained on `labels` finds toxic. Null and empty texts stay."""
+    """Drop the documents that a classifier trained on `labels` finds toxic, also those exactly at the bound.
+
+    Null and empty texts stay. Repeated rows all stay or all go.
+    """
     model = fit_toxicity_model(docs, read_table(spark, data_root, "labels"))
     return _keep(docs, lambda texts: score_toxicity(texts, model), F.col("toxicity") < MAX_TOXICITY)
 
@@ -33,6 +39,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_root: str)
     """Drop the documents without a letter, null and empty ones too, and those that fit no language of the corpus.
 
     A document's own `lang` may be null or wrong. If no document has one, nothing can be learned and all stay.
+    A score exactly at the bound stays, whichever languages tie for it. Repeated rows all stay or all go.
     """
     model = fit_language_model(docs)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
@@ -40,12 +47,18 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_root: str)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
-    """Keep the first document of each class of near copies. Texts without words and rows without an id stay."""
+    """Keep the document with the smallest id of each class of near copies; a pair exactly at the bound is linked.
+
+    Texts without words and rows without an id stay. Of repeated rows with an id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
-    """Drop the documents that copy a passage of `benchmark`. Null and empty texts stay."""
+    """Drop the documents that copy a passage of `benchmark`, also with exactly as many edits as are allowed.
+
+    Null and empty texts stay. Repeated rows all stay or all go.
+    """
     benchmark = read_table(spark, data_root, "benchmark")
     return _keep(docs, lambda texts: find_contamination(texts, benchmark), ~F.col("contaminated"))
 
@@ -53,7 +66,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_root: str) -
 def tokenise(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
     """Replace each text by its `token_ids` and `n_tokens`; `round_trips` confirms that they decode to it again.
 
-    A null text has no tokens. Columns that already have these three names are replaced.
+    Null and empty texts have no tokens, equal merges go from the left, and repeated rows repeat. Columns that
+    already have these three names are replaced.
     """
     encoded = bpe.encode(_packed(docs), bpe.ByteBpe.from_file(), round_trip=True)
     results = {
@@ -75,11 +89,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` under `sf_dir`. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the `documents` under `sf_dir`.
+
+    Each result is written to the shared folder and reread, and is removed as soon as the next one is written.
+    """
+    docs, (*filters, (_, last_stage)) = read_table(spark, sf_dir, "documents"), STAGES
+    with ExitStack() as current:
+        for name, stage in filters:
+            with current.pop_all():
+                docs = stored(stage(spark, docs, sf_dir), current.enter_context(temporary_folder(spark, name)))
+        return stored(last_stage(spark, docs, sf_dir))
 
 
 def _packed(docs: DataFrame) -> DataFrame:
