@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from creditloom.llm.staging import stored
+from creditloom.session import shared_folder
 from creditloom.sources.tables import read_table, write_table
 
 CLASHING = ["toxicity", "lang_pred", "row", "matches", "contaminated", "kept", "decoded", "a.b"]
@@ -50,3 +53,28 @@ def test_a_run_without_documents_or_without_any_labels(spark, small_root, tmp_pa
     for name in ("labels", "benchmark"):
         write_table(read_table(spark, small_root, name).limit(0), str(tmp_path), name)
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == expected
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_repeated_and_very_long_rows_beside_a_constant_column(spark, small_root, name, stage):
+    # Made-up texts; the long ones differ only in their second halves.
+    start = "some plain words " * 20_000
+    rows = [(-1, "some words", "en")] * 2 + [(-2, start + start, "en"), (-3, start + "all others " * 30_000, "en")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").withColumn("extra", F.lit(1))
+    kept = stage(spark, docs, small_root).select("doc_id", "extra").collect()
+    assert sorted(map(tuple, kept)) == [(-3, 1), (-2, 1), *[(-1, 1)] * (1 if name == "near_dedup" else 2)]
+
+
+def test_a_run_holds_only_the_stage_that_is_read_and_the_one_that_is_written(spark, small_root, monkeypatch):
+    seen = []
+
+    def folders():
+        return sorted(path.name.partition("-")[0] for path in Path(shared_folder(spark)).glob("step*"))
+
+    def stage(spark, docs, data_root):
+        seen.append(folders())
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"step{number}", stage) for number in range(4)])
+    assert corpus_pipeline.run(spark, small_root).count() == 200 and not folders()
+    assert seen == [[], ["step0"], ["step1"], ["step2"]]
