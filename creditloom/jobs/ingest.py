@@ -49,9 +49,13 @@ def convert_csv(
 
     def convert(name: str, path: str) -> DataFrame:
         records = csv.read_records(spark, path, multi_line)
-        rejected = csv.rejected_lines(records) if multi_line else csv.read_rejected(spark, path, records.columns[:-1])
+        header = records.columns[:-1]
+        types, n_rejected = csv.infer_types(records) if schema is None else (csv.declared_types(header, schema), None)
+        rejected = csv.rejected_lines(records) if multi_line else csv.read_rejected(spark, path, header)
+        if n_rejected == 0:
+            rejected = rejected.limit(0)
         writes = {
-            "table": lambda: write_table(csv.typed_table(records, schema), staging, name),
+            "table": lambda: write_table(csv.typed_table(records, types), staging, name),
             "rejected": lambda: write_table(rejected, f"{staging}/{csv.REJECTED}", name),
         }
         table = in_parallel(spark, writes)["table"]

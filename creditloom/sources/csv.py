@@ -4,21 +4,25 @@ Spark parses every field as text, and the rules here decide what is missing and
 Spark's own inference and casts are too lenient for that: they take 'Y' for a boolean, '1d' for a
 double and dates for dates, which would silently change the role of a column in the models.
 
+Files are read as raw lines, so that conversion, validation and the stream skip and parse by the same rules.
+Spark's own reader would also skip a line of control characters, and so hide a damaged one.
+
 A frame of *records* has a text column for every header name, and `EXCESS_LINE`, which holds the
 whole line where it has more fields than the header and is null otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from creditloom.functions.cleaning import array_of, quoted, text_literal
-from creditloom.operators.cells import melt_array
 from creditloom.session import local_frame
 
 # The spellings of a missing value, besides the empty field. 'None' is text.
@@ -43,12 +47,15 @@ PATTERNS = {
 
 EXCESS_LINE = "_excess_line"
 
+# The lines that are skipped unless the caller has another rule: empty ones, and those of only spaces and tabs.
+BLANK_LINE = r"\A[ \t]*+\z"
+
 # The folder, beside the converted tables, that holds each table's over-long lines.
 REJECTED = "rejected"
 
 # Quotes are escaped by doubling. With column pruning, Spark would not notice fields beyond the header.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": EXCESS_LINE, "columnPruning": "false"}
-_FILE_OPTIONS = {**_DIALECT, "header": "true", "enforceSchema": "false"}
+_LINE = "_line"
 
 
 def read_header(spark: SparkSession, path: str, multi_line: bool = False) -> list[str]:
@@ -64,32 +71,35 @@ def split_header(spark: SparkSession, header_line: str) -> list[str]:
     return [name or slot for name, slot in zip(names[:count], slots, strict=False)]
 
 
-def read_records(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """The records of a CSV file. Blank lines are skipped and short lines are padded with nulls.
+def read_records(spark: SparkSession, path: str, multi_line: bool = False, skip: str = BLANK_LINE) -> DataFrame:
+    """The records of a CSV file. Lines that match `skip` are left out, and short lines are padded with nulls.
 
-    `multi_line` allows line breaks inside quotes, at the price of one task for each file.
+    `multi_line` allows line breaks inside quotes, at the price of one task for each file; lines are then
+    found, and blank ones skipped, by Spark's own reader.
     """
     names = read_header(spark, path, multi_line)
-    raw = spark.read.options(**_FILE_OPTIONS).csv(path, _text_schema(names), multiLine=multi_line)
-    return _mark_excess(raw, names)
+    if not multi_line:
+        return _file_records(spark.read.text(path), names, skip)
+    reader = spark.read.options(**_DIALECT, header=True, enforceSchema=False, multiLine=True)
+    return _mark_excess(reader.csv(path, _text_schema(names)), names)
 
 
-def stream_records(reader: DataStreamReader, folder: str, names: Sequence[str]) -> DataFrame:
+def stream_records(reader: DataStreamReader, folder: str, names: Sequence[str], skip: str = BLANK_LINE) -> DataFrame:
     """The records of the files that arrive in `folder`. A file with another header stops the stream."""
-    return _mark_excess(reader.options(**_FILE_OPTIONS).csv(folder, _text_schema(names)), names)
+    return _file_records(reader.text(folder), names, skip)
 
 
-def parse_records(lines: DataFrame, names: Sequence[str], line: str = "line") -> DataFrame:
-    """The records of a table of raw data lines, beside that table's own columns. Blank lines are skipped."""
-    parsed = lines.where(F.col(line).rlike(r"[^\x00-\x20]")).select("*", F.inline(F.array(_parsed(line, names))))
+def parse_records(lines: DataFrame, names: Sequence[str], line: str = "line", skip: str = BLANK_LINE) -> DataFrame:
+    """The records of the raw data lines that do not match `skip`, beside their table's own columns."""
+    parsed = lines.where(~F.col(line).rlike(skip)).select("*", F.inline_outer(F.array(_parsed(line, names))))
     return _mark_excess(parsed, names)
 
 
 def read_rejected(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """The `rejected_lines` of a file without line breaks in quotes. Only lines with enough commas are parsed."""
-    lines = spark.read.text(path).toDF("_line")
-    commas = F.octet_length("_line") - F.octet_length(F.replace("_line", F.lit(",")))
-    return rejected_lines(parse_records(lines.where(commas >= len(names)), names, "_line"))
+    lines = spark.read.text(path).select(F.col("value").alias(_LINE))
+    commas = F.octet_length(_LINE) - F.octet_length(F.replace(_LINE, F.lit(",")))
+    return rejected_lines(parse_records(lines.where(commas >= len(names)), names, _LINE))
 
 
 def well_formed(records: DataFrame) -> DataFrame:
@@ -124,8 +134,8 @@ def declared_types(names: Sequence[str], schema: StructType) -> dict[str, str]:
     return {name: known.get(name.lower(), "string") for name in names}
 
 
-def infer_types(texts: DataFrame, missing: Sequence[str] = MISSING_SPELLINGS) -> dict[str, str]:
-    """Choose the type of every column from all its values, in one pass.
+def infer_types(records: DataFrame, missing: Sequence[str] = MISSING_SPELLINGS) -> tuple[dict[str, str], int]:
+    """Choose the type of every column from all well-formed records, and count the other records, in one pass.
 
     A column without values is double. Whole numbers are bigint unless some are missing; other numbers
     are double; true and false are boolean; everything else is string.
@@ -136,10 +146,16 @@ def infer_types(texts: DataFrame, missing: Sequence[str] = MISSING_SPELLINGS) ->
                     WHEN value RLIKE r'{TRUTH_VALUE}' THEN 3
                     ELSE 4 END"""
     gap, whole, decimal, truth = range(4)
-    seen: list[set[int]] = [set() for _ in texts.columns]
-    cells = melt_array(texts, array_of(map(quoted, texts.columns), "STRING"))
-    for position, found in cells.selectExpr("position", kind).distinct().collect():
-        seen[position].add(found)
+    names = records.drop(EXCESS_LINE).columns
+    # A rejected record gives a single cell, without a position.
+    fields = f"IF({EXCESS_LINE} IS NULL, {array_of(map(quoted, names), 'STRING')}, NULL)"
+    cells = records.selectExpr(f"posexplode_outer({fields}) AS (position, value)")
+    seen, n_rejected = [set() for _ in names], 0
+    for position, found, count in cells.groupBy("position", F.expr(kind)).count().collect():
+        if position is None:
+            n_rejected += count
+        else:
+            seen[position].add(found)
 
     def choose(kinds: set[int]) -> str:
         if kinds == {whole}:
@@ -148,16 +164,13 @@ def infer_types(texts: DataFrame, missing: Sequence[str] = MISSING_SPELLINGS) ->
             return "double"
         return "boolean" if kinds <= {gap, truth} else "string"
 
-    return {name: choose(kinds) for name, kinds in zip(texts.columns, seen, strict=True)}
+    return {name: choose(kinds) for name, kinds in zip(names, seen, strict=True)}, n_rejected
 
 
-def typed_table(
-    records: DataFrame, schema: StructType | None = None, missing: Sequence[str] = MISSING_SPELLINGS
-) -> DataFrame:
-    """The well-formed records under inferred types, or under those of `schema`, which saves a pass."""
-    kept = well_formed(records)
-    types = infer_types(kept, missing) if schema is None else declared_types(kept.columns, schema)
-    return kept.selectExpr(*(f"{typed_value(name, kind, missing)} AS {quoted(name)}" for name, kind in types.items()))
+def typed_table(records: DataFrame, types: Mapping[str, str], missing: Sequence[str] = MISSING_SPELLINGS) -> DataFrame:
+    """The well-formed records under the given `types`."""
+    typed = (f"{typed_value(name, kind, missing)} AS {quoted(name)}" for name, kind in types.items())
+    return well_formed(records).selectExpr(*typed)
 
 
 def read_csv(
@@ -167,8 +180,41 @@ def read_csv(
     missing: Sequence[str] = MISSING_SPELLINGS,
     multi_line: bool = False,
 ) -> DataFrame:
-    """A CSV file as a typed table, without the lines that have more fields than its header."""
-    return typed_table(read_records(spark, path, multi_line), schema, missing)
+    """A CSV file as a typed table, without the lines that have more fields than its header.
+
+    The types are inferred, or else those of `schema`, which saves a pass.
+    """
+    records = read_records(spark, path, multi_line)
+    types = infer_types(records, missing)[0] if schema is None else declared_types(records.columns[:-1], schema)
+    return typed_table(records, types, missing)
+
+
+def _file_records(text: DataFrame, names: Sequence[str], skip: str) -> DataFrame:
+    """The records of a scan of text files, each of which has to start with the header of `names`.
+
+    Such a scan has no line numbers, and a later line that equals the header is data. So headers are found by their
+    order within a task, for which only a number of each line's file goes to Python.
+    """
+    line, file = F.col("value"), F.col("_metadata.file_path")
+    may_be_first = (F.col("_metadata.file_block_start") == 0) & line.rlike(r"[^\x00-\x20]")
+    is_header = F.arrow_udf(_is_first, "boolean").asNondeterministic()(F.when(may_be_first, F.xxhash64(file)))
+    marked = text.select(line, file.alias("file"), is_header.alias("is_header"))
+
+    expected = F.lower(F.lit(",".join(names).replace('"', "")))
+    fault = F.raise_error(F.format_string("%s does not start with the header %s", "file", expected))
+    is_data = F.when(~F.col("is_header"), True).when(F.lower(F.replace(line, F.lit('"'))) != expected, fault)
+    return parse_records(marked.where(is_data).select(line.alias(_LINE)), names, _LINE, skip).drop(_LINE)
+
+
+def _is_first(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether each number differs from the last one before it; false for null."""
+    last = np.zeros(0, np.int64)
+    for batch in batches:
+        numbers, is_first = np.append(last, batch.drop_null().to_numpy()), np.zeros(len(batch), bool)
+        has_changed = np.diff(numbers, prepend=~numbers[:1]) != 0
+        is_first[batch.is_valid().to_numpy(zero_copy_only=False)] = has_changed[len(last) :]
+        last = numbers[-1:]
+        yield pa.array(is_first)
 
 
 def _text_schema(names: Sequence[str]) -> StructType:

@@ -54,20 +54,20 @@ class CsvLanding:
     """
 
     def __init__(self, spark: SparkSession, output: str, name: str, header: Sequence[str], schema: StructType) -> None:
-        self.spark, self.output, self.name, self.header, self.schema = spark, output, name, header, schema
+        self.spark, self.output, self.name, self.header = spark, output, name, header
+        self.types = csv.declared_types(header, schema)
 
     def start(self, folder: str, every: str | None = None, files_per_batch: int | None = None) -> list[StreamingQuery]:
         """Start converting the files that have arrived and will arrive in `folder`."""
         records = csv.stream_records(file_stream(self.spark, files_per_batch), folder, self.header)
         return [
-            _append(csv.typed_table(records, self.schema), self.output, self.name, every),
+            _append(csv.typed_table(records, self.types), self.output, self.name, every),
             _append(csv.rejected_lines(records), f"{self.output}/{csv.REJECTED}", self.name, every),
         ]
 
     def read(self) -> DataFrame:
         """The rows that have landed."""
-        types = csv.declared_types(self.header, self.schema)
-        ddl = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
+        ddl = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in self.types.items())
         return self.spark.read.schema(ddl).parquet(table_path(self.output, self.name))
 
     def class_counts(self) -> DataFrame:

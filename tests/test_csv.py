@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from creditloom.jobs.ingest import conversion_account, convert_csv, validate_export
 from creditloom.operators.validation import mark_repeated_ids
-from creditloom.sources.csv import read_csv, split_header
+from creditloom.session import session_settings
+from creditloom.sources.csv import read_csv, read_records, split_header
 from creditloom.sources.tables import list_tables, read_table
 from tests.support import assert_same_rows, rows_of
 
@@ -135,15 +136,38 @@ def test_only_the_first_sound_line_of_an_id_passes(spark, max_broadcast):
     assert reasons == ["bad_value", None, None, "bad_id", *["repeated_id"] * 45]
 
 
-def test_conversion_and_validation_both_skip_lines_of_blanks(spark, csv_file, tmp_path):
-    header, lines = "sk_id_curr,target", ["1,0", " \t ", "", '2,"1,x"', "3,1,too many", "4,1"]
+def test_conversion_and_validation_both_skip_lines_of_blanks_and_no_others(spark, csv_file, tmp_path):
+    header, lines = "sk_id_curr,target", ["1,0", " \t ", "", '2,"1,x"', "3,1,too many", "4,1", *"\f\x1a\0"]
     staging, schema = str(tmp_path / "staging"), StructType.fromDDL("sk_id_curr bigint, target bigint")
     [table] = convert_csv(spark, {"loans": csv_file("\n".join([header, *lines]))}, staging, schema).values()
-    assert rows_of(table) == [(1, 0), (2, None), (4, 1)]
+    assert rows_of(table) == [*[(None, None)] * 3, (1, 0), (2, None), (4, 1)]
     assert rows_of(read_table(spark, f"{staging}/rejected", "loans")) == [("3,1,too many",)]
 
     files = spark.createDataFrame([("f", "checked", header)], "file_name string, table_name string, header_line string")
     rows = [(number, "f", line) for number, line in enumerate(lines)]
     rows = spark.createDataFrame(rows, "line_id long, file_name string, line string")
     faults = validate_export(files, rows, schema, staging)
-    assert rows_of(faults.select("line_id")) == [(3,), (4,)] and read_table(spark, staging, "checked").count() == 2
+    reasons = {3: "bad_target", 4: "too_many_fields"} | dict.fromkeys((6, 7, 8), "bad_id")
+    assert dict(rows_of(faults.select("line_id", "reason"))) == reasons
+    assert read_table(spark, staging, "checked").count() == 2
+
+
+def test_a_caller_can_have_its_own_rule_for_skipping(spark, csv_file):
+    records = read_records(spark, csv_file("a,b\n# remark\n \n\n1,2\n"), skip=r"\A(#|\z)")
+    assert rows_of(records.select("a", "b")) == [(" ", None), ("1", "2")]
+
+
+@pytest.mark.parametrize("split_bytes", ["40", "1g"])
+def test_only_the_first_line_of_each_file_is_a_header(spark, csv_file, tmp_path, split_bytes):
+    for name, start in enumerate(["", "\ufeff", "\n \n", "", "", ""]):
+        csv_file(f'{start}a,"b"\r\n' + 'a,"b"\r\n1,2\r\n' * 5, f"{name}.csv")
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with session_settings(spark, settings):
+        assert rows_of(read_csv(spark, str(tmp_path))) == [("1", "2")] * 30 + [("a", "b")] * 30
+
+
+def test_a_file_with_another_header_is_refused(spark, csv_file, tmp_path):
+    csv_file("a,b\n1,2\n", "first.csv")
+    csv_file("b,a\n1,2\n", "second.csv")
+    with pytest.raises(Exception, match="does not start with the header"):
+        read_csv(spark, str(tmp_path))
