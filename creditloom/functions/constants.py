@@ -1,16 +1,14 @@
-"""Lookup tables: small ones as part of an expression, which needs neither a join nor a UDF, and large ones."""
+"""Small lookup tables as part of an expression, which needs neither a join nor a UDF."""
 
 from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.session import local_frame
-
 # The lookup tables of one expression go to every task, so together they stay within both limits.
 MAX_INLINE_KEYS = 100_000
 MAX_INLINE_BYTES = 32 * 2**20
@@ -44,13 +42,8 @@ def lookup(text: Column, table: Mapping[str, float], default: float) -> Column:
     return constant_array(values, "array<double>")[bucket][place]
 
 
-def beyond_inline(tables: Mapping[str, Collection[str]]) -> list[str]:
-    """The names of the tables that have to be joined, so that the smaller ones fit into one expression."""
-    return sizes_beyond_inline({name: (len(keys), sum(len(k.encode()) for k in keys)) for name, keys in tables.items()})
-
-
 def sizes_beyond_inline(sizes: Mapping[str, tuple[int, int]]) -> list[str]:
-    """The same, for tables of which only the number of keys and their bytes are known."""
+    """Of tables with so many keys and bytes, those to join so that the smaller ones fit into one expression."""
     keys, n_bytes, joined = 0, 0, []
     for name, (count, size) in sorted(sizes.items(), key=lambda entry: entry[1][0]):
         if keys + count <= MAX_INLINE_KEYS and n_bytes + size <= MAX_INLINE_BYTES:
@@ -58,10 +51,3 @@ def sizes_beyond_inline(sizes: Mapping[str, tuple[int, int]]) -> list[str]:
         else:
             joined.append(name)
     return joined
-
-
-def with_lookup(df: DataFrame, name: str, text: Column, table: Mapping[str, float], default: float) -> DataFrame:
-    """`df` with the column `name` that `lookup` would give, found by a join. Spark splits a frequent text's rows."""
-    entries = local_frame(df.sparkSession, table.items(), f"_looked_up string, {name} double")
-    joined = df.join(entries, text == F.col("_looked_up"), "left").drop("_looked_up")
-    return joined.withColumn(name, F.coalesce(name, F.lit(float(default))))

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from creditloom.catalog import TEST, TRAIN
 from creditloom.jobs.ingest import convert_csv
 from creditloom.models.base import score, score_with_each
+from creditloom.models.boosting import Settings
+from creditloom.models.forest import ForestSettings
 from creditloom.models.learners import LEARNERS, fit_models
 from creditloom.operators.roles import Roles
 from creditloom.session import in_parallel
@@ -20,10 +22,17 @@ from creditloom.sources.tables import publish, read_table, write_table
 SCORES = "scores"
 
 
-def train_and_save(spark: SparkSession, data_root: str, models: str, names: Sequence[str] = tuple(LEARNERS)) -> None:
+def train_and_save(
+    spark: SparkSession,
+    data_root: str,
+    models: str,
+    names: Sequence[str] = tuple(LEARNERS),
+    boosting: Settings | None = None,
+    forest: ForestSettings | None = None,
+) -> None:
     """Fit the named learners on all labelled applications, and save each under `<models>/<name>`."""
     applications = read_table(spark, data_root, TRAIN)
-    fitted = fit_models(applications, Roles.of(applications.schema), names)
+    fitted = fit_models(applications, Roles.of(applications.schema), names, boosting, forest)
     in_parallel(spark, {name: partial(model.save, spark, f"{models}/{name}") for name, model in fitted.items()})
 
 

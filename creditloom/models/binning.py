@@ -2,76 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from creditloom.functions.arrays import as_matrix
-from creditloom.functions.constants import constant_array
 from creditloom.models.training_set import TrainingSet
-from creditloom.operators.cells import melt_array
 from creditloom.operators.encoding import INPUTS, Encoding
+from creditloom.operators.quantiles import values_at_ranks
 
+# The quantiles that are taken for each bin, before they are thinned.
+POINTS_PER_BIN = 16
 
-def quantile_values(cells: DataFrame, points: int) -> dict[int, np.ndarray]:
-    """For each `position`, its distinct values at `points` + 1 evenly spaced ranks, extremes included."""
-    grid = constant_array([point / points for point in range(points + 1)], "double")
-    found = cells.groupBy("position").agg(F.array_distinct(F.percentile_approx("value", grid, points)))
-    return {position: np.unique(values) for position, values in found.collect()}
+Test = tuple[str, str | None, float]
 
 
 @dataclass(frozen=True)
 class Binning:
-    """A category's code is its index. A number's code is how many of its column's `cuts` it reaches."""
+    """A category's code is its index. A number's code is how many of its column's `cuts` it reaches.
 
-    encoding: Encoding
+    It holds no text, so it is small enough for every task. `n_rows` is the number that it was fitted on.
+    """
+
+    n_categories: Sequence[int]
     cuts: Sequence[np.ndarray]
+    n_rows: int
 
     @classmethod
     def fit(cls, training: TrainingSet, max_bins: int) -> Binning:
-        """Cut each numeric column at quantiles of the training rows.
+        """Cut each numeric column at quantiles of all training rows, the same ones for any order of those.
 
-        The quantiles are taken on a fine grid and thinned afterwards. A value that fills half the column
-        then uses up one bin and not half of them, and a rare flag still gets its own.
+        The quantiles are taken on a fine grid, each within one step of its rank, and thinned afterwards. A value
+        that fills half the column then uses up one bin and not half of them, and a rare flag still gets its own.
         """
-        encoding = training.encoding
-        numbers = f"slice({INPUTS}, {len(encoding.vocabularies) + 1}, {len(encoding.numeric)})"
-        return cls._thinned(encoding, quantile_values(melt_array(training.rows, numbers), 16 * max_bins), max_bins)
-
-    @classmethod
-    def fit_on_sample(cls, training: TrainingSet, max_bins: int, sample_size: int, seed: int) -> Binning:
-        """Like `fit`, from at most `sample_size` rows that their keys choose, so that no file layout matters."""
-        if not (n_rows := training.rows.count()):
+        encoding, points = training.encoding, POINTS_PER_BIN * max_bins
+        if encoding.numeric:
+            numbers = training.rows.selectExpr(f"slice({INPUTS}, {len(encoding.sizes) + 1}, {len(encoding.numeric)})")
+            n_rows, found = values_at_ranks(numbers, lambda n: np.arange(points + 1) * (n - 1) // points, 1 / points)
+        else:
+            n_rows, found = training.rows.count(), []
+        if not n_rows:
             raise ValueError("there are no rows to train on")
-        draw = F.shiftrightunsigned(F.xxhash64("key", F.lit("bins"), F.lit(seed)), 11) / 2.0**53
-        drawn = training.rows.select(draw.alias("draw"), INPUTS).where(F.col("draw") < 1.1 * sample_size / n_rows)
-        inputs = as_matrix(drawn.orderBy("draw", INPUTS).limit(sample_size).toArrow()[INPUTS].combine_chunks())
-        ordered = np.sort(inputs[:, len(training.encoding.vocabularies) :], axis=0)
-        on_grid = ordered[np.linspace(0, len(ordered) - 1, 16 * max_bins + 1).astype(int)] if len(ordered) else ordered
-        return cls._thinned(training.encoding, dict(enumerate(map(np.unique, on_grid.T))), max_bins)
+        return cls(encoding.sizes, [_thinned(np.unique(values), max_bins) for values in found], n_rows)
 
-    @classmethod
-    def _thinned(cls, encoding: Encoding, found: dict[int, np.ndarray], max_bins: int) -> Binning:
-        cuts = []
-        for position in range(len(encoding.numeric)):
-            values = found.get(position, np.zeros(1))
-            chosen = np.unique(np.ceil(np.arange(1, max_bins) * len(values) / max_bins).astype(int))
-            cuts.append(values[chosen[chosen < len(values)]])
-        return cls(encoding, cuts)
+    @property
+    def width(self) -> int:
+        """The length of a feature vector."""
+        return sum(self.n_categories) + len(self.cuts)
 
     @property
     def n_categorical(self) -> int:
         """The number of categorical columns; they come first."""
-        return len(self.encoding.vocabularies)
+        return len(self.n_categories)
 
     @cached_property
     def sizes(self) -> list[int]:
         """The number of codes that training rows can have in each column."""
-        return [*self.encoding.sizes, *(len(cuts) + 1 for cuts in self.cuts)]
+        return [*self.n_categories, *(len(cuts) + 1 for cuts in self.cuts)]
 
     @property
     def code_type(self) -> np.dtype:
@@ -86,9 +74,19 @@ class Binning:
             codes[:, slot] = np.searchsorted(cuts, inputs[:, slot], side="right")
         return codes
 
-    def test(self, slot: int, code: int) -> tuple[str, str | None, float]:
-        """The column, category and split value that send right what a split at `code` sends right."""
-        name = self.encoding.columns[slot]
-        if slot < self.n_categorical:
-            return name, self.encoding.vocabularies[name][code], 0.5
-        return name, None, float(self.cuts[slot - self.n_categorical][code - 1])
+    def tests(self, encoding: Encoding, splits: Collection[tuple[int, int]]) -> dict[tuple[int, int], Test]:
+        """For splits by slot and code: the column, category and split value that send the same rows right."""
+        names, first_number = encoding.columns, self.n_categorical
+        texts = encoding.categories_at({(names[slot], code) for slot, code in splits if slot < first_number})
+
+        def test(slot: int, code: int) -> Test:
+            if slot < first_number:
+                return names[slot], texts[names[slot], code], 0.5
+            return names[slot], None, float(self.cuts[slot - first_number][code - 1])
+
+        return {split: test(*split) for split in splits}
+
+
+def _thinned(values: np.ndarray, max_bins: int) -> np.ndarray:
+    chosen = np.unique(np.ceil(np.arange(1, max_bins) * len(values) / max_bins).astype(int))
+    return values[chosen[chosen < len(values)]]

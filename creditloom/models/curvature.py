@@ -1,21 +1,28 @@
-"""The hessian of a logistic model in a form that grows only in proportion to its width."""
+"""The hessian of a logistic model in forms that grow only in proportion to its width."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+# A direction of the standardised numbers with less curvature than this has none.
+_FLAT = 1e-10
+
 
 class Curvature(NamedTuple):
     """A symmetric matrix: `dense` among the inputs at the places `paired`, and `single` on the rest of the diagonal.
 
     The numbers, the intercept (which is last) and the frequent categories are paired. `single` is 0 at their places.
+    Any further cells are known only through the functions in `others`, which multiply a vector by them.
     """
 
     paired: np.ndarray
     dense: np.ndarray
     single: np.ndarray
+    others: tuple[Callable[[np.ndarray], np.ndarray], ...] = ()
 
     @classmethod
     def of_diagonal(cls, paired: np.ndarray, diagonal: np.ndarray) -> Curvature:
@@ -39,20 +46,69 @@ class Curvature(NamedTuple):
         """The product with a vector."""
         product = self.single * vector
         product[self.paired] = self.dense @ vector[self.paired]
-        return product
-
-    def plus(self, other: Curvature, factor: float = 1.0) -> Curvature:
-        """This matrix and a multiple of another."""
-        return self._replace(dense=self.dense + factor * other.dense, single=self.single + factor * other.single)
-
-    def scaled(self, factor: float) -> Curvature:
-        """A multiple of this matrix."""
-        return self._replace(dense=factor * self.dense, single=factor * self.single)
-
-    def without(self, other: Curvature) -> Curvature:
-        """This matrix less another, with no negative curvature left in any direction."""
-        rest = self.plus(other, -1)
-        scale = np.sqrt(np.maximum(np.diag(self.dense), np.diag(other.dense)))
-        scales = np.outer(*[np.where(scale > 0, scale, 1)] * 2)
-        values, vectors = np.linalg.eigh(rest.dense / scales)
-        return rest._replace(dense=(vectors * values.clip(0)) @ vectors.T * scales, single=rest.single.clip(0))
+        return sum((multiply(vector) for multiply in self.others), product)
+
+    def plus(self, other: Curvature) -> Curvature:
+        """The sum of two matrices."""
+        return Curvature(self.paired, self.dense + other.dense, self.single + other.single, self.others + other.others)
+
+
+class Information(NamedTuple):
+    """What a model remembers of its past rows: the hessian's `cells` of every input with the numbers and intercept.
+
+    They also give all cells within a categorical column, whose `sizes` come first in a vector. Two different such
+    columns are taken to be related only through the numbers. That holds at every width, so no number of categories
+    changes how a model learns.
+    """
+
+    sizes: Sequence[int]
+    cells: np.ndarray
+
+    def plus(self, cells: np.ndarray) -> Information:
+        """With the cells of further rows."""
+        return self._replace(cells=self.cells + cells)
+
+    def scaled(self, factor: float) -> Information:
+        """With all rows counting so many times."""
+        return self._replace(cells=factor * self.cells)
+
+    def without(self, cells: np.ndarray) -> Information:
+        """Less the cells of some rows, with no negative curvature left in any direction."""
+        _, factors = self.plus(-cells)._factors()
+        return self._replace(cells=factors @ factors[sum(self.sizes) :].T)
+
+    def curvature(self, paired: np.ndarray) -> Curvature:
+        """The whole matrix. Which inputs are `paired` changes how it is held, and not its cells."""
+        own, factors = self._factors()
+        held = Curvature.of_diagonal(paired, np.pad(own, (0, len(factors) - len(own))))
+        column = np.searchsorted(list(accumulate(self.sizes)), paired, "right")
+        is_within = (column[:, None] == column) & (column < len(self.sizes))
+        held = held._replace(dense=np.where(is_within, held.dense, factors[paired] @ factors[paired].T))
+
+        def others(vector: np.ndarray) -> np.ndarray:
+            product = factors @ (vector @ factors) - held.times(vector)
+            for block in self._blocks():
+                product[block] += own[block] * vector[block] - factors[block] @ (vector[block] @ factors[block])
+            return product
+
+        return held._replace(others=(others,))
+
+    def _blocks(self) -> list[slice]:
+        return [slice(*bounds) for bounds in pairwise(accumulate(self.sizes, initial=0))]
+
+    def _factors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The categories' diagonal, and F such that F F' has all cells that do not lie within one column."""
+        mixed, corner = np.split(self.cells, [sum(self.sizes)])
+        scale = np.sqrt(np.where(np.diag(corner) > 0, np.diag(corner), np.inf))
+        values, vectors = np.linalg.eigh(corner / np.outer(scale, scale))
+        factors = (self.cells / scale) @ vectors[:, values > _FLAT] / np.sqrt(values[values > _FLAT])
+        factors[len(mixed) :][np.isinf(scale)] = 0
+
+        # The numbers cannot explain more of a column's curvature than it has; after a subtraction they may seem to.
+        own = mixed[:, -1].clip(0)
+        for block in self._blocks():
+            root = np.sqrt(own[block, None])
+            explained = factors[block] / np.where(root > 0, root, np.inf)
+            shares, axes = np.linalg.eigh(explained.T @ explained)
+            factors[block] = root * explained @ (axes / np.sqrt(shares.clip(1))) @ axes.T
+        return own, factors

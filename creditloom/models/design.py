@@ -113,6 +113,10 @@ class Design:
         """The product of the whole hessian at a point with a vector, from one pass."""
         return self._blocks.total(partial(_sum_products, self._layout, point, vector))[0]
 
+    def number_cells(self, point: Point) -> np.ndarray:
+        """The hessian's columns of the numbers and the intercept at a point, from one pass."""
+        return self._blocks.total(partial(_sum_number_cells, self._layout, point))[0]
+
     def diagonal(self, values: np.ndarray) -> Curvature:
         """A diagonal matrix in the form of this design's hessians."""
         return Curvature.of_diagonal(self.paired, values)
@@ -242,7 +246,19 @@ def _sum_products(layout: _Layout, point: Point, vector: np.ndarray, blocks: Ite
     product = np.zeros(layout.width)
     for block in blocks:
         if block["fold"] in point.folds:
-            p = probability(layout.margins(block, point.weights))
-            row_weights = np.where(block["label"] == 1, point.positive_weight, 1) * p * (1 - p)
-            product += layout.column_sums(block, row_weights * layout.margins(block, vector))
+            product += layout.column_sums(block, _row_curvatures(layout, point, block) * layout.margins(block, vector))
     return [product]
+
+
+def _sum_number_cells(layout: _Layout, point: Point, blocks: Iterator[Block]) -> Sums:
+    cells = np.zeros((layout.width - layout.n_indicators, layout.width))
+    for block in blocks:
+        if block["fold"] in point.folds:
+            curvatures = _row_curvatures(layout, point, block)
+            cells += [layout.column_sums(block, curvatures * number) for number in block["numbers"].T]
+    return [cells.T]
+
+
+def _row_curvatures(layout: _Layout, point: Point, block: Block) -> np.ndarray:
+    p = probability(layout.margins(block, point.weights))
+    return np.where(block["label"] == 1, point.positive_weight, 1) * p * (1 - p)

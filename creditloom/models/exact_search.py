@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from creditloom.models.binning import quantile_values
+from creditloom.functions.constants import constant_array
 from creditloom.models.blocks import Block, Blocks, Sums
 from creditloom.models.objective import MIN_GAIN, Objective
 from creditloom.operators.cells import filled_cells
@@ -90,7 +90,9 @@ class Grid:
                 edges[position] = np.sort(values[places == place])
         if bucketed:
             cells = filled_cells(df, [columns[position] for position in bucketed])
-            for place, quantiles in quantile_values(cells, limits.buckets).items():
+            grid = constant_array(np.linspace(0, 1, limits.buckets + 1).tolist(), "double")
+            sketched = F.array_distinct(F.percentile_approx("value", grid, limits.buckets))
+            for place, quantiles in cells.groupBy("position").agg(sketched).collect():
                 edges[bucketed[place]] = np.union1d(quantiles, np.nextafter(quantiles[:-1], np.inf))
         return cls(edges, bucketed, limits)
 

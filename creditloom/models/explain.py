@@ -29,7 +29,7 @@ def coefficients(df: DataFrame, roles: Roles, columns: Sequence[str]) -> DataFra
 
     The errors are null where the fit is not unique.
     """
-    with Design(encode(df, roles, encoding=Encoding({}, columns))) as design:
+    with Design(encode(df, roles, encoding=Encoding(columns))) as design:
         [fit] = solve(design, [Problem(np.zeros(design.width), tolerance=1e-20)])
     errors = fit.standard_errors()
     rows = zip([*columns, INTERCEPT], fit.weights, [None] * design.width if errors is None else errors, strict=True)
@@ -38,8 +38,9 @@ def coefficients(df: DataFrame, roles: Roles, columns: Sequence[str]) -> DataFra
 
 def reason_codes(model: LinearModel, df: DataFrame, roles: Roles, reasons: int = 3) -> DataFrame:
     """The columns that raise each row's margin most, ties by name. They are ranked within the row."""
-    contributions = dict(sorted(model.contributions(roles).items()))
-    values = df.select(roles.key, F.array(*contributions.values()).cast("array<double>").alias("values"))
+    prepared, unordered = model.contributions(df, roles)
+    contributions = dict(sorted(unordered.items()))
+    values = prepared.select(roles.key, F.array(*contributions.values()).cast("array<double>").alias("values"))
     # Ascending order of the negated contribution puts the largest first and breaks ties by position.
     ranked = "sort_array(filter(transform(values, (v, i) -> struct(-v AS negated, i AS position)), r -> r.negated < 0))"
     return (
@@ -56,10 +57,10 @@ def permutation_importance(model: LinearModel, df: DataFrame, roles: Roles, seed
     permutation of the whole column in which every other row is an equally likely donor, and it needs one
     shuffle of the contributions, shared by all columns, where a global one needs two sorts and a join.
     """
-    contributions = model.contributions(roles)
+    prepared, contributions = model.contributions(df, roles)
     n_rows, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
     rings = max(1, min(8 * cores, n_rows // MIN_RING), math.ceil(n_rows / MAX_RING))
-    rows = df.select(
+    rows = prepared.select(
         roles.as_label(),
         F.pmod(F.xxhash64(F.lit(f"{seed}:ring"), roles.key), F.lit(rings)).alias("ring"),
         F.xxhash64(F.lit(f"{seed}:seat"), roles.key).alias("seat"),

@@ -1,61 +1,79 @@
-"""Logistic models, stored as a table of weights and scored by one Spark expression."""
+"""Logistic models, stored as a table of weights and scored by one Spark expression.
+
+The weights of a wide column stay in a table and are joined, for margins and contributions alike.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.cleaning import filled_category, filled_number, finite_or_zero, number_literal
-from creditloom.functions.constants import beyond_inline, lookup, with_lookup
+from creditloom.functions.cleaning import filled_number, finite_or_zero, number_literal
 from creditloom.functions.scores import sigmoid
 from creditloom.operators.encoding import Encoding
+from creditloom.operators.lookups import ENTRY_SCHEMA, MAX_COLUMNS, CategoryTable
 from creditloom.operators.roles import Roles
-from creditloom.session import collect_at_most, local_frame
+from creditloom.session import checkpointed, collect_at_most, local_frame
 from creditloom.sources.tables import replace_parquet
 
 INTERCEPT = "(intercept)"
-MAX_TERMS = 10_000_000
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weight for each term: a numeric column, a category of a text column, or the intercept.
+    """A weight for each term: the `numbers` of numeric columns and the intercept, and the `categories` of text columns.
 
     A term of a column that the scored table lacks, or of a category that never occurs, adds nothing.
     A model that was fitted here has `finite_inputs`: it reads an infinity as missing, as its training did.
     """
 
-    weights: Mapping[tuple[str, str | None], float]
+    numbers: Mapping[str, float]
+    categories: CategoryTable = CategoryTable()
     finite_inputs: bool = False
 
     @classmethod
     def of(cls, encoding: Encoding, weights: Sequence[float]) -> LinearModel:
         """The model with these weights on the feature vectors of `encoding`; the last is the intercept."""
-        *coefficients, intercept = map(float, weights)
-        return cls({(INTERCEPT, None): intercept, **dict(zip(encoding.terms, coefficients, strict=True))}, True)
+        vector = np.asarray(weights, float)
+        numbers = zip([*encoding.numeric, INTERCEPT], vector[sum(encoding.sizes) :].tolist(), strict=True)
+        return cls(dict(numbers), encoding.by_category(vector), finite_inputs=True)
 
     @classmethod
-    def from_table(cls, table: DataFrame, max_terms: int = MAX_TERMS) -> LinearModel:
-        """Read the columns `term_id`, `column_name`, `category` and `weight`. Repeated terms add up."""
-        rows = collect_at_most(table.select("term_id", "column_name", "category", "weight"), max_terms, "the model")
-        weights: dict[tuple[str, str | None], float] = defaultdict(float)
-        for _, name, category, weight in sorted(rows, key=lambda row: row.term_id):
-            weights[name, category] += weight
-        return cls(dict(weights))
+    def of_terms(cls, weights: Mapping[tuple[str, str | None], float]) -> LinearModel:
+        """The model with these weights by column and category, which is None for a number."""
+        tables: dict[str, dict[str, float]] = {}
+        for (name, category), weight in weights.items():
+            if category is not None:
+                tables.setdefault(name, {})[category] = weight
+        numbers = {name: weight for (name, category), weight in weights.items() if category is None}
+        return cls(numbers, CategoryTable.of_mapping(tables))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> LinearModel:
+        """Read the columns `term_id`, `column_name`, `category` and `weight`. Repeated terms add up.
+
+        The first terms of a wide column are taken to be its frequent categories, as they are in a saved model.
+        """
+        by_term = table.groupBy("column_name", "category")
+        terms = checkpointed(by_term.agg(F.sum("weight").alias("value"), F.min("term_id").cast("bigint").alias("rank")))
+        numbers = terms.where(F.isnull("category")).select("column_name", "value")
+        categories = CategoryTable.of(terms.dropna(subset="category"))
+        return cls(dict(sorted(collect_at_most(numbers, MAX_COLUMNS, "the column list"))), categories)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per term, as `from_table` reads them."""
-        rows = [(number, *term, weight) for number, (term, weight) in enumerate(self.weights.items(), start=1)]
-        return local_frame(spark, rows, "term_id bigint, column_name string, category string, weight double")
+        """One row per term, as `from_table` reads them. Ids rise with the rank of a category, and may have gaps."""
+        rows = [(name, None, weight, 0) for name, weight in {INTERCEPT: 0.0, **self.numbers}.items()]
+        terms = local_frame(spark, rows, ENTRY_SCHEMA).coalesce(1).unionByName(self.categories.entries(spark))
+        ordered, term_id = terms.sort("rank", "column_name", "category"), F.monotonically_increasing_id() + 1
+        return ordered.select(term_id.alias("term_id"), "column_name", "category", F.col("value").alias("weight"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model, in place of any earlier one."""
-        table = self.to_table(spark).withColumn("finite_inputs", F.lit(self.finite_inputs))
-        replace_parquet(table.coalesce(1), path)
+        replace_parquet(self.to_table(spark).withColumn("finite_inputs", F.lit(self.finite_inputs)), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
@@ -66,53 +84,50 @@ class LinearModel:
     @property
     def intercept(self) -> float:
         """The margin of a row whose inputs are all 0."""
-        return sum(weight for (name, _), weight in self.weights.items() if name == INTERCEPT)
-
-    def restricted_to(self, roles: Roles) -> LinearModel:
-        """The same scores from the terms that can matter: the intercept, categories and numbers."""
-        weights: dict[tuple[str, str | None], float] = defaultdict(float, {(INTERCEPT, None): self.intercept})
-        for (name, category), weight in self.weights.items():
-            if name in roles.numeric:
-                weights[name, None] += weight
-            elif name in roles.categorical and category is not None:
-                weights[name, category] = weight
-        return replace(self, weights=dict(weights))
-
-    def contributions(self, roles: Roles) -> dict[str, Column]:
-        """What each feature that has a term adds to a row's margin."""
-        categories, numbers = self._terms(roles)
-        return categories | {name: F.expr(term) for name, term in numbers.items()}
-
-    def margin(self, roles: Roles) -> Column:
-        """The log odds of default; 0 where infinite inputs pull both ways."""
-        categories, numbers = self._terms(roles)
-        total = sum(categories.values(), F.lit(float(self.intercept)) + F.expr(_sum_of(list(numbers.values()))))
-        return F.nanvl(total, F.lit(0.0))
+        return self._weight_of_number(INTERCEPT)
+
+    def as_vector(self, roles: Roles) -> tuple[Encoding, np.ndarray]:
+        """The encoding that has a place for each term that can matter, and the weights that `of` takes for it."""
+        table = self.categories.only(roles.categorical)
+        encoding, blocks = Encoding(self._with_terms(roles.numeric), table.numbered()), []
+        for name in encoding.categorical:
+            if name in table.wide:
+                in_order = table.only([name]).stored.sort("rank", "category")
+                blocks.append(in_order.select("value").toArrow()["value"].to_numpy())
+            else:
+                blocks.append(list(table.inline[name].values()))
+        return encoding, np.concatenate([*blocks, list(map(self._weight_of_number, [*encoding.numeric, INTERCEPT]))])
+
+    def contributions(self, df: DataFrame, roles: Roles) -> tuple[DataFrame, dict[str, Column]]:
+        """`df` with the weights of wide columns joined on, and what each feature that has a term adds to a margin."""
+        table = self.categories.only(roles.categorical)
+        categories = {name: table.value(name, 0.0) for name in self._with_terms(roles.categorical)}
+        numbers = {name: F.expr(product) for name, product in self._products(roles).items()}
+        return table.prepared(df, roles.key), categories | numbers
+
+    def with_margin(self, df: DataFrame, roles: Roles, name: str = "margin") -> DataFrame:
+        """`df` with each row's log odds of default; 0 where infinite inputs pull both ways."""
+        table = self.categories.only(roles.categorical)
+        numbers = F.lit(self.intercept) + F.expr(_sum_of(list(self._products(roles).values())))
+        total = sum((table.value(column, 0.0) for column in table.sizes), numbers)
+        return table.prepared(df, roles.key).withColumn(name, F.nanvl(total, F.lit(0.0))).drop(*table.joined_columns)
 
     def with_probability(self, df: DataFrame, roles: Roles, name: str = "probability") -> DataFrame:
-        """`df` with each row's probability of default. The weights of very large vocabularies are joined."""
-        tables: dict[str, dict[str, float]] = defaultdict(dict)
-        for (column, category), weight in self.restricted_to(roles).weights.items():
-            if category is not None:
-                tables[column][category] = weight
-        joined = {column: f"_joined_weight_{place}" for place, column in enumerate(beyond_inline(tables))}
-        for column, weight in joined.items():
-            df = with_lookup(df, weight, F.expr(filled_category(column)), tables[column], 0.0)
-        rest = replace(self, weights={term: weight for term, weight in self.weights.items() if term[0] not in joined})
-        margin = sum(map(F.col, joined.values()), rest.margin(roles))
-        return df.withColumn(name, sigmoid(margin)).drop(*joined.values())
-
-    def _terms(self, roles: Roles) -> tuple[dict[str, Column], dict[str, str]]:
-        """The contributions of the categorical features, and as SQL those of the numeric ones."""
-        used = {name for name, _ in self.weights}
-        tables: dict[str, dict[str, float]] = {name: {} for name in roles.categorical if name in used}
-        numbers, read_number = {}, finite_or_zero if self.finite_inputs else filled_number
-        for (name, category), weight in self.restricted_to(roles).weights.items():
-            if category is not None:
-                tables[name][category] = weight
-            elif name != INTERCEPT:
-                numbers[name] = f"{number_literal(weight)} * {read_number(name)}" if weight else "0D"
-        return {name: lookup(F.expr(filled_category(name)), table, 0.0) for name, table in tables.items()}, numbers
+        """`df` with each row's probability of default."""
+        return self.with_margin(df, roles, name).withColumn(name, sigmoid(F.col(name)))
+
+    def _with_terms(self, columns: Sequence[str]) -> list[str]:
+        return [name for name in columns if name in self.numbers or name in self.categories.sizes]
+
+    def _weight_of_number(self, name: str) -> float:
+        """A number is the input of all terms of its column, whatever category they name."""
+        return float(self.numbers.get(name, 0.0) + self.categories.total(name))
+
+    def _products(self, roles: Roles) -> dict[str, str]:
+        """The contributions of the numeric features, as SQL."""
+        read_number = finite_or_zero if self.finite_inputs else filled_number
+        weights = {name: self._weight_of_number(name) for name in self._with_terms(roles.numeric)}
+        return {name: f"{number_literal(w)} * {read_number(name)}" if w else "0D" for name, w in weights.items()}
 
 
 def _sum_of(terms: Sequence[str]) -> str:

@@ -56,7 +56,7 @@ def fit_scorecard(df: DataFrame, roles: Roles, min_information: float = 0.02, pe
     grouped, evidence = _looked_up(df, groups, "evidence")
     inputs = F.array(*(F.coalesce(evidence[name], F.lit(0.0)) for name in kept)).cast("array<double>")
     rows = grouped.select(inputs.alias(INPUTS), roles.as_label().cast("double").alias("label"))
-    with Design(TrainingSet(rows.dropna(), Encoding({}, kept))) as design:
+    with Design(TrainingSet(rows.dropna(), Encoding(kept))) as design:
         n_rows, n_default = design.counts()
         ridge = design.diagonal(np.append(np.full(len(kept), 2 * penalty * n_rows), 0))
         start = intercept_only(design.width, n_default, n_rows - n_default)

@@ -26,12 +26,6 @@ class TrainingSet:
         """A part of the rows, under the same encoding."""
         return replace(self, rows=self.rows.where(condition))
 
-    def non_empty(self) -> TrainingSet:
-        """This set, after checking that it has a row."""
-        if self.rows.isEmpty():
-            raise ValueError("there are no rows to train on")
-        return self
-
 
 def encode(
     df: DataFrame, roles: Roles, keep: Sequence[str] = (), encoding: Encoding | None = None
@@ -41,8 +35,7 @@ def encode(
     labelled = df.where(label.isNotNull())
     encoding = encoding or fit_encoding(labelled, roles)
     key = F.col(quoted(roles.key)).alias("key")
-    rows = encoding.prepared(spread(labelled, roles.key))
-    return TrainingSet(rows.select(key, label, encoding.inputs(), *keep), encoding)
+    return TrainingSet(encoding.compact(spread(labelled, roles.key), roles.key, [key, label, *keep]), encoding)
 
 
 @contextmanager

@@ -24,6 +24,7 @@ from creditloom.functions.arrays import as_matrix
 from creditloom.functions.scores import THRESHOLD, sigmoid
 from creditloom.operators.cells import column_name
 from creditloom.operators.encoding import INPUTS, Encoding
+from creditloom.operators.lookups import CategoryTable
 from creditloom.operators.roles import Roles
 from creditloom.session import collect_at_most, local_frame
 from creditloom.sources.tables import replace_parquet
@@ -78,11 +79,8 @@ class TreeEnsemble:
         """The number of trees."""
         return sum(node.node_no == 1 for node in self.nodes)
 
-    def outputs(self, roles: Roles) -> Column:
-        """A struct with the `total` of the trees' outputs, and the `votes`: outputs above one half.
-
-        It reads rows that the trees' `encoding` has prepared, which only matters if they test very many categories.
-        """
+    def with_outputs(self, df: DataFrame, roles: Roles, name: str = "outputs") -> DataFrame:
+        """`df` with a struct of the `total` of the trees' outputs, and the `votes`: outputs above one half."""
         encoding = self.encoding(roles)
         walker = self.walker(encoding)
 
@@ -94,7 +92,8 @@ class TreeEnsemble:
                 votes += output > THRESHOLD
             return pa.StructArray.from_arrays([total, votes], ["total", "votes"])
 
-        return F.arrow_udf(add_up, "total double, votes int")(encoding.inputs())
+        outputs = F.arrow_udf(add_up, "total double, votes int")(encoding.inputs())
+        return encoding.prepared(df, roles.key).withColumn(name, outputs).drop(*encoding.indexes.joined_columns)
 
     def probability(self, outputs: Column) -> Column:
         """The probability that the struct of `outputs` stands for."""
@@ -102,9 +101,7 @@ class TreeEnsemble:
 
     def with_probability(self, df: DataFrame, roles: Roles, name: str = "probability") -> DataFrame:
         """`df` with each row's probability of default."""
-        prepared = self.encoding(roles).prepared(df)
-        scored = prepared.withColumn(name, self.probability(self.outputs(roles)))
-        return scored.drop(*set(prepared.columns) - set(df.columns))
+        return self.with_outputs(df, roles, name).withColumn(name, self.probability(F.col(name)))
 
     def contributions(self, df: DataFrame, roles: Roles) -> DataFrame:
         """For each row and tested column: the steps that the column decided, and how far they moved the total.
@@ -132,20 +129,22 @@ class TreeEnsemble:
                 yield pa.record_batch(columns, [key, "position", "n_steps", "contribution"])
 
         schema = f"`{key}` {df.schema[key].dataType.simpleString()}, position int, n_steps int, contribution double"
-        credits = encoding.prepared(df).select(key, encoding.inputs()).mapInArrow(credit, schema)
+        credits = encoding.compact(df, key, [key]).mapInArrow(credit, schema)
         return credits.select(key, column_name(names), "n_steps", "contribution")
 
     def encoding(self, roles: Roles) -> Encoding:
         """The numeric features and the categories that the trees test."""
-        numeric, categorical = set(roles.numeric), set(roles.categorical)
-        numbers = [(node.column_name, None) for node in self.nodes if node.column_name in numeric]
-        categories = [node[2:4] for node in self.nodes if node.column_name in categorical and node.category is not None]
-        return Encoding.of_terms(list(dict.fromkeys(categories + numbers)))
+        tested: dict[str | None, dict[str, int]] = {node.column_name: {} for node in self.nodes}
+        for node in self.nodes:
+            if node.category is not None:
+                tested[node.column_name].setdefault(node.category, len(tested[node.column_name]))
+        indexes = CategoryTable.of_mapping({name: tested[name] for name in roles.categorical if tested.get(name)})
+        return Encoding([name for name in roles.numeric if name in tested], indexes)
 
     def walker(self, encoding: Encoding) -> Walker:
         """The trees over the inputs of `encoding`. A test of anything that it lacks sees the input 0."""
         slots = {name: slot for slot, name in enumerate(encoding.columns)}
-        indexes = {(name, c): index for name, cs in encoding.vocabularies.items() for index, c in enumerate(cs)}
+        indexes = encoding.indexes_of({node[2:4] for node in self.nodes if node.category is not None})
         numeric = set(encoding.numeric)
         places = {node[:2]: place for place, node in enumerate(self.nodes)}
 
@@ -197,11 +196,14 @@ class Walker(NamedTuple):
             path = [np.full(n_rows, root)]
             for _ in range(depth):
                 node = path[-1]
-                value = by_column.take(starts.take(node) + rows)
-                inside = (value >= self.low.take(node)) & (value <= self.high.take(node))
-                path.append(self.successors.take(2 * node + inside))
+                path.append(self.step(node, by_column.take(starts.take(node) + rows)))
             yield path
 
+    def step(self, node: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """Where rows go from each `node`, given the `value` of the input that it tests."""
+        inside = (value >= self.low.take(node)) & (value <= self.high.take(node))
+        return self.successors.take(2 * node + inside)
+
     def leaves(self, inputs: np.ndarray) -> np.ndarray:
         """The node at which each row's walk through the first tree ends."""
         return next(self.paths(inputs))[-1]

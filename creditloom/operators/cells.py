@@ -37,11 +37,6 @@ def melt(df: DataFrame, values: Sequence[str], value_type: str, keep: Sequence[s
     return cells.selectExpr(*kept, "_start + position AS position", "value")
 
 
-def melt_array(df: DataFrame, values: str) -> DataFrame:
-    """A row for each element of the SQL array `values`; for input that is not read column by column."""
-    return df.selectExpr(f"posexplode({values}) AS (position, value)")
-
-
 def number_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Cells as doubles, with nulls and NaN as they are."""
     return melt(df, list(map(number, columns)), "DOUBLE", keep)

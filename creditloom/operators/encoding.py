@@ -3,34 +3,35 @@
 A column's categories are numbered from 0 by descending frequency in the training rows, ties by code
 point. With k categories, every unseen value gets the index k and sets no indicator. A feature vector
 holds the indicators of each categorical column in table order, followed by the numbers, unscaled.
+
+Every category gets a place, but the texts of a wide column stay on Spark (`lookups`). So neither the
+driver's memory nor the size of a plan grows with such a vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
-from creditloom.functions.cleaning import array_of, filled_category, filled_number, quoted
-from creditloom.functions.constants import (
-    MAX_INLINE_BYTES,
-    MAX_INLINE_KEYS,
-    beyond_inline,
-    constant_array,
-    lookup,
-    with_lookup,
-)
+from creditloom.functions.arrays import as_matrix
+from creditloom.functions.cleaning import array_of, filled_number, quoted
+from creditloom.functions.constants import constant_array, lookup
 from creditloom.operators.cells import category_cells, column_name
+from creditloom.operators.lookups import MAX_COLUMNS, CategoryTable, store_entries
 from creditloom.operators.profile import schema_report
 from creditloom.operators.roles import Roles
 from creditloom.operators.running import with_places
-from creditloom.session import checkpointed, local_frame
+from creditloom.session import checkpointed, collect_at_most, local_frame
+from creditloom.sources.tables import replace_parquet
 
 INPUTS = "inputs"
 FEATURES = "features"
@@ -38,95 +39,136 @@ FEATURES = "features"
 
 @dataclass(frozen=True)
 class Encoding:
-    """The categories of each categorical column, in index order, and the numeric columns."""
+    """The numeric columns, and the `indexes` of the categories of the categorical ones."""
 
-    vocabularies: Mapping[str, Sequence[str]]
     numeric: Sequence[str]
+    indexes: CategoryTable = CategoryTable()
+
+    @property
+    def categorical(self) -> list[str]:
+        """The categorical columns, in the order of their blocks."""
+        return list(self.indexes.sizes)
 
     @property
     def columns(self) -> list[str]:
         """The encoded columns, categorical ones first."""
-        return [*self.vocabularies, *self.numeric]
+        return [*self.categorical, *self.numeric]
 
     @property
     def sizes(self) -> list[int]:
         """The number of categories of each categorical column."""
-        return [len(categories) for categories in self.vocabularies.values()]
+        return list(self.indexes.sizes.values())
+
+    @property
+    def starts(self) -> dict[str, int]:
+        """The first place of each column in a feature vector."""
+        return dict(zip(self.columns, accumulate([0, *self.sizes, *[1] * len(self.numeric)]), strict=False))
 
     @property
-    def terms(self) -> list[tuple[str, str | None]]:
-        """The column and the category that each place of a feature vector stands for."""
-        indicators = [(name, category) for name, categories in self.vocabularies.items() for category in categories]
-        return [*indicators, *((name, None) for name in self.numeric)]
+    def width(self) -> int:
+        """The length of a feature vector."""
+        return sum(self.sizes) + len(self.numeric)
 
-    def prepared(self, df: DataFrame) -> DataFrame:
-        """`df` as `index`, `inputs` and `dense` need it: with the indexes of very large vocabularies joined on."""
-        for name, column in self._joined.items():
-            df = with_lookup(df, column, F.expr(filled_category(name)), *self._indexes(name))
-        return df
+    def prepared(self, df: DataFrame, key: str) -> DataFrame:
+        """`df` as `index` and `inputs` need it: with the indexes of wide columns joined on."""
+        return self.indexes.prepared(df, key)
 
     def index(self, name: str) -> Column:
         """The index of a categorical column's value, as a double."""
-        if name in self._joined:
-            return F.col(self._joined[name])
-        return lookup(F.expr(filled_category(name)), *self._indexes(name))
+        return self.indexes.value(name, self.indexes.sizes.get(name, 0))
 
     def inputs(self) -> Column:
         """A row in compact form: an array with the index or the number of each of `columns`."""
-        indexes = F.array(*map(self.index, self.vocabularies)).cast("array<double>")
+        indexes = F.array(*map(self.index, self.categorical)).cast("array<double>")
         return F.concat(indexes, F.expr(array_of(map(filled_number, self.numeric), "DOUBLE"))).alias(INPUTS)
 
-    def dense(self) -> Column:
-        """A row's feature vector as an array of doubles."""
-        blocks = []
-        for name, size in zip(self.vocabularies, self.sizes, strict=True):
-            # A window onto a single 1 between zeros; for an unseen value it ends just before the 1.
-            ruler = constant_array([0] * size + [1] + [0] * size, "double")
-            blocks.append(F.slice(ruler, size + 1 - self.index(name).cast("int"), size))
-        return F.concat(*blocks, F.expr(array_of(map(filled_number, self.numeric), "DOUBLE"))).alias(FEATURES)
+    def compact(self, df: DataFrame, key: str, keep: Sequence[Column | str]) -> DataFrame:
+        """The columns to `keep`, and each row's `inputs`."""
+        return self.prepared(df, key).select(*keep, self.inputs())
+
+    def with_dense(self, df: DataFrame) -> DataFrame:
+        """Replace the column `inputs` by `features`, the whole feature vector as an array of doubles."""
+        runs = []
+        for slot, size in enumerate(self.sizes):
+            index = f"int({INPUTS}[{slot}])"
+            lengths = index, f"int({index} < {size})", f"{size - 1} - {index}"
+            runs += [f"array_repeat({value}D, {length})" for value, length in zip((0, 1, 0), lengths, strict=True)]
+        numbers = f"slice({INPUTS}, {len(self.sizes) + 1}, {len(self.numeric)})"
+        return df.withColumn(FEATURES, F.expr(f"concat({', '.join([*runs, numbers])})")).drop(INPUTS)
 
     def with_vectors(self, df: DataFrame) -> DataFrame:
-        """Replace the column `inputs` by the sparse MLlib vector `features`."""
-        kept = [quoted(name) for name in df.columns if name != INPUTS]
-        sizes = {slot: size for slot, size in enumerate(self.sizes) if size}
-        indexes, blocks = [f"_index_{slot}" for slot in sizes], [f"_block_{slot}" for slot in sizes]
-        numbers = array_to_vector(F.slice(INPUTS, len(self.sizes) + 1, len(self.numeric)))
-        parts = df.select(
-            *kept,
-            *(F.col(INPUTS)[slot].alias(f"_index_{slot}", metadata=_nominal(size)) for slot, size in sizes.items()),
-            numbers.alias("_numbers", metadata={"ml_attr": {"num_attrs": len(self.numeric)}}),
-        )
-        if indexes:
-            # The sizes are read from the metadata, so this fit runs no job. It drops the index for unseen values.
-            parts = OneHotEncoder(inputCols=indexes, outputCols=blocks).fit(parts).transform(parts)
-        assembler = VectorAssembler(inputCols=blocks + ["_numbers"] * bool(self.numeric), outputCol=FEATURES)
-        return assembler.transform(parts).select(*kept, FEATURES)
+        """Replace the column `inputs` by `features`, a sparse MLlib vector of the entries that are not zero.
+
+        MLlib's own assembler would list every place in the column's metadata; here that holds only the width.
+        """
+        sizes, starts, width = self.sizes, np.array(list(self.starts.values()), np.int64), self.width
+
+        def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                vectors = _sparse_vectors(as_matrix(batch[INPUTS]), sizes, starts, width)
+                yield batch.drop_columns(INPUTS).append_column(FEATURES, vectors)
+
+        vector = StructField(FEATURES, VectorUDT(), metadata={"ml_attr": {"num_attrs": width}} if width else {})
+        return df.mapInArrow(assemble, StructType([*df.drop(INPUTS).schema, vector]))
+
+    def categories_at(self, places: Collection[tuple[str, int]]) -> dict[tuple[str, int], str]:
+        """The category at each of some pairs of a column and an index. No other stored text is fetched."""
+        return {(name, int(index)): text for name, text, index in self._entries(places, "value", "bigint")}
+
+    def indexes_of(self, terms: Collection[tuple[str, str]]) -> dict[tuple[str, str], int]:
+        """The index of each of some pairs of a column and a category, as far as they are known."""
+        return {(name, text): int(index) for name, text, index in self._entries(terms, "category", "string")}
+
+    def by_category(self, vector: np.ndarray) -> CategoryTable:
+        """For each category, the number at its place in a `vector`. Wide columns get theirs by a join."""
+        starts, table = self.starts, self.indexes
+        held = {n: {text: float(vector[starts[n] + int(i)]) for text, i in t.items()} for n, t in table.inline.items()}
+        if not table.wide:
+            return replace(table, inline=held)
+        numbers = pa.table({"feature_position": np.arange(len(vector), dtype=np.int32), "value": vector})
+        placed = table.stored.select("column_name", "category", "rank", self._position())
+        joined = placed.join(table.stored.sparkSession.createDataFrame(numbers), "feature_position")
+        return replace(table, inline=held, stored=store_entries(joined.drop("feature_position")))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row for each place of a feature vector."""
-        rows = [(place, *term) for place, term in enumerate(self.terms)]
-        return local_frame(spark, rows, "feature_position int, column_name string, category string")
+        """One row for each place of a feature vector: `feature_position`, `column_name` and `category`."""
+        indicators = self.indexes.entries(spark).select(self._position(), "column_name", "category")
+        numbers = [(place, name, None) for place, name in enumerate(self.numeric, sum(self.sizes))]
+        return indicators.union(local_frame(spark, numbers, indicators.schema).coalesce(1))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Encoding:
-        """The encoding that `to_table` stored."""
-        return cls.of_terms([(name, category) for _, name, category in sorted(table.collect())])
+        """The encoding of which `to_table` made `table`."""
+        by_column = table.groupBy("column_name").agg(F.min("feature_position"), F.count("category"))
+        layout = sorted(collect_at_most(by_column, MAX_COLUMNS, "the column list"), key=lambda row: row[1])
+        starts = {name: start for name, start, n_categories in layout if n_categories}
+        index = F.col("feature_position") - lookup(F.col("column_name"), starts, 0)
+        entries = table.select("column_name", "category", index.alias("value"), index.cast("bigint").alias("rank"))
+        numeric = [name for name, _, n_categories in layout if not n_categories]
+        return cls(numeric, CategoryTable.of(entries.dropna(subset="category")).only(starts))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the encoding, in place of any earlier one."""
+        replace_parquet(self.to_table(spark), path)
 
     @classmethod
-    def of_terms(cls, terms: Sequence[tuple[str, str | None]]) -> Encoding:
-        """The encoding that has a place for each of the distinct `terms`."""
-        vocabularies: dict[str, list[str]] = {}
-        for name, category in terms:
-            if category is not None:
-                vocabularies.setdefault(name, []).append(category)
-        return cls(vocabularies, [name for name, category in terms if category is None])
+    def load(cls, spark: SparkSession, path: str) -> Encoding:
+        """The encoding that `save` stored."""
+        return cls.from_table(spark.read.parquet(path))
 
-    @cached_property
-    def _joined(self) -> dict[str, str]:
-        return {name: f"_joined_index_{place}" for place, name in enumerate(beyond_inline(self.vocabularies))}
+    def _position(self) -> Column:
+        return (lookup(F.col("column_name"), self.starts, 0) + F.col("value")).cast("int").alias("feature_position")
 
-    def _indexes(self, name: str) -> tuple[dict[str, int], int]:
-        return {category: index for index, category in enumerate(self.vocabularies[name])}, len(self.vocabularies[name])
+    def _entries(self, wanted: Collection[tuple], by: str, data_type: str) -> list[tuple[str, str, float]]:
+        """The held entries of the `wanted` columns, and the stored ones whose column and field `by` are wanted."""
+        table = self.indexes
+        found = [(name, *entry) for name in {name for name, _ in wanted} for entry in table.inline.get(name, {}).items()]
+        held = {(name, text if by == "category" else index) for name, text, index in found}
+        if missing := {pair for pair in wanted if pair[0] in table.wide} - held:
+            probes = local_frame(table.stored.sparkSession, missing, f"column_name string, {by} {data_type}")
+            matches = table.stored.join(probes, ["column_name", by], "semi")
+            found += matches.select("column_name", "category", "value").collect()
+        return found
 
 
 def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -135,11 +177,12 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fit_encoding(training: DataFrame, roles: Roles) -> Encoding:
-    """Learn the encoding of a model, with a place for every category.
-
-    Like the weights, it is held in memory, within Spark's limit on collected results; `input_counts` sizes it.
-    """
-    return _collect_encoding(category_counts(training, roles.categorical), roles)
+    """Learn the encoding of a model from one scan, with a place for every category."""
+    if not roles.categorical:
+        return Encoding(roles.numeric)
+    counts = category_counts(training, roles.categorical).select(column_name(roles.categorical), "value", "n_rows")
+    entries = counts.selectExpr("column_name", "value AS category", "double(n_rows) AS value", "-n_rows AS rank")
+    return Encoding(roles.numeric, CategoryTable.of(checkpointed(entries)).only(roles.categorical).numbered())
 
 
 def input_counts(df: DataFrame, roles: Roles) -> DataFrame:
@@ -158,34 +201,27 @@ def input_counts(df: DataFrame, roles: Roles) -> DataFrame:
 def vocabulary(training: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every category with its rows, its index and its place in a feature vector; any number of them."""
     counts = checkpointed(category_counts(training, columns))
-    offsets = constant_array([0, *accumulate(_measure(counts, columns)[0])], "int")
-    return _with_index(counts).select(
+    sizes = dict(counts.groupBy("position").count().collect())
+    offsets = constant_array(accumulate((sizes.get(place, 0) for place in range(len(columns))), initial=0), "int")
+    index = F.col("place").cast("int")
+    return with_places(counts, ["position"], [F.desc("n_rows"), "value"]).select(
         column_name(columns),
         F.col("value").alias("category"),
         "n_rows",
-        "category_index",
-        (offsets[F.col("position")] + F.col("category_index")).alias("feature_position"),
+        index.alias("category_index"),
+        (offsets[F.col("position")] + index).alias("feature_position"),
     )
 
 
-def index_categories(
-    df: DataFrame, training: DataFrame, roles: Roles, max_categories: int = MAX_INLINE_KEYS
-) -> DataFrame:
-    """The key of each row of `df`, and `<column>_indexed` for every categorical column.
+def index_categories(df: DataFrame, training: DataFrame, roles: Roles) -> DataFrame:
+    """The key of each row of `df`, and `<column>_indexed` for every categorical column."""
+    encoding = fit_encoding(training, roles)
 
-    A small vocabulary is looked up in place. Of a large one, only the most frequent categories are;
-    the rare ones, which cannot overload a task, are found by a join.
-    """
-    columns = roles.categorical
-    counts = checkpointed(category_counts(training, columns))
-    sizes, n_bytes = _measure(counts, columns)
-    if sum(sizes) <= max_categories and n_bytes <= MAX_INLINE_BYTES:
-        encoding = _collect_encoding(counts, roles)
-        df, indexes = encoding.prepared(df), list(map(encoding.index, columns))
-    else:
-        df, indexes = _join_indexes(df, _with_index(counts), roles, sizes, max_categories)
-    named = zip(columns, indexes, sizes, strict=True)
-    return df.select(roles.key, *(i.cast("int").alias(f"{name}_indexed", metadata=_nominal(k)) for name, i, k in named))
+    def indexed(name: str) -> Column:
+        nominal = {"type": "nominal", "num_vals": encoding.indexes.sizes.get(name, 0) + 1}
+        return encoding.index(name).cast("int").alias(f"{name}_indexed", metadata={"ml_attr": nominal})
+
+    return encoding.prepared(df, roles.key).select(roles.key, *map(indexed, roles.categorical))
 
 
 def indicator_positions(indexed: DataFrame, key: str) -> DataFrame:
@@ -198,52 +234,14 @@ def indicator_positions(indexed: DataFrame, key: str) -> DataFrame:
     return sparse.withColumn("n_unseen", len(fields) - F.size("hot_positions"))
 
 
-def _nominal(size: int) -> dict:
-    """The MLlib metadata of an index into `size` categories and the one for unseen values."""
-    return {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
-
-
-def _measure(counts: DataFrame, columns: Sequence[str]) -> tuple[list[int], int]:
-    """The number of categories of each column, and the bytes of all of them."""
-    rows = counts.groupBy("position").agg(F.count("*"), F.sum(F.octet_length("value"))).collect()
-    sizes = {position: size for position, size, _ in rows}
-    return [sizes.get(position, 0) for position in range(len(columns))], sum(row[2] for row in rows)
-
-
-def _collect_encoding(counts: DataFrame, roles: Roles) -> Encoding:
-    vocabularies: dict[str, list[str]] = {name: [] for name in roles.categorical}
-    for position, category, _ in sorted(counts.collect(), key=lambda row: (-row.n_rows, row.value)):
-        vocabularies[roles.categorical[position]].append(category)
-    return Encoding(vocabularies, roles.numeric)
-
-
-def _with_index(counts: DataFrame) -> DataFrame:
-    placed = with_places(counts, ["position"], [F.desc("n_rows"), "value"], "category_index")
-    return placed.withColumn("category_index", F.col("category_index").cast("int"))
-
-
-def _join_indexes(
-    df: DataFrame, numbered: DataFrame, roles: Roles, sizes: Sequence[int], max_categories: int
-) -> tuple[DataFrame, list[Column]]:
-    """`df` with the indexes of its rare categories joined on, and the index of each categorical column."""
-    columns = roles.categorical
-    is_frequent = (F.col("category_index") < max_categories // len(columns)) & (
-        F.octet_length("value") <= MAX_INLINE_BYTES // max(max_categories, 1)
-    )
-    frequent = numbered.where(is_frequent).select("position", "value", "category_index")
-    tables: list[dict[str, int]] = [{} for _ in columns]
-    for position, category, index in frequent.collect():
-        tables[position][category] = index
-
-    rare = (
-        category_cells(df, columns, [roles.key])
-        .join(F.broadcast(frequent), ["position", "value"], "anti")
-        .join(numbered.where(~is_frequent), ["position", "value"])
-        .groupBy(roles.key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "category_index"))).alias("_rare"))
-    )
-    indexes = [
-        F.coalesce(F.try_element_at("_rare", F.lit(position)), lookup(F.expr(filled_category(name)), table, size))
-        for position, (name, table, size) in enumerate(zip(columns, tables, sizes, strict=True))
-    ]
-    return df.join(rare, roles.key, "left"), indexes
+def _sparse_vectors(inputs: np.ndarray, sizes: Sequence[int], starts: np.ndarray, width: int) -> pa.StructArray:
+    """Rows of inputs in the form in which Spark stores sparse vectors."""
+    indexes = inputs[:, : len(sizes)].astype(np.int64)
+    values, places = np.hstack([indexes < sizes, inputs[:, len(sizes) :]]), np.tile(starts, (len(inputs), 1))
+    places[:, : len(sizes)] += indexes
+    is_set = values != 0
+    offsets = np.append(0, is_set.sum(axis=1).cumsum()).astype(np.int32)
+    lists = (pa.ListArray.from_arrays(offsets, items) for items in (places[is_set].astype(np.int32), values[is_set]))
+    parts = [pa.array(np.zeros(len(inputs), np.int8)), pa.array(np.full(len(inputs), width, np.int32)), *lists]
+    fields = list(to_arrow_type(VectorUDT.sqlType()))
+    return pa.StructArray.from_arrays([part.cast(f.type) for part, f in zip(parts, fields, strict=True)], fields=fields)

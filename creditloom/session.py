@@ -148,8 +148,8 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def in_parallel(spark: SparkSession, tasks: Mapping[K, Callable[[], V]]) -> dict[K, V]:
+def in_parallel(spark: SparkSession, tasks: Mapping[K, Callable[[], V]], at_once: int = 8) -> dict[K, V]:
     """Run independent Spark actions side by side. All of them finish before a failure is raised."""
-    with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), 8))) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), at_once))) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()}
     return {name: future.result() for name, future in futures.items()}

@@ -1,6 +1,6 @@
 """A logistic model that learns from each batch of newly labelled applications.
 
-Beside its weights, a version of the model stores the information matrix of all rows learned so far. That
+Beside its weights, a version of the model stores the `Information` of all rows learned so far. That
 matrix stands in for those rows as a quadratic penalty (a Laplace approximation), so a few Newton steps on
 the new rows alone come close to training on the whole history again. A correction first takes the share of
 the rows that it replaces out of that penalty.
@@ -15,12 +15,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from creditloom.models.curvature import Curvature
-from creditloom.models.design import Design, Point, paired_places
-from creditloom.models.linear import INTERCEPT, LinearModel
+from creditloom.models.curvature import Information
+from creditloom.models.design import Design, Point
+from creditloom.models.linear import LinearModel
 from creditloom.models.newton import Problem, solve
 from creditloom.models.training_set import TrainingSet
-from creditloom.operators.encoding import INPUTS, Encoding
+from creditloom.operators.encoding import INPUTS
 from creditloom.operators.roles import Roles
 from creditloom.session import local_frame
 from creditloom.sources.batches import BatchFolders
@@ -29,7 +29,7 @@ from creditloom.streaming.runtime import after_computing, start
 
 VERSION_SCHEMA = (
     "version bigint, n_new bigint, n_corrected bigint, n_learned bigint, loss_before double, loss_after double, "
-    "weights array<double>, paired_information array<double>, single_information array<double>"
+    "weights array<double>, information array<double>"
 )
 
 # The folds of a batch: the matches that begin to hold, and those that they replace.
@@ -40,7 +40,7 @@ _LEARNED, _RETRACTED = 0, 1
 class _State:
     n_learned: int
     weights: np.ndarray
-    information: Curvature
+    information: Information
 
 
 class OnlineModel:
@@ -62,16 +62,14 @@ class OnlineModel:
         memory: float = 1.0,
     ) -> None:
         self.spark, self.path, self.damping, self.memory = spark, path, damping, memory
-        terms = initial.restricted_to(roles).weights
-        self.encoding = Encoding.of_terms([term for term in terms if term[0] != INTERCEPT])
-        weights = np.array([*(terms[term] for term in self.encoding.terms), initial.intercept])
-        self._paired = paired_places(self.encoding)
-        self._initial = _State(0, weights, Curvature.of_diagonal(self._paired, np.zeros(len(weights))))
+        self._key, (self.encoding, weights) = roles.key, initial.as_vector(roles)
+        nothing = np.zeros((len(weights), len(self.encoding.numeric) + 1))
+        self._initial = _State(0, weights, Information(self.encoding.sizes, nothing))
         self._versions = BatchFolders(spark, f"{path}/versions", VERSION_SCHEMA)
 
     def start(self, feed: DataFrame, outcomes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow both streams; either side of an application may come first."""
-        changes = match_changes(self.encoding.prepared(feed), self.encoding.inputs(), outcomes)
+        changes = match_changes(self.encoding.prepared(feed, self._key), self.encoding.inputs(), outcomes)
         writer = changes.writeStream.foreachBatch(after_computing(self._apply))
         return start(self.spark, writer, f"{self.path}/checkpoint", every)
 
@@ -81,14 +79,13 @@ class OnlineModel:
 
     def history(self) -> DataFrame:
         """Per version: the new and corrected rows that it learned, and their mean log loss before and after."""
-        return self._versions.read().drop("weights", "paired_information", "single_information")
+        return self._versions.read().drop("weights", "information")
 
     def _state(self, before: float = math.inf) -> _State:
         row = self._versions.read_last(before).first()
         if row is None:
             return self._initial
-        dense = np.reshape(row.paired_information, (len(self._paired), -1))
-        information = Curvature(self._paired, dense, np.array(row.single_information))
+        information = Information(self.encoding.sizes, np.reshape(row.information, (len(row.weights), -1)))
         return _State(row.n_learned, np.array(row.weights), information)
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
@@ -103,17 +100,17 @@ class OnlineModel:
         with Design(changes, f"IF(sign > 0, {_LEARNED}, {_RETRACTED})", n_folds=2) as design:
             n_rows, n_corrected = design.counts([_LEARNED])[0], design.counts([_RETRACTED])[0]
             if n_corrected:
-                [retracted] = design.derivatives([Point(state.weights, [_RETRACTED], 1.0)])
-                remembered = remembered.without(retracted.hessian.scaled(self.memory))
-                tilt = -self.memory * retracted.gradient
+                retracted = Point(state.weights, [_RETRACTED], 1.0)
+                remembered = remembered.without(self.memory * design.number_cells(retracted))
+                tilt = -self.memory * design.derivatives([retracted])[0].gradient
             # Numbers are damped on their own scale; indicators and the intercept on the scale 1.
             scale = design.means([_LEARNED, _RETRACTED]) ** 2 + design.variances([_LEARNED, _RETRACTED])
             scale[: sum(self.encoding.sizes)] = 1
-            precision = remembered.plus(design.diagonal(self.damping * scale))
+            precision = remembered.curvature(design.paired).plus(design.diagonal(self.damping * scale))
             problem = Problem(state.weights, [_LEARNED], centre=state.weights, precision=precision, tilt=tilt)
             [fit] = solve(design, [problem])
             losses = design.losses([state.weights, fit.weights], [_LEARNED, _LEARNED]) / n_rows
-        information, n_new = remembered.plus(fit.information), n_rows - n_corrected
-        counts = (batch, n_new, n_corrected, state.n_learned + n_new)
-        row = (*counts, *losses, fit.weights, information.dense.ravel(), information.single)
+            information = remembered.plus(design.number_cells(Point(fit.weights, [_LEARNED], 1.0)))
+        n_new = n_rows - n_corrected
+        row = (batch, n_new, n_corrected, state.n_learned + n_new, *losses, fit.weights, information.cells.ravel())
         return local_frame(self.spark, [row], VERSION_SCHEMA)

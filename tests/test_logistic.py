@@ -10,7 +10,8 @@ from creditloom.functions.hashing import key_bucket
 from creditloom.jobs.training import fit_and_score
 from creditloom.models import explain
 from creditloom.models.base import score
-from creditloom.models.design import Design
+from creditloom.models.curvature import Information
+from creditloom.models.design import Design, Point, paired_places
 from creditloom.models.linear import INTERCEPT, LinearModel
 from creditloom.models.logistic import Variant, fit_logistic, fit_variants
 from creditloom.models.selection import cross_validate, learning_curve
@@ -133,7 +134,8 @@ def test_permutation_importance_is_near_its_mean_over_shuffles(table, df, roles)
     margin, rng = sum(parts.values()) - 2.7, np.random.default_rng(0)
     base = np.mean((sigmoid(margin) - label) ** 2)
 
-    found = {name: rest for name, *rest in explain.permutation_importance(LinearModel(weights), df, roles).collect()}
+    model = LinearModel.of_terms(weights)
+    found = {name: rest for name, *rest in explain.permutation_importance(model, df, roles).collect()}
     assert found.pop("constant") == [pytest.approx(base), 0.0] and set(found) == set(parts)
     for name, part in parts.items():
         increases = [np.mean((sigmoid(margin - part + rng.permutation(part)) - label) ** 2) - base for _ in range(200)]
@@ -149,3 +151,24 @@ def test_extreme_margins_and_repeated_terms(spark):
         [(1, 0, -9.0, None), (2, 0, 9.0, ""), (3, 0, None, "a")], "sk_id_curr int, target int, x double, kind string"
     )
     assert scored(model, df, Roles.of(df.schema))["probability"].tolist() == [0.0, 1.0, 0.5]
+
+
+def test_remembered_information_is_one_matrix_however_many_categories_are_paired(df):
+    training = encode(df.drop("age_again", "constant"), Roles.of(df.drop("age_again", "constant").schema))
+    encoding = training.encoding
+    with Design(training) as design:
+        point = Point(np.zeros(design.width), [0], 1.0)
+        information = Information(encoding.sizes, design.number_cells(point))
+        true = design.derivatives([point])[0].hessian.dense
+    scales = np.sqrt(np.outer(np.diag(true), np.diag(true)))
+
+    def matrix(remembered, paired_categories):
+        curvature = remembered.curvature(paired_places(encoding, paired_categories))
+        return np.array([curvature.times(unit) for unit in np.eye(design.width)]) / scales
+
+    whole, scaled = matrix(information, 1000), true / scales
+    assert matrix(information, 0) == pytest.approx(whole) and matrix(information, 4) == pytest.approx(whole)
+    assert whole[9:] == pytest.approx(scaled[9:]) and whole[:7, :7] == pytest.approx(scaled[:7, :7])
+    assert whole == pytest.approx(scaled, abs=0.05)
+    too_much = information.cells * np.random.default_rng(0).uniform(0.5, 1.2, information.cells.shape)
+    assert np.linalg.eigvalsh(matrix(information.without(too_much), 4)).min() > -1e-9

@@ -12,7 +12,7 @@ from creditloom.jobs.training import out_of_time_scores
 from creditloom.models import learners
 from creditloom.models.base import score_with_each
 from creditloom.models.boosting import Settings, fit_boosted
-from creditloom.models.forest import fit_forest
+from creditloom.models.forest import ForestSettings, fit_forest
 from creditloom.models.learners import fit_models
 from creditloom.models.training_set import training_set
 from creditloom.models.trees import Node, TreeEnsemble
@@ -57,7 +57,8 @@ def test_a_forest_keeps_splits_whose_leaves_share_a_majority(spark):
     )
     roles = Roles.of(df.schema)
     with training_set(df, roles) as training:
-        rates = fit_forest(training, trees=30).with_probability(df, roles).select("x", "probability").distinct()
+        forest = fit_forest(training, ForestSettings(trees=30))
+    rates = forest.with_probability(df, roles).select("x", "probability").distinct()
     assert [rate for _, rate in rows_of(rates)] == pytest.approx([0.02, 0.10], abs=0.005)
 
 

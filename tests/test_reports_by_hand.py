@@ -2,17 +2,18 @@
 
 from collections import Counter
 from hashlib import md5
-from math import log
+from math import exp, log
 
 import pytest
 
-from creditloom.catalog import TEST, TRAIN
+from creditloom.catalog import FEED, OUTCOMES, TEST, TRAIN, TREES
 from creditloom.models.explain import reason_codes
 from creditloom.models.linear import LinearModel
+from creditloom.models.trees import NODE_SCHEMA
 from creditloom.operators.preparation import class_balance
 from creditloom.operators.ranking import evaluate
 from creditloom.operators.roles import Roles
-from creditloom.plans import profiling
+from creditloom.plans import evaluation, profiling, upkeep
 from creditloom.sources.tables import read_table, write_table
 from tests.support import rows_of
 
@@ -82,7 +83,7 @@ def test_unseen_categories(spark, root):
 
 def test_reason_codes(spark, root):
     df = read_table(spark, root, TRAIN).where("sk_id_curr IN (1, 2, 6)")
-    model = LinearModel({("debt", None): 0.5, ("shop", "a"): 0.5, ("shop", "unknown"): -9.0})
+    model = LinearModel.of_terms({("debt", None): 0.5, ("shop", "a"): 0.5, ("shop", "unknown"): -9.0})
     expected = [(1, 1, "shop", 0.5), (2, 1, "debt", 0.5), (2, 2, "shop", 0.5), (6, 1, "debt", 2.5)]
     assert rows_of(reason_codes(model, df, Roles.of(df.schema))) == expected
 
@@ -101,3 +102,61 @@ def test_average_precision(spark):
     rows = [("m", 0.9, 1), ("m", 0.8, 0), ("m", 0.5, 1), ("m", 0.5, 0), ("m", 0.2, 1), ("m", 0.1, 0)]
     found = evaluate(spark.createDataFrame(rows, "model string, probability double, label int"), ["model"]).first()
     assert (found.average_precision, found.auc, found.ks) == pytest.approx(((1 + 2 / 4 + 3 / 5) / 3, 5.5 / 9, 1 / 3))
+
+
+def test_summaries_by_class(spark, root):
+    expected = ("debt", 0, 4, 0.75, 0.5, 0.0, 1.0), ("debt", 1, 2, 5.0, 0.0, 5.0, 5.0)
+    assert rows_of(profiling.summary_stats_by_class(spark, root)) == approximately(*expected)
+
+
+def test_default_rates_by_bin(spark, root):
+    bins = profiling.default_rate_by_bin(spark, root).select("bin_no", "n_rows", "n_default", "default_rate")
+    filled = {0: (1, 0, 0.0), 10: (3, 0, 0.0), 49: (2, 2, 1.0)}
+    assert rows_of(bins) == [(number, *filled.get(number, (0, 0, None))) for number in range(50)]
+
+
+def test_metrics_by_outlet(spark, tmp_path):
+    scores = [("a", 0.9, 1), ("a", 0.6, 0), ("a", 0.5, 1), ("a", 0.1, 0), ("a", 0.2, 0), ("a", None, 1), ("", None, 0)]
+    schema = "sk_id_curr bigint, outlet_code string, ext_risk_2 double, target bigint"
+    write_table(spark.createDataFrame([(key, *row) for key, row in enumerate(scores)], schema), str(tmp_path), TRAIN)
+    expected = ("a", 6, 1, 1, 1, 1, 2, 3 / 5, 1 / 2, 3 / 5), ("unknown", 1, 1, 0, 0, 0, 0, None, None, None)
+    assert rows_of(evaluation.metrics_by_outlet(spark, str(tmp_path))) == approximately(*expected)
+
+
+@pytest.fixture(scope="module")
+def later_root(spark, tmp_path_factory):
+    """Loans 1 and 2 are old, 3 to 5 new, 4 is corrected twice, and 6 is only in the feed. Times are day numbers."""
+    amounts = "sk_id_curr bigint, amt_income_total double, amt_credit double, days_birth bigint"
+    reports = [(1, 2, 1, 1), (2, 3, 1, 2), (3, 3, 0, 1), (4, 4, 0, 1), (5, 4, 1, 1), (6, 4, None, 9), (7, 6, 0, None)]
+    stump = [(1, "amt_credit", None, 35.0, 0.0), (2, None, None, None, 0.0), (3, None, None, None, 0.75)]
+    tables = {
+        TRAIN: ([(1, 1.0, 10.0, -1, 0), (2, 2.0, 20.0, -2, 0)], f"{amounts}, target bigint"),
+        TEST: ([(3, 3.0, 30.0, -3), (4, 4.0, 40.0, -4), (5, 5.0, 50.0, -5)], amounts),
+        FEED: (
+            [(4, None, 44.0, -4, 1, 2), (4, 4.0, 41.0, -4, 2, 1), (6, 6.0, 60.0, -6, 3, None)],
+            f"{amounts}, message_id bigint, changed_at int",
+        ),
+        OUTCOMES: (reports * 2, "outcome_id bigint, sk_id_curr bigint, target bigint, observed_at int"),
+        TREES: ([(m, 0, *node) for m in ("boosted", "forest") for node in stump], f"model_name string, {NODE_SCHEMA}"),
+    }
+    folder = str(tmp_path_factory.mktemp("six loans"))
+    for name, (rows, schema) in tables.items():
+        write_table(spark.createDataFrame(rows, schema), folder, name)
+    return folder
+
+
+def test_the_backtest_of_stored_trees(spark, later_root):
+    # Loans 3 and 4 have defaulted, and end in the leaves 0 and 0.75.
+    briers = {"boosted": (0.5**2 + (1 + exp(0.75)) ** -2) / 2, "forest": (1 + 0.25**2) / 2}
+    expected = ((name, 2, 1, 0, 1, 0, 1 / 2, 2 / 3, brier) for name, brier in briers.items())
+    assert rows_of(evaluation.backtest_stored_trees(spark, later_root)) == approximately(*expected)
+
+
+def test_the_refreshed_training_table(spark, later_root):
+    assert rows_of(upkeep.refresh_training_table(spark, later_root)) == [
+        (1, 0, "train", "train", 1.0, 10.0, -1),
+        (2, 1, "train", "outcome", 2.0, 20.0, -2),
+        (3, 1, "test", "outcome", 3.0, 30.0, -3),
+        (4, 1, "feed", "outcome", None, 44.0, -4),
+        (6, 0, "feed", "outcome", 6.0, 60.0, -6),
+    ]

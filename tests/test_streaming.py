@@ -1,5 +1,6 @@
 """Each job gets its input shuffled over several deliveries, and is stopped at the worst moment after each."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.catalog import FEED, MESSAGE_COLUMNS, OUTCOMES, TRAIN
+from creditloom.functions import constants
 from creditloom.models.base import score
 from creditloom.models.linear import LinearModel
+from creditloom.operators import lookups
 from creditloom.operators.roles import Roles
 from creditloom.operators.versions import current_versions, final_outcomes
 from creditloom.plans import sql
 from creditloom.plans.inputs import stored_logistic
 from creditloom.sources.tables import read_table
+from creditloom.streaming import learning
 from creditloom.streaming.landing import CsvLanding, land_feed, read_landed
 from creditloom.streaming.learning import OnlineModel
 from creditloom.streaming.monitoring import DailyIntake, DriftMonitor, LiveMetrics
@@ -145,13 +149,13 @@ def deliver_loans(spark, folder, ids, label):
 
 @pytest.mark.parametrize("n_shops", [0, 5000])
 def test_corrected_labels_move_the_model_to_their_own_fit(spark, tmp_path, n_shops):
-    initial = LinearModel({("x", None): 0.0} | {("shop", str(shop)): 0.0 for shop in range(n_shops)})
+    initial = LinearModel.of_terms({("x", None): 0.0} | {("shop", str(shop)): 0.0 for shop in range(n_shops)})
 
     def learn(folder):
         feed, outcomes = (stream_table(spark, str(folder), name) for name in (FEED, OUTCOMES))
         model = OnlineModel(spark, f"{folder}/model", initial, Roles.of(feed.schema, ignore=MESSAGE_COLUMNS))
         finish([model.start(feed, outcomes)])
-        return model, model.current().weights["x", None]
+        return model, model.current().numbers["x"]
 
     deliver_loans(spark, tmp_path / "right", range(200), "1 - id % 2")
     deliver_loans(spark, tmp_path / "wrong", range(200), "id % 2")
@@ -166,6 +170,28 @@ def test_corrected_labels_move_the_model_to_their_own_fit(spark, tmp_path, n_sho
     assert learn(tmp_path / "wrong")[1] == corrected
 
 
+def test_the_online_model_is_the_same_whether_categories_are_paired_or_joined(spark, tmp_path, monkeypatch):
+    terms = [("x", None), *(("shop", str(shop)) for shop in range(30)), *(("kind", str(kind)) for kind in range(4))]
+    features = ["hash(id) / 2e9 AS x", "string(pmod(hash(id, 1), 30)) AS shop", "string(pmod(hash(id, 1), 4)) AS kind"]
+    label = "bigint(hash(id) / 4 + hash(id, 2) > pmod(hash(id, 1), 30) * 5e7) AS target"
+
+    def learn(folder):
+        for ids in (range(400), range(400, 800)):
+            deliver(spark, folder, FEED, ids, "id AS message_id", "timestamp_ntz'2025-01-06' AS changed_at", *features)
+            deliver(spark, folder, OUTCOMES, ids, "id AS outcome_id", "date'2025-04-01' AS observed_at", label)
+            feed, outcomes = (stream_table(spark, str(folder), name) for name in (FEED, OUTCOMES))
+            roles = Roles.of(feed.schema, ignore=MESSAGE_COLUMNS)
+            model = OnlineModel(spark, f"{folder}/model", LinearModel.of_terms(dict.fromkeys(terms, 0.0)), roles)
+            finish([model.start(feed, outcomes)])
+        return model.current().as_vector(roles)[1]
+
+    all_paired = learn(tmp_path / "narrow")
+    monkeypatch.setattr(learning, "Design", partial(learning.Design, paired_categories=4))
+    monkeypatch.setattr(constants, "MAX_INLINE_KEYS", 10)
+    monkeypatch.setattr(lookups, "FREQUENT_KEYS", 3)
+    assert learn(tmp_path / "wide") == pytest.approx(all_paired, abs=1e-5) and abs(all_paired[:30]).max() > 0.2
+
+
 def test_a_small_batch_touches_as_little_after_a_long_history(spark, tmp_path, output):
     def work_for(ids):
         deliver_loans(spark, tmp_path, ids, "id % 2")
@@ -182,7 +208,7 @@ def test_csv_files_are_converted_as_they_arrive(spark, tmp_path, output):
     landing = CsvLanding(spark, output, "loans", schema.names, schema)
     (tmp_path / "arrivals").mkdir()
     # Made-up lines, some of them corrupted on purpose.
-    for number, lines in enumerate(["1,0,10\n\n \t\n2,1,1d\n", '1,0,10\n3\n4,1,5,too many\n5,x,"7.5"\n']):
+    for number, lines in enumerate(["1,0,10\n\n \t\n\f\n2,1,1d\n", '1,0,10\n3\n4,1,5,too many\n5,x,"7.5"\n']):
         (tmp_path / "arrivals" / f"{number}.csv").write_text(f"sk_id_curr,target,amt_credit\n{lines}")
         finish(landing.start(str(tmp_path / "arrivals")))
         forget_last_commit(output)
@@ -190,7 +216,7 @@ def test_csv_files_are_converted_as_they_arrive(spark, tmp_path, output):
     assert rows_of(landing.class_counts()) == [
         ("loans", "0", 2, 0, 20.0),
         ("loans", "1", 1, 1, None),
-        ("loans", "none", 2, 3, 7.5),
+        ("loans", "none", 3, 6, 7.5),
     ]
     assert rows_of(read_table(spark, f"{output}/rejected", "loans")) == [("4,1,5,too many",)]
 

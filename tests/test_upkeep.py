@@ -10,6 +10,7 @@ from creditloom.jobs.daily import run_daily
 from creditloom.jobs.maintenance import ApplicationTable, stage_next_training_table
 from creditloom.jobs.profiling import DailyProfile
 from creditloom.models.boosting import Settings
+from creditloom.models.forest import ForestSettings
 from creditloom.plans import sql
 from creditloom.sources.tables import list_tables, read_table
 from tests.datasets import applicants
@@ -76,6 +77,7 @@ def test_a_restart_redoes_the_tasks_whose_settings_changed(spark, small_root, tm
         ({"boosting": Settings(max_bins=256)}, ["boosted"]),
         ({"boosting": Settings(max_bins=256)}, []),
         ({}, ["boosted"]),
+        ({"forest": ForestSettings(trees=20)}, ["forest"]),
         ({"fraction": 1.0}, ["boosted", "forest", "logistic"]),
     ):
         calls.clear()
