@@ -12,6 +12,7 @@ CSV_LINES = "csv_lines"
 ID = "sk_id_curr"
 LABEL = "target"
 OUTLET = "outlet_code"
+REGION = "region_name"
 INCOME = "amt_income_total"
 CREDIT = "amt_credit"
 AGE = "days_birth"

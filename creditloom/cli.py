@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.catalog import CSV_FILES, CSV_LINES, FEED, MESSAGE_COLUMNS, OUTCOMES, TEST, TRAIN
 from creditloom.jobs.daily import RETRY_DELAY_SECONDS, run_daily
+from creditloom.jobs.features import export_vectors
+from creditloom.jobs.forests import SETTINGS, select_forest
 from creditloom.jobs.ingest import conversion_account, convert_csv, validate_export
 from creditloom.jobs.maintenance import ApplicationTable, stage_next_training_table
 from creditloom.jobs.profiling import DailyProfile, profile_table
@@ -20,8 +22,9 @@ from creditloom.jobs.promotion import ModelRegistry, challenge_live_model
 from creditloom.jobs.scoring import score_from_saved, train_and_save
 from creditloom.jobs.training import run_model_job
 from creditloom.models.boosting import Settings
+from creditloom.models.forest import ForestSettings
 from creditloom.models.learners import LEARNERS
-from creditloom.operators.preparation import SAMPLE_FRACTION
+from creditloom.operators.preparation import SAMPLE_FRACTION, SUBSET
 from creditloom.operators.roles import Roles
 from creditloom.plans.inputs import stored_logistic, stored_trees
 from creditloom.plans.registry import reports
@@ -77,7 +80,13 @@ def build_parser() -> argparse.ArgumentParser:
     evaluate = command("evaluate", _evaluate, "data-root")
     evaluate.add_argument("model", choices=LEARNERS)
     evaluate.add_argument("--fraction", type=float, default=SAMPLE_FRACTION, help="the share of the rows to use")
-    command("train", _train, "data-root", "models")
+    train = command("train", _train, "data-root", "models")
+    forests = command("select-forest", _select_forest, "data-root", "models")
+    forests.add_argument(
+        "--forest", type=int, nargs=2, action="append", metavar=("TREES", "DEPTH"), help="a candidate; may be repeated"
+    )
+    vectors = command("export-vectors", _export_vectors, "data-root", "output")
+    vectors.add_argument("--keep-encoding", action="store_true", help="use the encoding that is stored in the output")
     command("score", _score, "data-root", "models", "output")
     command("promote", _promote, "data-root", "models")
     daily = command("daily", _daily, "staging", "data-root")
@@ -85,7 +94,11 @@ def build_parser() -> argparse.ArgumentParser:
     daily.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds before a retry")
     daily.add_argument("--csv", nargs="+", default=[], metavar="FILE", help="convert these files into staging first")
     daily.add_argument("--fraction", type=float, default=SAMPLE_FRACTION, help="the share of the rows to use")
-    daily.add_argument("--max-bins", type=int, default=Settings.max_bins, help="the bins of a number in boosting")
+    for own in (evaluate, train, daily):
+        own.add_argument("--trees", type=int, default=ForestSettings.trees, help="the trees of the forest")
+        own.add_argument("--depth", type=int, default=ForestSettings.max_depth, help="the depth of the forest")
+        own.add_argument("--rounds", type=int, default=Settings.rounds, help="the rounds of boosting")
+        own.add_argument("--max-bins", type=int, default=Settings.max_bins, help="the bins of a number in boosting")
     command("validate", _validate, "data-root", "staging")
     command("refresh", _refresh, "data-root", "staging")
     yesterday = datetime.datetime.now(datetime.UTC).date() - datetime.timedelta(days=1)
@@ -108,6 +121,11 @@ def _by_table(paths: Sequence[str]) -> dict[str, str]:
     return files
 
 
+def _tree_settings(options: argparse.Namespace) -> dict[str, Settings | ForestSettings]:
+    boosting = Settings(rounds=options.rounds, max_bins=options.max_bins)
+    return {"boosting": boosting, "forest": ForestSettings(options.trees, options.depth)}
+
+
 def _convert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Convert CSV files into staged Parquet tables."""
     files = _by_table(options.files)
@@ -127,12 +145,25 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train one model on a sample and report its hold-out metrics."""
-    return run_model_job(spark, options.data_root, options.model, options.fraction)
+    return run_model_job(spark, options.data_root, options.model, options.fraction, **_tree_settings(options))
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train all three models on all labelled applications and save them."""
-    train_and_save(spark, options.data_root, options.models)
+    train_and_save(spark, options.data_root, options.models, **_tree_settings(options))
+
+
+def _select_forest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Grow forests on all labelled applications, and save the one with the lowest out-of-bag error."""
+    candidates = [ForestSettings(*shape) for shape in options.forest] if options.forest else [ForestSettings()]
+    select_forest(spark, options.data_root, options.models, candidates)
+    return read_table(spark, options.models, SETTINGS)
+
+
+def _export_vectors(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the feature encoding, and write all applications as MLlib vectors."""
+    written = export_vectors(spark, options.data_root, options.output, refit=not options.keep_encoding)
+    return written.groupBy(SUBSET).count()
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -157,7 +188,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         retry_delay=options.retry_delay,
         csv_files=_by_table(options.csv),
         fraction=options.fraction,
-        boosting=Settings(max_bins=options.max_bins),
+        **_tree_settings(options),
     )
 
 

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.catalog import TEST, TRAIN
+from creditloom.jobs.features import export_vectors
 from creditloom.operators import encoding, preparation
 from creditloom.operators.preparation import IS_TRAIN, SUBSET
+from creditloom.operators.target_encoding import fit_target_encoding
 from creditloom.plans.inputs import labelled, unlabelled
+from creditloom.session import scratch_folder
 
 
 def column_roles(spark: SparkSession, data_root: str) -> DataFrame:
@@ -63,4 +67,21 @@ def dense_feature_table(spark: SparkSession, data_root: str) -> DataFrame:
     marked = preparation.with_subset(table, key=roles.key)
     fitted = encoding.fit_encoding(marked.where(IS_TRAIN), roles)
     label = F.col(roles.label).cast("double").alias("label")
-    return fitted.prepared(marked).select(roles.key, SUBSET, label, fitted.dense())
+    return fitted.with_dense(fitted.compact(marked, roles.key, [roles.key, SUBSET, label]))
+
+
+def export_feature_vectors(spark: SparkSession, data_root: str) -> DataFrame:
+    """Store the encoding, publish all applications as MLlib vectors, and list the written vectors' non-zeros."""
+    written = export_vectors(spark, data_root, scratch_folder(spark, "features"))
+    vector = F.unwrap_udt(encoding.FEATURES)
+    parts = {"n_slots": vector["size"], "positions": vector["indices"], "entries": vector["values"]}
+    return written.withColumns(parts).drop(encoding.FEATURES)
+
+
+def target_encode_categories(spark: SparkSession, data_root: str) -> DataFrame:
+    """Each category of every application as a smoothed default rate; past ones learn it from the other four folds."""
+    (past, roles), (new, _) = labelled(spark, data_root), unlabelled(spark, data_root)
+    rates = fit_target_encoding(past, roles)
+    of_past = rates.encode_out_of_fold(past, [F.lit(TRAIN).alias("table_name"), roles.key])
+    of_new = rates.encode(new, [F.lit(TEST).alias("table_name"), roles.key])
+    return of_past.unionByName(of_new, allowMissingColumns=True)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from creditloom.catalog import FEED, OUTCOMES
 from creditloom.functions.scores import CONFUSION
 from creditloom.jobs import training
+from creditloom.jobs.forests import select_forest
 from creditloom.models import explain, selection
 from creditloom.models.boosting import fit_boosted
 from creditloom.models.exact_tree import first_tree
-from creditloom.models.forest import fit_forest
+from creditloom.models.forest import ForestSettings, fit_forest
 from creditloom.models.learners import fit_models
 from creditloom.models.logistic import fit_logistic
 from creditloom.models.stacking import stack
@@ -110,6 +111,12 @@ def tune_boosted_trees(spark: SparkSession, data_root: str) -> DataFrame:
     return selection.tune_boosting(*labelled(spark, data_root))
 
 
+def select_forest_out_of_bag(spark: SparkSession, data_root: str) -> DataFrame:
+    """Every past application under a shallow and a deep forest, also by the trees that never saw it; saves the best."""
+    candidates = [ForestSettings(trees=100, max_depth=5), ForestSettings(trees=50, max_depth=10)]
+    return select_forest(spark, data_root, scratch_folder(spark, "models"), candidates)
+
+
 def cross_validate_logistic(spark: SparkSession, data_root: str) -> DataFrame:
     """The five-fold log loss of logistic regression under three ridge penalties, and the best of them."""
     return selection.cross_validate(*labelled(spark, data_root))

@@ -7,14 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.catalog import CREDIT, MAIN_SCORE, OUTLET
+from creditloom.catalog import CREDIT, MAIN_SCORE, OUTLET, REGION
 from creditloom.functions.cleaning import filled_category, is_finite
 from creditloom.functions.scores import sigmoid
 from creditloom.jobs.scoring import score_from_saved, train_and_save
-from creditloom.models import explain
+from creditloom.models import dependence, explain
 from creditloom.models.base import score, with_prediction
 from creditloom.models.scorecard import apply_scorecard, fit_scorecard
 from creditloom.operators.calibration import calibrated, fit_isotonic
+from creditloom.operators.portfolio import loss_forecast
 from creditloom.operators.ranking import riskiest
 from creditloom.plans.inputs import labelled, stored_logistic, stored_trees, unlabelled
 from creditloom.session import in_parallel, scratch_folder
@@ -24,7 +25,7 @@ from creditloom.sources.tables import write_table
 def score_stored_logistic(spark: SparkSession, data_root: str) -> DataFrame:
     """The margin, probability and class of each new application under the stored logistic model."""
     table, roles = unlabelled(spark, data_root)
-    margins = table.select(roles.key, stored_logistic(spark, data_root).margin(roles).alias("margin"))
+    margins = stored_logistic(spark, data_root).with_margin(table, roles).select(roles.key, "margin")
     return with_prediction(margins.withColumn("probability", sigmoid(F.col("margin"))))
 
 
@@ -32,7 +33,7 @@ def score_stored_forest(spark: SparkSession, data_root: str) -> DataFrame:
     """The probability and class of each new application under the stored forest, and the trees that vote default."""
     table, roles = unlabelled(spark, data_root)
     forest = stored_trees(spark, data_root, "forest")
-    walked = forest.encoding(roles).prepared(table).select(roles.key, forest.outputs(roles).alias("outputs"))
+    walked = forest.with_outputs(table, roles).select(roles.key, "outputs")
     scored = with_prediction(walked.withColumn("probability", forest.probability(F.col("outputs"))))
     return scored.select(roles.key, "probability", "prediction", F.col("outputs.votes").alias("n_votes"))
 
@@ -85,6 +86,19 @@ def permutation_importance(spark: SparkSession, data_root: str) -> DataFrame:
     return explain.permutation_importance(stored_logistic(spark, data_root), *labelled(spark, data_root))
 
 
+def partial_dependence(spark: SparkSession, data_root: str) -> DataFrame:
+    """The stored boosted trees' mean risk, and the decisions that would change, if all new applicants had a value."""
+    return dependence.partial_dependence(stored_trees(spark, data_root, "boosted"), *unlabelled(spark, data_root))
+
+
+def portfolio_loss_forecast(spark: SparkSession, data_root: str) -> DataFrame:
+    """What the new applications would lose under the stored logistic model, on average and in bad years, by region."""
+    table, roles = unlabelled(spark, data_root)
+    scored = stored_logistic(spark, data_root).with_probability(table, roles)
+    forecast = loss_forecast(scored, roles.key, REGION, CREDIT)
+    return forecast.selectExpr(f"IF({REGION} IS NULL, 'all', 'region') AS scope", "*").fillna("all", REGION)
+
+
 def review_queue_by_outlet(spark: SparkSession, data_root: str) -> DataFrame:
     """The riskiest 5% of each outlet's new applications by the main bureau score, in order, for manual review."""
     table, roles = unlabelled(spark, data_root)

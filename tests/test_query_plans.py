@@ -25,6 +25,7 @@ JVM_ONLY = [
     "threshold_sweep",
     "approval_cutoff_by_outlet",
     "one_hot_encode",
+    "target_encode_categories",
 ]
 
 
