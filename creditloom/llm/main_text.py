@@ -25,12 +25,15 @@ DISCOUNTS = {PLAIN: 1.0, SUSPECT: 0.5, FURNITURE: 1e-4}
 # A sum of at least this share of the largest is comparable to it.
 COMPARABLE = 1 / 3
 
+# The only run of a block is that block's own text and no child, unless it is as long as a story in one paragraph.
+STORY_CHARS = 300
+
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add `text`: the blocks of the page's main content in order, one on each line, with single blanks.
 
     Pages of any length and depth are read whole, and broken markup is mended much as a browser would. A null or
-    empty page, or one with nothing but menus, gives the empty text. Of subtrees that tie, the outer or earlier one
+    empty page, or one with nothing but menus, gives the empty text. Of subtrees that tie, the longer or earlier one
     sets the threshold, and equal ones are both content. Rows are independent, so repeated rows repeat and an empty
     table stays empty. A column named `text` is replaced, and all others kept.
     """
@@ -62,8 +65,7 @@ def measured(nodes: list[Node]) -> list[Node]:
             noise = node.chars / max(1, node.chars - node.link_chars) * link_chars + page_link_share * node.chars
             purity = node.chars / link_chars * tags / max(1, node.link_tags)
             node.density = node.chars / tags * math.log(purity, math.log(noise + math.e))
-        # The only run of a block is that block's own text, and no child.
-        if node.parent and (node.tag or len(node.parent.children) > 1):
+        if node.parent and (node.tag or len(node.parent.children) > 1 or node.chars >= STORY_CHARS):
             node.parent.density_sum += node.density * DISCOUNTS[node.claim]
     return nodes
 
@@ -76,7 +78,7 @@ def content_roots(nodes: list[Node]) -> set[Node]:
     sums = {node: node.density_sum * credit[node] for node in nodes if node.tag and not _is_links(node)}
     if not sums:
         return set()
-    best = max(sums, key=sums.get)
+    best = max(sums, key=lambda node: (sums[node], node.chars))
     comparable = [node for node in sums if sums[node] >= COMPARABLE * sums[best] > 0]
     if _is_layout(best):
         best = max((node for node in comparable if not _is_layout(node)), key=sums.get, default=best)
@@ -112,9 +114,12 @@ def _is_links(node: Node, share: float = 0.8) -> bool:
 
 
 def _is_layout(node: Node) -> bool:
-    """Whether a node arranges the parts of a page: it is the body or opens with a menu, and has no prose of its own."""
-    has_prose = any(child.tag in ("", "p") or child.tag in HEADINGS for child in node.children)
-    return not has_prose and (node.parent is None or any(map(_is_links, node.children[:1])))
+    """Whether a node without prose of its own arranges the parts of a page, such as a menu or an article.
+
+    Links at the end of any node but the body may belong to a story, so there only an opening menu counts.
+    """
+    tags, menus = {child.tag for child in node.children}, node.children[:1] if node.parent else node.children
+    return tags.isdisjoint({"", "p", *HEADINGS}) and (bool(tags & {"article", "main"}) or any(map(_is_links, menus)))
 
 
 def _is_inset(node: Node, in_article: bool) -> bool:

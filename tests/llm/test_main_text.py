@@ -140,13 +140,23 @@ def test_a_name_alone_removes_nothing_from_the_story(tag, part, text):
     assert main_text(f"<div>{MENU}</div><{tag}>{STORY}{part}<p>End.</p></{tag}>") == f"{STORY_TEXT}\n{text}End."
 
 
+def test_a_story_in_one_block_beats_a_footer_of_several():
+    page = f"<div>{MENU}</div><div>{PROSE * 5}</div><div><p>© The Harbour Times.</p><p>Printed daily.</p></div>"
+    assert main_text(page) == PROSE * 5
+
+
+def test_wrapped_paragraphs_without_any_menu_are_all_kept():
+    parts = [PROSE, PROSE, "Short."]
+    assert main_text("".join(f"<div><p>{part}</p></div>" for part in parts)) == "\n".join(parts)
+
+
 def test_subtrees_that_tie_are_both_content():
     assert main_text(f"<div>{MENU}</div><div>{STORY}</div>" * 2) == f"{STORY_TEXT}\n{STORY_TEXT}"
 
 
 def random_block(rng, depth):
     if depth == 0 or rng.random() < 0.3:
-        return f"<p>{'x' * rng.randint(40, 300)}{'<a>link</a>' * rng.choice([0, 0, 1, 9])}</p>"
+        return f"<p>{'x' * rng.randint(40, 350)}{'<a>link</a>' * rng.choice([0, 0, 1, 9])}</p>"
     return f"<div>{''.join(random_block(rng, depth - 1) for _ in range(rng.randint(1, 4)))}</div>"
 
 
@@ -163,7 +173,8 @@ def plain_density(element, page):
 def plain_walk(element, page, lowest=math.inf):
     """In page order: each block's density, that of its children together, and the lowest on its way to the body."""
     density, children = plain_density(element, page), [child for child in element if child.tag != "a"]
-    yield density, sum(plain_density(child, page) for child in children), min(lowest, density)
+    summed = children or [element] * (len("".join(element.itertext())) >= 300)
+    yield density, sum(plain_density(child, page) for child in summed), min(lowest, density)
     for child in children:
         yield from plain_walk(child, page, min(lowest, density))
 
