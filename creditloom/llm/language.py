@@ -99,13 +99,17 @@ def training_stretches(docs: DataFrame, sample_size: int, n_stretches: int, seed
     drawn = labelled.select(place, "lang", draw, parts, F.col("text").cast("binary"))
     drawn = drawn.toDF("place", "lang", "draw", "parts", "data").where(F.col("place") < quota)
 
-    def stretch(part: Column) -> Column:
+    def stretch(data: Column, part: Column) -> Column:
         share = (part + F.shiftrightunsigned(F.xxhash64("draw", part), 11) / 2.0**53) / F.col("parts")
-        start = F.floor(share * F.greatest(F.length("data") - STRETCH_BYTES + 1, F.lit(1)))
-        return F.substr("data", start.cast("int") + 1, F.lit(STRETCH_BYTES))
+        start = F.floor(share * F.greatest(F.length(data) - STRETCH_BYTES + 1, F.lit(1)))
+        return F.substr(data, start.cast("int") + 1, F.lit(STRETCH_BYTES))
 
-    stretches = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), stretch).alias("stretches")
-    return drawn.select("place", "lang", stretches).orderBy("place", "lang").limit(sample_size).toArrow()
+    def stretches(data: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: stretch(data, part))
+
+    # As a lambda's argument the text is copied out of its row once, and not for each stretch.
+    sample = drawn.select("place", "lang", F.transform(F.array("data"), stretches)[0].alias("stretches"))
+    return sample.orderBy("place", "lang").limit(sample_size).toArrow()
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

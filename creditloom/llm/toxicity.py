@@ -115,7 +115,7 @@ def fit_toxicity_model(
             weights, bias, objective = _descend(columns, toxic, *start, sparsity, coupling, tolerance)
             kept = {term: weight for term, weight in zip(vocabulary, weights.tolist(), strict=True) if weight > 0}
             models.append(ToxicityModel(kept, bias, identities))
-            if objective > lowest - tolerance * len(toxic):
+            if objective >= lowest - tolerance * len(toxic):
                 return models[-1]
             lowest = objective
 
