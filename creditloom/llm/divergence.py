@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import PIECE_BYTES, limit_batches, rows_in, text_or_empty
+from creditloom.llm.arrays import PIECE_BYTES, as_lists, limit_batches, rows_in, text_or_empty
 from creditloom.llm.staging import stored
 from creditloom.sources.files import temporary_folder
 
@@ -27,7 +27,7 @@ PARTS = 1_000_000_000
 # Terms are runs of ASCII letters and of all characters beyond ASCII. Only A to Z are lowered.
 _TERM_BYTES = bytes(b if b > 127 else ord(chr(b).lower() if chr(b).isalpha() else " ") for b in range(256))
 
-_COUNTS = "lang string, source string, term string, uses bigint, documents bigint"
+_COUNTS = "lang string, term string, documents bigint, total bigint, sources array<string>, uses array<bigint>"
 _DISTANCES = "lang string, source string, item string, value bigint"
 
 # A task sums this many counts of single documents before it hands them on.
@@ -81,7 +81,7 @@ class Audit:
     smoothing: int = 5
     top_terms: int = 50
     block_sources: int = 128
-    tile_counts: int = 1 << 18
+    tile_counts: int = 1 << 15
 
 
 def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
@@ -98,11 +98,13 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     with temporary_folder(docs.sparkSession, "divergence") as work:
         counts = stored(term_counts(docs), work)
         by_term = counts.where("term <> ''").groupBy("lang", "term")
-        terms = by_term.agg(F.sum("uses").alias("lang_uses"), F.sum("documents").alias("documents"))
+        terms = by_term.agg(F.sum("total").alias("lang_uses"), F.sum("documents").alias("documents"))
         kept = stored(terms.where(F.col("documents") >= audit.min_documents).drop("documents"), work)
-        by_cell = counts.join(kept, ["lang", "term"]).groupBy("lang", "term", "source", "lang_uses")
+        each_source = F.inline(F.arrays_zip("sources", "uses")).alias("source", "uses")
+        of_kept = counts.join(kept, ["lang", "term"]).select(*kept.columns, each_source)
+        by_cell = of_kept.groupBy(*kept.columns, "source")
         cells = stored(by_cell.agg(F.sum("uses").alias("uses")), work)
-        sources = stored(_sources(counts.where("term = ''"), kept, cells, audit), work)
+        sources = stored(_sources(counts.where("term = ''").select("lang", each_source), kept, cells, audit), work)
 
         shares = cells.join(sources, ["lang", "source"]).withColumn("share", _share("uses", "total", audit))
         excess = F.col("share") - _share("lang_uses", "lang_total", audit)
@@ -112,8 +114,9 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """Partial sums of the `uses` and `documents` of each `lang`, `source` and `term`, without a shuffle.
+    """Partial sums for each `lang` and `term`: its `documents`, and its `uses` in some `sources` with their `total`.
 
+    A row covers a bounded number of texts. It is divided by source only if the term is kept, which most are not.
     Every document also counts once under the empty term, so that a source without terms is not lost.
     """
 
@@ -162,13 +165,25 @@ class _Tally:
     def summed(self) -> list[pa.RecordBatch]:
         if not self._owners:
             return []
-        owners = np.repeat(np.array(self._owners, np.int32), list(map(len, self._uses)))
-        rows = pa.table({"group": owners, "term": pa.concat_arrays(self._terms), "uses": np.concatenate(self._uses)})
-        sums = rows.group_by(["group", "term"], use_threads=False).aggregate([("uses", "sum"), ("uses", "count")])
-        sums = sums.sort_by("group")
-        names = [pa.array(part, pa.string()).take(sums["group"]) for part in zip(*self._groups, strict=True)]
-        columns = [*names, sums["term"].cast(pa.string()), sums["uses_sum"], sums["uses_count"]]
-        return pa.table(columns, ["lang", "source", "term", "uses", "documents"]).to_batches(1 << 16)
+        langs, sources = (pa.array(part, pa.string()) for part in zip(*self._groups, strict=True))
+        owners, terms = np.repeat(self._owners, list(map(len, self._uses))), pa.concat_arrays(self._terms)
+        terms, n_groups = terms.dictionary_encode(), len(self._groups)
+        of_lang = terms.indices.to_numpy() * np.int64(n_groups) + langs.dictionary_encode().indices.to_numpy()[owners]
+        order = np.argsort(of_lang * n_groups + owners)
+        of_lang, owners, uses = of_lang[order], owners[order], np.concatenate(self._uses)[order]
+
+        starts_row = np.diff(of_lang, prepend=-1) != 0
+        rows, cells = np.flatnonzero(starts_row), np.flatnonzero(starts_row | (np.diff(owners, prepend=-1) != 0))
+        offsets = np.append(np.searchsorted(cells, rows), len(cells))
+        columns = {
+            "lang": langs.take(owners[rows]),
+            "term": terms.dictionary.take(of_lang[rows] // n_groups).cast(pa.string()),
+            "documents": np.diff(rows, append=len(order)),
+            "total": np.add.reduceat(uses, rows),
+            "sources": as_lists(sources.take(owners[cells]), offsets),
+            "uses": as_lists(np.add.reduceat(uses, cells), offsets),
+        }
+        return pa.table(columns).to_batches(1 << 14)
 
 
 def _share(uses: str, total: str, audit: Audit) -> Column:

@@ -80,8 +80,8 @@ def test_a_very_long_text_counts_to_its_end(spark):
 
 def test_counts_beyond_ten_billion_stay_exact(spark, monkeypatch):
     uses = {"p": {"a": 7 * 10**12 + 1, "b": 3 * 10**12}, "q": {"a": 5}}
-    counts = [("en", source, term, n, 30) for source, own in uses.items() for term, n in (own | {"": 0}).items()]
-    schema = "lang string, source string, term string, uses bigint, documents bigint"
+    counts = [("en", term, 30, n, [source], [n]) for source, own in uses.items() for term, n in (own | {"": 0}).items()]
+    schema = "lang string, term string, documents bigint, total bigint, sources array<string>, uses array<bigint>"
     monkeypatch.setattr(divergence, "term_counts", lambda _: spark.createDataFrame(counts, schema))
     p, q = (plain_shares(Counter(own), "ab", Audit()) for own in uses.values())
     distances = audit_sources(spark.range(0)).where("part = 'pair'").select("value")
