@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from creditloom.models.training_set import TrainingSet
 from creditloom.operators.encoding import INPUTS, Encoding
@@ -22,19 +23,23 @@ Test = tuple[str, str | None, float]
 class Binning:
     """A category's code is its index. A number's code is how many of its column's `cuts` it reaches.
 
-    It holds no text, so it is small enough for every task. `n_rows` is the number that it was fitted on.
+    The categories after the first `n_separate` of a column share one code. It holds no text, so it is small enough
+    for every task. `n_rows` is the number that it was fitted on.
     """
 
     n_categories: Sequence[int]
+    n_separate: Sequence[int]
     cuts: Sequence[np.ndarray]
     n_rows: int
 
     @classmethod
-    def fit(cls, training: TrainingSet, max_bins: int) -> Binning:
+    def fit(cls, training: TrainingSet, max_bins: int, min_rows: float = 1) -> Binning:
         """Cut each numeric column at quantiles of all training rows, the same ones for any order of those.
 
         The quantiles are taken on a fine grid, each within one step of its rank, and thinned afterwards. A value
         that fills half the column then uses up one bin and not half of them, and a rare flag still gets its own.
+
+        If no split can set fewer than `min_rows` apart, the tail of rarer categories of a wide column needs no cells.
         """
         encoding, points = training.encoding, POINTS_PER_BIN * max_bins
         if encoding.numeric:
@@ -44,7 +49,8 @@ class Binning:
             n_rows, found = training.rows.count(), []
         if not n_rows:
             raise ValueError("there are no rows to train on")
-        return cls(encoding.sizes, [_thinned(np.unique(values), max_bins) for values in found], n_rows)
+        cuts = [_thinned(np.unique(values), max_bins) for values in found]
+        return cls(encoding.sizes, _separable(training, min_rows), cuts, n_rows)
 
     @property
     def width(self) -> int:
@@ -59,7 +65,8 @@ class Binning:
     @cached_property
     def sizes(self) -> list[int]:
         """The number of codes that training rows can have in each column."""
-        return [*self.n_categories, *(len(cuts) + 1 for cuts in self.cuts)]
+        categorical = (min(separate + 1, n) for separate, n in zip(self.n_separate, self.n_categories, strict=True))
+        return [*categorical, *(len(cuts) + 1 for cuts in self.cuts)]
 
     @property
     def code_type(self) -> np.dtype:
@@ -69,7 +76,7 @@ class Binning:
     def codes(self, inputs: np.ndarray) -> np.ndarray:
         """A matrix of inputs, one row per application, as a matrix of codes of the same shape."""
         codes = np.empty(inputs.shape, self.code_type)
-        codes[:, : self.n_categorical] = inputs[:, : self.n_categorical]
+        codes[:, : self.n_categorical] = np.minimum(inputs[:, : self.n_categorical], self.n_separate)
         for slot, cuts in enumerate(self.cuts, start=self.n_categorical):
             codes[:, slot] = np.searchsorted(cuts, inputs[:, slot], side="right")
         return codes
@@ -87,6 +94,18 @@ class Binning:
         return {split: test(*split) for split in splits}
 
 
+def _separable(training: TrainingSet, min_rows: float) -> list[int]:
+    """For each categorical column, a number of first categories beyond which none has `min_rows`."""
+    encoding = training.encoding
+    wide = [encoding.categorical.index(name) for name in encoding.indexes.wide]
+    if not wide or min_rows <= 1:
+        return encoding.sizes
+    cells = training.rows.select(F.posexplode(F.slice(INPUTS, 1, max(wide) + 1)).alias("slot", "index"))
+    counts = cells.where(F.col("slot").isin(wide)).groupBy("slot", "index").count()
+    last = dict(counts.where(F.col("count") >= min_rows).groupBy("slot").max("index").collect())
+    return [int(last.get(slot, -1)) + 1 if slot in wide else size for slot, size in enumerate(encoding.sizes)]
+
+
 def _thinned(values: np.ndarray, max_bins: int) -> np.ndarray:
     chosen = np.unique(np.ceil(np.arange(1, max_bins) * len(values) / max_bins).astype(int))
     return values[chosen[chosen < len(values)]]

@@ -40,6 +40,11 @@ class Objective:
     l2: float = 1.0
     min_child_hessian: float = 1.0
 
+    @property
+    def min_child_rows(self) -> float:
+        """The rows that a child needs at least, since no row's hessian exceeds a quarter."""
+        return 4 * self.min_child_hessian
+
     def step(self, sums: complex) -> float:
         """The Newton step of a node with these sums, shrunk by the rate."""
         return float(-self.rate * sums.real / (sums.imag + self.l2))

@@ -10,7 +10,7 @@ driver's memory nor the size of a plan grows with such a vocabulary.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -162,7 +162,7 @@ class Encoding:
     def _entries(self, wanted: Collection[tuple], by: str, data_type: str) -> list[tuple[str, str, float]]:
         """The held entries of the `wanted` columns, and the stored ones whose column and field `by` are wanted."""
         table = self.indexes
-        found = [(name, *entry) for name in {name for name, _ in wanted} for entry in table.inline.get(name, {}).items()]
+        found = [(name, *entry) for name in dict(wanted) for entry in table.inline.get(name, {}).items()]
         held = {(name, text if by == "category" else index) for name, text, index in found}
         if missing := {pair for pair in wanted if pair[0] in table.wide} - held:
             probes = local_frame(table.stored.sparkSession, missing, f"column_name string, {by} {data_type}")

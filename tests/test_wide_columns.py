@@ -1,15 +1,18 @@
 """Columns whose categories are too many for one process: they stay on Spark, and change no result."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from creditloom.functions import constants
 from creditloom.models import explain
 from creditloom.models.base import score, score_with_each
-from creditloom.models.boosting import Settings
+from creditloom.models.binning import Binning
+from creditloom.models.boosting import Settings, fit_boosted
 from creditloom.models.forest import ForestSettings
 from creditloom.models.learners import fit_models
 from creditloom.models.linear import LinearModel
+from creditloom.models.training_set import encode, training_set
 from creditloom.operators import lookups
 from creditloom.operators.encoding import Encoding, fit_encoding
 from creditloom.operators.roles import Roles
@@ -81,6 +84,19 @@ def test_a_stored_encoding_gives_the_same_indexes(spark, tmp_path, tight_limits,
     assert loaded.indexes_of([("card", order[77]), ("card", "never seen")])["card", order[77]] == 77
 
 
+def test_boosting_keeps_no_cells_for_categories_too_rare_to_split_on(spark, monkeypatch):
+    card = "IF(sk_id_curr < 120, concat('card of ', sk_id_curr % 30), card)"
+    df = card_holders(spark, 900).withColumns({"card": F.expr(card), "target": F.expr("int(sk_id_curr % 30 < 4)")})
+    roles, settings = Roles.of(df.schema), Settings(rounds=2, max_depth=3)
+    with_all_cells = fit_boosted(encode(df, roles), settings)
+    monkeypatch.setattr(constants, "MAX_INLINE_KEYS", 10)
+    monkeypatch.setattr(lookups, "FREQUENT_KEYS", 1)
+    with training_set(df, roles) as training:
+        assert Binning.fit(training, 8, min_rows=4).sizes[0] == 32 and training.encoding.sizes[0] == 551
+        assert fit_boosted(training, settings).nodes == list(map(pytest.approx, with_all_cells.nodes))
+    assert any((node.category or "").startswith("card of") for node in with_all_cells.nodes)
+
+
 def test_plans_do_not_grow_with_the_vocabulary(spark, tight_limits):
     def sizes(n_rows):
         df = card_holders(spark, n_rows)
