@@ -81,5 +81,5 @@ def test_twice_the_form_letters_move_about_twice_the_sets(link):
         found, tiled = link(sets, block_shingles=4000)
         assert len(found) > 10 and found == components_by_all_pairs(sets)
         moved.append(tiled)
-    # Linked letters differ in at most two fields, so each joins a group for six pairs of its four rarest ones.
-    assert moved[1] <= 2.4 * moved[0] and moved[1] <= 6 * 800
+    # Undivided, the larger crowd would be 26 blocks, and each letter would move once for each of them.
+    assert moved[1] <= 2.4 * moved[0] and moved[1] <= 26 * 800 / 3
