@@ -48,6 +48,7 @@ def main_text(html: str) -> str:
     """The main text of one page."""
     nodes = measured(parse_page(html))
     roots, content, in_article = content_roots(nodes), set(), set()
+    roots |= _short_parts(nodes, roots)
     for node in nodes:
         if node.tag == "article" or node.parent in in_article:
             in_article.add(node)
@@ -84,9 +85,7 @@ def content_roots(nodes: list[Node]) -> set[Node]:
         best = max((node for node in comparable if not _is_layout(node)), key=sums.get, default=best)
 
     path = list(_upwards(best))
-    # Some frameworks wrap the whole page in a form, and an unclosed header swallows it too.
-    is_article = any(node.tag in ("article", "main", *HEADINGS) for node in (*path, *best.children[:-1]))
-    if not is_article and any(node.claim == FURNITURE and node.tag in FURNITURE_TAGS for node in path):
+    if _is_mere_furniture(path):
         return set()
     threshold = math.sqrt(best.density * min(node.density for node in path))
     roots = {best} | {node for node in comparable if node.density >= threshold and not _is_layout(node)}
@@ -103,6 +102,17 @@ def _articles(nodes: list[Node], content: set[Node]) -> set[Node]:
     return {node for node in nodes if node.tag == "article" and node in holders}
 
 
+def _short_parts(nodes: list[Node], roots: set[Node]) -> set[Node]:
+    """The headings, paragraphs and sections beside the content, in wrappers that are at least half as dense as it."""
+    bars, wrappers = {root: root.density / 2 for root in roots}, set()
+    for node in reversed(nodes[1:]):
+        if node in bars and node.tag != "article" and node.density >= bars[node] and not _is_layout(node):
+            wrappers.add(node)
+            bars.setdefault(node.parent, bars[node])
+    parts = (child for wrapper in wrappers - roots for child in wrapper.children if child.claim == PLAIN)
+    return {part for part in parts if part.tag in ("p", "section", *HEADINGS) and not _is_links(part)}
+
+
 def _upwards(node: Node | None) -> Iterator[Node]:
     while node:
         yield node
@@ -122,6 +132,15 @@ def _is_layout(node: Node) -> bool:
     return tags.isdisjoint({"", "p", *HEADINGS}) and (bool(tags & {"article", "main"}) or any(map(_is_links, menus)))
 
 
+def _is_mere_furniture(path: list[Node]) -> bool:
+    """Whether a subtree, given with its ancestors, lies in a form or the like without being a headed story.
+
+    Some frameworks wrap the whole page in a form, and an unclosed header swallows it too.
+    """
+    is_story = any(node.tag in ("article", "main", *HEADINGS) for node in (*path, *path[0].children[:-1]))
+    return not is_story and any(node.claim == FURNITURE and node.tag in FURNITURE_TAGS for node in path)
+
+
 def _is_inset(node: Node, in_article: bool) -> bool:
     """Whether a block inside the content is something else: furniture, or links that are no part of the text."""
     if node.claim != PLAIN:

@@ -150,6 +150,11 @@ def test_wrapped_paragraphs_without_any_menu_are_all_kept():
     assert main_text("".join(f"<div><p>{part}</p></div>" for part in parts)) == "\n".join(parts)
 
 
+def test_the_headline_and_a_short_section_beside_a_long_one_belong_to_the_story():
+    story = f"<h1>Title</h1><section>{f'<p>{PROSE}</p>' * 12}</section><section><p>End.</p></section><div>Buy</div>"
+    assert main_text(f"<div>{MENU}</div><div>{story}</div>") == "\n".join(["Title", *[PROSE] * 12, "End."])
+
+
 def test_subtrees_that_tie_are_both_content():
     assert main_text(f"<div>{MENU}</div><div>{STORY}</div>" * 2) == f"{STORY_TEXT}\n{STORY_TEXT}"
 
