@@ -1,14 +1,11 @@
 """How far the sources of a language differ in their use of words, and which words set each one apart.
 
-Texts are read once and never shuffled. A translate table lowers letters and blanks separators in one pass, and a
-counter for each document gives both its term counts and its part of the document frequencies. Only the counts that
-are not zero are kept. All terms that a source lacks have the same share there, so they are summed in closed form.
+Texts are read once and never shuffled, and only the counts that are not zero are kept (`term_counts`). All terms
+that a source lacks have the same share there, so they are summed in closed form.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,21 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import PIECE_BYTES, as_lists, limit_batches, rows_in, text_or_empty
+from creditloom.llm.arrays import text_or_empty
 from creditloom.llm.staging import stored
+from creditloom.llm.term_counts import common_term_counts
 from creditloom.sources.files import temporary_folder
 
 # Shares are whole numbers of this many parts, so that every sum is exact.
 PARTS = 1_000_000_000
 
-# Terms are runs of ASCII letters and of all characters beyond ASCII. Only A to Z are lowered.
-_TERM_BYTES = bytes(b if b > 127 else ord(chr(b).lower() if chr(b).isalpha() else " ") for b in range(256))
-
-_COUNTS = "lang string, term string, documents bigint, total bigint, sources array<string>, uses array<bigint>"
 _DISTANCES = "lang string, source string, item string, value bigint"
-
-# A task sums this many counts of single documents before it hands them on.
-_BUFFERED_COUNTS = 1 << 20
 _MATRIX_CELLS = 1 << 20
 
 DIVERGENCE_SQL = r"""
@@ -94,117 +85,39 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     Null `text`, `lang` and `source` are empty, and other columns are not read. Texts of any length count whole, and
     so does every repeated row. A source without terms is compared like any other, and where a language keeps no
     term all distances are 0. Ties go to the item that sorts first in UTF-8. An empty table gives an empty one.
+    Sources are told apart by a 64-bit hash of their name.
     """
+    names = [text_or_empty(name).alias(name) for name in ("lang", "source")]
+    docs = docs.select(*names, "text").withColumn("source_id", F.xxhash64("source"))
     with temporary_folder(docs.sparkSession, "divergence") as work:
-        counts = stored(term_counts(docs), work)
-        by_term = counts.where("term <> ''").groupBy("lang", "term")
-        terms = by_term.agg(F.sum("total").alias("lang_uses"), F.sum("documents").alias("documents"))
-        kept = stored(terms.where(F.col("documents") >= audit.min_documents).drop("documents"), work)
-        each_source = F.inline(F.arrays_zip("sources", "uses")).alias("source", "uses")
-        of_kept = counts.join(kept, ["lang", "term"]).select(*kept.columns, each_source)
-        by_cell = of_kept.groupBy(*kept.columns, "source")
-        cells = stored(by_cell.agg(F.sum("uses").alias("uses")), work)
-        sources = stored(_sources(counts.where("term = ''").select("lang", each_source), kept, cells, audit), work)
-
-        shares = cells.join(sources, ["lang", "source"]).withColumn("share", _share("uses", "total", audit))
+        cells = stored(common_term_counts(docs, audit.min_documents), work)
+        sources = stored(_sources(docs.drop("text").distinct(), cells, audit), work)
+        shares = cells.join(sources, ["lang", "source_id"]).withColumn("share", _share("uses", "total", audit))
         excess = F.col("share") - _share("lang_uses", "lang_total", audit)
         typical = shares.select("lang", "source", F.col("term").alias("item"), excess.alias("value"))
         top_terms = _ranked(typical.where("value > 0"), "term").where(F.col("rank") <= audit.top_terms)
         return stored(_ranked(_distances(shares, sources, audit), "pair").union(top_terms))
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """Partial sums for each `lang` and `term`: its `documents`, and its `uses` in some `sources` with their `total`.
-
-    A row covers a bounded number of texts. It is divided by source only if the term is kept, which most are not.
-    Every document also counts once under the empty term, so that a source without terms is not lost.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = _Tally()
-        for lang, source, text in rows_in(batches):
-            tally.add(lang, source, document_terms(text))
-            if len(tally) >= _BUFFERED_COUNTS:
-                yield from tally.summed()
-                tally = _Tally()
-        yield from tally.summed()
-
-    limit_batches(docs)
-    texts = docs.select(text_or_empty("lang"), text_or_empty("source"), text_or_empty("text").cast("binary"))
-    return texts.toDF("lang", "source", "text").mapInArrow(count, _COUNTS)
-
-
-def document_terms(text: bytes) -> Counter[bytes]:
-    """How often each term occurs in a UTF-8 text. A long one is split a piece at a time, between terms."""
-    words, counts, start = text.translate(_TERM_BYTES), Counter(), 0
-    while start < len(words):
-        stop = words.find(b" ", start + PIECE_BYTES) + 1 or len(words)
-        counts.update(words[start:stop].split())
-        start = stop
-    return counts
-
-
-class _Tally:
-    """The counts of single documents, held as Arrow arrays until they are summed by group and term."""
-
-    def __init__(self) -> None:
-        self._groups: dict[tuple[str, str], int] = {}
-        self._owners, self._terms, self._uses, self._size = [], [], [], 0
-
-    def __len__(self) -> int:
-        return self._size
-
-    def add(self, lang: str, source: str, counts: Counter[bytes]) -> None:
-        counts[b""] = 0
-        self._owners.append(self._groups.setdefault((lang, source), len(self._groups)))
-        self._terms.append(pa.array(list(counts), pa.binary()))
-        self._uses.append(np.fromiter(counts.values(), np.int64, len(counts)))
-        # An array of its own weighs as much as a few dozen counts, and a long term as much as many.
-        self._size += 32 + max(len(counts), self._terms[-1].nbytes // 32)
-
-    def summed(self) -> list[pa.RecordBatch]:
-        if not self._owners:
-            return []
-        langs, sources = (pa.array(part, pa.string()) for part in zip(*self._groups, strict=True))
-        owners, terms = np.repeat(self._owners, list(map(len, self._uses))), pa.concat_arrays(self._terms)
-        terms, n_groups = terms.dictionary_encode(), len(self._groups)
-        of_lang = terms.indices.to_numpy() * np.int64(n_groups) + langs.dictionary_encode().indices.to_numpy()[owners]
-        order = np.argsort(of_lang * n_groups + owners)
-        of_lang, owners, uses = of_lang[order], owners[order], np.concatenate(self._uses)[order]
-
-        starts_row = np.diff(of_lang, prepend=-1) != 0
-        rows, cells = np.flatnonzero(starts_row), np.flatnonzero(starts_row | (np.diff(owners, prepend=-1) != 0))
-        offsets = np.append(np.searchsorted(cells, rows), len(cells))
-        columns = {
-            "lang": langs.take(owners[rows]),
-            "term": terms.dictionary.take(of_lang[rows] // n_groups).cast(pa.string()),
-            "documents": np.diff(rows, append=len(order)),
-            "total": np.add.reduceat(uses, rows),
-            "sources": as_lists(sources.take(owners[cells]), offsets),
-            "uses": as_lists(np.add.reduceat(uses, cells), offsets),
-        }
-        return pa.table(columns).to_batches(1 << 14)
-
-
 def _share(uses: str, total: str, audit: Audit) -> Column:
-    """In decimals, because a billion times a count of a large corpus is beyond 64 bits."""
-    smoothed_total = f"greatest({total} + {audit.smoothing} * n_terms, 1)"
-    return F.expr(f"1 + (CAST({uses} + {audit.smoothing} AS DECIMAL(20, 0)) * {PARTS}) div {smoothed_total}")
+    """In decimals for the few counts of a large corpus whose product with `PARTS` is beyond 64 bits."""
+    count, divisor = f"bigint({uses} + {audit.smoothing})", f"greatest({total} + {audit.smoothing} * n_terms, 1)"
+    small, large = (f"({number} * {PARTS}) div {divisor}" for number in (count, f"CAST({count} AS DECIMAL(20, 0))"))
+    return F.expr(f"1 + IF({count} < {2**63 // PARTS}, {small}, {large})")
 
 
-def _sources(occurring: DataFrame, kept: DataFrame, cells: DataFrame, audit: Audit) -> DataFrame:
+def _sources(occurring: DataFrame, cells: DataFrame, audit: Audit) -> DataFrame:
     """Every source with its `total` of kept terms and its `block`, and with the sizes of its language."""
-    nothing = occurring.select("lang", "source", F.lit(None).cast("bigint").alias("uses"))
-    by_source = cells.select(nothing.columns).union(nothing).groupBy("lang", "source")
-    sources = by_source.agg(F.coalesce(F.sum("uses"), F.lit(0)).alias("total"), F.count("uses").alias("n_counts"))
+    figures = F.sum("uses").alias("total"), F.count("*").alias("n_counts"), F.count_if("is_first").alias("n_first")
+    sources = occurring.join(cells.groupBy("lang", "source_id").agg(*figures), ["lang", "source_id"], "left").fillna(0)
     in_a_block = F.least(F.sum("n_counts"), F.max("n_counts") * audit.block_sources)
-    tiling = sources.groupBy("lang").agg(
+    languages = sources.groupBy("lang").agg(
+        F.sum("n_first").alias("n_terms"),
+        F.sum("total").alias("lang_total"),
         F.ceil(F.count("*") / audit.block_sources).alias("n_blocks"),
         F.greatest(F.ceil(in_a_block / audit.tile_counts), F.lit(1)).alias("n_shards"),
     )
-    sizes = kept.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("lang_uses").alias("lang_total"))
-    sized = sources.join(tiling.join(sizes, "lang", "left").fillna(0), "lang")
-    return sized.withColumn("block", F.pmod(F.xxhash64("source"), "n_blocks"))
+    return sources.join(languages, "lang").withColumn("block", F.pmod("source_id", "n_blocks"))
 
 
 def _distances(shares: DataFrame, sources: DataFrame, audit: Audit) -> DataFrame:

@@ -4,10 +4,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from creditloom.llm import divergence
-from creditloom.llm.divergence import DIVERGENCE_SQL, Audit, audit_sources, document_terms
+from creditloom.llm import divergence, term_counts
+from creditloom.llm.divergence import DIVERGENCE_SQL, Audit, audit_sources
 from creditloom.llm.queries import source_divergence
 from tests.support import assert_same_rows, expected_rows, rows_of
 
@@ -69,8 +70,20 @@ def test_shares_by_hand_and_ties(spark):
 
 def test_pieces_of_a_long_text_cut_no_term(monkeypatch):
     text = " ".join(random.Random(1).choices(WORDS, k=500)) + "z" * 100
-    monkeypatch.setattr(divergence, "PIECE_BYTES", 7)
-    assert document_terms(text.encode()) == Counter(term.encode() for term in plain_terms(text))
+    monkeypatch.setattr(term_counts, "PIECE_BYTES", 7)
+    assert term_counts.document_terms(text.encode()) == Counter(term.encode() for term in plain_terms(text))
+
+
+def test_a_task_that_hands_on_its_counts_early_loses_none(rows, monkeypatch):
+    monkeypatch.setattr(term_counts, "_BUFFERED_COUNTS", 500)
+    docs = [(lang or "", len(source or ""), (text or "").encode()) for lang, source, text in rows]
+    batches = list(term_counts._count(3, iter([pa.record_batch(list(zip(*docs, strict=True)), names=list("abc"))])))
+    found = Counter()
+    for row in pa.Table.from_batches(batches).to_pylist():
+        terms = [term for term, width in zip(row["terms"], row["widths"], strict=True) for _ in range(width)]
+        for term, source, uses in zip(terms, row["sources"], row["uses"], strict=True):
+            found[row["lang"], source, term.decode()] += uses
+    assert len(batches) > 20 and found == Counter((*doc[:2], t) for doc in docs for t in plain_terms(doc[2].decode()))
 
 
 def test_a_very_long_text_counts_to_its_end(spark):
@@ -80,11 +93,12 @@ def test_a_very_long_text_counts_to_its_end(spark):
 
 def test_counts_beyond_ten_billion_stay_exact(spark, monkeypatch):
     uses = {"p": {"a": 7 * 10**12 + 1, "b": 3 * 10**12}, "q": {"a": 5}}
-    counts = [("en", term, 30, n, [source], [n]) for source, own in uses.items() for term, n in (own | {"": 0}).items()]
-    schema = "lang string, term string, documents bigint, total bigint, sources array<string>, uses array<bigint>"
-    monkeypatch.setattr(divergence, "term_counts", lambda _: spark.createDataFrame(counts, schema))
+    docs = spark.createDataFrame([("en", source, None) for source in uses], SCHEMA)
+    ids, overall = dict(docs.selectExpr("source", "xxhash64(source)").collect()), Counter(uses["p"]) + Counter(a=5)
+    cells = [("en", t, ids[source], n, overall[t], source == "p") for source in uses for t, n in uses[source].items()]
+    monkeypatch.setattr(divergence, "common_term_counts", lambda *_: spark.createDataFrame(cells, term_counts.CELLS))
     p, q = (plain_shares(Counter(own), "ab", Audit()) for own in uses.values())
-    distances = audit_sources(spark.range(0)).where("part = 'pair'").select("value")
+    distances = audit_sources(docs).where("part = 'pair'").select("value")
     assert rows_of(distances) == [(abs(p["a"] - q["a"]) + abs(p["b"] - q["b"]),)] * 2
 
 
