@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The lookup tables of one expression go to every task, so together they stay within both limits.
-MAX_INLINE_KEYS = 100_000
-MAX_INLINE_BYTES = 32 * 2**20
+MAX_INLINE_KEYS = 10_000
+MAX_INLINE_BYTES = 4 * 2**20
 
 MAX_MAP_KEYS = 256
 KEYS_PER_BUCKET = 8
