@@ -35,6 +35,8 @@ SCENARIOS = 1 << 15
 _SLICE = 1 << 10
 _GROUPS_AT_ONCE = 128
 _DRAWS_AT_ONCE = 1 << 18
+# A loan whose outcome has less variance than this is drawn once, whatever its weight.
+_NO_DOUBT = 1e-15
 
 
 def loss_forecast(
@@ -112,7 +114,7 @@ def _losses(
     """
     inner = probability.clip(math.ulp(0), math.nextafter(1, 0))
     threshold = np.fromiter(map(NormalDist().inv_cdf, inner.tolist()), float, len(inner))
-    share = exposure / np.maximum(at_stake, exposure)
+    share = exposure / np.maximum(at_stake, exposure) * (probability * (1 - probability) > _NO_DOUBT)
     n_draws = 2 ** np.ceil(np.log2((2 * SCENARIOS * share).clip(1, SCENARIOS))).astype(int)
 
     losses = np.zeros(SCENARIOS)
