@@ -12,12 +12,17 @@ from pyspark.sql import SparkSession
 from creditloom.session import build_session
 from tests import datasets
 
+JAVA_OPTIONS = "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs gain more from a quick compiler and quick sockets than from optimised code.
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
