@@ -16,7 +16,6 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import PIECE_BYTES, as_lists, limit_batches, offsets_of, ranges, rows_in, text_or_empty
 
