@@ -101,12 +101,15 @@ def validate_export(
 
     def validate(file_name: str, table_name: str, header_line: str) -> DataFrame:
         types = csv.declared_types(csv.split_header(spark, header_line), schema)
+        # While they are checked, fields give way to the columns that describe their line.
+        fields = csv.column_names([LINE_ID, LINE, REASON, *types])[-len(types) :]
+        field_types = dict(zip(fields, types.values(), strict=True))
         own = spread(lines.where(F.col("file_name") == file_name), LINE_ID, MIN_LINES_PER_TASK)
         # Parsing is the costly step, so it is done once and the steps that follow read typed columns.
         with temporary_folder(spark, "checked-lines") as scratch:
-            marked = mark_repeated_ids(write_table(check_lines(own, types), scratch, "lines"))
+            marked = mark_repeated_ids(write_table(check_lines(own, field_types), scratch, "lines"))
             is_sound = F.col(REASON).isNull()
-            sound = marked.where(is_sound).select(*map(quoted, types))
+            sound = marked.where(is_sound).select(*map(quoted, fields)).toDF(*types)
             faulty = marked.where(~is_sound).select(LINE_ID, F.lit(file_name).alias("file_name"), REASON, LINE)
             writes = {
                 "sound": partial(write_table, sound, staging, table_name),

@@ -7,12 +7,13 @@ double and dates for dates, which would silently change the role of a column in
 Files are read as raw lines, so that conversion, validation and the stream skip and parse by the same rules.
 Spark's own reader would also skip a line of control characters, and so hide a damaged one.
 
-A frame of *records* has a text column for every header name, and `EXCESS_LINE`, which holds the
+A frame of *records* has a text column for every field of the header, and `EXCESS_LINE`, which holds the
 whole line where it has more fields than the header and is null otherwise.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -20,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from creditloom.functions.cleaning import array_of, quoted, text_literal
 from creditloom.session import local_frame
+from creditloom.sources.quoted_lines import VISIBLE, joined_lines
 
 # The spellings of a missing value, besides the empty field. 'None' is text.
 MISSING_SPELLINGS = (
@@ -58,41 +60,52 @@ _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": EX
 _LINE = "_line"
 
 
-def read_header(spark: SparkSession, path: str, multi_line: bool = False) -> list[str]:
-    """The column names of a CSV file, or of a folder of files that each start with the header."""
-    return spark.read.options(**_DIALECT).csv(path, header=True, multiLine=multi_line).columns
-
-
 def split_header(spark: SparkSession, header_line: str) -> list[str]:
-    """The column names in a header line."""
+    """The fields of a header line. Some may be empty or repeated."""
     header = local_frame(spark, [(header_line,)], "line string")
     slots = [f"_{place}" for place in range(header_line.count(",") + 1)]
-    names, count = header.select(_parsed("line", slots), _field_count("line")).first()
-    return [name or slot for name, slot in zip(names[:count], slots, strict=False)]
+    fields, count = header.select(_parsed("line", slots), _field_count("line")).first()
+    return [field or "" for field in fields[:count]]
+
+
+def column_names(header: Sequence[str]) -> list[str]:
+    """A name of its own for each field of a header, spelled as pandas spells them.
+
+    An empty field is 'Unnamed: <place>'. A name that came before, in any case, gets the first free '.1', '.2', ...
+    """
+    given = [field or f"Unnamed: {place}" for place, field in enumerate(header)]
+    spoken_for, used, names = {name.lower() for name in given}, {EXCESS_LINE, _LINE}, []
+    for name in given:
+        numbered = (f"{name}.{number}" for number in itertools.count(1))
+        free = (other for other in numbered if other.lower() not in used | spoken_for)
+        names.append(next(free) if name.lower() in used else name)
+        used.add(names[-1].lower())
+    return names
 
 
 def read_records(spark: SparkSession, path: str, multi_line: bool = False, skip: str = BLANK_LINE) -> DataFrame:
-    """The records of a CSV file. Lines that match `skip` are left out, and short lines are padded with nulls.
+    """The records of a CSV file, or of a folder of files that each start with the same header.
 
-    `multi_line` allows line breaks inside quotes, at the price of one task for each file; lines are then
-    found, and blank ones skipped, by Spark's own reader.
+    Lines that match `skip` are left out, and short lines are padded with nulls. `multi_line` allows line breaks
+    inside quotes, at the price of a checkpoint of the lines. Files without a header raise a ValueError.
     """
-    names = read_header(spark, path, multi_line)
-    if not multi_line:
-        return _file_records(spark.read.text(path), names, skip)
-    reader = spark.read.options(**_DIALECT, header=True, enforceSchema=False, multiLine=True)
-    return _mark_excess(reader.csv(path, _text_schema(names)), names)
+    lines = joined_lines(spark, path) if multi_line else spark.read.text(path)
+    first = lines.where("is_header" if multi_line else F.col("value").rlike(VISIBLE)).first()
+    if first is None:
+        raise ValueError(f"{path} has no header")
+    return _file_records(lines if multi_line else _marked_lines(lines), split_header(spark, first.value), skip)
 
 
-def stream_records(reader: DataStreamReader, folder: str, names: Sequence[str], skip: str = BLANK_LINE) -> DataFrame:
+def stream_records(reader: DataStreamReader, folder: str, header: Sequence[str], skip: str = BLANK_LINE) -> DataFrame:
     """The records of the files that arrive in `folder`. A file with another header stops the stream."""
-    return _file_records(reader.text(folder), names, skip)
+    return _file_records(_marked_lines(reader.text(folder)), header, skip)
 
 
 def parse_records(lines: DataFrame, names: Sequence[str], line: str = "line", skip: str = BLANK_LINE) -> DataFrame:
     """The records of the raw data lines that do not match `skip`, beside their table's own columns."""
     parsed = lines.where(~F.col(line).rlike(skip)).select("*", F.inline_outer(F.array(_parsed(line, names))))
-    return _mark_excess(parsed, names)
+    # Spark reports short and long lines alike; only the long ones are a fault.
+    return parsed.withColumn(EXCESS_LINE, F.when(_field_count(EXCESS_LINE) > len(names), F.col(EXCESS_LINE)))
 
 
 def read_rejected(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
@@ -128,10 +141,10 @@ def typed_value(name: str, data_type: str, missing: Sequence[str] = MISSING_SPEL
     return f"IF({fits}, try_cast({field} AS {data_type}), NULL)"
 
 
-def declared_types(names: Sequence[str], schema: StructType) -> dict[str, str]:
-    """The type that `schema` gives each header name; names that it lacks stay text."""
+def declared_types(header: Sequence[str], schema: StructType) -> dict[str, str]:
+    """The type that `schema` gives each of a header's `column_names`; those that it lacks stay text."""
     known = {field.name.lower(): field.dataType.simpleString() for field in schema}
-    return {name: known.get(name.lower(), "string") for name in names}
+    return {name: known.get(name.lower(), "string") for name in column_names(header)}
 
 
 def infer_types(records: DataFrame, missing: Sequence[str] = MISSING_SPELLINGS) -> tuple[dict[str, str], int]:
@@ -189,21 +202,24 @@ def read_csv(
     return typed_table(records, types, missing)
 
 
-def _file_records(text: DataFrame, names: Sequence[str], skip: str) -> DataFrame:
-    """The records of a scan of text files, each of which has to start with the header of `names`.
+def _marked_lines(text: DataFrame) -> DataFrame:
+    """Each line (`value`) of a scan of text files, its `file`, and whether it `is_header`.
 
     Such a scan has no line numbers, and a later line that equals the header is data. So headers are found by their
     order within a task, for which only a number of each line's file goes to Python.
     """
     line, file = F.col("value"), F.col("_metadata.file_path")
-    may_be_first = (F.col("_metadata.file_block_start") == 0) & line.rlike(r"[^\x00-\x20]")
+    may_be_first = (F.col("_metadata.file_block_start") == 0) & line.rlike(VISIBLE)
     is_header = F.arrow_udf(_is_first, "boolean").asNondeterministic()(F.when(may_be_first, F.xxhash64(file)))
-    marked = text.select(line, file.alias("file"), is_header.alias("is_header"))
+    return text.select(line, file.alias("file"), is_header.alias("is_header"))
+
 
-    expected = F.lower(F.lit(",".join(names).replace('"', "")))
+def _file_records(marked: DataFrame, header: Sequence[str], skip: str) -> DataFrame:
+    """The records of marked lines, whose files all have to start with `header`."""
+    line, expected = F.col("value"), F.lower(F.lit(",".join(header).replace('"', "")))
     fault = F.raise_error(F.format_string("%s does not start with the header %s", "file", expected))
     is_data = F.when(~F.col("is_header"), True).when(F.lower(F.replace(line, F.lit('"'))) != expected, fault)
-    return parse_records(marked.where(is_data).select(line.alias(_LINE)), names, _LINE, skip).drop(_LINE)
+    return parse_records(marked.where(is_data).select(line.alias(_LINE)), column_names(header), _LINE, skip).drop(_LINE)
 
 
 def _is_first(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -217,10 +233,6 @@ def _is_first(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(is_first)
 
 
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*names, EXCESS_LINE)])
-
-
 def _parsed(line: str, names: Sequence[str]) -> Column:
     ddl = ", ".join(f"{quoted(name)} STRING" for name in (*names, EXCESS_LINE))
     return F.from_csv(line, ddl, _DIALECT)
@@ -230,13 +242,3 @@ def _field_count(line: str) -> Column:
     """One more than the commas outside quoted fields."""
     unquoted = F.regexp_replace(line, r'(?<![^,])(?:"[^"]*+")++', "")
     return F.regexp_count(unquoted, F.lit(",")) + 1
-
-
-def _mark_excess(raw: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Spark reports short and long lines alike; only the long ones are a fault.
-
-    It also refuses to scan a file for those lines alone, as a count would, so the condition names a field too.
-    """
-    names_a_field = F.expr(f"coalesce(length({quoted(names[0])}), 0) >= 0")
-    is_too_long = (_field_count(EXCESS_LINE) > len(names)) & names_a_field
-    return raw.withColumn(EXCESS_LINE, F.when(is_too_long, F.col(EXCESS_LINE)))

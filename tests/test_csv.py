@@ -10,8 +10,10 @@ from pyspark.sql.types import StructType
 from creditloom.jobs.ingest import conversion_account, convert_csv, validate_export
 from creditloom.operators.validation import mark_repeated_ids
 from creditloom.session import session_settings
-from creditloom.sources.csv import read_csv, read_records, split_header
+from creditloom.sources.csv import column_names, read_csv, read_records, split_header
 from creditloom.sources.tables import list_tables, read_table
+from creditloom.streaming.landing import CsvLanding
+from creditloom.streaming.runtime import finish
 from tests.support import assert_same_rows, rows_of
 
 EXAMPLE = '''id,gaps,amount,day,flag,yn,note,empty
@@ -171,3 +173,38 @@ def test_a_file_with_another_header_is_refused(spark, csv_file, tmp_path):
     csv_file("b,a\n1,2\n", "second.csv")
     with pytest.raises(Exception, match="does not start with the header"):
         read_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_empty_and_repeated_header_fields_are_named_as_in_pandas(spark, csv_file, multi_line):
+    text = ',a,a,a.1,"",a\n0,1,2,3,4,5\n'
+    expected = pa.Table.from_pandas(pd.read_csv(io.StringIO(text)))
+    assert_same_rows(read_csv(spark, csv_file(text), multi_line=multi_line), expected)
+
+
+def test_names_that_spark_could_not_tell_apart_are_numbered_once():
+    names = column_names(["id", "ID", "_line", ""])
+    assert names == column_names(names) == ["id", "ID.1", "_line.1", "Unnamed: 3"]
+
+
+def test_validation_and_the_stream_take_any_header(spark, csv_file, tmp_path):
+    header, line = ",sk_id_curr,reason,line,reason", "0,7,a car,second,a house"
+    schema, output = StructType.fromDDL("sk_id_curr bigint"), str(tmp_path / "output")
+    expected = {"Unnamed: 0": "0", "sk_id_curr": 7, "reason": "a car", "line": "second", "reason.1": "a house"}
+
+    files = spark.createDataFrame([("f", "checked", header)], "file_name string, table_name string, header_line string")
+    lines = spark.createDataFrame([(1, "f", line)], "line_id long, file_name string, line string")
+    assert validate_export(files, lines, schema, output).isEmpty()
+    assert read_table(spark, output, "checked").first().asDict() == expected
+
+    (tmp_path / "arrivals").mkdir()
+    csv_file(f"{header}\n{line}\n", "arrivals/first.csv")
+    landing = CsvLanding(spark, output, "landed", split_header(spark, header), schema)
+    finish(landing.start(str(tmp_path / "arrivals")))
+    assert [row.asDict() for row in landing.read().collect()] == [expected]
+
+
+@pytest.mark.parametrize(("text", "multi_line"), [("", False), ("", True), ("\n \n", True)])
+def test_a_file_without_a_header_is_refused(spark, csv_file, text, multi_line):
+    with pytest.raises(ValueError, match="has no header"):
+        read_csv(spark, csv_file(text), multi_line=multi_line)
