@@ -72,7 +72,7 @@ class Design:
             own for own, paired in zip(layout.places, paired_sizes, strict=True) if paired < own.stop - own.start
         ]
         rows = training.rows.select(INPUTS, "label", F.expr(fold).alias("fold"))
-        self._blocks = Blocks(rows, self._layout.pack, many_passes=False)
+        self._blocks = Blocks(rows, partial(layout.pack, paired_sizes), many_passes=False)
 
     def __enter__(self) -> Design:
         return self
@@ -138,7 +138,8 @@ class Design:
 class _Layout:
     """Products with the design matrix X of a block, which holds category indexes and not their indicators.
 
-    The index after a column's categories stands for unseen ones, and has no place in a vector.
+    The index after a column's categories stands for unseen ones, and has no place in a vector. A block touches only
+    the places of its own categories, so its work does not grow with the vocabulary.
     """
 
     def __init__(self, sizes: Sequence[int], n_numbers: int) -> None:
@@ -146,33 +147,42 @@ class _Layout:
         self.places = [slice(end - size, end) for size, end in zip(sizes, accumulate(sizes), strict=True)]
         self.width = self.n_indicators + n_numbers
 
-    def pack(self, batch: pa.RecordBatch) -> Iterator[Block]:
+    def pack(self, paired_sizes: Sequence[int], batch: pa.RecordBatch) -> Iterator[Block]:
         """A block for each fold in the batch. Its `numbers` end in a 1 for the intercept.
 
-        No finite weight fits an infinity, so that is read as missing.
+        Its `cells` point into the `places` that it uses, or just past them for an unseen category. Its `indexes` are
+        for the layout of `paired_sizes`, to which all other categories look unseen. No finite weight fits an
+        infinity, so that is read as missing.
         """
         inputs = np.nan_to_num(as_matrix(batch[INPUTS]), posinf=0, neginf=0)
         label, fold = batch["label"].to_numpy(), batch["fold"].to_numpy()
+        sizes = np.array(self.sizes, np.int64)
         for number in np.unique(fold):
             own = inputs[fold == number]
+            indexes = own[:, : len(sizes)].astype(np.int64)
+            positions = np.where(indexes < sizes, sizes.cumsum() - sizes + indexes, self.n_indicators)
+            places, cells = np.unique(positions, return_inverse=True)
             yield {
-                "indexes": own[:, : len(self.sizes)].T.astype(np.int32, order="C"),
-                "numbers": np.column_stack([own[:, len(self.sizes) :], np.ones(len(own))]),
+                "places": places[places < self.n_indicators],
+                "cells": cells.reshape(indexes.shape).T.astype(np.int32, order="C"),
+                "indexes": np.minimum(indexes, paired_sizes).T.astype(np.int32, order="C"),
+                "numbers": np.column_stack([own[:, len(sizes) :], np.ones(len(own))]),
                 "label": label[fold == number],
                 "fold": number,
             }
 
     def margins(self, block: Block, weights: np.ndarray) -> np.ndarray:
         """X w."""
-        margins = block["numbers"] @ weights[self.n_indicators :]
-        for places, _, index in self._categoricals(block):
-            margins += np.append(weights[places], 0).take(index)
+        margins, used = block["numbers"] @ weights[self.n_indicators :], np.append(weights[block["places"]], 0)
+        for cells in block["cells"]:
+            margins += used.take(cells)
         return margins
 
-    def column_sums(self, block: Block, row_weights: np.ndarray) -> np.ndarray:
-        """X' v."""
-        counts = [np.bincount(index, row_weights, size + 1)[:size] for _, size, index in self._categoricals(block)]
-        return np.concatenate([*counts, row_weights @ block["numbers"]])
+    def add_column_sums(self, sums: np.ndarray, block: Block, row_weights: np.ndarray) -> None:
+        """Add X' v."""
+        places, cells = block["places"], block["cells"]
+        sums[places] += np.bincount(cells.ravel(), np.tile(row_weights, len(cells)), len(places) + 1)[:-1]
+        sums[self.n_indicators :] += row_weights @ block["numbers"]
 
     def indicators(self, block: Block) -> np.ndarray:
         """The indicators of X, one row for each."""
@@ -202,7 +212,7 @@ def _sum_inputs(layout: _Layout, n_folds: int, blocks: Iterator[Block]) -> Sums:
     positives, sums = np.zeros(n_folds), np.zeros((n_folds, layout.width))
     for block in blocks:
         positives[block["fold"]] += block["label"].sum()
-        sums[block["fold"]] += layout.column_sums(block, np.ones(len(block["label"])))
+        layout.add_column_sums(sums[block["fold"]], block, np.ones(len(block["label"])))
     return [positives, sums]
 
 
@@ -226,9 +236,7 @@ def _sum_derivatives(layout: _Layout, paired: _Layout, points: Sequence[Point],
     shapes = ((), (), (layout.width,), (paired.width, paired.width), (layout.width,))
     rows, losses, gradients, upper, last_rows = (np.zeros((len(points), *shape)) for shape in shapes)
     for block in blocks:
-        # To the paired layout, the categories that it leaves out look like unseen ones.
-        narrow = block | {"indexes": np.minimum(block["indexes"], np.array(paired.sizes, np.int32)[:, None])}
-        label, indicators = block["label"], paired.indicators(narrow)
+        label, indicators = block["label"], paired.indicators(block)
         for number, point in enumerate(points):
             if block["fold"] not in point.folds:
                 continue
@@ -236,9 +244,9 @@ def _sum_derivatives(layout: _Layout, paired: _Layout, points: Sequence[Point],
             p = probability(margins)
             rows[number] += row_weights.sum()
             losses[number] += row_weights @ log_losses(margins, label)
-            gradients[number] += layout.column_sums(block, row_weights * (p - label))
-            last_rows[number] += layout.column_sums(block, row_weights * p * (1 - p))
-            paired.add_products(upper[number], narrow, indicators, row_weights * p * (1 - p))
+            layout.add_column_sums(gradients[number], block, row_weights * (p - label))
+            layout.add_column_sums(last_rows[number], block, row_weights * p * (1 - p))
+            paired.add_products(upper[number], block, indicators, row_weights * p * (1 - p))
     return [rows, losses, gradients, upper, last_rows]
 
 
@@ -246,7 +254,8 @@ def _sum_products(layout: _Layout, point: Point, vector: np.ndarray, blocks: Ite
     product = np.zeros(layout.width)
     for block in blocks:
         if block["fold"] in point.folds:
-            product += layout.column_sums(block, _row_curvatures(layout, point, block) * layout.margins(block, vector))
+            changes = _row_curvatures(layout, point, block) * layout.margins(block, vector)
+            layout.add_column_sums(product, block, changes)
     return [product]
 
 
@@ -255,7 +264,8 @@ def _sum_number_cells(layout: _Layout, point: Point, blocks: Iterator[Block]) ->
     for block in blocks:
         if block["fold"] in point.folds:
             curvatures = _row_curvatures(layout, point, block)
-            cells += [layout.column_sums(block, curvatures * number) for number in block["numbers"].T]
+            for sums, number in zip(cells, block["numbers"].T, strict=True):
+                layout.add_column_sums(sums, block, curvatures * number)
     return [cells.T]
 
 
