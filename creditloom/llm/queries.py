@@ -120,7 +120,7 @@ def source_divergence(spark: SparkSession, data_root: str) -> DataFrame:
 def compressed_vectors(spark: SparkSession, data_root: str) -> DataFrame:
     """Every embedding as a 16-byte code, with its error, that of all rows of its label, and the codebooks' digest."""
     coded, books = compress(read_table(spark, data_root, "embeddings").select("vec_id", "embedding", "label"))
-    by_label = stored(coded.groupBy(F.col("label").alias("group")).agg(F.sum("error").alias("label_error")))
+    by_label = stored(coded.groupBy(F.col("label").alias("group")).agg(F.try_sum("error").alias("label_error")))
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("group"))).select(
         "vec_id",
         F.lower(F.hex("code")).alias("code"),

@@ -5,7 +5,7 @@ entry that stayed fixed is as far from a part as it was, so it cannot beat an as
 Such a part looks only at the entries that moved; the others search their whole codebook again.
 
 All numbers are integers, so the result is that of plain Lloyd rounds for any file layout. Vectors are never
-shuffled: a round is one map over a stored table, and only the sums of each entry travel.
+shuffled: a round is one map over a stored table, which then replaces the last, and only the sums of each entry travel.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.arrays import as_matrix
@@ -53,10 +54,14 @@ class Assignment(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Codebooks:
-    """The integer `entries` by part, entry and position within the part, and the `scale` of their numbers."""
+    """The integer `entries` by part, entry and position within the part, and the `scale` of their numbers.
+
+    Positions beyond the vectors' `length` only fill up the last parts, and are 0.
+    """
 
     entries: np.ndarray
     scale: int
+    length: int | None = None
 
     def digest(self) -> str:
         """The SHA-256 of all components in decimal, joined by commas, which names this version of the codebooks."""
@@ -90,35 +95,27 @@ def compress(vectors: DataFrame, quantiser: Quantiser = Quantiser()) -> tuple[Da
     an id go by their vectors, and those without one come last. A round moves each entry to the floor of its parts'
     mean, and an unused entry stays. Ties go to the lower index. Repeated rows all count and all get a code.
 
-    Vectors that are null or empty, hold a null or non-finite number, or differ from the commonest length are left
-    out; if none is left, so are the result and the codebooks. A length that the parts do not divide, and numbers
-    whose squared distances would overflow 64 bits, raise a ValueError. Columns with the names of the results are
-    replaced, and all others kept.
+    Vectors that are null or empty, or hold a null or non-finite number, are left out. A length that the parts do not
+    divide is filled up with zeros. A *stray* vector, which differs from the commonest length or has a number too large
+    for distances in 64 bits, trains nothing and keeps its row, with null for both results. An error beyond 64 bits is
+    null too. With nothing to train on, the codebooks are empty. Columns with the names of the results are replaced,
+    and all others kept.
     """
-    carried = [name for name in vectors.columns if name.lower() not in ("embedding", "code", "error")]
+    carried = [quoted(name) for name in vectors.columns if name.lower() not in ("embedding", "code", "error")]
     is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    usable = vectors.where(is_finite & (F.size("embedding") > 0))
-    if not (length := _common_length(usable, quantiser)):
-        nothing = usable.limit(0).selectExpr(*map(quoted, carried), "binary('') AS code", "0L AS error")
-        return nothing, Codebooks(np.zeros((quantiser.parts, 0, 0), np.int64), quantiser.scale)
-
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * quantiser.scale)).alias("vector")
-    rows = usable.where(F.size("embedding") == length).select(F.struct(*map(quoted, carried)).alias("row"), whole)
-    seeds = rows.orderBy(F.asc_nulls_last("row.vec_id"), "vector").limit(quantiser.entries).select("vector").collect()
-    books = Codebooks(np.reshape(seeds, (len(seeds), quantiser.parts, -1)).swapaxes(0, 1).copy(), quantiser.scale)
+    usable, own_length = vectors.where(is_finite & (F.size("embedding") > 0)), _codable_length(quantiser)
+    by_length = usable.groupBy(own_length.alias("length")).count()
+    lengths = [row.length for row in by_length.sort(F.col("length") == 0, F.desc("count"), "length").take(2)]
+    uncoded = *carried, "binary(NULL) AS code", "bigint(NULL) AS error"
+    if not any(lengths):
+        return usable.selectExpr(*uncoded), Codebooks(np.zeros((quantiser.parts, 0, 0), np.int64), quantiser.scale)
 
-    limit_batches(vectors)
-    with temporary_folder(vectors.sparkSession, "vector-codes") as work:
-        rows = _assigned(rows, books, None)
-        for _ in range(quantiser.rounds):
-            rows = stored(rows, work)
-            earlier, books = books, _updated(rows, books)
-            has_moved = (books.entries != earlier.entries).any(axis=2)
-            if not has_moved.any():
-                break
-            rows = _assigned(rows, books, has_moved)
-        error = F.aggregate("distances", F.lit(0).cast("bigint"), lambda total, part: total + part).alias("error")
-        return stored(rows.select("row.*", "code", error)), books
+    length, *stray_lengths = lengths
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * quantiser.scale))
+    filled = F.concat(whole, F.array_repeat(F.lit(0).cast("bigint"), -length % quantiser.parts))
+    rows = usable.where(own_length == length).select(F.struct(*carried).alias("row"), filled.alias("vector"))
+    coded, books = _trained(rows, quantiser, length)
+    return coded.union(usable.where(own_length != length).selectExpr(*uncoded)) if stray_lengths else coded, books
 
 
 def restore(coded: DataFrame, books: Codebooks) -> DataFrame:
@@ -127,24 +124,41 @@ def restore(coded: DataFrame, books: Codebooks) -> DataFrame:
 
     def look_up(codes: pa.Array) -> list[list]:
         def vector(code: bytes) -> np.ndarray | None:
-            is_valid = len(code) == n_parts and max(code) < n_entries
-            return (books.entries[range(n_parts), list(code)].ravel() + 0.5) / books.scale if is_valid else None
+            if len(code) != n_parts or max(code) >= n_entries:
+                return None
+            return (books.entries[range(n_parts), list(code)].ravel()[: books.length] + 0.5) / books.scale
 
         return [list(map(vector, codes.to_pylist()))]
 
     return with_computed(coded, F.coalesce("code", F.lit(b"")), "embedding array<double>", look_up)
 
 
-def _common_length(usable: DataFrame, quantiser: Quantiser) -> int:
-    """The length of most vectors, the shorter on a tie, after checking that they can be coded; 0 without vectors."""
-    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding")).cast("double")
-    by_length = usable.groupBy(F.size("embedding").alias("length")).agg(F.count("*").alias("rows"), F.max(largest))
-    length, _, largest = by_length.orderBy(F.desc("rows"), "length").first() or (0, 0, 0.0)
-    if length % quantiser.parts:
-        raise ValueError(f"vectors of {length} numbers cannot be cut into {quantiser.parts} equal parts")
-    if 2 * (largest * quantiser.scale + 1) * math.sqrt(length) >= 2**31.5:
-        raise ValueError(f"a component of {largest:g} is too large for exact distances; lower the scale")
-    return length
+def _codable_length(quantiser: Quantiser) -> Column:
+    """The length of a vector; 0 if two parts with numbers as large as its own could be 2 ** 63 apart."""
+    length, largest = F.size("embedding"), F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    diagonal = 2 * (largest.cast("double") * quantiser.scale + 1) * F.sqrt(F.ceil(length / quantiser.parts))
+    return F.when(diagonal < 2**31.5, length).otherwise(0)
+
+
+def _trained(rows: DataFrame, quantiser: Quantiser, length: int) -> tuple[DataFrame, Codebooks]:
+    """The result of `compress` for rows of an integer `vector` and a `row` of their other columns."""
+    seeds = rows.orderBy(F.asc_nulls_last("row.vec_id"), "vector").limit(quantiser.entries).select("vector").collect()
+    entries = np.reshape(seeds, (len(seeds), quantiser.parts, -1)).swapaxes(0, 1).copy()
+    books = Codebooks(entries, quantiser.scale, length)
+
+    limit_batches(rows)
+    rows = _assigned(rows, books, None)
+    with ExitStack() as current:
+        for _ in range(quantiser.rounds):
+            with current.pop_all():
+                rows = stored(rows, current.enter_context(temporary_folder(rows.sparkSession, "vector-codes")))
+            earlier, books = books, _updated(rows, books)
+            has_moved = (books.entries != earlier.entries).any(axis=2)
+            if not has_moved.any():
+                break
+            rows = _assigned(rows, books, has_moved)
+        error = F.aggregate("distances", F.lit(0).cast("bigint"), F.try_add).alias("error")
+        return stored(rows.select("row.*", "code", error)), books
 
 
 def _nearest(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -196,7 +210,7 @@ def _updated(rows: DataFrame, books: Codebooks) -> Codebooks:
     entries = books.entries.copy()
     for cell, total, parts in sums.collect():
         entries.flat[cell] = int(total) // parts
-    return Codebooks(entries, books.scale)
+    return replace(books, entries=entries)
 
 
 def _indexes(codes: pa.Array) -> np.ndarray:

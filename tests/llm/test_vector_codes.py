@@ -3,6 +3,7 @@
 import hashlib
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from creditloom.llm import vector_codes
 from creditloom.llm.queries import compressed_vectors
 from creditloom.llm.vector_codes import Codebooks, Quantiser, compress, restore
+from creditloom.session import shared_folder
 from creditloom.sources.tables import read_table, write_table
 from tests.support import rows_of
 
@@ -59,7 +61,7 @@ def test_a_part_whose_entry_stayed_is_compared_with_moved_entries_only(monkeypat
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    unusable = [None, [], [1.0, None], [math.nan, 0.0], [-math.inf, 0.0], [1.0] * 4]
+    unusable = [None, [], [1.0, None], [math.nan, 0.0], [-math.inf, 0.0]]
     rows = [*enumerate(unusable), (None, [9.0, 9.0]), (7, [2.0, 2.0]), (7, [0.0, 0.0]), (7, [0.0, 0.0])]
     vectors = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "'x' AS CODE", "1 AS vector", "2 AS `row.a`")
     coded, books = compress(vectors, Quantiser(parts=2, entries=3, rounds=0, scale=1))
@@ -69,10 +71,42 @@ def test_odd_rows_and_clashing_columns(spark):
     assert (nothing.count(), nothing.dtypes, books.entries.size) == (0, coded.dtypes, 0)
 
 
-@pytest.mark.parametrize(("vector", "message"), [([1.0] * 17, "equal parts"), ([1e30] * 16, "too large")])
-def test_vectors_that_cannot_be_coded_exactly_are_refused(spark, vector, message):
-    with pytest.raises(ValueError, match=message):
-        compress(spark.createDataFrame([(1, vector)], SCHEMA))
+def test_stray_vectors_keep_their_rows_and_change_no_other_code(spark):
+    vectors, quantiser = (np.random.default_rng(3).integers(-99, 99, (40, 4)) / 8).tolist(), Quantiser(2, 5)
+    strays = [[1e30] * 4, [0.0, 0.0, -1e7, 0.0], [1.0] * 6, [1.0]]
+    coded, books = compress(spark.createDataFrame(list(enumerate([*strays, *vectors], -4)), SCHEMA), quantiser)
+    codes, errors, entries = plain_lloyd(vectors, quantiser)
+    assert rows_of(coded) == [*((n, None, None) for n in range(-4, 0)), *zip(range(40), codes, errors, strict=True)]
+    assert books.entries.tolist() == entries.tolist()
+
+    alone, books = compress(spark.createDataFrame([(1, strays[0])], SCHEMA), quantiser)
+    assert (rows_of(alone), books.entries.size) == ([(1, None, None)], 0)
+
+
+def test_errors_are_exact_up_to_64_bits_and_null_beyond(spark):
+    far = 2.0**30
+    vectors = spark.createDataFrame([(0, [-far, -far]), (1, [far, 3.0]), (2, [far, far])], SCHEMA)
+    coded, _ = compress(vectors, Quantiser(parts=2, entries=1, rounds=0, scale=1))
+    assert rows_of(coded) == [(0, b"\0\0", 0), (1, b"\0\0", 2**62 + (2**30 + 3) ** 2), (2, b"\0\0", None)]
+
+
+def test_a_length_that_the_parts_do_not_divide_is_filled_with_zeros(spark):
+    vectors, quantiser = np.random.default_rng(4).integers(-99, 99, (30, 10)) / 8, Quantiser(parts=4, entries=6)
+    coded, books = compress(spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA), quantiser)
+    codes, errors, _ = plain_lloyd(np.pad(vectors, [(0, 0), (0, 2)]), quantiser)
+    assert rows_of(coded) == list(zip(range(30), codes, errors, strict=True))
+    assert restore(coded, books).where("size(embedding) = 10").count() == 30
+
+
+def test_each_round_removes_the_table_of_the_one_before(spark, monkeypatch):
+    held, updated = [], vector_codes._updated
+
+    def tables():
+        return len(list(Path(shared_folder(spark)).glob("vector-codes-*/*")))
+
+    monkeypatch.setattr(vector_codes, "_updated", lambda *arguments: held.append(tables()) or updated(*arguments))
+    compress(spark.createDataFrame([(n, [float(n)]) for n in range(100)], SCHEMA), Quantiser(1, 4, rounds=3))
+    assert (held, tables()) == ([1, 1, 1], 0)
 
 
 def test_very_long_vectors_are_restored_to_within_the_scale(spark):
