@@ -6,6 +6,7 @@ that a source lacks have the same share there, so they are summed in closed form
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,13 +86,14 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     Null `text`, `lang` and `source` are empty, and other columns are not read. Texts of any length count whole, and
     so does every repeated row. A source without terms is compared like any other, and where a language keeps no
     term all distances are 0. Ties go to the item that sorts first in UTF-8. An empty table gives an empty one.
-    Sources are told apart by a 64-bit hash of their name.
     """
     names = [text_or_empty(name).alias(name) for name in ("lang", "source")]
-    docs = docs.select(*names, "text").withColumn("source_id", F.xxhash64("source"))
+    docs = docs.select(*names, "text")
     with temporary_folder(docs.sparkSession, "divergence") as work:
-        cells = stored(common_term_counts(docs, audit.min_documents), work)
-        sources = stored(_sources(docs.drop("text").distinct(), cells, audit), work)
+        occurring = stored(docs.drop("text").distinct(), work)
+        source_id = _source_id(occurring)
+        cells = stored(common_term_counts(docs.select("*", source_id), audit.min_documents), work)
+        sources = stored(_sources(occurring.select("*", source_id), cells, audit), work)
         shares = cells.join(sources, ["lang", "source_id"]).withColumn("share", _share("uses", "total", audit))
         excess = F.col("share") - _share("lang_uses", "lang_total", audit)
         typical = shares.select("lang", "source", F.col("term").alias("item"), excess.alias("value"))
@@ -99,6 +101,12 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
         return stored(_ranked(_distances(shares, sources, audit), "pair").union(top_terms))
 
 
+def _source_id(occurring: DataFrame) -> Column:
+    """A hash of the name, with the first salt that tells all sources of a language apart. So no text is joined."""
+    hashes = (F.xxhash64(F.lit(salt), "source").alias("source_id") for salt in itertools.count())
+    return next(own for own in hashes if occurring.groupBy("lang", own).count().where("count > 1").isEmpty())
+
+
 def _share(uses: str, total: str, audit: Audit) -> Column:
     """In decimals for the few counts of a large corpus whose product with `PARTS` is beyond 64 bits."""
     count, divisor = f"bigint({uses} + {audit.smoothing})", f"greatest({total} + {audit.smoothing} * n_terms, 1)"

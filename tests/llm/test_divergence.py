@@ -68,6 +68,13 @@ def test_shares_by_hand_and_ties(spark):
     assert rows_of(found) == [*pairs, ("term", "a", 177_777_778, 1), ("term", "b", 177_777_778, 2)]
 
 
+def test_sources_whose_hashes_collide_stay_apart(spark):
+    rows = [("en", "news.example.org", "a a b"), ("en", "s0096479F7ttJQ4Q", "b c"), ("en", "third", "c")]
+    docs, audit = spark.createDataFrame(rows, SCHEMA), Audit(min_documents=1)
+    assert docs.selectExpr("xxhash64(0, source)").distinct().count() == 2
+    assert rows_of(audit_sources(docs, audit)) == plain_audit(rows, audit)
+
+
 def test_pieces_of_a_long_text_cut_no_term(monkeypatch):
     text = " ".join(random.Random(1).choices(WORDS, k=500)) + "z" * 100
     monkeypatch.setattr(term_counts, "PIECE_BYTES", 7)
@@ -94,7 +101,7 @@ def test_a_very_long_text_counts_to_its_end(spark):
 def test_counts_beyond_ten_billion_stay_exact(spark, monkeypatch):
     uses = {"p": {"a": 7 * 10**12 + 1, "b": 3 * 10**12}, "q": {"a": 5}}
     docs = spark.createDataFrame([("en", source, None) for source in uses], SCHEMA)
-    ids, overall = dict(docs.selectExpr("source", "xxhash64(source)").collect()), Counter(uses["p"]) + Counter(a=5)
+    ids, overall = dict(docs.selectExpr("source", "xxhash64(0, source)").collect()), Counter(uses["p"]) + Counter(a=5)
     cells = [("en", t, ids[source], n, overall[t], source == "p") for source in uses for t, n in uses[source].items()]
     monkeypatch.setattr(divergence, "common_term_counts", lambda *_: spark.createDataFrame(cells, term_counts.CELLS))
     p, q = (plain_shares(Counter(own), "ab", Audit()) for own in uses.values())
