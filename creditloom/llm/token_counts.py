@@ -32,15 +32,15 @@ _FIRST_REACH = 16
 class TokenCounter:
     """The merges and special strings of a byte-level BPE tokenizer. The other settings never change a count.
 
-    Working arrays cover `block_bytes` at a time, also of one long text, and a process keeps about `max_states`
-    compiled states, so memory is bounded.
+    Working arrays cover `block_bytes` at a time, also of one long text, and a process keeps about `max_compiled`
+    states and transitions, so memory is bounded.
     """
 
     merges: tuple[tuple[bytes, bytes], ...]
     special: tuple[bytes, ...] = ()
     chunk_bytes: int = 256
     block_bytes: int = 1 << 19
-    max_states: int = 400_000
+    max_compiled: int = 1_000_000
 
     def __post_init__(self) -> None:
         if not 0 < self.chunk_bytes <= 1 << 14 or self.block_bytes < 1:
@@ -64,7 +64,7 @@ class TokenCounter:
 
         totals, total, pending = np.zeros(len(text_edges), np.int64), 0, 0
         for start in range(0, len(data), self.block_bytes):
-            if len(merger) > self.max_states:
+            if len(merger) > self.max_compiled:
                 merger.forget()
             stop = min(start + self.block_bytes, len(data))
             ending = slice(*np.searchsorted(text_edges, [start, stop], "right"))

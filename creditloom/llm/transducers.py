@@ -119,7 +119,8 @@ class Merger:
         self.forget()
 
     def __len__(self) -> int:
-        return len(self._pending)
+        """The byte strings that it has tokenised: one for each state and each transition, which take its memory."""
+        return len(self._token_ends)
 
     def forget(self) -> None:
         """Drop all compiled states and transitions, to free their memory."""

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from creditloom.llm.bpe import DEFAULT_FILE, ByteBpe
 from creditloom.llm.queries import document_sizes
-from creditloom.llm.token_counts import TokenCounter, count_tokens
+from creditloom.llm.token_counts import TokenCounter, _compiled, count_tokens
 from creditloom.llm.transducers import scan
 from creditloom.sources.tables import read_table
 from tests.llm.support import documents, in_order
@@ -65,7 +65,7 @@ def test_the_scan_equals_following_the_maps_one_by_one():
 def test_awkward_texts_count_as_in_the_library_wherever_chunks_end(counter, expected, chunk, block, states):
     rng = random.Random(chunk)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randint(0, 25))) for _ in range(2000)]
-    assert counts(replace(counter, chunk_bytes=chunk, block_bytes=block, max_states=states), texts) == expected(texts)
+    assert counts(replace(counter, chunk_bytes=chunk, block_bytes=block, max_compiled=states), texts) == expected(texts)
 
 
 def test_all_short_sequences_of_character_classes(counter, expected):
@@ -85,6 +85,13 @@ def test_long_runs_whose_tokens_depend_on_where_they_began(counter, expected):
     assert counts(replace(counter, block_bytes=4000), texts) == expected(texts)
 
 
+def test_text_with_few_states_and_many_transitions_stays_within_the_bound():
+    rng, counter = random.Random(2), TokenCounter(tuple((bytes([a]), b"a") for a in b"bcdefghijklmnopqrstuvwxyz"))
+    word = bytes(rng.choices(range(ord("b"), ord("z") + 1), k=3000))
+    assert replace(counter, block_bytes=50, max_compiled=100).count([word]).tolist() == [len(word)]
+    assert len(_compiled(counter.merges)[1]._token_ends) <= 100 + 2 * 50
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_made_up_merges_count_as_plain_merging(seed):
     rng, tokens, merges = random.Random(seed), [b"a", b"b", b"c"], []
