@@ -1,4 +1,6 @@
+import math
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,3 +80,20 @@ def test_a_run_holds_only_the_stage_that_is_read_and_the_one_that_is_written(spa
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"step{number}", stage) for number in range(4)])
     assert corpus_pipeline.run(spark, small_root).count() == 200 and not folders()
     assert seen == [[], ["step0"], ["step1"], ["step2"]]
+
+
+def test_a_score_exactly_at_the_bound_counts_as_toxic_and_as_a_known_language(spark, small_root, monkeypatch):
+    def around(bound):
+        """Made-up documents whose texts are their scores."""
+        scores = math.nextafter(bound, 0), bound, math.nextafter(bound, 1)
+        return spark.createDataFrame(list(enumerate(map(repr, scores), -1)), "doc_id bigint, text string")
+
+    def scored(texts, _):
+        return texts.selectExpr("*", "double(text) AS toxicity", "double(text) AS lang_score", "'en' AS lang_pred")
+
+    for fit, apply in (("fit_toxicity_model", "score_toxicity"), ("fit_language_model", "identify_language")):
+        monkeypatch.setattr(corpus_pipeline, fit, lambda *_: SimpleNamespace(languages=["en"]))
+        monkeypatch.setattr(corpus_pipeline, apply, scored)
+    near_toxic, near_unknown = around(corpus_pipeline.MAX_TOXICITY), around(corpus_pipeline.MIN_LANGUAGE_SCORE)
+    assert ids(corpus_pipeline.drop_toxic(spark, near_toxic, small_root)) == {-1}
+    assert ids(corpus_pipeline.drop_unknown_languages(spark, near_unknown, small_root)) == {0, 1}
