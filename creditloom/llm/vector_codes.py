@@ -30,6 +30,36 @@ from creditloom.sources.files import temporary_folder
 
 _DISTANCES_AT_ONCE = 1 << 18
 
+_NEAREST_SQL = """
+    SELECT vec_id, part, entry, sum((x - y) * (x - y)) AS distance
+    FROM cells JOIN {books} USING (part, place) GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+"""
+_ROUND_SQL = f"""
+    SELECT part, entry, place, coalesce(floor(sum(x) / count(x))::BIGINT, any_value(y)) AS y
+    FROM ({_NEAREST_SQL}) JOIN cells USING (vec_id, part) RIGHT JOIN {{books}} USING (part, entry, place) GROUP BY ALL
+"""
+# Plain Lloyd rounds at the standard settings, for vectors of one length that 16 divides.
+VECTOR_CODES_SQL = f"""
+WITH kept AS (FROM embeddings WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])),
+numbers AS (
+    SELECT vec_id, len(embedding) // 16 AS width, generate_subscripts(embedding, 1) - 1 AS place, unnest(embedding) AS x
+    FROM kept
+),
+cells AS (SELECT vec_id, place // width AS part, place, floor(256 * x::DOUBLE)::BIGINT AS x FROM numbers),
+seeds AS (SELECT vec_id, row_number() OVER (ORDER BY vec_id) - 1 AS entry FROM kept QUALIFY entry < 64),
+seeded AS (SELECT part, entry, place, x AS y FROM cells JOIN seeds USING (vec_id)),
+moved_once AS ({_ROUND_SQL.format(books="seeded")}),
+moved_twice AS ({_ROUND_SQL.format(books="moved_once")}),
+coded AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error
+    FROM ({_NEAREST_SQL.format(books="moved_twice")}) GROUP BY vec_id
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(y, ',' ORDER BY part, entry, place)) FROM moved_twice) AS codebooks_sha256
+FROM coded JOIN kept USING (vec_id)
+"""
+
 
 @dataclass(frozen=True)
 class Quantiser:

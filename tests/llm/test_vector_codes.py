@@ -10,10 +10,10 @@ import pytest
 
 from creditloom.llm import vector_codes
 from creditloom.llm.queries import compressed_vectors
-from creditloom.llm.vector_codes import Codebooks, Quantiser, compress, restore
+from creditloom.llm.vector_codes import VECTOR_CODES_SQL, Codebooks, Quantiser, compress, restore
 from creditloom.session import shared_folder
 from creditloom.sources.tables import read_table, write_table
-from tests.support import rows_of
+from tests.support import assert_same_rows, expected_rows, rows_of
 
 SCHEMA = "vec_id bigint, embedding array<float>"
 
@@ -127,3 +127,19 @@ def test_the_codes_of_all_embeddings(spark, medium_root, tmp_path):
         by_label[label] += error
     expected = zip(ids, map(bytes.hex, codes), errors, map(by_label.get, labels), [digest] * len(ids), strict=True)
     assert rows_of(compressed_vectors(spark, str(tmp_path))) == list(expected)
+
+
+def test_the_stored_embeddings_get_the_codes_of_the_sql(spark, medium_root):
+    assert_same_rows(compressed_vectors(spark, medium_root), expected_rows(VECTOR_CODES_SQL, medium_root))
+
+
+@pytest.mark.parametrize("n_usable", [0, 5, 300])
+def test_copies_unusable_vectors_and_null_labels_agree_with_the_sql(spark, tmp_path, n_usable):
+    usable = (np.random.default_rng(2).integers(-3, 3, (n_usable, 32)) / 300).tolist()
+    usable[::3] = usable[:1] * len(usable[::3])
+    unusable = [None, *([0.5] * 31 + [last] for last in (None, math.nan, -math.inf))]
+    rows = [(place - 7, vector, place % 3 or None) for place, vector in enumerate([*unusable, *usable])]
+    write_table(spark.createDataFrame(rows, f"{SCHEMA}, label int"), str(tmp_path), "embeddings")
+    expected = expected_rows(VECTOR_CODES_SQL, tmp_path)
+    assert expected.num_rows == n_usable
+    assert_same_rows(compressed_vectors(spark, str(tmp_path)), expected)
