@@ -48,9 +48,9 @@ def convert_csv(
     """
 
     def convert(name: str, path: str) -> DataFrame:
-        records = csv.read_records(spark, path, multi_line)
-        header = records.columns[:-1]
-        types, n_rejected = csv.infer_types(records) if schema is None else (csv.declared_types(header, schema), None)
+        data = csv.read_lines(spark, path, multi_line)
+        records, header = data.records(), data.names
+        types, n_rejected = csv.infer_types(data) if schema is None else (csv.declared_types(header, schema), None)
         rejected = csv.rejected_lines(records) if multi_line else csv.read_rejected(spark, path, header)
         if n_rejected == 0:
             rejected = rejected.limit(0)

@@ -14,7 +14,9 @@ whole line where it has more fields than the header and is null otherwise.
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +61,22 @@ REJECTED = "rejected"
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": EXCESS_LINE, "columnPruning": "false"}
 _LINE = "_line"
 
+# The kinds of field that decide a column's type.
+_GAP, _WHOLE, _DECIMAL, _TRUTH, _TEXT = range(5)
+# A field that is sure to end at the next comma outside its quotes.
+_PLAIN_FIELD = r'"(?:[^"\x00]++|"")*+"|[^,"\r\n\x00]*+'
+
+
+class DataLines(NamedTuple):
+    """The raw `lines` below the header of a file, and the `names` of their fields."""
+
+    lines: DataFrame
+    names: Sequence[str]
+
+    def records(self, skip: str = BLANK_LINE) -> DataFrame:
+        """The records of the lines that do not match `skip`. Short lines are padded with nulls."""
+        return parse_records(self.lines, self.names, _LINE, skip).drop(_LINE)
+
 
 def split_header(spark: SparkSession, header_line: str) -> list[str]:
     """The fields of a header line. Some may be empty or repeated."""
@@ -83,22 +101,27 @@ def column_names(header: Sequence[str]) -> list[str]:
     return names
 
 
-def read_records(spark: SparkSession, path: str, multi_line: bool = False, skip: str = BLANK_LINE) -> DataFrame:
-    """The records of a CSV file, or of a folder of files that each start with the same header.
+def read_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataLines:
+    """The data lines of a CSV file, or of a folder of files that each start with the same header.
 
-    Lines that match `skip` are left out, and short lines are padded with nulls. `multi_line` allows line breaks
-    inside quotes, at the price of a checkpoint of the lines. Files without a header raise a ValueError.
+    `multi_line` allows line breaks inside quotes, at the price of a checkpoint of the lines. Files without a header
+    raise a ValueError.
     """
     lines = joined_lines(spark, path) if multi_line else spark.read.text(path)
     first = lines.where("is_header" if multi_line else F.col("value").rlike(VISIBLE)).first()
     if first is None:
         raise ValueError(f"{path} has no header")
-    return _file_records(lines if multi_line else _marked_lines(lines), split_header(spark, first.value), skip)
+    return _data_lines(lines if multi_line else _marked_lines(lines), split_header(spark, first.value))
+
+
+def read_records(spark: SparkSession, path: str, multi_line: bool = False, skip: str = BLANK_LINE) -> DataFrame:
+    """The records of `read_lines`, without the lines that match `skip`."""
+    return read_lines(spark, path, multi_line).records(skip)
 
 
 def stream_records(reader: DataStreamReader, folder: str, header: Sequence[str], skip: str = BLANK_LINE) -> DataFrame:
     """The records of the files that arrive in `folder`. A file with another header stops the stream."""
-    return _file_records(_marked_lines(reader.text(folder)), header, skip)
+    return _data_lines(_marked_lines(reader.text(folder)), header).records(skip)
 
 
 def parse_records(lines: DataFrame, names: Sequence[str], line: str = "line", skip: str = BLANK_LINE) -> DataFrame:
@@ -147,37 +170,22 @@ def declared_types(header: Sequence[str], schema: StructType) -> dict[str, str]:
     return {name: known.get(name.lower(), "string") for name in column_names(header)}
 
 
-def infer_types(records: DataFrame, missing: Sequence[str] = MISSING_SPELLINGS) -> tuple[dict[str, str], int]:
+def infer_types(
+    data: DataLines, missing: Sequence[str] = MISSING_SPELLINGS, n_guessed_from: int = 1000
+) -> tuple[dict[str, str], int]:
     """Choose the type of every column from all well-formed records, and count the other records, in one pass.
 
     A column without values is double. Whole numbers are bigint unless some are missing; other numbers
     are double; true and false are boolean; everything else is string.
-    """
-    kind = f"""CASE WHEN {is_present("value", missing)} IS NOT TRUE THEN 0
-                    WHEN {typed_value("value", "bigint", ())} IS NOT NULL THEN 1
-                    WHEN value RLIKE r'{DECIMAL_NUMBER}' THEN 2
-                    WHEN value RLIKE r'{TRUTH_VALUE}' THEN 3
-                    ELSE 4 END"""
-    gap, whole, decimal, truth = range(4)
-    names = records.drop(EXCESS_LINE).columns
-    # A rejected record gives a single cell, without a position.
-    fields = f"IF({EXCESS_LINE} IS NULL, {array_of(map(quoted, names), 'STRING')}, NULL)"
-    cells = records.selectExpr(f"posexplode_outer({fields}) AS (position, value)")
-    seen, n_rejected = [set() for _ in names], 0
-    for position, found, count in cells.groupBy("position", F.expr(kind)).count().collect():
-        if position is None:
-            n_rejected += count
-        else:
-            seen[position].add(found)
-
-    def choose(kinds: set[int]) -> str:
-        if kinds == {whole}:
-            return "bigint"
-        if kinds <= {gap, whole, decimal}:
-            return "double"
-        return "boolean" if kinds <= {gap, truth} else "string"
 
-    return {name: choose(kinds) for name, kinds in zip(names, seen, strict=True)}, n_rejected
+    The first `n_guessed_from` lines give a pattern for the lines that cannot change any type. Every line is matched
+    against it, and only the others are split into fields. So the guess saves time and never affects the result.
+    """
+    first = local_frame(data.lines.sparkSession, data.lines.take(n_guessed_from), data.lines.schema).coalesce(1)
+    guessed, _ = _field_kinds(data._replace(lines=first), missing)
+    is_familiar = F.concat(_LINE, F.lit(",")).rlike(_familiar_line(guessed, missing))
+    others, n_rejected = _field_kinds(data._replace(lines=data.lines.where(~is_familiar)), missing)
+    return {name: _type_of(a | b) for name, a, b in zip(data.names, guessed, others, strict=True)}, n_rejected
 
 
 def typed_table(records: DataFrame, types: Mapping[str, str], missing: Sequence[str] = MISSING_SPELLINGS) -> DataFrame:
@@ -197,9 +205,58 @@ def read_csv(
 
     The types are inferred, or else those of `schema`, which saves a pass.
     """
-    records = read_records(spark, path, multi_line)
-    types = infer_types(records, missing)[0] if schema is None else declared_types(records.columns[:-1], schema)
-    return typed_table(records, types, missing)
+    data = read_lines(spark, path, multi_line)
+    types = infer_types(data, missing)[0] if schema is None else declared_types(data.names, schema)
+    return typed_table(data.records(), types, missing)
+
+
+def _field_kinds(data: DataLines, missing: Sequence[str]) -> tuple[list[set[int]], int]:
+    """The kinds of field that each column has in the well-formed records, and the number of the other records."""
+    kind = f"""CASE WHEN {is_present("value", missing)} IS NOT TRUE THEN {_GAP}
+                    WHEN {typed_value("value", "bigint", ())} IS NOT NULL THEN {_WHOLE}
+                    WHEN value RLIKE r'{DECIMAL_NUMBER}' THEN {_DECIMAL}
+                    WHEN value RLIKE r'{TRUTH_VALUE}' THEN {_TRUTH}
+                    ELSE {_TEXT} END"""
+    # A rejected record gives a single cell, without a position.
+    fields = f"IF({EXCESS_LINE} IS NULL, {array_of(map(quoted, data.names), 'STRING')}, NULL)"
+    cells = data.records().selectExpr(f"posexplode_outer({fields}) AS (position, value)")
+    seen, n_rejected = [set() for _ in data.names], 0
+    for position, found, count in cells.groupBy("position", F.expr(kind)).count().collect():
+        if position is None:
+            n_rejected += count
+        else:
+            seen[position].add(found)
+    return seen, n_rejected
+
+
+def _type_of(kinds: set[int]) -> str:
+    if kinds == {_WHOLE}:
+        return "bigint"
+    if kinds <= {_GAP, _WHOLE, _DECIMAL}:
+        return "double"
+    return "boolean" if kinds <= {_GAP, _TRUTH} else "string"
+
+
+def _familiar_line(kinds: Sequence[set[int]], missing: Sequence[str]) -> str:
+    """A pattern for a line, with a comma appended, that has one field for each column and changes no type."""
+    fields = (f"(?>(?:{_familiar_field(own, missing)}),)" for own in kinds)
+    # Java recurses along a sequence of groups, so those of a wide file are nested.
+    return r"\A" + "".join(f"(?>{''.join(some)})" for some in itertools.batched(fields, 64)) + r"\z"
+
+
+def _familiar_field(kinds: set[int], missing: Sequence[str]) -> str:
+    """A pattern for fields that make no difference to the type of a column with `kinds`, whatever else it holds."""
+    if not kinds:
+        return "(?!)"
+    if (data_type := _type_of(kinds)) == "string":
+        return _PLAIN_FIELD
+    if data_type == "bigint":
+        is_no_gap = "".join(f'(?!{re.escape(text)}[,"])' for text in missing if text.lstrip("+-").isdigit())
+        value = is_no_gap + "[+-]?[0-9]{1,18}+"
+    else:
+        present = [] if kinds == {_GAP} else [PATTERNS[data_type].removeprefix(r"\A").removesuffix(r"\z")]
+        value = "|".join([*present, "", *(re.escape(text) for text in missing if re.fullmatch(r"[\w#/<>. -]+", text))])
+    return f'{value}|"(?:{value})"'
 
 
 def _marked_lines(text: DataFrame) -> DataFrame:
@@ -214,12 +271,12 @@ def _marked_lines(text: DataFrame) -> DataFrame:
     return text.select(line, file.alias("file"), is_header.alias("is_header"))
 
 
-def _file_records(marked: DataFrame, header: Sequence[str], skip: str) -> DataFrame:
-    """The records of marked lines, whose files all have to start with `header`."""
+def _data_lines(marked: DataFrame, header: Sequence[str]) -> DataLines:
+    """The data among marked lines, whose files all have to start with `header`."""
     line, expected = F.col("value"), F.lower(F.lit(",".join(header).replace('"', "")))
     fault = F.raise_error(F.format_string("%s does not start with the header %s", "file", expected))
     is_data = F.when(~F.col("is_header"), True).when(F.lower(F.replace(line, F.lit('"'))) != expected, fault)
-    return parse_records(marked.where(is_data).select(line.alias(_LINE)), column_names(header), _LINE, skip).drop(_LINE)
+    return DataLines(marked.where(is_data).select(line.alias(_LINE)), column_names(header))
 
 
 def _is_first(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
