@@ -117,6 +117,23 @@ def test_the_rows_of_a_hot_category_are_joined_in_all_tasks(spark, tight_limits)
     assert [rows for _, rows in tasks] == pytest.approx([1500] * 4, rel=0.1)
 
 
+def test_a_hot_category_that_training_never_saw_is_shared_among_tasks(spark, tight_limits):
+    df = card_holders(spark, 6000)
+    encoding = fit_encoding(df.where("card != 'card shared'"), Roles.of(df.schema))
+    # Spark's limits for a skewed partition, scaled down to this table.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, settings):
+        rows = rows_of(encoding.compact(df, "sk_id_curr", ["card", F.spark_partition_id()]))
+    shared = [(task, inputs[0]) for card, task, inputs in rows if card == "card shared"]
+    assert len(shared) == 2000 and {index for _, index in shared} == {4000}
+    assert len({task for task, _ in shared}) == 4
+
+
 @pytest.mark.parametrize(
     "name",
     [
