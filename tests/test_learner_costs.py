@@ -1,11 +1,18 @@
 """What the learners cache, repeat and send to the driver, which decides how large a table they can take."""
 
 import pickle
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.models import boosting
+from creditloom.models.binning import Binning
+from creditloom.models.boosting import Settings, boost
 from creditloom.models.design import Design
+from creditloom.models.drafts import Draft, leaves_of
+from creditloom.models.objective import Objective
 from creditloom.models.training_set import encode
 from creditloom.operators.roles import Roles
 from tests.datasets import applicants, to_spark
@@ -35,3 +42,33 @@ def test_a_design_is_cached_in_a_fraction_of_its_doubles(df):
     with Design(encode(flagged, roles)) as design:
         assert design.counts() == (2000, df.where("target = 1").count())
         assert cached_bytes(design) < 2000 * 8 * len(roles.numeric) / 4
+
+
+@pytest.mark.parametrize("depth", [1, 4, 9])
+def test_bundled_columns_get_the_histograms_of_single_ones(depth):
+    rng, n_rows, categories = np.random.default_rng(3), 30_000, [3, 300, 7]
+    binning = Binning(categories, categories, [np.arange(n) for n in (0, 1, 1, 1, 5, 63, 63)], n_rows)
+    codes = np.array([rng.integers(size, size=n_rows) for size in binning.sizes], binning.code_type).T
+    sums = rng.integers(-8, 9, n_rows) / 8 + 0.25j
+    draft = Draft(binning, np.ones(binning.width, bool), depth, Objective())
+    numbers = np.flatnonzero((draft.cells.slot > 2) & (draft.cells.code > 0))
+    draft.splits = {node: int(rng.choice(numbers)) if node > 1 else 1 for node in range(1, 2 ** (depth - 1))}
+    draft.values = dict.fromkeys(range(1, 2**depth), 0.0)
+    request = draft.request()
+
+    leaves, histograms = leaves_of(request.walker, codes), request.empty_histograms()
+    assert np.array_equal(leaves, request.walker.leaves(codes))
+    request.accumulate(histograms, codes, leaves, sums)
+    for slot, found, expected in zip(request.slots, histograms, request.empty_histograms(), strict=True):
+        np.add.at(expected, (request.frontier_of_node[leaves], codes[:, slot]), sums)
+        assert np.array_equal(found, expected)
+
+
+def test_no_more_trees_are_drafted_than_a_tree_has_levels(df, roles, monkeypatch):
+    drafts, training = [], encode(df, roles)
+    settings = Settings(rounds=6, max_depth=2, objective=Objective(rate=1.0))
+    [plain] = boost(training, [replace(settings, trees_in_flight=1)])
+    requests = boosting._Run.requests
+    monkeypatch.setattr(boosting._Run, "requests", lambda run: drafts.append(requests(run)) or drafts[-1])
+    assert boost(training, [settings]) == [plain]
+    assert max(map(len, drafts)) == 2
