@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.models import boosting
+from creditloom.models import boosting, forest
 from creditloom.models.binning import Binning
 from creditloom.models.boosting import Settings, boost
 from creditloom.models.design import Design
@@ -72,3 +72,17 @@ def test_no_more_trees_are_drafted_than_a_tree_has_levels(df, roles, monkeypatch
     monkeypatch.setattr(boosting._Run, "requests", lambda run: drafts.append(requests(run)) or drafts[-1])
     assert boost(training, [settings]) == [plain]
     assert max(map(len, drafts)) == 2
+
+
+def test_a_forest_visits_a_node_once_for_many_small_blocks(monkeypatch):
+    rng, visits, add_rows = np.random.default_rng(5), [], forest._add_rows
+    rows = {"codes": rng.integers(4, size=(500, 2)), "label": rng.integers(2, size=500), "draw": np.arange(500)}
+    blocks = [{name: part[start : start + 10] for name, part in rows.items()} for start in range(0, 500, 10)]
+    trials = {(0, 1): forest._Trial({0: np.array([1, 3])}, np.array([1]))}
+    monkeypatch.setattr(forest, "_add_rows", lambda *arguments: visits.append(add_rows(*arguments)))
+    [histogram] = forest._sum_histograms({}, trials, 4, [4, 4], iter(blocks))
+
+    weights, (category, number) = forest.bootstrap_counts(rows["draw"], 0) * (1 + 1j * rows["label"]), rows["codes"].T
+    cells = [category >= 0, category == 1, category == 3, *(number == code for code in range(4))]
+    assert histogram.tolist() == [weights[cell].sum() for cell in cells]
+    assert len(visits) == 1
