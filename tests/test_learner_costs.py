@@ -5,10 +5,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from creditloom.models import boosting, forest
 from creditloom.models.binning import Binning
+from creditloom.models.blocks import Blocks
 from creditloom.models.boosting import Settings, boost
 from creditloom.models.design import Design
 from creditloom.models.drafts import Draft, leaves_of
@@ -86,3 +88,28 @@ def test_a_forest_visits_a_node_once_for_many_small_blocks(monkeypatch):
     cells = [category >= 0, category == 1, category == 3, *(number == code for code in range(4))]
     assert histogram.tolist() == [weights[cell].sum() for cell in cells]
     assert len(visits) == 1
+
+
+@pytest.fixture
+def received(monkeypatch):
+    """The bytes that each pass brings to the driver."""
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        results = collect(rdd)
+        sizes.append(len(pickle.dumps(results)))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 34])
+def test_the_driver_receives_large_sums_once(spark, received, partitions):
+    def summarise(blocks):
+        return [np.full(50_000, sum(block["id"].sum() for block in blocks), float)]
+
+    ids = spark.range(100, numPartitions=partitions)
+    with Blocks(ids, lambda batch: [{"id": batch["id"].to_numpy()}], many_passes=False) as blocks:
+        assert blocks.total(summarise)[0].tolist() == [4950] * 50_000
+    assert sum(received) < 1.1 * 8 * 50_000
