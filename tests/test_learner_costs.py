@@ -113,3 +113,9 @@ def test_the_driver_receives_large_sums_once(spark, received, partitions):
     with Blocks(ids, lambda batch: [{"id": batch["id"].to_numpy()}], many_passes=False) as blocks:
         assert blocks.total(summarise)[0].tolist() == [4950] * 50_000
     assert sum(received) < 1.1 * 8 * 50_000
+
+
+def test_boosting_sends_trees_and_no_histograms_to_the_driver(df, roles, received):
+    settings = Settings(rounds=2, max_bins=256, feature_share=1)
+    [rounds] = boost(encode(df.repartition(8), roles), [settings])
+    assert len(rounds[-1].nodes) > 31 and max(received[-3:]) < 20_000
