@@ -15,9 +15,11 @@ from creditloom.models.boosting import Settings, boost
 from creditloom.models.design import Design
 from creditloom.models.drafts import Draft, leaves_of
 from creditloom.models.objective import Objective
+from creditloom.models.stumps import boost_stumps
 from creditloom.models.training_set import encode
 from creditloom.operators.roles import Roles
 from tests.datasets import applicants, to_spark
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -119,3 +121,12 @@ def test_boosting_sends_trees_and_no_histograms_to_the_driver(df, roles, receive
     settings = Settings(rounds=2, max_bins=256, feature_share=1)
     [rounds] = boost(encode(df.repartition(8), roles), [settings])
     assert len(rounds[-1].nodes) > 31 and max(received[-3:]) < 20_000
+
+
+def test_what_stumps_send_to_the_driver_does_not_grow_with_the_partitions(df, received):
+    wide = df.withColumns({f"score_{n}": F.hash("sk_id_curr", F.lit(n)) for n in range(5)})
+    roles, found = Roles.of(wide.schema), []
+    for partitions in (4, 12):
+        received.clear()
+        found.append((rows_of(boost_stumps(wide.repartition(partitions), roles, 1)), sum(received)))
+    assert found[1][0] == [pytest.approx(row) for row in found[0][0]] and found[1][1] < 1.1 * found[0][1]
