@@ -130,3 +130,11 @@ def test_what_stumps_send_to_the_driver_does_not_grow_with_the_partitions(df, re
         received.clear()
         found.append((rows_of(boost_stumps(wide.repartition(partitions), roles, 1)), sum(received)))
     assert found[1][0] == [pytest.approx(row) for row in found[0][0]] and found[1][1] < 1.1 * found[0][1]
+
+
+def test_a_design_stays_small_when_it_is_divided_into_folds(df):
+    flagged = with_flags(df)
+    roles = Roles.of(flagged.schema)
+    with Design(encode(flagged, roles), "int(key % 5)", 5) as design:
+        assert design.counts(range(5))[0] == 2000
+        assert cached_bytes(design) < 2000 * 8 * len(roles.numeric) / 4
