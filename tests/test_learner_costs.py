@@ -8,6 +8,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
+from creditloom.functions.hashing import scrambled
 from creditloom.models import boosting, forest
 from creditloom.models.binning import Binning
 from creditloom.models.blocks import Blocks
@@ -138,3 +139,9 @@ def test_a_design_stays_small_when_it_is_divided_into_folds(df):
     with Design(encode(flagged, roles), "int(key % 5)", 5) as design:
         assert design.counts(range(5))[0] == 2000
         assert cached_bytes(design) < 2000 * 8 * len(roles.numeric) / 4
+
+
+def test_bootstrap_counts_follow_the_poisson_bounds():
+    draws = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 200_000)
+    expected = np.searchsorted(forest._BOOTSTRAP_BOUNDS, scrambled(draws, 7) >> 32)
+    assert np.array_equal(forest.bootstrap_counts(draws, 7), expected) and expected.max() > 5
