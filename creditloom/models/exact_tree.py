@@ -18,7 +18,7 @@ from creditloom.models.exact_search import Cut, Grid, GridLimits, Level, Weigh,
 from creditloom.models.objective import Objective
 from creditloom.operators.roles import Roles
 from creditloom.operators.splits import best_candidates
-from creditloom.session import cached, in_parallel, local_frame, spread
+from creditloom.session import in_parallel, local_frame, spread
 
 # Before the first tree every probability is one half, so a row's g is 0.5 - label and its h is 0.25.
 START, HESSIAN = 0.5, 0.25
@@ -47,21 +47,20 @@ def first_tree(
     cells_per_node = MAX_HISTOGRAM_BYTES // np.dtype(complex).itemsize // 2 ** max(max_depth - 1, 0)
     share = {"exact_cells": cells_per_node // 2, "buckets": max(1, cells_per_node // 4 // max(1, len(roles.numeric)))}
     grid = Grid.fit(df, roles.numeric, limits._replace(**{k: min(getattr(limits, k), n) for k, n in share.items()}))
-    compact = spread(df, roles.key).selectExpr(
-        f"{array_of(map(filled_number, roles.numeric), 'DOUBLE')} AS numbers",
-        f"{array_of(map(filled_category, roles.categorical), 'STRING')} AS texts",
-        f"{START}D - {quoted(roles.label)} AS g",
-        f"{HESSIAN}D AS h",
-    )
+    numbers = f"{array_of(map(filled_number, roles.numeric), 'DOUBLE')} AS numbers"
+    texts = f"{array_of(map(filled_category, roles.categorical), 'STRING')} AS texts"
+    rows, weights = spread(df, roles.key), (f"{START}D - {quoted(roles.label)} AS g", f"{HESSIAN}D AS h")
     splits: dict[int, Cut] = {}
-    with cached(compact) as rows, Blocks(rows, partial(_pack, grid), many_passes=False) as blocks:
-        sums = {1: complex(*(total or 0 for total in rows.agg(F.sum("g"), F.sum("h")).first()))}
+    with Blocks(rows.selectExpr(numbers, texts, *weights), partial(_pack, grid), many_passes=False) as blocks:
+        sums = {1: complex(*(total or 0 for total in df.selectExpr(*weights).agg(F.sum("g"), F.sum("h")).first()))}
         level = [1]
         for _ in range(max_depth):
             level = [node for node in level if _can_gain(sums[node], objective)]
             if not level:
                 break
-            routed = rows.selectExpr("*", f"{_place_in_level(splits, level, roles)} AS node").where("node >= 0")
+            # The texts and the few tested numbers are far less to read than a cached copy of all columns.
+            place = f"{_place_in_level(splits, level, roles)} AS node"
+            routed = rows.selectExpr(texts, *weights, place).where("node >= 0")
             weigh = partial(_weigh, _tests_in_block(splits, roles, grid), level)
             searches = {
                 roles.numeric: partial(_best_numbers, blocks, weigh, len(level), grid, objective),
@@ -96,9 +95,9 @@ def _place_in_level(splits: Mapping[int, Cut], level: Sequence[int], roles: Role
         return str(level.index(node) if node in level else -1)
     name, value = roles.features[splits[node].position], splits[node].value
     if name in roles.categorical:
-        goes_right = f"texts[{roles.categorical.index(name)}] = {text_literal(value)}"
+        goes_right = f"{filled_category(name)} = {text_literal(value)}"
     else:
-        goes_right = f"numbers[{roles.numeric.index(name)}] >= {number_literal(value)}"
+        goes_right = f"{filled_number(name)} >= {number_literal(value)}"
     left, right = (_place_in_level(splits, level, roles, 2 * node + side) for side in (0, 1))
     return f"IF({goes_right}, {right}, {left})"
 

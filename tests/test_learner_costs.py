@@ -15,6 +15,7 @@ from creditloom.models.blocks import Blocks
 from creditloom.models.boosting import Settings, boost
 from creditloom.models.design import Design
 from creditloom.models.drafts import Draft, leaves_of
+from creditloom.models.exact_tree import first_tree
 from creditloom.models.objective import Objective
 from creditloom.models.stumps import boost_stumps
 from creditloom.models.training_set import encode
@@ -145,3 +146,14 @@ def test_bootstrap_counts_follow_the_poisson_bounds():
     draws = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 200_000)
     expected = np.searchsorted(forest._BOOTSTRAP_BOUNDS, scrambled(draws, 7) >> 32)
     assert np.array_equal(forest.bootstrap_counts(draws, 7), expected) and expected.max() > 5
+
+
+def test_the_first_tree_caches_its_rows_only_once(spark, df, roles, monkeypatch):
+    held, total = [], Blocks.total
+
+    def watched(blocks, *arguments):
+        held.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+        return total(blocks, *arguments)
+
+    monkeypatch.setattr(Blocks, "total", watched)
+    assert first_tree(df, roles, 2).count() == 7 and set(held) == {1}
