@@ -86,7 +86,7 @@ def test_a_forest_visits_a_node_once_for_many_small_blocks(monkeypatch):
     blocks = [{name: part[start : start + 10] for name, part in rows.items()} for start in range(0, 500, 10)]
     trials = {(0, 1): forest._Trial({0: np.array([1, 3])}, np.array([1]))}
     monkeypatch.setattr(forest, "_add_rows", lambda *arguments: visits.append(add_rows(*arguments)))
-    [histogram] = forest._sum_histograms({}, trials, 4, [4, 4], iter(blocks))
+    [histogram] = forest._sum_histograms({}, trials, 4, iter(blocks))
 
     weights, (category, number) = forest.bootstrap_counts(rows["draw"], 0) * (1 + 1j * rows["label"]), rows["codes"].T
     cells = [category >= 0, category == 1, category == 3, *(number == code for code in range(4))]
