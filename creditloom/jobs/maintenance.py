@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from creditloom.catalog import FEED, ID, LABEL, MESSAGE_ORDER, OUTCOMES, TEST, TRAIN
 from creditloom.functions.cleaning import quoted
-from creditloom.operators.versions import current_versions, final_outcomes, received_between
+from creditloom.operators.versions import current_versions, final_outcomes, received_between, usable_reports
 from creditloom.session import scratch_folder
 from creditloom.sources.batches import KeyedTable
 from creditloom.sources.tables import read_table, require_distinct_folders, write_table
 
+# The bits of the filter that tells which ids may have changed. It is broadcast as at most a million words.
+FILTER_BITS = 2**26
+
 
 class ApplicationTable:
     """The applications to score: a published table, with the feed's messages merged in day by day.
@@ -52,7 +55,7 @@ def next_training_rows(train: DataFrame, test: DataFrame, feed: DataFrame, outco
 
     Features come whole from the feed's current version, else from `test`, else from `train`; the label
     comes from the last outcome, else from `train`. `feature_source` and `label_source` say which it was.
-    The wide rows of `train` only meet two joins on the id, so they are shuffled once at most.
+    Most rows of `train` are named by no other table. Those are never shuffled, and the others once at most.
     """
     features = [field for field in train.schema if field.name != LABEL]
     reported = final_outcomes(outcomes).withColumnRenamed(LABEL, "_outcome")
@@ -69,9 +72,25 @@ def next_training_rows(train: DataFrame, test: DataFrame, feed: DataFrame, outco
 
     feed_ids = feed.select(ID).dropna().distinct()
     newer = versions(current_versions(feed), "feed").unionByName(versions(test, "test").join(feed_ids, ID, "anti"))
-    unchanged = train.join(feed_ids.union(test.select(ID)), ID, "anti").withColumn("feature_source", F.lit("train"))
+    newer_ids = feed_ids.union(test.select(ID))
+    named, unnamed = _split_by_ids(train, newer_ids.union(usable_reports(outcomes).select(ID)))
+    unchanged = named.join(newer_ids, ID, "anti").withColumn("feature_source", F.lit("train"))
     changed = newer.join(train.select(ID, LABEL), ID, "left")
-    return with_labels(changed).union(with_labels(unchanged)).dropna(subset=[ID, LABEL])
+    as_they_are = unnamed.selectExpr("*", "'train' AS feature_source", "'train' AS label_source")
+    return with_labels(changed).union(with_labels(unchanged)).union(as_they_are).dropna(subset=[ID, LABEL])
+
+
+def _split_by_ids(df: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `df` that may have one of the `ids`, and those that surely have none, without shuffling either.
+
+    A bitmap of hashes decides. Its size is bounded, so more ids only put more rows into the first part.
+    """
+    bit = f"pmod(xxhash64({ID}), {FILTER_BITS})"
+    word, mask = f"shiftright({bit}, 6)", f"shiftleft(1L, int({bit} % 64))"
+    found = df.select(ID).join(ids, ID, "semi")
+    bitmap = F.broadcast(found.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits")))
+    is_set = F.expr(f"{word} = _word AND (_bits & {mask}) <> 0")
+    return df.join(bitmap, is_set, "semi"), df.join(bitmap, is_set, "anti")
 
 
 def stage_next_training_table(spark: SparkSession, data_root: str, staging: str) -> DataFrame:

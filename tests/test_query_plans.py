@@ -6,6 +6,7 @@ import re
 import pytest
 
 from creditloom.catalog import FEED, OUTCOMES, TEST, TRAIN
+from creditloom.jobs import maintenance
 from creditloom.jobs.maintenance import next_training_rows
 from creditloom.jobs.profiling import DailyProfile
 from creditloom.plans.registry import reports
@@ -78,6 +79,32 @@ def test_versions_of_a_hot_application_are_reduced_before_the_shuffle(spark, sma
     assert re.search(r"row_number\(\), 1, Partial", rows._jdf.queryExecution().executedPlan().toString())
 
 
+def test_training_rows_that_no_other_table_names_are_not_shuffled(spark, small_root):
+    train, *others = (read_table(spark, small_root, name) for name in (TRAIN, TEST, FEED, OUTCOMES))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        rows = next_training_rows(train, *(table.where("sk_id_curr % 50 = 0") for table in others))
+        execution = rows._jdf.queryExecution()
+        assert execution.toRdd().count() >= train.count()
+
+    def shuffled_wide_rows(node):
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        is_wide_shuffle = node.nodeName() == "Exchange" and node.output().size() > 50
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_wide_shuffle else 0
+        return own + sum(map(shuffled_wide_rows, children))
+
+    assert 0 < shuffled_wide_rows(execution.executedPlan()) < train.count() / 4
+
+
+def test_a_crowded_id_filter_changes_no_training_row(spark, awkward_root, monkeypatch):
+    tables = [read_table(spark, awkward_root, name) for name in (TRAIN, TEST, FEED, OUTCOMES)]
+    columns, found = ("sk_id_curr", "target", "feature_source", "label_source"), []
+    for bits in (1, 128, maintenance.FILTER_BITS):
+        monkeypatch.setattr(maintenance, "FILTER_BITS", bits)
+        found.append(sorted(next_training_rows(*tables).select(*columns).collect()))
+    assert found[0] == found[1] == found[2]
+
+
 def test_the_daily_profile_drops_copies_once_and_summarises_what_it_stored(spark, small_root, tmp_path, monkeypatch):
     plans = []
     monkeypatch.setattr(BatchFolders, "add", lambda _, df, number: plans.append(df._jdf.queryExecution().toString()))
