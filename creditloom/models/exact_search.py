@@ -4,11 +4,13 @@ Most columns have few enough values to give each its own histogram cell, so one
 A column with more values gets quantile buckets instead, and the pass bounds the gain inside each bucket.
 Only the buckets whose bound reaches the best gain are divided further, by more passes over the same blocks,
 until each part holds one value or cannot win. The result is exact, and no sum grows with the data.
+
+The task that adds up a pass's sums also searches them, so the driver receives only what could still win.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, groupby
@@ -53,6 +55,10 @@ class Cut(NamedTuple):
         return cls(row.position, row.value, row.gain, complex(row.g_before, row.h_before))
 
 
+# Some cuts for each node.
+_Candidates = list[list[Cut]]
+
+
 def winner(cuts: Sequence[Cut]) -> Cut | None:
     """The cut with the highest gain, if that is enough. Ties go to the earliest column, then the lowest value."""
     best = max((cut.gain for cut in cuts), default=0)
@@ -128,81 +134,115 @@ class _Stretch(NamedTuple):
 
 
 class Level:
-    """The histograms of some nodes, from one pass over the blocks of a grid, and their best cuts."""
+    """The sums of some nodes, from one pass over the blocks of a grid, and their best cuts."""
 
     def __init__(self, grid: Grid, blocks: Blocks, n_nodes: int, weigh: Weigh, objective: Objective) -> None:
         self.grid, self.blocks, self.weigh, self.objective = grid, blocks, weigh, objective
         sizes = [len(edges) for edges in grid.edges]
-        (n_rows, loss), sums, *extras = blocks.total(partial(_summarise, sizes, grid.bucketed, n_nodes, weigh))
-        self.mean_loss = loss / max(n_rows, 1)
-        # By column, then by node and cell. An extra has the sum of the positive g.
-        self._sums = np.split(sums, np.cumsum(sizes)[:-1], axis=1)
-        self._extras = dict(zip(grid.bucketed, extras, strict=True))
-        self.totals: np.ndarray = self._sums[0].sum(axis=1)
+        summarise = partial(_summarise, sizes, grid.bucketed, n_nodes, weigh)
+        search = partial(_search_cells, sizes, {at: grid.is_bucket(at) for at in grid.bucketed}, objective)
+        self.mean_loss, self.totals, self._cuts, self._buckets = blocks.total(summarise, (), search)
 
     def best_cuts(self) -> list[Cut | None]:
         """The best cut of each node; it sends lower values left."""
-        candidates: list[list[Cut]] = [[] for _ in self.totals]
-        for position, (edges, sums) in enumerate(zip(self.grid.edges, self._sums, strict=True)):
-            is_value = ~self.grid.is_bucket(position)
-            for node, cuts in enumerate(candidates):
-                [occupied] = np.nonzero(sums[node])
-                left, usable = _before(sums[node, occupied]), is_value[occupied]
-                cuts += self._best_of(node, position, edges[occupied[usable]], left[usable])
-
-        def needed() -> np.ndarray:
-            return np.array([max([MIN_GAIN, *(cut.gain for cut in cuts)]) for cuts in candidates]) * (1 - TIE)
-
-        waiting = [stretch for position in self.grid.bucketed for stretch in self._buckets(position, needed())]
+        edges = self.grid.edges
+        candidates = [[cut._replace(value=float(edges[cut.position][cut.value])) for cut in own] for own in self._cuts]
+        waiting = [
+            _Stretch(bound, at, node, edges[at][cell], np.nextafter(edges[at][cell + 1], -np.inf), before)
+            for bound, at, node, cell, before in self._buckets
+        ]
         at_once = max(1, self.grid.limits.refined_cells // 16)
         while waiting:
             waiting.sort(key=lambda stretch: stretch.bound)
-            waiting[-at_once:] = self._refine(waiting[-at_once:], candidates)
-            bar = needed()
-            waiting = [stretch for stretch in waiting if stretch.bound >= bar[stretch.node]]
+            candidates, waiting[-at_once:] = self._refine(waiting[-at_once:], candidates)
+            needed = _needed(candidates)
+            waiting = [stretch for stretch in waiting if stretch.bound >= needed[stretch.node]]
         return list(map(winner, candidates))
 
-    def _best_of(self, node: int, position: int, values: np.ndarray, left: np.ndarray) -> list[Cut]:
-        """The best of the cuts at ascending `values`, if there are any."""
-        if not len(values):
-            return []
-        gain = self.objective.gain(left, self.totals[node])
-        best = np.argmax(gain >= gain.max() - TIE * abs(gain.max()))
-        return [Cut(position, float(values[best]), float(gain[best]), left[best])]
-
-    def _bounds(self, before: np.ndarray, sums: np.ndarray, positive: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """For each cell, a gain that no cut inside exceeds.
-
-        The gain is convex in the sums on the left, so in a cell it peaks at a corner of their range.
-        """
-        corners = [before + g + 1j * h for g in (positive, sums.real - positive) for h in (0, sums.imag)]
-        return np.max([self.objective.raw_gain(corner, total) for corner in corners], axis=0)
-
-    def _buckets(self, position: int, needed: np.ndarray) -> Iterator[_Stretch]:
-        """The buckets of a column in which a cut could reach the `needed` gain of its node."""
-        edges, sums, before = self.grid.edges[position], self._sums[position], _before(self._sums[position])
-        bounds = self._bounds(before, sums, self._extras[position], self.totals[:, None])
-        for node, cell in np.argwhere((bounds >= needed[:, None]) & self.grid.is_bucket(position) & (sums != 0)):
-            high = np.nextafter(edges[cell + 1], -np.inf)
-            yield _Stretch(bounds[node, cell], position, node, edges[cell], high, before[node, cell])
-
-    def _refine(self, stretches: list[_Stretch], candidates: list[list[Cut]]) -> list[_Stretch]:
-        """Divide the stretches in one pass. Adds the best cut between parts, and returns those that could beat it."""
+    def _refine(self, stretches: list[_Stretch], candidates: _Candidates) -> tuple[_Candidates, list[_Stretch]]:
+        """Divide the stretches in one pass: the candidates after it, and the parts that could beat them."""
         stretches = sorted(stretches, key=lambda stretch: stretch[1:4])
         parts = min(_PARTS, max(2, self.grid.limits.refined_cells // len(stretches)))
         divide = partial(_divide, stretches, parts, self.grid.bucketed, self.weigh)
-        finer = []
-        for stretch, *cells in zip(stretches, *self.blocks.total(divide, [np.minimum, np.maximum]), strict=True):
-            lows, highs, sums, positive = (figures[cells[0] <= cells[1]] for figures in cells)
-            _, position, node, *_, before = stretch
-            before = before + _before(sums)
-            best = self._best_of(node, position, lows, before)
-            candidates[node] += best
-            bounds = self._bounds(before, sums, positive, self.totals[node])
-            is_open = (lows < highs) & (bounds >= max((cut.gain for cut in best), default=0) * (1 - TIE))
-            open_parts = zip(bounds[is_open], lows[is_open], highs[is_open], before[is_open], strict=True)
-            finer += [_Stretch(bound, position, node, *rest) for bound, *rest in open_parts]
-        return finer
+        search = partial(_search_parts, stretches, candidates, self.totals, self.objective)
+        return self.blocks.total(divide, [np.minimum, np.maximum], search)
+
+
+def _search_cells(
+    sizes: Sequence[int], is_bucket: Mapping[int, np.ndarray], objective: Objective, figures: Sums
+) -> tuple[float, np.ndarray, _Candidates, list[tuple]]:
+    """From the sums of `_summarise`: the mean loss, each node's total and leading cuts, and the buckets that could win.
+
+    Cuts and buckets name their cell in place of a value, which spares every pass the grid's list of values.
+    """
+    (n_rows, loss), histograms, *extras = figures
+    # By column, then by node and cell. An extra has the sum of the positive g.
+    columns = np.split(histograms, np.cumsum(sizes)[:-1], axis=1)
+    totals = columns[0].sum(axis=1)
+    candidates: _Candidates = [[] for _ in totals]
+    for position, sums in enumerate(columns):
+        is_value = ~is_bucket.get(position, np.zeros(sizes[position], bool))
+        for node, cuts in enumerate(candidates):
+            [occupied] = np.nonzero(sums[node])
+            left, usable = _before(sums[node, occupied]), is_value[occupied]
+            cuts += _best_of(objective, totals[node], position, occupied[usable], left[usable])
+
+    needed, buckets = _needed(candidates), []
+    for position, positive in zip(is_bucket, extras, strict=True):
+        sums, before = columns[position], _before(columns[position])
+        bounds = _bounds(objective, totals[:, None], before, sums, positive)
+        places = np.argwhere((bounds >= needed[:, None]) & is_bucket[position] & (sums != 0)).tolist()
+        buckets += [(bounds.item(node, cell), position, node, cell, before.item(node, cell)) for node, cell in places]
+    return loss / max(n_rows, 1), totals, _leading(candidates), buckets
+
+
+def _search_parts(
+    stretches: Sequence[_Stretch], earlier: _Candidates, totals: np.ndarray, objective: Objective, figures: Sums
+) -> tuple[_Candidates, list[_Stretch]]:
+    """From the sums of `_divide`: the cuts that lead, `earlier` ones or between parts, and the parts that could win."""
+    candidates, finer = [list(cuts) for cuts in earlier], []
+    for stretch, *cells in zip(stretches, *figures, strict=True):
+        lows, highs, sums, positive = (amounts[cells[0] <= cells[1]] for amounts in cells)
+        _, position, node, *_, before = stretch
+        before = before + _before(sums)
+        best = _best_of(objective, totals[node], position, lows, before)
+        candidates[node] += best
+        bounds = _bounds(objective, totals[node], before, sums, positive)
+        is_open = (lows < highs) & (bounds >= max((cut.gain for cut in best), default=0) * (1 - TIE))
+        open_parts = zip(*(amounts[is_open].tolist() for amounts in (bounds, lows, highs, before)), strict=True)
+        finer += [_Stretch(bound, position, node, *rest) for bound, *rest in open_parts]
+    needed = _needed(candidates)
+    return _leading(candidates), [stretch for stretch in finer if stretch.bound >= needed[stretch.node]]
+
+
+def _needed(candidates: _Candidates) -> np.ndarray:
+    """For each node, the gain below which no cut can win."""
+    return np.array([max([MIN_GAIN, *(cut.gain for cut in cuts)]) for cuts in candidates]) * (1 - TIE)
+
+
+def _leading(candidates: _Candidates) -> _Candidates:
+    """Each node's best cut, with those that tie with it."""
+    return [[cut for cut in cuts if cut.gain >= bar] for cuts, bar in zip(candidates, _needed(candidates), strict=True)]
+
+
+def _best_of(objective: Objective, total: complex, position: int, values: np.ndarray, left: np.ndarray) -> list[Cut]:
+    """The best of the cuts at ascending `values`, if there are any."""
+    if not len(values):
+        return []
+    gain = objective.gain(left, total)
+    best = np.argmax(gain >= gain.max() - TIE * abs(gain.max()))
+    return [Cut(position, values[best].item(), float(gain[best]), left[best])]
+
+
+def _bounds(
+    objective: Objective, total: np.ndarray, before: np.ndarray, sums: np.ndarray, positive: np.ndarray
+) -> np.ndarray:
+    """For each cell, a gain that no cut inside exceeds.
+
+    The gain is convex in the sums on the left, so in a cell it peaks at a corner of their range.
+    """
+    corners = [before + g + 1j * h for g in (positive, sums.real - positive) for h in (0, sums.imag)]
+    return np.max([objective.raw_gain(corner, total) for corner in corners], axis=0)
 
 
 def _before(sums: np.ndarray) -> np.ndarray:

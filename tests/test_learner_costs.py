@@ -15,6 +15,7 @@ from creditloom.models.blocks import Blocks
 from creditloom.models.boosting import Settings, boost
 from creditloom.models.design import Design
 from creditloom.models.drafts import Draft, leaves_of
+from creditloom.models.exact_search import GridLimits
 from creditloom.models.exact_tree import first_tree
 from creditloom.models.objective import Objective
 from creditloom.models.stumps import boost_stumps
@@ -157,3 +158,11 @@ def test_the_first_tree_caches_its_rows_only_once(spark, df, roles, monkeypatch)
 
     monkeypatch.setattr(Blocks, "total", watched)
     assert first_tree(df, roles, 2).count() == 7 and set(held) == {1}
+
+
+@pytest.mark.parametrize("limits", [GridLimits(), GridLimits(exact_cells=64, buckets=16)], ids=["cells", "buckets"])
+def test_stumps_send_cuts_and_no_histograms_to_the_driver(df, received, monkeypatch, limits):
+    monkeypatch.setattr("creditloom.models.blocks.DRIVER_BYTES", 0)
+    wide = df.withColumns({f"score_{n}": F.hash("sk_id_curr", F.lit(n)) for n in range(5)}).repartition(4)
+    assert boost_stumps(wide, Roles.of(wide.schema), 2, limits=limits).count() == 2
+    assert max(received) < 10_000
