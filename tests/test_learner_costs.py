@@ -21,6 +21,7 @@ from creditloom.models.objective import Objective
 from creditloom.models.stumps import boost_stumps
 from creditloom.models.training_set import encode
 from creditloom.operators.roles import Roles
+from creditloom.plans import modelling
 from tests.datasets import applicants, to_spark
 from tests.support import rows_of
 
@@ -166,3 +167,16 @@ def test_stumps_send_cuts_and_no_histograms_to_the_driver(df, received, monkeypa
     wide = df.withColumns({f"score_{n}": F.hash("sk_id_curr", F.lit(n)) for n in range(5)}).repartition(4)
     assert boost_stumps(wide, Roles.of(wide.schema), 2, limits=limits).count() == 2
     assert max(received) < 10_000
+
+
+@pytest.mark.parametrize("query", [modelling.logistic_fit_and_score, modelling.class_weighted_logistic])
+def test_a_logistic_fit_caches_its_rows_only_as_a_design(spark, df, tmp_path, monkeypatch, query):
+    held, total = [], Blocks.total
+
+    def watched(blocks, *arguments):
+        held.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+        return total(blocks, *arguments)
+
+    df.write.parquet(str(tmp_path / "application_train.parquet"))
+    monkeypatch.setattr(Blocks, "total", watched)
+    assert query(spark, str(tmp_path)).count() == 2000 and set(held) == {1}
